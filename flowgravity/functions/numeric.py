@@ -17,8 +17,11 @@ def nan_to_null(number: Column) -> Column:
 
 
 def finite(number: Column) -> Column:
-    """The number, or null if it is infinite or NaN."""
-    return F.when(F.abs(number) < math.inf, number)
+    """The number, or null if it is infinite or NaN.
+
+    The remainder by infinity keeps finite numbers and makes the others NaN, evaluating ``number`` only once.
+    """
+    return nan_to_null(number % math.inf)
 
 
 def non_zero(number: Column) -> Column:

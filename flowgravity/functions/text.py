@@ -6,13 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flowgravity.functions.numeric import finite
+from flowgravity.settings import YEARS
 
 _DECIMAL = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
+def _is_digit(character: Column) -> Column:
+    return character.between("0", "9")
+
+
 def parse_year(text: Column) -> Column:
-    """A year written as exactly four digits."""
-    return F.when(text.rlike(r"^[0-9]{4}\z"), text.try_cast("int"))
+    """A year written as exactly four digits. The usual years are recognized without the slower pattern."""
+    return F.when(text.isin(*map(str, YEARS)) | text.rlike(r"^[0-9]{4}\z"), text.try_cast("int"))
 
 
 def parse_integer(text: Column) -> Column:
@@ -21,8 +26,12 @@ def parse_integer(text: Column) -> Column:
 
 
 def parse_amount(text: Column) -> Column:
-    """A finite decimal number. A bare cast would also accept ``NaN``, ``1d`` and ``0x1p3``."""
-    return finite(F.when(text.rlike(_DECIMAL), text.try_cast("double")))
+    """A finite decimal number. A bare cast would also accept ``NaN``, ``1d``, ``0x1p3`` and stray tabs.
+
+    None of those starts with 1 to 9 and ends in a digit, so most amounts need not be matched to the pattern.
+    """
+    plain = (text >= "1") & (text < ":") & _is_digit(F.substring(text, -1, 1))
+    return finite(F.when(plain | text.rlike(_DECIMAL), text.try_cast("double")))
 
 
 def split_code_label(text: Column) -> Column:

@@ -20,10 +20,10 @@ def _array(values: np.ndarray, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, _array(values.ravel(), kind.value_type), kind)
 
 
-def keyed_columns(key: Sequence[pa.Scalar], columns: Mapping[str, np.ndarray], schema: pa.Schema) -> pa.Table:
+def keyed_columns(key: Sequence[pa.Scalar], columns: Mapping[str, np.ndarray], schema: pa.Schema) -> pa.RecordBatch:
     """A group's result from whole columns, after its key. A matrix gives one list per row."""
     arrays = [_array(columns[field.name], field.type) for field in list(schema)[len(key) :]]
-    return pa.table([*(pa.repeat(part, len(arrays[0])) for part in key), *arrays], schema=schema)
+    return pa.record_batch([*(pa.repeat(part, len(arrays[0])) for part in key), *arrays], schema=schema)
 
 
 def _plain(value):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowgravity.functions.literals import literal_array
-from flowgravity.runtime import collect_bounded
+from flowgravity.runtime import collect_bounded, evaluated_once
 
 # The dictionary has one row per three-letter code.
 MAX_DICTIONARY_ROWS = 26**3
@@ -21,19 +21,19 @@ def _name_patterns(codes: DataFrame) -> Column:
 
 
 def match_country_names(df: DataFrame, name: str, codes: DataFrame) -> DataFrame:
-    """Per distinct name: ``n_matches`` patterns are found in it, and ``geo`` is set if there is exactly one."""
-    names = df.select(name).where(F.col(name).isNotNull()).distinct()
+    """Add ``n_matches``, the patterns found in the column ``name``, and ``geo`` if there is exactly one.
+
+    Every row is tried against every pattern, so this is for tables in which names do not repeat.
+    """
     found = F.filter(_name_patterns(codes), lambda country: F.regexp_like(F.col(name), country["pattern"]))
-    return names.withColumn("found", found).select(
-        name,
-        F.when(F.size("found") == 1, F.get("found", 0)["iso3"]).alias("geo"),
-        F.size("found").cast("long").alias("n_matches"),
-    )
+    geo = F.when(F.size("found") == 1, F.get("found", 0)["iso3"])
+    matched = evaluated_once(df, "found", found).withColumns({"geo": geo, "n_matches": F.size("found").cast("long")})
+    return matched.drop("found")
 
 
 def country_name_to_code(df: DataFrame, name: str, codes: DataFrame) -> DataFrame:
-    """Add ``geo``, the code of the column ``name``; null where no pattern or several match."""
-    return df.join(match_country_names(df, name, codes).drop("n_matches"), name, "left")
+    """Add ``geo`` to a table of any size, matching each distinct name once; null unless it is unambiguous."""
+    return df.join(match_country_names(df.select(name).distinct(), name, codes).drop("n_matches"), name, "left")
 
 
 def convert_country_code(df: DataFrame, iso2: str, codes: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from flowgravity.functions.dates import month_start
 from flowgravity.functions.geography import great_circle_km, on_globe
 from flowgravity.functions.numeric import nan_to_null
 from flowgravity.functions.text import parse_header_name, parse_year
-from flowgravity.operators.countries import convert_country_code, country_name_to_code
+from flowgravity.operators.countries import convert_country_code, country_name_to_code, match_country_names
 from flowgravity.operators.reshape import for_each, melt_sheet, merge_header_row, ordered_pairs
 from flowgravity.runtime import MAX_BROADCAST_ROWS
 from flowgravity.settings import AGREEMENTS, YEARS
@@ -54,17 +54,12 @@ def prepare_spreads(sheet: DataFrame, codes: DataFrame) -> DataFrame:
 
 def unpivot_membership(sheet: DataFrame) -> DataFrame:
     """Whether each country has each attribute in each year. Any mark in a cell means yes, even ``0``."""
-    cells = merge_header_row(sheet, ["geo_to_1"], [column for column in sheet.columns if column.startswith("is_")])
-    marks = cells.select(
-        F.col("geo_to_1").alias("geo"),
-        parse_header_name(F.col("heading"), F.col("sheet_column")).alias("header"),
-        F.coalesce(F.trim("cell") != "", F.lit(False)).alias("marked"),
-    )
+    columns = [column for column in sheet.columns if column.startswith("is_")]
+    cells = merge_header_row(sheet, ["geo_to_1"], columns, parse_header_name)
     return (
-        marks.select("geo", "header.*", "marked")
-        .dropna()
-        .groupBy("geo", "year", "attribute")
-        .agg(F.bool_or("marked").alias("member"))
+        cells.dropna(subset=["geo_to_1", "year", "attribute"])
+        .groupBy(F.col("geo_to_1").alias("geo"), "year", "attribute")
+        .agg(F.bool_or(F.coalesce(F.trim("cell") != "", F.lit(False))).alias("member"))
     )
 
 
@@ -148,7 +143,7 @@ def _first_listed(cities: DataFrame, by: str) -> DataFrame:
 def first_capitals(cities: DataFrame, codes: DataFrame) -> DataFrame:
     """Where each country's capital lies: the first one listed under its name, if that has coordinates."""
     by_name = _first_listed(cities.where(F.col("capital") == NATIONAL_CAPITAL), "country_etc")
-    located = country_name_to_code(by_name.where(on_globe(F.col("lat"), F.col("lon"))), "country_etc", codes)
+    located = match_country_names(by_name.where(on_globe(F.col("lat"), F.col("lon"))), "country_etc", codes)
     return _first_listed(located.where(F.col("geo").isNotNull()), "geo").drop("row_no")
 
 

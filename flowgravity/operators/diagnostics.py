@@ -7,7 +7,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowgravity.functions.numeric import add_up, finite
+from flowgravity.functions.numeric import finite
 from flowgravity.functions.statistics import two_sided_p_value, unit_deviance
 from flowgravity.functions.text import joined_in_order
 from flowgravity.operators.commodities import label_product_numbers, label_products
@@ -27,9 +27,8 @@ def _fits_of(fits: DataFrame, model: Specification) -> DataFrame:
 
 def _linear_index(model: Specification) -> Column:
     """The logarithm of the fitted mean; null if the group has no fit. A dropped term adds nothing."""
-    slopes = enumerate(model.regressors, start=1)
-    effects = (F.coalesce(F.get("estimates", place), F.lit(0.0)) * F.col(name) for place, name in slopes)
-    return add_up([F.get("estimates", 0), *effects])
+    effects = (f"coalesce(estimates[{place}], 0D) * {name}" for place, name in enumerate(model.regressors, start=1))
+    return F.expr(" + ".join(["estimates[0]", *effects]))
 
 
 def _all_terms(fits: DataFrame) -> DataFrame:
@@ -74,21 +73,28 @@ def predict(frame: DataFrame, fits: DataFrame, model: Specification) -> DataFram
     return rows.select(*FLOW_KEY, "value", F.exp(_linear_index(model)).alias("predicted"))
 
 
-def _unscaled_variance(model: Specification) -> Column:
-    """x' (X'WX)^-1 x for a row's terms x: the squared length of x under the triangular inverse root."""
+def _scored(frame: DataFrame, fits: DataFrame, model: Specification) -> DataFrame:
+    """The rows that a fit used, with ``fitted_log`` and x'(X'WX)^-1 x for their terms x as ``variance``.
+
+    That is the squared length of x under the fit's triangular inverse root. The root is joined as plain
+    columns: indexing arrays in every row makes the generated code too long for the JVM to compile.
+    """
     terms = ["1D", *model.regressors]
-    parts = (
-        " + ".join(f"{terms[row]} * get(get(inverse_root, {row}), {column})" for row in range(column, len(terms)))
-        for column in range(len(terms))
-    )
-    return F.expr(f"aggregate(array({', '.join(parts)}), 0D, (total, part) -> total + part * part)")
+    root = [[(f"root_{row}_{column}", row) for row in range(column, len(terms))] for column in range(len(terms))]
+    entries = (f"coalesce(inverse_root[{row}][{n}], 0D) AS {name}" for n, part in enumerate(root) for name, row in part)
+    fitted = _fits_of(fits, model).where(F.col("estimates").isNotNull())
+    figures = ("deviance", "dispersion", "n_obs", "n_terms")
+    rows = frame.where(is_usable(model.regressors))
+    rows = rows.join(fitted.selectExpr(*model.by, *figures, "estimates", *entries), model.by)
+    parts = {f"part_{n}": " + ".join(f"{terms[row]} * {name}" for name, row in part) for n, part in enumerate(root)}
+    fitted_log = _linear_index(model).alias("fitted_log")
+    rows = rows.select(*FLOW_KEY, "value", *figures, fitted_log, *(F.expr(e).alias(name) for name, e in parts.items()))
+    return rows.withColumn("variance", F.expr(" + ".join(f"{name} * {name}" for name in parts))).drop(*parts)
 
 
 def augment_residuals(frame: DataFrame, fits: DataFrame, model: Specification) -> DataFrame:
     """Every row that a fit used, with its fitted value, deviance residual, leverage and influence."""
-    fitted = _fits_of(fits, model).where(F.col("estimates").isNotNull())
-    rows = frame.where(is_usable(model.regressors)).join(fitted, model.by)
-    rows = rows.withColumns({"fitted_log": _linear_index(model), "variance": _unscaled_variance(model)})
+    rows = _scored(frame, fits, model)
     value, mean = F.col("value"), F.col("mean")
     rows = rows.withColumn("mean", F.exp("fitted_log")).withColumns(
         {"leverage": mean * F.col("variance"), "misfit": F.greatest(unit_deviance(value, mean), F.lit(0.0))}
@@ -150,29 +156,35 @@ def actual_against_expected(predictions: DataFrame) -> DataFrame:
     )
 
 
-def sweep_regressors(
-    frame: DataFrame, fits: DataFrame, model: Specification, points: int = 50, log: bool = False
-) -> DataFrame:
-    """Predictions as each regressor runs over its range while the others rest at typical values.
+def regressor_profiles(frame: DataFrame, model: Specification) -> DataFrame:
+    """Per group, the range and the typical value of each regressor over the rows that its fit uses.
 
-    A number rests at its exact median and a flag at its commoner value. A group has one row per country pair.
+    A number's typical value is its exact median and a flag's the commoner one. The exact median gathers a
+    group's values, of which there is one per country pair and year.
     """
 
-    def profile(place: int, name: str) -> Column:
-        flag, term = name in AGREEMENTS, F.col(name).cast("double")
-        typical = (F.avg(term) > 0.5).cast("double") if flag else F.median(term)
-        labels = (F.lit(name).alias("term"), F.lit(place).alias("place"), F.lit(2 if flag else points).alias("points"))
-        return F.struct(*labels, F.min(term).alias("low"), F.max(term).alias("high"), typical.alias("typical"))
+    def profile(place: int, name: str) -> str:
+        flag = name in AGREEMENTS
+        typical = f"double(avg({name}) > 0.5)" if flag else f"median({name})"
+        extent = f"double(min({name})) AS low, double(max({name})) AS high"
+        return f"struct('{name}' AS term, {place} AS place, {flag} AS is_flag, {extent}, {typical} AS typical)"
+
+    profiles = ", ".join(profile(place, name) for place, name in enumerate(model.regressors, start=1))
+    return frame.where(is_usable(model.regressors)).groupBy(*model.by).agg(F.expr(f"array({profiles}) AS profiles"))
 
-    profiles = F.array(*(profile(place, name) for place, name in enumerate(model.regressors, start=1)))
-    ranges = frame.where(is_usable(model.regressors)).groupBy(*model.by).agg(profiles.alias("profiles"))
-    resting = {name: F.col("profiles")[place]["typical"] for place, name in enumerate(model.regressors)}
-    groups = ranges.join(_fits_of(fits, model), model.by).withColumns(resting).withColumn("rest", _linear_index(model))
-    terms = groups.select("model", *model.by, "estimates", "rest", F.inline("profiles"))
-    terms = terms.withColumn("slope", F.get("estimates", "place")).where(F.col("slope").isNotNull())
 
+def sweep_regressors(
+    profiles: DataFrame, fits: DataFrame, model: Specification, points: int = 50, log: bool = False
+) -> DataFrame:
+    """Predictions as each regressor runs over its range while the others rest at their typical values."""
+    resting = {name: F.expr(f"profiles[{place}].typical") for place, name in enumerate(model.regressors)}
+    groups = profiles.join(_fits_of(fits, model), model.by).withColumns(resting)
+    terms = groups.select("model", *model.by, "estimates", _linear_index(model).alias("rest"), "profiles")
+    terms = terms.select("*", F.inline("profiles")).withColumns(
+        {"slope": F.get("estimates", "place"), "points": F.when(F.col("is_flag"), 2).otherwise(points)}
+    )
     along = F.col("low") + (F.col("high") - F.col("low")) * (F.col("point_no") - 1) / (F.col("points") - 1)
     index = F.col("rest") + F.col("slope") * (along - F.col("typical"))
     figures = (along.alias("term_value"), (index if log else F.exp(index)).alias("prediction"))
-    grid = terms.withColumn("point_no", F.explode(F.sequence(F.lit(1), "points")))
+    grid = terms.where(F.col("slope").isNotNull()).withColumn("point_no", F.explode(F.sequence(F.lit(1), "points")))
     return grid.select("model", *model.by, "term", "point_no", *figures)

@@ -66,7 +66,8 @@ def _sum_over_years(rows: DataFrame, terms: Sequence[str], measure: Callable[...
 
     def measure_year(key: tuple, table: pa.Table) -> pa.Table:
         amounts = measure(effects.TradeYear(batches.numbers(table, ["origin", "destination", "value", *terms])), table)
-        return batches.keyed_columns(key, {"place": np.arange(len(amounts)), "amount": amounts}, arrow_schema)
+        columns = {"place": np.arange(len(amounts)), "amount": amounts}
+        return pa.table(batches.keyed_columns(key, columns, arrow_schema))
 
     yearly = rows.groupBy("product", "year").applyInArrow(measure_year, schema)
     # A year that overflowed must spoil the total, so that the step is taken back.

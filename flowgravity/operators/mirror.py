@@ -16,33 +16,28 @@ from flowgravity.operators.reports import DIRECTIONS, winning_report
 from flowgravity.settings import FLOW_KEY, NETWORK_KEY, PAIR_KEY, WORLD
 
 _ENDS = ("low", "high")
-
-
-def _filed_by(end: str) -> Column:
-    """Whether the reporter is this end of its pair. A country paired with itself is both ends."""
-    return F.col("geo_from") <= F.col("geo_to") if end == "low" else F.col("geo_from") >= F.col("geo_to")
+_OTHER_DIRECTION = len(DIRECTIONS) + 1
 
 
 def pair_filings(reports: DataFrame) -> DataFrame:
     """Per pair, whether each end filed anything, and its winning report in each direction.
 
     Every column is a maximum, so the filings of separate batches can be joined by ``merge_filings``.
+    A country's reports on itself are filed under the low end.
     """
-    directions = F.array(*map(F.lit, DIRECTIONS))
-    slim = reports.select(
-        *NETWORK_KEY,
-        *pair_key("geo_from", "geo_to"),
-        *(_filed_by(end).alias(end) for end in _ENDS),
-        F.array_position(directions, F.col("direction")).alias("direction_no"),
-        "fetched_at",
-        "value",
-    )
+    cases = " ".join(f"WHEN '{direction}' THEN {number}" for number, direction in enumerate(DIRECTIONS, start=1))
+    # One small number says what a report is: its size gives the direction, and its sign the end that filed it.
+    slot = F.expr(f"CASE direction {cases} ELSE {_OTHER_DIRECTION} END * if(geo_from <= geo_to, 1, -1)").alias("slot")
     winners = (
-        winning_report(F.col(end) & (F.col("direction_no") == number)).alias(f"{end}_{column}")
-        for end in _ENDS
+        winning_report(F.col("slot") == sign * number).alias(f"{end}_{column}")
+        for end, sign in (("low", 1), ("high", -1))
         for number, column in enumerate(DIRECTIONS.values(), start=1)
     )
-    return slim.groupBy(*PAIR_KEY).agg(*(F.max(end).alias(f"{end}_filed") for end in _ENDS), *winners)
+    return (
+        reports.select(*NETWORK_KEY, *pair_key("geo_from", "geo_to"), slot, "fetched_at", "value")
+        .groupBy(*PAIR_KEY)
+        .agg((F.max("slot") > 0).alias("low_filed"), (F.min("slot") < 0).alias("high_filed"), *winners)
+    )
 
 
 def merge_filings(filings: DataFrame) -> DataFrame:
@@ -50,34 +45,37 @@ def merge_filings(filings: DataFrame) -> DataFrame:
     return filings.groupBy(*PAIR_KEY).agg(*(F.max(c).alias(c) for c in filings.columns if c not in PAIR_KEY))
 
 
-def net_filings(filings: DataFrame) -> DataFrame:
-    """Paired reports: the net export and net import of each end, both null if that end filed nothing."""
-
-    def net(end: str, gross: str, passing: str) -> Column:
-        total, part = (F.coalesce(F.col(f"{end}_{column}.value"), F.lit(0.0)) for column in (gross, passing))
-        return F.when(F.col(f"{end}_filed"), total - part)
-
-    return filings.select(
-        *PAIR_KEY,
-        *(net(end, "export_value", "re_export").alias(f"{end}_net_export") for end in _ENDS),
-        *(net(end, "import_value", "re_import").alias(f"{end}_net_import") for end in _ENDS),
+def filed_values(filings: DataFrame) -> DataFrame:
+    """Paired reports: each end's value in each direction, 0 if absent and null if that end filed nothing."""
+    values = (
+        f"if({end}_filed, coalesce({end}_{column}.value, 0D), NULL) AS {end}_{column}"
+        for end in _ENDS
+        for column in DIRECTIONS.values()
     )
+    return filings.selectExpr(*PAIR_KEY, *values)
 
 
 def pair_reports(reports: DataFrame) -> DataFrame:
     """Paired reports, straight from typed reports with their copies and revisions."""
-    return net_filings(pair_filings(reports))
+    return filed_values(pair_filings(reports))
 
 
-def pair_net_reports(net: DataFrame) -> DataFrame:
-    """Paired reports, from reports that are already netted."""
-    return net.groupBy(*NETWORK_KEY, *pair_key("geo_from", "geo_to")).agg(
-        *(
-            F.max(F.when(_filed_by(end), F.col(measure))).alias(f"{end}_{measure}")
-            for measure in ("net_export", "net_import")
-            for end in _ENDS
-        )
-    )
+def _from_both_ends(paired: DataFrame, **columns: str) -> DataFrame:
+    """Each pair as seen from either end, with SQL ``columns`` in terms of the ``{own}`` and the ``{other}`` end."""
+    columns = {"geo_from": "geo_{own}", "geo_to": "geo_{other}", **columns}
+
+    def seen_from(own: str, other: str) -> str:
+        return ", ".join(columns.values()).format(own=own, other=other)
+
+    rows = f"true, {seen_from('low', 'high')}, geo_low != geo_high, {seen_from('high', 'low')}"
+    both = paired.selectExpr(*NETWORK_KEY, f"stack(2, {rows}) AS (is_new_view, {', '.join(columns)})")
+    return both.where("is_new_view").drop("is_new_view")
+
+
+def unpair_reports(paired: DataFrame) -> DataFrame:
+    """What ``pivot_directions`` gives, one row per reporter and partner, without another shuffle."""
+    views = _from_both_ends(paired, **{column: f"{{own}}_{column}" for column in DIRECTIONS.values()})
+    return views.where(F.col("export_value").isNotNull())
 
 
 def directed_sides(paired: DataFrame) -> DataFrame:
@@ -85,20 +83,20 @@ def directed_sides(paired: DataFrame) -> DataFrame:
 
     A side is null unless it was reported and is not zero; ``value`` is the mean of the sides that are left.
     """
-
-    def flow(origin: str, destination: str) -> Column:
-        return F.struct(
-            F.col(f"geo_{origin}").alias("geo_from"),
-            F.col(f"geo_{destination}").alias("geo_to"),
-            non_zero(F.col(f"{origin}_net_export")).alias("exporter_side"),
-            non_zero(F.col(f"{destination}_net_import")).alias("importer_side"),
-            F.col(f"{origin}_net_export").isNotNull().alias("exporter_filed"),
-        )
-
-    both = paired.select(*NETWORK_KEY, F.posexplode(F.array(flow("low", "high"), flow("high", "low"))))
-    once = both.where((F.col("pos") == 0) | (F.col("col.geo_from") != F.col("col.geo_to")))
-    value = mirror_mean(F.col("col.exporter_side"), F.col("col.importer_side"))
-    return once.select(*NETWORK_KEY, "col.*", value.alias("value"))
+    own_import, other_import = "{own}_import_value - {own}_re_import", "{other}_import_value - {other}_re_import"
+    net = _from_both_ends(
+        paired,
+        sent="{own}_export_value - {own}_re_export",
+        received=f"if(geo_low = geo_high, {own_import}, {other_import})",
+    )
+    sent, received = F.col("sent"), F.col("received")
+    return net.select(
+        *FLOW_KEY,
+        non_zero(sent).alias("exporter_side"),
+        non_zero(received).alias("importer_side"),
+        sent.isNotNull().alias("exporter_filed"),
+        mirror_mean(sent, received).alias("value"),
+    )
 
 
 def drop_world(flows: DataFrame) -> DataFrame:

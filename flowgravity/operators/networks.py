@@ -1,12 +1,14 @@
 """Each year and product as a network of import shares, and what removing a country does to it.
 
 Row i, column j of a network's matrix is the share of importer j's purchases that comes from exporter i.
-Spark builds the shares and spreads the networks over the cluster; a matrix exists only inside a task.
+Spark gathers each network's flows and spreads the networks over the cluster. A matrix exists only inside a
+task, and its size is bounded by the country axis, which ``Panel`` checks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import replace
 
 import numpy as np
@@ -19,7 +21,7 @@ from pyspark.sql.types import StructType
 from flowgravity.functions.names import columns_of
 from flowgravity.kernels import batches, spectra
 from flowgravity.operators.panel import Panel, by_network
-from flowgravity.operators.reshape import for_each
+from flowgravity.operators.reshape import for_each, nest_groups
 from flowgravity.runtime import task_count
 from flowgravity.settings import NETWORK_KEY
 
@@ -48,6 +50,28 @@ def pooled_share_of_imports(flows: DataFrame) -> DataFrame:
     return share_of_imports(flows, within=["product"])
 
 
+def _packed_networks(panel: Panel, pooled: bool) -> DataFrame:
+    """One row per network, also without trade: the numbers of its non-zero ``cells`` and their ``values``.
+
+    For pooled shares, each importer's total over all years comes along as one more row of the matrix.
+    """
+    side = len(panel.countries)
+    cell = panel.node_no("geo_from") * side + panel.node_no("geo_to")
+    cells = panel.flows.select(*NETWORK_KEY, cell.alias("cell"), "value")
+    packed = (
+        by_network(cells.unionByName(panel.networks.where(F.lit(side > 0)), allowMissingColumns=True))
+        .groupBy(*NETWORK_KEY)
+        .agg(F.collect_list(F.when(F.col("cell").isNotNull(), F.struct("cell", "value"))).alias("entries"))
+    )
+    entries = F.col("entries")
+    if pooled:
+        totals = panel.flows.groupBy("product", "geo_to").agg(F.sum("value").alias("value"))
+        last_row = totals.select("product", (side * side + panel.node_no("geo_to")).alias("cell"), "value")
+        packed = packed.join(nest_groups(last_row, ["product"], "totals"), "product", "left")
+        entries = F.concat(entries, F.coalesce("totals", F.array()))
+    return packed.select(*NETWORK_KEY, entries["cell"].alias("cells"), entries["value"].alias("values"))
+
+
 def map_networks(
     panel: Panel,
     solve: Solver,
@@ -55,33 +79,32 @@ def map_networks(
     pooled: bool = False,
     countries_per_task: int | None = COUNTRIES_PER_TASK,
 ) -> DataFrame:
-    """Run ``solve(matrix, nodes)`` on every network, also those without trade, for the typed ``columns``.
+    """Run ``solve(matrix, nodes)`` on the shares of every network, to get the typed ``columns``.
 
     ``nodes`` are the country numbers that the call must answer for: all of them, or one task's block.
     """
     side = len(panel.countries)
-    blocks = -(-side // countries_per_task) if countries_per_task else 1
+    blocks = max(1, math.ceil(side / countries_per_task)) if countries_per_task else 1
     numbered = {name: "int" if kind == COUNTRY else kind for name, kind in columns.items()}
     schema = StructType.fromDDL(columns_of({"year": "int", "product": "string", **numbered}))
     arrow_schema = to_arrow_schema(schema)
 
-    def one_network(key: tuple, links: pa.Table) -> pa.Table:
-        origin, destination, share = batches.numbers(links, ["origin", "destination", "share"]).T
-        linked = share != 0
-        matrix = np.zeros((side, side))
-        matrix[origin[linked].astype(int), destination[linked].astype(int)] = share[linked]
-        nodes = np.arange(key[2].as_py(), side, blocks) if blocks > 1 else np.arange(side)
-        return batches.keyed_columns(key[:2], solve(matrix, nodes), arrow_schema)
-
-    flows = panel.flows.unionByName(panel.networks.where(F.lit(side > 0)), allowMissingColumns=True)
-    shares = by_network(pooled_share_of_imports(flows)) if pooled else share_of_imports(by_network(flows))
-    ends = (panel.node_no("geo_from").alias("origin"), panel.node_no("geo_to").alias("destination"))
-    links, group = shares.select(*NETWORK_KEY, *ends, "share"), NETWORK_KEY
+    def solve_all(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in incoming:
+            for year, product, cells, values, block in zip(*batch.columns, strict=True):
+                layout = np.zeros((side + 1, side))
+                layout.flat[cells.values.to_numpy()] = values.values.to_numpy()
+                flows = layout[:side]
+                totals = layout[side] if pooled else flows.sum(axis=0)
+                shares = np.divide(flows, totals, out=np.zeros_like(flows), where=totals != 0)
+                result = solve(shares, np.arange(block.as_py(), side, blocks))
+                yield batches.keyed_columns((year, product), result, arrow_schema)
+
+    work = for_each(_packed_networks(panel, pooled), "block", range(blocks), "int")
     if blocks > 1:
-        group = [*NETWORK_KEY, "block"]
-        links = for_each(links, "block", range(blocks), "int").repartition(task_count(links.sparkSession), *group)
-    solved = links.groupBy(*group).applyInArrow(one_network, schema)
-    return solved.withColumns({name: panel.country(F.col(name)) for name, kind in columns.items() if kind == COUNTRY})
+        work = work.repartition(task_count(work.sparkSession), *NETWORK_KEY, "block")
+    codes = {name: panel.country(F.col(name)) for name, kind in columns.items() if kind == COUNTRY}
+    return work.mapInArrow(solve_all, schema).withColumns(codes)
 
 
 def adjacency_rows(panel: Panel) -> DataFrame:

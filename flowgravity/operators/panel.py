@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from flowgravity.functions.geography import pair_key
 from flowgravity.functions.literals import literal_array
-from flowgravity.functions.numeric import mirror_mean, sum_where
-from flowgravity.operators.mirror import pair_net_reports, pair_reports
+from flowgravity.operators.mirror import drop_self_pairs, drop_world
 from flowgravity.operators.reshape import for_each
 from flowgravity.runtime import collect_bounded, task_count
 from flowgravity.settings import FLOW_KEY, NETWORK_KEY, PAIR_KEY, WORLD, YEARS
@@ -25,31 +24,9 @@ from flowgravity.settings import FLOW_KEY, NETWORK_KEY, PAIR_KEY, WORLD, YEARS
 MAX_COUNTRIES = 2_000
 
 
-def pair_flows(paired: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
-    """The panel's two values per pair that trades: ``upward`` from ``geo_low`` to ``geo_high``, ``downward`` back."""
-
-    def value(origin: str, destination: str) -> Column:
-        sent, received = F.col(f"{origin}_net_export"), F.col(f"{destination}_net_import")
-        return F.coalesce(F.when(sent.isNotNull(), mirror_mean(sent, received)), F.lit(0.0))
-
-    inside = paired.where(F.col("year").isin(*years) & (F.col("geo_low") != WORLD) & (F.col("geo_high") != WORLD))
-    return inside.select(*PAIR_KEY, value("low", "high").alias("upward"), value("high", "low").alias("downward"))
-
-
-def both_directions(pairs: DataFrame) -> DataFrame:
-    """One row per direction of each pair, with its ``value`` and the ``reverse`` one."""
-    both = pairs.selectExpr(
-        *NETWORK_KEY,
-        """stack(2, geo_low, geo_high, upward, downward, true,
-                    geo_high, geo_low, downward, upward, geo_low != geo_high)
-           AS (geo_from, geo_to, value, reverse, counted)""",
-    )
-    return both.where("counted").drop("counted")
-
-
-def non_zero_flows(pairs: DataFrame) -> DataFrame:
-    """The cells of the panel that are not zero."""
-    return both_directions(pairs).where(F.col("value") != 0).drop("reverse")
+def non_zero_cells(flows: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
+    """Those reconciled flows that are in the panel and not zero."""
+    return drop_world(flows).where(F.col("year").isin(*years) & (F.col("value") != 0)).select(*FLOW_KEY, "value")
 
 
 def _country_axis(codes: DataFrame) -> tuple[str, ...]:
@@ -59,56 +36,38 @@ def _country_axis(codes: DataFrame) -> tuple[str, ...]:
 
 @dataclass(frozen=True)
 class Panel:
-    """The non-zero cells of a panel, by direction and by pair, with the axes that give it its zeros."""
+    """The non-zero cells of a panel, with the axes that give it its zeros."""
 
     flows: DataFrame
-    pairs: DataFrame
     networks: DataFrame
     countries: tuple[str, ...]
 
     @classmethod
-    def from_paired(cls, paired: DataFrame, years: Sequence[int] = YEARS) -> Panel:
-        """The panel over all products and countries of stored paired reports."""
-        return cls._spanning(paired, paired.select("product", "geo_low", "geo_high"), years)
+    def from_flows(cls, flows: DataFrame, years: Sequence[int] = YEARS) -> Panel:
+        """The panel over every product and country that reconciled flows name, even in rows without a value.
 
-    @classmethod
-    def from_net_reports(cls, net: DataFrame, years: Sequence[int] = YEARS) -> Panel:
-        """The panel over all products and countries of stored netted reports."""
-        return cls._spanning(pair_net_reports(net), net.select("product", "geo_from", "geo_to"), years)
-
-    @classmethod
-    def from_reports(cls, reports: DataFrame, years: Sequence[int] = YEARS) -> Panel:
-        """The panel over all products and countries of stored typed reports."""
-        return cls._spanning(pair_reports(reports), reports.select("product", "geo_from", "geo_to"), years)
-
-    @classmethod
-    def _spanning(cls, paired: DataFrame, seen: DataFrame, years: Sequence[int]) -> Panel:
-        pairs = pair_flows(paired, years)
-        networks = for_each(seen.select("product").distinct(), "year", years, "int").select(*NETWORK_KEY)
-        countries = _country_axis(seen.select(F.explode(F.array(*seen.columns[1:]))))
-        return cls(non_zero_flows(pairs), pairs, networks, countries)
+        The flows are read more than once, so they should come from a stored table.
+        """
+        networks = for_each(flows.select("product").distinct(), "year", years, "int").select(*NETWORK_KEY)
+        countries = _country_axis(flows.select(F.explode(F.array("geo_from", "geo_to"))))
+        return cls(non_zero_cells(flows, years), networks, countries)
 
     @classmethod
     def from_cells(cls, cells: DataFrame) -> Panel:
         """The panel of a stored table that has every cell, as ``complete_panel`` gives it."""
-        origin, destination, value = F.col("geo_from"), F.col("geo_to"), F.col("value")
-        flows = cells.where(value != 0)
-        pairs = flows.groupBy(*NETWORK_KEY, *pair_key(origin, destination)).agg(
-            sum_where(origin <= destination, value).alias("upward"),
-            sum_where(origin >= destination, value).alias("downward"),
-        )
-        diagonal = cells.where(origin == destination)
-        countries = _country_axis(diagonal.select(origin))
-        return cls(flows, pairs, diagonal.where(origin.isin(*countries[:1])).select(*NETWORK_KEY), countries)
+        diagonal = cells.where(F.col("geo_from") == F.col("geo_to"))
+        countries = _country_axis(diagonal.select("geo_from"))
+        networks = diagonal.where(F.col("geo_from").isin(list(countries[:1]))).select(*NETWORK_KEY)
+        return cls(cells.where(F.col("value") != 0), networks, countries)
 
     def where(self, condition: Column) -> Panel:
         """The part of the panel whose years and products meet a condition, over the same countries."""
-        return Panel(*(df.where(condition) for df in (self.flows, self.pairs, self.networks)), self.countries)
+        return Panel(self.flows.where(condition), self.networks.where(condition), self.countries)
 
     def only(self, networks: DataFrame) -> Panel:
         """The part of the panel for the listed years and products, over the same countries."""
-        parts = (df.join(networks, NETWORK_KEY, "left_semi") for df in (self.flows, self.pairs, self.networks))
-        return Panel(*parts, self.countries)
+        flows, listed = (df.join(networks, NETWORK_KEY, "left_semi") for df in (self.flows, self.networks))
+        return Panel(flows, listed, self.countries)
 
     def nodes(self, name: str = "geo") -> DataFrame:
         """One row per year, product and country."""
@@ -133,14 +92,17 @@ def by_network(df: DataFrame, in_order: bool = False) -> DataFrame:
 def fill_gaps(cells: DataFrame, panel: Panel, row: str, column: str, in_order: bool = False) -> DataFrame:
     """Complete each network's cells to the full square of countries, with 0 in every measure.
 
-    The cells of a square are numbered row by row. Each known cell emits itself and the zeros up to the next
-    known one, so only known cells are shuffled and the output is sorted and partitioned by network.
+    A cell may come once per measure, with 0 in the others. The cells of a square are numbered row by row, and
+    each known one emits itself and the zeros up to the next. So only known cells are shuffled, and the output
+    is sorted and partitioned by network.
     """
     side = len(panel.countries)
     measures = [name for name in cells.columns if name not in (*NETWORK_KEY, row, column)]
     known = cells.select(*NETWORK_KEY, (panel.node_no(row) * side + panel.node_no(column)).alias("known"), *measures)
     before_first = panel.networks.withColumn("known", F.lit(-1))
     marks = by_network(known.unionByName(before_first, allowMissingColumns=True), in_order)
+    if len(measures) > 1:
+        marks = marks.groupBy(*NETWORK_KEY, "known").agg(*(F.sum(name).alias(name) for name in measures))
 
     following = F.lead("known", default=side * side).over(Window.partitionBy(*NETWORK_KEY).orderBy("known"))
     runs = marks.withColumn("last", following - 1).withColumn("cell", F.explode(F.sequence("known", "last")))
@@ -160,18 +122,21 @@ def complete_panel(panel: Panel, in_order: bool = False) -> DataFrame:
 
 def bilateral_balance(panel: Panel, in_order: bool = False) -> DataFrame:
     """Each country's exports to, imports from and balance with every partner."""
-    cells = fill_gaps(both_directions(panel.pairs), panel, "geo_from", "geo_to", in_order)
-    return cells.select(
-        *FLOW_KEY,
-        F.col("value").alias("export_value"),
-        F.col("reverse").alias("import_value"),
-        (F.col("value") - F.col("reverse")).alias("net_export"),
-    )
+    sides = "stack(2, geo_from, geo_to, value, 0D, geo_to, geo_from, 0D, value)"
+    seen = panel.flows.selectExpr(*NETWORK_KEY, f"{sides} AS (geo_from, geo_to, export_value, import_value)")
+    cells = fill_gaps(seen, panel, "geo_from", "geo_to", in_order)
+    return cells.withColumn("net_export", F.col("export_value") - F.col("import_value"))
 
 
 def dominant_flows(panel: Panel) -> DataFrame:
     """The larger direction of every pair of different countries; on a tie, the one from the smaller code."""
-    pairs = fill_gaps(panel.pairs, panel, "geo_low", "geo_high").where(F.col("geo_low") < F.col("geo_high"))
+    sides = drop_self_pairs(panel.flows).select(
+        *NETWORK_KEY,
+        *pair_key("geo_from", "geo_to"),
+        F.expr("if(geo_from < geo_to, value, 0D) AS upward"),
+        F.expr("if(geo_from > geo_to, value, 0D) AS downward"),
+    )
+    pairs = fill_gaps(sides, panel, "geo_low", "geo_high").where(F.col("geo_low") < F.col("geo_high"))
     upward_wins = F.col("upward") >= F.col("downward")
     return pairs.select(
         *PAIR_KEY,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from flowgravity.functions.literals import literal_array
+from flowgravity.functions.names import quoted
 from flowgravity.functions.numeric import add_up
 from flowgravity.functions.statistics import unit_deviance
 from flowgravity.kernels import batches, poisson
@@ -32,8 +33,9 @@ Models = Mapping[str, Sequence[str]]
 
 def is_usable(regressors: Sequence[str]) -> Column:
     """Whether a row can enter a model: its value is not negative, and it and every regressor are finite."""
-    total = add_up(F.col(name).cast("double") for name in ("value", *regressors))
-    return (F.col("value") >= 0) & (F.abs(total) < np.inf)
+    total = F.expr(" + ".join(f"double({quoted(name)})" for name in ("value", *regressors)))
+    # The default hides the condition from constraint inference, which would test every term again for null.
+    return (F.col("value") >= 0) & (F.abs(F.coalesce(total, F.lit(np.inf))) < np.inf)
 
 
 def fit_ppml(

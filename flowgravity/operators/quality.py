@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowgravity.functions.numeric import sum_where
-from flowgravity.operators.mirror import directed_sides, drop_self_pairs, drop_world
+from flowgravity.operators.mirror import drop_self_pairs, drop_world
 from flowgravity.operators.panel import Panel
 from flowgravity.operators.reports import winning_report
 from flowgravity.settings import NETWORK_KEY, REPORT_KEY, WORLD
@@ -109,9 +109,9 @@ def compare_mirror_sides(flows: DataFrame) -> DataFrame:
     )
 
 
-def silent_spells(paired: DataFrame, panel: Panel) -> DataFrame:
+def silent_spells(sides: DataFrame, panel: Panel) -> DataFrame:
     """The stretches of years in which a country filed nothing on a product, and what partners got from it."""
-    evidence = directed_sides(paired).select(
+    evidence = sides.select(
         *NETWORK_KEY,
         F.col("geo_from").alias("geo"),
         F.col("exporter_filed").alias("filed"),

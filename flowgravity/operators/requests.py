@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowgravity.functions.text import parse_integer
 from flowgravity.functions.urls import RECORD_LIMIT
-from flowgravity.operators.countries import country_name_to_code
+from flowgravity.operators.countries import match_country_names
 from flowgravity.operators.reshape import batch_keys, for_each
 from flowgravity.runtime import collect_bounded
 from flowgravity.settings import REQUEST_KEY, REQUESTED_CHAPTERS, WORLD_AREA, YEARS
@@ -30,7 +30,7 @@ def resolve_areas(entries: DataFrame, codes: DataFrame) -> DataFrame:
     """The areas worth requesting. Where several share a code, one-word names are taken for the country itself."""
     name = F.col("area_name")
     listed = entries.where(F.col("list_name") == AREAS).selectExpr("entry_id AS area_id", "entry_text AS area_name")
-    coded = country_name_to_code(listed.where(~name.contains(FORMER_STATE)), "area_name", codes)
+    coded = match_country_names(listed.where(~name.contains(FORMER_STATE)), "area_name", codes)
     coded = coded.withColumn("geo", F.when(name == WORLD_NAME, WORLD_AREA).otherwise(F.col("geo"))).dropna()
     counted = coded.withColumn("variants", F.count("*").over(Window.partitionBy("geo")))
     return counted.where((F.col("variants") == 1) | ~name.contains(" ")).select("area_id", "area_name", "geo")

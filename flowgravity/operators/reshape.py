@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowgravity.functions.literals import literal_array
@@ -25,13 +25,19 @@ def melt_sheet(sheet: DataFrame, ids: Sequence[str], columns: Sequence[str], cel
     return long.withColumn("sheet_column", literal_array(columns)[F.col("column_no")])
 
 
-def merge_header_row(sheet: DataFrame, ids: Sequence[str], columns: Sequence[str], order: str = "row_no") -> DataFrame:
-    """Melt a sheet whose first row continues the header; each later cell gets that row's as ``heading``."""
-    header = melt_sheet(sheet.orderBy(order).limit(1), [order], columns, "string")
-    header = header.select("column_no", F.col(order).alias("header_row"), F.col("cell").alias("heading"))
+def merge_header_row(
+    sheet: DataFrame, ids: Sequence[str], columns: Sequence[str], parse: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """Melt a sheet whose first row continues the header.
+
+    ``parse`` makes a struct of a column's first cell and its name. Every later cell gets that struct's fields.
+    """
+    first = melt_sheet(sheet.orderBy("row_no").limit(1), ["row_no"], columns, "string")
+    header = first.withColumn("parsed", parse(F.col("cell"), F.col("sheet_column")))
     # The header has one row per column of the sheet.
-    cells = melt_sheet(sheet, [order, *ids], columns, "string").join(F.broadcast(header), "column_no")
-    return cells.where(F.col(order) != F.col("header_row")).drop("header_row")
+    header = F.broadcast(header.select("column_no", F.col("row_no").alias("header_row"), "parsed.*"))
+    cells = melt_sheet(sheet, ["row_no", *ids], columns, "string").join(header, "column_no")
+    return cells.where(F.col("row_no") != F.col("header_row")).drop("header_row")
 
 
 def for_each(df: DataFrame, name: str, values: Iterable, value_type: str = "string") -> DataFrame:

@@ -1,4 +1,5 @@
 """The batch jobs. Each takes a session and the folder of the inputs, and returns its result as a DataFrame.
 
-Jobs that store tables also take ``out_dir``. Without it they use a new folder under ``spark.checkpoint.dir``.
+Most also take ``out_dir``. They store their tables there, and start from those that earlier jobs left there
+if these are current. Without it, tables go to a new folder under ``spark.checkpoint.dir``.
 """

@@ -10,16 +10,12 @@ from flowgravity.sources.chunks import WORLD_FEED, flatten_payload, select_chunk
 from flowgravity.sources.inputs import read_source
 
 
-def _world_records(chunks: DataFrame) -> DataFrame:
-    return flatten_payload(select_chunks(chunks, WORLD_FEED))
-
-
-def _most_exported(chunks: DataFrame) -> DataFrame:
-    return top_commodities(total_exports(_world_records(chunks)))
+def _totals(chunks: DataFrame) -> DataFrame:
+    return total_exports(flatten_payload(select_chunks(chunks, WORLD_FEED), ["rg_desc", "cmd_desc", "trade_value"]))
 
 
 LABELS = Stage("product_labels", code_labels, ["trade_records"])
-TOP_COMMODITIES = Stage("top_export_commodities", _most_exported, ["world_chunks"])
+TOP_COMMODITIES = Stage("top_export_commodities", lambda chunks: top_commodities(_totals(chunks)), ["world_chunks"])
 
 
 def product_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,12 +25,12 @@ def product_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def world_chunk_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the download with the world as partner, each beside its request."""
-    return _world_records(read_source(spark, data_dir, "world_chunks"))
+    return flatten_payload(select_chunks(read_source(spark, data_dir, "world_chunks"), WORLD_FEED))
 
 
 def export_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """World exports of every commodity description, with and without regard to withheld values."""
-    return total_exports(world_chunk_records(spark, data_dir))
+    return _totals(read_source(spark, data_dir, "world_chunks"))
 
 
 def top_export_commodities(spark: SparkSession, data_dir: str) -> DataFrame:

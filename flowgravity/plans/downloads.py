@@ -58,7 +58,7 @@ def country_name_codes(spark: SparkSession, data_dir: str) -> DataFrame:
         .union(work.source("cds_sheet").select("country"))
         .union(spark.tvf.explode(headings))
     )
-    return match_country_names(names, "country_name", work.source("country_codes"))
+    return match_country_names(names.dropna().distinct(), "country_name", work.source("country_codes"))
 
 
 def reporting_areas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,49 +6,59 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowgravity.operators import mirror, panel, quality
 from flowgravity.operators.panel import Panel
-from flowgravity.operators.reports import studied_reports
-from flowgravity.plans.reports import NET_REPORTS, REPORT_ISSUES
+from flowgravity.operators.reports import net_flows, studied_reports
+from flowgravity.plans.reports import REPORT_ISSUES
 from flowgravity.plans.workspace import Stage, Workspace
-from flowgravity.runtime import checkpoint, concurrently
+from flowgravity.runtime import checkpoint
 from flowgravity.settings import FLOW_KEY
-from flowgravity.sources.inputs import read_source
 
 
-def _all_cells(net: DataFrame) -> DataFrame:
-    return panel.complete_panel(Panel.from_net_reports(net), in_order=True)
+def _paired(records: DataFrame) -> DataFrame:
+    return mirror.pair_reports(studied_reports(records))
 
 
-def _all_balances(net: DataFrame) -> DataFrame:
-    return panel.bilateral_balance(Panel.from_net_reports(net), in_order=True)
+def _netted(paired: DataFrame) -> DataFrame:
+    return net_flows(mirror.unpair_reports(paired))
 
 
-FLOW_PANEL = Stage("flow_panel", _all_cells, [NET_REPORTS], key=FLOW_KEY, partition_by=["year"])
-TRADE_BALANCES = Stage("trade_balances", _all_balances, [NET_REPORTS], partition_by=["year"])
+def _all_cells(paired: DataFrame) -> DataFrame:
+    return panel.complete_panel(Panel.from_flows(mirror.reconcile_mirror_flows(paired)), in_order=True)
 
 
-def paired_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each pair of countries reports about each other: one scan of the archive and one shuffle."""
-    return mirror.pair_reports(studied_reports(read_source(spark, data_dir, "trade_records")))
+def _all_balances(paired: DataFrame) -> DataFrame:
+    return panel.bilateral_balance(Panel.from_flows(mirror.reconcile_mirror_flows(paired)), in_order=True)
 
 
-def panel_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The non-zero cells of the panel, for jobs that need neither its zeros nor its axes."""
-    return panel.non_zero_flows(panel.pair_flows(paired_reports(spark, data_dir)))
+PAIRED_REPORTS = Stage("paired_reports", _paired, ["trade_records"])
+NET_REPORTS = Stage("net_reports", _netted, [PAIRED_REPORTS])
+FLOW_PANEL = Stage("flow_panel", _all_cells, [PAIRED_REPORTS], key=FLOW_KEY, partition_by=["year"])
+TRADE_BALANCES = Stage("trade_balances", _all_balances, [PAIRED_REPORTS], partition_by=["year"])
 
 
-def archive_panel(spark: SparkSession, data_dir: str) -> Panel:
-    """The panel with its axes. The archive is read once; everything after reads the much smaller pairs."""
-    return Panel.from_paired(checkpoint(paired_reports(spark, data_dir)))
+def _reconciled(work: Workspace) -> DataFrame:
+    return mirror.reconcile_mirror_flows(work.compute(PAIRED_REPORTS))
 
 
-def mirror_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_flows(work: Workspace) -> DataFrame:
+    """The non-zero cells of the panel, for work that needs neither its zeros nor its axes."""
+    return panel.non_zero_cells(work.load(FLOW_PANEL) if work.is_current(FLOW_PANEL) else _reconciled(work))
+
+
+def current_panel(work: Workspace) -> Panel:
+    """The stored panel, or else one from a single pass over the archive, whose zeros are never written."""
+    if work.is_current(FLOW_PANEL):
+        return Panel.from_cells(work.load(FLOW_PANEL))
+    return Panel.from_flows(checkpoint(_reconciled(work).select(*FLOW_KEY, "value")))
+
+
+def mirror_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each exporter's report beside the importer's report of the same flow, and their mean."""
-    return mirror.reconcile_mirror_flows(paired_reports(spark, data_dir))
+    return _reconciled(Workspace(spark, data_dir, out_dir))
 
 
-def mirror_flows_full(spark: SparkSession, data_dir: str) -> DataFrame:
+def mirror_flows_full(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reconciled flows that also recover the exports of silent countries from their partners' imports."""
-    return mirror.recover_mirror_flows(paired_reports(spark, data_dir))
+    return mirror.recover_mirror_flows(Workspace(spark, data_dir, out_dir).compute(PAIRED_REPORTS))
 
 
 def flow_panel_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -57,12 +67,8 @@ def flow_panel_build(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Beside it go ``net_reports`` and ``report_issues``, which counts dropped records and lists conflicts.
     """
     work = Workspace(spark, data_dir, out_dir)
-
-    def cells() -> DataFrame:
-        work.ensure(NET_REPORTS, force=True)
-        return work.rebuild(FLOW_PANEL)
-
-    return concurrently(spark, cells, lambda: work.ensure(REPORT_ISSUES, force=True))[0]
+    work.ensure(FLOW_PANEL, NET_REPORTS, REPORT_ISSUES, force=True)
+    return work.table(FLOW_PANEL).read()
 
 
 def trade_balance_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -70,17 +76,17 @@ def trade_balance_build(spark: SparkSession, data_dir: str, out_dir: str | None
     return Workspace(spark, data_dir, out_dir).rebuild(TRADE_BALANCES)
 
 
-def dominant_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+def dominant_direction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per year, product and pair of countries: the direction that carries more."""
-    return panel.dominant_flows(archive_panel(spark, data_dir))
+    return panel.dominant_flows(current_panel(Workspace(spark, data_dir, out_dir)))
 
 
-def mirror_discrepancy(spark: SparkSession, data_dir: str) -> DataFrame:
+def mirror_discrepancy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How far exporters and importers disagree, over the years, about the same flows."""
-    return quality.compare_mirror_sides(mirror_flows(spark, data_dir))
+    return quality.compare_mirror_sides(mirror_flows(spark, data_dir, out_dir))
 
 
-def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The spells in which a country filed nothing on a product, where the panel's zeros only mean silence."""
-    paired = checkpoint(paired_reports(spark, data_dir))
-    return quality.silent_spells(paired, Panel.from_paired(paired))
+    sides = checkpoint(mirror.directed_sides(Workspace(spark, data_dir, out_dir).compute(PAIRED_REPORTS)))
+    return quality.silent_spells(sides, Panel.from_flows(sides))

@@ -17,13 +17,14 @@ from flowgravity.operators.gravity import FULL_POOLED, Specification
 from flowgravity.operators.mirror import drop_self_pairs
 from flowgravity.operators.networks import leave_one_out_eigenvalue
 from flowgravity.operators.panel import Panel, complete_panel, dominant_flows
+from flowgravity.operators.ppml import is_usable
 from flowgravity.plans.commodities import LABELS
 from flowgravity.plans.covariates import AGREEMENT_FLAGS, CAPITAL_DISTANCES, GDP, SPREADS, lookup
-from flowgravity.plans.flows import FLOW_PANEL, archive_panel
+from flowgravity.plans.flows import FLOW_PANEL, current_panel
 from flowgravity.plans.networks import IMPORTANCE
 from flowgravity.plans.workspace import Stage, Workspace
-from flowgravity.runtime import checkpoint, concurrently
-from flowgravity.settings import AGREEMENTS, ALL_GOODS, YEARS
+from flowgravity.runtime import cached, checkpoint, concurrently
+from flowgravity.settings import AGREEMENTS, ALL_GOODS, FLOW_KEY, YEARS
 
 HOLDOUT_YEARS = 3
 
@@ -47,17 +48,21 @@ GRAVITY_PANEL = Stage(
 )
 
 
+def _importance(work: Workspace, panel: Panel) -> DataFrame:
+    return work.load(IMPORTANCE) if work.is_current(IMPORTANCE) else checkpoint(leave_one_out_eigenvalue(panel))
+
+
 def _from_sources(
     work: Workspace, terms: Collection[str], directed: bool = False, product: str | None = None
 ) -> tuple[DataFrame, Panel]:
     """The gravity panel without stored stages, and with only the covariates that ``terms`` come from."""
     wanted = {name: stage for name, (stage, given) in _COVARIATES.items() if given.intersection(terms)}
-    reconcile = partial(archive_panel, work.spark, work.data_dir)
+    reconcile = partial(current_panel, work)
     panel, *lookups = concurrently(work.spark, reconcile, *(partial(lookup, work, stage) for stage in wanted.values()))
     if product is not None:
         panel = panel.where(F.col("product") == product)
     flows = drop_self_pairs(complete_panel(panel)) if directed else dominant_flows(panel)
-    importance = checkpoint(leave_one_out_eigenvalue(panel)) if "ei" in terms else None
+    importance = _importance(work, panel) if "ei" in terms else None
     return gravity.gravity_panel(flows, **dict(zip(wanted, lookups, strict=True)), importance=importance), panel
 
 
@@ -84,9 +89,16 @@ def _store_coefficients(work: Workspace, model: Specification) -> DataFrame:
     return work.store(model.name, diagnostics.tidy_coefficients(fits, model))
 
 
-def _residuals(work: Workspace) -> DataFrame:
+def _pooled_full_model(work: Workspace) -> tuple[DataFrame, DataFrame, Specification]:
+    """The rows of the pooled full model, kept so that they can be scored, with its fits and specification."""
     frame = _frame(work, [FULL_POOLED])
-    return diagnostics.augment_residuals(frame.rows, checkpoint(frame.fit(FULL_POOLED)), FULL_POOLED)
+    used = frame.rows.where(is_usable(FULL_POOLED.regressors)).select(*FLOW_KEY, "value", *FULL_POOLED.regressors)
+    frame = frame._replace(rows=checkpoint(used))
+    return frame.rows, checkpoint(frame.fit(FULL_POOLED)), FULL_POOLED
+
+
+def _residuals(work: Workspace) -> DataFrame:
+    return diagnostics.augment_residuals(*_pooled_full_model(work))
 
 
 def gravity_panel_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,9 +106,9 @@ def gravity_panel_build(spark: SparkSession, data_dir: str, out_dir: str | None
     return Workspace(spark, data_dir, out_dir).rebuild(GRAVITY_PANEL)
 
 
-def directed_gravity_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def directed_gravity_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Both directions of every pair with agreements, GDP, distance, credit spreads and exporter importance."""
-    return _from_sources(Workspace(spark, data_dir), FULL_POOLED.regressors, directed=True)[0]
+    return _from_sources(Workspace(spark, data_dir, out_dir), FULL_POOLED.regressors, directed=True)[0]
 
 
 def gravity_model_frame(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -104,9 +116,9 @@ def gravity_model_frame(spark: SparkSession, data_dir: str, out_dir: str | None
     return _frame(Workspace(spark, data_dir, out_dir), gravity.SPECIFICATIONS).rows
 
 
-def covariate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def covariate_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How many pairs, and how much trade, the models lose to missing covariates."""
-    rows, _ = _from_sources(Workspace(spark, data_dir), {"dist_log", "gdp_from", "spread_from"})
+    rows, _ = _from_sources(Workspace(spark, data_dir, out_dir), {"dist_log", "gdp_from", "spread_from"})
     return gravity.count_covariate_gaps(rows)
 
 
@@ -142,10 +154,11 @@ def gravity_fit_summary(spark: SparkSession, data_dir: str, out_dir: str | None
     return diagnostics.summarize_fits(fits)
 
 
-def coefficient_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def coefficient_paths(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each coefficient for all goods through the years, in the importance model and the agreements model."""
     models = (gravity.IMPORTANCE_YEARLY, gravity.AGREEMENTS_YEARLY)
-    return diagnostics.trace_coefficients(_frame(Workspace(spark, data_dir), models, ALL_GOODS).fit(*models), ALL_GOODS)
+    frame = _frame(Workspace(spark, data_dir, out_dir), models, ALL_GOODS)
+    return diagnostics.trace_coefficients(frame.fit(*models), ALL_GOODS)
 
 
 def coefficient_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -159,9 +172,12 @@ def response_curves(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """How predicted trade moves with each regressor: in the yearly importance model, and in logs in the full one."""
     in_levels, in_logs = gravity.IMPORTANCE_YEARLY, gravity.FULL_YEARLY
     frame = _frame(Workspace(spark, data_dir, out_dir), [in_levels, in_logs])
-    fits = checkpoint(frame.fit(in_levels, in_logs))
-    curves = diagnostics.sweep_regressors(frame.rows, fits, in_levels)
-    return curves.unionByName(diagnostics.sweep_regressors(frame.rows, fits, in_logs, log=True))
+    with cached(frame.rows) as rows:
+        fits = checkpoint(frame.fit(in_levels, in_logs))
+        profiles = (diagnostics.regressor_profiles(rows, model) for model in (in_levels, in_logs))
+        for_levels, for_logs = concurrently(spark, *(partial(checkpoint, profile) for profile in profiles))
+    curves = diagnostics.sweep_regressors(for_levels, fits, in_levels)
+    return curves.unionByName(diagnostics.sweep_regressors(for_logs, fits, in_logs, log=True))
 
 
 def gravity_residuals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -183,9 +199,8 @@ def residual_pair_report(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def trade_potential(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per product and pair, actual trade over all years against what the pooled full model expects."""
-    frame = _frame(Workspace(spark, data_dir, out_dir), [FULL_POOLED])
-    fits = checkpoint(frame.fit(FULL_POOLED))
-    return diagnostics.actual_against_expected(diagnostics.predict(frame.rows, fits, FULL_POOLED))
+    predictions = diagnostics.predict(*_pooled_full_model(Workspace(spark, data_dir, out_dir)))
+    return diagnostics.actual_against_expected(predictions)
 
 
 def gravity_holdout_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -196,8 +211,8 @@ def gravity_holdout_forecast(spark: SparkSession, data_dir: str, out_dir: str |
     return diagnostics.predict(frame.rows.where(held_out), fits, FULL_POOLED)
 
 
-def gravity_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def gravity_fixed_effects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per product, the effects of distance and agreements net of every exporter-year and importer-year."""
     terms = ("dist_log", *gravity.AGREEMENT_TERMS)
-    rows, panel = _from_sources(Workspace(spark, data_dir), terms, directed=True)
+    rows, panel = _from_sources(Workspace(spark, data_dir, out_dir), terms, directed=True)
     return fit_fixed_effects(gravity.model_frame(rows), panel, terms, len(YEARS) * math.perm(len(panel.countries), 2))

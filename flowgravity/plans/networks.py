@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowgravity.operators import networks
 from flowgravity.operators.panel import Panel
-from flowgravity.plans.flows import FLOW_PANEL, archive_panel, panel_flows
+from flowgravity.plans.flows import FLOW_PANEL, current_flows, current_panel
 from flowgravity.plans.workspace import Stage, Workspace
 from flowgravity.settings import NETWORK_KEY
 
@@ -18,24 +18,24 @@ def _scores(cells: DataFrame) -> DataFrame:
 IMPORTANCE = Stage("country_importance", _scores, [FLOW_PANEL], key=[*NETWORK_KEY, "geo_omit"])
 
 
-def import_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_shares(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each non-zero flow as a share of what its importer bought of the product that year."""
-    return networks.share_of_imports(panel_flows(spark, data_dir))
+    return networks.share_of_imports(current_flows(Workspace(spark, data_dir, out_dir)))
 
 
-def pooled_import_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def pooled_import_shares(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each non-zero flow as a share of what its importer bought of the product in all years."""
-    return networks.pooled_share_of_imports(panel_flows(spark, data_dir))
+    return networks.pooled_share_of_imports(current_flows(Workspace(spark, data_dir, out_dir)))
 
 
-def share_matrix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def share_matrix_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The import shares of every network as a square matrix, one row per exporter."""
-    return networks.adjacency_rows(archive_panel(spark, data_dir))
+    return networks.adjacency_rows(current_panel(Workspace(spark, data_dir, out_dir)))
 
 
-def leave_one_out_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
+def leave_one_out_graphs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The links and weight that remain without each country, and the importers left with no supplier."""
-    return networks.leave_one_out_summary(archive_panel(spark, data_dir))
+    return networks.leave_one_out_summary(current_panel(Workspace(spark, data_dir, out_dir)))
 
 
 def country_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,24 +43,24 @@ def country_importance(spark: SparkSession, data_dir: str, out_dir: str | None =
     return Workspace(spark, data_dir, out_dir).rebuild(IMPORTANCE)
 
 
-def approx_country_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_country_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Importance scores to about four decimals, for screening very many products."""
-    return networks.screen_leave_one_out(archive_panel(spark, data_dir))
+    return networks.screen_leave_one_out(current_panel(Workspace(spark, data_dir, out_dir)))
 
 
-def most_critical_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_critical_countries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The five countries whose removal weakens each network most, and where each stood the year before."""
-    return networks.critical_countries(archive_panel(spark, data_dir))
+    return networks.critical_countries(current_panel(Workspace(spark, data_dir, out_dir)))
 
 
-def successive_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+def successive_removal(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A stress test: each network loses its most important country three times over."""
-    return networks.remove_successively(archive_panel(spark, data_dir))
+    return networks.remove_successively(current_panel(Workspace(spark, data_dir, out_dir)))
 
 
-def eigenvector_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+def eigenvector_centrality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How central each country is as a supplier, on shares pooled over the years."""
-    return networks.supplier_centrality(archive_panel(spark, data_dir))
+    return networks.supplier_centrality(current_panel(Workspace(spark, data_dir, out_dir)))
 
 
 def centrality_shift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,11 +69,11 @@ def centrality_shift(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return networks.rank_centrality_shift(networks.leave_one_out_centrality(panel))
 
 
-def removal_spillovers(spark: SparkSession, data_dir: str) -> DataFrame:
+def removal_spillovers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Who gains and who loses most centrality when each country is removed, on yearly shares."""
-    return networks.centrality_spillovers(archive_panel(spark, data_dir))
+    return networks.centrality_spillovers(current_panel(Workspace(spark, data_dir, out_dir)))
 
 
-def trade_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_components(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The groups of countries that all supply each other. Eigenvalue scores speak only of such groups."""
-    return networks.strong_components(archive_panel(spark, data_dir))
+    return networks.strong_components(current_panel(Workspace(spark, data_dir, out_dir)))

@@ -9,10 +9,6 @@ from flowgravity.plans.workspace import Stage, Workspace
 from flowgravity.sources.inputs import read_source
 
 
-def _netted(records: DataFrame) -> DataFrame:
-    return reports.net_flows(reports.pivot_directions(reports.studied_reports(records)))
-
-
 def _issues(records: DataFrame) -> DataFrame:
     return quality.report_issues(reports.archive_reports(records))
 
@@ -21,7 +17,6 @@ def _complete_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.drop_incomplete(reports.archive_reports(read_source(spark, data_dir, "trade_records")))
 
 
-NET_REPORTS = Stage("net_reports", _netted, ["trade_records"])
 REPORT_ISSUES = Stage("report_issues", _issues, ["trade_records"])
 
 
@@ -32,13 +27,14 @@ def clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def net_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reporter's trade with each partner in the studied products, gross and net of goods passing through."""
-    return Workspace(spark, data_dir).compute(NET_REPORTS)
+    studied = reports.studied_reports(read_source(spark, data_dir, "trade_records"))
+    return reports.net_flows(reports.pivot_directions(studied))
 
 
 def report_measures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the netted reports in long form, one row per measure, as ``report_measures``."""
-    work = Workspace(spark, data_dir, out_dir)
-    return work.store("report_measures", reports.unpivot_measures(work.compute(NET_REPORTS)))
+    measures = reports.unpivot_measures(net_reports(spark, data_dir))
+    return Workspace(spark, data_dir, out_dir).store("report_measures", measures)
 
 
 def country_universe(spark: SparkSession, data_dir: str) -> DataFrame:

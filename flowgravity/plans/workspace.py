@@ -63,12 +63,16 @@ class Workspace:
         """Whether a stage, and every stage before it, is stored for the present inputs."""
         if isinstance(item, str):
             return True
+        if self._out_dir is None:
+            return False
         table = self.table(item)
         return table.exists() and all(map(self.is_current, item.inputs)) and table.has(self.tag(*item.inputs))
 
     def compute(self, item: Stage | str) -> DataFrame:
-        """A stage's rows straight from the sources, with nothing stored."""
-        return self.source(item) if isinstance(item, str) else item.build(*map(self.compute, item.inputs))
+        """A stage's rows without storing anything: its stored table if that is current, else a plan for it."""
+        if isinstance(item, str):
+            return self.source(item)
+        return self.table(item).read() if self.is_current(item) else item.build(*map(self.compute, item.inputs))
 
     def load(self, stage: Stage) -> DataFrame:
         """A stage's stored table, built first unless it is current."""

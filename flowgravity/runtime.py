@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 # Lookup tables are a few codes and numbers wide, so this many rows stay near 100 MB in memory.
@@ -48,6 +49,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df``, with its partitioning, for the actions inside the block. Lost parts are recomputed."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Count a stored or cached table and mark it for broadcast if it is small; else it is shuffled."""
     return F.broadcast(df) if df.count() <= max_rows else df
@@ -61,6 +71,11 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
+def evaluated_once(df: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column that later filters cannot be pushed through, which would evaluate it again for each."""
+    return df.withColumn(name, F.explode(F.array(costly)))
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a step that does much more work than the size of its shuffle suggests.
 

@@ -12,6 +12,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     # Trade records shrink to a few bytes per row on disk, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # A job compiles a few hundred classes. Evicted from the default cache of 100, they would start cold again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowgravity.sources.responses import FAILED, decode_responses
+from flowgravity.sources.schemas import CHUNK_RECORD_FIELDS
 from flowgravity.sources.tables import Table
 
 REQUESTS_PER_CHUNK = 470
@@ -25,9 +28,13 @@ def select_chunks(chunks: DataFrame, include: str | None = None, exclude: str |
     return chunks
 
 
-def flatten_payload(chunks: DataFrame) -> DataFrame:
-    """One row per nested record, numbered from 1, beside its request. Empty answers give no row."""
-    nested = chunks.select("chunk_id", "geos", "request_code", F.posexplode("payload.records").alias("index", "record"))
+def flatten_payload(chunks: DataFrame, fields: Sequence[str] = CHUNK_RECORD_FIELDS) -> DataFrame:
+    """One row per nested record, numbered from 1, beside its request. Empty answers give no row.
+
+    Spark does not prune several fields through a generator, so only ``fields`` are put into it.
+    """
+    records = F.arrays_zip(*(F.col(f"payload.records.{name}").alias(name) for name in fields))
+    nested = chunks.select("chunk_id", "geos", "request_code", F.posexplode(records).alias("index", "record"))
     return nested.select("chunk_id", (F.col("index") + 1).alias("record_no"), "geos", "request_code", "record.*")
 
 

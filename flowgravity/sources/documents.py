@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowgravity.runtime import evaluated_once
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 # One CSV field: quoted with inner quotes doubled, bare, or empty.
 _CSV_FIELD = r'(?:"[^"]*+")++|[^,"][^,]*+|'
 
 
-def evaluated_once(df: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column that later filters cannot be pushed through, which would evaluate it again for each."""
-    return df.withColumn(name, F.explode(F.array(costly)))
-
-
 def with_json_document(df: DataFrame, body: Column, schema: str) -> DataFrame:
     """Add ``document``: the body as the struct ``schema``, null unless all of it is one JSON object.
 

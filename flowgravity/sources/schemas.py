@@ -9,8 +9,10 @@ def _texts(*names: str) -> dict[str, str]:
     return dict.fromkeys(names, "string")
 
 
+CHUNK_RECORD_FIELDS = ("yr", "rg_desc", "rt3iso", "pt3iso", "cmd_code", "cmd_desc", "trade_value")
+
 _CHUNK_LEAF = struct_of(_texts("leaf", "leaf_value"))
-_CHUNK_RECORD = struct_of(_texts("yr", "rg_desc", "rt3iso", "pt3iso", "cmd_code", "cmd_desc", "trade_value"))
+_CHUNK_RECORD = struct_of(_texts(*CHUNK_RECORD_FIELDS))
 
 SOURCES: dict[str, dict[str, str]] = {
     "trade_records": {

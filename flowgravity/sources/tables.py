@@ -22,6 +22,7 @@ REPLACE, APPEND, UPSERT, COMPACT = "replace", "append", "upsert", "compact"
 MAX_PENDING_UPSERTS = 16
 
 _DELETED = "is_deleted"
+_LAYOUT_FILE = "_layout.json"
 
 
 class Version(NamedTuple):
@@ -47,7 +48,7 @@ def _from_last(versions: list[Version], *kinds: str) -> list[Version]:
 
 
 class Table:
-    """The table in the folder ``path``. Upserts need a ``key`` whose columns are never null."""
+    """The table in the folder ``path``. The other arguments matter only for writing; ``key`` is never null."""
 
     def __init__(
         self,
@@ -81,11 +82,12 @@ class Table:
         upserts = [version for version in live if version.kind == UPSERT]
         if not upserts:
             return base
-        newest = self._scan(upserts)
+        changed = newest = self._scan(upserts)
+        key = self._layout(upserts[-1])["key"]
         if len(upserts) > 1:
             row = F.max_by(F.struct(*base.columns, _DELETED), "version")
-            newest = newest.groupBy(*self.key).agg(row.alias("row")).select("row.*")
-        untouched = base.join(self._scan(upserts), self.key, "left_anti").select(*base.columns)
+            newest = newest.groupBy(*key).agg(row.alias("row")).select("row.*")
+        untouched = base.join(changed, key, "left_anti").select(*base.columns)
         return untouched.unionByName(newest.where(~F.col(_DELETED)).select(*base.columns))
 
     def written_in(self, versions: Sequence[Version]) -> DataFrame:
@@ -128,17 +130,22 @@ class Table:
         number = max((version.number for version in self._started()), default=0) + 1
         folder = f"{self.path}/{Version(number, kind, tag).folder}"
         # Files alone do not tell the types of partition columns, nor any column of an empty table.
-        file_system, schema_file = hadoop_path(self.spark, f"{folder}/_schema.json")
-        stream = file_system.create(schema_file, False)
-        stream.write(rows.schema.json().encode())
+        file_system, layout_file = hadoop_path(self.spark, f"{folder}/{_LAYOUT_FILE}")
+        stream = file_system.create(layout_file, False)
+        stream.write(json.dumps({"schema": rows.schema.jsonValue(), "key": self.key}).encode())
         stream.close()
         options = {"maxRecordsPerFile": self.rows_per_file, "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
         rows.write.options(**options).parquet(folder, "append", self.partition_by if kind != UPSERT else None)
 
+    def _layout(self, version: Version) -> dict:
+        file_system, layout_file = hadoop_path(self.spark, f"{self.path}/{version.folder}/{_LAYOUT_FILE}")
+        stream = file_system.open(layout_file)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        folders = [f"{self.path}/{version.folder}" for version in versions]
-        file_system, schema_file = hadoop_path(self.spark, f"{folders[-1]}/_schema.json")
-        stream = file_system.open(schema_file)
-        schema = StructType.fromJson(json.loads(stream.readAllBytes())).add("version", "string")
-        stream.close()
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
+        schema = StructType.fromJson(self._layout(versions[-1])["schema"]).add("version", "string")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{version.folder}" for version in versions)).select(*schema.names)

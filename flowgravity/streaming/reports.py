@@ -42,7 +42,7 @@ def stream_mirror_flows(
 
     def apply(batch: DataFrame, tag: str) -> None:
         merge_into(filings, mirror.pair_filings(batch), mirror.merge_filings, tag)
-        touched = mirror.reconcile_mirror_flows(mirror.net_filings(written_by(filings, tag)))
+        touched = mirror.reconcile_mirror_flows(mirror.filed_values(written_by(filings, tag)))
         flows.upsert(touched, tag, delete=F.col("value").isNull())
 
     reports = mirror.drop_world(studied_reports(landing_stream(work, "trade_records", files_per_batch)))
