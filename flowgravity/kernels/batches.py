@@ -13,6 +13,11 @@ def numbers(table: pa.Table, names: Sequence[str]) -> np.ndarray:
     return np.array([table[name].to_numpy() for name in names], dtype=float).T
 
 
+def design(table: pa.Table, regressors: Sequence[str]) -> np.ndarray:
+    """The design matrix of a regression: a column of ones, then the regressors."""
+    return np.array([np.ones(len(table)), *(table[name].to_numpy() for name in regressors)], dtype=float).T
+
+
 def _array(values: np.ndarray, kind: pa.DataType) -> pa.Array:
     if values.ndim == 1:
         return pa.array(values, kind, from_pandas=True)
@@ -26,6 +31,12 @@ def keyed_columns(key: Sequence[pa.Scalar], columns: Mapping[str, np.ndarray], s
     return pa.record_batch([*(pa.repeat(part, len(arrays[0])) for part in key), *arrays], schema=schema)
 
 
+def extended(table: pa.Table, columns: Mapping[str, np.ndarray], schema: pa.Schema) -> pa.Table:
+    """A group's rows with more columns after their own."""
+    added = (_array(columns[field.name], field.type) for field in list(schema)[table.num_columns :])
+    return pa.table([*table.columns, *added], schema=schema)
+
+
 def _plain(value):
     return value.tolist() if isinstance(value, np.ndarray | np.generic) else value
 

@@ -192,6 +192,14 @@ def fit(design: np.ndarray, observed: np.ndarray) -> dict:
         return describe(ascent, n_obs, average, deviance(observed, np.full(n_obs, average)))
 
 
+def score(design: np.ndarray, fitted: Mapping) -> dict[str, np.ndarray]:
+    """Per row, the logarithm of its mean and its leverage under a fit, beside the fit's own figures."""
+    index = design @ np.nan_to_num(np.array(fitted["estimates"], dtype=float))
+    leverage = np.exp(index) * np.square(design @ np.array(fitted["inverse_root"], dtype=float)).sum(axis=1)
+    shared = {name: np.full(len(design), fitted[name]) for name in ("deviance", "dispersion", "n_obs", "n_terms")}
+    return {"fitted_log": index, "leverage": leverage, **shared}
+
+
 def begin_from_sums(row: dict) -> dict:
     """Start a fit from a group's cross products of centred terms, plain and weighted as in ``fit``."""
     n_obs, centre = row["n_obs"], np.array(row["centre"], dtype=float)

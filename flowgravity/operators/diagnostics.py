@@ -20,15 +20,15 @@ MAX_LEVERAGE = 0.999999
 TOP, BOTTOM = "top", "bottom"
 
 
-def _fits_of(fits: DataFrame, model: Specification) -> DataFrame:
-    own = fits.where(F.col("model") == model.name)
-    return own.drop("year") if model.pooled else own
+def _coefficient_columns(fits: DataFrame, model: Specification) -> DataFrame:
+    """Each fit's ``intercept`` and a ``slope_`` column per regressor, which is 0 for a dropped one."""
+    slopes = (f"coalesce(estimates[{n}], 0D) AS slope_{name}" for n, name in enumerate(model.regressors, start=1))
+    return model.fits_in(fits).selectExpr("model", *model.by, "estimates", "estimates[0] AS intercept", *slopes)
 
 
 def _linear_index(model: Specification) -> Column:
-    """The logarithm of the fitted mean; null if the group has no fit. A dropped term adds nothing."""
-    effects = (f"coalesce(estimates[{place}], 0D) * {name}" for place, name in enumerate(model.regressors, start=1))
-    return F.expr(" + ".join(["estimates[0]", *effects]))
+    """The logarithm of the fitted mean; null if the group has no fit."""
+    return F.expr(" + ".join(["intercept", *(f"slope_{name} * {name}" for name in model.regressors)]))
 
 
 def _all_terms(fits: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def tidy_coefficients(fits: DataFrame, model: Specification) -> DataFrame:
     statistic = F.try_divide("estimate", "std_error")
     p_value = two_sided_p_value(statistic, F.col("n_obs") - F.col("n_terms"))
     figures = ("estimate", "std_error", statistic.alias("statistic"), p_value.alias("p_value"))
-    return _all_terms(_fits_of(fits, model)).select(*model.by, "term", *figures)
+    return _all_terms(model.fits_in(fits)).select(*model.by, "term", *figures)
 
 
 def trace_coefficients(fits: DataFrame, product: str) -> DataFrame:
@@ -68,37 +68,15 @@ def compare_coefficients(coefficients: DataFrame, labels: DataFrame, level: floa
 
 def predict(frame: DataFrame, fits: DataFrame, model: Specification) -> DataFrame:
     """The fitted mean of every usable row as ``predicted``; null where its group has no fit."""
-    estimates = _fits_of(fits, model).select(*model.by, "estimates")
-    rows = frame.where(is_usable(model.regressors)).join(estimates, model.by, "left")
+    rows = frame.where(is_usable(model.regressors)).join(_coefficient_columns(fits, model), model.by, "left")
     return rows.select(*FLOW_KEY, "value", F.exp(_linear_index(model)).alias("predicted"))
 
 
-def _scored(frame: DataFrame, fits: DataFrame, model: Specification) -> DataFrame:
-    """The rows that a fit used, with ``fitted_log`` and x'(X'WX)^-1 x for their terms x as ``variance``.
-
-    That is the squared length of x under the fit's triangular inverse root. The root is joined as plain
-    columns: indexing arrays in every row makes the generated code too long for the JVM to compile.
-    """
-    terms = ["1D", *model.regressors]
-    root = [[(f"root_{row}_{column}", row) for row in range(column, len(terms))] for column in range(len(terms))]
-    entries = (f"coalesce(inverse_root[{row}][{n}], 0D) AS {name}" for n, part in enumerate(root) for name, row in part)
-    fitted = _fits_of(fits, model).where(F.col("estimates").isNotNull())
-    figures = ("deviance", "dispersion", "n_obs", "n_terms")
-    rows = frame.where(is_usable(model.regressors))
-    rows = rows.join(fitted.selectExpr(*model.by, *figures, "estimates", *entries), model.by)
-    parts = {f"part_{n}": " + ".join(f"{terms[row]} * {name}" for name, row in part) for n, part in enumerate(root)}
-    fitted_log = _linear_index(model).alias("fitted_log")
-    rows = rows.select(*FLOW_KEY, "value", *figures, fitted_log, *(F.expr(e).alias(name) for name, e in parts.items()))
-    return rows.withColumn("variance", F.expr(" + ".join(f"{name} * {name}" for name in parts))).drop(*parts)
-
-
-def augment_residuals(frame: DataFrame, fits: DataFrame, model: Specification) -> DataFrame:
-    """Every row that a fit used, with its fitted value, deviance residual, leverage and influence."""
-    rows = _scored(frame, fits, model)
+def augment_residuals(scored: DataFrame) -> DataFrame:
+    """The scored rows of a fit with their deviance residual and the measures of influence that follow from it."""
     value, mean = F.col("value"), F.col("mean")
-    rows = rows.withColumn("mean", F.exp("fitted_log")).withColumns(
-        {"leverage": mean * F.col("variance"), "misfit": F.greatest(unit_deviance(value, mean), F.lit(0.0))}
-    )
+    rows = scored.withColumn("mean", F.exp("fitted_log"))
+    rows = rows.withColumn("misfit", F.greatest(unit_deviance(value, mean), F.lit(0.0)))
 
     leverage, misfit, dispersion, rank = map(F.col, ("leverage", "misfit", "dispersion", "n_terms"))
     room = F.when(leverage <= MAX_LEVERAGE, 1 - leverage)
@@ -141,18 +119,14 @@ def residual_pair_lists(extremes: DataFrame, labels: DataFrame) -> DataFrame:
     return label_products(lists, labels).select("product", "label", "top_pairs", "bottom_pairs")
 
 
-def actual_against_expected(predictions: DataFrame) -> DataFrame:
+def actual_against_expected(scored: DataFrame) -> DataFrame:
     """Per product and directed pair, its trade over all years beside what the model expects of it."""
-    actual, expected = F.sum("value"), F.sum("predicted")
-    return (
-        predictions.where(F.col("predicted").isNotNull())
-        .groupBy("product", "geo_from", "geo_to")
-        .agg(
-            F.count("*").alias("n_years"),
-            actual.alias("actual"),
-            expected.alias("expected"),
-            F.try_divide(actual, expected).alias("ratio"),
-        )
+    actual, expected = F.sum("value"), F.sum(F.exp("fitted_log"))
+    return scored.groupBy("product", "geo_from", "geo_to").agg(
+        F.count("*").alias("n_years"),
+        actual.alias("actual"),
+        expected.alias("expected"),
+        F.try_divide(actual, expected).alias("ratio"),
     )
 
 
@@ -178,7 +152,7 @@ def sweep_regressors(
 ) -> DataFrame:
     """Predictions as each regressor runs over its range while the others rest at their typical values."""
     resting = {name: F.expr(f"profiles[{place}].typical") for place, name in enumerate(model.regressors)}
-    groups = profiles.join(_fits_of(fits, model), model.by).withColumns(resting)
+    groups = profiles.join(_coefficient_columns(fits, model), model.by).withColumns(resting)
     terms = groups.select("model", *model.by, "estimates", _linear_index(model).alias("rest"), "profiles")
     terms = terms.select("*", F.inline("profiles")).withColumns(
         {"slope": F.get("estimates", "place"), "points": F.when(F.col("is_flag"), 2).otherwise(points)}

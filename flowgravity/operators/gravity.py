@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowgravity.functions.numeric import finite, sum_where
-from flowgravity.operators.ppml import fit_ppml
+from flowgravity.operators.ppml import fit_and_score, fit_ppml, score_ppml
+from flowgravity.operators.reshape import for_each
 from flowgravity.settings import AGREEMENTS, FLOW_KEY, NETWORK_KEY, YEARS
 
 PANEL_COLUMNS = (*FLOW_KEY, "value", *AGREEMENTS, "gdp_from", "gdp_to", "distance_km", "spread_from", "spread_to", "ei")
@@ -32,6 +33,15 @@ class Specification:
     def by(self) -> list[str]:
         return ["product"] if self.pooled else NETWORK_KEY
 
+    def group_bound(self, pairs: int) -> int:
+        """The most rows that one fit can have, if a year and product has at most ``pairs``."""
+        return pairs * len(YEARS) if self.pooled else pairs
+
+    def fits_in(self, fits: DataFrame) -> DataFrame:
+        """This specification's rows of a fit table."""
+        own = fits.where(F.col("model") == self.name)
+        return own.drop("year") if self.pooled else own
+
 
 IMPORTANCE_YEARLY = Specification("gravity_importance_yearly", (*_SIZE_TERMS, *_EXPORTER_TERMS))
 IMPORTANCE_POOLED = Specification("gravity_importance_pooled", IMPORTANCE_YEARLY.regressors, pooled=True)
@@ -93,20 +103,41 @@ def model_frame(panel: DataFrame) -> DataFrame:
     )
 
 
+def _largest_network(frame: DataFrame) -> int:
+    return frame.groupBy(*NETWORK_KEY).count().agg(F.max("count")).first()[0] or 0
+
+
+def _model_rows(frame: DataFrame, model: Specification) -> DataFrame:
+    return frame.select(*FLOW_KEY, "value", *model.regressors)
+
+
 def fit_specifications(frame: DataFrame, models: Sequence[Specification], pairs: int | None = None) -> DataFrame:
     """The fit table of several specifications; those with the same grouping share one pass over the frame.
 
-    ``pairs`` bounds the rows of one year and product, if that is known. Pooled fits have a null ``year``
-    when they come together with yearly ones.
+    ``pairs`` bounds the rows of one year and product, which are counted if it is not given. Pooled fits have
+    a null ``year`` when they come together with yearly ones.
     """
-    fits = []
-    for pooled, years in ((False, 1), (True, len(YEARS))):
+    pairs, fits = _largest_network(frame) if pairs is None else pairs, []
+    for pooled in (False, True):
         if chosen := [model for model in models if model.pooled == pooled]:
             regressors = {model.name: model.regressors for model in chosen}
-            fits.append(fit_ppml(frame, chosen[0].by, regressors, None if pairs is None else pairs * years))
+            fits.append(fit_ppml(frame, chosen[0].by, regressors, chosen[0].group_bound(pairs)))
     return fits[0] if len(fits) == 1 else fits[0].unionByName(fits[1], allowMissingColumns=True)
 
 
+def fitted_rows(frame: DataFrame, model: Specification, pairs: int | None = None) -> DataFrame:
+    """Fit a specification and give the rows that it used, with their fitted values and leverages."""
+    bound = model.group_bound(_largest_network(frame) if pairs is None else pairs)
+    return fit_and_score(_model_rows(frame, model), model.by, model.regressors, NETWORK_KEY, bound)
+
+
+def scored_rows(frame: DataFrame, fits: DataFrame, model: Specification) -> DataFrame:
+    """What ``fitted_rows`` gives, from fits that are already stored. Each network is scored on its own."""
+    own = model.fits_in(fits)
+    per_network = for_each(own, "year", YEARS, "int") if model.pooled else own
+    return score_ppml(_model_rows(frame, model), per_network, NETWORK_KEY, model.regressors)
+
+
 def count_covariate_gaps(panel: DataFrame) -> DataFrame:
     """Per year and product, the pairs that the models lose for each reason, and the trade that is left."""
     value = F.col("value")

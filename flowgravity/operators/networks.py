@@ -20,9 +20,8 @@ from pyspark.sql.types import StructType
 
 from flowgravity.functions.names import columns_of
 from flowgravity.kernels import batches, spectra
-from flowgravity.operators.panel import Panel, by_network
+from flowgravity.operators.panel import Panel
 from flowgravity.operators.reshape import for_each, nest_groups
-from flowgravity.runtime import task_count
 from flowgravity.settings import NETWORK_KEY
 
 # Where there are more countries than this, each network is solved by several tasks.
@@ -56,10 +55,11 @@ def _packed_networks(panel: Panel, pooled: bool) -> DataFrame:
     For pooled shares, each importer's total over all years comes along as one more row of the matrix.
     """
     side = len(panel.countries)
-    cell = panel.node_no("geo_from") * side + panel.node_no("geo_to")
-    cells = panel.flows.select(*NETWORK_KEY, cell.alias("cell"), "value")
     packed = (
-        by_network(cells.unionByName(panel.networks.where(F.lit(side > 0)), allowMissingColumns=True))
+        panel.numbered_flows()
+        .selectExpr(*NETWORK_KEY, f"origin * {side} + destination AS cell", "value")
+        .unionByName(panel.networks.where(F.lit(side > 0)), allowMissingColumns=True)
+        .repartition(panel.partitions, *NETWORK_KEY)
         .groupBy(*NETWORK_KEY)
         .agg(F.collect_list(F.when(F.col("cell").isNotNull(), F.struct("cell", "value"))).alias("entries"))
     )
@@ -102,7 +102,7 @@ def map_networks(
 
     work = for_each(_packed_networks(panel, pooled), "block", range(blocks), "int")
     if blocks > 1:
-        work = work.repartition(task_count(work.sparkSession), *NETWORK_KEY, "block")
+        work = work.repartition(panel.partitions * blocks, *NETWORK_KEY, "block")
     codes = {name: panel.country(F.col(name)) for name, kind in columns.items() if kind == COUNTRY}
     return work.mapInArrow(solve_all, schema).withColumns(codes)
 

@@ -6,22 +6,23 @@ last shuffle, and only for the results that list them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowgravity.functions.geography import pair_key
 from flowgravity.functions.literals import literal_array
-from flowgravity.operators.mirror import drop_self_pairs, drop_world
+from flowgravity.operators.mirror import drop_world
 from flowgravity.operators.reshape import for_each
-from flowgravity.runtime import collect_bounded, task_count
-from flowgravity.settings import FLOW_KEY, NETWORK_KEY, PAIR_KEY, WORLD, YEARS
+from flowgravity.runtime import broadcast_if_small, collect_bounded
+from flowgravity.settings import FLOW_KEY, NETWORK_KEY, WORLD, YEARS
 
 # The world has some 250 countries and territories. Data grows by products and years; this bound on the
 # remaining axis is what lets one task hold one network, which then has at most 4 million cells.
 MAX_COUNTRIES = 2_000
+CELLS_PER_TASK = 4_000_000
 
 
 def non_zero_cells(flows: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
@@ -29,18 +30,20 @@ def non_zero_cells(flows: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     return drop_world(flows).where(F.col("year").isin(*years) & (F.col("value") != 0)).select(*FLOW_KEY, "value")
 
 
-def _country_axis(codes: DataFrame) -> tuple[str, ...]:
-    rows = collect_bounded(codes.distinct(), MAX_COUNTRIES, "country codes")
-    return tuple(sorted(code for (code,) in rows if code != WORLD))
+def _count_countries(codes: DataFrame) -> dict[str, int]:
+    """How often each country occurs in the column ``geo``, in the order of the codes."""
+    counts = codes.where(F.col("geo") != WORLD).groupBy("geo").count()
+    return dict(sorted(collect_bounded(counts, MAX_COUNTRIES, "country codes")))
 
 
 @dataclass(frozen=True)
 class Panel:
-    """The non-zero cells of a panel, with the axes that give it its zeros."""
+    """The non-zero cells of a panel, with the axes that give it its zeros. ``size`` is about its stored rows."""
 
     flows: DataFrame
     networks: DataFrame
     countries: tuple[str, ...]
+    size: int
 
     @classmethod
     def from_flows(cls, flows: DataFrame, years: Sequence[int] = YEARS) -> Panel:
@@ -49,98 +52,114 @@ class Panel:
         The flows are read more than once, so they should come from a stored table.
         """
         networks = for_each(flows.select("product").distinct(), "year", years, "int").select(*NETWORK_KEY)
-        countries = _country_axis(flows.select(F.explode(F.array("geo_from", "geo_to"))))
-        return cls(non_zero_cells(flows, years), networks, countries)
+        ends = _count_countries(flows.selectExpr("stack(2, geo_from, geo_to) AS geo"))
+        return cls(non_zero_cells(flows, years), networks, tuple(ends), sum(ends.values()) // 2)
 
     @classmethod
     def from_cells(cls, cells: DataFrame) -> Panel:
         """The panel of a stored table that has every cell, as ``complete_panel`` gives it."""
-        diagonal = cells.where(F.col("geo_from") == F.col("geo_to"))
-        countries = _country_axis(diagonal.select("geo_from"))
-        networks = diagonal.where(F.col("geo_from").isin(list(countries[:1]))).select(*NETWORK_KEY)
-        return cls(cells.where(F.col("value") != 0), networks, countries)
+        diagonal = cells.where(F.col("geo_from") == F.col("geo_to")).withColumnRenamed("geo_from", "geo")
+        rows = _count_countries(diagonal)
+        networks = diagonal.where(F.col("geo").isin(list(rows)[:1])).select(*NETWORK_KEY)
+        return cls(cells.where(F.col("value") != 0), networks, tuple(rows), sum(rows.values()) * len(rows))
 
     def where(self, condition: Column) -> Panel:
         """The part of the panel whose years and products meet a condition, over the same countries."""
-        return Panel(self.flows.where(condition), self.networks.where(condition), self.countries)
+        return replace(self, flows=self.flows.where(condition), networks=self.networks.where(condition))
 
     def only(self, networks: DataFrame) -> Panel:
-        """The part of the panel for the listed years and products, over the same countries."""
-        flows, listed = (df.join(networks, NETWORK_KEY, "left_semi") for df in (self.flows, self.networks))
-        return Panel(flows, listed, self.countries)
+        """The part of the panel for some of its networks, which a stored table lists once each."""
+        flows = self.flows.join(broadcast_if_small(networks), NETWORK_KEY, "left_semi")
+        return replace(self, flows=flows, networks=networks)
 
     def nodes(self, name: str = "geo") -> DataFrame:
         """One row per year, product and country."""
         return for_each(self.networks, name, self.countries)
 
-    def node_no(self, geo: Column | str) -> Column:
-        """A country's place on the axis, from 0, in the order of the codes."""
-        code = F.col(geo) if isinstance(geo, str) else geo
-        return (F.array_position(literal_array(self.countries), code) - 1).cast("int")
+    def node_no(self, geo: str) -> Column:
+        """The place on the axis, from 0, of the country in a column; -1 if it is not on the axis."""
+        return (F.array_position(literal_array(self.countries), F.col(geo)) - 1).cast("int")
 
-    def country(self, node_no: Column) -> Column:
+    def country(self, node_no: Column | str) -> Column:
         """The country at a place of the axis."""
         return F.get(literal_array(self.countries), node_no)
 
+    def numbered_flows(self) -> DataFrame:
+        """The non-zero cells with their countries as node numbers, ``origin`` and ``destination``."""
+        ends = (self.node_no("geo_from").alias("origin"), self.node_no("geo_to").alias("destination"))
+        return self.flows.select(*NETWORK_KEY, *ends, "value")
 
-def by_network(df: DataFrame, in_order: bool = False) -> DataFrame:
-    """Spread whole networks over the cluster. ``in_order`` keeps years together, for writing few files."""
-    partitions = task_count(df.sparkSession)
-    return df.repartitionByRange(partitions, *NETWORK_KEY) if in_order else df.repartition(partitions, *NETWORK_KEY)
+    @property
+    def partitions(self) -> int:
+        """The tasks for work on whole networks.
+
+        Such work is much larger than its shuffle, so adaptive execution would give it too few of them.
+        """
+        return max(self.flows.sparkSession.sparkContext.defaultParallelism, math.ceil(self.size / CELLS_PER_TASK))
 
 
-def fill_gaps(cells: DataFrame, panel: Panel, row: str, column: str, in_order: bool = False) -> DataFrame:
-    """Complete each network's cells to the full square of countries, with 0 in every measure.
+def _fill_gaps(cells: DataFrame, panel: Panel, in_order: bool = False) -> DataFrame:
+    """Complete each network's numbered cells to the full square of countries, with 0 in every measure.
 
-    A cell may come once per measure, with 0 in the others. The cells of a square are numbered row by row, and
+    A cell may come once per measure, with 0 in the others. The cells of a square are counted row by row, and
     each known one emits itself and the zeros up to the next. So only known cells are shuffled, and the output
-    is sorted and partitioned by network.
+    is sorted and partitioned by network. ``in_order`` also keeps years together, for writing few files.
     """
     side = len(panel.countries)
-    measures = [name for name in cells.columns if name not in (*NETWORK_KEY, row, column)]
-    known = cells.select(*NETWORK_KEY, (panel.node_no(row) * side + panel.node_no(column)).alias("known"), *measures)
-    before_first = panel.networks.withColumn("known", F.lit(-1))
-    marks = by_network(known.unionByName(before_first, allowMissingColumns=True), in_order)
+    measures = [name for name in cells.columns if name not in (*NETWORK_KEY, "origin", "destination")]
+    known = cells.selectExpr(*NETWORK_KEY, f"origin * {side} + destination AS known", *measures)
+    marks = known.unionByName(panel.networks.withColumn("known", F.lit(-1)), allowMissingColumns=True)
+    marks = (marks.repartitionByRange if in_order else marks.repartition)(panel.partitions, *NETWORK_KEY)
     if len(measures) > 1:
         marks = marks.groupBy(*NETWORK_KEY, "known").agg(*(F.sum(name).alias(name) for name in measures))
 
     following = F.lead("known", default=side * side).over(Window.partitionBy(*NETWORK_KEY).orderBy("known"))
     runs = marks.withColumn("last", following - 1).withColumn("cell", F.explode(F.sequence("known", "last")))
-    cell = F.col("cell")
-    return runs.where(cell >= 0).select(
+    return runs.where("cell >= 0").selectExpr(
         *NETWORK_KEY,
-        panel.country(F.expr(f"int(cell div {max(side, 1)})")).alias(row),
-        panel.country(cell % max(side, 1)).alias(column),
-        *(F.when(cell == F.col("known"), F.col(name)).otherwise(0.0).alias(name) for name in measures),
+        f"int(cell div {side}) AS origin",
+        f"cell % {side} AS destination",
+        *(f"if(cell = known, {name}, 0D) AS {name}" for name in measures),
     )
 
 
+def _with_codes(cells: DataFrame, panel: Panel, *measures: Column | str) -> DataFrame:
+    ends = (panel.country("origin").alias("geo_from"), panel.country("destination").alias("geo_to"))
+    return cells.select(*NETWORK_KEY, *ends, *measures)
+
+
 def complete_panel(panel: Panel, in_order: bool = False) -> DataFrame:
     """Every cell of the panel, zeros and self pairs included."""
-    return fill_gaps(panel.flows, panel, "geo_from", "geo_to", in_order)
+    return _with_codes(_fill_gaps(panel.numbered_flows(), panel, in_order), panel, "value")
 
 
 def bilateral_balance(panel: Panel, in_order: bool = False) -> DataFrame:
     """Each country's exports to, imports from and balance with every partner."""
-    sides = "stack(2, geo_from, geo_to, value, 0D, geo_to, geo_from, 0D, value)"
-    seen = panel.flows.selectExpr(*NETWORK_KEY, f"{sides} AS (geo_from, geo_to, export_value, import_value)")
-    cells = fill_gaps(seen, panel, "geo_from", "geo_to", in_order)
-    return cells.withColumn("net_export", F.col("export_value") - F.col("import_value"))
+    from_both_ends = panel.numbered_flows().selectExpr(
+        *NETWORK_KEY,
+        """stack(2, origin, destination, value, 0D,
+                    destination, origin, 0D, value) AS (origin, destination, export_value, import_value)""",
+    )
+    net = (F.col("export_value") - F.col("import_value")).alias("net_export")
+    return _with_codes(_fill_gaps(from_both_ends, panel, in_order), panel, "export_value", "import_value", net)
 
 
 def dominant_flows(panel: Panel) -> DataFrame:
     """The larger direction of every pair of different countries; on a tie, the one from the smaller code."""
-    sides = drop_self_pairs(panel.flows).select(
+    upper_triangle = panel.numbered_flows().selectExpr(
         *NETWORK_KEY,
-        *pair_key("geo_from", "geo_to"),
-        F.expr("if(geo_from < geo_to, value, 0D) AS upward"),
-        F.expr("if(geo_from > geo_to, value, 0D) AS downward"),
+        "least(origin, destination) AS origin",
+        "greatest(origin, destination) AS destination",
+        "if(origin < destination, value, 0D) AS upward",
+        "if(origin > destination, value, 0D) AS downward",
     )
-    pairs = fill_gaps(sides, panel, "geo_low", "geo_high").where(F.col("geo_low") < F.col("geo_high"))
-    upward_wins = F.col("upward") >= F.col("downward")
+    low, high, upward_wins = F.col("origin"), F.col("destination"), F.col("upward") >= F.col("downward")
+    pairs = _fill_gaps(upper_triangle, panel).where(low < high)
     return pairs.select(
-        *PAIR_KEY,
-        F.when(upward_wins, F.col("geo_low")).otherwise(F.col("geo_high")).alias("geo_from"),
-        F.when(upward_wins, F.col("geo_high")).otherwise(F.col("geo_low")).alias("geo_to"),
+        *NETWORK_KEY,
+        panel.country(low).alias("geo_low"),
+        panel.country(high).alias("geo_high"),
+        panel.country(F.when(upward_wins, low).otherwise(high)).alias("geo_from"),
+        panel.country(F.when(upward_wins, high).otherwise(low)).alias("geo_to"),
         F.greatest("upward", "downward").alias("value"),
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 import numpy as np
@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from flowgravity.functions.literals import literal_array
 from flowgravity.functions.names import quoted
@@ -28,6 +29,8 @@ _FIT_COLUMNS = """model string, terms array<string>, status string, fittable boo
     estimates array<double>, std_errors array<double>,
     covariance array<array<double>>, inverse_root array<array<double>>"""
 
+_SCORE_COLUMNS = "fitted_log double, leverage double, deviance double, dispersion double, n_obs bigint, n_terms int"
+
 Models = Mapping[str, Sequence[str]]
 
 
@@ -61,17 +64,70 @@ def fit_ppml(
     )
 
 
+def score_ppml(frame: DataFrame, fits: DataFrame, key: Sequence[str], regressors: Sequence[str]) -> DataFrame:
+    """The usable rows with their ``fitted_log`` and ``leverage``, in place of their regressors.
+
+    ``fits`` has one row per ``key``, and the rows of a key must fit into a task; repeat the fit of a large
+    group for each slice of it. Rows whose fit has no estimates are left out. Leverage is a quadratic form in
+    all the terms: a matrix product in NumPy, but as column arithmetic too long for the JVM to compile.
+    """
+    schema, scored = _scorer(frame, regressors)
+
+    def score_slice(table: pa.Table, fit: pa.Table) -> pa.Table:
+        return scored(table, fit.to_pylist()[0] if len(fit) else {})
+
+    slices = frame.where(is_usable(regressors)).groupBy(*key)
+    return slices.cogroup(fits.drop("covariance").groupBy(*key)).applyInArrow(score_slice, schema)
+
+
+def fit_and_score(
+    frame: DataFrame,
+    by: Sequence[str],
+    regressors: Sequence[str],
+    slice_key: Sequence[str],
+    group_bound: int | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """``fit_ppml`` followed by ``score_ppml``. A small group is scored by the task that has just fitted it."""
+    schema, scored = _scorer(frame, regressors)
+
+    def in_task(table: pa.Table) -> pa.Table:
+        return scored(table, poisson.fit(batches.design(table, regressors), table["value"].to_numpy()))
+
+    def across_tasks(rows: DataFrame) -> DataFrame:
+        fits = rows.select(*slice_key).distinct().join(_fit_across_tasks(rows, by, "", regressors), list(by))
+        return score_ppml(rows, checkpoint(fits), slice_key, regressors)
+
+    def whole_groups(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*by).applyInArrow(in_task, schema)
+
+    return route_by_size(frame.where(is_usable(regressors)), by, whole_groups, across_tasks, group_bound, rows_per_task)
+
+
+def _scorer(frame: DataFrame, regressors: Sequence[str]) -> tuple[StructType, Callable[[pa.Table, Mapping], pa.Table]]:
+    carried = [column for column in frame.columns if column not in regressors]
+    schema = schema_with(frame, carried, _SCORE_COLUMNS)
+    arrow_schema = to_arrow_schema(schema)
+
+    def scored(table: pa.Table, fit: Mapping) -> pa.Table:
+        if fit.get("estimates") is None:
+            return arrow_schema.empty_table()
+        figures = poisson.score(batches.design(table, regressors), fit)
+        return batches.extended(table.select(carried), figures, arrow_schema)
+
+    return schema, scored
+
+
 def _fit_in_tasks(rows: DataFrame, by: Sequence[str], models: Models) -> DataFrame:
     schema = schema_with(rows, by, _FIT_COLUMNS)
     arrow_schema = to_arrow_schema(schema)
 
     def fit_group(key: tuple, table: pa.Table) -> pa.Table:
-        fits = []
+        fits, (value,) = [], batches.numbers(table, ["value"]).T
         for name, regressors in models.items():
-            data = batches.numbers(table, ["value", *regressors])
-            data = data[np.isfinite(data).all(axis=1) & (data[:, 0] >= 0)]
-            design = np.column_stack([np.ones(len(data)), data[:, 1:]])
-            fits.append({"model": name, "terms": [INTERCEPT, *regressors], **poisson.fit(design, data[:, 0].copy())})
+            design = batches.design(table, regressors)
+            used = np.isfinite(design.sum(axis=1) + value) & (value >= 0)
+            fits.append({"model": name, "terms": [INTERCEPT, *regressors], **poisson.fit(design[used], value[used])})
         return batches.keyed_rows(key, fits, arrow_schema)
 
     return rows.groupBy(*by).applyInArrow(fit_group, schema)

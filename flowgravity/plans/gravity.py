@@ -17,14 +17,13 @@ from flowgravity.operators.gravity import FULL_POOLED, Specification
 from flowgravity.operators.mirror import drop_self_pairs
 from flowgravity.operators.networks import leave_one_out_eigenvalue
 from flowgravity.operators.panel import Panel, complete_panel, dominant_flows
-from flowgravity.operators.ppml import is_usable
 from flowgravity.plans.commodities import LABELS
 from flowgravity.plans.covariates import AGREEMENT_FLAGS, CAPITAL_DISTANCES, GDP, SPREADS, lookup
 from flowgravity.plans.flows import FLOW_PANEL, current_panel
 from flowgravity.plans.networks import IMPORTANCE
 from flowgravity.plans.workspace import Stage, Workspace
 from flowgravity.runtime import cached, checkpoint, concurrently
-from flowgravity.settings import AGREEMENTS, ALL_GOODS, FLOW_KEY, YEARS
+from flowgravity.settings import AGREEMENTS, ALL_GOODS, YEARS
 
 HOLDOUT_YEARS = 3
 
@@ -89,16 +88,13 @@ def _store_coefficients(work: Workspace, model: Specification) -> DataFrame:
     return work.store(model.name, diagnostics.tidy_coefficients(fits, model))
 
 
-def _pooled_full_model(work: Workspace) -> tuple[DataFrame, DataFrame, Specification]:
-    """The rows of the pooled full model, kept so that they can be scored, with its fits and specification."""
+def _pooled_full_rows(work: Workspace) -> DataFrame:
     frame = _frame(work, [FULL_POOLED])
-    used = frame.rows.where(is_usable(FULL_POOLED.regressors)).select(*FLOW_KEY, "value", *FULL_POOLED.regressors)
-    frame = frame._replace(rows=checkpoint(used))
-    return frame.rows, checkpoint(frame.fit(FULL_POOLED)), FULL_POOLED
+    return gravity.fitted_rows(frame.rows, FULL_POOLED, frame.pairs)
 
 
 def _residuals(work: Workspace) -> DataFrame:
-    return diagnostics.augment_residuals(*_pooled_full_model(work))
+    return diagnostics.augment_residuals(_pooled_full_rows(work))
 
 
 def gravity_panel_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -199,8 +195,7 @@ def residual_pair_report(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def trade_potential(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per product and pair, actual trade over all years against what the pooled full model expects."""
-    predictions = diagnostics.predict(*_pooled_full_model(Workspace(spark, data_dir, out_dir)))
-    return diagnostics.actual_against_expected(predictions)
+    return diagnostics.actual_against_expected(_pooled_full_rows(Workspace(spark, data_dir, out_dir)))
 
 
 def gravity_holdout_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgravity.operators import diagnostics
-from flowgravity.operators.gravity import FULL_POOLED, SPECIFICATIONS, fit_specifications, model_frame
+from flowgravity.operators.gravity import FULL_POOLED, SPECIFICATIONS, fit_specifications, model_frame, scored_rows
 from flowgravity.plans import covariates
 from flowgravity.plans.commodities import LABELS, TOP_COMMODITIES
 from flowgravity.plans.flows import FLOW_PANEL, TRADE_BALANCES
@@ -18,7 +18,7 @@ from flowgravity.plans.workspace import Stage, Workspace
 
 
 def _pair_report(panel: DataFrame, fits: DataFrame, labels: DataFrame) -> DataFrame:
-    residuals = diagnostics.augment_residuals(model_frame(panel), fits, FULL_POOLED)
+    residuals = diagnostics.augment_residuals(scored_rows(model_frame(panel), fits, FULL_POOLED))
     return diagnostics.residual_pair_lists(diagnostics.extreme_residuals(residuals), labels)
 
 

@@ -76,14 +76,6 @@ def evaluated_once(df: DataFrame, name: str, costly: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(costly)))
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for a step that does much more work than the size of its shuffle suggests.
-
-    Adaptive execution goes by shuffled bytes and would merge such a step into too few tasks.
-    """
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that small ones fill the gaps of large ones."""
     if len(actions) < 2:

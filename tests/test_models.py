@@ -13,9 +13,10 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 
 from flowgravity.operators import diagnostics
 from flowgravity.operators.fixed_effects import fit_fixed_effects
-from flowgravity.operators.gravity import Specification
+from flowgravity.operators.gravity import Specification, scored_rows
 from flowgravity.operators.panel import Panel
-from flowgravity.operators.ppml import fit_ppml
+from flowgravity.operators.ppml import fit_and_score, fit_ppml
+from flowgravity.runtime import checkpoint
 from tests import brute_force
 from tests.support import assert_same, frame
 
@@ -55,7 +56,7 @@ def test_closed_form(spark):
     assert figures["x"] == pytest.approx((math.log(3), 0.623610, 1.761699, 0.152913), abs=1e-6)
     assert figures["dist_log"] == (None,) * 4
 
-    residuals = frame(diagnostics.augment_residuals(rows, fits, model)).sort_values("geo_to")
+    residuals = frame(diagnostics.augment_residuals(scored_rows(rows, checkpoint(fits), model))).sort_values("geo_to")
     assert list(residuals.leverage) == pytest.approx([1 / 3] * 6)
     assert list(residuals.std_resid) == pytest.approx([-1.851640, 0, 1.150842, -1.256225, 0, 1.054936], abs=1e-6)
 
@@ -95,6 +96,17 @@ def test_groups_too_large_for_a_task_get_the_same_fit(groups):
             np.testing.assert_allclose(np.array(actual[column], float), np.array(expected[column], float), rtol=1e-6)
 
 
+def test_groups_too_large_for_a_task_get_the_same_scores(groups):
+    sliced = groups.selectExpr("*", "string(size) AS row_id", "int(size) AS slice")
+    in_tasks, across_tasks = (
+        frame(fit_and_score(sliced, ["product"], MODEL.regressors, ["product", "slice"], rows_per_task=n))
+        for n in (300, 100)
+    )
+    assert_same(across_tasks, in_tasks, rtol=1e-6)
+    leverages = in_tasks.groupby("product").leverage.sum().to_dict()
+    assert leverages == pytest.approx({"regular": 4, "small": 4, "some negative": 4})
+
+
 def test_a_flag_that_separates_the_zeros_does_not_break_the_fit(groups):
     separated = groups.where("product = 'regular'").withColumn("value", groups.value * groups.opposite)
     (row,) = fit(separated).collect()
