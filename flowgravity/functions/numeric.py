@@ -45,6 +45,13 @@ def sum_where(condition: Column, value: Column) -> Column:
     return F.sum(F.when(condition, value).otherwise(0.0))
 
 
+def small_median(value: Column) -> Column:
+    """Aggregate: the exact median of a group of bounded size; several times faster than ``median`` on many."""
+    ordered, count = F.sort_array(F.collect_list(value)), F.count(value)
+    lower, upper = (F.get(ordered, F.shiftright(count - offset, 1).cast("int")) for offset in (1, 0))
+    return (lower + upper) / 2
+
+
 def weighted_mean(value: Column, weight: Column) -> Column:
     """Aggregate: the weighted mean over the rows that have a value, null without any."""
     return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))

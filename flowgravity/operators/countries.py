@@ -37,5 +37,6 @@ def country_name_to_code(df: DataFrame, name: str, codes: DataFrame) -> DataFram
 
 
 def convert_country_code(df: DataFrame, iso2: str, codes: DataFrame) -> DataFrame:
-    """Add ``geo``, the three-letter code for the column ``iso2``; null where the dictionary lacks it."""
-    return df.join(codes.select(F.col("iso2").alias(iso2), F.col("iso3").alias("geo")), iso2, "left")
+    """Add ``geo``, the three-letter code for the column ``iso2``; null unless the dictionary has exactly one."""
+    geo = F.when(F.count("*") == 1, F.min("iso3")).alias("geo")
+    return df.join(codes.groupBy(F.col("iso2").alias(iso2)).agg(geo), iso2, "left")

@@ -7,13 +7,14 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowgravity.functions.numeric import finite
+from flowgravity.functions.geography import pair_key
+from flowgravity.functions.numeric import finite, small_median
 from flowgravity.functions.statistics import two_sided_p_value, unit_deviance
 from flowgravity.functions.text import joined_in_order
 from flowgravity.operators.commodities import label_product_numbers, label_products
 from flowgravity.operators.gravity import Specification
 from flowgravity.operators.ppml import INTERCEPT, is_usable
-from flowgravity.settings import AGREEMENTS, FLOW_KEY
+from flowgravity.settings import AGREEMENTS, FLOW_KEY, NETWORK_KEY
 
 # Beyond this leverage a row decides its own fit, and figures that divide by 1 - leverage are only noise.
 MAX_LEVERAGE = 0.999999
@@ -52,6 +53,33 @@ def tidy_coefficients(fits: DataFrame, model: Specification) -> DataFrame:
     return _all_terms(model.fits_in(fits)).select(*model.by, "term", *figures)
 
 
+def pair_clustered_errors(frame: DataFrame, fits: DataFrame, model: Specification) -> DataFrame:
+    """The estimates of stored fits with sandwich standard errors that let a pair's years be correlated.
+
+    Quasi-Poisson errors assume independent rows whose variance grows with the mean. Trade meets neither, and
+    ``inflation`` says by how much they are too small. Scores are summed per pair, and then squared per term.
+    """
+    gap = F.col("gap")
+    rows = frame.where(is_usable(model.regressors)).join(_coefficient_columns(fits, model), model.by)
+    clusters = (
+        rows.withColumn("gap", F.col("value") - F.exp(_linear_index(model)))
+        .groupBy(*model.by, *pair_key("geo_from", "geo_to"))
+        .agg(F.array(F.sum(gap), *(F.sum(gap * F.col(name)) for name in model.regressors)).alias("score"))
+    )
+    terms = _all_terms(model.fits_in(fits)).where(F.col("estimate").isNotNull())
+    terms = terms.withColumn("row", F.get("covariance", "term_no"))
+    weighted = F.aggregate(F.zip_with("row", "score", lambda a, b: a * b), F.lit(0.0), lambda total, part: total + part)
+    pull, count = F.try_divide(weighted, "dispersion"), F.count("*")
+    clustered = F.sqrt(F.try_divide(F.sum(F.pow(pull, 2)) * count, count - 1))
+    errors = (
+        clusters.join(terms, model.by)
+        .groupBy(*model.by, "term", "estimate", "std_error")
+        .agg(count.alias("n_pairs"), clustered.alias("clustered_error"))
+    )
+    p_value = two_sided_p_value(F.try_divide("estimate", "clustered_error"), F.col("n_pairs") - 1)
+    return errors.withColumns({"inflation": F.try_divide("clustered_error", "std_error"), "p_value": p_value})
+
+
 def trace_coefficients(fits: DataFrame, product: str) -> DataFrame:
     """The estimates of one product's yearly fits, by model, term and year."""
     return _all_terms(fits.where(F.col("product") == product)).select("model", "term", "year", "estimate")
@@ -72,6 +100,26 @@ def predict(frame: DataFrame, fits: DataFrame, model: Specification) -> DataFram
     return rows.select(*FLOW_KEY, "value", F.exp(_linear_index(model)).alias("predicted"))
 
 
+def forecast_accuracy(predictions: DataFrame) -> DataFrame:
+    """Per year and product, how well predictions meet the flows: in total, dollar by dollar, and in deviance.
+
+    ``deviance_explained`` is measured against predicting the year's own mean flow for every pair.
+    """
+    value, predicted, actual = F.col("value"), F.col("predicted"), F.sum("value")
+    around_mean = 2 * (F.sum(value * F.log(value)) - actual * F.log(F.avg(value)))
+    unexplained = F.try_divide(F.sum(unit_deviance(value, predicted)), F.when(F.max(value) > F.min(value), around_mean))
+    return (
+        predictions.where(predicted.isNotNull())
+        .groupBy(*NETWORK_KEY)
+        .agg(
+            F.count("*").alias("n_pairs"),
+            F.try_divide(F.sum(predicted), actual).alias("total_ratio"),
+            F.try_divide(F.sum(F.abs(predicted - value)), actual).alias("relative_error"),
+            (1 - unexplained).alias("deviance_explained"),
+        )
+    )
+
+
 def augment_residuals(scored: DataFrame) -> DataFrame:
     """The scored rows of a fit with their deviance residual and the measures of influence that follow from it."""
     value, mean = F.col("value"), F.col("mean")
@@ -137,14 +185,14 @@ def regressor_profiles(frame: DataFrame, model: Specification) -> DataFrame:
     group's values, of which there is one per country pair and year.
     """
 
-    def profile(place: int, name: str) -> str:
-        flag = name in AGREEMENTS
-        typical = f"double(avg({name}) > 0.5)" if flag else f"median({name})"
-        extent = f"double(min({name})) AS low, double(max({name})) AS high"
-        return f"struct('{name}' AS term, {place} AS place, {flag} AS is_flag, {extent}, {typical} AS typical)"
+    def profile(place: int, name: str) -> Column:
+        flag, term = name in AGREEMENTS, F.col(name).cast("double")
+        typical = (F.avg(term) > 0.5).cast("double") if flag else small_median(term)
+        labels = (F.lit(name).alias("term"), F.lit(place).alias("place"), F.lit(flag).alias("is_flag"))
+        return F.struct(*labels, F.min(term).alias("low"), F.max(term).alias("high"), typical.alias("typical"))
 
-    profiles = ", ".join(profile(place, name) for place, name in enumerate(model.regressors, start=1))
-    return frame.where(is_usable(model.regressors)).groupBy(*model.by).agg(F.expr(f"array({profiles}) AS profiles"))
+    profiles = F.array(*(profile(place, name) for place, name in enumerate(model.regressors, start=1)))
+    return frame.where(is_usable(model.regressors)).groupBy(*model.by).agg(profiles.alias("profiles"))
 
 
 def sweep_regressors(

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowgravity.functions.numeric import finite, sum_where
+from flowgravity.operators.panel import Panel, dominant_cells, every_cell
 from flowgravity.operators.ppml import fit_and_score, fit_ppml, score_ppml
-from flowgravity.operators.reshape import for_each
+from flowgravity.operators.reshape import for_each, nest_groups
 from flowgravity.settings import AGREEMENTS, FLOW_KEY, NETWORK_KEY, YEARS
 
-PANEL_COLUMNS = (*FLOW_KEY, "value", *AGREEMENTS, "gdp_from", "gdp_to", "distance_km", "spread_from", "spread_to", "ei")
+PANEL_FIGURES = ("value", *AGREEMENTS, "gdp_from", "gdp_to", "distance_km", "spread_from", "spread_to", "ei")
 
 _SIZE_TERMS = ("dist_log", "gdp_from", "gdp_to")
 _EXPORTER_TERMS = ("ei", "spread_from")
@@ -51,41 +52,50 @@ FULL_POOLED = Specification("gravity_full_pooled", FULL_YEARLY.regressors, poole
 SPECIFICATIONS = (IMPORTANCE_YEARLY, IMPORTANCE_POOLED, AGREEMENTS_YEARLY, FULL_YEARLY, FULL_POOLED)
 
 
-def _at_both_ends(rows: DataFrame, covariate: DataFrame, figure: str) -> DataFrame:
-    for end in ("from", "to"):
-        side = covariate.selectExpr("year", f"geo AS geo_{end}", f"{figure} AS {figure}_{end}")
-        rows = rows.join(side, ["year", f"geo_{end}"], "left")
+def _at_both_ends(rows: DataFrame, panel: Panel, covariate: DataFrame, figure: str) -> DataFrame:
+    by_node = covariate.select("year", panel.node_no("geo").alias("node"), figure).where("node >= 0")
+    for end, suffix in (("origin", "from"), ("destination", "to")):
+        rows = rows.join(by_node.toDF("year", end, f"{figure}_{suffix}"), ["year", end], "left")
     return rows
 
 
+def _for_the_pair(rows: DataFrame, panel: Panel, covariate: DataFrame) -> DataFrame:
+    by_nodes = panel.numbered(covariate).where("least(origin, destination) >= 0")
+    return rows.join(by_nodes, [key for key in ("year", "origin", "destination") if key in by_nodes.columns], "left")
+
+
 def _with_exporter_importance(rows: DataFrame, importance: DataFrame) -> DataFrame:
     """Scores are joined one network at a time, the way the rows are partitioned, so those stay where they are."""
-    scores = F.map_from_entries(F.collect_list(F.struct("geo_omit", "ei")))
-    joined = rows.join(importance.groupBy(*NETWORK_KEY).agg(scores.alias("scores")), NETWORK_KEY, "left")
-    return joined.withColumn("ei", F.try_element_at("scores", "geo_from"))
+    scores = nest_groups(importance.select(*NETWORK_KEY, "geo_omit", "ei"), NETWORK_KEY, "nodes")
+    joined = rows.join(scores.selectExpr(*NETWORK_KEY, "nodes.ei AS scores"), NETWORK_KEY, "left")
+    return joined.withColumn("ei", F.get("scores", "origin"))
 
 
 def gravity_panel(
-    flows: DataFrame,
+    panel: Panel,
     agreements: DataFrame | None = None,
     gdp: DataFrame | None = None,
     distances: DataFrame | None = None,
     spreads: DataFrame | None = None,
     importance: DataFrame | None = None,
+    directed: bool = False,
 ) -> DataFrame:
-    """Attach the covariates that are given. A missing figure is null and a missing agreement false."""
-    rows = flows.select(*FLOW_KEY, "value")
+    """The larger direction of every pair, or both if ``directed``, with the covariates that are given.
+
+    A missing figure is null and a missing agreement false. ``importance`` scores all the panel's countries.
+    """
+    rows = every_cell(panel).where("origin != destination") if directed else dominant_cells(panel)
     if importance is not None:
         rows = _with_exporter_importance(rows, importance)
     if agreements is not None:
-        rows = rows.join(agreements, ["year", "geo_from", "geo_to"], "left").fillna(False, list(AGREEMENTS))
+        rows = _for_the_pair(rows, panel, agreements).fillna(False, list(AGREEMENTS))
     if gdp is not None:
-        rows = _at_both_ends(rows, gdp, "gdp")
+        rows = _at_both_ends(rows, panel, gdp, "gdp")
     if distances is not None:
-        rows = rows.join(distances, ["geo_from", "geo_to"], "left")
+        rows = _for_the_pair(rows, panel, distances)
     if spreads is not None:
-        rows = _at_both_ends(rows, spreads, "spread")
-    return rows.select(*(column for column in PANEL_COLUMNS if column in rows.columns))
+        rows = _at_both_ends(rows, panel, spreads, "spread")
+    return rows.select(*NETWORK_KEY, *panel.codes(), *(column for column in PANEL_FIGURES if column in rows.columns))
 
 
 def model_frame(panel: DataFrame) -> DataFrame:

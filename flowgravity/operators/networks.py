@@ -56,7 +56,7 @@ def _packed_networks(panel: Panel, pooled: bool) -> DataFrame:
     """
     side = len(panel.countries)
     packed = (
-        panel.numbered_flows()
+        panel.numbered(panel.flows)
         .selectExpr(*NETWORK_KEY, f"origin * {side} + destination AS cell", "value")
         .unionByName(panel.networks.where(F.lit(side > 0)), allowMissingColumns=True)
         .repartition(panel.partitions, *NETWORK_KEY)
@@ -222,7 +222,9 @@ def leave_one_out_centrality(panel: Panel, pooled: bool = True) -> DataFrame:
         return {"geo_omit": nodes, "whole": np.tile(vectors[-1], (len(nodes), 1)), "reduced": vectors[:-1]}
 
     columns = {"geo_omit": COUNTRY, "whole": "array<double>", "reduced": "array<double>"}
-    entries = map_networks(panel, solve, columns, pooled).select("*", F.posexplode("reduced").alias("node", "entry"))
+    # Shuffled while they are still vectors, the entries need no second shuffle to be ranked within a product.
+    vectors = map_networks(panel, solve, columns, pooled).repartition(panel.partitions, "product")
+    entries = vectors.select("*", F.posexplode("reduced").alias("node", "entry"))
     whole, reduced = F.get("whole", "node"), F.col("entry")
     shifts = entries.select(
         *NETWORK_KEY,

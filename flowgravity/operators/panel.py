@@ -73,21 +73,28 @@ class Panel:
         return replace(self, flows=flows, networks=networks)
 
     def nodes(self, name: str = "geo") -> DataFrame:
-        """One row per year, product and country."""
-        return for_each(self.networks, name, self.countries)
+        """One row per year, product and country. The short list of networks is spread out before it grows."""
+        return for_each(self.networks.repartition(self.partitions, *NETWORK_KEY), name, self.countries)
 
     def node_no(self, geo: str) -> Column:
-        """The place on the axis, from 0, of the country in a column; -1 if it is not on the axis."""
-        return (F.array_position(literal_array(self.countries), F.col(geo)) - 1).cast("int")
+        """The place on the axis, from 0, of the country in a column; -1 if it is not on the axis.
+
+        A year and two such numbers fit into eight bytes, which Spark joins much faster than text.
+        """
+        return (F.array_position(literal_array(self.countries), F.col(geo)) - 1).cast("smallint")
 
     def country(self, node_no: Column | str) -> Column:
         """The country at a place of the axis."""
         return F.get(literal_array(self.countries), node_no)
 
-    def numbered_flows(self) -> DataFrame:
-        """The non-zero cells with their countries as node numbers, ``origin`` and ``destination``."""
-        ends = (self.node_no("geo_from").alias("origin"), self.node_no("geo_to").alias("destination"))
-        return self.flows.select(*NETWORK_KEY, *ends, "value")
+    def numbered(self, pairs: DataFrame) -> DataFrame:
+        """A table of country pairs with node numbers, ``origin`` and ``destination``, in place of its codes."""
+        ends = {"origin": self.node_no("geo_from"), "destination": self.node_no("geo_to")}
+        return pairs.withColumns(ends).drop("geo_from", "geo_to")
+
+    def codes(self) -> list[Column]:
+        """``geo_from`` and ``geo_to`` of a numbered table."""
+        return [self.country("origin").alias("geo_from"), self.country("destination").alias("geo_to")]
 
     @property
     def partitions(self) -> int:
@@ -117,49 +124,57 @@ def _fill_gaps(cells: DataFrame, panel: Panel, in_order: bool = False) -> DataFr
     runs = marks.withColumn("last", following - 1).withColumn("cell", F.explode(F.sequence("known", "last")))
     return runs.where("cell >= 0").selectExpr(
         *NETWORK_KEY,
-        f"int(cell div {side}) AS origin",
-        f"cell % {side} AS destination",
+        f"smallint(cell div {side}) AS origin",
+        f"smallint(cell % {side}) AS destination",
         *(f"if(cell = known, {name}, 0D) AS {name}" for name in measures),
     )
 
 
-def _with_codes(cells: DataFrame, panel: Panel, *measures: Column | str) -> DataFrame:
-    ends = (panel.country("origin").alias("geo_from"), panel.country("destination").alias("geo_to"))
-    return cells.select(*NETWORK_KEY, *ends, *measures)
+def every_cell(panel: Panel, in_order: bool = False) -> DataFrame:
+    """Every cell of the panel by node numbers, zeros and self pairs included."""
+    return _fill_gaps(panel.numbered(panel.flows), panel, in_order)
+
+
+def dominant_cells(panel: Panel) -> DataFrame:
+    """By node numbers, the larger direction of every pair of different countries; on a tie, from the smaller."""
+    upper_triangle = panel.numbered(panel.flows).selectExpr(
+        *NETWORK_KEY,
+        "least(origin, destination) AS origin",
+        "greatest(origin, destination) AS destination",
+        "if(origin < destination, value, 0D) AS upward",
+        "if(origin > destination, value, 0D) AS downward",
+    )
+    return (
+        _fill_gaps(upper_triangle, panel)
+        .where("origin < destination")
+        .selectExpr(
+            *NETWORK_KEY,
+            "if(upward >= downward, origin, destination) AS origin",
+            "if(upward >= downward, destination, origin) AS destination",
+            "greatest(upward, downward) AS value",
+        )
+    )
 
 
 def complete_panel(panel: Panel, in_order: bool = False) -> DataFrame:
-    """Every cell of the panel, zeros and self pairs included."""
-    return _with_codes(_fill_gaps(panel.numbered_flows(), panel, in_order), panel, "value")
+    """The value from every exporter to every importer in every year and product."""
+    return every_cell(panel, in_order).select(*NETWORK_KEY, *panel.codes(), "value")
 
 
 def bilateral_balance(panel: Panel, in_order: bool = False) -> DataFrame:
     """Each country's exports to, imports from and balance with every partner."""
-    from_both_ends = panel.numbered_flows().selectExpr(
+    from_both_ends = panel.numbered(panel.flows).selectExpr(
         *NETWORK_KEY,
         """stack(2, origin, destination, value, 0D,
                     destination, origin, 0D, value) AS (origin, destination, export_value, import_value)""",
     )
     net = (F.col("export_value") - F.col("import_value")).alias("net_export")
-    return _with_codes(_fill_gaps(from_both_ends, panel, in_order), panel, "export_value", "import_value", net)
+    cells = _fill_gaps(from_both_ends, panel, in_order)
+    return cells.select(*NETWORK_KEY, *panel.codes(), "export_value", "import_value", net)
 
 
 def dominant_flows(panel: Panel) -> DataFrame:
-    """The larger direction of every pair of different countries; on a tie, the one from the smaller code."""
-    upper_triangle = panel.numbered_flows().selectExpr(
-        *NETWORK_KEY,
-        "least(origin, destination) AS origin",
-        "greatest(origin, destination) AS destination",
-        "if(origin < destination, value, 0D) AS upward",
-        "if(origin > destination, value, 0D) AS downward",
-    )
-    low, high, upward_wins = F.col("origin"), F.col("destination"), F.col("upward") >= F.col("downward")
-    pairs = _fill_gaps(upper_triangle, panel).where(low < high)
-    return pairs.select(
-        *NETWORK_KEY,
-        panel.country(low).alias("geo_low"),
-        panel.country(high).alias("geo_high"),
-        panel.country(F.when(upward_wins, low).otherwise(high)).alias("geo_from"),
-        panel.country(F.when(upward_wins, high).otherwise(low)).alias("geo_to"),
-        F.greatest("upward", "downward").alias("value"),
-    )
+    """One row per year, product and unordered pair of different countries, with its larger direction."""
+    ends = {"geo_low": F.least("origin", "destination"), "geo_high": F.greatest("origin", "destination")}
+    pair = (panel.country(node).alias(name) for name, node in ends.items())
+    return dominant_cells(panel).select(*NETWORK_KEY, *pair, *panel.codes(), "value")

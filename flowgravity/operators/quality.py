@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowgravity.functions.numeric import sum_where
+from flowgravity.functions.numeric import small_median, sum_where
 from flowgravity.operators.mirror import drop_self_pairs, drop_world
 from flowgravity.operators.panel import Panel
 from flowgravity.operators.reports import winning_report
@@ -103,12 +103,36 @@ def compare_mirror_sides(flows: DataFrame) -> DataFrame:
             F.count("*").alias("n_years"),
             F.sum(sent).alias("exporter_total"),
             F.sum(received).alias("importer_total"),
-            F.median(received / sent).alias("median_ratio"),
+            small_median(received / sent).alias("median_ratio"),
             (F.sum(F.abs(sent - received)) / (F.sum(sent) + F.sum(received))).alias("disagreement"),
         )
     )
 
 
+def rate_reporters(sides: DataFrame) -> DataFrame:
+    """Per year, country and ``role``, how much of what it reports its partners confirm, and how closely.
+
+    Only positive reports count. ``bias`` is above 0 where the country reports more than its partners do.
+    """
+    views = drop_self_pairs(drop_world(sides)).selectExpr(
+        "year",
+        """stack(2, geo_from, 'exporter', exporter_side, importer_side,
+                    geo_to, 'importer', importer_side, exporter_side) AS (geo, role, own, other)""",
+    )
+    own, mirror = F.col("own"), F.when(F.col("other") > 0, F.col("other"))
+    return (
+        views.where(own > 0)
+        .groupBy("year", "geo", "role")
+        .agg(
+            F.count("*").alias("n_reports"),
+            F.count(mirror).alias("n_mirrored"),
+            (sum_where(mirror.isNotNull(), own) / F.sum(own)).alias("mirrored_share"),
+            (F.sum(own - mirror) / F.sum(own + mirror)).alias("bias"),
+            (F.sum(F.abs(own - mirror)) / F.sum(own + mirror)).alias("disagreement"),
+        )
+    )
+
+
 def silent_spells(sides: DataFrame, panel: Panel) -> DataFrame:
     """The stretches of years in which a country filed nothing on a product, and what partners got from it."""
     evidence = sides.select(

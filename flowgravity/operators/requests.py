@@ -15,7 +15,7 @@ from flowgravity.runtime import collect_bounded
 from flowgravity.settings import REQUEST_KEY, REQUESTED_CHAPTERS, WORLD_AREA, YEARS
 from flowgravity.sources.chunks import NOT_MAIN_FEED, select_chunks
 from flowgravity.sources.code_lists import AREAS, COMMODITIES
-from flowgravity.sources.responses import FAILED
+from flowgravity.sources.responses import EMPTY, FAILED, OK
 
 # The service takes at most this many years, or reporters, in one request.
 KEYS_PER_REQUEST = 5
@@ -61,7 +61,9 @@ def chapter_manifest(
 def code_manifest(request_codes: DataFrame, areas: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     """One request per area, batch of years and commodity code, for any number of codes."""
     listed = (row.asDict() for row in collect_bounded(areas.select("area_id", "geo"), MAX_AREAS, "areas"))
-    slices = for_each(for_each_year_batch(request_codes, years), "area", listed, "struct<area_id: string, geo: string>")
+    # Each code grows into hundreds of rows, so the codes are spread over the cluster first.
+    spread = request_codes.repartition(areas.sparkSession.sparkContext.defaultParallelism, "request_code")
+    slices = for_each(for_each_year_batch(spread, years), "area", listed, "struct<area_id: string, geo: string>")
     return slices.select("request_code", "request_years", "area.*")
 
 
@@ -82,12 +84,19 @@ def batch_reporters(areas: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def attempt_outcomes(decoded: DataFrame) -> DataFrame:
-    """One narrow row per response. Repeats are dropped after decoding, so no body is shuffled."""
+    """One narrow row per response, however often it was delivered."""
     announced = parse_integer(F.try_element_at("validation", F.lit("count.value"))).alias("n_announced")
     outcomes = decoded.select("response_id", *REQUEST_KEY, "fetched_at", "status", "n_records", announced)
     return outcomes.dropDuplicates(["response_id"])
 
 
+def hourly_progress(outcomes: DataFrame) -> DataFrame:
+    """The responses of each status and their records per UTC hour, whatever the session's time zone."""
+    counts = (F.count_if(F.col("status") == status).alias(f"n_{status}") for status in (OK, EMPTY, FAILED))
+    hours = outcomes.groupBy(F.window("fetched_at", "1 hour")["start"].alias("hour_start"))
+    return hours.agg(*counts, F.sum("n_records").alias("n_records"))
+
+
 def cut_short(outcomes: DataFrame, limit: int = RECORD_LIMIT) -> DataFrame:
     """The answers that lack records, and whether a whole answer to the same request came later."""
     missing = F.coalesce(F.col("n_announced") > F.col("n_records"), F.lit(False))

@@ -17,6 +17,7 @@ from flowgravity.sources.chunks import WORLD_FEED, append_response_chunks, selec
 from flowgravity.sources.code_lists import AREAS, parse_code_lists, unreadable_pages
 from flowgravity.sources.inputs import read_source
 from flowgravity.sources.responses import decode_distinct, decode_responses, response_records, validation_leaves
+from flowgravity.sources.tables import Table
 
 # The commodity code that asks the service for every chapter at once.
 ALL_CHAPTERS = "AG2"
@@ -38,6 +39,13 @@ def _answers(spark: SparkSession, data_dir: str, fmt: str) -> DataFrame:
     return read_source(spark, data_dir, "api_responses").where(F.col("fmt") == fmt)
 
 
+def land_responses(work: Workspace) -> Table:
+    """The table of decoded responses, after adding those that have landed since it was last written."""
+    # Taken before the files are listed, the tag can never claim a file that lands in between.
+    delivery = work.tag("api_responses")
+    return append_response_chunks(work.source("api_responses"), work.path("responses"), delivery)
+
+
 def code_list_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The entries of the area and commodity lists. Pages that cannot be read go to ``unreadable_pages``."""
     work = Workspace(spark, data_dir, out_dir)
@@ -103,8 +111,7 @@ def detail_request_backlog(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def response_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode the new answers into chunk files under ``responses``, and give the outcome of all that are stored."""
-    work = Workspace(spark, data_dir, out_dir)
-    stored = append_response_chunks(work.source("api_responses"), work.path("responses"), work.tag("api_responses"))
+    stored = land_responses(Workspace(spark, data_dir, out_dir))
     return stored.read().select("response_id", *REQUEST_KEY, "status", "n_records")
 
 

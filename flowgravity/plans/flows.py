@@ -86,6 +86,11 @@ def mirror_discrepancy(spark: SparkSession, data_dir: str, out_dir: str | None =
     return quality.compare_mirror_sides(mirror_flows(spark, data_dir, out_dir))
 
 
+def reporter_reliability(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whose reports their partners bear out, which shows where the plain mean of both sides is too trusting."""
+    return quality.rate_reporters(mirror.directed_sides(Workspace(spark, data_dir, out_dir).compute(PAIRED_REPORTS)))
+
+
 def reporting_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The spells in which a country filed nothing on a product, where the panel's zeros only mean silence."""
     sides = checkpoint(mirror.directed_sides(Workspace(spark, data_dir, out_dir).compute(PAIRED_REPORTS)))

@@ -14,9 +14,8 @@ from flowgravity.operators import diagnostics, gravity
 from flowgravity.operators.covariates import as_lookup
 from flowgravity.operators.fixed_effects import fit_fixed_effects
 from flowgravity.operators.gravity import FULL_POOLED, Specification
-from flowgravity.operators.mirror import drop_self_pairs
 from flowgravity.operators.networks import leave_one_out_eigenvalue
-from flowgravity.operators.panel import Panel, complete_panel, dominant_flows
+from flowgravity.operators.panel import Panel
 from flowgravity.plans.commodities import LABELS
 from flowgravity.plans.covariates import AGREEMENT_FLAGS, CAPITAL_DISTANCES, GDP, SPREADS, lookup
 from flowgravity.plans.flows import FLOW_PANEL, current_panel
@@ -39,7 +38,7 @@ _COVARIATES = {
 def _from_tables(cells: DataFrame, importance: DataFrame, *covariates: DataFrame) -> DataFrame:
     checks = (partial(as_lookup, covariate) for covariate in covariates)
     panel, *lookups = concurrently(cells.sparkSession, partial(Panel.from_cells, cells), *checks)
-    return gravity.gravity_panel(dominant_flows(panel), *lookups, importance)
+    return gravity.gravity_panel(panel, *lookups, importance)
 
 
 GRAVITY_PANEL = Stage(
@@ -55,14 +54,14 @@ def _from_sources(
     work: Workspace, terms: Collection[str], directed: bool = False, product: str | None = None
 ) -> tuple[DataFrame, Panel]:
     """The gravity panel without stored stages, and with only the covariates that ``terms`` come from."""
-    wanted = {name: stage for name, (stage, given) in _COVARIATES.items() if given.intersection(terms)}
+    wanted = {name: stage for name, (stage, own) in _COVARIATES.items() if own.intersection(terms)}
     reconcile = partial(current_panel, work)
     panel, *lookups = concurrently(work.spark, reconcile, *(partial(lookup, work, stage) for stage in wanted.values()))
     if product is not None:
         panel = panel.where(F.col("product") == product)
-    flows = drop_self_pairs(complete_panel(panel)) if directed else dominant_flows(panel)
+    given = dict(zip(wanted, lookups, strict=True))
     importance = _importance(work, panel) if "ei" in terms else None
-    return gravity.gravity_panel(flows, **dict(zip(wanted, lookups, strict=True)), importance=importance), panel
+    return gravity.gravity_panel(panel, **given, importance=importance, directed=directed), panel
 
 
 class _Frame(NamedTuple):
@@ -206,6 +205,17 @@ def gravity_holdout_forecast(spark: SparkSession, data_dir: str, out_dir: str |
     return diagnostics.predict(frame.rows.where(held_out), fits, FULL_POOLED)
 
 
+def gravity_forecast_accuracy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For which products and held-out years the pooled full model forecasts well enough to be trusted."""
+    return diagnostics.forecast_accuracy(gravity_holdout_forecast(spark, data_dir, out_dir))
+
+
+def gravity_clustered_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which effects of the pooled full model remain significant once errors are clustered by country pair."""
+    frame = _frame(Workspace(spark, data_dir, out_dir), [FULL_POOLED])
+    return diagnostics.pair_clustered_errors(frame.rows, checkpoint(frame.fit(FULL_POOLED)), FULL_POOLED)
+
+
 def gravity_fixed_effects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per product, the effects of distance and agreements net of every exporter-year and importer-year."""
     terms = ("dist_log", *gravity.AGREEMENT_TERMS)

@@ -38,6 +38,19 @@ def flatten_payload(chunks: DataFrame, fields: Sequence[str] = CHUNK_RECORD_FIEL
     return nested.select("chunk_id", (F.col("index") + 1).alias("record_no"), "geos", "request_code", "record.*")
 
 
+def unseen_responses(responses: DataFrame, stored: Table) -> DataFrame:
+    """Once each, the responses whose id a table does not hold yet.
+
+    Ids grow with time, so limiting the lookup to their range lets Parquet skip most of what is stored.
+    """
+    once = responses.dropDuplicates(["response_id"])
+    if not stored.exists():
+        return once
+    low, high = responses.agg(F.min("response_id"), F.max("response_id")).first()
+    known = stored.read().select("response_id").where(F.col("response_id").between(low, high)).distinct()
+    return once.join(known, "response_id", "left_anti")
+
+
 def append_response_chunks(
     responses: DataFrame, path: str, delivery: str, requests_per_file: int = REQUESTS_PER_CHUNK
 ) -> Table:
@@ -48,9 +61,7 @@ def append_response_chunks(
     """
     table = Table(responses.sparkSession, path, partition_by=["shelf"], rows_per_file=requests_per_file)
     if not table.has(delivery):
-        fresh = responses.dropDuplicates(["response_id"])
-        if table.exists():
-            fresh = fresh.join(table.read(), "response_id", "left_anti")
+        fresh = unseen_responses(responses, table)
         failed = F.col("status") == FAILED
         shelved = {"shelf": F.when(failed, "retry").otherwise("chunks"), "body": F.when(failed, F.col("body"))}
         table.append(decode_responses(fresh).withColumns(shelved), delivery)

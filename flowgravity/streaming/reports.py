@@ -10,7 +10,7 @@ from flowgravity.operators.reports import archive_reports, drop_incomplete, late
 from flowgravity.plans.workspace import Workspace
 from flowgravity.settings import FLOW_KEY, PAIR_KEY, REPORT_KEY
 from flowgravity.sources.tables import Table
-from flowgravity.streaming.sinks import drain, each_batch, landing_stream, merge_into, written_by
+from flowgravity.streaming.sinks import catch_up, merge_into, written_by
 
 
 def stream_latest_reports(
@@ -20,13 +20,11 @@ def stream_latest_reports(
     work = Workspace(spark, data_dir, out_dir)
     latest = Table(spark, work.path("latest_reports"), REPORT_KEY)
 
-    def apply(batch: DataFrame, tag: str) -> None:
-        seen = latest_reports(batch, F.count("*").alias("n_seen"))
+    def apply(records: DataFrame, tag: str) -> None:
+        seen = latest_reports(drop_incomplete(archive_reports(records)), F.count("*").alias("n_seen"))
         merge_into(latest, seen, lambda rows: latest_reports(rows, F.sum("n_seen").alias("n_seen")), tag)
 
-    reports = drop_incomplete(archive_reports(landing_stream(work, "trade_records", files_per_batch)))
-    drain(each_batch(reports.drop("bad_value"), latest, apply), work, "latest_reports")
-    return latest.read()
+    return catch_up(work, "trade_records", apply, latest, files_per_batch)
 
 
 def stream_mirror_flows(
@@ -40,11 +38,9 @@ def stream_mirror_flows(
     work = Workspace(spark, data_dir, out_dir)
     filings, flows = Table(spark, work.path("pair_filings"), PAIR_KEY), Table(spark, work.path("live_flows"), FLOW_KEY)
 
-    def apply(batch: DataFrame, tag: str) -> None:
-        merge_into(filings, mirror.pair_filings(batch), mirror.merge_filings, tag)
+    def apply(records: DataFrame, tag: str) -> None:
+        merge_into(filings, mirror.pair_filings(mirror.drop_world(studied_reports(records))), mirror.merge_filings, tag)
         touched = mirror.reconcile_mirror_flows(mirror.filed_values(written_by(filings, tag)))
         flows.upsert(touched, tag, delete=F.col("value").isNull())
 
-    reports = mirror.drop_world(studied_reports(landing_stream(work, "trade_records", files_per_batch)))
-    drain(each_batch(reports.drop("bad_value"), flows, apply), work, "live_flows")
-    return flows.read()
+    return catch_up(work, "trade_records", apply, flows, files_per_batch)
