@@ -62,11 +62,18 @@ class TradeYear:
             pull = pull * np.exp(np.clip(_solve_importers(means, excess), -1, 1))
         return means
 
-    def variation(self) -> np.ndarray:
-        """The row count, each term's sum of squares, and the cross products that the effects leave of them."""
-        within = self._within(self.present)
-        gram = (within * self.present.ravel()) @ within.T
-        return np.concatenate([[self.present.sum()], (self.terms**2).sum(axis=(1, 2)), gram.ravel()])
+    def opening(self) -> np.ndarray:
+        """The sums that start a fit: rows, each term's squares, and plain and weighted moments within the effects.
+
+        The weights are flows halfway between the observed ones and those that country sizes alone would give.
+        """
+        within = self._within(self.present) * self.present.ravel()
+        plain = Moments(0.0, 0.0, (within**4).sum(axis=1), within @ within.T)
+        guess = (self.observed + self._means(np.zeros(len(self.terms)))) / 2
+        working = guess * np.log(np.where(guess > 0, guess, 1.0)) + self.observed - guess
+        within = self._within(guess)
+        weighted = Moments(0.0, 0.0, within @ working.ravel(), (within * guess.ravel()) @ within.T)
+        return np.concatenate([[self.present.sum()], (self.terms**2).sum(axis=(1, 2)), plain.pack(), weighted.pack()])
 
     def moments(self, coefficients: np.ndarray) -> np.ndarray:
         """The packed moments of the terms at these coefficients."""
@@ -77,18 +84,21 @@ class TradeYear:
             return Moments(deviance(self.observed, means), 0.0, within @ gap, information).pack()
 
 
-def begin(variation: np.ndarray, n_terms: int) -> tuple[int, Ascent]:
-    """The number of rows, and an ascent over the terms that vary within the effects, from summed variation."""
-    n_obs, squares, gram = int(variation[0]), variation[1 : n_terms + 1], variation[n_terms + 1 :]
-    basis = independent_basis(gram_factor(gram.reshape(n_terms, n_terms)), np.sqrt(squares))
-    ascent = Ascent.at_origin(basis * np.sqrt(n_obs))
-    ascent.finished = not basis.size
+def begin(opening: np.ndarray, n_terms: int) -> tuple[int, Ascent]:
+    """The number of rows, and an ascent over the terms that vary within the effects, from summed openings."""
+    n_obs, squares = int(opening[0]), opening[1 : n_terms + 1]
+    plain, weighted = map(Moments.unpack, np.split(opening[n_terms + 1 :], 2))
+    ascent = Ascent.at_origin(independent_basis(gram_factor(plain.information), np.sqrt(squares)) * np.sqrt(n_obs))
+    # Fourth over second powers give the size of a term's large values: about 1 for a flag, however rare it is.
+    ascent.reach = np.sqrt(plain.score / np.maximum(np.diag(plain.information), SMALLEST_MEAN))
+    ascent.aim_at(weighted.project(ascent.basis))
+    ascent.finished = not ascent.basis.size
     return n_obs, ascent
 
 
 def fit(years: list[TradeYear]) -> dict:
     """Fit one product whose years are all at hand."""
-    n_obs, ascent = begin(sum(year.variation() for year in years), len(years[0].terms))
+    n_obs, ascent = begin(sum(year.opening() for year in years), len(years[0].terms))
     while not ascent.finished:
         sums = sum(year.moments(ascent.basis @ ascent.trial) for year in years)
         ascent.advance(Moments.unpack(sums).project(ascent.basis))

@@ -22,6 +22,7 @@ MAX_ITERATIONS = 25
 SMALLEST_MEAN = 1e-300
 
 _SETTLED_STEP = 1e-9
+_FIRST_STRIDE = 1.5
 _MAX_HALVINGS = 60
 
 
@@ -89,11 +90,17 @@ def inverse_root(information: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Ascent:
-    """The progress of one fit, in the coordinates of ``basis``: ``point`` is the best so far, ``trial`` is next."""
+    """The progress of one fit, in the coordinates of ``basis``: ``point`` is the best so far, ``trial`` is next.
+
+    Where the likelihood is flat a Newton step can be off by many orders of size. So no term may move the log
+    means by more than ``stride`` in one step, going by its ``reach``, the size of its large values.
+    """
 
     basis: np.ndarray
     point: np.ndarray
     trial: np.ndarray
+    reach: np.ndarray
+    stride: float = _FIRST_STRIDE
     root: np.ndarray | None = None
     deviance: float = np.inf
     pearson: float = np.inf
@@ -105,7 +112,7 @@ class Ascent:
     @classmethod
     def at_origin(cls, basis: np.ndarray) -> Ascent:
         """An ascent that starts with all coefficients at zero."""
-        return cls(basis, np.zeros(basis.shape[1]), np.zeros(basis.shape[1]))
+        return cls(basis, np.zeros(basis.shape[1]), np.zeros(basis.shape[1]), np.zeros(len(basis)))
 
     @classmethod
     def from_row(cls, row: Mapping) -> Ascent:
@@ -117,6 +124,14 @@ class Ascent:
         """The ascent as a table row, with the trial also as ``coefficients`` of the terms."""
         return vars(self) | {"coefficients": self.basis @ self.trial}
 
+    def aim_at(self, least_squares: Moments) -> None:
+        """Make the first trial the solution of a weighted least squares problem."""
+        root = inverse_root(least_squares.information)
+        self.trial = root @ (root.T @ least_squares.score)
+
+    def _length(self, step: np.ndarray) -> float:
+        return float(np.abs(self.reach * (self.basis @ step)).max())
+
     def advance(self, at_trial: Moments) -> None:
         """Accept the trial and aim the next Newton step from it, or go back halfway if it overshot.
 
@@ -126,11 +141,14 @@ class Ascent:
         usable = np.isfinite(at_trial.deviance) and np.isfinite(at_trial.information).all()
         if not usable or at_trial.deviance > self.deviance + slack:
             self.trial, self.halvings = (self.trial + self.point) / 2, self.halvings + 1
+            self.stride = min(self.stride, self._length(self.trial - self.point) or np.inf)
             self.finished = self.halvings >= _MAX_HALVINGS
             return
         self.converged = bool(self.deviance - at_trial.deviance < slack)
         self.deviance, self.pearson, self.root = at_trial.deviance, at_trial.pearson, inverse_root(at_trial.information)
         step = self.root @ (self.root.T @ at_trial.score)
+        if (length := self._length(step)) > self.stride:
+            step, self.stride = step * self.stride / length, 2 * self.stride
         self.point, self.trial, self.iterations = self.trial, self.trial + step, self.iterations + 1
         settled = self.converged and np.abs(step).max(initial=0.0) < _SETTLED_STEP
         self.finished = bool(settled or self.iterations >= MAX_ITERATIONS)
@@ -182,8 +200,8 @@ def fit(design: np.ndarray, observed: np.ndarray) -> dict:
     # The first trial is a weighted least squares fit around means halfway between each value and the average.
     features, guess = design @ basis, (observed + average) / 2
     weighted = features.T * guess
-    ascent.trial = np.linalg.solve(weighted @ features, weighted @ (np.log(guess) + observed / guess - 1))
-    ascent.point = features.mean(axis=0) * np.log(average)
+    ascent.aim_at(Moments(0.0, 0.0, weighted @ (np.log(guess) + observed / guess - 1), weighted @ features))
+    ascent.point, ascent.reach = features.mean(axis=0) * np.log(average), np.ptp(design, axis=0) / 2
     with np.errstate(all="ignore"):
         while not ascent.finished:
             mean = np.maximum(np.exp(features @ ascent.trial), SMALLEST_MEAN)
@@ -208,8 +226,8 @@ def begin_from_sums(row: dict) -> dict:
     ascent = Ascent.at_origin(basis)
     ascent.finished = obstacle(n_obs, basis.shape[1], row["average"]) is not None
     if not ascent.finished:
-        weighted = Moments.unpack(row["weighted"]).project(basis)
-        ascent.trial = np.linalg.solve(weighted.information, weighted.score)
+        ascent.aim_at(Moments.unpack(row["weighted"]).project(basis))
+        ascent.reach = np.array(row["spans"], dtype=float) / 2
         ascent.point = basis.T @ gram[0] / n_obs * np.log(row["average"])
     return row | ascent.as_row()
 

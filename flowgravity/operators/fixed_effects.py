@@ -91,6 +91,6 @@ def _fit_year_by_year(rows: DataFrame, terms: Sequence[str]) -> DataFrame:
     def finish(row: dict) -> dict:
         return row | {"estimates": poisson.Ascent.from_row(row).estimates()}
 
-    variation = _sum_over_years(rows, terms, lambda year, _: year.variation())
-    states = map_groups(variation, begin, StructType.fromDDL(f"product string, n_obs bigint, {ASCENT_COLUMNS}"))
+    openings = _sum_over_years(rows, terms, lambda year, _: year.opening())
+    states = map_groups(openings, begin, StructType.fromDDL(f"product string, n_obs bigint, {ASCENT_COLUMNS}"))
     return map_groups(ascend(states, _BY, sums_at), finish, StructType.fromDDL(_FIT_COLUMNS))

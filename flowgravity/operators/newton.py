@@ -21,8 +21,8 @@ from flowgravity.runtime import broadcast_if_small, checkpoint
 ROWS_PER_TASK = 500_000
 
 ASCENT_COLUMNS = """basis array<array<double>>, point array<double>, trial array<double>, coefficients array<double>,
-    root array<array<double>>, deviance double, pearson double, iterations int, halvings int,
-    converged boolean, finished boolean"""
+    reach array<double>, stride double, root array<array<double>>, deviance double, pearson double,
+    iterations int, halvings int, converged boolean, finished boolean"""
 
 
 def schema_with(df: DataFrame, kept: Sequence[str], added: str) -> StructType:

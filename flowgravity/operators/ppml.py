@@ -145,13 +145,14 @@ def _fit_across_tasks(rows: DataFrame, by: Sequence[str], name: str, regressors:
     def beside(groups: DataFrame) -> DataFrame:
         return rows.where(usable).join(broadcast_if_small(groups), list(by))
 
-    used = F.when(usable, value)
+    used, *columns = (F.when(usable, F.col(c).cast("double")) for c in ("value", *regressors))
     profiles = checkpoint(
         rows.groupBy(*by).agg(
             F.count(used).alias("n_obs"),
             F.avg(used).alias("average"),
             (2 * (F.sum(used * F.log(used)) - F.sum(used) * F.log(F.avg(used)))).alias("null_deviance"),
-            F.array(zero, *(F.avg(F.when(usable, F.col(c).cast("double"))) for c in regressors)).alias("centre"),
+            F.array(zero, *map(F.avg, columns)).alias("centre"),
+            F.array(zero, *(F.max(column) - F.min(column) for column in columns)).alias("spans"),
         )
     )
 

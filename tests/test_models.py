@@ -11,6 +11,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 
+from flowgravity.kernels import effects
 from flowgravity.operators import diagnostics
 from flowgravity.operators.fixed_effects import fit_fixed_effects
 from flowgravity.operators.gravity import Specification, scored_rows
@@ -140,3 +141,20 @@ def test_fixed_effects_equal_a_fit_with_dummies(spark, two_way, rows_per_task):
     assert expected.estimate.count() == 4
     actual = fit_fixed_effects(rows, Panel.from_flows(rows), terms, rows_per_task=rows_per_task)
     assert_same(actual, expected, atol=1e-6)
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_fixed_effects_survive_rare_flags_with_large_effects(seed):
+    random, terms = np.random.default_rng(seed), ["cost", "one", "two"]
+    table = pd.DataFrame(permutations(range(24), 2), columns=["geo_from", "geo_to"])
+    # The six smallest countries form two blocs, so even a wild guess at their effects barely moves the deviance.
+    blocs, sizes = table // 3, np.linspace(8, 12, 24)
+    table = table.assign(cost=random.normal(8, 1, len(table)), one=blocs.eq(0).all(axis=1), two=blocs.eq(1).all(axis=1))
+    index = sizes[table.geo_from] + sizes[table.geo_to] - table.cost + 3 * table.one + 4 * table.two
+    table["value"] = np.exp(index + random.normal(0, 0.5, len(table)))
+
+    ((_, dummies),) = brute_force.fixed_effects(
+        table.astype({"geo_from": str, "geo_to": str}).assign(year=2000, product="p"), terms
+    )
+    absorbed = effects.fit([effects.TradeYear(table[["geo_from", "geo_to", "value", *terms]].to_numpy(float))])
+    np.testing.assert_allclose(absorbed["estimates"], dummies.estimates[-3:], atol=1e-6)
