@@ -14,11 +14,14 @@ def on_globe(latitude: Column, longitude: Column) -> Column:
 
 
 def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius: float = EARTH_RADIUS_KM) -> Column:
-    """The haversine distance between two points in degrees; null unless both are on the globe."""
-    north = F.pow(F.sin(F.radians(lat2 - lat1) / 2), 2)
-    east = F.pow(F.sin(F.radians(lon2 - lon1) / 2), 2)
-    haversine = F.least(north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east, F.lit(1.0))
-    return F.when(on_globe(lat1, lon1) & on_globe(lat2, lon2), 2 * radius * F.asin(F.sqrt(haversine)))
+    """The distance between two points in degrees; null unless both are on the globe.
+
+    The haversines to the second point and to its antipode together stay accurate at every distance.
+    """
+    half_east, scale = F.radians(lon2 - lon1) / 2, F.cos(F.radians(lat1)) * F.cos(F.radians(lat2))
+    near = F.pow(F.sin(F.radians(lat2 - lat1) / 2), 2) + scale * F.pow(F.sin(half_east), 2)
+    far = F.pow(F.sin(F.radians(lat2 + lat1) / 2), 2) + scale * F.pow(F.cos(half_east), 2)
+    return F.when(on_globe(lat1, lon1) & on_globe(lat2, lon2), 2 * radius * F.atan2(F.sqrt(near), F.sqrt(far)))
 
 
 def pair_key(one: Column | str, other: Column | str) -> list[Column]:

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import numpy as np
 
-from flowgravity.kernels.poisson import SMALLEST_MEAN, Ascent, Moments, deviance, gram_factor, independent_basis
+from flowgravity.kernels.ascent import TINY, Ascent, Moments, gram_factor, independent_basis
+from flowgravity.kernels.poisson import deviance
 
 _BALANCED = 1e-10
 _SWEEPS_PER_STEP = 8
@@ -20,8 +21,9 @@ def _solve_importers(weights: np.ndarray, excess: np.ndarray) -> np.ndarray:
 
     Effects are defined only up to a constant; a trace of weight on the diagonal picks one.
     """
-    coupling = weights.T @ (weights / weights.sum(axis=1, keepdims=True))
-    return np.linalg.solve(np.diag(weights.sum(axis=0) * (1 + 1e-12) + SMALLEST_MEAN) - coupling, excess)
+    totals = weights.sum(axis=0)
+    coupling = (weights / totals).T @ (weights / weights.sum(axis=1, keepdims=True))
+    return np.linalg.solve(np.eye(len(totals)) * (1 + 1e-12) - np.nan_to_num(coupling), (excess.T / totals).T)
 
 
 class TradeYear:
@@ -63,17 +65,18 @@ class TradeYear:
         return means
 
     def opening(self) -> np.ndarray:
-        """The sums that start a fit: rows, each term's squares, and plain and weighted moments within the effects.
+        """The sums that start a fit, as one vector.
 
-        The weights are flows halfway between the observed ones and those that country sizes alone would give.
+        These are the row count, the terms' squares, their fourth powers and cross products within the effects,
+        and a least squares problem around flows halfway between the observed ones and those of sizes alone.
         """
         within = self._within(self.present) * self.present.ravel()
-        plain = Moments(0.0, 0.0, (within**4).sum(axis=1), within @ within.T)
+        plain = [(self.terms**2).sum(axis=(1, 2)), (within**4).sum(axis=1), (within @ within.T).ravel()]
         guess = (self.observed + self._means(np.zeros(len(self.terms)))) / 2
         working = guess * np.log(np.where(guess > 0, guess, 1.0)) + self.observed - guess
         within = self._within(guess)
         weighted = Moments(0.0, 0.0, within @ working.ravel(), (within * guess.ravel()) @ within.T)
-        return np.concatenate([[self.present.sum()], (self.terms**2).sum(axis=(1, 2)), plain.pack(), weighted.pack()])
+        return np.concatenate([[self.present.sum()], *plain, weighted.pack()])
 
     def moments(self, coefficients: np.ndarray) -> np.ndarray:
         """The packed moments of the terms at these coefficients."""
@@ -86,14 +89,14 @@ class TradeYear:
 
 def begin(opening: np.ndarray, n_terms: int) -> tuple[int, Ascent]:
     """The number of rows, and an ascent over the terms that vary within the effects, from summed openings."""
-    n_obs, squares = int(opening[0]), opening[1 : n_terms + 1]
-    plain, weighted = map(Moments.unpack, np.split(opening[n_terms + 1 :], 2))
-    ascent = Ascent.at_origin(independent_basis(gram_factor(plain.information), np.sqrt(squares)) * np.sqrt(n_obs))
+    (n_obs,), squares, fourths, products, weighted = np.split(opening, np.cumsum([1, n_terms, n_terms, n_terms**2]))
+    gram = products.reshape(n_terms, n_terms)
+    ascent = Ascent.at_origin(independent_basis(gram_factor(gram), np.sqrt(squares)) * np.sqrt(n_obs))
     # Fourth over second powers give the size of a term's large values: about 1 for a flag, however rare it is.
-    ascent.reach = np.sqrt(plain.score / np.maximum(np.diag(plain.information), SMALLEST_MEAN))
-    ascent.aim_at(weighted.project(ascent.basis))
+    ascent.reach = np.sqrt(fourths / np.maximum(np.diag(gram), TINY))
+    ascent.aim_at(Moments.unpack(weighted).project(ascent.basis))
     ascent.finished = not ascent.basis.size
-    return n_obs, ascent
+    return int(n_obs), ascent
 
 
 def fit(years: list[TradeYear]) -> dict:

@@ -44,8 +44,8 @@ def total_exports(records: DataFrame) -> DataFrame:
     )
 
 
-def top_commodities(totals: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` largest strict totals. Each task keeps its best ``n``; only the winners are numbered."""
-    order = [F.desc_nulls_last("export_billions"), F.asc_nulls_last("cmd_desc")]
+def top_commodities(totals: DataFrame, n: int = 20, measure: str = "export_billions") -> DataFrame:
+    """The ``n`` largest totals, strict or ``known_billions``. Only each task's best ``n`` are brought together."""
+    order = [F.desc_nulls_last(measure), F.asc_nulls_last("cmd_desc")]
     place = F.row_number().over(Window.orderBy(*order)).alias("place")
-    return totals.orderBy(*order).limit(n).select(place, "cmd_desc", "export_billions")
+    return totals.orderBy(*order).limit(n).select(place, "cmd_desc", measure)

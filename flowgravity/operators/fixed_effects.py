@@ -12,7 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowgravity.functions.literals import literal_array
-from flowgravity.kernels import batches, effects, poisson
+from flowgravity.kernels import batches, effects
+from flowgravity.kernels.ascent import Ascent
 from flowgravity.operators.newton import ASCENT_COLUMNS, ROWS_PER_TASK, ascend, map_groups, route_by_size
 from flowgravity.operators.panel import Panel
 from flowgravity.operators.ppml import is_usable
@@ -89,7 +90,7 @@ def _fit_year_by_year(rows: DataFrame, terms: Sequence[str]) -> DataFrame:
         return _sum_over_years(rows.join(trials, _BY), terms, moments)
 
     def finish(row: dict) -> dict:
-        return row | {"estimates": poisson.Ascent.from_row(row).estimates()}
+        return row | {"estimates": Ascent.from_row(row).estimates()}
 
     openings = _sum_over_years(rows, terms, lambda year, _: year.opening())
     states = map_groups(openings, begin, StructType.fromDDL(f"product string, n_obs bigint, {ASCENT_COLUMNS}"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from flowgravity.kernels import batches, poisson
+from flowgravity.kernels import ascent, batches
 from flowgravity.runtime import broadcast_if_small, checkpoint
 
 # With a dozen terms and their working copies, this many rows take about 300 MB in a task.
@@ -68,6 +68,6 @@ def ascend(states: DataFrame, by: Sequence[str], sums_at: Callable[[DataFrame],
     """
     states = checkpoint(states)
     while not (running := states.where(~F.col("finished"))).isEmpty():
-        stepped = map_groups(running.join(sums_at(running), list(by)), poisson.advance_from_sums, states.schema)
+        stepped = map_groups(running.join(sums_at(running), list(by)), ascent.advance_from_sums, states.schema)
         states = checkpoint(states.where("finished").unionByName(stepped))
     return states

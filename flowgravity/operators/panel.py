@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flowgravity.functions.literals import literal_array
 from flowgravity.operators.mirror import drop_world
 from flowgravity.operators.reshape import for_each
-from flowgravity.runtime import broadcast_if_small, collect_bounded
+from flowgravity.runtime import collect_bounded, having_key
 from flowgravity.settings import FLOW_KEY, NETWORK_KEY, WORLD, YEARS
 
 # The world has some 250 countries and territories. Data grows by products and years; this bound on the
@@ -69,8 +69,7 @@ class Panel:
 
     def only(self, networks: DataFrame) -> Panel:
         """The part of the panel for some of its networks, which a stored table lists once each."""
-        flows = self.flows.join(broadcast_if_small(networks), NETWORK_KEY, "left_semi")
-        return replace(self, flows=flows, networks=networks)
+        return replace(self, flows=having_key(self.flows, networks, "product"), networks=networks)
 
     def nodes(self, name: str = "geo") -> DataFrame:
         """One row per year, product and country. The short list of networks is spread out before it grows."""

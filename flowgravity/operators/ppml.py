@@ -17,6 +17,7 @@ from flowgravity.functions.names import quoted
 from flowgravity.functions.numeric import add_up
 from flowgravity.functions.statistics import unit_deviance
 from flowgravity.kernels import batches, poisson
+from flowgravity.kernels.ascent import TINY
 from flowgravity.operators.newton import ASCENT_COLUMNS, ROWS_PER_TASK, ascend, map_groups, route_by_size, schema_with
 from flowgravity.runtime import broadcast_if_small, checkpoint
 
@@ -165,7 +166,7 @@ def _fit_across_tasks(rows: DataFrame, by: Sequence[str], name: str, regressors:
     states = map_groups(opening, poisson.begin_from_sums, schema_with(profiles, profiles.columns, ASCENT_COLUMNS))
 
     index = add_up(term * F.get("coefficients", place) for place, term in enumerate(terms))
-    fitted, mean = F.greatest(F.exp(index), F.lit(poisson.SMALLEST_MEAN)), F.col("mean")
+    fitted, mean = F.greatest(F.exp(index), F.lit(TINY)), F.col("mean")
     sums = _packed_sums(terms, mean, value - mean, unit_deviance(value, mean), F.pow(value - mean, 2) / mean)
 
     def sums_at(running: DataFrame) -> DataFrame:

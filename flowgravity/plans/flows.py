@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowgravity.operators import mirror, panel, quality
 from flowgravity.operators.panel import Panel
 from flowgravity.operators.reports import net_flows, studied_reports
 from flowgravity.plans.reports import REPORT_ISSUES
 from flowgravity.plans.workspace import Stage, Workspace
-from flowgravity.runtime import checkpoint
+from flowgravity.runtime import checkpoint, concurrently
 from flowgravity.settings import FLOW_KEY
 
 
@@ -51,6 +54,19 @@ def current_panel(work: Workspace) -> Panel:
     return Panel.from_flows(checkpoint(_reconciled(work).select(*FLOW_KEY, "value")))
 
 
+def product_panel(work: Workspace, product: str) -> Panel:
+    """One product of the panel. The others only add their countries, so they need not be reconciled."""
+    chosen = F.col("product") == product
+    if work.is_current(FLOW_PANEL):
+        return current_panel(work).where(chosen)
+    alone, whole = concurrently(
+        work.spark,
+        lambda: Panel.from_flows(checkpoint(_reconciled(work).where(chosen))),
+        lambda: Panel.from_flows(studied_reports(work.source("trade_records"))),
+    )
+    return replace(alone, countries=whole.countries)
+
+
 def mirror_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each exporter's report beside the importer's report of the same flow, and their mean."""
     return _reconciled(Workspace(spark, data_dir, out_dir))

@@ -18,7 +18,7 @@ from flowgravity.operators.networks import leave_one_out_eigenvalue
 from flowgravity.operators.panel import Panel
 from flowgravity.plans.commodities import LABELS
 from flowgravity.plans.covariates import AGREEMENT_FLAGS, CAPITAL_DISTANCES, GDP, SPREADS, lookup
-from flowgravity.plans.flows import FLOW_PANEL, current_panel
+from flowgravity.plans.flows import FLOW_PANEL, current_panel, product_panel
 from flowgravity.plans.networks import IMPORTANCE
 from flowgravity.plans.workspace import Stage, Workspace
 from flowgravity.runtime import cached, checkpoint, concurrently
@@ -55,10 +55,8 @@ def _from_sources(
 ) -> tuple[DataFrame, Panel]:
     """The gravity panel without stored stages, and with only the covariates that ``terms`` come from."""
     wanted = {name: stage for name, (stage, own) in _COVARIATES.items() if own.intersection(terms)}
-    reconcile = partial(current_panel, work)
+    reconcile = partial(current_panel, work) if product is None else partial(product_panel, work, product)
     panel, *lookups = concurrently(work.spark, reconcile, *(partial(lookup, work, stage) for stage in wanted.values()))
-    if product is not None:
-        panel = panel.where(F.col("product") == product)
     given = dict(zip(wanted, lookups, strict=True))
     importance = _importance(work, panel) if "ei" in terms else None
     return gravity.gravity_panel(panel, **given, importance=importance, directed=directed), panel

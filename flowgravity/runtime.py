@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 # Lookup tables are a few codes and numbers wide, so this many rows stay near 100 MB in memory.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_PUSHED_VALUES = 500
 
 
 def hadoop_path(spark: SparkSession, location: str):
@@ -63,6 +64,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def having_key(stored: DataFrame, keys: DataFrame, prune_by: str | None = None) -> DataFrame:
+    """The rows of a large stored table that have one of the ``keys``, reading as little of it as possible.
+
+    If the keys have few values in the column ``prune_by``, those go to the scan, which skips by Parquet's
+    statistics. If the keys are few they are broadcast, and the table is not shuffled.
+    """
+    counts = keys.groupBy(prune_by).count().take(MAX_PUSHED_VALUES + 1) if prune_by else None
+    if counts is None or len(counts) > MAX_PUSHED_VALUES:
+        return stored.join(broadcast_if_small(keys), keys.columns, "left_semi")
+    probe = F.broadcast(keys) if sum(count for _, count in counts) <= MAX_BROADCAST_ROWS else keys
+    return stored.where(F.col(prune_by).isin([value for value, _ in counts])).join(probe, keys.columns, "left_semi")
+
+
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Fetch a list that is short by nature, such as the countries. A longer one is an error, never cut."""
     rows = df.take(max_rows + 1)

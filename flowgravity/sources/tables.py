@@ -18,8 +18,9 @@ from pyspark.sql.types import StructType
 from flowgravity.runtime import hadoop_path
 
 REPLACE, APPEND, UPSERT, COMPACT = "replace", "append", "upsert", "compact"
-# Readers merge the upserts since the last full version, so after this many a new full one is written.
-MAX_PENDING_UPSERTS = 16
+# Readers merge the upserts since the last full version. A new full one is written once they are this many,
+# or as large as that version, so rewriting costs no more than a constant factor on what is upserted.
+MAX_PENDING_UPSERTS = 200
 
 _DELETED = "is_deleted"
 _LAYOUT_FILE = "_layout.json"
@@ -100,6 +101,8 @@ class Table:
 
     def append(self, rows: DataFrame, tag: str = "manual") -> None:
         """Add ``rows`` as new files."""
+        if self.key:
+            raise ValueError(f"{self.path} has a key, which appending could repeat; upsert instead")
         self._write(rows, APPEND, tag)
 
     def upsert(self, rows: DataFrame, tag: str = "manual", delete: Column | None = None) -> None:
@@ -110,8 +113,9 @@ class Table:
         if not self.exists():
             self._write(rows.where(~delete), REPLACE, tag)
             return
-        if len(_from_last(self.history(), COMPACT)) > MAX_PENDING_UPSERTS:
-            self._write(self.read(), COMPACT, "upserts")
+        full, *pending = map(self._bytes, _from_last(self.history(), COMPACT))
+        if len(pending) >= MAX_PENDING_UPSERTS or sum(pending) > full:
+            self._write(self.read().orderBy(*self.key), COMPACT, "upserts")
         self._write(rows.withColumn(_DELETED, delete), UPSERT, tag)
 
     def superseded_folders(self) -> list[str]:
@@ -123,6 +127,10 @@ class Table:
         file_system, path = hadoop_path(self.spark, f"{self.path}/{pattern}")
         return [status.getPath() for status in file_system.globStatus(path) or []]
 
+    def _bytes(self, version: Version) -> int:
+        file_system, folder = hadoop_path(self.spark, f"{self.path}/{version.folder}")
+        return file_system.getContentSummary(folder).getLength()
+
     def _started(self) -> list[Version]:
         return sorted(Version.parse(path.getName()) for path in self._glob("version=*"))
 

@@ -22,7 +22,7 @@ def stream_latest_reports(
 
     def apply(records: DataFrame, tag: str) -> None:
         seen = latest_reports(drop_incomplete(archive_reports(records)), F.count("*").alias("n_seen"))
-        merge_into(latest, seen, lambda rows: latest_reports(rows, F.sum("n_seen").alias("n_seen")), tag)
+        merge_into(latest, seen, lambda rows: latest_reports(rows, F.sum("n_seen").alias("n_seen")), tag, "product")
 
     return catch_up(work, "trade_records", apply, latest, files_per_batch)
 
@@ -39,7 +39,8 @@ def stream_mirror_flows(
     filings, flows = Table(spark, work.path("pair_filings"), PAIR_KEY), Table(spark, work.path("live_flows"), FLOW_KEY)
 
     def apply(records: DataFrame, tag: str) -> None:
-        merge_into(filings, mirror.pair_filings(mirror.drop_world(studied_reports(records))), mirror.merge_filings, tag)
+        filed = mirror.pair_filings(mirror.drop_world(studied_reports(records)))
+        merge_into(filings, filed, mirror.merge_filings, tag, "product")
         touched = mirror.reconcile_mirror_flows(mirror.filed_values(written_by(filings, tag)))
         flows.upsert(touched, tag, delete=F.col("value").isNull())
 

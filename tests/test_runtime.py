@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from flowgravity import runtime
 from flowgravity.runtime import broadcast_if_small, checkpoint, collect_bounded, concurrently, new_shared_folder
 from tests.support import rows
 
@@ -37,6 +38,16 @@ def test_only_small_tables_are_marked_for_broadcast(spark):
     assert broadcast_if_small(table, max_rows=3) is not table
 
 
+@pytest.mark.parametrize("pushed", [1, 500])
+def test_looking_up_keys_gives_the_same_rows_with_and_without_pruning(spark, monkeypatch, capsys, pushed):
+    monkeypatch.setattr(runtime, "MAX_PUSHED_VALUES", pushed)
+    stored = checkpoint(spark.range(100).selectExpr("string(id div 10) AS product", "id", "-id AS value"))
+    found = runtime.having_key(stored, spark.createDataFrame([("1", 12), ("7", 3)], ["product", "id"]), "product")
+    found.explain("formatted")
+    assert ("In(product" in capsys.readouterr().out) == (pushed > 1)
+    assert rows(found) == [("1", 12, -12)]
+
+
 def test_an_overlong_list_is_an_error_and_never_cut(spark):
     assert len(collect_bounded(spark.range(3), 3, "things")) == 3
     with pytest.raises(ValueError, match="more than 2 things"):

@@ -8,13 +8,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from flowgravity.operators.reports import answer_reports
 from flowgravity.plans import downloads
 from flowgravity.sources.chunks import append_response_chunks
 from flowgravity.sources.inputs import read_source
-from flowgravity.sources.responses import decode_responses
+from flowgravity.sources.responses import decode_responses, read_csv_answers
 from flowgravity.sources.schemas import SOURCES
 from flowgravity.sources.tables import Table
-from tests.small_world import json_body, response
+from tests.small_world import CSV_HEADER, json_body, response
 from tests.support import land, rows
 
 NESTED = ("world_chunks", "csv")
@@ -73,6 +74,14 @@ def test_csv_records_keep_their_line_numbers_and_bad_lines_are_set_aside(spark,
     assert rows(set_aside.select("response_id", "record_no")) == [(30, 2), (30, 4), (30, 6)]
 
 
+def test_saved_csv_answers_become_reports(spark, tmp_path):
+    lines = [CSV_HEADER, '2001,Export,NA,ALB,"Alba, the",TOTAL,"All ""goods""",12', "2001,Export,NA,BOR,Bo"]
+    (tmp_path / "answer.csv").write_bytes("\r\n".join(lines).encode())
+    records = read_csv_answers(spark, str(tmp_path))
+    assert rows(records.select("file_name", "cmd_desc")) == [("answer.csv", 'All "goods"')]
+    assert rows(answer_reports(records).drop("fetched_at")) == [(2001, "total", "export", "NA", "ALB", 12.0, False)]
+
+
 def test_unreadable_code_pages_are_reported(spark, awkward_dir, tmp_path):
     downloads.code_list_entries(spark, awkward_dir, str(tmp_path))
     assert rows(Table(spark, str(tmp_path / "unreadable_pages")).read().select("page_id")) == [(1,), (2,)]
