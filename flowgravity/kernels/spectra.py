@@ -46,18 +46,24 @@ def _without(matrix: np.ndarray, node: int) -> np.ndarray:
     return matrix[np.ix_(kept, kept)]
 
 
+def _restrict(matrix: np.ndarray, omit: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The matrix of the ``kept`` nodes, the different omissions within it, and which of them each of ``omit`` is."""
+    renumbered = np.where(kept[omit] & (omit != NO_NODE), kept.cumsum()[omit] - 1, NO_NODE)
+    return matrix[np.ix_(kept, kept)], *np.unique(renumbered, return_inverse=True)
+
+
 def rightmost_eigenvalues(matrix: np.ndarray, omit: np.ndarray, tolerance: float = EXACT) -> np.ndarray:
     """Per omitted node, the largest real part among the remaining eigenvalues; NaN if no node remains."""
     if len(matrix) < 2:
         return np.full(len(omit), np.nan)
-    values, _ = _iterate(matrix, omit, tolerance)
-    # A node that lacks inward or outward links adds only the eigenvalue 0, with or without the others.
-    core = np.flatnonzero(matrix.any(axis=0) & matrix.any(axis=1))
+    # A node that lacks inward or outward links only adds the eigenvalue 0. For a narrow product, most do.
+    linked = matrix.any(axis=0) & matrix.any(axis=1)
+    core, core_omit, which = _restrict(matrix, omit, linked)
+    values, _ = _iterate(core, core_omit, tolerance)
     for place in np.flatnonzero(np.isnan(values)):
-        rest = core[core != omit[place]]
-        floor = 0.0 if len(rest) < len(matrix) - 1 else -np.inf
-        values[place] = np.linalg.eigvals(matrix[np.ix_(rest, rest)]).real.max(initial=floor)
-    return values
+        values[place] = np.linalg.eigvals(_without(core, core_omit[place])).real.max(initial=-np.inf)
+    zero_remains = (~linked).sum() > ~linked[omit]
+    return np.where(zero_remains, np.maximum(values[which], 0.0), values[which])
 
 
 def _dense_vector(matrix: np.ndarray) -> np.ndarray:
@@ -73,26 +79,37 @@ def _dense_vector(matrix: np.ndarray) -> np.ndarray:
     return np.full(len(matrix), np.nan) if repeated or radius < NEGLIGIBLE else vectors[:, lead]
 
 
+def _unit_vectors(matrix: np.ndarray, omit: np.ndarray) -> np.ndarray:
+    """Per omitted node, a leading eigenvector of length 1 with 0 at that node, in any phase."""
+    # Two different starts reach the same vector only if the eigenvalue is simple.
+    values, both = _iterate(matrix, np.tile(omit, 2), EXACT)
+    first, second = np.split(both, 2)
+    apart = np.minimum(np.linalg.norm(first - second, axis=1), np.linalg.norm(first + second, axis=1))
+    vectors = first.astype(complex)
+    for place in np.flatnonzero(~((values >= NEGLIGIBLE).reshape(2, -1).all(axis=0) & (apart < NEGLIGIBLE))):
+        kept = np.arange(len(matrix)) != omit[place]
+        vectors[place] = _dense_vector(matrix * np.outer(kept, kept))
+    return vectors
+
+
 def leading_eigenvectors(matrix: np.ndarray, omit: np.ndarray) -> np.ndarray:
     """Per omitted node a row: the real part of the unit leading vector, turned so its largest entry is positive.
 
     The omitted node's own entry is NaN, and so is the whole row if the eigenvalue is zero or repeated.
     """
-    # Two different starts reach the same vector only if the eigenvalue is simple.
-    values, both = _iterate(matrix, np.tile(omit, 2), EXACT)
-    first, second = np.split(both, 2)
-    apart = np.minimum(np.abs(first - second).max(axis=1), np.abs(first + second).max(axis=1))
-    unsure = ~((values >= NEGLIGIBLE).reshape(2, -1).all(axis=0) & (apart < NEGLIGIBLE))
-
-    kept = np.arange(len(matrix)) != omit[:, None]
-    vectors = np.where(kept, first, 0).astype(complex)
-    for place in np.flatnonzero(unsure):
-        vectors[place, kept[place]] = _dense_vector(_without(matrix, omit[place]))
+    # The entry of a node without outward links is 0 in every eigenvector that counts.
+    exporting = matrix.any(axis=1)
+    if not exporting.any():
+        return np.full((len(omit), len(matrix)), np.nan)
+    core, core_omit, which = _restrict(matrix, omit, exporting)
+    vectors = np.zeros((len(omit), len(matrix)), dtype=complex)
+    vectors[:, exporting] = _unit_vectors(core, core_omit)[which]
 
     sizes = np.abs(vectors)
     pivot = vectors[np.arange(len(omit)), np.argmax(sizes >= sizes.max(axis=1, keepdims=True) * (1 - TIE), axis=1)]
     turned = (vectors * np.exp(-1j * np.angle(pivot))[:, None]).real
-    return np.where(kept, np.where(np.abs(turned) < NEGLIGIBLE, 0.0, turned), np.nan)
+    defined = (np.arange(len(matrix)) != omit[:, None]) & ~np.isnan(sizes).any(axis=1, keepdims=True)
+    return np.where(defined, np.where(np.abs(turned) < NEGLIGIBLE, 0.0, turned), np.nan)
 
 
 def reachability(links: np.ndarray) -> np.ndarray:

@@ -18,6 +18,7 @@ from flowgravity.operators.newton import ASCENT_COLUMNS, ROWS_PER_TASK, ascend,
 from flowgravity.operators.panel import Panel
 from flowgravity.operators.ppml import is_usable
 from flowgravity.runtime import broadcast_if_small
+from flowgravity.settings import FLOW_KEY
 
 _BY = ["product"]
 _FIT_COLUMNS = "product string, n_obs bigint, estimates array<double>"
@@ -35,9 +36,8 @@ def fit_fixed_effects(
     The effects are absorbed, not estimated as dummies. Exporter-years and importer-years without trade are
     left out, and a term that the effects or earlier terms explain has a null estimate.
     """
-    ends = (panel.node_no("geo_from").alias("origin"), panel.node_no("geo_to").alias("destination"))
     fits = route_by_size(
-        frame.where(is_usable(terms)).select("product", "year", *ends, "value", *terms),
+        panel.numbered(frame.where(is_usable(terms)).select(*FLOW_KEY, "value", *terms)),
         _BY,
         lambda rows: _fit_in_tasks(rows, terms),
         lambda rows: _fit_year_by_year(rows, terms),

@@ -60,7 +60,8 @@ def _at_both_ends(rows: DataFrame, panel: Panel, covariate: DataFrame, figure: s
 
 
 def _for_the_pair(rows: DataFrame, panel: Panel, covariate: DataFrame) -> DataFrame:
-    by_nodes = panel.numbered(covariate).where("least(origin, destination) >= 0")
+    ends = {"origin": panel.node_no("geo_from"), "destination": panel.node_no("geo_to")}
+    by_nodes = covariate.withColumns(ends).drop("geo_from", "geo_to").where("least(origin, destination) >= 0")
     return rows.join(by_nodes, [key for key in ("year", "origin", "destination") if key in by_nodes.columns], "left")
 
 

@@ -87,9 +87,12 @@ class Panel:
         return F.get(literal_array(self.countries), node_no)
 
     def numbered(self, pairs: DataFrame) -> DataFrame:
-        """A table of country pairs with node numbers, ``origin`` and ``destination``, in place of its codes."""
-        ends = {"origin": self.node_no("geo_from"), "destination": self.node_no("geo_to")}
-        return pairs.withColumns(ends).drop("geo_from", "geo_to")
+        """A large table of the panel's country pairs with node numbers, ``origin`` and ``destination``, for codes."""
+        axis = pairs.sparkSession.tvf.posexplode(literal_array(self.countries)).selectExpr("smallint(pos)", "col")
+        for number, code in (("origin", "geo_from"), ("destination", "geo_to")):
+            # The axis has at most MAX_COUNTRIES rows.
+            pairs = pairs.join(F.broadcast(axis.toDF(number, code)), code).drop(code)
+        return pairs
 
     def codes(self) -> list[Column]:
         """``geo_from`` and ``geo_to`` of a numbered table."""
