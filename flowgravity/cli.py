@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from flowgravity.jobs import all_jobs
 from flowgravity.session import build_session
 from flowgravity.sources.inputs import FORMATS
+from flowgravity.streaming.sinks import CATCH_UP, Pace
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -20,8 +21,12 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the inputs")
-        if "out_dir" in inspect.signature(job).parameters:
+        accepted = inspect.signature(job).parameters
+        if "out_dir" in accepted:
             command.add_argument("--out-dir", help="the folder of the stored tables, which jobs share")
+        if "pace" in accepted:
+            about_pace = "keep running, and look for new files at this interval, such as '1 minute'"
+            command.add_argument("--every", dest="pace", metavar="TIME", type=Pace, default=CATCH_UP, help=about_pace)
         command.add_argument("--save", metavar="DIR", help="write the result to this new folder instead of showing it")
         command.add_argument("--format", choices=FORMATS, default="parquet", help="the format for --save")
         command.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
@@ -32,7 +37,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and show or save its result."""
     args = build_parser().parse_args(argv)
-    options = {"out_dir": args.out_dir} if "out_dir" in args else {}
+    options = {name: value for name, value in vars(args).items() if name in ("out_dir", "pace")}
     result = args.job(build_session(args.master), args.data_dir, **options)
     if args.save:
         result.write.format(args.format).options(header=True, escape='"').save(args.save)

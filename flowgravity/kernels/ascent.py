@@ -22,6 +22,7 @@ MAX_ITERATIONS = 25
 TINY = 1e-300
 
 _SETTLED_STEP = 1e-9
+_DRIFTING_STEP = 1e-3
 _FIRST_STRIDE = 1.5
 _MAX_HALVINGS = 60
 
@@ -150,6 +151,12 @@ class Ascent:
         settled = self.converged and np.abs(step).max(initial=0.0) < _SETTLED_STEP
         self.finished = bool(settled or self.iterations >= MAX_ITERATIONS)
 
+    def outcome(self) -> str:
+        """How a finished ascent ended. Coefficients that keep moving at a steady deviance have no finite best."""
+        if not self.converged:
+            return "not_converged"
+        return "no_finite_maximum" if self._length(self.trial - self.point) > _DRIFTING_STEP else "converged"
+
     def estimates(self) -> np.ndarray:
         """The best coefficient of each term; NaN for a dependent one."""
         return np.where(self.basis.any(axis=1), self.basis @ self.point, np.nan)

@@ -25,8 +25,7 @@ def describe(ascent: Ascent, n_obs: int, average: float, null_deviance: float) -
     """The row of the fit table for a finished ascent."""
     n_all, n_terms = ascent.basis.shape
     reason = obstacle(n_obs, n_terms, average)
-    status = reason or ("converged" if ascent.converged else "not_converged")
-    row = {"n_obs": n_obs, "n_terms": n_terms, "fittable": reason is None, "status": status}
+    row = {"n_obs": n_obs, "n_terms": n_terms, "fittable": reason is None, "status": reason or ascent.outcome()}
     row |= {"n_rounds": ascent.iterations, "converged": ascent.converged}
     if ascent.root is None:
         return row | {"deviance": None, "null_deviance": None}

@@ -49,7 +49,7 @@ class Panel:
     def from_flows(cls, flows: DataFrame, years: Sequence[int] = YEARS) -> Panel:
         """The panel over every product and country that reconciled flows name, even in rows without a value.
 
-        The flows are read more than once, so they should come from a stored table.
+        There is one row per flow. They are read more than once, so they should come from a stored table.
         """
         networks = for_each(flows.select("product").distinct(), "year", years, "int").select(*NETWORK_KEY)
         ends = _count_countries(flows.selectExpr("stack(2, geo_from, geo_to) AS geo"))

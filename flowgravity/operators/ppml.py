@@ -37,9 +37,8 @@ Models = Mapping[str, Sequence[str]]
 
 def is_usable(regressors: Sequence[str]) -> Column:
     """Whether a row can enter a model: its value is not negative, and it and every regressor are finite."""
-    total = F.expr(" + ".join(f"double({quoted(name)})" for name in ("value", *regressors)))
-    # The default hides the condition from constraint inference, which would test every term again for null.
-    return (F.col("value") >= 0) & (F.abs(F.coalesce(total, F.lit(np.inf))) < np.inf)
+    finite = (f"abs(double({quoted(name)})) < double('inf')" for name in ("value", *regressors))
+    return F.expr(" AND ".join(["value >= 0", *finite]))
 
 
 def fit_ppml(

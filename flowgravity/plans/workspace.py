@@ -40,7 +40,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
         self.spark, self.data_dir = spark, data_dir
-        self._out_dir = out_dir.rstrip("/") if out_dir else None
+        self._out_dir = str(out_dir).rstrip("/") if out_dir else None
         self._locks: dict[str, threading.Lock] = {}
 
     def path(self, name: str) -> str:

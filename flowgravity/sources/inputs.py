@@ -17,7 +17,7 @@ MAX_SHEET_COLUMNS = 16_384
 def locate(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     """The path and the format of an input."""
     for fmt in FORMATS:
-        location = f"{data_dir.rstrip('/')}/{name}.{fmt}"
+        location = f"{str(data_dir).rstrip('/')}/{name}.{fmt}"
         file_system, path = hadoop_path(spark, location)
         if file_system.exists(path):
             return location, fmt

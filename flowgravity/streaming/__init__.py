@@ -1,7 +1,9 @@
 """Structured Streaming jobs over the files that land in the input folder.
 
-Each job takes what has landed since its last run, updates its tables in ``out_dir`` and returns them; schedule
-it as often as needed. Rows may come months late and none may be dropped, so no watermark could ever release
-state. The state is therefore kept in the output tables and not in executor memory, and every batch is
-aggregated in the tasks that read it before anything is shuffled.
+Each job takes what has landed since its last run, updates its tables in ``out_dir`` and returns them. Given a
+``Pace`` with an interval, it keeps doing so until its query is stopped.
+
+Rows may come months late and none may be dropped, so no watermark could ever release state. The state is
+therefore kept in the output tables and not in executor memory, and every batch is aggregated in the tasks that
+read it before anything is shuffled.
 """

@@ -10,11 +10,11 @@ from flowgravity.operators.reports import archive_reports, drop_incomplete, late
 from flowgravity.plans.workspace import Workspace
 from flowgravity.settings import FLOW_KEY, PAIR_KEY, REPORT_KEY
 from flowgravity.sources.tables import Table
-from flowgravity.streaming.sinks import catch_up, merge_into, written_by
+from flowgravity.streaming.sinks import CATCH_UP, Pace, follow, merge_into, written_by
 
 
 def stream_latest_reports(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the winning value of every report, and how often the report was seen, in ``latest_reports``."""
     work = Workspace(spark, data_dir, out_dir)
@@ -24,11 +24,11 @@ def stream_latest_reports(
         seen = latest_reports(drop_incomplete(archive_reports(records)), F.count("*").alias("n_seen"))
         merge_into(latest, seen, lambda rows: latest_reports(rows, F.sum("n_seen").alias("n_seen")), tag, "product")
 
-    return catch_up(work, "trade_records", apply, latest, files_per_batch)
+    return follow(work, "trade_records", apply, latest, pace)
 
 
 def stream_mirror_flows(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the reconciled flows between countries in ``live_flows``, however far apart the two sides arrive.
 
@@ -44,4 +44,4 @@ def stream_mirror_flows(
         touched = mirror.reconcile_mirror_flows(mirror.filed_values(written_by(filings, tag)))
         flows.upsert(touched, tag, delete=F.col("value").isNull())
 
-    return catch_up(work, "trade_records", apply, flows, files_per_batch)
+    return follow(work, "trade_records", apply, flows, pace)

@@ -43,7 +43,10 @@ def land(folder: Path | str, name: str, rows: Sequence[Mapping]) -> None:
     schema = pa.schema({column: _TYPES.get(kind, _PAYLOAD) for column, kind in kinds.items()})
     target = Path(folder) / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), target / f"part-{len(list(target.iterdir())):03d}.parquet")
+    file = f"part-{len(list(target.iterdir())):03d}.parquet"
+    # A running stream must not see the file before it is whole.
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), target / f".{file}")
+    (target / f".{file}").rename(target / file)
 
 
 def write_sources(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:

@@ -112,6 +112,7 @@ def test_a_flag_that_separates_the_zeros_does_not_break_the_fit(groups):
     separated = groups.where("product = 'regular'").withColumn("value", groups.value * groups.opposite)
     (row,) = fit(separated).collect()
     assert row.n_rounds <= 25
+    assert row.status == "no_finite_maximum"
     assert row.estimates[3] < -15
 
 
