@@ -13,7 +13,7 @@ from flowgravity.functions.statistics import two_sided_p_value, unit_deviance
 from flowgravity.functions.text import joined_in_order
 from flowgravity.operators.commodities import label_product_numbers, label_products
 from flowgravity.operators.gravity import Specification
-from flowgravity.operators.ppml import INTERCEPT, is_usable
+from flowgravity.operators.ppml import INTERCEPT, usable_rows
 from flowgravity.settings import AGREEMENTS, FLOW_KEY, NETWORK_KEY
 
 # Beyond this leverage a row decides its own fit, and figures that divide by 1 - leverage are only noise.
@@ -60,7 +60,7 @@ def pair_clustered_errors(frame: DataFrame, fits: DataFrame, model: Specificatio
     ``inflation`` says by how much they are too small. Scores are summed per pair, and then squared per term.
     """
     gap = F.col("gap")
-    rows = frame.where(is_usable(model.regressors)).join(_coefficient_columns(fits, model), model.by)
+    rows = usable_rows(frame, model.regressors).join(_coefficient_columns(fits, model), model.by)
     clusters = (
         rows.withColumn("gap", F.col("value") - F.exp(_linear_index(model)))
         .groupBy(*model.by, *pair_key("geo_from", "geo_to"))
@@ -96,7 +96,7 @@ def compare_coefficients(coefficients: DataFrame, labels: DataFrame, level: floa
 
 def predict(frame: DataFrame, fits: DataFrame, model: Specification) -> DataFrame:
     """The fitted mean of every usable row as ``predicted``; null where its group has no fit."""
-    rows = frame.where(is_usable(model.regressors)).join(_coefficient_columns(fits, model), model.by, "left")
+    rows = usable_rows(frame, model.regressors).join(_coefficient_columns(fits, model), model.by, "left")
     return rows.select(*FLOW_KEY, "value", F.exp(_linear_index(model)).alias("predicted"))
 
 
@@ -192,7 +192,7 @@ def regressor_profiles(frame: DataFrame, model: Specification) -> DataFrame:
         return F.struct(*labels, F.min(term).alias("low"), F.max(term).alias("high"), typical.alias("typical"))
 
     profiles = F.array(*(profile(place, name) for place, name in enumerate(model.regressors, start=1)))
-    return frame.where(is_usable(model.regressors)).groupBy(*model.by).agg(profiles.alias("profiles"))
+    return usable_rows(frame, model.regressors).groupBy(*model.by).agg(profiles.alias("profiles"))
 
 
 def sweep_regressors(

@@ -16,7 +16,7 @@ from flowgravity.kernels import batches, effects
 from flowgravity.kernels.ascent import Ascent
 from flowgravity.operators.newton import ASCENT_COLUMNS, ROWS_PER_TASK, ascend, map_groups, route_by_size
 from flowgravity.operators.panel import Panel
-from flowgravity.operators.ppml import is_usable
+from flowgravity.operators.ppml import usable_rows
 from flowgravity.runtime import broadcast_if_small
 from flowgravity.settings import FLOW_KEY
 
@@ -37,7 +37,7 @@ def fit_fixed_effects(
     left out, and a term that the effects or earlier terms explain has a null estimate.
     """
     fits = route_by_size(
-        panel.numbered(frame.where(is_usable(terms)).select(*FLOW_KEY, "value", *terms)),
+        panel.numbered(usable_rows(frame, terms).select(*FLOW_KEY, "value", *terms)),
         _BY,
         lambda rows: _fit_in_tasks(rows, terms),
         lambda rows: _fit_year_by_year(rows, terms),

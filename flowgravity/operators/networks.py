@@ -21,11 +21,13 @@ from pyspark.sql.types import StructType
 from flowgravity.functions.names import columns_of
 from flowgravity.kernels import batches, spectra
 from flowgravity.operators.panel import Panel
-from flowgravity.operators.reshape import for_each, nest_groups
-from flowgravity.settings import NETWORK_KEY
+from flowgravity.operators.reshape import for_each, nest_groups, number_large_groups
+from flowgravity.runtime import checkpoint
+from flowgravity.settings import NETWORK_KEY, YEARS
 
 # Where there are more countries than this, each network is solved by several tasks.
 COUNTRIES_PER_TASK = 256
+SORTED_ROWS_PER_TASK = 2_000_000
 SCREENING_TOLERANCE = 1e-4
 # Scores are compared at this many decimals, so that rounding noise does not decide a ranking.
 RANKED_DECIMALS = 6
@@ -214,6 +216,11 @@ def supplier_centrality(panel: Panel, pooled: bool = True) -> DataFrame:
     return map_networks(panel, solve, {"geo": COUNTRY, "ei_full": "double"}, pooled, countries_per_task=None)
 
 
+def _product_fits_a_task(panel: Panel) -> bool:
+    """Whether one task can sort a row for every year and pair. All products have equally many."""
+    return len(YEARS) * len(panel.countries) ** 2 <= SORTED_ROWS_PER_TASK
+
+
 def leave_one_out_centrality(panel: Panel, pooled: bool = True) -> DataFrame:
     """Every country's centrality in the whole network and without each other country, and how it moves."""
 
@@ -222,8 +229,10 @@ def leave_one_out_centrality(panel: Panel, pooled: bool = True) -> DataFrame:
         return {"geo_omit": nodes, "whole": np.tile(vectors[-1], (len(nodes), 1)), "reduced": vectors[:-1]}
 
     columns = {"geo_omit": COUNTRY, "whole": "array<double>", "reduced": "array<double>"}
-    # Shuffled while they are still vectors, the entries need no second shuffle to be ranked within a product.
-    vectors = map_networks(panel, solve, columns, pooled).repartition(panel.partitions, "product")
+    vectors = map_networks(panel, solve, columns, pooled)
+    if _product_fits_a_task(panel):
+        # Shuffled while they are still vectors, the entries need no second shuffle to be ranked within a product.
+        vectors = vectors.repartition(panel.partitions, "product")
     entries = vectors.select("*", F.posexplode("reduced").alias("node", "entry"))
     whole, reduced = F.get("whole", "node"), F.col("entry")
     shifts = entries.select(
@@ -238,10 +247,12 @@ def leave_one_out_centrality(panel: Panel, pooled: bool = True) -> DataFrame:
     return shifts.where(F.col("geo") != F.col("geo_omit"))
 
 
-def rank_centrality_shift(shifts: DataFrame) -> DataFrame:
-    """Add ``place``, by descending relative shift within each product. All products have equally many rows."""
-    largest_first = Window.partitionBy("product").orderBy(F.desc_nulls_last("rel_ei_diff"), "year", "geo_omit", "geo")
-    return shifts.withColumn("place", F.row_number().over(largest_first).cast("long"))
+def rank_centrality_shift(panel: Panel) -> DataFrame:
+    """``leave_one_out_centrality`` with ``place``, by descending relative shift within each product."""
+    shifts, order = leave_one_out_centrality(panel), [F.desc_nulls_last("rel_ei_diff"), "year", "geo_omit", "geo"]
+    if not _product_fits_a_task(panel):
+        return number_large_groups(checkpoint(shifts), ["product"], order, panel.partitions)
+    return shifts.withColumn("place", F.row_number().over(Window.partitionBy("product").orderBy(*order)).cast("long"))
 
 
 def centrality_spillovers(panel: Panel, pooled: bool = False) -> DataFrame:

@@ -38,7 +38,7 @@ def _count_countries(codes: DataFrame) -> dict[str, int]:
 
 @dataclass(frozen=True)
 class Panel:
-    """The non-zero cells of a panel, with the axes that give it its zeros. ``size`` is about its stored rows."""
+    """The non-zero cells of a panel, with the axes that give it its zeros. ``size`` is about all its cells."""
 
     flows: DataFrame
     networks: DataFrame
@@ -52,8 +52,9 @@ class Panel:
         There is one row per flow. They are read more than once, so they should come from a stored table.
         """
         networks = for_each(flows.select("product").distinct(), "year", years, "int").select(*NETWORK_KEY)
-        ends = _count_countries(flows.selectExpr("stack(2, geo_from, geo_to) AS geo"))
-        return cls(non_zero_cells(flows, years), networks, tuple(ends), sum(ends.values()) // 2)
+        products = _count_countries(flows.selectExpr("product", "stack(2, geo_from, geo_to) AS geo").distinct())
+        size = max(products.values(), default=0) * len(years) * len(products) ** 2
+        return cls(non_zero_cells(flows, years), networks, tuple(products), size)
 
     @classmethod
     def from_cells(cls, cells: DataFrame) -> Panel:

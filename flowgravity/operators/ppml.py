@@ -35,10 +35,18 @@ _SCORE_COLUMNS = "fitted_log double, leverage double, deviance double, dispersio
 Models = Mapping[str, Sequence[str]]
 
 
-def is_usable(regressors: Sequence[str]) -> Column:
-    """Whether a row can enter a model: its value is not negative, and it and every regressor are finite."""
-    finite = (f"abs(double({quoted(name)})) < double('inf')" for name in ("value", *regressors))
-    return F.expr(" AND ".join(["value >= 0", *finite]))
+def _is_usable(frame: DataFrame, regressors: Sequence[str]) -> Column:
+    floating = {name for name, kind in frame.dtypes if kind in ("float", "double")}
+    present = (
+        f"abs({quoted(name)}) < double('inf')" if name in floating else f"{quoted(name)} IS NOT NULL"
+        for name in ("value", *regressors)
+    )
+    return F.expr(" AND ".join(["value >= 0", *present]))
+
+
+def usable_rows(frame: DataFrame, regressors: Sequence[str]) -> DataFrame:
+    """The rows that can enter a model: their value is not negative, and it and every regressor are finite."""
+    return frame.where(_is_usable(frame, regressors))
 
 
 def fit_ppml(
@@ -76,7 +84,7 @@ def score_ppml(frame: DataFrame, fits: DataFrame, key: Sequence[str], regressors
     def score_slice(table: pa.Table, fit: pa.Table) -> pa.Table:
         return scored(table, fit.to_pylist()[0] if len(fit) else {})
 
-    slices = frame.where(is_usable(regressors)).groupBy(*key)
+    slices = usable_rows(frame, regressors).groupBy(*key)
     return slices.cogroup(fits.drop("covariance").groupBy(*key)).applyInArrow(score_slice, schema)
 
 
@@ -101,7 +109,7 @@ def fit_and_score(
     def whole_groups(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*by).applyInArrow(in_task, schema)
 
-    return route_by_size(frame.where(is_usable(regressors)), by, whole_groups, across_tasks, group_bound, rows_per_task)
+    return route_by_size(usable_rows(frame, regressors), by, whole_groups, across_tasks, group_bound, rows_per_task)
 
 
 def _scorer(frame: DataFrame, regressors: Sequence[str]) -> tuple[StructType, Callable[[pa.Table, Mapping], pa.Table]]:
@@ -140,7 +148,7 @@ def _packed_sums(terms: Sequence[Column], weight: Column, gap: Column, deviance:
 
 
 def _fit_across_tasks(rows: DataFrame, by: Sequence[str], name: str, regressors: Sequence[str]) -> DataFrame:
-    usable, value, zero, one = is_usable(regressors), F.col("value"), F.lit(0.0), F.lit(1.0)
+    usable, value, zero, one = _is_usable(rows, regressors), F.col("value"), F.lit(0.0), F.lit(1.0)
 
     def beside(groups: DataFrame) -> DataFrame:
         return rows.where(usable).join(broadcast_if_small(groups), list(by))

@@ -1,4 +1,4 @@
-"""General reshaping: tidy names, wide sheets to long tables, nesting, batching and pairing."""
+"""General reshaping: wide sheets to long tables, nesting, numbering, batching and pairing."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flowgravity.functions.literals import literal_array
 from flowgravity.functions.names import quoted
 from flowgravity.functions.text import joined_in_order
+from flowgravity.runtime import checkpoint
 
 # The number of tasks among which the pairs of one group can be shared.
 PAIR_TILES = 8
@@ -54,6 +55,18 @@ def nest_groups(df: DataFrame, by: Sequence[str], name: str = "rows") -> DataFra
     return df.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct(*others))).alias(name))
 
 
+def number_large_groups(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], partitions: int) -> DataFrame:
+    """Add ``place``, from 1 within each group, without any task sorting a whole group.
+
+    The rows are cut into ranges of the order. Each range is numbered alone and shifted by the rows before it.
+    """
+    ranges = checkpoint(df.repartitionByRange(partitions, *by, *order).withColumn("range", F.spark_partition_id()))
+    before = F.sum("count").over(Window.partitionBy(*by).orderBy("range")) - F.col("count")
+    offsets = ranges.groupBy(*by, "range").count().select(*by, "range", before.alias("before"))
+    place = F.col("before") + F.row_number().over(Window.partitionBy(*by, "range").orderBy(*order))
+    return ranges.join(offsets, [*by, "range"]).select(*df.columns, place.alias("place"))
+
+
 def assign_batches(df: DataFrame, order: str, size: int, by: Sequence[str] = ()) -> DataFrame:
     """Add ``batch_no``, from 0, which cuts each group into runs of ``size`` rows."""
     place = F.row_number().over(Window.partitionBy(*by).orderBy(order))

@@ -53,7 +53,7 @@ def _importance(work: Workspace, panel: Panel) -> DataFrame:
 def _from_sources(
     work: Workspace, terms: Collection[str], directed: bool = False, product: str | None = None
 ) -> tuple[DataFrame, Panel]:
-    """The gravity panel without stored stages, and with only the covariates that ``terms`` come from."""
+    """The gravity panel with only the covariates that ``terms`` come from, storing nothing on the way."""
     wanted = {name: stage for name, (stage, own) in _COVARIATES.items() if own.intersection(terms)}
     reconcile = partial(current_panel, work) if product is None else partial(product_panel, work, product)
     panel, *lookups = concurrently(work.spark, reconcile, *(partial(lookup, work, stage) for stage in wanted.values()))
@@ -199,8 +199,13 @@ def gravity_holdout_forecast(spark: SparkSession, data_dir: str, out_dir: str |
     """Predict the last three years from a pooled full model of the earlier ones, stored as ``holdout_fits``."""
     work = Workspace(spark, data_dir, out_dir)
     frame, held_out = _frame(work, [FULL_POOLED]), F.col("year") >= YEARS[-HOLDOUT_YEARS]
-    fits = work.store("holdout_fits", frame._replace(rows=frame.rows.where(~held_out)).fit(FULL_POOLED))
-    return diagnostics.predict(frame.rows.where(held_out), fits, FULL_POOLED)
+    fits, later = concurrently(
+        spark,
+        lambda: work.store("holdout_fits", frame._replace(rows=frame.rows.where(~held_out)).fit(FULL_POOLED)),
+        # Joining the covariates and scoring in one stage would generate more code than the JVM compiles.
+        lambda: checkpoint(frame.rows.where(held_out)),
+    )
+    return diagnostics.predict(later, fits, FULL_POOLED)
 
 
 def gravity_forecast_accuracy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -211,7 +216,8 @@ def gravity_forecast_accuracy(spark: SparkSession, data_dir: str, out_dir: str |
 def gravity_clustered_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Which effects of the pooled full model remain significant once errors are clustered by country pair."""
     frame = _frame(Workspace(spark, data_dir, out_dir), [FULL_POOLED])
-    return diagnostics.pair_clustered_errors(frame.rows, checkpoint(frame.fit(FULL_POOLED)), FULL_POOLED)
+    with cached(frame.rows) as rows:
+        return checkpoint(diagnostics.pair_clustered_errors(rows, checkpoint(frame.fit(FULL_POOLED)), FULL_POOLED))
 
 
 def gravity_fixed_effects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -66,7 +66,7 @@ def eigenvector_centrality(spark: SparkSession, data_dir: str, out_dir: str | No
 def centrality_shift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """From the stored panel, how each country's centrality moves without each other one, ranked per product."""
     panel = Panel.from_cells(Workspace(spark, data_dir, out_dir).load(FLOW_PANEL))
-    return networks.rank_centrality_shift(networks.leave_one_out_centrality(panel))
+    return networks.rank_centrality_shift(panel)
 
 
 def removal_spillovers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowgravity import __version__, settings
 from flowgravity.runtime import concurrently, new_shared_folder
 from flowgravity.sources.inputs import read_source, source_state
 from flowgravity.sources.tables import Table
@@ -34,8 +35,8 @@ def digest(states: Iterable[str]) -> str:
 class Workspace:
     """An input folder and an output folder.
 
-    A stored stage is tagged with the state of the inputs that it was built from. It is reused for as long
-    as they stay the same, which is how a stopped run resumes and how jobs share their work.
+    A stored stage is tagged with the inputs, settings and library version that it was built from. It is reused
+    for as long as they stay the same, which is how a stopped run resumes and how jobs share their work.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
@@ -104,7 +105,8 @@ class Workspace:
 
     def _state(self, item: Stage | str) -> str:
         if isinstance(item, str):
-            return source_state(self.spark, self.data_dir, item)
+            scope = {name: value for name, value in vars(settings).items() if name.isupper()}
+            return f"{source_state(self.spark, self.data_dir, item)} {__version__} {scope}"
         return self.table(item).history()[-1].folder
 
     def _lock(self, name: str) -> threading.Lock:

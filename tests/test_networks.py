@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -58,6 +59,14 @@ def test_splitting_a_network_over_tasks_changes_nothing(triangle):
     assert_same(networks.leave_one_out_eigenvalue(triangle, countries_per_task=2), whole)
 
 
+def test_a_product_too_large_for_a_task_gets_the_same_places(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    panel = panel_of(spark, [(*pair, random.integers(0, 9) * (pair[0] != "A")) for pair in permutations("ABCDEFGH", 2)])
+    in_one_task = frame(networks.rank_centrality_shift(panel))
+    monkeypatch.setattr(networks, "SORTED_ROWS_PER_TASK", 10)
+    assert_same(networks.rank_centrality_shift(panel), in_one_task)
+
+
 def test_remaining_links_keep_their_shares(triangle):
     left = networks.leave_one_out_edges(networks.share_of_imports(triangle.flows), ["A"])
     assert rows(left.drop("year", "product", "value")) == [("B", "C", 0.25, "A"), ("C", "B", 0.75, "A")]
