@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowgravity.functions.literals import literal_array
 from flowgravity.functions.numeric import finite, sum_where
 from flowgravity.operators.panel import Panel, dominant_cells, every_cell
 from flowgravity.operators.ppml import fit_and_score, fit_ppml, score_ppml
@@ -65,10 +66,12 @@ def _for_the_pair(rows: DataFrame, panel: Panel, covariate: DataFrame) -> DataFr
     return rows.join(by_nodes, [key for key in ("year", "origin", "destination") if key in by_nodes.columns], "left")
 
 
-def _with_exporter_importance(rows: DataFrame, importance: DataFrame) -> DataFrame:
+def _with_exporter_importance(rows: DataFrame, panel: Panel, importance: DataFrame) -> DataFrame:
     """Scores are joined one network at a time, the way the rows are partitioned, so those stay where they are."""
-    scores = nest_groups(importance.select(*NETWORK_KEY, "geo_omit", "ei"), NETWORK_KEY, "nodes")
-    joined = rows.join(scores.selectExpr(*NETWORK_KEY, "nodes.ei AS scores"), NETWORK_KEY, "left")
+    nested = nest_groups(importance.select(*NETWORK_KEY, "geo_omit", "ei"), NETWORK_KEY, "nodes")
+    aligned = F.when(F.col("nodes.geo_omit") == literal_array(panel.countries), F.col("nodes.ei"))
+    scores = aligned.otherwise(F.raise_error("the importance scores are not for the panel's countries"))
+    joined = rows.join(nested.select(*NETWORK_KEY, scores.alias("scores")), NETWORK_KEY, "left")
     return joined.withColumn("ei", F.get("scores", "origin"))
 
 
@@ -87,7 +90,7 @@ def gravity_panel(
     """
     rows = every_cell(panel).where("origin != destination") if directed else dominant_cells(panel)
     if importance is not None:
-        rows = _with_exporter_importance(rows, importance)
+        rows = _with_exporter_importance(rows, panel, importance)
     if agreements is not None:
         rows = _for_the_pair(rows, panel, agreements).fillna(False, list(AGREEMENTS))
     if gdp is not None:

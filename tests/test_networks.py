@@ -10,9 +10,11 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from flowgravity.kernels import spectra
 from flowgravity.operators import networks
+from flowgravity.operators.gravity import gravity_panel
 from flowgravity.operators.panel import Panel
 from tests import brute_force
 from tests.support import assert_same, frame, rows, start_jobs
@@ -67,6 +69,14 @@ def test_a_product_too_large_for_a_task_gets_the_same_places(spark, monkeypatch)
     assert_same(networks.rank_centrality_shift(panel), in_one_task)
 
 
+def test_scores_are_attached_to_exporters_and_must_cover_the_panel(triangle):
+    scores = networks.leave_one_out_eigenvalue(triangle)
+    attached = gravity_panel(triangle, importance=scores, directed=True)
+    assert dict(rows(attached.select("geo_from", "ei"))) == pytest.approx(dict(rows(scores.select("geo_omit", "ei"))))
+    with pytest.raises(SparkRuntimeException, match="not for the panel's countries"):
+        gravity_panel(triangle, importance=scores.where("geo_omit != 'A'")).collect()
+
+
 def test_remaining_links_keep_their_shares(triangle):
     left = networks.leave_one_out_edges(networks.share_of_imports(triangle.flows), ["A"])
     assert rows(left.drop("year", "product", "value")) == [("B", "C", 0.25, "A"), ("C", "B", 0.75, "A")]
