@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowgravity.llm.batches import in_slices, map_texts, valid_text
-from flowgravity.llm.words import places_within, runs, spell
+from flowgravity.llm.words import distinct, places_within, runs
 from flowgravity.runtime import collect_bounded, evaluated_once
 
 UNDETERMINED = "und"
@@ -52,6 +52,15 @@ def _letter(character: str) -> int:
     return ord(character.lower()[0]) if character.isalpha() else 0
 
 
+def _spell(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The texts as one array of lower-case letters, with 0 for all else and around each text, and their bounds."""
+    points = np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le"), np.uint32)
+    present = np.append(np.arange(128), distinct(points[points >= 128]))
+    symbol_of = np.zeros(present[-1] + 1, np.uint32)
+    symbol_of[present] = [_letter(chr(point)) for point in present.tolist()]
+    return symbol_of.take(points), np.cumsum([0, *(len(text) + 1 for text in texts)])
+
+
 def _features(symbols: np.ndarray, at: np.ndarray) -> Iterator[np.ndarray]:
     """The 1- to 4-grams around the letters ``at``. They take in the edges of a word but never cross them."""
     before = symbols[at - 1]
@@ -66,7 +75,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for lang in batch["lang"].unique():
             for texts in in_slices(batch["text"].filter(pc.equal(batch["lang"], lang))):
-                symbols, _ = spell(texts.to_pylist(), _letter)
+                symbols, _ = _spell(texts.to_pylist())
                 for features in _features(symbols, np.flatnonzero(symbols)):
                     counts[lang.as_py()] += np.bincount(features, minlength=FEATURES)
     for lang, row in counts.items():
@@ -98,8 +107,8 @@ def train_language_model(labelled: DataFrame, *, text_col: str = "text", lang_co
 
 def _word_evidence(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """Every word's log-likelihood by language, less its best one, and the bounds of the texts among the words."""
-    symbols, bounds = spell(texts.to_pylist(), _letter)
-    starts, ends = runs(symbols)
+    symbols, bounds = _spell(texts.to_pylist())
+    starts, ends = runs(symbols != 0)
     pieces = -((starts - ends) // _WORD_LETTERS)
     starts = np.repeat(starts, pieces) + _WORD_LETTERS * places_within(pieces)
     lengths = np.minimum(np.repeat(ends, pieces) - starts, _WORD_LETTERS)

@@ -14,10 +14,6 @@ BLOCK_BREAK = "\n\n"
 _EDGE, _EDGE_TOKENS = " \n \n ", 2
 
 
-def _not_space(character: str) -> int:
-    return 0 if character == " " else 1 + ord(character)
-
-
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions in the order of their suffixes, and their ranks, by prefix doubling (Manber and Myers, 1993).
 
@@ -46,7 +42,7 @@ class TokenStream:
 
     @classmethod
     def of(cls, texts: Sequence[str], length: int) -> TokenStream:
-        tokens, bounds = hash_words([_EDGE + text.replace(BLOCK_BREAK, _EDGE) + _EDGE for text in texts], _not_space)
+        tokens, bounds = hash_words([f"{_EDGE}{text.replace(BLOCK_BREAK, _EDGE)}{_EDGE}".encode() for text in texts])
         return cls(tokens, bounds, hash_windows(tokens, length), length)
 
     def repeats(self, least_pages: float, marks: np.ndarray) -> dict[str, np.ndarray]:

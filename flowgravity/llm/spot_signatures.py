@@ -7,7 +7,8 @@ menus, tables and adverts have few, so the set of signatures describes the prose
 from __future__ import annotations
 
 import math
-import unicodedata
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -40,9 +41,14 @@ FUNCTION_WORDS = tuple(
     """.split()
 )
 
+_WIDE_PUNCTUATION = re.compile(r"[^\x00-\x7f\w]")
+_WITHOUT_PUNCTUATION = bytes(byte if byte >= 128 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
-def _word_character(character: str) -> int:
-    return ord(character.lower()[0]) if unicodedata.category(character)[0] in "LMN" else 0
+
+def _words_of(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """``hash_words`` of the runs of letters and digits, in lower case."""
+    spaced = (text if text.isascii() else _WIDE_PUNCTUATION.sub(" ", text) for text in texts)
+    return hash_words([text.lower().encode().translate(_WITHOUT_PUNCTUATION) for text in spaced])
 
 
 @dataclass(frozen=True)
@@ -56,10 +62,10 @@ class SpotSignatures:
 
     def of_batch(self, texts: pa.Array) -> pa.ListArray:
         """The signatures of each text of an Arrow array without nulls."""
-        words, bounds = hash_words(texts.to_pylist(), _word_character)
+        words, bounds = _words_of(texts.to_pylist())
         owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
-        is_anchor = np.isin(words, hash_words(self.anchors, _word_character)[0])
-        is_common = is_anchor | np.isin(words, hash_words(self.skipped, _word_character)[0])
+        is_anchor = np.isin(words, _words_of(self.anchors)[0])
+        is_common = is_anchor | np.isin(words, _words_of(self.skipped)[0])
         content = np.append(np.flatnonzero(~is_common), len(words))
         content_before = np.cumsum(~is_common)
 

@@ -1,12 +1,8 @@
-"""Splitting many texts into words and hashing them, in whole-array steps.
-
-A *spelling* maps a character to a positive number, equal for characters that count as the same, or to 0 for a
-character that separates words.
-"""
+"""Splitting many texts into words and hashing them, in whole-array steps."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -14,31 +10,22 @@ import pyarrow as pa
 
 from flowgravity.llm.batches import to_lists
 
-Spelling = Callable[[str], int]
-
-_WORDS_AT_ONCE = 16_384
+_ASCII_FOLDED = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the finaliser of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
-def spell(texts: Sequence[str], spelling: Spelling) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of all texts in one array with a 0 around each, and the bounds of the texts in it."""
-    points = np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le"), np.uint32)
-    symbol_of = np.zeros(points.max() + 1, np.uint32)
-    symbol_of[points] = 1
-    present = np.flatnonzero(symbol_of)
-    symbol_of[present] = [spelling(chr(point)) for point in present]
-    return symbol_of[points], np.cumsum([0, *(len(text) + 1 for text in texts)])
+    values = values ^ (values >> 30)
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> 27
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> 31
+    return values
 
 
 def runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and the exclusive ends of the stretches of non-zero values."""
-    edges = np.flatnonzero(np.diff(marks != 0, prepend=False, append=False))
+    """The starts and the exclusive ends of the stretches of true values."""
+    edges = np.flatnonzero(np.diff(marks, prepend=False, append=False))
     return edges[::2], edges[1::2]
 
 
@@ -47,18 +34,25 @@ def places_within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
-def hash_words(texts: Sequence[str], spelling: Spelling) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word of every text, in order, and the bounds of the texts among them."""
-    symbols, bounds = spell(texts, spelling)
-    starts, ends = runs(symbols)
-    hashes = np.empty(len(starts), np.uint64)
-    for first in range(0, len(starts), _WORDS_AT_ONCE):
-        part = slice(first, first + _WORDS_AT_ONCE)
-        lengths = ends[part] - starts[part]
-        stretch = symbols[starts[first] : ends[part][-1]]
-        placed = places_within(lengths).view(np.uint64) << 32 | stretch[stretch != 0]
-        hashes[part] = np.add.reduceat(mix(placed), np.cumsum(lengths) - lengths)
-    return hashes, np.searchsorted(starts, bounds)
+def hash_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every space-separated word of every text, in order, and the bounds of the texts among them.
+
+    A word's hash is the sum of those of its pieces of eight bytes, each salted with the length that is left.
+    """
+    joined = b" ".join([*texts, b" " * 8])
+    starts, ends = runs(np.frombuffer(joined, np.uint8) != ord(" "))
+    eight_from = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
+
+    def hash_pieces(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        own_bytes = eight_from[at] << (8 * np.maximum(8 - left, 0)).view(np.uint64)
+        return mix(own_bytes + left.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+    lengths = ends - starts
+    hashes, long = hash_pieces(starts, lengths), np.flatnonzero(lengths > 8)
+    more = (lengths[long] - 1) // 8
+    owner, skipped = np.repeat(long, more), 8 * places_within(more) + 8
+    np.add.at(hashes, owner, hash_pieces(starts[owner] + skipped, lengths[owner] - skipped))
+    return hashes, np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))
 
 
 def hash_windows(words: np.ndarray, width: int) -> np.ndarray:
@@ -73,13 +67,8 @@ def hash_windows(words: np.ndarray, width: int) -> np.ndarray:
 def distinct(values: np.ndarray) -> np.ndarray:
     """The different values, ascending. On short arrays this is several times faster than ``np.unique``."""
     ordered = np.sort(values)
-    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
-
-
-def _ascii_folded(character: str) -> int:
-    if character in " \t\n\v\f\r":
-        return 0
-    return 1 + ord(character.lower() if character.isascii() else character)
+    is_new = ordered[1:] != ordered[:-1]
+    return ordered if is_new.all() else np.concatenate([ordered[:1], ordered[1:][is_new]])
 
 
 def shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
@@ -88,7 +77,7 @@ def shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
     Words are separated by ASCII white space, and A to Z count as a to z. A text with fewer words has its whole
     sequence as its one shingle, and a text without words has none.
     """
-    words, bounds = hash_words(texts.to_pylist(), _ascii_folded)
+    words, bounds = hash_words([text.translate(_ASCII_FOLDED) for text in texts.cast(pa.large_binary()).to_pylist()])
     windows = hash_windows(words, width)
 
     def shingles(start: int, stop: int) -> np.ndarray:
@@ -96,4 +85,4 @@ def shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
             return hash_windows(words[start:stop], max(stop - start, 1))
         return distinct(windows[start : stop - width + 1])
 
-    return to_lists([shingles(start, stop) for start, stop in pairwise(bounds)], np.int64)
+    return to_lists([shingles(start, stop) for start, stop in pairwise(bounds.tolist())], np.int64)
