@@ -28,21 +28,22 @@ from flowgravity.llm.batches import map_texts, to_lists
 # The split rule of the common 50,000-token vocabularies: contractions, words, numbers, punctuation, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# What a task remembers stays below about 120 MB.
-_REMEMBERED = 300_000
+# What a task remembers stays below about 150 MB.
+_PIECES_REMEMBERED, _PAIRS_REMEMBERED = 500_000, 300_000
 _LONGEST_REMEMBERED = 48
 
 
 class _PieceMemo(dict):
-    """The packed ids of recently seen short pieces."""
+    """The packed ids of short pieces. When it is full the older half stays, since common pieces come early."""
 
     def __init__(self, encode: Callable[[str], bytes]):
         self._encode = encode
 
     def __missing__(self, piece: str) -> bytes:
         packed = self._encode(piece)
-        if len(self) >= _REMEMBERED:
-            self.clear()
+        if len(self) >= _PIECES_REMEMBERED:
+            for _ in range(len(self) // 2):
+                self.popitem()
         if len(piece) <= _LONGEST_REMEMBERED:
             self[piece] = packed
         return packed
@@ -54,7 +55,7 @@ class _Backtracker:
     def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self._shorter = {token: self._longest_proper_prefix(token) for token in self._ranks}
-        self._compatible = lru_cache(_REMEMBERED)(self._survive_merging)
+        self._compatible = lru_cache(_PAIRS_REMEMBERED)(self._survive_merging)
         self._automaton = ahocorasick.Automaton()
         for token in self._ranks:
             self._automaton.add_word(token, token)
@@ -132,7 +133,7 @@ class BytePairCodec:
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text of an Arrow array without nulls."""
         split, packed = regex.compile(self.pattern).findall, self._pieces.__getitem__
-        encoded = (b"".join(map(packed, split(text))) for text in texts.to_pylist())
+        encoded = (b"".join(map(packed, split(text, concurrent=False))) for text in texts.to_pylist())
         return to_lists([np.frombuffer(ids, "<i4") for ids in encoded], np.int32)
 
     def decode_batch(self, ids: pa.ListArray) -> pa.Array:
@@ -146,8 +147,9 @@ class BytePairCodec:
     def encode(self, text: Column | str) -> Column:
         """The token ids of a whole text, as ``array<int>``.
 
-        Each match of the split pattern is encoded on its own. There are no special tokens: their spellings are
-        ordinary text. A null or empty text has no ids. Being a column, this leaves rows and other columns alone.
+        Each match of the split pattern is encoded on its own; what counts as a letter follows the Unicode version of
+        the ``regex`` library. There are no special tokens: their spellings are ordinary text. A null or empty text
+        has no ids. Being a column, this leaves rows and other columns alone.
         """
         return map_texts(text, self.encode_batch, "array<int>")
 
