@@ -87,10 +87,13 @@ class SecretScanner:
         return cls(pair_ratios, **thresholds)
 
     def looks_random(self, candidate: str) -> bool:
-        """Whether a string of key characters is much likelier under the chain of random strings."""
-        rest = _UUID.sub("", candidate)
-        ratio = sum(map(self.pair_ratios.__getitem__, pairwise(rest)))
-        return ratio >= max(self.min_ratio, self.min_ratio_per_character * len(rest))
+        """Whether a string of key characters is much likelier under the chain of random strings.
+
+        Each pair counts once, since a row of dashes is no more random for being long.
+        """
+        pairs = dict.fromkeys(pairwise(_UUID.sub("", candidate)))
+        ratio = sum(map(self.pair_ratios.__getitem__, pairs))
+        return ratio >= max(self.min_ratio, self.min_ratio_per_character * len(pairs))
 
     def _find(self, text: str) -> list[Span]:
         found = [
