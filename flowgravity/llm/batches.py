@@ -8,12 +8,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays take up to a hundred times the size of their text, and are fastest while they fit in cache.
 SLICE_BYTES = 256 * 1024
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a megabyte at a time, unless it has a bound of its own.
+
+    Spark's default suits narrow rows. With documents, it keeps several buffers of 64 MB per task outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "1m")
+
 
 def valid_text(text: Column | str) -> Column:
     """The text with null as empty, and with the replacement character for bytes that are not UTF-8."""

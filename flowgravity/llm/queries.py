@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowgravity.llm.batches import map_texts
+from flowgravity.llm.batches import map_texts, use_small_batches
 from flowgravity.llm.bpe import BytePairCodec
 from flowgravity.llm.embedding_dedup import CollisionIndex, deduplicate_embeddings
 from flowgravity.llm.html_extraction import extract_main_text
@@ -29,7 +29,8 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of a data folder."""
+    """The Parquet table ``name`` of a data folder, in a session that is readied for long texts."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
