@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowgravity.llm.batches import use_small_batches
 from flowgravity.llm.copies import digest_of
 from flowgravity.llm.jaccard_join import jaccard_join
 from flowgravity.llm.language_id import identify_languages, train_language_model
@@ -27,6 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Null texts, texts without a letter and texts in unknown scripts go. A null ``lang`` is filled in. If no document
     has a label there is nothing to judge by, and all stay as they are.
     """
+    use_small_batches(spark)
     model = train_language_model(docs)
     if not model.languages:
         return docs
@@ -40,6 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Texts without words link with nothing and stay. Rows with a null id go, and of rows that share an id one stays.
     """
+    use_small_batches(spark)
     classes = jaccard_join(docs, width=5, threshold=0.8, count_links=False)
     surplus = classes.where("doc_id != component_id").select("doc_id")
     repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
@@ -57,6 +60,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace every secret by a mask and bring ``n_chars`` up to date. All rows stay, and a null text stays null."""
+    use_small_batches(spark)
     masked = docs.withColumn("text", SecretScanner.train(labelled_samples(docs)).redact("text"))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -71,6 +75,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row (doc_id, lang, source, token_ids, n_tokens) per row of the mix. A null text has no tokens."""
+    use_small_batches(spark)
     encoded = docs.select("doc_id", "lang", "source", load_codec(spark).encode("text").alias("token_ids"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
