@@ -9,11 +9,9 @@ encoding, so a position that led nowhere is never tried again, and the time is l
 from __future__ import annotations
 
 import base64
-import math
-import struct
+from array import array
 from collections.abc import Callable, Mapping
-from functools import cached_property, lru_cache
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import ahocorasick
 import numpy as np
@@ -28,25 +26,25 @@ from flowgravity.llm.batches import map_texts, to_lists
 # The split rule of the common 50,000-token vocabularies: contractions, words, numbers, punctuation, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# What a task remembers stays below about 150 MB.
-_PIECES_REMEMBERED, _PAIRS_REMEMBERED = 500_000, 300_000
+# What a Python worker remembers stays below about 200 MB.
+_REMEMBERED = 690_000
 _LONGEST_REMEMBERED = 48
 
 
-class _PieceMemo(dict):
-    """The packed ids of short pieces. When it is full the older half stays, since common pieces come early."""
+class _Memo(dict):
+    """The results of a function. When it is full the older half stays, since common arguments come early."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
-        self._encode = encode
+    def __init__(self, function: Callable, capacity: int, worth_keeping: Callable = lambda argument: True):
+        self._function, self._capacity, self._worth_keeping = function, capacity, worth_keeping
 
-    def __missing__(self, piece: str) -> bytes:
-        packed = self._encode(piece)
-        if len(self) >= _PIECES_REMEMBERED:
+    def __missing__(self, argument):
+        result = self._function(argument)
+        if len(self) >= self._capacity:
             for _ in range(len(self) // 2):
                 self.popitem()
-        if len(piece) <= _LONGEST_REMEMBERED:
-            self[piece] = packed
-        return packed
+        if self._worth_keeping(argument):
+            self[argument] = result
+        return result
 
 
 class _Backtracker:
@@ -54,95 +52,105 @@ class _Backtracker:
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
-        self._shorter = {token: self._longest_proper_prefix(token) for token in self._ranks}
-        self._compatible = lru_cache(_PAIRS_REMEMBERED)(self._survive_merging)
-        self._automaton = ahocorasick.Automaton()
-        for token in self._ranks:
-            self._automaton.add_word(token, token)
-        self._automaton.make_automaton()
-
-    def _longest_proper_prefix(self, token: str) -> str:
-        prefix = token[:-1]
-        while prefix and prefix not in self._ranks:
-            prefix = prefix[:-1]
-        return prefix
-
-    def _survive_merging(self, left: str, right: str) -> bool:
-        """Whether merging the bytes of both, lowest rank and leftmost first, ends in them. ``left`` may be empty."""
+        # One id more than the vocabulary has stands for no token.
+        self._none = max(ranks.values()) + 1
+        self._texts, self._automaton = [""] * (self._none + 1), ahocorasick.Automaton()
+        for text, rank in self._ranks.items():
+            self._texts[rank] = text
+            self._automaton.add_word(text, rank)
+        self._lengths = list(map(len, self._texts))
+        self._reach = max(self._lengths)
+        # A path through the automaton need not end on a token; each leads back to the longest token on it.
+        self._longest_on = {"": self._none}
+        for text in self._ranks:
+            for path in accumulate(text):
+                self._longest_on[path] = self._ranks.get(path, self._longest_on[path[:-1]])
+        self._shorter = [self._longest_on[text[:-1]] for text in self._texts]
+        self._compatible = _Memo(self._survive_merging, _REMEMBERED)
+
+    def _survive_merging(self, pair: int) -> bool:
+        """Whether merging the bytes of two tokens, lowest rank and leftmost first, ends in those tokens."""
+        left, right = (self._texts[token] for token in divmod(pair, len(self._texts)))
         parts = list(left + right)
         while len(parts) > 1:
-            ranks = [self._ranks.get(one + other, math.inf) for one, other in pairwise(parts)]
-            if (lowest := min(ranks)) == math.inf:
+            ranks = [self._ranks.get(one + other, self._none) for one, other in pairwise(parts)]
+            if (lowest := min(ranks)) == self._none:
                 break
             at = ranks.index(lowest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts == ([left, right] if left else [right])
 
-    def _split(self, data: str) -> list[str]:
-        longest = {end + 1 - len(token): token for end, token in self._automaton.iter(data)}
-        tokens, dead_ends, position, token = [""], set(), 0, longest[0]
-        while True:
-            end = position + len(token)
-            if end not in dead_ends and self._compatible(tokens[-1], token):
-                tokens.append(token)
-                if end == len(data):
-                    return tokens[1:]
-                position, token = end, longest[end]
-                continue
-            while not self._shorter[token]:
-                dead_ends.add(position)
-                token = tokens.pop()
-                position -= len(token)
-            token = self._shorter[token]
+    def _split(self, data: str) -> list[int]:
+        lengths, shorter, compatible, none = self._lengths, self._shorter, self._compatible, self._none
+        matched, longest_on, reach = self._automaton.longest_prefix, self._longest_on, self._reach
+        tokens, dead_ends, position = [none], set(), 0
+        while ahead := data[position : position + reach]:
+            token = longest_on[ahead[: matched(ahead)]]
+            while not compatible[tokens[-1] * (none + 1) + token] or position + lengths[token] in dead_ends:
+                while shorter[token] == none:
+                    dead_ends.add(position)
+                    token = tokens.pop()
+                    position -= lengths[token]
+                token = shorter[token]
+            tokens.append(token)
+            position += lengths[token]
+        return tokens[1:]
 
     def encode(self, piece: str) -> bytes:
-        """The ids of a piece as little-endian 32-bit numbers. A piece that is a token is that token."""
-        data = piece.encode().decode("latin-1")
-        tokens = [data] if data in self._ranks else self._split(data)
-        return struct.pack(f"<{len(tokens)}i", *map(self._ranks.__getitem__, tokens))
+        """The ids of a piece as packed 32-bit numbers. A piece that is a token is that token."""
+        data = piece if piece.isascii() else piece.encode().decode("latin-1")
+        return array("i", [self._ranks[data]] if data in self._ranks else self._split(data)).tobytes()
 
 
 class BytePairCodec:
-    """A vocabulary of ranked byte strings, which must hold all single bytes. A token's rank is its id."""
+    """A vocabulary of ranked byte strings, which must hold all single bytes. A token's rank is its id.
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    It is broadcast, and so is an empty shelf. A Python worker keeps its copies of both from task to task, so it
+    builds its automaton once, on the shelf, and its memos stay warm.
+    """
+
+    def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self.ranks, self.pattern = dict(ranks), pattern
+        self._ranks, self._shelf = spark.sparkContext.broadcast(dict(ranks)), spark.sparkContext.broadcast({})
+        self.pattern = pattern
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> BytePairCodec:
         """Read a file whose lines hold a token in base64 and its rank, from any store that Spark reaches."""
         content = spark.read.format("binaryFile").load(path).select("content").first()[0]
         lines = (line.rpartition(b" ") for line in bytes(content).splitlines() if line.strip())
-        return cls({base64.b64decode(token): int(rank) for token, _, rank in lines}, pattern)
+        return cls(spark, {base64.b64decode(token): int(rank) for token, _, rank in lines}, pattern)
 
-    def __getstate__(self) -> dict:
-        """Only the vocabulary travels; each task builds its own automaton and memos."""
-        return {"ranks": self.ranks, "pattern": self.pattern}
+    @property
+    def ranks(self) -> dict[bytes, int]:
+        return self._ranks.value
 
-    @cached_property
-    def _pieces(self) -> _PieceMemo:
-        return _PieceMemo(_Backtracker(self.ranks).encode)
+    def _pieces(self) -> _Memo:
+        if "pieces" not in (shelf := self._shelf.value):
+            encode = _Backtracker(self.ranks).encode
+            shelf["pieces"] = _Memo(encode, _REMEMBERED, lambda piece: len(piece) <= _LONGEST_REMEMBERED)
+        return shelf["pieces"]
 
-    @cached_property
     def _tokens(self) -> pa.Array:
-        by_id = {rank: token for token, rank in self.ranks.items()}
-        return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+        if "tokens" not in (shelf := self._shelf.value):
+            by_id = {rank: token for token, rank in self.ranks.items()}
+            shelf["tokens"] = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+        return shelf["tokens"]
 
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text of an Arrow array without nulls."""
-        split, packed = regex.compile(self.pattern).findall, self._pieces.__getitem__
+        split, packed = regex.compile(self.pattern).findall, self._pieces().__getitem__
         encoded = (b"".join(map(packed, split(text, concurrent=False))) for text in texts.to_pylist())
-        return to_lists([np.frombuffer(ids, "<i4") for ids in encoded], np.int32)
+        return to_lists([np.frombuffer(ids, np.int32) for ids in encoded], np.int32)
 
     def decode_batch(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of an Arrow array."""
         flat, lengths = ids.flatten(), ids.value_lengths().fill_null(0).to_numpy()
-        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self._tokens)))
+        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self._tokens())))
         offsets = pa.array(np.cumsum([0, *lengths]), pa.int32())
-        tokens = pa.ListArray.from_arrays(offsets, self._tokens.take(pc.if_else(known, flat, None)), mask=ids.is_null())
-        return pc.binary_join(tokens, b"")
+        tokens = self._tokens().take(pc.if_else(known, flat, None))
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), b"")
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a whole text, as ``array<int>``.

@@ -55,9 +55,9 @@ def test_every_established_character_is_split_as_the_library_splits_it(codec, me
 
 
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", max_size=40))
-def test_vocabularies_with_unreachable_and_misordered_tokens(tokens, text):
+def test_vocabularies_with_unreachable_and_misordered_tokens(spark, tokens, text):
     vocabulary = [bytes([byte]) for byte in range(256)] + [token.encode() for token in tokens]
-    codec = BytePairCodec({token: rank for rank, token in enumerate(vocabulary)})
+    codec = BytePairCodec(spark, {token: rank for rank, token in enumerate(vocabulary)})
     assert encoded(codec, text) == [merging(codec)(text)]
 
 
@@ -84,7 +84,7 @@ def test_unknown_ids_decode_to_null(spark, codec):
     lists = table(spark, [(None,), ([64, None],), ([-1],), ([10**6],), ([64, 65],)], "ids array<int>")
     assert rows(lists.select(codec.decode(F.col("ids")))) == [(None,)] * 4 + [(b"ab",)]
     with pytest.raises(ValueError):
-        BytePairCodec({b"a": 0})
+        BytePairCodec(spark, {b"a": 0})
 
 
 def test_digests_of_the_sample(spark, sample_dir, merge):
