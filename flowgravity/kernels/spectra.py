@@ -1,8 +1,9 @@
 """Leading eigenvalues and eigenvectors of one network with single nodes left out.
 
 A dense solver costs about 25 n^3 operations for each omitted node. Power iteration advances all omissions
-together with one matrix product, and trade networks need only about a hundred of them. An omission whose
-iteration does not settle, because its leading eigenvalue is negative, complex or tied, gets the dense solver.
+together with one matrix product, and trade networks need only about a hundred of them. Loosely linked blocs and
+cycles leave a few other eigenvalues of nearly the same size, which Arnoldi's method separates in a few products
+more. Only an omission whose leading eigenvalue is negative, complex or repeated gets the dense solver.
 """
 
 from __future__ import annotations
@@ -17,6 +18,32 @@ NEGLIGIBLE = 1e-9
 
 _STEPS_PER_CHECK = 15
 _MAX_CHECKS = 48
+# After so many checks, the omissions that are still running get an Arnoldi space of this size.
+_ARNOLDI_SIZES = {4: 6, 7: 12, 10: 24, 13: 48}
+_SEPARATED = 1e-5
+
+
+def _refine(matrix: np.ndarray, start: np.ndarray, mask: np.ndarray, size: int, tolerance: float) -> np.ndarray:
+    """For each unit start vector, its leading Ritz vector where that has settled; else the start vector itself."""
+    space, reduced = np.zeros((len(start), size + 1, len(matrix))), np.zeros((len(start), size + 1, size))
+    space[:, 0] = start
+    for step in range(size):
+        image, known = (space[:, step] @ matrix.T) * mask, space[:, : step + 1]
+        for _ in range(2):
+            overlaps = known @ image[:, :, None]
+            image -= (overlaps.mT @ known)[:, 0]
+            reduced[:, : step + 1, step] += overlaps[:, :, 0]
+        reduced[:, step + 1, step] = rest = np.linalg.norm(image, axis=1)
+        exhausted = rest <= EXACT / 10 * np.abs(reduced).max(axis=(1, 2))
+        space[:, step + 1] = image / np.where(exhausted, np.inf, rest)[:, None]
+
+    values, weights = np.linalg.eig(np.nan_to_num(reduced[:, :size]))
+    each, lead = np.arange(len(start)), values.real.argmax(axis=1)
+    value, vector = values[each, lead].real, (weights[each, None, :, lead].real @ space[:, :size])[:, 0]
+    dominant = value >= np.abs(values).max(axis=1) * (1 - TIE / 10)
+    simple = (np.abs(values - value[:, None]) <= _SEPARATED * value[:, None]).sum(axis=1) == 1
+    settled = np.linalg.norm((vector @ matrix.T) * mask - value[:, None] * vector, axis=1) < tolerance * value
+    return np.where((dominant & simple & settled)[:, None], vector, start)
 
 
 def _iterate(matrix: np.ndarray, omit: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
@@ -26,11 +53,13 @@ def _iterate(matrix: np.ndarray, omit: np.ndarray, tolerance: float) -> tuple[np
     values = np.full(len(omit), np.nan)
     running = np.arange(len(omit))
     with np.errstate(all="ignore"):
-        for _ in range(_MAX_CHECKS):
+        for check in range(_MAX_CHECKS):
             current, mask = vectors[running], kept[running]
             for _ in range(_STEPS_PER_CHECK):
                 current = (current @ matrix.T) * mask
             current /= np.linalg.norm(current, axis=1, keepdims=True)
+            if 2 * _ARNOLDI_SIZES.get(check, np.inf) <= len(matrix):
+                current = _refine(matrix, current, mask, _ARNOLDI_SIZES[check], tolerance)
             image = (current @ matrix.T) * mask
             estimate = (current * image).sum(axis=1)
             settled = np.linalg.norm(image - estimate[:, None] * current, axis=1) < tolerance * estimate
