@@ -2,32 +2,65 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
+from flowgravity.functions.names import struct_of
 from flowgravity.runtime import evaluated_once
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
-# One CSV field: quoted with inner quotes doubled, bare, or empty.
-_CSV_FIELD = r'(?:"[^"]*+")++|[^,"][^,]*+|'
+# A member name that no body can know, and so cannot forge.
+_SEAL = f"seal_{secrets.token_hex(16)}"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# One CSV field: quoted with inner quotes doubled and perhaps more text behind, bare, or empty.
+_CSV_QUOTED = r'(?:"[^"]*+")++'
+_CSV_FIELD = rf'{_CSV_QUOTED}[^,]*+|[^,"][^,]*+|'
+
+
+def _sealed_item(items: Column) -> Column:
+    """The first of the items, if the seal is the only other."""
+    return F.when((F.size(items) == 2) & F.get(items, 1)[_SEAL], F.get(items, 0))
+
+
+def _read_marked(text: Column, kind: DataType) -> Column:
+    """A JSON value as ``kind``, level by level, so that a member of another shape is null and spoils no other.
+
+    Every string in it begins with an added underscore, which tells a string from the text of an object or array.
+    """
+    if isinstance(kind, ArrayType):
+        items = F.transform(F.from_json(text, "array<string>"), lambda item: _read_marked(item, kind.elementType))
+        return F.when(text.startswith("["), items)
+    if isinstance(kind, StructType):
+
+        def read(members: Column) -> Column:
+            return F.struct(*(_read_marked(members[f"_{one.name}"], one.dataType).alias(one.name) for one in kind))
+
+        parsed = F.array(F.from_json(text, struct_of({f"_{name}": "string" for name in kind.names})))
+        return F.when(text.startswith("{"), F.get(F.transform(parsed, read), 0))
+    return F.when(text.startswith("_"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def with_json_document(df: DataFrame, body: Column, schema: str) -> DataFrame:
-    """Add ``document``: the body as the struct ``schema``, null unless all of it is one JSON object.
+    """Add ``document``: the body as the struct ``schema``, whose leaves are text; null unless it is one JSON object.
 
-    Spark's parser stops after the first value and overlooks what follows. Inside an envelope whose last
-    member must be reached, trailing text is an error like any other. The rare body that misfits the schema
-    is read again as a variant, which nulls only the members that have the wrong shape.
+    Spark's parser stops after the first value and overlooks what follows. So the body is put in a list before a
+    seal, which comes second and last only if the body is exactly one value. The rare body that misfits the schema is
+    judged again without any schema, and then read member by member.
     """
-    envelope = F.concat(F.lit('{"items":['), body, F.lit('],"closed":true}'))
-    fields = f"items: array<{schema}>, closed: boolean"
-    typed = evaluated_once(df, "document", F.from_json(envelope, f"struct<{fields}, misfit: string>", _STRICT_JSON))
+    kind, sealed = StructType.fromDDL(schema), F.concat(F.lit("["), body, F.lit(f',{{"{_SEAL}":true}}]'))
+    items = ArrayType(StructType([*kind.fields]).add(_SEAL, "boolean"))
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":'), sealed, F.lit("}"))
+    typed = F.from_json(envelope, StructType().add(_SEAL, items).add("misfit", "string"), _STRICT_JSON)
 
     parsed = F.col("document")
-    lenient = F.try_variant_get(F.try_parse_json(parsed["misfit"]), "$", f"struct<{fields}>")
-    either = F.when(parsed["misfit"].isNull(), parsed.dropFields("misfit")).otherwise(lenient)
-    whole = parsed["closed"] & (F.size(parsed["items"]) == 1)
-    return evaluated_once(typed, "document", either).withColumn("document", F.when(whole, F.get(parsed["items"], 0)))
+    is_whole = _sealed_item(F.from_json(sealed, f"array<struct<{_SEAL}: boolean>>", _STRICT_JSON)).isNotNull()
+    marked = F.regexp_replace(F.regexp_replace(body, r"^\s+", ""), _JSON_STRING, '"_$1"')
+    fitting = F.when(parsed["misfit"].isNull(), _sealed_item(parsed[_SEAL]))
+    tolerant = _read_marked(marked, items.elementType)
+    return evaluated_once(evaluated_once(df, "document", typed), "document", fitting.when(is_whole, tolerant))
 
 
 def text_lines(body: Column) -> Column:
@@ -46,6 +79,7 @@ def csv_fields(line: Column) -> Column:
 
 
 def csv_value(field: Column) -> Column:
-    """The text of a field without its quoting; null if it is empty."""
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    """The text of a field without its quoting; null if it is empty. Text behind the closing quote stays as it is."""
+    inner = F.replace(F.regexp_extract(field, r'^"((?:[^"]++|"")*+)"', 1), F.lit('""'), F.lit('"'))
+    unquoted = F.concat(inner, F.regexp_replace(field, f"^{_CSV_QUOTED}", ""))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)

@@ -138,6 +138,7 @@ def odd_responses() -> list[dict]:
         '2002,Import,NA,ALB,,27,"", 5 ',
         "2002,Export,ALB,ELM,Elmland,27,Oils,1,2",
         ",,,,,,,",
+        '2002,Export,ALB,FAR,Farrow,27,"Pipes, ""lead""" 5in,9',
     ]
     return [
         *[response(1, whole)] * 3,
