@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 import math
-import operator
-from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,11 +32,6 @@ def mirror_mean(exporter_side: Column, importer_side: Column) -> Column:
     return F.coalesce((sent + received) / 2, sent, received)
 
 
-def add_up(terms: Iterable[Column]) -> Column:
-    """The sum of several columns within a row."""
-    return reduce(operator.add, terms)
-
-
 def sum_where(condition: Column, value: Column) -> Column:
     """Aggregate: the sum over the rows that meet the condition, 0 without any."""
     return F.sum(F.when(condition, value).otherwise(0.0))

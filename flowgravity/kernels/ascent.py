@@ -1,15 +1,15 @@
 """Newton's method for one model, fed with sums over its rows.
 
-An iteration needs only the ``Moments``. Whether NumPy adds them up inside one task or Spark across many, the
-same ``Ascent`` takes the step.
+A model's rows come in parts. Each part gives a profile once, and its ``Moments`` at every iteration. Whether the
+parts lie in one task or in many, the same code decides the terms and the same ``Ascent`` takes the steps.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
@@ -17,14 +17,16 @@ import numpy as np
 DEPENDENT = 1e-7
 # A fit has converged once the deviance changes by less than this fraction.
 CONVERGED = 1e-8
-MAX_ITERATIONS = 25
 # Stands in for a positive number that underflows, so that it can be divided by.
 TINY = 1e-300
 
 _SETTLED_STEP = 1e-9
 _DRIFTING_STEP = 1e-3
 _FIRST_STRIDE = 1.5
-_MAX_HALVINGS = 60
+# A step that has been halved this often in a row is below the precision of the coefficients.
+_VANISHED = 60
+# Coefficients that still move after this many rounds at a steady deviance will move for ever.
+_STEADY_ROUNDS = 25
 
 
 class Moments(NamedTuple):
@@ -49,17 +51,27 @@ class Moments(NamedTuple):
         upper[np.triu_indices(size)] = sums[2 + size :]
         return cls(sums[0], sums[1], sums[2 : 2 + size], upper + np.triu(upper, 1).T)
 
-    def project(self, basis: np.ndarray) -> Moments:
-        """The moments of the combinations of terms in ``basis``."""
-        return self._replace(score=self.score @ basis, information=basis.T @ self.information @ basis)
+    @classmethod
+    def total(cls, parts: Iterable[Moments]) -> Moments:
+        """The moments of all the parts' rows together."""
+        return cls(*map(sum, zip(*parts, strict=True)))
+
+
+class Part(Protocol):
+    """Some of a model's rows, few enough for one task."""
+
+    def profile(self) -> np.ndarray:
+        """What the model needs of these rows in order to choose its terms."""
+
+    def moments(self, ascent: Ascent) -> Moments:
+        """In the ascent's basis: the moments at its trial or, until it is aimed, a least squares problem."""
 
 
-def gram_factor(gram: np.ndarray) -> np.ndarray:
-    """A square matrix with the given cross products, cleared of the rounding that would hide a dependence."""
-    lengths = np.sqrt(np.diag(gram))
-    divisor = np.where(lengths > 0, lengths, 1.0)
-    values, vectors = np.linalg.eigh(gram / np.outer(divisor, divisor))
-    return (vectors * np.sqrt(np.where(values > 1e-12, values, 0.0))).T * lengths
+def triangular_factor(design: np.ndarray) -> np.ndarray:
+    """A square matrix that can stand for the rows of a design. Unlike cross products, it loses no digits."""
+    factor = np.zeros((design.shape[1], design.shape[1]))
+    factor[: len(design)] = np.linalg.qr(design, mode="r")
+    return factor
 
 
 def independent_basis(design: np.ndarray, lengths: np.ndarray | None = None) -> np.ndarray:
@@ -102,9 +114,11 @@ class Ascent:
     root: np.ndarray | None = None
     deviance: float = np.inf
     pearson: float = np.inf
+    max_iterations: int | None = None
     iterations: int = 0
     halvings: int = 0
-    converged: bool = False
+    steady_rounds: int = 0
+    aimed: bool = False
     finished: bool = False
 
     @classmethod
@@ -114,46 +128,49 @@ class Ascent:
 
     @classmethod
     def from_row(cls, row: Mapping) -> Ascent:
-        """The ascent that ``as_row`` put into a table."""
+        """The ascent whose fields are in a table row."""
         values = (row[name] for name in cls.__match_args__)
         return cls(*(np.array(value, dtype=float) if isinstance(value, list) else value for value in values))
 
-    def as_row(self) -> dict:
-        """The ascent as a table row, with the trial also as ``coefficients`` of the terms."""
-        return vars(self) | {"coefficients": self.basis @ self.trial}
-
-    def aim_at(self, least_squares: Moments) -> None:
-        """Make the first trial the solution of a weighted least squares problem."""
-        root = inverse_root(least_squares.information)
-        self.trial = root @ (root.T @ least_squares.score)
-
     def _length(self, step: np.ndarray) -> float:
         return float(np.abs(self.reach * (self.basis @ step)).max())
 
     def advance(self, at_trial: Moments) -> None:
         """Accept the trial and aim the next Newton step from it, or go back halfway if it overshot.
 
-        Terms that cover little trade barely move the deviance, so the ascent goes on until they settle too.
+        The first trial is the solution of a weighted least squares problem. Terms that cover little trade barely
+        move the deviance, so the ascent goes on until they settle too.
         """
+        if not self.aimed:
+            root = inverse_root(at_trial.information)
+            self.trial, self.aimed = root @ (root.T @ at_trial.score), True
+            return
         slack = CONVERGED * (abs(at_trial.deviance) + 0.1)
         usable = np.isfinite(at_trial.deviance) and np.isfinite(at_trial.information).all()
         if not usable or at_trial.deviance > self.deviance + slack:
             self.trial, self.halvings = (self.trial + self.point) / 2, self.halvings + 1
             self.stride = min(self.stride, self._length(self.trial - self.point) or np.inf)
-            self.finished = self.halvings >= _MAX_HALVINGS
+            self.finished = self.halvings >= _VANISHED
             return
-        self.converged = bool(self.deviance - at_trial.deviance < slack)
+        self.halvings = 0
+        self.steady_rounds = self.steady_rounds + 1 if self.deviance - at_trial.deviance < slack else 0
         self.deviance, self.pearson, self.root = at_trial.deviance, at_trial.pearson, inverse_root(at_trial.information)
         step = self.root @ (self.root.T @ at_trial.score)
         if (length := self._length(step)) > self.stride:
             step, self.stride = step * self.stride / length, 2 * self.stride
         self.point, self.trial, self.iterations = self.trial, self.trial + step, self.iterations + 1
-        settled = self.converged and np.abs(step).max(initial=0.0) < _SETTLED_STEP
-        self.finished = bool(settled or self.iterations >= MAX_ITERATIONS)
+        settled = self.steady_rounds and np.abs(step).max(initial=0.0) < _SETTLED_STEP
+        self.finished = bool(settled or self.steady_rounds >= _STEADY_ROUNDS or self.iterations == self.max_iterations)
+
+    def complete(self, parts: Sequence[Part]) -> None:
+        """Take all the steps of a model whose parts are at hand."""
+        with np.errstate(all="ignore"):
+            while not self.finished:
+                self.advance(Moments.total(part.moments(self) for part in parts))
 
     def outcome(self) -> str:
         """How a finished ascent ended. Coefficients that keep moving at a steady deviance have no finite best."""
-        if not self.converged:
+        if not self.steady_rounds:
             return "not_converged"
         return "no_finite_maximum" if self._length(self.trial - self.point) > _DRIFTING_STEP else "converged"
 
@@ -162,9 +179,9 @@ class Ascent:
         return np.where(self.basis.any(axis=1), self.basis @ self.point, np.nan)
 
 
-def advance_from_sums(row: dict) -> dict:
-    """Take one step of a fit whose ``sums`` at the trial were added up by Spark."""
+def advance_from_parts(row: dict) -> dict:
+    """Take one step of a fit whose packed moments, ``parts``, came from other tasks."""
     ascent = Ascent.from_row(row)
     with np.errstate(all="ignore"):
-        ascent.advance(Moments.unpack(row["sums"]).project(ascent.basis))
-    return row | ascent.as_row()
+        ascent.advance(Moments.total(map(Moments.unpack, row["parts"])))
+    return row | vars(ascent)

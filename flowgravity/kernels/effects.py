@@ -6,14 +6,18 @@ and report moments that have them taken out; the years' moments add up to a Newt
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
-from flowgravity.kernels.ascent import TINY, Ascent, Moments, gram_factor, independent_basis
+from flowgravity.kernels.ascent import TINY, Ascent, Moments, independent_basis, triangular_factor
 from flowgravity.kernels.poisson import deviance
 
-_BALANCED = 1e-10
+# Totals are met to the first of these fractions, unless rounding prevents it; short of the second, they are not met.
+_BALANCED, _UNBALANCED = 1e-10, 1e-7
 _SWEEPS_PER_STEP = 8
-_MAX_STEPS = 40
+# Balancing goes on for as long as one of this many steps in a row brings the totals nearer by a hundredth.
+_PATIENCE = 60
 
 
 def _solve_importers(weights: np.ndarray, excess: np.ndarray) -> np.ndarray:
@@ -26,6 +30,27 @@ def _solve_importers(weights: np.ndarray, excess: np.ndarray) -> np.ndarray:
     return np.linalg.solve(np.eye(len(totals)) * (1 + 1e-12) - np.nan_to_num(coupling), (excess.T / totals).T)
 
 
+def balance(
+    ease: np.ndarray, exports: np.ndarray, imports: np.ndarray, pull: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Scale rows and columns to the given totals, starting from the column factors ``pull``.
+
+    Gives the flows and their factors; if the totals cannot be met, NaN and the factors that it was given.
+    """
+    start, nearest, idle = pull, np.inf, 0
+    while idle < _PATIENCE:
+        for _ in range(_SWEEPS_PER_STEP):
+            pull = imports / ((exports / (ease @ pull)) @ ease)
+        flows = ease * np.outer(exports / (ease @ pull), pull)
+        excess = imports - flows.sum(axis=0)
+        miss = np.abs(excess / imports).max(initial=0.0)
+        if not _BALANCED < miss < np.inf:
+            break
+        nearest, idle = (miss, 0) if miss < 0.99 * nearest else (nearest, idle + 1)
+        pull = pull * np.exp(np.clip(_solve_importers(flows, excess), -1, 1))
+    return (flows, pull) if miss <= _UNBALANCED else (np.full_like(flows, np.nan), start)
+
+
 class TradeYear:
     """The usable rows of one network as exporter-by-importer matrices, without countries that trade nothing."""
 
@@ -49,60 +74,48 @@ class TradeYear:
 
     def _means(self, coefficients: np.ndarray) -> np.ndarray:
         """The fitted flows under the best effects, which reproduce every country's exports and imports."""
-        exports, imports = self.observed.sum(axis=1), self.observed.sum(axis=0)
-        ease, pull = self.present * np.exp(np.tensordot(coefficients, self.terms, 1)), self.pull
-        for _ in range(_MAX_STEPS):
-            for _ in range(_SWEEPS_PER_STEP):
-                pull = imports / ((exports / (ease @ pull)) @ ease)
-            means = ease * np.outer(exports / (ease @ pull), pull)
-            excess = imports - means.sum(axis=0)
-            if not np.isfinite(excess).all():
-                break
-            self.pull = pull
-            if (np.abs(excess) <= _BALANCED * imports).all():
-                break
-            pull = pull * np.exp(np.clip(_solve_importers(means, excess), -1, 1))
+        ease = self.present * np.exp(np.tensordot(coefficients, self.terms, 1))
+        means, self.pull = balance(ease, self.observed.sum(axis=1), self.observed.sum(axis=0), self.pull)
         return means
 
-    def opening(self) -> np.ndarray:
-        """The sums that start a fit, as one vector.
-
-        These are the row count, the terms' squares, their fourth powers and cross products within the effects,
-        and a least squares problem around flows halfway between the observed ones and those of sizes alone.
-        """
+    def profile(self) -> np.ndarray:
+        """The row count, the terms' squares, and their fourth powers and their factor within the effects."""
         within = self._within(self.present) * self.present.ravel()
-        plain = [(self.terms**2).sum(axis=(1, 2)), (within**4).sum(axis=1), (within @ within.T).ravel()]
-        guess = (self.observed + self._means(np.zeros(len(self.terms)))) / 2
-        working = guess * np.log(np.where(guess > 0, guess, 1.0)) + self.observed - guess
-        within = self._within(guess)
-        weighted = Moments(0.0, 0.0, within @ working.ravel(), (within * guess.ravel()) @ within.T)
-        return np.concatenate([[self.present.sum()], *plain, weighted.pack()])
-
-    def moments(self, coefficients: np.ndarray) -> np.ndarray:
-        """The packed moments of the terms at these coefficients."""
-        with np.errstate(all="ignore"):
-            means = self._means(coefficients)
-            within, gap = self._within(means), (self.observed - means).ravel()
-            information = (within * means.ravel()) @ within.T
-            return Moments(deviance(self.observed, means), 0.0, within @ gap, information).pack()
-
-
-def begin(opening: np.ndarray, n_terms: int) -> tuple[int, Ascent]:
-    """The number of rows, and an ascent over the terms that vary within the effects, from summed openings."""
-    (n_obs,), squares, fourths, products, weighted = np.split(opening, np.cumsum([1, n_terms, n_terms, n_terms**2]))
-    gram = products.reshape(n_terms, n_terms)
-    ascent = Ascent.at_origin(independent_basis(gram_factor(gram), np.sqrt(squares)) * np.sqrt(n_obs))
+        powers = (self.terms**2).sum(axis=(1, 2)), (within**4).sum(axis=1)
+        return np.concatenate([[self.present.sum()], *powers, triangular_factor(within.T).ravel()])
+
+    def moments(self, ascent: Ascent) -> Moments:
+        """The ascent starts from flows halfway between the observed ones and those of sizes alone."""
+        means = self._means(ascent.basis @ ascent.trial)
+        if ascent.aimed:
+            misfit, gap = deviance(self.observed, means), self.observed - means
+        else:
+            means = (self.observed + np.nan_to_num(means)) / 2
+            misfit, gap = 0.0, means * np.log(np.where(means > 0, means, 1.0)) + self.observed - means
+        within = ascent.basis.T @ self._within(means)
+        return Moments(misfit, 0.0, within @ gap.ravel(), (within * means.ravel()) @ within.T)
+
+
+def begin(profiles: np.ndarray) -> tuple[np.ndarray, Ascent]:
+    """From one profile per year: the row count, and an ascent over the terms that vary within the effects."""
+    width = math.isqrt(profiles.shape[1]) - 1
+    counts, squares, fourths, factors = np.split(profiles, np.cumsum([1, width, width]), axis=1)
+    stacked = factors.reshape(-1, width)
+    ascent = Ascent.at_origin(independent_basis(stacked, np.sqrt(squares.sum(axis=0))) * np.sqrt(counts.sum()))
     # Fourth over second powers give the size of a term's large values: about 1 for a flag, however rare it is.
-    ascent.reach = np.sqrt(fourths / np.maximum(np.diag(gram), TINY))
-    ascent.aim_at(Moments.unpack(weighted).project(ascent.basis))
+    ascent.reach = np.sqrt(fourths.sum(axis=0) / np.maximum((stacked**2).sum(axis=0), TINY))
     ascent.finished = not ascent.basis.size
-    return int(n_obs), ascent
+    return counts.sum(axis=0), ascent
+
+
+def describe(totals: np.ndarray, ascent: Ascent) -> dict:
+    """The row of the fit table for a finished ascent."""
+    status = ascent.outcome() if ascent.basis.size else "no_free_term"
+    return {"status": status, "n_rounds": ascent.iterations, "n_obs": int(totals[0]), "estimates": ascent.estimates()}
 
 
 def fit(years: list[TradeYear]) -> dict:
-    """Fit one product whose years are all at hand."""
-    n_obs, ascent = begin(sum(year.opening() for year in years), len(years[0].terms))
-    while not ascent.finished:
-        sums = sum(year.moments(ascent.basis @ ascent.trial) for year in years)
-        ascent.advance(Moments.unpack(sums).project(ascent.basis))
-    return {"n_obs": n_obs, "estimates": ascent.estimates()}
+    """Fit one product whose years are all at hand, in as many rounds as it takes."""
+    totals, ascent = begin(np.array([year.profile() for year in years]))
+    ascent.complete(years)
+    return describe(totals, ascent)

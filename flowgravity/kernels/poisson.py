@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
+from typing import NamedTuple
 
 import numpy as np
 
-from flowgravity.kernels.ascent import TINY, Ascent, Moments, gram_factor, independent_basis
+from flowgravity.kernels.ascent import TINY, Ascent, Moments, independent_basis, triangular_factor
+
+# The customary limit for generalised linear models. A fit that reaches it unsettled says so in its status.
+MAX_ITERATIONS = 25
 
 
 def deviance(observed: np.ndarray, mean: np.ndarray) -> float:
@@ -21,12 +26,59 @@ def obstacle(n_obs: int, n_terms: int, average: float) -> str | None:
     return None if average > 0 else "no_positive_value"
 
 
-def describe(ascent: Ascent, n_obs: int, average: float, null_deviance: float) -> dict:
+class Rows(NamedTuple):
+    """A part of a model. The first column of the design is the intercept."""
+
+    design: np.ndarray
+    observed: np.ndarray
+
+    def profile(self) -> np.ndarray:
+        """The count, average and null deviance, each term's least and greatest value, and the design's factor."""
+        average = self.observed.sum() / max(len(self.observed), 1)
+        totals = [len(self.observed), average, deviance(self.observed, max(average, TINY))]
+        extremes = self.design.min(axis=0, initial=np.inf), self.design.max(axis=0, initial=-np.inf)
+        return np.concatenate([totals, *extremes, triangular_factor(self.design).ravel()])
+
+    def moments(self, ascent: Ascent) -> Moments:
+        """The ascent starts from means halfway between each value and the average."""
+        features, observed = self.design @ ascent.basis, self.observed
+        if not ascent.aimed:
+            guess = (observed + np.exp(features @ ascent.point)) / 2
+            weighted = features.T * guess
+            return Moments(0.0, 0.0, weighted @ (np.log(guess) + observed / guess - 1), weighted @ features)
+        mean = np.maximum(np.exp(features @ ascent.trial), TINY)
+        gap = observed - mean
+        return Moments(deviance(observed, mean), gap @ (gap / mean), gap @ features, (features.T * mean) @ features)
+
+
+def usable(design: np.ndarray, observed: np.ndarray) -> Rows:
+    """The rows whose figures are all finite and whose value is not negative."""
+    used = np.isfinite(design.sum(axis=1) + observed) & (observed >= 0)
+    return Rows(design[used], observed[used])
+
+
+def begin(profiles: np.ndarray) -> tuple[np.ndarray, Ascent]:
+    """From one profile per part: the model's row count, average and null deviance, and its ascent."""
+    width = math.isqrt(profiles.shape[1] - 2) - 1
+    totals, least, greatest, factors = np.split(profiles, np.cumsum([3, width, width]), axis=1)
+    (counts, averages, deviances), stacked = totals.T, factors.reshape(-1, width)
+    n_obs, average = counts.sum(), counts @ averages / max(counts.sum(), 1)
+    null_deviance = deviances.sum() + deviance(counts * averages, np.maximum(counts * average, TINY))
+
+    ascent = Ascent.at_origin(independent_basis(stacked) * np.sqrt(n_obs))
+    ascent.max_iterations, ascent.finished = MAX_ITERATIONS, bool(obstacle(n_obs, ascent.basis.shape[1], average))
+    if not ascent.finished:
+        ascent.point = stacked[:, 0] @ stacked @ ascent.basis / n_obs * np.log(average)
+        ascent.reach = (greatest.max(axis=0) - least.min(axis=0)) / 2
+    return np.array([n_obs, average, null_deviance]), ascent
+
+
+def describe(totals: np.ndarray, ascent: Ascent) -> dict:
     """The row of the fit table for a finished ascent."""
-    n_all, n_terms = ascent.basis.shape
+    (n_all, n_terms), n_obs, (average, null_deviance) = ascent.basis.shape, int(totals[0]), totals[1:]
     reason = obstacle(n_obs, n_terms, average)
     row = {"n_obs": n_obs, "n_terms": n_terms, "fittable": reason is None, "status": reason or ascent.outcome()}
-    row |= {"n_rounds": ascent.iterations, "converged": ascent.converged}
+    row |= {"n_rounds": ascent.iterations, "converged": ascent.steady_rounds > 0}
     if ascent.root is None:
         return row | {"deviance": None, "null_deviance": None}
     dispersion = ascent.pearson / (n_obs - n_terms)
@@ -46,23 +98,11 @@ def describe(ascent: Ascent, n_obs: int, average: float, null_deviance: float) -
 
 def fit(design: np.ndarray, observed: np.ndarray) -> dict:
     """Fit one model whose rows are all at hand. The first column of the design is the intercept."""
-    n_obs = len(observed)
-    basis, average = independent_basis(design) * np.sqrt(n_obs), observed.sum() / max(n_obs, 1)
-    ascent = Ascent.at_origin(basis)
-    if obstacle(n_obs, basis.shape[1], average):
-        return describe(ascent, n_obs, average, np.nan)
-
-    # The first trial is a weighted least squares fit around means halfway between each value and the average.
-    features, guess = design @ basis, (observed + average) / 2
-    weighted = features.T * guess
-    ascent.aim_at(Moments(0.0, 0.0, weighted @ (np.log(guess) + observed / guess - 1), weighted @ features))
-    ascent.point, ascent.reach = features.mean(axis=0) * np.log(average), np.ptp(design, axis=0) / 2
+    rows = Rows(design, observed)
+    totals, ascent = begin(rows.profile()[None])
+    ascent.complete([rows])
     with np.errstate(all="ignore"):
-        while not ascent.finished:
-            mean = np.maximum(np.exp(features @ ascent.trial), TINY)
-            gap, information = observed - mean, (features.T * mean) @ features
-            ascent.advance(Moments(deviance(observed, mean), gap @ (gap / mean), gap @ features, information))
-        return describe(ascent, n_obs, average, deviance(observed, np.full(n_obs, average)))
+        return describe(totals, ascent)
 
 
 def score(design: np.ndarray, fitted: Mapping) -> dict[str, np.ndarray]:
@@ -71,24 +111,3 @@ def score(design: np.ndarray, fitted: Mapping) -> dict[str, np.ndarray]:
     leverage = np.exp(index) * np.square(design @ np.array(fitted["inverse_root"], dtype=float)).sum(axis=1)
     shared = {name: np.full(len(design), fitted[name]) for name in ("deviance", "dispersion", "n_obs", "n_terms")}
     return {"fitted_log": index, "leverage": leverage, **shared}
-
-
-def begin_from_sums(row: dict) -> dict:
-    """Start a fit from a group's cross products of centred terms, plain and weighted as in ``fit``."""
-    n_obs, centre = row["n_obs"], np.array(row["centre"], dtype=float)
-    gram = Moments.unpack(row["plain"]).information if n_obs else np.zeros((len(centre), len(centre)))
-    basis = independent_basis(gram_factor(gram), np.sqrt(np.diag(gram) + n_obs * centre**2)) * np.sqrt(n_obs)
-    ascent = Ascent.at_origin(basis)
-    ascent.finished = obstacle(n_obs, basis.shape[1], row["average"]) is not None
-    if not ascent.finished:
-        ascent.aim_at(Moments.unpack(row["weighted"]).project(basis))
-        ascent.reach = np.array(row["spans"], dtype=float) / 2
-        ascent.point = basis.T @ gram[0] / n_obs * np.log(row["average"])
-    return row | ascent.as_row()
-
-
-def finish_from_sums(row: dict) -> dict:
-    """The row of the fit table for an ascent on centred terms, with the centres moved into the intercept."""
-    ascent = Ascent.from_row(row)
-    ascent.basis[0] -= np.array(row["centre"], dtype=float) @ ascent.basis
-    return row | describe(ascent, row["n_obs"], row["average"], row["null_deviance"])

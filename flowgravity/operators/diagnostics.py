@@ -14,6 +14,7 @@ from flowgravity.functions.text import joined_in_order
 from flowgravity.operators.commodities import label_product_numbers, label_products
 from flowgravity.operators.gravity import Specification
 from flowgravity.operators.ppml import INTERCEPT, usable_rows
+from flowgravity.runtime import broadcast_if_small
 from flowgravity.settings import AGREEMENTS, FLOW_KEY, NETWORK_KEY
 
 # Beyond this leverage a row decides its own fit, and figures that divide by 1 - leverage are only noise.
@@ -22,9 +23,13 @@ TOP, BOTTOM = "top", "bottom"
 
 
 def _coefficient_columns(fits: DataFrame, model: Specification) -> DataFrame:
-    """Each fit's ``intercept`` and a ``slope_`` column per regressor, which is 0 for a dropped one."""
+    """Each fit's ``intercept`` and a ``slope_`` column per regressor, which is 0 for a dropped one.
+
+    A product can hold a large part of the rows that these are joined to, so stored fits are counted for a broadcast.
+    """
     slopes = (f"coalesce(estimates[{n}], 0D) AS slope_{name}" for n, name in enumerate(model.regressors, start=1))
-    return model.fits_in(fits).selectExpr("model", *model.by, "estimates", "estimates[0] AS intercept", *slopes)
+    own = broadcast_if_small(model.fits_in(fits))
+    return own.selectExpr("model", *model.by, "estimates", "estimates[0] AS intercept", *slopes)
 
 
 def _linear_index(model: Specification) -> Column:
@@ -67,7 +72,8 @@ def pair_clustered_errors(frame: DataFrame, fits: DataFrame, model: Specificatio
         .agg(F.array(F.sum(gap), *(F.sum(gap * F.col(name)) for name in model.regressors)).alias("score"))
     )
     terms = _all_terms(model.fits_in(fits)).where(F.col("estimate").isNotNull())
-    terms = terms.withColumn("row", F.get("covariance", "term_no"))
+    row = F.get("covariance", "term_no").alias("row")
+    terms = broadcast_if_small(terms.select(*model.by, "term", "estimate", "std_error", "dispersion", row))
     weighted = F.aggregate(F.zip_with("row", "score", lambda a, b: a * b), F.lit(0.0), lambda total, part: total + part)
     pull, count = F.try_divide(weighted, "dispersion"), F.count("*")
     clustered = F.sqrt(F.try_divide(F.sum(F.pow(pull, 2)) * count, count - 1))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +13,13 @@ from pyspark.sql.types import StructType
 
 from flowgravity.functions.literals import literal_array
 from flowgravity.kernels import batches, effects
-from flowgravity.kernels.ascent import Ascent
-from flowgravity.operators.newton import ASCENT_COLUMNS, ROWS_PER_TASK, ascend, map_groups, route_by_size
+from flowgravity.operators.newton import ROWS_PER_TASK, fit_in_parts, route_by_size
 from flowgravity.operators.panel import Panel
 from flowgravity.operators.ppml import usable_rows
-from flowgravity.runtime import broadcast_if_small
 from flowgravity.settings import FLOW_KEY
 
 _BY = ["product"]
-_FIT_COLUMNS = "product string, n_obs bigint, estimates array<double>"
+_FIT_COLUMNS = "product string, status string, n_rounds int, n_obs bigint, estimates array<double>"
 
 
 def fit_fixed_effects(
@@ -31,67 +29,36 @@ def fit_fixed_effects(
     group_bound: int | None = None,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Per product and term, the Poisson estimate on a frame with one row per year and directed pair.
+    """Per product, the Poisson ``estimates`` of the ``terms`` on a frame with one row per year and directed pair.
 
     The effects are absorbed, not estimated as dummies. Exporter-years and importer-years without trade are
-    left out, and a term that the effects or earlier terms explain has a null estimate.
+    left out, and a term that the effects or earlier terms explain has a null estimate. There is no limit on the
+    rounds; ``status`` is ``converged``, ``no_finite_maximum``, ``no_free_term`` or, where no step helps any more,
+    ``not_converged``.
     """
+    schema, columns = StructType.fromDDL(_FIT_COLUMNS), ["origin", "destination", "value", *terms]
+    arrow_schema = to_arrow_schema(schema)
+
+    def to_year(table: pa.Table) -> effects.TradeYear:
+        return effects.TradeYear(batches.numbers(table, columns))
+
+    def fit_product(key: tuple, table: pa.Table) -> pa.Table:
+        year = table["year"].to_numpy()
+        fit = effects.fit([to_year(table.filter(year == one)) for one in np.unique(year)])
+        return batches.keyed_rows(key, [fit], arrow_schema)
+
     fits = route_by_size(
         panel.numbered(usable_rows(frame, terms).select(*FLOW_KEY, "value", *terms)),
         _BY,
-        lambda rows: _fit_in_tasks(rows, terms),
-        lambda rows: _fit_year_by_year(rows, terms),
+        lambda rows: rows.groupBy(*_BY).applyInArrow(fit_product, schema),
+        lambda rows: fit_in_parts(rows, _BY, "year", to_year, effects.begin, effects.describe, schema),
         group_bound,
         rows_per_task,
     )
-    estimates = fits.where(F.col("n_obs") > 0).select("*", F.posexplode("estimates").alias("place", "estimate"))
-    return estimates.select("product", F.get(literal_array(terms), "place").alias("term"), "estimate", "n_obs")
-
-
-def _fit_in_tasks(rows: DataFrame, terms: Sequence[str]) -> DataFrame:
-    schema = StructType.fromDDL(_FIT_COLUMNS)
-    arrow_schema = to_arrow_schema(schema)
-
-    def fit_product(key: tuple, table: pa.Table) -> pa.Table:
-        year, data = table["year"].to_numpy(), batches.numbers(table, ["origin", "destination", "value", *terms])
-        years = [effects.TradeYear(data[year == one]) for one in np.unique(year)]
-        return batches.keyed_rows(key, [effects.fit(years)], arrow_schema)
-
-    return rows.groupBy(*_BY).applyInArrow(fit_product, schema)
-
-
-def _sum_over_years(rows: DataFrame, terms: Sequence[str], measure: Callable[..., np.ndarray]) -> DataFrame:
-    """``sums``: per product, the total of the vectors that ``measure(trade_year, table)`` gives for its years."""
-    schema = StructType.fromDDL("product string, year int, place int, amount double")
-    arrow_schema = to_arrow_schema(schema)
-
-    def measure_year(key: tuple, table: pa.Table) -> pa.Table:
-        amounts = measure(effects.TradeYear(batches.numbers(table, ["origin", "destination", "value", *terms])), table)
-        columns = {"place": np.arange(len(amounts)), "amount": amounts}
-        return pa.table(batches.keyed_columns(key, columns, arrow_schema))
-
-    yearly = rows.groupBy("product", "year").applyInArrow(measure_year, schema)
-    # A year that overflowed must spoil the total, so that the step is taken back.
-    totals = yearly.groupBy("product", "place").agg(F.sum(F.coalesce("amount", F.lit(np.nan))).alias("amount"))
-    vector = F.sort_array(F.collect_list(F.struct("place", "amount")))["amount"]
-    return totals.groupBy("product").agg(vector.alias("sums"))
-
-
-def _fit_year_by_year(rows: DataFrame, terms: Sequence[str]) -> DataFrame:
-    def begin(row: dict) -> dict:
-        n_obs, ascent = effects.begin(np.array(row["sums"]), len(terms))
-        return row | {"n_obs": n_obs} | ascent.as_row()
-
-    def moments(year: effects.TradeYear, table: pa.Table) -> np.ndarray:
-        return year.moments(np.array(table["coefficients"][0].as_py(), dtype=float))
-
-    def sums_at(running: DataFrame) -> DataFrame:
-        trials = broadcast_if_small(running.select(*_BY, "coefficients"))
-        return _sum_over_years(rows.join(trials, _BY), terms, moments)
+    return fits.withColumn("terms", literal_array(terms))
 
-    def finish(row: dict) -> dict:
-        return row | {"estimates": Ascent.from_row(row).estimates()}
 
-    openings = _sum_over_years(rows, terms, lambda year, _: year.opening())
-    states = map_groups(openings, begin, StructType.fromDDL(f"product string, n_obs bigint, {ASCENT_COLUMNS}"))
-    return map_groups(ascend(states, _BY, sums_at), finish, StructType.fromDDL(_FIT_COLUMNS))
+def tidy_effects(fits: DataFrame) -> DataFrame:
+    """One row per product that has observations and term."""
+    listed = fits.where(F.col("n_obs") > 0).select("product", "n_obs", F.inline(F.arrays_zip("terms", "estimates")))
+    return listed.selectExpr("product", "terms AS term", "estimates AS estimate", "n_obs")

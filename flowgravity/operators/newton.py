@@ -1,28 +1,30 @@
 """Fitting many models at once, whatever the size of each.
 
-A group that is known to be small is fitted inside one task. A larger one never meets in one place: each
-iteration is an aggregation over its rows, and only one row of sums per group goes to the solver.
+A group that is known to be small is fitted inside one task. A larger one never meets in one place: it is cut into
+parts, and at each iteration only one row of sums per part goes to the solver. Both ways run the same kernels.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from flowgravity.kernels import ascent, batches
-from flowgravity.runtime import broadcast_if_small, checkpoint
+from flowgravity.kernels import batches
+from flowgravity.kernels.ascent import Ascent, Part, advance_from_parts
+from flowgravity.runtime import broadcast_if_small, cached, checkpoint
 
 # With a dozen terms and their working copies, this many rows take about 300 MB in a task.
 ROWS_PER_TASK = 500_000
 
-ASCENT_COLUMNS = """basis array<array<double>>, point array<double>, trial array<double>, coefficients array<double>,
+_STATE = """totals array<double>, basis array<array<double>>, point array<double>, trial array<double>,
     reach array<double>, stride double, root array<array<double>>, deviance double, pearson double,
-    iterations int, halvings int, converged boolean, finished boolean"""
+    max_iterations int, iterations int, halvings int, steady_rounds int, aimed boolean, finished boolean"""
 
 
 def schema_with(df: DataFrame, kept: Sequence[str], added: str) -> StructType:
@@ -49,7 +51,10 @@ def route_by_size(
     group_bound: int | None = None,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Fit each group the way its size allows. A ``group_bound`` that fits a task saves counting the groups."""
+    """Fit each group the way its size allows. A ``group_bound`` that fits a task saves counting the groups.
+
+    The rows for ``across_tasks`` have a ``part_no``, which deals each group into parts that fit a task.
+    """
     if group_bound is not None and group_bound <= rows_per_task:
         return in_task(rows)
     large = checkpoint(rows.groupBy(*by).count().where(F.col("count") > rows_per_task))
@@ -57,17 +62,50 @@ def route_by_size(
         return in_task(rows)
     large = broadcast_if_small(large)
     small_fits = in_task(rows.join(large, list(by), "left_anti"))
-    return small_fits.unionByName(across_tasks(checkpoint(rows.join(large, list(by), "left_semi"))))
+    part_no = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.ceil(F.col("count") / rows_per_task))
+    dealt = rows.join(large, list(by)).select(*rows.columns, part_no.alias("part_no"))
+    return small_fits.unionByName(across_tasks(checkpoint(dealt)))
 
 
-def ascend(states: DataFrame, by: Sequence[str], sums_at: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Step every group's ascent until all have finished; a finished group costs nothing more.
+def fit_in_parts(
+    rows: DataFrame,
+    by: Sequence[str],
+    part_column: str,
+    to_part: Callable[[pa.Table], Part],
+    begin: Callable[[np.ndarray], tuple[np.ndarray, Ascent]],
+    describe: Callable[[np.ndarray, Ascent], dict],
+    schema: StructType,
+) -> DataFrame:
+    """Fit every group from its parts, and give what ``describe`` says of it; a finished group costs nothing more.
 
-    ``sums_at`` takes the unfinished states and gives each group's packed moments, as ``sums``, at its
-    ``coefficients``. The states are checkpointed after every step, so lost executors repeat only one.
+    The rows are shuffled once. The states are checkpointed after every step, so lost executors repeat only one.
     """
-    states = checkpoint(states)
-    while not (running := states.where(~F.col("finished"))).isEmpty():
-        stepped = map_groups(running.join(sums_at(running), list(by)), ascent.advance_from_sums, states.schema)
-        states = checkpoint(states.where("finished").unionByName(stepped))
-    return states
+    by, key = list(by), [*by, part_column]
+    vectors = schema_with(rows, key, "vector array<double>")
+    arrow_vectors = to_arrow_schema(vectors)
+
+    def profile(part_key: tuple, table: pa.Table) -> pa.Table:
+        return batches.keyed_rows(part_key, [{"vector": to_part(table).profile()}], arrow_vectors)
+
+    def measure(part_key: tuple, table: pa.Table, state: pa.Table) -> pa.Table:
+        with np.errstate(all="ignore"):
+            moments = to_part(table).moments(Ascent.from_row(state.to_pylist()[0]))
+        return batches.keyed_rows(part_key, [{"vector": moments.pack()}], arrow_vectors)
+
+    def start(row: dict) -> dict:
+        totals, ascent = begin(np.array(row["parts"], dtype=float))
+        return row | vars(ascent) | {"totals": totals}
+
+    def gathered(parts: DataFrame) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct(part_column, "vector")))["vector"]
+        return parts.groupBy(*by).agg(in_order.alias("parts"))
+
+    with cached(rows.repartition(*key)) as dealt:
+        profiles = checkpoint(dealt.groupBy(*key).applyInArrow(profile, vectors))
+        states = checkpoint(map_groups(gathered(profiles), start, schema_with(rows, by, _STATE)))
+        while not (running := states.where(~F.col("finished"))).isEmpty():
+            needed = dealt.join(broadcast_if_small(running.select(*by)), by, "left_semi").groupBy(*key)
+            sums = needed.cogroup(profiles.select(*key).join(running, by).groupBy(*key)).applyInArrow(measure, vectors)
+            stepped = map_groups(running.join(gathered(sums), by), advance_from_parts, states.schema)
+            states = checkpoint(states.where("finished").unionByName(stepped))
+    return map_groups(states, lambda row: row | describe(np.array(row["totals"]), Ascent.from_row(row)), schema)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +13,9 @@ from pyspark.sql.types import StructType
 
 from flowgravity.functions.literals import literal_array
 from flowgravity.functions.names import quoted
-from flowgravity.functions.numeric import add_up
-from flowgravity.functions.statistics import unit_deviance
 from flowgravity.kernels import batches, poisson
-from flowgravity.kernels.ascent import TINY
-from flowgravity.operators.newton import ASCENT_COLUMNS, ROWS_PER_TASK, ascend, map_groups, route_by_size, schema_with
-from flowgravity.runtime import broadcast_if_small, checkpoint
+from flowgravity.operators.newton import ROWS_PER_TASK, fit_in_parts, route_by_size, schema_with
+from flowgravity.runtime import checkpoint
 
 INTERCEPT = "intercept"
 
@@ -104,7 +100,7 @@ def fit_and_score(
 
     def across_tasks(rows: DataFrame) -> DataFrame:
         fits = rows.select(*slice_key).distinct().join(_fit_across_tasks(rows, by, "", regressors), list(by))
-        return score_ppml(rows, checkpoint(fits), slice_key, regressors)
+        return score_ppml(rows.drop("part_no"), checkpoint(fits), slice_key, regressors)
 
     def whole_groups(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*by).applyInArrow(in_task, schema)
@@ -133,53 +129,17 @@ def _fit_in_tasks(rows: DataFrame, by: Sequence[str], models: Models) -> DataFra
     def fit_group(key: tuple, table: pa.Table) -> pa.Table:
         fits, (value,) = [], batches.numbers(table, ["value"]).T
         for name, regressors in models.items():
-            design = batches.design(table, regressors)
-            used = np.isfinite(design.sum(axis=1) + value) & (value >= 0)
-            fits.append({"model": name, "terms": [INTERCEPT, *regressors], **poisson.fit(design[used], value[used])})
+            used = poisson.usable(batches.design(table, regressors), value)
+            fits.append({"model": name, "terms": [INTERCEPT, *regressors], **poisson.fit(*used)})
         return batches.keyed_rows(key, fits, arrow_schema)
 
     return rows.groupBy(*by).applyInArrow(fit_group, schema)
 
 
-def _packed_sums(terms: Sequence[Column], weight: Column, gap: Column, deviance: Column, pearson: Column) -> Column:
-    """Aggregate: the moments of a group in the layout of ``Moments.pack``."""
-    information = (weight * first * second for place, first in enumerate(terms) for second in terms[place:])
-    return F.array(*map(F.sum, (deviance, pearson, *(gap * term for term in terms), *information)))
-
-
 def _fit_across_tasks(rows: DataFrame, by: Sequence[str], name: str, regressors: Sequence[str]) -> DataFrame:
-    usable, value, zero, one = _is_usable(rows, regressors), F.col("value"), F.lit(0.0), F.lit(1.0)
-
-    def beside(groups: DataFrame) -> DataFrame:
-        return rows.where(usable).join(broadcast_if_small(groups), list(by))
-
-    used, *columns = (F.when(usable, F.col(c).cast("double")) for c in ("value", *regressors))
-    profiles = checkpoint(
-        rows.groupBy(*by).agg(
-            F.count(used).alias("n_obs"),
-            F.avg(used).alias("average"),
-            (2 * (F.sum(used * F.log(used)) - F.sum(used) * F.log(F.avg(used)))).alias("null_deviance"),
-            F.array(zero, *map(F.avg, columns)).alias("centre"),
-            F.array(zero, *(F.max(column) - F.min(column) for column in columns)).alias("spans"),
-        )
-    )
+    def to_part(table: pa.Table) -> poisson.Rows:
+        return poisson.usable(batches.design(table, regressors), batches.numbers(table, ["value"])[:, 0])
 
-    # Centred terms keep the cross products accurate where a regressor hardly varies.
-    terms = [one, *(F.col(c).cast("double") - F.get("centre", place) for place, c in enumerate(regressors, start=1))]
-    guess = (value + F.col("average")) / 2
-    plain = _packed_sums(terms, one, zero, zero, zero).alias("plain")
-    weighted = _packed_sums(terms, guess, guess * F.log(guess) + value - guess, zero, zero).alias("weighted")
-    opening = profiles.join(beside(profiles).groupBy(*by).agg(plain, weighted), list(by), "left")
-    states = map_groups(opening, poisson.begin_from_sums, schema_with(profiles, profiles.columns, ASCENT_COLUMNS))
-
-    index = add_up(term * F.get("coefficients", place) for place, term in enumerate(terms))
-    fitted, mean = F.greatest(F.exp(index), F.lit(TINY)), F.col("mean")
-    sums = _packed_sums(terms, mean, value - mean, unit_deviance(value, mean), F.pow(value - mean, 2) / mean)
-
-    def sums_at(running: DataFrame) -> DataFrame:
-        scored = beside(running.select(*by, "centre", "coefficients")).withColumn("mean", fitted)
-        return scored.groupBy(*by).agg(sums.alias("sums"))
-
-    labels = {"model": F.lit(name), "terms": literal_array([INTERCEPT, *regressors])}
-    finished = ascend(states, by, sums_at).withColumns(labels)
-    return map_groups(finished, poisson.finish_from_sums, schema_with(rows, by, _FIT_COLUMNS))
+    schema = schema_with(rows, by, _FIT_COLUMNS)
+    fits = fit_in_parts(rows, by, "part_no", to_part, poisson.begin, poisson.describe, schema)
+    return fits.withColumns({"model": F.lit(name), "terms": literal_array([INTERCEPT, *regressors])})

@@ -11,9 +11,9 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 
-from flowgravity.kernels import effects
+from flowgravity.kernels import ascent, effects
 from flowgravity.operators import diagnostics
-from flowgravity.operators.fixed_effects import fit_fixed_effects
+from flowgravity.operators.fixed_effects import fit_fixed_effects, tidy_effects
 from flowgravity.operators.gravity import Specification, scored_rows
 from flowgravity.operators.panel import Panel
 from flowgravity.operators.ppml import fit_and_score, fit_ppml
@@ -97,6 +97,18 @@ def test_groups_too_large_for_a_task_get_the_same_fit(groups):
             np.testing.assert_allclose(np.array(actual[column], float), np.array(expected[column], float), rtol=1e-6)
 
 
+def test_nearly_dependent_terms_get_the_same_fit_whatever_the_size_of_the_group(spark):
+    x, noise, shock = np.random.default_rng(3).normal(size=(3, 400))
+    table = pd.DataFrame({"x": x, "value": np.exp(x + shock)})
+    variants = (table.assign(product=str(nearness), z=x + nearness * noise) for nearness in (5e-8, 5e-7, 5e-6))
+    rows, model = spark.createDataFrame(pd.concat(variants)), Specification("near", ("x", "z"), pooled=True)
+    in_task, across_tasks = (fit(rows, model, rows_per_task=n).orderBy("product").collect() for n in (400, 150))
+    assert [row.n_terms for row in in_task] == [row.n_terms for row in across_tasks] == [3, 3, 2]
+    for one, other in zip(in_task, across_tasks, strict=True):
+        for column in ("estimates", "std_errors"):
+            np.testing.assert_allclose(np.array(one[column], float), np.array(other[column], float), rtol=1e-6)
+
+
 def test_groups_too_large_for_a_task_get_the_same_scores(groups):
     sliced = groups.selectExpr("*", "string(size) AS row_id", "int(size) AS slice")
     in_tasks, across_tasks = (
@@ -140,8 +152,36 @@ def test_fixed_effects_equal_a_fit_with_dummies(spark, two_way, rows_per_task):
     ]
     expected = pd.DataFrame(expected, columns=["product", "term", "estimate", "n_obs"])
     assert expected.estimate.count() == 4
-    actual = fit_fixed_effects(rows, Panel.from_flows(rows), terms, rows_per_task=rows_per_task)
-    assert_same(actual, expected, atol=1e-6)
+    fits = checkpoint(fit_fixed_effects(rows, Panel.from_flows(rows), terms, rows_per_task=rows_per_task))
+    assert_same(tidy_effects(fits), expected, atol=1e-6)
+    statuses = {"p": "converged", "q": "converged", "silent": "no_free_term"}
+    assert dict(fits.select("product", "status").collect()) == statuses
+
+
+def trade_year(random: np.random.Generator, nearness: float) -> effects.TradeYear:
+    """Flows among twelve countries with a cost, and a second term that differs from it by ``nearness``."""
+    pairs = np.array(list(permutations(range(12), 2)))
+    cost, noise, shock = random.normal(size=(3, len(pairs)))
+    return effects.TradeYear(np.column_stack([pairs, np.exp(5 - cost + shock), cost, cost + nearness * noise]))
+
+
+@pytest.mark.parametrize(("nearness", "n_terms"), [(5e-8, 1), (5e-7, 2), (5e-6, 2)])
+def test_fixed_effects_drop_terms_by_the_same_rule_as_other_models(nearness, n_terms):
+    fitted = effects.fit([trade_year(np.random.default_rng(seed), nearness) for seed in range(3)])
+    assert np.isfinite(fitted["estimates"]).sum() == n_terms
+
+
+def test_fixed_effects_take_as_many_rounds_as_they_need():
+    year = trade_year(np.random.default_rng(0), 1.0)
+    totals, slow = effects.begin(year.profile()[None])
+    # Overstating the curvature makes every step a tenth of what it should be.
+    while not slow.finished:
+        with np.errstate(all="ignore"):
+            deviance, pearson, score, information = year.moments(slow)
+        slow.advance(ascent.Moments(deviance, pearson, score, 10 * information))
+    fitted = effects.describe(totals, slow)
+    assert fitted["n_rounds"] > 50 and fitted["status"] == "converged"
+    np.testing.assert_allclose(fitted["estimates"], effects.fit([year])["estimates"], atol=1e-4)
 
 
 @pytest.mark.parametrize("seed", range(10))
