@@ -13,7 +13,6 @@ from flowgravity.functions.numeric import nan_to_null
 from flowgravity.functions.text import parse_header_name, parse_year
 from flowgravity.operators.countries import convert_country_code, country_name_to_code, match_country_names
 from flowgravity.operators.reshape import for_each, melt_sheet, merge_header_row, ordered_pairs
-from flowgravity.runtime import MAX_BROADCAST_ROWS
 from flowgravity.settings import AGREEMENTS, YEARS
 
 COUNTRY_YEAR = ["year", "geo"]
@@ -22,17 +21,15 @@ RISK_PREFIX = "gprc_"
 NATIONAL_CAPITAL = 1
 
 
-def as_lookup(covariate: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Ready a stored covariate table for joining: fail if a key repeats, and broadcast it if it is small.
+def as_lookup(covariate: DataFrame) -> DataFrame:
+    """Ready a covariate table for joining: whatever job reads it fails if a key repeats.
 
     A repeated key would silently multiply the rows of the panel. Rows without a country match nothing.
     """
     key = [column for column in ("year", "geo", "geo_from", "geo_to") if column in covariate.columns]
-    keyed = covariate.dropna(subset=key)
-    n_keys, most = keyed.groupBy(*key).count().agg(F.count("*"), F.max("count")).first()
-    if n_keys and most > 1:
-        raise ValueError(f"the covariate table with columns {covariate.columns} has a key {key} {most} times")
-    return F.broadcast(keyed) if n_keys <= max_broadcast_rows else keyed
+    counted = covariate.dropna(subset=key).withColumn("rows", F.count("*").over(Window.partitionBy(*key)))
+    message = F.format_string(f"a covariate table with columns {covariate.columns} has a key %d times", "rows")
+    return counted.where(F.assert_true(F.col("rows") == 1, message).isNull()).drop("rows")
 
 
 def prepare_gdp(indicator: DataFrame, codes: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:

@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowgravity.functions.literals import literal_array
 from flowgravity.functions.numeric import finite, sum_where
 from flowgravity.operators.panel import Panel, dominant_cells, every_cell
 from flowgravity.operators.ppml import fit_and_score, fit_ppml, score_ppml
 from flowgravity.operators.reshape import for_each, nest_groups
+from flowgravity.runtime import MAX_BROADCAST_ROWS
 from flowgravity.settings import AGREEMENTS, FLOW_KEY, NETWORK_KEY, YEARS
 
 PANEL_FIGURES = ("value", *AGREEMENTS, "gdp_from", "gdp_to", "distance_km", "spread_from", "spread_to", "ei")
@@ -53,26 +53,33 @@ FULL_POOLED = Specification("gravity_full_pooled", FULL_YEARLY.regressors, poole
 SPECIFICATIONS = (IMPORTANCE_YEARLY, IMPORTANCE_POOLED, AGREEMENTS_YEARLY, FULL_YEARLY, FULL_POOLED)
 
 
+def _keyed_by_nodes(covariate: DataFrame, panel: Panel, **ends: str) -> DataFrame:
+    """A covariate for the panel's countries. Its keys are unique, so the axes bound its size for a broadcast."""
+    yearly = "year" in covariate.columns
+    by_nodes = panel.numbered(covariate.where(F.col("year").isin(*panel.years)) if yearly else covariate, **ends)
+    bound = panel.side ** len(ends) * (len(panel.years) if yearly else 1)
+    return F.broadcast(by_nodes) if bound <= MAX_BROADCAST_ROWS else by_nodes
+
+
 def _at_both_ends(rows: DataFrame, panel: Panel, covariate: DataFrame, figure: str) -> DataFrame:
-    by_node = covariate.select("year", panel.node_no("geo").alias("node"), figure).where("node >= 0")
+    by_node = _keyed_by_nodes(covariate.select("year", "geo", figure), panel, node="geo")
     for end, suffix in (("origin", "from"), ("destination", "to")):
         rows = rows.join(by_node.toDF("year", end, f"{figure}_{suffix}"), ["year", end], "left")
     return rows
 
 
 def _for_the_pair(rows: DataFrame, panel: Panel, covariate: DataFrame) -> DataFrame:
-    ends = {"origin": panel.node_no("geo_from"), "destination": panel.node_no("geo_to")}
-    by_nodes = covariate.withColumns(ends).drop("geo_from", "geo_to").where("least(origin, destination) >= 0")
+    by_nodes = _keyed_by_nodes(covariate, panel, origin="geo_from", destination="geo_to")
     return rows.join(by_nodes, [key for key in ("year", "origin", "destination") if key in by_nodes.columns], "left")
 
 
 def _with_exporter_importance(rows: DataFrame, panel: Panel, importance: DataFrame) -> DataFrame:
     """Scores are joined one network at a time, the way the rows are partitioned, so those stay where they are."""
-    nested = nest_groups(importance.select(*NETWORK_KEY, "geo_omit", "ei"), NETWORK_KEY, "nodes")
-    aligned = F.when(F.col("nodes.geo_omit") == literal_array(panel.countries), F.col("nodes.ei"))
+    by_node = panel.numbered(importance.select(*NETWORK_KEY, "geo_omit", "ei"), node="geo_omit")
+    aligned = F.when(F.col("nodes.node") == F.sequence(F.lit(0), F.lit(panel.side - 1)), F.col("nodes.ei"))
     scores = aligned.otherwise(F.raise_error("the importance scores are not for the panel's countries"))
-    joined = rows.join(nested.select(*NETWORK_KEY, scores.alias("scores")), NETWORK_KEY, "left")
-    return joined.withColumn("ei", F.get("scores", "origin"))
+    nested = nest_groups(by_node, NETWORK_KEY, "nodes").select(*NETWORK_KEY, scores.alias("scores"))
+    return rows.join(nested, NETWORK_KEY, "left").withColumn("ei", F.get("scores", "origin"))
 
 
 def gravity_panel(
@@ -99,7 +106,7 @@ def gravity_panel(
         rows = _for_the_pair(rows, panel, distances)
     if spreads is not None:
         rows = _at_both_ends(rows, panel, spreads, "spread")
-    return rows.select(*NETWORK_KEY, *panel.codes(), *(column for column in PANEL_FIGURES if column in rows.columns))
+    return panel.coded(rows).select(*FLOW_KEY, *(column for column in PANEL_FIGURES if column in rows.columns))
 
 
 def model_frame(panel: DataFrame) -> DataFrame:

@@ -2,12 +2,11 @@
 
 Row i, column j of a network's matrix is the share of importer j's purchases that comes from exporter i.
 Spark gathers each network's flows and spreads the networks over the cluster. A matrix exists only inside a
-task, and its size is bounded by the country axis, which ``Panel`` checks.
+task, and only over the countries that its network links.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import replace
 
@@ -20,12 +19,13 @@ from pyspark.sql.types import StructType
 
 from flowgravity.functions.names import columns_of
 from flowgravity.kernels import batches, spectra
-from flowgravity.operators.panel import Panel
-from flowgravity.operators.reshape import for_each, nest_groups, number_large_groups
+from flowgravity.kernels.network import STAND_INS, Network
+from flowgravity.operators.panel import Panel, every_cell
+from flowgravity.operators.reshape import nest_groups, number_large_groups
 from flowgravity.runtime import checkpoint
 from flowgravity.settings import NETWORK_KEY, YEARS
 
-# Where there are more countries than this, each network is solved by several tasks.
+# A network that links more countries than this is solved by several tasks.
 COUNTRIES_PER_TASK = 256
 SORTED_ROWS_PER_TASK = 2_000_000
 SCREENING_TOLERANCE = 1e-4
@@ -34,7 +34,7 @@ RANKED_DECIMALS = 6
 # The type of a result column that a solver fills with node numbers, and that comes out as country codes.
 COUNTRY = "country"
 
-Solver = Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]]
+Solver = Callable[[Network, np.ndarray], dict[str, np.ndarray]]
 
 
 def share_of_imports(flows: DataFrame, within: Sequence[str] = NETWORK_KEY) -> DataFrame:
@@ -56,10 +56,10 @@ def _packed_networks(panel: Panel, pooled: bool) -> DataFrame:
 
     For pooled shares, each importer's total over all years comes along as one more row of the matrix.
     """
-    side = len(panel.countries)
+    side = panel.side
     packed = (
         panel.numbered(panel.flows)
-        .selectExpr(*NETWORK_KEY, f"origin * {side} + destination AS cell", "value")
+        .selectExpr(*NETWORK_KEY, f"origin * {side}L + destination AS cell", "value")
         .unionByName(panel.networks.where(F.lit(side > 0)), allowMissingColumns=True)
         .repartition(panel.partitions, *NETWORK_KEY)
         .groupBy(*NETWORK_KEY)
@@ -68,7 +68,7 @@ def _packed_networks(panel: Panel, pooled: bool) -> DataFrame:
     entries = F.col("entries")
     if pooled:
         totals = panel.flows.groupBy("product", "geo_to").agg(F.sum("value").alias("value"))
-        last_row = totals.select("product", (side * side + panel.node_no("geo_to")).alias("cell"), "value")
+        last_row = panel.numbered(totals, node="geo_to").selectExpr("product", f"{side**2}L + node AS cell", "value")
         packed = packed.join(nest_groups(last_row, ["product"], "totals"), "product", "left")
         entries = F.concat(entries, F.coalesce("totals", F.array()))
     return packed.select(*NETWORK_KEY, entries["cell"].alias("cells"), entries["value"].alias("values"))
@@ -80,48 +80,42 @@ def map_networks(
     columns: Mapping[str, str],
     pooled: bool = False,
     countries_per_task: int | None = COUNTRIES_PER_TASK,
+    stand_ins: int = STAND_INS,
 ) -> DataFrame:
-    """Run ``solve(matrix, nodes)`` on the shares of every network, to get the typed ``columns``.
+    """Run ``solve(network, nodes)`` on every network, to get the typed ``columns``.
 
-    ``nodes`` are the country numbers that the call must answer for: all of them, or one task's block.
+    ``nodes`` are the country numbers that the call must answer for: at most ``countries_per_task``, or else all.
     """
-    side = len(panel.countries)
-    blocks = max(1, math.ceil(side / countries_per_task)) if countries_per_task else 1
+    side, at_once = panel.side, countries_per_task or max(panel.side, 1)
     numbered = {name: "int" if kind == COUNTRY else kind for name, kind in columns.items()}
     schema = StructType.fromDDL(columns_of({"year": "int", "product": "string", **numbered}))
     arrow_schema = to_arrow_schema(schema)
 
     def solve_all(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in incoming:
-            for year, product, cells, values, block in zip(*batch.columns, strict=True):
-                layout = np.zeros((side + 1, side))
-                layout.flat[cells.values.to_numpy()] = values.values.to_numpy()
-                flows = layout[:side]
-                totals = layout[side] if pooled else flows.sum(axis=0)
-                shares = np.divide(flows, totals, out=np.zeros_like(flows), where=totals != 0)
-                result = solve(shares, np.arange(block.as_py(), side, blocks))
-                yield batches.keyed_columns((year, product), result, arrow_schema)
-
-    work = for_each(_packed_networks(panel, pooled), "block", range(blocks), "int")
-    if blocks > 1:
-        work = work.repartition(panel.partitions * blocks, *NETWORK_KEY, "block")
-    codes = {name: panel.country(F.col(name)) for name, kind in columns.items() if kind == COUNTRY}
-    return work.mapInArrow(solve_all, schema).withColumns(codes)
+            for year, product, cells, values, blocks, block in zip(*batch.columns, strict=True):
+                network = Network(side, cells.values.to_numpy(), values.values.to_numpy(), pooled, stand_ins)
+                nodes = np.argsort(~network.linked, kind="stable")[block.as_py() :: blocks.as_py()]
+                for first in range(0, len(nodes), at_once):
+                    result = solve(network, nodes[first : first + at_once])
+                    yield batches.keyed_columns((year, product), result, arrow_schema)
+
+    work = _packed_networks(panel, pooled).withColumns({"blocks": F.lit(1), "block": F.lit(0)})
+    if side > at_once:
+        ends = f"array_union(transform(cells, cell -> cell div {side}), transform(cells, cell -> cell % {side}))"
+        work = work.withColumn("blocks", F.expr(f"greatest(ceil(size({ends}) / {at_once}), 1)"))
+        work = work.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        work = work.repartition(panel.partitions, *NETWORK_KEY, "block")
+    countries = (name for name, kind in columns.items() if kind == COUNTRY)
+    return panel.coded(work.mapInArrow(solve_all, schema), *countries)
 
 
 def adjacency_rows(panel: Panel) -> DataFrame:
     """Every network's matrix as one list of shares per exporter, both axes in the order of the codes."""
-
-    def solve(matrix: np.ndarray, nodes: np.ndarray) -> dict:
-        return {"geo_from": nodes, "node_no": nodes, "shares": matrix[nodes]}
-
-    return map_networks(panel, solve, {"geo_from": COUNTRY, "node_no": "int", "shares": "array<double>"})
-
-
-def leave_one_out_edges(shares: DataFrame, omitted: Sequence[str]) -> DataFrame:
-    """For each of a few countries, the links that remain without it, for inspection. Shares are not rescaled."""
-    omit = F.col("geo_omit")
-    return for_each(shares, "geo_omit", omitted).where((F.col("geo_from") != omit) & (F.col("geo_to") != omit))
+    shares = share_of_imports(panel.flows).withColumn("value", F.col("share")).drop("share")
+    rows = nest_groups(every_cell(replace(panel, flows=shares)), [*NETWORK_KEY, "origin"], "cells")
+    listed = rows.selectExpr(*NETWORK_KEY, "origin AS geo_from", "origin AS node_no", "cells.value AS shares")
+    return panel.coded(listed, "geo_from")
 
 
 def leave_one_out_summary(panel: Panel) -> DataFrame:
@@ -155,8 +149,8 @@ def leave_one_out_summary(panel: Panel) -> DataFrame:
 def leave_one_out_eigenvalue(panel: Panel, countries_per_task: int = COUNTRIES_PER_TASK) -> DataFrame:
     """``ei``, the leading eigenvalue of each network without each country. Lower means more important."""
 
-    def solve(matrix: np.ndarray, nodes: np.ndarray) -> dict:
-        return {"geo_omit": nodes, "ei": spectra.rightmost_eigenvalues(matrix, nodes)}
+    def solve(network: Network, nodes: np.ndarray) -> dict:
+        return {"geo_omit": nodes, "ei": spectra.rightmost_eigenvalues(network.shares, network.place[nodes])}
 
     return map_networks(panel, solve, {"geo_omit": COUNTRY, "ei": "double"}, countries_per_task=countries_per_task)
 
@@ -164,9 +158,9 @@ def leave_one_out_eigenvalue(panel: Panel, countries_per_task: int = COUNTRIES_P
 def screen_leave_one_out(panel: Panel, tolerance: float = SCREENING_TOLERANCE) -> DataFrame:
     """``leave_one_out_eigenvalue`` to about ``tolerance``, for a third of the iterations."""
 
-    def solve(matrix: np.ndarray, nodes: np.ndarray) -> dict:
-        scores = spectra.rightmost_eigenvalues(matrix, nodes, tolerance)
-        signed = np.full(len(nodes), (matrix < 0).any())
+    def solve(network: Network, nodes: np.ndarray) -> dict:
+        scores = spectra.rightmost_eigenvalues(network.shares, network.place[nodes], tolerance)
+        signed = np.full(len(nodes), (network.shares < 0).any())
         return {"geo_omit": nodes, "ei_approx": np.where(signed, scores, scores.clip(0, 1)), "has_negative": signed}
 
     return map_networks(panel, solve, {"geo_omit": COUNTRY, "ei_approx": "double", "has_negative": "boolean"})
@@ -175,9 +169,9 @@ def screen_leave_one_out(panel: Panel, tolerance: float = SCREENING_TOLERANCE) -
 def critical_countries(panel: Panel, n: int = 5) -> DataFrame:
     """The ``n`` countries whose removal weakens each network with links most, and their place a year earlier."""
 
-    def solve(matrix: np.ndarray, nodes: np.ndarray) -> dict:
-        ranked = nodes if matrix.any() else nodes[:0]
-        return {"geo": ranked, "ei": spectra.rightmost_eigenvalues(matrix, ranked)}
+    def solve(network: Network, nodes: np.ndarray) -> dict:
+        ranked = nodes if network.shares.any() else nodes[:0]
+        return {"geo": ranked, "ei": spectra.rightmost_eigenvalues(network.shares, network.place[ranked])}
 
     weakest_first = Window.partitionBy(*NETWORK_KEY).orderBy(F.round("ei", RANKED_DECIMALS), "geo")
     history = Window.partitionBy("product", "geo").orderBy("year")
@@ -193,7 +187,8 @@ def critical_countries(panel: Panel, n: int = 5) -> DataFrame:
 def remove_successively(panel: Panel, removals: int = 3) -> DataFrame:
     """Take the most important country out of each network with links, rescore the rest, and repeat."""
 
-    def solve(matrix: np.ndarray, remaining: np.ndarray) -> dict:
+    def solve(network: Network, _: np.ndarray) -> dict:
+        matrix, remaining = network.shares, np.arange(len(network.members))
         steps = min(removals, len(matrix) - 1) if matrix.any() else 0
         removed, left = np.zeros(steps, dtype=int), np.zeros(steps)
         for step in range(steps):
@@ -201,31 +196,37 @@ def remove_successively(panel: Panel, removals: int = 3) -> DataFrame:
             weakest = np.argmin(scores.round(RANKED_DECIMALS))
             removed[step], left[step] = remaining[weakest], scores[weakest]
             remaining = np.delete(remaining, weakest)
-        return {"round_no": np.arange(steps) + 1, "geo_removed": removed, "ei": left}
+        return {"round_no": np.arange(steps) + 1, "geo_removed": network.members[removed], "ei": left}
 
     columns = {"round_no": "int", "geo_removed": COUNTRY, "ei": "double"}
-    return map_networks(panel, solve, columns, countries_per_task=None)
+    return map_networks(panel, solve, columns, countries_per_task=None, stand_ins=removals + 1)
 
 
 def supplier_centrality(panel: Panel, pooled: bool = True) -> DataFrame:
     """``ei_full``, each country's entry in the leading eigenvector; null where that is not unique."""
 
-    def solve(matrix: np.ndarray, nodes: np.ndarray) -> dict:
-        return {"geo": nodes, "ei_full": spectra.leading_eigenvectors(matrix, np.array([spectra.NO_NODE]))[0]}
+    def solve(network: Network, nodes: np.ndarray) -> dict:
+        (vector,) = spectra.leading_eigenvectors(network.shares, np.array([spectra.NO_NODE]))
+        return {"geo": nodes, "ei_full": vector[network.place[nodes]]}
 
     return map_networks(panel, solve, {"geo": COUNTRY, "ei_full": "double"}, pooled, countries_per_task=None)
 
 
 def _product_fits_a_task(panel: Panel) -> bool:
     """Whether one task can sort a row for every year and pair. All products have equally many."""
-    return len(YEARS) * len(panel.countries) ** 2 <= SORTED_ROWS_PER_TASK
+    return len(YEARS) * panel.side**2 <= SORTED_ROWS_PER_TASK
+
+
+def _vectors_without(network: Network, nodes: np.ndarray) -> np.ndarray:
+    """The leading eigenvector without each of the nodes, and last that of the whole network."""
+    return spectra.leading_eigenvectors(network.shares, np.append(network.place[nodes], spectra.NO_NODE))
 
 
 def leave_one_out_centrality(panel: Panel, pooled: bool = True) -> DataFrame:
     """Every country's centrality in the whole network and without each other country, and how it moves."""
 
-    def solve(matrix: np.ndarray, nodes: np.ndarray) -> dict:
-        vectors = spectra.leading_eigenvectors(matrix, np.append(nodes, spectra.NO_NODE))
+    def solve(network: Network, nodes: np.ndarray) -> dict:
+        vectors = network.on_axis(_vectors_without(network, nodes))
         return {"geo_omit": nodes, "whole": np.tile(vectors[-1], (len(nodes), 1)), "reduced": vectors[:-1]}
 
     columns = {"geo_omit": COUNTRY, "whole": "array<double>", "reduced": "array<double>"}
@@ -238,13 +239,13 @@ def leave_one_out_centrality(panel: Panel, pooled: bool = True) -> DataFrame:
     shifts = entries.select(
         *NETWORK_KEY,
         "geo_omit",
-        panel.country(F.col("node")).alias("geo"),
+        F.col("node").alias("geo"),
         whole.alias("ei_full"),
         reduced.alias("ei_omitted"),
         (reduced - whole).alias("abs_ei_diff"),
         F.try_divide(reduced, whole).alias("rel_ei_diff"),
     )
-    return shifts.where(F.col("geo") != F.col("geo_omit"))
+    return panel.coded(shifts, "geo").where(F.col("geo") != F.col("geo_omit"))
 
 
 def rank_centrality_shift(panel: Panel) -> DataFrame:
@@ -258,13 +259,14 @@ def rank_centrality_shift(panel: Panel) -> DataFrame:
 def centrality_spillovers(panel: Panel, pooled: bool = False) -> DataFrame:
     """Who gains and who loses most centrality when a country is removed. Only these rows leave the task."""
 
-    def solve(matrix: np.ndarray, nodes: np.ndarray) -> dict:
-        vectors = spectra.leading_eigenvectors(matrix, np.append(nodes, spectra.NO_NODE))
+    def solve(network: Network, nodes: np.ndarray) -> dict:
+        vectors = _vectors_without(network, nodes)
         shifts = vectors[:-1] - vectors[-1]
         defined = ~np.isnan(shifts).all(axis=1)
         shifts, rows = shifts[defined], np.arange(defined.sum())
         gainer, loser = (pick(shifts.round(RANKED_DECIMALS), axis=1) for pick in (np.nanargmax, np.nanargmin))
-        extremes = {"top_gainer": gainer, "gain": shifts[rows, gainer], "top_loser": loser, "loss": shifts[rows, loser]}
+        extremes = {"top_gainer": network.members[gainer], "gain": shifts[rows, gainer]}
+        extremes |= {"top_loser": network.members[loser], "loss": shifts[rows, loser]}
         return {"geo_omit": nodes[defined], **extremes, "total_shift": np.nansum(np.abs(shifts), axis=1)}
 
     extremes = {"top_gainer": COUNTRY, "gain": "double", "top_loser": COUNTRY, "loss": "double"}
@@ -274,12 +276,14 @@ def centrality_spillovers(panel: Panel, pooled: bool = False) -> DataFrame:
 def strong_components(panel: Panel) -> DataFrame:
     """The groups of countries that all supply each other, directly or not, named after their smallest code."""
 
-    def solve(matrix: np.ndarray, nodes: np.ndarray) -> dict:
-        reach = spectra.reachability(matrix > 0)
+    def solve(network: Network, nodes: np.ndarray) -> dict:
+        reach = spectra.reachability(network.flows > 0)
         mutual = reach & reach.T
         size = mutual.sum(axis=1)
         closed = (size > 1) & (reach.sum(axis=0) == size)
-        return {"geo": nodes, "component": mutual.argmax(axis=1), "n_members": size, "self_supplied": closed}
+        at = network.place[nodes]
+        component = np.where(size[at] > 1, network.members[mutual.argmax(axis=1)[at]], nodes)
+        return {"geo": nodes, "component": component, "n_members": size[at], "self_supplied": closed[at]}
 
     columns = {"geo": COUNTRY, "component": COUNTRY, "n_members": "bigint", "self_supplied": "boolean"}
     positive = replace(panel, flows=panel.flows.where(F.col("value") > 0))

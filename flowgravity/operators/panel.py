@@ -9,41 +9,70 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowgravity.functions.literals import literal_array
+from flowgravity.functions.geography import pair_key
 from flowgravity.operators.mirror import drop_world
-from flowgravity.operators.reshape import for_each
-from flowgravity.runtime import collect_bounded, having_key
+from flowgravity.operators.reshape import for_each, number_large_groups
+from flowgravity.runtime import MAX_BROADCAST_ROWS, checkpoint, having_key
 from flowgravity.settings import FLOW_KEY, NETWORK_KEY, WORLD, YEARS
 
-# The world has some 250 countries and territories. Data grows by products and years; this bound on the
-# remaining axis is what lets one task hold one network, which then has at most 4 million cells.
-MAX_COUNTRIES = 2_000
+# Up to this many countries and products are fetched, which saves several jobs; more stay in tables.
+FETCHED_LABELS = 20_000
 CELLS_PER_TASK = 4_000_000
 
+_ENDS = {"origin": "geo_from", "destination": "geo_to"}
+_CELLS_PER_ARRAY = 1 << 16
+
 
 def non_zero_cells(flows: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     """Those reconciled flows that are in the panel and not zero."""
     return drop_world(flows).where(F.col("year").isin(*years) & (F.col("value") != 0)).select(*FLOW_KEY, "value")
 
 
-def _count_countries(codes: DataFrame) -> dict[str, int]:
-    """How often each country occurs in the column ``geo``, in the order of the codes."""
-    counts = codes.where(F.col("geo") != WORLD).groupBy("geo").count()
-    return dict(sorted(collect_bounded(counts, MAX_COUNTRIES, "country codes")))
+class Axes(NamedTuple):
+    """``side`` countries as rows (geo, node), numbered from 0 in the order of their codes, and the products."""
+
+    countries: DataFrame
+    side: int
+    products: DataFrame
+    n_products: int
+
+    @classmethod
+    def of(cls, flows: DataFrame) -> Axes:
+        """The countries and products that occur in some flows, from one pass over them."""
+        spark, labels = flows.sparkSession, "stack(3, product, NULL, NULL, geo_from, NULL, geo_to) AS (product, geo)"
+        named = flows.selectExpr(labels).where(F.col("product").isNotNull() | (F.col("geo") != WORLD)).distinct()
+        if len(few := named.take(FETCHED_LABELS + 1)) <= FETCHED_LABELS:
+            products, geos = (pa.array([row[at] for row in few], pa.string()).drop_null().sort() for at in range(2))
+            countries = spark.createDataFrame(pa.table({"geo": geos, "node": pa.array(range(len(geos)), pa.int32())}))
+            return cls(countries, len(geos), spark.createDataFrame(pa.table({"product": products})), len(products))
+        named = checkpoint(named)
+        products, geos = (named.select(label).dropna() for label in named.columns)
+        placed = number_large_groups(geos, [], ["geo"], spark.sparkContext.defaultParallelism)
+        countries = checkpoint(placed.selectExpr("geo", "int(place - 1) AS node"))
+        return cls(countries, countries.count(), products, products.count())
 
 
 @dataclass(frozen=True)
 class Panel:
-    """The non-zero cells of a panel, with the axes that give it its zeros. ``size`` is about all its cells."""
+    """The non-zero cells of a panel, with the axes that give it its zeros.
+
+    ``countries`` has ``side`` rows (geo, node), and ``networks`` about ``n_networks`` rows (year, product).
+    """
 
     flows: DataFrame
     networks: DataFrame
-    countries: tuple[str, ...]
-    size: int
+    countries: DataFrame
+    side: int
+    n_networks: int
+    years: Sequence[int] = YEARS
 
     @classmethod
     def from_flows(cls, flows: DataFrame, years: Sequence[int] = YEARS) -> Panel:
@@ -51,18 +80,25 @@ class Panel:
 
         There is one row per flow. They are read more than once, so they should come from a stored table.
         """
-        networks = for_each(flows.select("product").distinct(), "year", years, "int").select(*NETWORK_KEY)
-        products = _count_countries(flows.selectExpr("product", "stack(2, geo_from, geo_to) AS geo").distinct())
-        size = max(products.values(), default=0) * len(years) * len(products) ** 2
-        return cls(non_zero_cells(flows, years), networks, tuple(products), size)
+        countries, side, products, n_products = Axes.of(flows)
+        networks = for_each(products, "year", years, "int").select(*NETWORK_KEY)
+        return cls(non_zero_cells(flows, years), networks, countries, side, n_products * len(years), years)
 
     @classmethod
-    def from_cells(cls, cells: DataFrame) -> Panel:
-        """The panel of a stored table that has every cell, as ``complete_panel`` gives it."""
-        diagonal = cells.where(F.col("geo_from") == F.col("geo_to")).withColumnRenamed("geo_from", "geo")
-        rows = _count_countries(diagonal)
-        networks = diagonal.where(F.col("geo").isin(list(rows)[:1])).select(*NETWORK_KEY)
-        return cls(cells.where(F.col("value") != 0), networks, tuple(rows), sum(rows.values()) * len(rows))
+    def from_cells(cls, cells: DataFrame, years: Sequence[int] = YEARS) -> Panel:
+        """The panel of a stored table that has every cell, as ``complete_panel`` gives it.
+
+        The cells of any one exporter hold all the axes, so filters that reach the scan find them.
+        """
+        cell = cells.select(*FLOW_KEY).first()
+
+        def sharing(*fixed: str) -> DataFrame:
+            return cells.where(reduce(and_, (F.col(name) == (cell[name] if cell else None) for name in fixed)))
+
+        flows = cells.where(F.col("value") != 0).select(*FLOW_KEY, "value")
+        networks = sharing("geo_from", "geo_to").select(*NETWORK_KEY)
+        countries, side, _, n_products = Axes.of(sharing("year", "geo_from"))
+        return cls(flows, networks, countries, side, n_products * len(years), years)
 
     def where(self, condition: Column) -> Panel:
         """The part of the panel whose years and products meet a condition, over the same countries."""
@@ -70,34 +106,33 @@ class Panel:
 
     def only(self, networks: DataFrame) -> Panel:
         """The part of the panel for some of its networks, which a stored table lists once each."""
-        return replace(self, flows=having_key(self.flows, networks, "product"), networks=networks)
+        return replace(self, flows=having_key(self.flows, networks, NETWORK_KEY), networks=networks)
 
     def nodes(self, name: str = "geo") -> DataFrame:
         """One row per year, product and country. The short list of networks is spread out before it grows."""
-        return for_each(self.networks.repartition(self.partitions, *NETWORK_KEY), name, self.countries)
+        spread = self.networks.repartition(self.partitions, *NETWORK_KEY)
+        return self.coded(spread.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(self.side - 1)))), name)
 
-    def node_no(self, geo: str) -> Column:
-        """The place on the axis, from 0, of the country in a column; -1 if it is not on the axis.
+    def _translated(self, rows: DataFrame, column: str, given: str, wanted: str) -> DataFrame:
+        axis = self.countries.select(F.col(given).alias(column), F.col(wanted).alias("translated"))
+        joined = rows.join(F.broadcast(axis) if self.side <= MAX_BROADCAST_ROWS else axis, column)
+        return joined.withColumn(column, F.col("translated")).select(*rows.columns)
 
-        A year and two such numbers fit into eight bytes, which Spark joins much faster than text.
-        """
-        return (F.array_position(literal_array(self.countries), F.col(geo)) - 1).cast("smallint")
-
-    def country(self, node_no: Column | str) -> Column:
-        """The country at a place of the axis."""
-        return F.get(literal_array(self.countries), node_no)
+    def numbered(self, rows: DataFrame, **columns: str) -> DataFrame:
+        """Replace columns of codes by node numbers, which Spark joins much faster, keeping the panel's countries only.
 
-    def numbered(self, pairs: DataFrame) -> DataFrame:
-        """A large table of the panel's country pairs with node numbers, ``origin`` and ``destination``, for codes."""
-        axis = pairs.sparkSession.tvf.posexplode(literal_array(self.countries)).selectExpr("smallint(pos)", "col")
-        for number, code in (("origin", "geo_from"), ("destination", "geo_to")):
-            # The axis has at most MAX_COUNTRIES rows.
-            pairs = pairs.join(F.broadcast(axis.toDF(number, code)), code).drop(code)
-        return pairs
+        Each keyword names a new column after the one that it replaces. By default ``origin`` and ``destination``
+        replace ``geo_from`` and ``geo_to``.
+        """
+        for number, code in (columns or _ENDS).items():
+            rows = self._translated(rows, code, "geo", "node").withColumnRenamed(code, number)
+        return rows
 
-    def codes(self) -> list[Column]:
-        """``geo_from`` and ``geo_to`` of a numbered table."""
-        return [self.country("origin").alias("geo_from"), self.country("destination").alias("geo_to")]
+    def coded(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Turn the node numbers in ``columns`` back into codes; without any, undo the default of ``numbered``."""
+        for column in columns or _ENDS:
+            rows = self._translated(rows, column, "node", "geo")
+        return rows if columns else rows.withColumnsRenamed(_ENDS)
 
     @property
     def partitions(self) -> int:
@@ -105,55 +140,66 @@ class Panel:
 
         Such work is much larger than its shuffle, so adaptive execution would give it too few of them.
         """
-        return max(self.flows.sparkSession.sparkContext.defaultParallelism, math.ceil(self.size / CELLS_PER_TASK))
+        needed = min(self.n_networks, math.ceil(self.n_networks * self.side**2 / CELLS_PER_TASK))
+        return max(self.flows.sparkSession.sparkContext.defaultParallelism, needed)
 
 
-def _fill_gaps(cells: DataFrame, panel: Panel, in_order: bool = False) -> DataFrame:
-    """Complete each network's numbered cells to the full square of countries, with 0 in every measure.
+def _fill_gaps(known: DataFrame, panel: Panel, n_cells: int, in_order: bool = False) -> DataFrame:
+    """Complete each network's cells, numbered in ``cell``, to all ``n_cells``, with 0 in every measure.
 
-    A cell may come once per measure, with 0 in the others. The cells of a square are counted row by row, and
-    each known one emits itself and the zeros up to the next. So only known cells are shuffled, and the output
-    is sorted and partitioned by network. ``in_order`` also keeps years together, for writing few files.
+    A cell may come once per measure, with 0 in the others. Each known cell emits itself and the zeros up to the
+    next. So only known cells are shuffled, and the output is sorted and partitioned by network. ``in_order`` also
+    keeps years together, for writing few files.
     """
-    side = len(panel.countries)
-    measures = [name for name in cells.columns if name not in (*NETWORK_KEY, "origin", "destination")]
-    known = cells.selectExpr(*NETWORK_KEY, f"origin * {side} + destination AS known", *measures)
-    marks = known.unionByName(panel.networks.withColumn("known", F.lit(-1)), allowMissingColumns=True)
+    measures = [name for name in known.columns if name not in (*NETWORK_KEY, "cell")]
+    starts = panel.networks.withColumn("known", F.lit(-1))
+    marks = known.withColumnRenamed("cell", "known").unionByName(starts, allowMissingColumns=True)
     marks = (marks.repartitionByRange if in_order else marks.repartition)(panel.partitions, *NETWORK_KEY)
     if len(measures) > 1:
         marks = marks.groupBy(*NETWORK_KEY, "known").agg(*(F.sum(name).alias(name) for name in measures))
 
-    following = F.lead("known", default=side * side).over(Window.partitionBy(*NETWORK_KEY).orderBy("known"))
-    runs = marks.withColumn("last", following - 1).withColumn("cell", F.explode(F.sequence("known", "last")))
-    return runs.where("cell >= 0").selectExpr(
-        *NETWORK_KEY,
-        f"smallint(cell div {side}) AS origin",
-        f"smallint(cell % {side}) AS destination",
-        *(f"if(cell = known, {name}, 0D) AS {name}" for name in measures),
-    )
+    following = F.lead("known", default=n_cells).over(Window.partitionBy(*NETWORK_KEY).orderBy("known"))
+    runs, first, last = marks.withColumn("last", following - 1), F.col("known"), F.col("last")
+    if n_cells > _CELLS_PER_ARRAY:
+        runs = runs.withColumn("first", F.explode(F.sequence(first, last, F.lit(_CELLS_PER_ARRAY))))
+        first, last = F.col("first"), F.least(F.col("first") + _CELLS_PER_ARRAY - 1, last)
+    cells = runs.withColumn("cell", F.explode(F.sequence(first, last))).where("cell >= 0")
+    return cells.selectExpr(*NETWORK_KEY, "cell", *(f"if(cell = known, {name}, 0D) AS {name}" for name in measures))
+
+
+def _fill_square(pairs: DataFrame, panel: Panel, in_order: bool) -> DataFrame:
+    """``_fill_gaps`` over all pairs of an ``origin`` and a ``destination``, counted row by row."""
+    side, measures = panel.side, pairs.drop(*NETWORK_KEY, *_ENDS).columns
+    known = pairs.selectExpr(*NETWORK_KEY, f"origin * {side}L + destination AS cell", *measures)
+    ends = f"int(cell div {side}) AS origin", f"int(cell % {side}) AS destination"
+    return _fill_gaps(known, panel, side * side, in_order).selectExpr(*NETWORK_KEY, *ends, *measures)
 
 
 def every_cell(panel: Panel, in_order: bool = False) -> DataFrame:
     """Every cell of the panel by node numbers, zeros and self pairs included."""
-    return _fill_gaps(panel.numbered(panel.flows), panel, in_order)
+    return _fill_square(panel.numbered(panel.flows), panel, in_order)
 
 
 def dominant_cells(panel: Panel) -> DataFrame:
-    """By node numbers, the larger direction of every pair of different countries; on a tie, from the smaller."""
-    upper_triangle = panel.numbered(panel.flows).selectExpr(
+    """By node numbers, the larger direction of every pair of different countries; on a tie, from the smaller.
+
+    Only the triangle is generated: the pair of ``low`` and ``high`` is cell number high (high - 1) / 2 + low.
+    """
+    pairs = panel.numbered(panel.flows).where("origin != destination")
+    known = pairs.withColumn("high", F.greatest(*_ENDS).cast("long")).selectExpr(
         *NETWORK_KEY,
-        "least(origin, destination) AS origin",
-        "greatest(origin, destination) AS destination",
+        "high * (high - 1) div 2 + least(origin, destination) AS cell",
         "if(origin < destination, value, 0D) AS upward",
         "if(origin > destination, value, 0D) AS downward",
     )
     return (
-        _fill_gaps(upper_triangle, panel)
-        .where("origin < destination")
+        _fill_gaps(known, panel, math.comb(panel.side, 2))
+        .withColumn("high", F.expr("floor((1 + sqrt(1 + 8 * cell)) / 2)"))
+        .withColumn("low", F.expr("cell - high * (high - 1) div 2"))
         .selectExpr(
             *NETWORK_KEY,
-            "if(upward >= downward, origin, destination) AS origin",
-            "if(upward >= downward, destination, origin) AS destination",
+            "int(if(upward >= downward, low, high)) AS origin",
+            "int(if(upward >= downward, high, low)) AS destination",
             "greatest(upward, downward) AS value",
         )
     )
@@ -161,7 +207,7 @@ def dominant_cells(panel: Panel) -> DataFrame:
 
 def complete_panel(panel: Panel, in_order: bool = False) -> DataFrame:
     """The value from every exporter to every importer in every year and product."""
-    return every_cell(panel, in_order).select(*NETWORK_KEY, *panel.codes(), "value")
+    return panel.coded(every_cell(panel, in_order))
 
 
 def bilateral_balance(panel: Panel, in_order: bool = False) -> DataFrame:
@@ -171,13 +217,11 @@ def bilateral_balance(panel: Panel, in_order: bool = False) -> DataFrame:
         """stack(2, origin, destination, value, 0D,
                     destination, origin, 0D, value) AS (origin, destination, export_value, import_value)""",
     )
-    net = (F.col("export_value") - F.col("import_value")).alias("net_export")
-    cells = _fill_gaps(from_both_ends, panel, in_order)
-    return cells.select(*NETWORK_KEY, *panel.codes(), "export_value", "import_value", net)
+    cells = panel.coded(_fill_square(from_both_ends, panel, in_order))
+    return cells.withColumn("net_export", F.col("export_value") - F.col("import_value"))
 
 
 def dominant_flows(panel: Panel) -> DataFrame:
     """One row per year, product and unordered pair of different countries, with its larger direction."""
-    ends = {"geo_low": F.least("origin", "destination"), "geo_high": F.greatest("origin", "destination")}
-    pair = (panel.country(node).alias(name) for name, node in ends.items())
-    return dominant_cells(panel).select(*NETWORK_KEY, *pair, *panel.codes(), "value")
+    ends = ("geo_from", "geo_to")
+    return panel.coded(dominant_cells(panel)).select(*NETWORK_KEY, *pair_key(*ends), *ends, "value")

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from flowgravity.functions.text import parse_integer
 from flowgravity.functions.urls import RECORD_LIMIT
 from flowgravity.operators.countries import match_country_names
-from flowgravity.operators.reshape import batch_keys, for_each
-from flowgravity.runtime import collect_bounded
+from flowgravity.operators.reshape import batch_keys, every_combination, for_each
 from flowgravity.settings import REQUEST_KEY, REQUESTED_CHAPTERS, WORLD_AREA, YEARS
 from flowgravity.sources.chunks import NOT_MAIN_FEED, select_chunks
 from flowgravity.sources.code_lists import AREAS, COMMODITIES
@@ -19,8 +18,6 @@ from flowgravity.sources.responses import EMPTY, FAILED, OK
 
 # The service takes at most this many years, or reporters, in one request.
 KEYS_PER_REQUEST = 5
-# The service numbers its areas with three digits; this leaves ample room.
-MAX_AREAS = 10_000
 # How the area list names the world, and how it marks states that no longer exist.
 WORLD_NAME, FORMER_STATE = "World", "Fmr "
 FAILURES_PER_ALARM = 3
@@ -60,11 +57,9 @@ def chapter_manifest(
 
 def code_manifest(request_codes: DataFrame, areas: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     """One request per area, batch of years and commodity code, for any number of codes."""
-    listed = (row.asDict() for row in collect_bounded(areas.select("area_id", "geo"), MAX_AREAS, "areas"))
     # Each code grows into hundreds of rows, so the codes are spread over the cluster first.
     spread = request_codes.repartition(areas.sparkSession.sparkContext.defaultParallelism, "request_code")
-    slices = for_each(for_each_year_batch(spread, years), "area", listed, "struct<area_id: string, geo: string>")
-    return slices.select("request_code", "request_years", "area.*")
+    return every_combination(for_each_year_batch(spread, years), areas.select("area_id", "geo"), "area_id")
 
 
 def landed_requests(records: DataFrame, decoded: DataFrame) -> DataFrame:

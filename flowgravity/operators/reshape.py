@@ -79,14 +79,21 @@ def batch_keys(df: DataFrame, lists: dict[str, str], order: str, size: int, by:
     return assign_batches(df, order, size, by).groupBy(*by, "batch_no").agg(*joined)
 
 
+def every_combination(left: DataFrame, right: DataFrame, right_key: str, within: Sequence[str] = ()) -> DataFrame:
+    """Each left row with each right row of its group, for results that are defined as such a grid.
+
+    The right rows are hashed into tiles and joined on the tile, so no task has a whole group to itself.
+    """
+    tiled = right.withColumn("tile", F.pmod(F.hash(right_key), F.lit(PAIR_TILES)))
+    return for_each(left, "tile", range(PAIR_TILES), "int").join(tiled, [*within, "tile"]).drop("tile")
+
+
 def ordered_pairs(places: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
     """The ordered pairs of different places, their other columns suffixed ``_from`` and ``_to``.
 
     This is only for covariates that are defined per pair of countries, where the pairs are the result.
-    Destinations are hashed into tiles and joined on the tile, so no task has a whole group to itself.
     """
     own = [column for column in places.columns if column not in within]
-    origins = for_each(places, "tile", range(PAIR_TILES), "int").withColumnsRenamed({c: f"{c}_from" for c in own})
-    destinations = places.withColumn("tile", F.pmod(F.hash(key), F.lit(PAIR_TILES)))
-    pairs = origins.join(destinations.withColumnsRenamed({c: f"{c}_to" for c in own}), [*within, "tile"])
-    return pairs.where(F.col(f"{key}_from") != F.col(f"{key}_to")).drop("tile")
+    origins, destinations = (places.withColumnsRenamed({c: f"{c}_{end}" for c in own}) for end in ("from", "to"))
+    pairs = every_combination(origins, destinations, f"{key}_to", within)
+    return pairs.where(F.col(f"{key}_from") != F.col(f"{key}_to"))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowgravity.operators import covariates
 from flowgravity.plans.workspace import Stage, Workspace
-from flowgravity.runtime import checkpoint, concurrently
+from flowgravity.runtime import broadcast_if_small, checkpoint, concurrently
+from flowgravity.sources.inputs import source_bytes
 
 GDP = Stage("gdp_by_country", covariates.prepare_gdp, ["gdp_indicator", "country_codes"])
 SPREADS = Stage("cds_spreads", covariates.prepare_spreads, ["cds_sheet", "country_codes"])
@@ -20,10 +21,25 @@ RISK_INDEX = Stage("risk_index_long", covariates.risk_readings, ["gpr_sheet"])
 CAPITAL_DISTANCES = Stage("capital_distances", covariates.distances_between_capitals, ["cities", "country_codes"])
 CENTROID_DISTANCES = Stage("centroid_distances", covariates.distances_between_centroids, ["centroids", "country_codes"])
 
+# A sheet of up to this size is read as one partition, so that grouping and joining it takes no shuffle and no job.
+UNSPLIT_SHEET_BYTES = 1024 * 1024
+
+
+def inline_lookup(work: Workspace, stage: Stage) -> DataFrame:
+    """A checked covariate as part of the plan that joins it: its stored table, or else straight from the sources."""
+
+    def plan(item: Stage | str) -> DataFrame:
+        if isinstance(item, Stage):
+            return work.compute(item) if work.is_current(item) else item.build(*map(plan, item.inputs))
+        small = source_bytes(work.spark, work.data_dir, item) <= UNSPLIT_SHEET_BYTES
+        return work.source(item).coalesce(1).hint("merge") if small else work.source(item)
+
+    return covariates.as_lookup(plan(stage))
+
 
 def lookup(work: Workspace, stage: Stage) -> DataFrame:
-    """A covariate computed once from the sources and checked, ready to be joined to a large table."""
-    return covariates.as_lookup(checkpoint(work.compute(stage)))
+    """A covariate computed once and checked, and marked for broadcast if it is small."""
+    return broadcast_if_small(checkpoint(inline_lookup(work, stage)))
 
 
 def gdp_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +93,9 @@ def covariate_store_build(spark: SparkSession, data_dir: str, out_dir: str | Non
     work = Workspace(spark, data_dir, out_dir)
 
     def checked(stage: Stage) -> DataFrame:
-        return covariates.as_lookup(work.rebuild(stage))
+        stored = work.rebuild(stage)
+        covariates.as_lookup(stored).count()
+        return stored
 
     agreements, gdp, spreads, capitals, landlocked, uncertainty, risk, centroids = concurrently(
         spark,

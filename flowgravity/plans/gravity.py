@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from flowgravity.operators import diagnostics, gravity
 from flowgravity.operators.covariates import as_lookup
-from flowgravity.operators.fixed_effects import fit_fixed_effects
+from flowgravity.operators.fixed_effects import fit_fixed_effects, tidy_effects
 from flowgravity.operators.gravity import FULL_POOLED, Specification
 from flowgravity.operators.networks import leave_one_out_eigenvalue
 from flowgravity.operators.panel import Panel
 from flowgravity.plans.commodities import LABELS
-from flowgravity.plans.covariates import AGREEMENT_FLAGS, CAPITAL_DISTANCES, GDP, SPREADS, lookup
+from flowgravity.plans.covariates import AGREEMENT_FLAGS, CAPITAL_DISTANCES, GDP, SPREADS, inline_lookup
 from flowgravity.plans.flows import FLOW_PANEL, current_panel, product_panel
 from flowgravity.plans.networks import IMPORTANCE
 from flowgravity.plans.workspace import Stage, Workspace
@@ -36,9 +36,7 @@ _COVARIATES = {
 
 
 def _from_tables(cells: DataFrame, importance: DataFrame, *covariates: DataFrame) -> DataFrame:
-    checks = (partial(as_lookup, covariate) for covariate in covariates)
-    panel, *lookups = concurrently(cells.sparkSession, partial(Panel.from_cells, cells), *checks)
-    return gravity.gravity_panel(panel, *lookups, importance)
+    return gravity.gravity_panel(Panel.from_cells(cells), *map(as_lookup, covariates), importance)
 
 
 GRAVITY_PANEL = Stage(
@@ -56,7 +54,8 @@ def _from_sources(
     """The gravity panel with only the covariates that ``terms`` come from, storing nothing on the way."""
     wanted = {name: stage for name, (stage, own) in _COVARIATES.items() if own.intersection(terms)}
     reconcile = partial(current_panel, work) if product is None else partial(product_panel, work, product)
-    panel, *lookups = concurrently(work.spark, reconcile, *(partial(lookup, work, stage) for stage in wanted.values()))
+    planned = (partial(inline_lookup, work, stage) for stage in wanted.values())
+    panel, *lookups = concurrently(work.spark, reconcile, *planned)
     given = dict(zip(wanted, lookups, strict=True))
     importance = _importance(work, panel) if "ei" in terms else None
     return gravity.gravity_panel(panel, **given, importance=importance, directed=directed), panel
@@ -77,7 +76,7 @@ def _frame(work: Workspace, models: Sequence[Specification], product: str | None
     if product is None and work.is_current(GRAVITY_PANEL):
         return _Frame(gravity.model_frame(work.load(GRAVITY_PANEL)), None)
     rows, panel = _from_sources(work, {term for model in models for term in model.regressors}, product=product)
-    return _Frame(gravity.model_frame(rows), math.comb(len(panel.countries), 2))
+    return _Frame(gravity.model_frame(rows), math.comb(panel.side, 2))
 
 
 def _store_coefficients(work: Workspace, model: Specification) -> DataFrame:
@@ -221,7 +220,11 @@ def gravity_clustered_errors(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def gravity_fixed_effects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per product, the effects of distance and agreements net of every exporter-year and importer-year."""
-    terms = ("dist_log", *gravity.AGREEMENT_TERMS)
-    rows, panel = _from_sources(Workspace(spark, data_dir, out_dir), terms, directed=True)
-    return fit_fixed_effects(gravity.model_frame(rows), panel, terms, len(YEARS) * math.perm(len(panel.countries), 2))
+    """Per product, the effects of distance and agreements net of every exporter-year and importer-year.
+
+    The fits are stored, each with its status and its number of rounds, as ``fixed_effects_fits``.
+    """
+    work, terms = Workspace(spark, data_dir, out_dir), ("dist_log", *gravity.AGREEMENT_TERMS)
+    rows, panel = _from_sources(work, terms, directed=True)
+    fits = fit_fixed_effects(gravity.model_frame(rows), panel, terms, len(YEARS) * math.perm(panel.side, 2))
+    return tidy_effects(work.store("fixed_effects_fits", fits))

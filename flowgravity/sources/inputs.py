@@ -32,6 +32,12 @@ def source_state(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{location}:{content.getFileCount()}:{content.getLength()}:{status.getModificationTime()}"
 
 
+def source_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of an input's files."""
+    file_system, path = hadoop_path(spark, locate(spark, data_dir, name)[0])
+    return file_system.getContentSummary(path).getLength()
+
+
 def clean_column_names(df: DataFrame) -> DataFrame:
     """Rename the columns to unique lower snake case."""
     return df.toDF(*tidy_names(df.columns))

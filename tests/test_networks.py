@@ -77,11 +77,6 @@ def test_scores_are_attached_to_exporters_and_must_cover_the_panel(triangle):
         gravity_panel(triangle, importance=scores.where("geo_omit != 'A'")).collect()
 
 
-def test_remaining_links_keep_their_shares(triangle):
-    left = networks.leave_one_out_edges(networks.share_of_imports(triangle.flows), ["A"])
-    assert rows(left.drop("year", "product", "value")) == [("B", "C", 0.25, "A"), ("C", "B", 0.75, "A")]
-
-
 def test_a_lone_country_leaves_nothing_to_score(spark):
     alone = panel_of(spark, [("A", "A", 5)])
     assert rows(networks.leave_one_out_eigenvalue(alone)) == [(2000, "27", "A", None)]
@@ -95,7 +90,7 @@ def test_trade_with_only_the_world_has_no_nodes(spark):
 
 
 @settings(max_examples=300)
-@given(st.integers(0, 2**32), st.integers(2, 12), st.floats(0.05, 1), st.sampled_from([0, 0.1, 0.5]))
+@given(st.integers(0, 2**32), st.integers(2, 26), st.floats(0.05, 1), st.sampled_from([0, 0.1, 0.5]))
 def test_iteration_agrees_with_the_dense_solver(seed, side, density, negative):
     random = np.random.default_rng(seed)
     signs = np.where(random.random((side, side)) < negative, -1, 1)
@@ -107,6 +102,24 @@ def test_iteration_agrees_with_the_dense_solver(seed, side, density, negative):
     np.testing.assert_allclose(spectra.leading_eigenvectors(matrix, nodes), vectors, atol=1e-8)
 
 
+@pytest.mark.parametrize("shape", ["two blocs", "five blocs", "bipartite", "cycle"])
+def test_slowly_mixing_networks_need_no_dense_solves(monkeypatch, shape):
+    random, nodes = np.random.default_rng(0), np.arange(200)
+    apart = nodes[:, None] - nodes
+    links = {"bipartite": apart % 2 == 1, "cycle": apart % 5 == 1}
+    links |= {"two blocs": np.where(apart % 2, 1e-4, 1), "five blocs": np.where(apart % 5, 1e-3, 1)}
+    flows = random.lognormal(0, 1, (200, 200)) * random.lognormal(0, 1, (200, 1)) * links[shape]
+    matrix, checked = flows / flows.sum(axis=0), [0, 1, 77]
+    reduced = [brute_force.without(matrix, node) for node in checked]
+    vectors = [np.insert(brute_force.leading_vector(one), node, np.nan) for node, one in zip(checked, reduced)]
+
+    for dense_step in ("_without", "_dense_vector"):
+        monkeypatch.delattr(spectra, dense_step)
+    values = spectra.rightmost_eigenvalues(matrix, nodes)
+    np.testing.assert_allclose(values[checked], [brute_force.rightmost(one) for one in reduced], atol=1e-9)
+    np.testing.assert_allclose(spectra.leading_eigenvectors(matrix, nodes)[checked], vectors, atol=1e-7)
+
+
 def test_importance(results, data_dir):
     assert_same(results["country_importance"].result(), brute_force.importance(data_dir))
 
