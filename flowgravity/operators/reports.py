@@ -49,22 +49,19 @@ def answer_reports(records: DataFrame) -> DataFrame:
     return standardize_reports(records, product)
 
 
-def union_feeds(**feeds: DataFrame) -> DataFrame:
-    """Stack separately kept feeds into one archive, by column name, each under its keyword as ``file_name``."""
-    stacked, *others = (feed.withColumn("file_name", F.lit(name)) for name, feed in feeds.items())
-    for feed in others:
-        stacked = stacked.unionByName(feed, allowMissingColumns=True)
-    return stacked
-
-
 def drop_incomplete(reports: DataFrame) -> DataFrame:
     """The reports that have a partner and every other part of their key."""
     return reports.where(" AND ".join(f"{column} IS NOT NULL" for column in REPORT_KEY))
 
 
+def is_studied(chapters: Sequence[str] = STUDIED_CHAPTERS) -> Column:
+    """Whether the product is all goods together, or a code of any depth within the chapters."""
+    return (F.col("product") == ALL_GOODS) | F.substring("product", 1, 2).isin(*chapters)
+
+
 def filter_products(reports: DataFrame, chapters: Sequence[str] = STUDIED_CHAPTERS) -> DataFrame:
-    """The reports on all goods together, or on a code of any depth within the chapters."""
-    return reports.where((F.col("product") == ALL_GOODS) | F.substring("product", 1, 2).isin(*chapters))
+    """The reports on the studied products."""
+    return reports.where(is_studied(chapters))
 
 
 def studied_reports(records: DataFrame, chapters: Sequence[str] = STUDIED_CHAPTERS) -> DataFrame:

@@ -9,37 +9,48 @@ from pyspark.sql import functions as F
 
 from flowgravity.operators import mirror, panel, quality
 from flowgravity.operators.panel import Panel
-from flowgravity.operators.reports import net_flows, studied_reports
-from flowgravity.plans.reports import REPORT_ISSUES
+from flowgravity.operators.reports import archive_reports, net_flows, studied_reports
 from flowgravity.plans.workspace import Stage, Workspace
 from flowgravity.runtime import checkpoint, concurrently
 from flowgravity.settings import FLOW_KEY
 
 
-def _paired(records: DataFrame) -> DataFrame:
-    return mirror.pair_reports(studied_reports(records))
+def _audited(records: DataFrame) -> DataFrame:
+    return quality.audited_pairs(archive_reports(records))
 
 
-def _netted(paired: DataFrame) -> DataFrame:
-    return net_flows(mirror.unpair_reports(paired))
+def _netted(audited: DataFrame) -> DataFrame:
+    return net_flows(mirror.unpair_reports(audited.where("is_pair")))
 
 
-def _all_cells(paired: DataFrame) -> DataFrame:
-    return panel.complete_panel(Panel.from_flows(mirror.reconcile_mirror_flows(paired)), in_order=True)
+def _panel_of(audited: DataFrame) -> Panel:
+    return Panel.from_flows(mirror.reconcile_mirror_flows(audited.where("is_pair")))
 
 
-def _all_balances(paired: DataFrame) -> DataFrame:
-    return panel.bilateral_balance(Panel.from_flows(mirror.reconcile_mirror_flows(paired)), in_order=True)
+def _all_cells(audited: DataFrame) -> DataFrame:
+    return panel.complete_panel(_panel_of(audited), in_order=True)
 
 
-PAIRED_REPORTS = Stage("paired_reports", _paired, ["trade_records"])
+def _all_balances(audited: DataFrame) -> DataFrame:
+    return panel.bilateral_balance(_panel_of(audited), in_order=True)
+
+
+PAIRED_REPORTS = Stage("paired_reports", _audited, ["trade_records"])
+REPORT_ISSUES = Stage("report_issues", quality.report_issues, [PAIRED_REPORTS])
 NET_REPORTS = Stage("net_reports", _netted, [PAIRED_REPORTS])
 FLOW_PANEL = Stage("flow_panel", _all_cells, [PAIRED_REPORTS], key=FLOW_KEY, partition_by=["year"])
 TRADE_BALANCES = Stage("trade_balances", _all_balances, [PAIRED_REPORTS], partition_by=["year"])
 
 
+def _paired(work: Workspace) -> DataFrame:
+    """The stored pairs, or else a plan for them that leaves out the audit."""
+    if work.is_current(PAIRED_REPORTS):
+        return work.table(PAIRED_REPORTS).read().where("is_pair")
+    return mirror.pair_reports(studied_reports(work.source("trade_records")))
+
+
 def _reconciled(work: Workspace) -> DataFrame:
-    return mirror.reconcile_mirror_flows(work.compute(PAIRED_REPORTS))
+    return mirror.reconcile_mirror_flows(_paired(work))
 
 
 def current_flows(work: Workspace) -> DataFrame:
@@ -64,7 +75,7 @@ def product_panel(work: Workspace, product: str) -> Panel:
         lambda: Panel.from_flows(checkpoint(_reconciled(work).where(chosen))),
         lambda: Panel.from_flows(studied_reports(work.source("trade_records"))),
     )
-    return replace(alone, countries=whole.countries)
+    return replace(alone, countries=whole.countries, side=whole.side)
 
 
 def mirror_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -74,7 +85,7 @@ def mirror_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def mirror_flows_full(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reconciled flows that also recover the exports of silent countries from their partners' imports."""
-    return mirror.recover_mirror_flows(Workspace(spark, data_dir, out_dir).compute(PAIRED_REPORTS))
+    return mirror.recover_mirror_flows(_paired(Workspace(spark, data_dir, out_dir)))
 
 
 def flow_panel_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -104,10 +115,10 @@ def mirror_discrepancy(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def reporter_reliability(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whose reports their partners bear out, which shows where the plain mean of both sides is too trusting."""
-    return quality.rate_reporters(mirror.directed_sides(Workspace(spark, data_dir, out_dir).compute(PAIRED_REPORTS)))
+    return quality.rate_reporters(mirror.directed_sides(_paired(Workspace(spark, data_dir, out_dir))))
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The spells in which a country filed nothing on a product, where the panel's zeros only mean silence."""
-    sides = checkpoint(mirror.directed_sides(Workspace(spark, data_dir, out_dir).compute(PAIRED_REPORTS)))
+    sides = checkpoint(mirror.directed_sides(_paired(Workspace(spark, data_dir, out_dir))))
     return quality.silent_spells(sides, Panel.from_flows(sides))
