@@ -25,6 +25,7 @@ class Stage:
     inputs: Sequence[Stage | str]
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    cluster_by: Sequence[str] = ()
 
 
 def digest(states: Iterable[str]) -> str:
@@ -54,7 +55,7 @@ class Workspace:
         return read_source(self.spark, self.data_dir, name)
 
     def table(self, stage: Stage) -> Table:
-        return Table(self.spark, self.path(stage.name), stage.key, stage.partition_by)
+        return Table(self.spark, self.path(stage.name), stage.key, stage.partition_by, cluster_by=stage.cluster_by)
 
     def tag(self, *inputs: Stage | str) -> str:
         """The tag for something made from these sources and stored stages as they are now."""
@@ -107,7 +108,7 @@ class Workspace:
         if isinstance(item, str):
             scope = {name: value for name, value in vars(settings).items() if name.isupper()}
             return f"{source_state(self.spark, self.data_dir, item)} {__version__} {scope}"
-        return self.table(item).history()[-1].folder
+        return str(self.table(item).history()[-1])
 
     def _lock(self, name: str) -> threading.Lock:
         return self._locks.setdefault(name, threading.Lock())

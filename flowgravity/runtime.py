@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import reduce
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 # Lookup tables are a few codes and numbers wide, so this many rows stay near 100 MB in memory.
 MAX_BROADCAST_ROWS = 1_000_000
-MAX_PUSHED_VALUES = 500
+MAX_PUSHED_VALUES = 10_000
 
 
 def hadoop_path(spark: SparkSession, location: str):
@@ -64,17 +65,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def having_key(stored: DataFrame, keys: DataFrame, prune_by: str | None = None) -> DataFrame:
+def having_key(stored: DataFrame, keys: DataFrame, prune_by: Sequence[str] = ()) -> DataFrame:
     """The rows of a large stored table that have one of the ``keys``, reading as little of it as possible.
 
-    If the keys have few values in the column ``prune_by``, those go to the scan, which skips by Parquet's
-    statistics. If the keys are few they are broadcast, and the table is not shuffled.
+    The keys' values in the columns ``prune_by``, or their range if they are too many, go to the scan, which skips by
+    Parquet's statistics. If the keys are few they are broadcast, and the table is not shuffled.
     """
-    counts = keys.groupBy(prune_by).count().take(MAX_PUSHED_VALUES + 1) if prune_by else None
-    if counts is None or len(counts) > MAX_PUSHED_VALUES:
-        return stored.join(broadcast_if_small(keys), keys.columns, "left_semi")
-    probe = F.broadcast(keys) if sum(count for _, count in counts) <= MAX_BROADCAST_ROWS else keys
-    return stored.where(F.col(prune_by).isin([value for value, _ in counts])).join(probe, keys.columns, "left_semi")
+    counts = keys.groupBy(*prune_by).count().take(MAX_PUSHED_VALUES + 1)
+    if len(counts) <= MAX_PUSHED_VALUES:
+        n_keys = sum(row["count"] for row in counts)
+        filters = [F.col(name).isin(*{row[name] for row in counts}) for name in prune_by]
+    else:
+        n_keys, *ranges = keys.agg(F.count("*"), *(F.array(F.min(name), F.max(name)) for name in prune_by)).first()
+        filters = [F.col(name).between(*bounds) for name, bounds in zip(prune_by, ranges, strict=True)]
+    probe = F.broadcast(keys) if n_keys <= MAX_BROADCAST_ROWS else keys
+    return reduce(DataFrame.where, filters, stored).join(probe, keys.columns, "left_semi")
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:

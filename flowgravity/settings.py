@@ -23,3 +23,5 @@ FLOW_KEY = ["year", "product", "geo_from", "geo_to"]
 PAIR_KEY = ["year", "product", "geo_low", "geo_high"]
 REPORT_KEY = ["year", "product", "direction", "geo_from", "geo_to"]
 REQUEST_KEY = ["area_id", "request_code", "request_years"]
+# New answers concern few products and years, so the tables that they are merged into are kept in this order.
+LOOKUP_ORDER = ["product", "year"]

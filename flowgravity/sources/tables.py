@@ -1,8 +1,9 @@
 """Parquet tables that stay readable when a job stops halfway through a write.
 
 Spark's overwrite deletes first and writes afterwards. Here every write goes to a new numbered folder,
-``version=000003.upsert.TAG``, which counts only once Spark has put its ``_SUCCESS`` file there. Nothing is
-changed or deleted, so the table is always the last finished state. A table has one writer at a time.
+``version=000000003``, which counts only once Spark has put its ``_SUCCESS`` file there. No data is changed or
+deleted, so the table is always the last finished state. Each version notes which earlier ones are still part of
+the table, so opening it costs the same however long its past is. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,38 +20,34 @@ from pyspark.sql.types import StructType
 from flowgravity.runtime import hadoop_path
 
 REPLACE, APPEND, UPSERT, COMPACT = "replace", "append", "upsert", "compact"
-# Readers merge the upserts since the last full version. A new full one is written once they are this many,
-# or as large as that version, so rewriting costs no more than a constant factor on what is upserted.
-MAX_PENDING_UPSERTS = 200
+# Readers merge the writes since the last full version. A new full one is written once they are this many,
+# or as large as that version, so rewriting costs no more than a constant factor on what is written.
+MAX_PENDING_WRITES = 100
 
 _DELETED = "is_deleted"
 _LAYOUT_FILE = "_layout.json"
+# The number of a recent version, which saves listing them all. The table can be read without it.
+_HINT_FILE = "_recent"
 
 
 class Version(NamedTuple):
-    """One write. Its tag says what it was made from, so that a restart can tell that it is done."""
+    """One write. Its tag says what it was made from, so that a restart can tell that it is done.
+
+    A compaction changes no row, so it takes over the ``tag`` and the ``revision`` of the write before it.
+    """
 
     number: int
     kind: str
     tag: str
-
-    @property
-    def folder(self) -> str:
-        return f"version={self.number:09d}.{self.kind}.{self.tag}"
-
-    @classmethod
-    def parse(cls, folder: str) -> Version:
-        number, kind, tag = folder.removeprefix("version=").split(".", 2)
-        return cls(int(number), kind, tag)
-
-
-def _from_last(versions: list[Version], *kinds: str) -> list[Version]:
-    start = max((place for place, version in enumerate(versions) if version.kind in kinds), default=0)
-    return versions[start:]
+    revision: int
 
 
 class Table:
-    """The table in the folder ``path``. The other arguments matter only for writing; ``key`` is never null."""
+    """The table in the folder ``path``. The other arguments matter only for writing; ``key`` is never null.
+
+    Every write is sorted into ranges of ``cluster_by``, so that lookups by those columns skip most files. A table
+    with neither a key nor such columns is a plain log, whose files are never rewritten.
+    """
 
     def __init__(
         self,
@@ -58,41 +56,40 @@ class Table:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         rows_per_file: int = 0,
+        cluster_by: Sequence[str] = (),
     ):
-        self.spark, self.path = spark, path.rstrip("/")
-        self.key, self.partition_by, self.rows_per_file = list(key), list(partition_by), rows_per_file
+        self.spark, self.path, self.rows_per_file = spark, path.rstrip("/"), rows_per_file
+        self.key, self.partition_by, self.cluster_by = list(key), list(partition_by), list(cluster_by)
 
     def history(self) -> list[Version]:
-        """The finished writes since the table was last replaced, oldest first."""
-        finished = sorted(Version.parse(path.getParent().getName()) for path in self._glob("version=*/_SUCCESS"))
-        return _from_last(finished, REPLACE)
+        """The writes that make up the table, oldest first: the last full one and those after it."""
+        return [Version(*version) for version in self._current().get("live", [])]
 
     def exists(self) -> bool:
-        return bool(self.history())
+        return bool(self._current())
 
     def has(self, tag: str) -> bool:
-        """Whether a write with this tag is part of the table."""
-        return any(version.tag == tag for version in self.history())
+        """Whether the table was begun with this tag, or one of the writes in its ``history`` has it."""
+        current = self._current()
+        return bool(current) and tag in (current["origin"], *(Version(*version).tag for version in current["live"]))
 
     def read(self) -> DataFrame:
         """The current rows. The frame keeps showing them after later writes."""
-        live = _from_last(self.history(), COMPACT)
-        if not live:
+        if not (live := self.history()):
             raise FileNotFoundError(f"{self.path} holds no finished table")
-        base = self._scan([version for version in live if version.kind != UPSERT]).drop("version")
-        upserts = [version for version in live if version.kind == UPSERT]
-        if not upserts:
+        base = self.written_in([version for version in live if version.kind != UPSERT])
+        if not (upserts := [version for version in live if version.kind == UPSERT]):
             return base
         changed = newest = self._scan(upserts)
-        key = self._layout(upserts[-1])["key"]
+        key = self._layout(upserts[-1].number)["key"]
         if len(upserts) > 1:
-            row = F.max_by(F.struct(*base.columns, _DELETED), "version")
-            newest = newest.groupBy(*key).agg(row.alias("row")).select("row.*")
+            row = F.max_by(F.struct(*changed.drop(*key, "version").columns), "version")
+            newest = newest.groupBy(*key).agg(row.alias("row")).select(*key, "row.*")
         untouched = base.join(changed, key, "left_anti").select(*base.columns)
         return untouched.unionByName(newest.where(~F.col(_DELETED)).select(*base.columns))
 
     def written_in(self, versions: Sequence[Version]) -> DataFrame:
-        """The rows that some writes of one kind brought, without reading the rest of the table."""
+        """The rows that some writes brought, without reading the rest of the table."""
         return self._scan(versions).drop("version", _DELETED)
 
     def replace(self, rows: DataFrame, tag: str = "manual") -> None:
@@ -103,6 +100,8 @@ class Table:
         """Add ``rows`` as new files."""
         if self.key:
             raise ValueError(f"{self.path} has a key, which appending could repeat; upsert instead")
+        if self.cluster_by:
+            self._compact_if_due()
         self._write(rows, APPEND, tag)
 
     def upsert(self, rows: DataFrame, tag: str = "manual", delete: Column | None = None) -> None:
@@ -113,47 +112,88 @@ class Table:
         if not self.exists():
             self._write(rows.where(~delete), REPLACE, tag)
             return
-        full, *pending = map(self._bytes, _from_last(self.history(), COMPACT))
-        if len(pending) >= MAX_PENDING_UPSERTS or sum(pending) > full:
-            self._write(self.read().orderBy(*self.key), COMPACT, "upserts")
+        self._compact_if_due()
         self._write(rows.withColumn(_DELETED, delete), UPSERT, tag)
 
     def superseded_folders(self) -> list[str]:
         """The folders that readers no longer need, for whoever is in charge of retention."""
-        live = _from_last(self.history(), COMPACT)
-        return [f"{self.path}/{v.folder}" for v in self._started() if live and v < live[-1] and v not in live]
+        live = [version.number for version in self.history()]
+        return [self._folder(number) for number in self._listed() if live and number < live[-1] and number not in live]
 
-    def _glob(self, pattern: str) -> list:
-        file_system, path = hadoop_path(self.spark, f"{self.path}/{pattern}")
-        return [status.getPath() for status in file_system.globStatus(path) or []]
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/version={number:09d}"
 
-    def _bytes(self, version: Version) -> int:
-        file_system, folder = hadoop_path(self.spark, f"{self.path}/{version.folder}")
-        return file_system.getContentSummary(folder).getLength()
+    def _is_there(self, location: str) -> bool:
+        file_system, path = hadoop_path(self.spark, location)
+        return file_system.exists(path)
 
-    def _started(self) -> list[Version]:
-        return sorted(Version.parse(path.getName()) for path in self._glob("version=*"))
+    def _load(self, location: str) -> bytes:
+        file_system, path = hadoop_path(self.spark, location)
+        stream = file_system.open(path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
 
-    def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
-        number = max((version.number for version in self._started()), default=0) + 1
-        folder = f"{self.path}/{Version(number, kind, tag).folder}"
-        # Files alone do not tell the types of partition columns, nor any column of an empty table.
-        file_system, layout_file = hadoop_path(self.spark, f"{folder}/{_LAYOUT_FILE}")
-        stream = file_system.create(layout_file, False)
-        stream.write(json.dumps({"schema": rows.schema.jsonValue(), "key": self.key}).encode())
+    def _save(self, location: str, text: str) -> None:
+        file_system, path = hadoop_path(self.spark, location)
+        stream = file_system.create(path)
+        stream.write(text.encode())
         stream.close()
-        options = {"maxRecordsPerFile": self.rows_per_file, "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
-        rows.write.options(**options).parquet(folder, "append", self.partition_by if kind != UPSERT else None)
 
-    def _layout(self, version: Version) -> dict:
-        file_system, layout_file = hadoop_path(self.spark, f"{self.path}/{version.folder}/{_LAYOUT_FILE}")
-        stream = file_system.open(layout_file)
+    def _layout(self, number: int) -> dict:
+        return json.loads(self._load(f"{self._folder(number)}/{_LAYOUT_FILE}"))
+
+    def _listed(self) -> list[int]:
+        file_system, pattern = hadoop_path(self.spark, f"{self.path}/version={'[0-9]' * 9}")
+        return sorted(int(status.getPath().getName()[-9:]) for status in file_system.globStatus(pattern) or [])
+
+    def _last_started(self) -> int:
+        hint = f"{self.path}/{_HINT_FILE}"
         try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+            number = int(self._load(hint)) if self._is_there(hint) else max(self._listed(), default=0)
+        except (ValueError, Py4JJavaError):
+            # The writer is replacing the hint just now, or was stopped while it did.
+            number = max(self._listed(), default=0)
+        while self._is_there(self._folder(number + 1)):
+            number += 1
+        return number
+
+    def _current(self) -> dict:
+        """The layout of the last finished version; empty if there is none."""
+        finished = (n for n in range(self._last_started(), 0, -1) if self._is_there(f"{self._folder(n)}/_SUCCESS"))
+        return next(map(self._layout, finished), {})
+
+    def _sizes(self, layout: dict) -> list[int]:
+        """The bytes of each live version. A layout is saved before its own data, so it lacks only the last."""
+        file_system, folder = hadoop_path(self.spark, self._folder(Version(*layout["live"][-1]).number))
+        return [*layout["sizes"], file_system.getContentSummary(folder).getLength()]
+
+    def _compact_if_due(self) -> None:
+        full, *pending = self._sizes(current) if (current := self._current()) else [0]
+        if len(pending) >= MAX_PENDING_WRITES or sum(pending) > full:
+            rows = self.read() if self.cluster_by else self.read().orderBy(*self.key)
+            self._write(rows, COMPACT, Version(*current["live"][-1]).tag)
+
+    def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
+        number, before = self._last_started() + 1, {} if kind == REPLACE else self._current()
+        revision = Version(*before["live"][-1]).revision if kind == COMPACT else number
+        live, sizes = (before["live"], self._sizes(before)) if before and kind != COMPACT else ([], [])
+        layout = {"live": [*live, (number, kind, tag, revision)], "sizes": sizes, "origin": before.get("origin", tag)}
+        # Files alone do not tell the types of partition columns, nor any column of an empty table.
+        layout |= {"schema": rows.schema.jsonValue(), "key": self.key}
+        self._save(f"{self._folder(number)}/{_LAYOUT_FILE}", json.dumps(layout))
+        if number > 1:
+            self._save(f"{self.path}/{_HINT_FILE}", str(number))
+
+        if self.cluster_by:
+            order = list(dict.fromkeys([*self.partition_by, *self.cluster_by, *self.key]))
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        options = {"maxRecordsPerFile": self.rows_per_file, "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        partition_by = self.partition_by if kind != UPSERT else None
+        rows.write.options(**options).parquet(self._folder(number), "append", partition_by)
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        schema = StructType.fromJson(self._layout(versions[-1])["schema"]).add("version", "string")
+        schema = StructType.fromJson(self._layout(versions[-1].number)["schema"]).add("version", "string")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{version.folder}" for version in versions)).select(*schema.names)
+        return reader.parquet(*(self._folder(version.number) for version in versions)).select(*schema.names)

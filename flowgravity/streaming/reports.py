@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowgravity.operators import mirror
 from flowgravity.operators.reports import archive_reports, drop_incomplete, latest_reports, studied_reports
 from flowgravity.plans.workspace import Workspace
-from flowgravity.settings import FLOW_KEY, PAIR_KEY, REPORT_KEY
+from flowgravity.settings import FLOW_KEY, LOOKUP_ORDER, PAIR_KEY, REPORT_KEY
 from flowgravity.sources.tables import Table
 from flowgravity.streaming.sinks import CATCH_UP, Pace, follow, merge_into, written_by
 
@@ -18,11 +18,11 @@ def stream_latest_reports(
 ) -> DataFrame:
     """Keep the winning value of every report, and how often the report was seen, in ``latest_reports``."""
     work = Workspace(spark, data_dir, out_dir)
-    latest = Table(spark, work.path("latest_reports"), REPORT_KEY)
+    latest = Table(spark, work.path("latest_reports"), REPORT_KEY, cluster_by=LOOKUP_ORDER)
 
     def apply(records: DataFrame, tag: str) -> None:
         seen = latest_reports(drop_incomplete(archive_reports(records)), F.count("*").alias("n_seen"))
-        merge_into(latest, seen, lambda rows: latest_reports(rows, F.sum("n_seen").alias("n_seen")), tag, "product")
+        merge_into(latest, seen, lambda rows: latest_reports(rows, F.sum("n_seen").alias("n_seen")), tag)
 
     return follow(work, "trade_records", apply, latest, pace)
 
@@ -36,11 +36,12 @@ def stream_mirror_flows(
     their two flows are then written anew, or deleted if nothing is left of them.
     """
     work = Workspace(spark, data_dir, out_dir)
-    filings, flows = Table(spark, work.path("pair_filings"), PAIR_KEY), Table(spark, work.path("live_flows"), FLOW_KEY)
+    filings = Table(spark, work.path("pair_filings"), PAIR_KEY, cluster_by=LOOKUP_ORDER)
+    flows = Table(spark, work.path("live_flows"), FLOW_KEY)
 
     def apply(records: DataFrame, tag: str) -> None:
         filed = mirror.pair_filings(mirror.drop_world(studied_reports(records)))
-        merge_into(filings, filed, mirror.merge_filings, tag, "product")
+        merge_into(filings, filed, mirror.merge_filings, tag)
         touched = mirror.reconcile_mirror_flows(mirror.filed_values(written_by(filings, tag)))
         flows.upsert(touched, tag, delete=F.col("value").isNull())
 

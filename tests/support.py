@@ -93,6 +93,20 @@ def rows(df: DataFrame) -> list[tuple]:
     return sorted(map(tuple, df.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def measured(df: DataFrame, step: str, metric: str) -> int:
+    """The total of a metric over the steps of one kind in the plan of a frame that has been collected."""
+
+    def total(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(step) else 0
+        return own + sum(total(node.children().apply(at)) for at in range(node.children().size()))
+
+    return total(df._jdf.queryExecution().executedPlan())
+
+
 def start_jobs(spark: SparkSession, names: Iterable[str], *folders: str) -> dict[str, Future]:
     """Run jobs side by side, because on small inputs each leaves most cores idle."""
     jobs = all_jobs()

@@ -39,12 +39,12 @@ def test_only_small_tables_are_marked_for_broadcast(spark):
 
 
 @pytest.mark.parametrize("pushed", [1, 500])
-def test_looking_up_keys_gives_the_same_rows_with_and_without_pruning(spark, monkeypatch, capsys, pushed):
+def test_looking_up_keys_gives_the_same_rows_by_values_and_by_range(spark, monkeypatch, capsys, pushed):
     monkeypatch.setattr(runtime, "MAX_PUSHED_VALUES", pushed)
     stored = checkpoint(spark.range(100).selectExpr("string(id div 10) AS product", "id", "-id AS value"))
-    found = runtime.having_key(stored, spark.createDataFrame([("1", 12), ("7", 3)], ["product", "id"]), "product")
+    found = runtime.having_key(stored, spark.createDataFrame([("1", 12), ("7", 3)], ["product", "id"]), ["product"])
     found.explain("formatted")
-    assert ("In(product" in capsys.readouterr().out) == (pushed > 1)
+    assert ("In(product" if pushed > 1 else "LessThanOrEqual(product,7)") in capsys.readouterr().out
     assert rows(found) == [("1", 12, -12)]
 
 

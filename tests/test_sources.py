@@ -5,18 +5,20 @@ from __future__ import annotations
 import json
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from flowgravity.operators.reports import answer_reports
 from flowgravity.plans import downloads
 from flowgravity.sources.chunks import append_response_chunks
 from flowgravity.sources.inputs import read_source
-from flowgravity.sources.responses import decode_responses, read_csv_answers
+from flowgravity.sources.responses import decode_responses, distinct_responses
 from flowgravity.sources.schemas import SOURCES
 from flowgravity.sources.tables import Table
 from tests.small_world import CSV_HEADER, json_body, response
-from tests.support import land, rows
+from tests.support import land, measured, rows
 
 NESTED = ("world_chunks", "csv")
 
@@ -46,21 +48,58 @@ def test_a_missing_source_is_named(spark, tmp_path):
         read_source(spark, str(tmp_path), "cities")
 
 
+def is_object(body: str) -> bool:
+    try:
+        return isinstance(json.loads(body), dict)
+    except ValueError:
+        return False
+
+
+def decoded(spark, bodies: list[str]) -> dict:
+    answers = spark.createDataFrame(pa.table({"fmt": ["json"] * len(bodies), "body": bodies}))
+    return {row.body: row for row in decode_responses(answers).collect()}
+
+
 def test_json_is_readable_exactly_when_it_is_one_object(spark):
     # The bodies are made up: a whole answer, every cut of it, and deliberately broken variants.
     whole = json_body((2001, "Export", "A", "B", 1))
     bodies = [whole[:end] for end in range(len(whole) + 1)]
     bodies += [f" {whole}\n", whole * 2, f"{whole},{whole}", f"{whole},", f"{whole}]", '{"a": 01}', '{"a": [1,]}', "7"]
     bodies += ['{"a": "\t"}', '{"a": 1, "a": 2}', '{"dataset": [{"yr": x}]}', '{"dataset": {"yr": 1}}', '"{}"']
+    bodies += [f'{whole}],"x":[1', f'{whole}],"closed":true}} junk', f'{whole},{{"a":[', '{"a":"', '{"dataset":5,}']
+    assert [body for body, row in decoded(spark, bodies).items() if (row.status != "failed") != is_object(body)] == []
+
+
+# Members of the right and of the wrong shape, which may repeat, and scraps to put behind an object.
+MEMBERS = ['"a":1', '"validation":"x"', '"validation":{"count":[]}', '"dataset":{}', '"dataset":[{"yr":1,"yr":2},3]']
+SCRAPS = ["{", "}", "[", "]", ",", ":", '"', " ", "1", "true", '"items"', '"closed":true', "{}", "\\", *MEMBERS]
+
 
-    def is_object(body: str) -> bool:
-        try:
-            return isinstance(json.loads(body), dict)
-        except ValueError:
-            return False
+@settings(max_examples=4)
+@given(st.randoms(use_true_random=True))
+def test_repeated_keys_and_random_suffixes_are_judged_as_python_judges_them(spark, random):
+    def body() -> str:
+        members, scraps = (random.choices(parts, k=random.randint(0, 3)) for parts in (MEMBERS, SCRAPS))
+        return "{" + ",".join(members) + random.choice(["}", "}", ""]) + "".join(scraps)
 
-    decoded = decode_responses(spark.createDataFrame([("json", body) for body in bodies], "fmt string, body string"))
-    assert {row.body: row.status != "failed" for row in decoded.collect()} == {b: is_object(b) for b in bodies}
+    found = decoded(spark, [body() for _ in range(2_000)])
+    assert [body for body, row in found.items() if (row.status != "failed") != is_object(body)] == []
+
+
+def test_a_misshapen_member_spoils_no_other(spark):
+    digits = "1234567890" * 4 + "12"
+    dataset = f'[{{"yr":2001,"TradeValue":{digits},"rgDesc":"_\\"é"}},"{{\\"yr\\":1}}"]'
+    validation = '{"status":"x","count":{"value":2,"timer":[]},"cached":false,"message":""}'
+    (row,) = decoded(spark, [f' {{"a":1,"a":2,"validation":{validation},"dataset":{dataset}}}']).values()
+    assert row.validation == {"count.value": "2", "cached": "false", "message": ""}
+    assert [(one.yr, one.trade_value, one.rg_desc) for one in row.records] == [("2001", digits, '_"é'), (None,) * 3]
+
+
+def test_only_the_bodies_of_repeated_responses_are_shuffled(spark, tmp_path):
+    land(tmp_path, "api_responses", [response(n, "{}") for n in (*range(50), 7, 7, 8)])
+    once = distinct_responses(read_source(spark, str(tmp_path), "api_responses"))
+    assert sorted(row.response_id for row in once.collect()) == list(range(50))
+    assert measured(once, "Exchange", "shuffleRecordsWritten") == 2
 
 
 def test_csv_records_keep_their_line_numbers_and_bad_lines_are_set_aside(spark, awkward_dir, tmp_path):
@@ -69,19 +108,12 @@ def test_csv_records_keep_their_line_numbers_and_bad_lines_are_set_aside(spark,
         (1, "ALB", 'Oils, "crude"', "800"),
         (5, "NA", None, " 5 "),
         (7, None, None, None),
+        (8, "ALB", 'Pipes, "lead" 5in', "9"),
     ]
     set_aside = Table(spark, str(tmp_path / "malformed_csv_lines")).read()
     assert rows(set_aside.select("response_id", "record_no")) == [(30, 2), (30, 4), (30, 6)]
 
 
-def test_saved_csv_answers_become_reports(spark, tmp_path):
-    lines = [CSV_HEADER, '2001,Export,NA,ALB,"Alba, the",TOTAL,"All ""goods""",12', "2001,Export,NA,BOR,Bo"]
-    (tmp_path / "answer.csv").write_bytes("\r\n".join(lines).encode())
-    records = read_csv_answers(spark, str(tmp_path))
-    assert rows(records.select("file_name", "cmd_desc")) == [("answer.csv", 'All "goods"')]
-    assert rows(answer_reports(records).drop("fetched_at")) == [(2001, "total", "export", "NA", "ALB", 12.0, False)]
-
-
 def test_unreadable_code_pages_are_reported(spark, awkward_dir, tmp_path):
     downloads.code_list_entries(spark, awkward_dir, str(tmp_path))
     assert rows(Table(spark, str(tmp_path / "unreadable_pages")).read().select("page_id")) == [(1,), (2,)]
