@@ -165,7 +165,8 @@ def plan_mixture(
     targets = recipe["target"].to_numpy()
     block_size = max(block_size, math.ceil(targets.sum() / _MAX_BLOCKS))
     quotas = np.ceil(targets / block_size).astype(np.int64).tolist()
-    blocks = deal_blocks(spark, quotas, max(math.ceil(targets.sum() / shard_size), 1), seed)
+    # The tree grows from one row, so the planner would take its blocks for a table small enough to broadcast.
+    blocks = deal_blocks(spark, quotas, max(math.ceil(targets.sum() / shard_size), 1), seed).hint("merge")
     drawn = taken.withColumn("block", F.expr(f"offset div {block_size}")).join(blocks, ["source_no", "block"])
     draws = drawn.select("key", "epoch", "shard", F.xxhash64("turn", "shard").alias("place"))
     return Mixture(docs, key, sizes.join(sources, of_source), draws)
