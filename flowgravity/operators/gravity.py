@@ -12,7 +12,7 @@ from flowgravity.functions.numeric import finite, sum_where
 from flowgravity.operators.panel import Panel, dominant_cells, every_cell
 from flowgravity.operators.ppml import fit_and_score, fit_ppml, score_ppml
 from flowgravity.operators.reshape import for_each, nest_groups
-from flowgravity.runtime import MAX_BROADCAST_ROWS
+from flowgravity.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, checkpoint
 from flowgravity.settings import AGREEMENTS, FLOW_KEY, NETWORK_KEY, YEARS
 
 PANEL_FIGURES = ("value", *AGREEMENTS, "gdp_from", "gdp_to", "distance_km", "spread_from", "spread_to", "ei")
@@ -54,11 +54,11 @@ SPECIFICATIONS = (IMPORTANCE_YEARLY, IMPORTANCE_POOLED, AGREEMENTS_YEARLY, FULL_
 
 
 def _keyed_by_nodes(covariate: DataFrame, panel: Panel, **ends: str) -> DataFrame:
-    """A covariate for the panel's countries. Its keys are unique, so the axes bound its size for a broadcast."""
+    """A covariate for the panel's countries, broadcast if it is small. Short axes prove that without counting."""
     yearly = "year" in covariate.columns
     by_nodes = panel.numbered(covariate.where(F.col("year").isin(*panel.years)) if yearly else covariate, **ends)
     bound = panel.side ** len(ends) * (len(panel.years) if yearly else 1)
-    return F.broadcast(by_nodes) if bound <= MAX_BROADCAST_ROWS else by_nodes
+    return F.broadcast(by_nodes) if bound <= MAX_BROADCAST_ROWS else broadcast_if_small(checkpoint(by_nodes))
 
 
 def _at_both_ends(rows: DataFrame, panel: Panel, covariate: DataFrame, figure: str) -> DataFrame:
