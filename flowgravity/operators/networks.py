@@ -18,8 +18,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowgravity.functions.names import columns_of
-from flowgravity.kernels import batches, spectra
+from flowgravity.kernels import batches, communities, spectra
 from flowgravity.kernels.network import STAND_INS, Network
+from flowgravity.operators.indicators import trade_links
 from flowgravity.operators.panel import Panel, every_cell
 from flowgravity.operators.reshape import nest_groups, number_large_groups
 from flowgravity.runtime import checkpoint
@@ -288,3 +289,21 @@ def strong_components(panel: Panel) -> DataFrame:
     columns = {"geo": COUNTRY, "component": COUNTRY, "n_members": "bigint", "self_supplied": "boolean"}
     positive = replace(panel, flows=panel.flows.where(F.col("value") > 0))
     return map_networks(positive, solve, columns, countries_per_task=None)
+
+
+def modular_communities(panel: Panel) -> DataFrame:
+    """Each network's blocs of countries that trade mostly with each other, named after their smallest code.
+
+    No move of one country and no merger of two blocs raises the ``modularity`` of the split.
+    """
+
+    def solve(network: Network, _: np.ndarray) -> dict:
+        geo = np.flatnonzero(network.linked)
+        if not len(geo):
+            return dict.fromkeys(columns, geo)
+        together, modularity = communities.best_split(network.flows[np.ix_(network.place[geo], network.place[geo])])
+        sizes = {"n_members": together.sum(axis=1), "modularity": np.full(len(geo), modularity)}
+        return {"geo": geo, "community": geo[together.argmax(axis=1)], **sizes}
+
+    columns = {"geo": COUNTRY, "community": COUNTRY, "n_members": "bigint", "modularity": "double"}
+    return map_networks(replace(panel, flows=trade_links(panel.flows)), solve, columns, countries_per_task=None)

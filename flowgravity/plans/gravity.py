@@ -10,19 +10,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowgravity.operators import diagnostics, gravity
+from flowgravity.operators import diagnostics, gravity, scenarios
 from flowgravity.operators.covariates import as_lookup
 from flowgravity.operators.fixed_effects import fit_fixed_effects, tidy_effects
 from flowgravity.operators.gravity import FULL_POOLED, Specification
+from flowgravity.operators.indicators import trade_links
 from flowgravity.operators.networks import leave_one_out_eigenvalue
 from flowgravity.operators.panel import Panel
 from flowgravity.plans.commodities import LABELS
-from flowgravity.plans.covariates import AGREEMENT_FLAGS, CAPITAL_DISTANCES, GDP, SPREADS, inline_lookup
+from flowgravity.plans.covariates import AGREEMENT_FLAGS, CAPITAL_DISTANCES, GDP, SPREADS, inline_lookup, lookup
 from flowgravity.plans.flows import FLOW_PANEL, current_panel, product_panel
 from flowgravity.plans.networks import IMPORTANCE
 from flowgravity.plans.workspace import Stage, Workspace
 from flowgravity.runtime import cached, checkpoint, concurrently
-from flowgravity.settings import AGREEMENTS, ALL_GOODS, YEARS
+from flowgravity.settings import AGREEMENTS, ALL_GOODS, NETWORK_KEY, YEARS
 
 HOLDOUT_YEARS = 3
 
@@ -219,12 +220,24 @@ def gravity_clustered_errors(spark: SparkSession, data_dir: str, out_dir: str |
         return checkpoint(diagnostics.pair_clustered_errors(rows, checkpoint(frame.fit(FULL_POOLED)), FULL_POOLED))
 
 
+def _fixed_effects(work: Workspace) -> tuple[DataFrame, Panel]:
+    terms = ("dist_log", *gravity.AGREEMENT_TERMS)
+    rows, panel = _from_sources(work, terms, directed=True)
+    fits = fit_fixed_effects(gravity.model_frame(rows), panel, terms, len(YEARS) * math.perm(panel.side, 2))
+    return tidy_effects(work.store("fixed_effects_fits", fits)), panel
+
+
 def gravity_fixed_effects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per product, the effects of distance and agreements net of every exporter-year and importer-year.
 
     The fits are stored, each with its status and its number of rounds, as ``fixed_effects_fits``.
     """
-    work, terms = Workspace(spark, data_dir, out_dir), ("dist_log", *gravity.AGREEMENT_TERMS)
-    rows, panel = _from_sources(work, terms, directed=True)
-    fits = fit_fixed_effects(gravity.model_frame(rows), panel, terms, len(YEARS) * math.perm(panel.side, 2))
-    return tidy_effects(work.store("fixed_effects_fits", fits))
+    return _fixed_effects(Workspace(spark, data_dir, out_dir))[0]
+
+
+def agreement_counterfactual(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Trade without the six modelled agreements: what each flow loses, and where it goes if all totals are held."""
+    work = Workspace(spark, data_dir, out_dir)
+    (effects, panel), flags = concurrently(spark, partial(_fixed_effects, work), partial(lookup, work, AGREEMENT_FLAGS))
+    direct = scenarios.without_agreements(trade_links(panel.flows), flags, effects, gravity.AGREEMENT_TERMS)
+    return scenarios.hold_totals(direct.repartition(panel.partitions, *NETWORK_KEY))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowgravity.operators import networks
+from flowgravity.operators import networks, scenarios
 from flowgravity.operators.panel import Panel
 from flowgravity.plans.flows import FLOW_PANEL, current_flows, current_panel
 from flowgravity.plans.workspace import Stage, Workspace
@@ -77,3 +77,13 @@ def removal_spillovers(spark: SparkSession, data_dir: str, out_dir: str | None =
 def trade_components(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The groups of countries that all supply each other. Eigenvalue scores speak only of such groups."""
     return networks.strong_components(current_panel(Workspace(spark, data_dir, out_dir)))
+
+
+def trade_communities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The blocs of countries that trade mostly with each other, whatever agreements they have signed."""
+    return networks.modular_communities(current_panel(Workspace(spark, data_dir, out_dir)))
+
+
+def supply_shock_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How far one country's export stop spreads, as importers that lose most of their supply stop in turn."""
+    return scenarios.export_stop_cascades(current_panel(Workspace(spark, data_dir, out_dir)))
