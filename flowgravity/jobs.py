@@ -19,6 +19,7 @@ MODULES = (
     "plans.indicators",
     "plans.refresh",
     "plans.study",
+    "plans.study_refresh",
     "streaming.downloads",
     "streaming.reports",
 )

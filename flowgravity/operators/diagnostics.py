@@ -20,6 +20,8 @@ from flowgravity.settings import AGREEMENTS, FLOW_KEY, NETWORK_KEY
 # Beyond this leverage a row decides its own fit, and figures that divide by 1 - leverage are only noise.
 MAX_LEVERAGE = 0.999999
 TOP, BOTTOM = "top", "bottom"
+POOLED = "pooled"
+FIT_KEY = ["model", "product", "fit_period"]
 
 
 def _coefficient_columns(fits: DataFrame, model: Specification) -> DataFrame:
@@ -43,11 +45,29 @@ def _all_terms(fits: DataFrame) -> DataFrame:
     return terms.withColumns({"estimate": F.get("estimates", "term_no"), "std_error": F.get("std_errors", "term_no")})
 
 
+def with_fit_period(fits: DataFrame) -> DataFrame:
+    """Add ``fit_period``, the year as text or ``pooled``, which completes a key without nulls."""
+    return fits.withColumn("fit_period", F.coalesce(F.col("year").cast("string"), F.lit(POOLED)))
+
+
 def summarize_fits(fits: DataFrame) -> DataFrame:
     """The size and quality of yearly and pooled fits, one row each."""
-    period = F.coalesce(F.col("year").cast("string"), F.lit("pooled")).alias("fit_period")
     figures = ("n_obs", "n_terms", "fittable", "deviance", "null_deviance", "dispersion", "n_rounds", "converged")
-    return fits.select("model", "product", period, *figures)
+    return with_fit_period(fits).select(*FIT_KEY, *figures)
+
+
+def compare_fits(old: DataFrame, new: DataFrame, changed: DataFrame, all_affected: bool) -> DataFrame:
+    """Every term of the ``new`` fits beside its old estimate.
+
+    A group is ``affected`` if it is new, or covers one of the ``changed`` years and products.
+    """
+    periods = F.explode(F.array(F.col("year").cast("string"), F.lit(POOLED))).alias("fit_period")
+    touched = changed.select("product", periods, F.lit(True).alias("touched")).distinct()
+    before = _all_terms(old).select(*FIT_KEY, "term", F.struct("estimate").alias("old"))
+    terms = _all_terms(new).join(before, [*FIT_KEY, "term"], "left").join(touched, ["product", "fit_period"], "left")
+    affected = (F.lit(all_affected) | F.col("old").isNull() | F.col("touched").isNotNull()).alias("affected")
+    figures = {"old_estimate": "old.estimate", "new_estimate": "estimate", "new_std_error": "std_error"}
+    return terms.select(*FIT_KEY, "term", affected, *(F.col(figure).alias(name) for name, figure in figures.items()))
 
 
 def tidy_coefficients(fits: DataFrame, model: Specification) -> DataFrame:

@@ -55,16 +55,18 @@ def nest_groups(df: DataFrame, by: Sequence[str], name: str = "rows") -> DataFra
     return df.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct(*others))).alias(name))
 
 
-def number_large_groups(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], partitions: int) -> DataFrame:
-    """Add ``place``, from 1 within each group, without any task sorting a whole group.
+def number_large_groups(
+    df: DataFrame, by: Sequence[str], order: Sequence[Column | str], partitions: int, name: str = "place"
+) -> DataFrame:
+    """Add the column ``name``, from 1 within each group, without any task sorting a whole group.
 
     The rows are cut into ranges of the order. Each range is numbered alone and shifted by the rows before it.
     """
     ranges = checkpoint(df.repartitionByRange(partitions, *by, *order).withColumn("range", F.spark_partition_id()))
     before = F.sum("count").over(Window.partitionBy(*by).orderBy("range")) - F.col("count")
-    offsets = ranges.groupBy(*by, "range").count().select(*by, "range", before.alias("before"))
-    place = F.col("before") + F.row_number().over(Window.partitionBy(*by, "range").orderBy(*order))
-    return ranges.join(offsets, [*by, "range"]).select(*df.columns, place.alias("place"))
+    offsets = ranges.groupBy(*by, "range").count().select(*by, "range", before.alias("rows_before"))
+    place = F.col("rows_before") + F.row_number().over(Window.partitionBy(*by, "range").orderBy(*order))
+    return ranges.join(offsets, [*by, "range"]).select(*df.columns, place.alias(name))
 
 
 def assign_batches(df: DataFrame, order: str, size: int, by: Sequence[str] = ()) -> DataFrame:
