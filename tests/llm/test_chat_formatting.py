@@ -37,7 +37,8 @@ def result(call_id: str, content: object = "ok") -> tuple[str, str]:
 
 
 def conversations(spark, *chats: list[tuple]):
-    return table(spark, [(key, turn, *said) for key, chat in enumerate(chats) for turn, said in enumerate(chat)], SCHEMA)
+    turns = [(key, turn, *said) for key, chat in enumerate(chats) for turn, said in enumerate(chat)]
+    return table(spark, turns, SCHEMA)
 
 
 def test_values_against_a_schema(spark):
