@@ -11,6 +11,7 @@ from flowgravity.functions.text import parse_integer
 from flowgravity.functions.urls import RECORD_LIMIT
 from flowgravity.operators.countries import match_country_names
 from flowgravity.operators.reshape import batch_keys, every_combination, for_each
+from flowgravity.runtime import checkpoint
 from flowgravity.settings import REQUEST_KEY, REQUESTED_CHAPTERS, WORLD_AREA, YEARS
 from flowgravity.sources.chunks import NOT_MAIN_FEED, select_chunks
 from flowgravity.sources.code_lists import AREAS, COMMODITIES
@@ -107,20 +108,19 @@ def failure_runs(outcomes: DataFrame, failures_per_alarm: int = FAILURES_PER_ALA
     """Per request that ever failed: its attempts, its longest run of failures and the alarms they raise.
 
     A run is identified by the number of successes before it. A request stuck in a retry loop can hold most
-    of the log, so attempts are sorted only within their hour, and the hours are chained by their totals.
+    of the log, so attempts are sorted only within even ranges of it, and the ranges are chained by their totals.
     """
-    failed = F.col("status") == FAILED
-    in_hour = Window.partitionBy(*REQUEST_KEY, "hour").orderBy("fetched_at", "response_id")
+    failed, in_time = F.col("status") == FAILED, ["fetched_at", "response_id"]
+    ranges = checkpoint(outcomes.repartitionByRange(*REQUEST_KEY, *in_time).withColumn("range", F.spark_partition_id()))
     pieces = (
-        outcomes.withColumn("hour", F.floor(F.unix_seconds("fetched_at") / 3600))
-        .withColumn("piece", F.count_if(~failed).over(in_hour))
-        .groupBy(*REQUEST_KEY, "hour", "piece")
+        ranges.withColumn("piece", F.count_if(~failed).over(Window.partitionBy(*REQUEST_KEY, "range").orderBy(in_time)))
+        .groupBy(*REQUEST_KEY, "range", "piece")
         .agg(F.count("*").alias("attempts"), F.count_if(failed).alias("failures"))
     )
-    successes = pieces.groupBy(*REQUEST_KEY, "hour").agg(F.max("piece").alias("successes"))
-    before = F.sum("successes").over(Window.partitionBy(*REQUEST_KEY).orderBy("hour")) - F.col("successes")
+    successes = pieces.groupBy(*REQUEST_KEY, "range").agg(F.max("piece").alias("successes"))
+    before = F.sum("successes").over(Window.partitionBy(*REQUEST_KEY).orderBy("range")) - F.col("successes")
     runs = (
-        pieces.join(successes.withColumn("before", before), [*REQUEST_KEY, "hour"])
+        pieces.join(successes.withColumn("before", before), [*REQUEST_KEY, "range"])
         .groupBy(*REQUEST_KEY, (F.col("before") + F.col("piece")).alias("run"))
         .agg(F.sum("attempts").alias("attempts"), F.sum("failures").alias("failures"))
     )
