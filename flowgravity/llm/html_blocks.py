@@ -35,10 +35,12 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# A name such as "has-sidebar" says what an element holds, not what it is.
+_DESCRIPTION = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 _PLAIN, _MAIN, _ARTICLE = range(3)
-# Forms and names such as "has-sidebar" may also wrap a whole page, so a marked article inside them is only doubted.
+# Forms and names such as "sidebar-left" may also wrap a whole page, so a marked article inside them is only doubted.
 _CLEAR, _DOUBTED, _NAMED, _EXCLUDED = range(4)
 
 
@@ -63,7 +65,7 @@ def _opened(parent: _Element, tag: str, attributes: str, first_block: int) -> _E
     names, hidden = frozenset(), False
     if values and tag not in ("html", "body"):
         labels = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        names = frozenset(map(str.lower, _NAME_WORD.findall(labels)))
+        names = frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIPTION.sub("", labels))))
         hidden = "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
     rank = _ARTICLE if tag == "article" or names & _ARTICLE_NAMES else _MAIN if "main" in (tag, *names) else _PLAIN
     site_header = "header" in (tag, *names) and max(rank, parent.rank) == _PLAIN

@@ -29,7 +29,8 @@ MARKUP = {
         "b",
     ],
     '<div class="cookieBanner">c</div><p>a</p><div id=comments><p>b</p></div><form>f</form><p hidden>h': ["a"],
-    "<form><div class=has-sidebar><article><h1>T</h1><p>a</p><div class=ad>x</div></article></div></form>": ["T", "a"],
+    "<form><div class=sidebar-left><article><h1>T</h1><p>a</p><div class=ad>x</div></article></div></form>": ["T", "a"],
+    '<div class="post has-comments"><p>a</p><div class=comment>b</div></div>': ["a"],
     "<main><p>more<article><h1>T</h1><p>a</article><div class=comments><article>long reply</article>": ["T", "a"],
     "<ul><li><a>Home</a><li><a>News</a></ul><div><h1>Title</h1><p>the story itself</p></div><div>buy</div>": [
         "Title",
