@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flowgravity.plans import downloads
+from flowgravity.sources import responses
 from flowgravity.sources.chunks import append_response_chunks
 from flowgravity.sources.inputs import read_source
 from flowgravity.sources.responses import decode_responses, distinct_responses
@@ -95,7 +96,9 @@ def test_a_misshapen_member_spoils_no_other(spark):
     assert [(one.yr, one.trade_value, one.rg_desc) for one in row.records] == [("2001", digits, '_"é'), (None,) * 3]
 
 
-def test_only_the_bodies_of_repeated_responses_are_shuffled(spark, tmp_path):
+@pytest.mark.parametrize("listed", [1, 100])
+def test_only_the_bodies_of_repeated_responses_are_shuffled(spark, tmp_path, monkeypatch, listed):
+    monkeypatch.setattr(responses, "MAX_LISTED_IDS", listed)
     land(tmp_path, "api_responses", [response(n, "{}") for n in (*range(50), 7, 7, 8)])
     once = distinct_responses(read_source(spark, str(tmp_path), "api_responses"))
     assert sorted(row.response_id for row in once.collect()) == list(range(50))
