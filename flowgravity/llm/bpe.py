@@ -26,6 +26,17 @@ from flowgravity.llm.batches import map_texts, to_lists
 # The split rule of the common 50,000-token vocabularies: contractions, words, numbers, punctuation, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that Unicode added after version 16.0, as code points. The regex library knows them and
+# tiktoken does not, so they are split as symbols are.
+_AFTER_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_RECENT_CHARACTER = "[" + regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _AFTER_UNICODE_16) + "]"
+
 # What a Python worker remembers stays below about 200 MB.
 _REMEMBERED = 690_000
 _LONGEST_REMEMBERED = 48
@@ -140,8 +151,16 @@ class BytePairCodec:
 
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text of an Arrow array without nulls."""
-        split, packed = regex.compile(self.pattern).findall, self._pieces().__getitem__
-        encoded = (b"".join(map(packed, split(text, concurrent=False))) for text in texts.to_pylist())
+        pattern, packed = regex.compile(self.pattern), self._pieces().__getitem__
+
+        def split(text: str, has_recent: bool) -> list[str]:
+            if not has_recent:
+                return pattern.findall(text, concurrent=False)
+            matches = pattern.finditer(regex.sub(_RECENT_CHARACTER, "\N{REPLACEMENT CHARACTER}", text))
+            return [text[match.start() : match.end()] for match in matches]
+
+        recent = pc.match_substring_regex(texts, _RECENT_CHARACTER)
+        encoded = (b"".join(map(packed, pieces)) for pieces in map(split, texts.to_pylist(), recent.to_pylist()))
         return to_lists([np.frombuffer(ids, np.int32) for ids in encoded], np.int32)
 
     def decode_batch(self, ids: pa.ListArray) -> pa.Array:
@@ -155,9 +174,9 @@ class BytePairCodec:
     def encode(self, text: Column | str) -> Column:
         """The token ids of a whole text, as ``array<int>``.
 
-        Each match of the split pattern is encoded on its own; what counts as a letter follows the Unicode version of
-        the ``regex`` library. There are no special tokens: their spellings are ordinary text. A null or empty text
-        has no ids. Being a column, this leaves rows and other columns alone.
+        Each match of the split pattern is encoded on its own; letters and digits are those of Unicode 16.0. There
+        are no special tokens: their spellings are ordinary text. A null or empty text has no ids. Being a column,
+        this leaves rows and other columns alone.
         """
         return map_texts(text, self.encode_batch, "array<int>")
 

@@ -6,10 +6,10 @@ import hashlib
 import random
 import struct
 import time
-import unicodedata
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
@@ -47,10 +47,9 @@ def test_any_text_gets_the_ids_of_merging_and_comes_back(codec, merge, texts):
     assert codec.decode_batch(ids).to_pylist() == [text.encode() for text in texts]
 
 
-def test_every_established_character_is_split_as_the_library_splits_it(codec, merge):
-    # The two libraries may know different versions of Unicode; both know the one that Python does.
-    points = [point for point in range(0x20000) if unicodedata.category(chr(point)) not in ("Cn", "Cs")]
-    texts = ["".join(f"{chr(point)}'s" for point in points[at : at + 64]) for at in range(0, len(points), 64)]
+def test_every_assigned_character_is_split_as_the_library_splits_it(codec, merge):
+    assigned = regex.findall(r"[^\p{Cn}\p{Cs}]", "".join(map(chr, range(0xF0000))))
+    texts = ["".join(f"{one}'s" for one in assigned[at : at + 64]) for at in range(0, len(assigned), 64)]
     assert [text[0] for text, ids in zip(texts, encoded(codec, *texts)) if ids != merge(text)] == []
 
 
