@@ -5,21 +5,26 @@ Messages are rows (conv_id, turn, role, text). Two kinds of text are structured:
 - An ``assistant`` may write ``{"content": ..., "tool_calls": [{"id": ..., "name": ..., "arguments": ..., "after":
   [...]}]}``. The arguments are an object, or a string that holds one; ``after`` lists the calls that a call needs.
 - A ``tool`` writes ``{"tool_call_id": ..., "content": ...}``.
+
+Calls and results are joined on their ids alone. The texts are shuffled once, to the part of the conversation that they
+belong to; only those of conversations with several parts are first sorted across tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowgravity.llm.joins import look_up
 from flowgravity.llm.json_schema import conforms, has_type
 from flowgravity.llm.prefix_sums import with_prefix_sums
-from flowgravity.runtime import checkpoint, evaluated_once
+from flowgravity.runtime import broadcast_if_small, checkpoint, evaluated_once
 
 CALL_ROLE, RESULT_ROLE = "tool_call", "tool"
+# A conversation is cut into parts of this many messages, so that no row or group grows without bound.
+MAX_MESSAGES = 128
 
 _LAST_TURN = 2**63 - 1
 
@@ -67,9 +72,9 @@ def _argument_problem(tools: Mapping[str, Mapping]) -> Column:
 
 
 def _events(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """One row per text, call or result, with its JSON, its own problem, and ``at``: where it was written."""
+    """One row per text, call or result, with its JSON, its own problems, and ``at``: where it was written."""
     role, text = F.col("role"), F.col("text")
-    rows = messages.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", "text").distinct()
+    rows = messages.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", "text")
     structured = role.isin("assistant", RESULT_ROLE) & text.rlike(r"^\s*\{")
     rows = evaluated_once(rows, "body", F.when(structured, F.try_parse_json(text)))
     listed = F.try_variant_get("body", "$.tool_calls", "array<variant>")
@@ -94,20 +99,22 @@ def _events(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
 
     # A variant writes its keys sorted and without spaces; the fields around it are listed in that order too.
     arguments = F.coalesce("parsed", F.col("arguments").cast("variant")).alias("arguments")
+    is_call, is_result = F.col("arguments").isNotNull(), role.eqNullSafe(RESULT_ROLE)
+    problem = F.when(role.isNull(), "missing_role").otherwise(_argument_problem(tools))
+    no_id = F.when((is_call | is_result) & F.col("id").isNull(), "missing_id")
     return events.select(
         "conv_id",
         "at",
         "id",
         "after",
-        F.col("arguments").isNotNull().alias("is_call"),
-        role.eqNullSafe(RESULT_ROLE).alias("is_result"),
+        is_call.alias("is_call"),
         F.to_json(F.struct(arguments, "content", "id", "name", "role"), {"ignoreNullFields": "true"}).alias("json"),
-        F.when(role.isNull(), "missing_role").otherwise(_argument_problem(tools)).alias("problem"),
+        F.array_compact(F.array(problem, no_id)).alias("problems"),
     )
 
 
 def _links(events: DataFrame) -> DataFrame:
-    """Rows (conv_id, at, follows, problems) for the events that name a call: their own, or one that they need."""
+    """Rows (conv_id, at, follows, problems) for each result that answers a call, and for each flawed link."""
     own = F.when(F.col("is_call"), "call").otherwise("result")
     needs = F.transform("after", lambda needed: F.struct(needed.alias("id"), F.lit("need").alias("use")))
     uses = events.select("conv_id", "at", F.inline(F.array_prepend(needs, F.struct("id", own.alias("use")))))
@@ -130,12 +137,39 @@ def _links(events: DataFrame) -> DataFrame:
         WHEN result != at THEN 'repeated_result'
     END""")
     follows = F.when((F.col("use") == "result") & problem.isNull(), F.col("call"))
-    judged = look_up(uses, pairs, "key", "uses").groupBy(F.struct(F.col("key.conv_id"), "at").alias("event"))
-    return judged.agg(F.min(follows).alias("follows"), F.collect_set(problem).alias("problems"))
+    judged = look_up(uses, pairs, "key", "uses").where((F.col("use") == "result") | problem.isNotNull())
+    problems = F.array_compact(F.array(problem))
+    return judged.select("key.conv_id", "at", follows.alias("follows"), problems.alias("problems"))
+
+
+def _merged(notes: DataFrame, *keys: str) -> DataFrame:
+    """One row per event, from its own rows and those of its links, with the ``order`` that it takes."""
+    follows = F.min("follows")
+    return notes.groupBy(*keys, "at").agg(
+        follows.alias("follows"),
+        F.max("is_call").alias("is_call"),
+        F.max("json").alias("json"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems")))).alias("problems"),
+        F.struct(F.coalesce(follows, "at").alias("at"), follows.isNotNull().alias("is_answer")).alias("order"),
+    )
+
+
+def _in_parts(events: DataFrame, links: DataFrame, max_messages: int) -> DataFrame:
+    """The rows of both stored tables, each with the ``part`` of its conversation in which its event falls."""
+    chat = F.struct("conv_id").alias("chat")
+    long = broadcast_if_small(checkpoint(events.groupBy(chat).count().where(F.col("count") > max_messages)))
+    notes = look_up(events.unionByName(links, allowMissingColumns=True).select("*", chat), long, "chat", "count")
 
+    whole = notes.where("count IS NULL").withColumn("part", F.lit(0))
+    uncut = _merged(notes.where("count IS NOT NULL"), "conv_id").withColumn("one", F.lit(1))
+    ranked = with_prefix_sums(uncut, ["order"], "one", within=["conv_id"])
+    return whole.unionByName(ranked.withColumn("part", F.expr(f"rank div {max_messages}")), allowMissingColumns=True)
 
-def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """One row (conv_id, position, is_call, json, problems) per text, call and result, in canonical order.
+
+def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping], max_messages: int = MAX_MESSAGES) -> DataFrame:
+    """One row (conv_id, part, position, is_call, json, problems) per text, call and result.
+
+    ``position`` counts from 0 through a conversation, and ``part`` goes up by one every ``max_messages`` of them.
 
     Messages go by turn. The calls of a message are ordered so that each comes after those it needs, and a result
     directly follows its call, wherever it was logged. ``tools`` maps each tool's name to the JSON Schema of its
@@ -146,17 +180,23 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     Repeated rows count once. A null text is empty, a null turn comes last, and a null ``conv_id`` is one
     conversation. Messages that share a turn go by role and then in a fixed order. Other columns are ignored.
     """
+    if max_messages < 1:
+        raise ValueError("a part holds at least one message")
     events = checkpoint(_events(messages, tools))
-    linked = events.withColumn("event", F.struct("conv_id", "at")).join(_links(events), "event", "left")
-    no_id = F.when((F.col("is_call") | F.col("is_result")) & F.col("id").isNull(), "missing_id")
-    problems = F.sort_array(F.array_compact(F.concat(F.array("problem", no_id), F.coalesce("problems", F.array()))))
-    order = F.struct(F.coalesce("follows", "at").alias("at"), F.col("follows").isNotNull().alias("is_answer"))
-    placed = linked.select("conv_id", order.alias("order"), "is_call", "json", problems.alias("problems"))
-    ranked = with_prefix_sums(placed.withColumn("one", F.lit(1)), ["order"], "one", within=["conv_id"])
-    return ranked.select("conv_id", F.col("rank").alias("position"), "is_call", "json", "problems")
+    notes = _in_parts(events.drop("id", "after"), checkpoint(_links(events)), max_messages)
+
+    # Gathering a set drops repeated rows before the shuffle, and all later steps reuse its partitioning.
+    note = F.struct("at", "follows", "is_call", "json", "problems")
+    gathered = notes.groupBy("conv_id", "part").agg(F.collect_set(note).alias("notes"))
+    linked = _merged(gathered.select("conv_id", "part", F.inline("notes")), "conv_id", "part")
+    in_part = F.row_number().over(Window.partitionBy("conv_id", "part").orderBy("order")) - 1
+    position = (F.col("part") * max_messages + in_part).alias("position")
+    return linked.select("conv_id", "part", position, "is_call", "json", "problems")
 
 
-def format_conversations(messages: DataFrame, tools: Mapping[str, Mapping], max_messages: int = 128) -> DataFrame:
+def format_conversations(
+    messages: DataFrame, tools: Mapping[str, Mapping], max_messages: int = MAX_MESSAGES
+) -> DataFrame:
     """Rows (conv_id, part, n_messages, n_calls, problems, chat), where ``chat`` is ``{"messages":[...]}``.
 
     The messages are those of ``link_tool_calls``. Keys are sorted and there is no white space, so equal content
@@ -164,7 +204,7 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Mapping], max_
     without bound. ``problems`` lists those of the part, with commas, and is empty if it is sound. An empty table
     gives no rows.
     """
-    linked = link_tool_calls(messages, tools).withColumn("part", F.expr(f"position div {max_messages}"))
+    linked = link_tool_calls(messages, tools, max_messages)
     in_order = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
     return linked.groupBy("conv_id", "part").agg(
         F.count("*").alias("n_messages"),

@@ -117,3 +117,21 @@ def test_long_conversations_are_cut_and_odd_rows_keep_a_place(spark):
         *[(1, 0, list("0123")), (1, 1, list("4567")), (1, 2, list("89"))],
     ]
     assert rows(format_conversations(table(spark, [], SCHEMA), TOOLS)) == []
+
+
+def test_links_hold_across_the_cuts_of_a_conversation(spark):
+    chat = [result("c"), calls({"id": "b", "after": ["a"]}, {"id": "a"}), ("user", "And?"), calls({"id": "c"})]
+    chat += [result("b"), result("a"), result("a", "again"), result("lost")]
+    messages = conversations(spark, chat, [("user", "Hello.")])
+    whole = link_tool_calls(messages, TOOLS)
+    cut = rows(link_tool_calls(messages.union(messages), TOOLS, max_messages=3))
+    assert [(key, *rest) for key, _, *rest in cut] == rows(whole.drop("part"))
+    assert [row[:3] for row in cut] == [*((0, at // 3, at) for at in range(9)), (1, 0, 0)]
+    with pytest.raises(ValueError):
+        link_tool_calls(messages, TOOLS, max_messages=0)
+
+
+def test_a_gathered_part_is_not_shuffled_again(spark, capsys):
+    format_conversations(conversations(spark, [calls({"id": "a"}), result("a")]), TOOLS).explain()
+    after_routing = capsys.readouterr().out.partition("Union")[0]
+    assert after_routing.count("Exchange") == 1
