@@ -120,6 +120,21 @@ def _search_until_connected(seats: DataFrame, search: Search, block_seats: int)
     return near.union(_search_all_blocks(rest.fillna({"settled": False}), search, block_seats))
 
 
+def _seats(members: DataFrame) -> DataFrame:
+    stored = checkpoint(members.withColumn("load", F.greatest(F.size("item") / NUMBERS_PER_SEAT, F.lit(1.0))))
+    return stored.withColumn("cell", F.explode("cells"))
+
+
+def needed_cells(members: DataFrame, screen: Search, block_seats: int = BLOCK_SEATS) -> DataFrame:
+    """Rows (id, cells) with only those cells in which an item first meets a partner that passes the ``screen``.
+
+    ``members`` is as for ``links_in_cells``, but its items can be small stand-ins. If the screen passes every pair
+    that links, a search of these cells finds all that a search of the full ones would.
+    """
+    found = _search_all_blocks(_seats(members).withColumn("settled", F.lit(False)), screen, block_seats)
+    return checkpoint(found.groupBy("id").agg(F.collect_set("cell").alias("cells")))
+
+
 def links_in_cells(members: DataFrame, search: Search, every_link: bool, block_seats: int = BLOCK_SEATS) -> DataFrame:
     """Rows (id, root, n_links) that tie each linked item to others of its class.
 
@@ -127,8 +142,7 @@ def links_in_cells(members: DataFrame, search: Search, every_link: bool, block_s
     ``every_link``, an item's ``n_links`` add up to the copies of all items that it links with. Without, links inside
     a class that is already connected may go unsearched, and ``n_links`` means nothing.
     """
-    stored = checkpoint(members.withColumn("load", F.greatest(F.size("item") / NUMBERS_PER_SEAT, F.lit(1.0))))
-    seats = stored.withColumn("cell", F.explode("cells"))
+    seats = _seats(members)
     if every_link:
         found = _search_all_blocks(seats.withColumn("settled", F.lit(False)), search, block_seats)
     else:

@@ -5,7 +5,8 @@ distance. Each projection is sorted, and a vector collides with all that fall in
 count of collisions reaches a bar, set by the wanted recall, has its cosine computed.
 
 The windows hold a fixed share of all vectors, so a large group is first halved by the signs of further projections
-until its cells are small. That is repeated independently as often as the same recall demands.
+until its cells are small. That is repeated independently as often as the same recall demands. These passes move a
+sketch of one byte per projection. A vector itself goes only to the cells where its sketch has reached the bar.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowgravity.llm.batches import lengths_of, to_lists
-from flowgravity.llm.cells import BLOCK_SEATS, links_in_cells
+from flowgravity.llm.cells import BLOCK_SEATS, links_in_cells, needed_cells
 from flowgravity.llm.copies import Copies, digest_of
 from flowgravity.llm.joins import look_up
 from flowgravity.llm.words import mix
@@ -27,6 +28,8 @@ from flowgravity.runtime import checkpoint
 
 # Half the width of a window, in distances of a pair at the threshold.
 _WINDOW = 2.0
+# A projection of a unit vector is standard normal, so at this many steps to the unit a byte spans four deviations.
+_SKETCH_STEPS = 32
 
 
 def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
@@ -36,6 +39,18 @@ def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _window_collisions(queries: np.ndarray, searched: np.ndarray, reach: float) -> np.ndarray:
+    """For rows of projections, on how many each searched row lies within ``reach`` of each query."""
+    counts = np.zeros((len(queries), len(searched)), np.uint8)
+    place = np.empty(len(searched), np.min_scalar_type(len(searched)))
+    for centres, values in zip(queries.T, searched.T):
+        order = np.argsort(values)
+        place[order] = np.arange(len(order))
+        first, beyond = np.searchsorted(values[order], [centres - reach, centres + reach]).astype(place.dtype)
+        counts += (first[:, None] <= place) & (place < beyond[:, None])
+    return counts
+
+
 @dataclass(frozen=True)
 class CollisionIndex:
     """Finds a pair at cosine ``threshold`` with probability ``recall`` or more, and closer pairs more surely.
@@ -62,6 +77,11 @@ class CollisionIndex:
                 return count
         return trials
 
+    @property
+    def reach(self) -> float:
+        """Half the width of a window."""
+        return _WINDOW * math.sqrt(2 - 2 * self.threshold)
+
     def passes(self, halvings: int) -> int:
         """How often a group must be cut into cells for a pair at the threshold to share one surely enough."""
         parted = 1 - (1 - math.acos(self.threshold) / math.pi) ** halvings
@@ -84,16 +104,23 @@ class CollisionIndex:
 
     def count_collisions(self, queries: np.ndarray, searched: np.ndarray) -> np.ndarray:
         """For each query and searched unit vector, on how many projections the second lies in the first's window."""
-        directions = self._directions(1, queries.shape[1], self.projections).T
-        reach = _WINDOW * math.sqrt(2 - 2 * self.threshold)
-        counts = np.zeros((len(queries), len(searched)), np.uint8)
-        place = np.empty(len(searched), np.min_scalar_type(len(searched)))
-        for centres, values in zip(directions @ queries.T, directions @ searched.T):
-            order = np.argsort(values)
-            place[order] = np.arange(len(order))
-            first, beyond = np.searchsorted(values[order], [centres - reach, centres + reach]).astype(place.dtype)
-            counts += (first[:, None] <= place) & (place < beyond[:, None])
-        return counts
+        directions = self._directions(1, queries.shape[1], self.projections)
+        return _window_collisions(queries @ directions, searched @ directions, self.reach)
+
+    def sketches(self, vectors: pa.Array) -> pa.Array:
+        """The projections of each vector, rounded down to a byte each."""
+        lengths, sketches = lengths_of(vectors), np.empty((len(vectors), self.projections), np.int8)
+        for dimensions in np.unique(lengths).tolist():
+            rows = np.flatnonzero(lengths == dimensions)
+            projected = _unit_rows(vectors.take(rows)) @ self._directions(1, dimensions, self.projections)
+            sketches[rows] = np.clip(np.floor(projected * _SKETCH_STEPS), -128, 127)
+        return to_lists(sketches, np.int8)
+
+    def screen(self, sketches: pa.ListArray, left: np.ndarray, right: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """The wanted pairs whose sketches collide often enough. Windows are widened so that rounding loses none."""
+        steps = sketches.flatten().to_numpy().astype(np.float32).reshape(len(sketches), -1)
+        reach = math.ceil(self.reach * _SKETCH_STEPS) + 0.5
+        return wanted & (_window_collisions(steps[left], steps[right], reach) >= self.required_collisions)
 
     def search(self, vectors: pa.ListArray, left: np.ndarray, right: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """The wanted pairs that collide often enough and whose cosine, in double precision, reaches the threshold."""
@@ -144,8 +171,16 @@ def deduplicate_embeddings(
     def route(items: pa.Array, groups: pa.Array, depths: pa.Array) -> pa.Array:
         return index.cells(items, groups, depths)
 
-    cells = F.arrow_udf(route, "array<long>")("item", "group", halvings)
-    members = look_up(originals, group_sizes, "group", "count").select("id", "copies", cells.alias("cells"), "item")
+    def sketch(items: pa.Array) -> pa.Array:
+        return index.sketches(items)
+
+    sketched = look_up(originals, group_sizes, "group", "count").select(
+        "id",
+        "copies",
+        F.arrow_udf(route, "array<long>")("item", "group", halvings).alias("cells"),
+        F.arrow_udf(sketch, "array<byte>")("item").alias("item"),
+    )
+    members = originals.drop("group").join(needed_cells(sketched, index.screen, block_seats), "id")
     classes = copies.classes(links_in_cells(members, index.search, every_link=True, block_seats=block_seats))
     kept = (F.col("id") == F.col("component_id")).alias("kept")
     return classes.select(F.col("id").alias(id_col), "n_links", "component_id", kept)

@@ -55,6 +55,18 @@ def test_recall_at_the_threshold_is_as_calibrated_and_strangers_do_not_pass():
     assert passed.sum() == passed.diagonal().sum()
 
 
+@pytest.mark.parametrize("threshold", [0.9, 0.98, 0.9999])
+def test_sketches_pass_every_pair_that_the_vectors_pass_and_few_others(threshold):
+    rng, index = np.random.default_rng(7), CollisionIndex(threshold, recall=0.5)
+    ones = [turned(rng, vector, 1) for vector in rng.standard_normal((300, 48))]
+    units = np.array(ones + [turned(rng, vector, threshold) for vector in ones])
+    left, right = np.split(np.arange(len(units)), 2)
+    passed = index.count_collisions(units[left], units[right]) >= index.required_collisions
+    screened = index.screen(index.sketches(pa.array(units.tolist())), left, right, np.ones_like(passed))
+    assert passed.any() and screened[passed].all()
+    assert screened.sum() <= len(ones)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     useless = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     data = [(at, vector, 1) for at, vector in enumerate(useless)] + [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None)]
