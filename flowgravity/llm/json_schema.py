@@ -4,32 +4,25 @@ from __future__ import annotations
 
 import json
 import operator
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The types of JSON Schema, by the first character of a value's JSON text.
-_FIRST_CHARACTERS = {
-    "object": "{",
-    "array": "[",
-    "string": '"',
-    "boolean": "tf",
-    "null": "n",
-    "number": "-0123456789",
-    "integer": "-0123456789",
+# The types of JSON Schema, each with how Spark's name for the type of such a variant begins.
+_NUMBERS = "BIGINT|DECIMAL|DOUBLE|FLOAT"
+_VARIANT_TYPES = {
+    "object": "OBJECT",
+    "array": "ARRAY",
+    "string": "STRING",
+    "boolean": "BOOLEAN",
+    "null": "VOID",
+    "number": _NUMBERS,
+    "integer": _NUMBERS,
 }
-# Keywords that bound a number, a length or a count: the type that they apply to, and how the value must compare.
-_BOUNDS = {
-    "minimum": ("number", operator.ge),
-    "maximum": ("number", operator.le),
-    "minLength": ("string", operator.ge),
-    "maxLength": ("string", operator.le),
-    "minItems": ("array", operator.ge),
-    "maxItems": ("array", operator.le),
-}
-_OTHER_KEYWORDS = ("type", "enum", "pattern", "properties", "required", "additionalProperties", "items")
+# The keywords that bound a number, a length or a count from below and from above.
+_BOUNDS = {"number": ("minimum", "maximum"), "string": ("minLength", "maxLength"), "array": ("minItems", "maxItems")}
 _ANNOTATIONS = ("$schema", "title", "description", "default", "examples", "format")
 
 
@@ -39,41 +32,71 @@ def _as(value: Column, kind: str) -> Column:
 
 def has_type(value: Column, name: str) -> Column:
     """Whether a variant is of a JSON Schema type. Any whole number is an integer."""
-    matches = F.substring(F.to_json(value), 1, 1).isin(*_FIRST_CHARACTERS[name])
+    matches = F.schema_of_variant(value).rlike(f"^(?:{_VARIANT_TYPES[name]})")
     return matches & (_as(value, "double") % 1 == 0) if name == "integer" else matches
 
 
-def _conditions(value: Column, schema: Mapping) -> Iterator[tuple[str | None, Column]]:
-    """What the schema demands, each with the type of the values that it demands it of, or None for all."""
-    fields, items, text = _as(value, "map<string, variant>"), _as(value, "array<variant>"), _as(value, "string")
-    if "type" in schema:
-        names = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
-        yield None, reduce(operator.or_, (has_type(value, name) for name in names))
-    if "enum" in schema:
-        yield None, F.to_json(value).isin(*(F.to_json(F.parse_json(F.lit(json.dumps(one)))) for one in schema["enum"]))
-    measures = {"number": _as(value, "double"), "string": F.length(text), "array": F.size(items)}
-    for keyword, (kind, holds) in _BOUNDS.items():
+def _all(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
+def _within_bounds(measure: Column, schema: Mapping, kind: str = "number") -> Iterator[Column]:
+    for keyword, holds in zip(_BOUNDS[kind], (operator.ge, operator.le)):
         if keyword in schema:
-            yield kind, holds(measures[kind], schema[keyword])
+            yield holds(measure, schema[keyword])
+
+
+def _string_conditions(text: Column, schema: Mapping) -> Iterator[Column]:
+    yield from _within_bounds(F.length(text), schema, "string")
     if "pattern" in schema:
-        yield "string", text.rlike(schema["pattern"])
+        yield text.rlike(schema["pattern"])
+
+
+def _array_conditions(items: Column, schema: Mapping) -> Iterator[Column]:
+    yield from _within_bounds(F.size(items), schema, "array")
     if "items" in schema:
-        yield "array", F.forall(items, lambda item: conforms(item, schema["items"]))
+        yield F.forall(items, lambda item: conforms(item, schema["items"]))
+
+
+def _object_conditions(fields: Column, schema: Mapping) -> Iterator[Column]:
     properties = schema.get("properties", {})
-    for name, inner in properties.items():
-        yield "object", ~F.map_contains_key(fields, name) | conforms(fields[name], inner)
     for name in schema.get("required", ()):
-        yield "object", F.map_contains_key(fields, name)
+        yield F.map_contains_key(fields, name)
+    for name, inner in properties.items():
+        yield ~F.map_contains_key(fields, name) | conforms(fields[name], inner)
     if "additionalProperties" in schema:
         others = F.map_values(F.map_filter(fields, lambda name, _: ~name.isin(*properties)))
-        yield "object", F.forall(others, lambda other: conforms(other, schema["additionalProperties"]))
+        yield F.forall(others, lambda other: conforms(other, schema["additionalProperties"]))
+
+
+# Per type: the keywords that apply to it alone, the Spark type that a value is read as, and its conditions.
+_RULES = {
+    "number": (_BOUNDS["number"], "double", _within_bounds),
+    "string": ((*_BOUNDS["string"], "pattern"), "string", _string_conditions),
+    "array": ((*_BOUNDS["array"], "items"), "array<variant>", _array_conditions),
+    "object": (("properties", "required", "additionalProperties"), "map<string, variant>", _object_conditions),
+}
+
+
+def _holds_for(decoded: Column, conditions: Callable, schema: Mapping) -> Column:
+    """Whether all conditions hold. As the variable of a lambda, the value is decoded once for all of them."""
+    return F.forall(F.array(decoded), lambda value: _all(conditions(value, schema)))
 
 
 def conforms(value: Column, schema: Mapping | bool) -> Column:
     """Whether a variant meets the schema; never null. A keyword that is not supported is an error, not ignored."""
     if isinstance(schema, bool):
         return F.lit(schema)
-    if unknown := set(schema) - {*_BOUNDS, *_OTHER_KEYWORDS, *_ANNOTATIONS}:
+    if unknown := set(schema).difference(("type", "enum"), _ANNOTATIONS, *(rule[0] for rule in _RULES.values())):
         raise ValueError(f"unsupported JSON Schema keywords: {', '.join(sorted(unknown))}")
-    checks = (holds if kind is None else ~has_type(value, kind) | holds for kind, holds in _conditions(value, schema))
-    return F.coalesce(reduce(operator.and_, checks, value.isNotNull()), F.lit(False))
+    checks = [value.isNotNull()]
+    names = [schema["type"]] if isinstance(schema.get("type"), str) else schema.get("type")
+    if names:
+        checks.append(reduce(operator.or_, (has_type(value, name) for name in names)))
+    if "enum" in schema:
+        checks.append(F.to_json(value).isin(*(F.to_json(F.parse_json(F.lit(json.dumps(x)))) for x in schema["enum"])))
+    for kind, (keywords, spark_type, conditions) in _RULES.items():
+        if not schema.keys().isdisjoint(keywords):
+            holds = _holds_for(_as(value, spark_type), conditions, schema)
+            checks.append(holds if names == [kind] else ~has_type(value, kind) | holds)
+    return F.coalesce(_all(checks), F.lit(False))

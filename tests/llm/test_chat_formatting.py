@@ -53,6 +53,13 @@ def test_values_against_a_schema(spark):
         conforms(F.parse_json("text"), {"oneOf": []})
 
 
+def test_a_keyword_binds_only_values_of_its_own_type(spark):
+    schema = {"minimum": 3, "maxLength": 1, "minItems": 1, "required": ["a"]}
+    good, bad = [30, 1e300, "1", [None], {"a": None}, True, None], [2.5, "30", [], {}]
+    values = table(spark, [(json.dumps(value), value in good) for value in good + bad], "text string, expected boolean")
+    assert rows(values.where(conforms(F.parse_json("text"), schema) != F.col("expected")).select("text")) == []
+
+
 def test_a_conversation_is_written_canonically(spark):
     asked = {
         "tool_calls": [
