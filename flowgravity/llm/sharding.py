@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from flowgravity.llm.prefix_sums import with_prefix_sums
 from flowgravity.runtime import broadcast_if_small, checkpoint
 
+# A task writes about this many bytes of text, so that a large shard becomes several files.
+FILE_BYTES = 256 * 1024 * 1024
+# Spark numbers its files with five digits, so beyond this many their names would sort wrongly, and files grow instead.
+_MAX_TASKS = 100_000
+
 
 def _measures(id_col: str, text_col: str) -> list[Column]:
     content = F.coalesce(text_col, F.lit("")).cast("binary")
@@ -48,14 +53,25 @@ def plan_shards(
 
 
 def write_shards(
-    docs: DataFrame, plan: DataFrame, path: str, *, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    plan: DataFrame,
+    path: str,
+    *,
+    file_bytes: int = FILE_BYTES,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> None:
-    """Write ids and texts as ``plan_shards`` placed them: one Parquet folder ``shard=N`` each, in slot order.
+    """Write slots, ids and texts as ``plan_shards`` placed them, in one Parquet folder ``shard=N`` per shard.
 
-    ``path`` must not exist yet.
+    Each task takes ``file_bytes`` of the line of all rows, however few the shards are. A shard's files, read in the
+    order of their names, give its rows by slot. An empty shard has no folder. ``path`` must not exist yet.
     """
+    last_offset = plan.agg(F.max("byte_offset")).first()[0] or 0
+    file_bytes = max(file_bytes, last_offset // _MAX_TASKS + 1)
+    task = F.expr(f"int(byte_offset div {file_bytes})").alias("task")
+
     texts = docs.select(F.struct(*_measures(id_col, text_col)).alias("key"), F.col(text_col).alias("text"))
-    places = plan.select(F.struct(F.col(id_col).alias("id"), "size", "text_crc32").alias("key"), "shard", "slot")
-    rows = places.join(texts.dropDuplicates(["key"]), "key")
+    places = plan.select(F.struct(F.col(id_col).alias("id"), "size", "text_crc32").alias("key"), "shard", "slot", task)
+    rows = places.join(texts.dropDuplicates(["key"]), "key").repartitionById(last_offset // file_bytes + 1, "task")
     named = rows.select("shard", "slot", F.col("key.id").alias(id_col), F.col("text").alias(text_col))
-    named.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    named.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

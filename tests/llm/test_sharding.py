@@ -6,6 +6,8 @@ import random
 import zlib
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from flowgravity.llm.sharding import plan_shards, write_shards
@@ -49,6 +51,24 @@ def test_written_shards_hold_every_row_in_slot_order(spark, data, tmp_path):
     assert slots == list(range(len(slots)))
 
 
+def test_a_large_shard_is_written_by_many_tasks_in_files_that_sort_by_slot(spark, data, tmp_path):
+    docs, file_bytes = table(spark, data), 10_000
+    write_shards(docs, plan := plan_shards(docs, 2), str(tmp_path / "shards"), file_bytes=file_bytes)
+    planned = plan.orderBy("byte_offset").collect()
+    for shard in range(2):
+        files = [pq.ParquetFile(file).read() for file in sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))]
+        loads = [sum(len((text or "").encode()) + 1 for text in file["text"].to_pylist()) for file in files]
+        assert len(files) > 5 and max(loads) <= file_bytes + max(row.size for row in planned)
+        written = pa.concat_tables(files)
+        assert written["slot"].to_pylist() == list(range(len(written)))
+        assert written["doc_id"].to_pylist() == [row.doc_id for row in planned if row.shard == shard]
+
+
+def test_an_empty_table_writes_no_shard(spark, tmp_path):
+    write_shards(docs := table(spark, []), plan_shards(docs, 2), str(tmp_path / "shards"))
+    assert not list(tmp_path.glob("shards/shard=*"))
+
+
 @pytest.mark.parametrize("few", [[], [(1, "a"), (2, "long " * 400_000), (3, None)]])
 def test_too_few_rows_leave_shards_empty(spark, few):
     assert rows(plan_shards(table(spark, few), 16)) == by_running_sum(few, 16, False)
