@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgravity.llm.prefix_sums import with_prefix_sums
-from flowgravity.runtime import checkpoint, collect_bounded
+from flowgravity.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, checkpoint, collect_bounded
 
 Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
 
@@ -29,7 +29,10 @@ MAX_SOURCES = 1_000_000
 _MAX_BLOCKS = 500_000_000
 # One pass of tasks splits each node of the tree into at most this many.
 _FAN_OUT = 64
+# Every shard is a partition of its own, until they are so many that neighbours have to share one.
+_MAX_PARTITIONS = 100_000
 
+_WORD = r"[^\x20\x09-\x0D]+"
 _NODE = "low long, high long, first array<long>, quota array<long>"
 _ARROW_NODE = pa.schema(
     {"low": pa.int64(), "high": pa.int64(), "first": pa.list_(pa.int64()), "quota": pa.list_(pa.int64())}
@@ -38,7 +41,7 @@ _ARROW_NODE = pa.schema(
 
 def word_count(text: Column | str) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
-    return F.zeroifnull(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))).cast("long")
+    return F.zeroifnull(F.regexp_count(text, F.lit(_WORD))).cast("long")
 
 
 def capped_targets(weights: np.ndarray, caps: np.ndarray, budget: float) -> np.ndarray:
@@ -83,29 +86,59 @@ def deal_blocks(spark: SparkSession, quotas: Sequence[int], shards: int, seed: i
     return ranges.where("col.quota > 0").select(F.col("pos").alias("source_no"), blocks.alias("block"), "shard")
 
 
+def _with_recipe(rows: DataFrame, recipe: DataFrame) -> DataFrame:
+    return rows.join(F.broadcast(recipe), F.col("key.source").eqNullSafe(F.col("name"))).drop("name")
+
+
+def _stream(rows: DataFrame, recipe: DataFrame, seed: int) -> DataFrame:
+    """Each row once per epoch that its source begins, with its ``turn`` in that epoch, which its key decides."""
+    epochs = F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("source_size")).cast("int") - 1)
+    repeated = _with_recipe(rows, recipe).where("target > 0").withColumn("epoch", F.explode(epochs))
+    return repeated.withColumn("turn", F.xxhash64(F.lit(seed), "epoch", "key")).drop("source_size")
+
+
 @dataclass(frozen=True)
 class Mixture:
-    """A planned mix. ``draws`` has a row (key, epoch, shard, place) for each time that a document is taken."""
+    """A planned mix. ``draws`` has a row (key, source_no, epoch, turn, shard) for each time a document is taken."""
 
     docs: DataFrame
     key: Column
     sizes: DataFrame
+    recipe: DataFrame
     draws: DataFrame
+    shards: int
+    seed: int
 
     def ledger(self) -> DataFrame:
         """Per input row: id, source, size, source_size, target (its source's), repeats and taken (size by repeats)."""
-        repeats = self.draws.groupBy("key").agg(F.count("*").alias("repeats"))
-        counted = self.sizes.join(repeats, "key", "left").withColumn("repeats", F.zeroifnull("repeats"))
+        drawn = self.draws.groupBy("key").count()
+        repeats = F.zeroifnull(F.when(F.col("size") > 0, F.col("count")))
+        counted = _with_recipe(self.sizes, self.recipe).join(drawn, "key", "left").withColumn("repeats", repeats)
         taken = (F.col("size") * F.col("repeats")).alias("taken")
         return counted.select("key.*", "size", "source_size", "target", "repeats", taken)
 
-    def rows(self, shard_col: str | None = None) -> DataFrame:
-        """The mix itself: each input row as often as it is drawn, in shuffled order with a shard in one partition.
+    def rows(self, shard_col: str | None = None, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+        """The mix itself: each input row as often as it is drawn, shard after shard, and shuffled within each.
 
         The rows keep all their columns. If ``shard_col`` is given, it is added, or replaced, with the shard's number.
+
+        A shard holds one stretch of every source's stream, so a row finds its shard from the ends of the stretches.
+        Up to ``max_broadcast_rows`` of those, a few per source and shard, are broadcast, and the texts are shuffled
+        once. Beyond that the texts are also shuffled to meet them, with the same result; larger shards avoid it.
         """
-        drawn = self.docs.select(self.key.alias("key"), F.struct("*").alias("row")).join(self.draws, "key")
-        ordered = drawn.repartition("shard").sortWithinPartitions("shard", "place")
+        # Turns are even hashes, so each band of them meets a few stretches only, and no source is a hot key.
+        band = F.shiftright("turn", 64 - max(self.shards.bit_length() - 2, 1)).alias("band")
+        at, on = F.struct("turn", "key.id").alias("at"), ["source_no", "epoch", "band"]
+        ends = self.draws.select("*", band, at).groupBy(*on, "shard")
+        stretches = checkpoint(ends.agg(F.min("at").alias("first"), F.max("at").alias("last")))
+        lookup = broadcast_if_small(stretches.hint("shuffle_hash"), max_broadcast_rows)
+
+        stream = _stream(self.docs.select(self.key.alias("key"), F.struct("*").alias("row")), self.recipe, self.seed)
+        drawn = stream.select("*", band, at).join(lookup, on).where(F.col("at").between(F.col("first"), F.col("last")))
+        partitions = min(self.shards, _MAX_PARTITIONS)
+        partition = F.expr(f"int(shard * {partitions}L div {self.shards})")
+        dealt = drawn.select("shard", "turn", "row").repartitionById(partitions, partition)
+        ordered = dealt.sortWithinPartitions("shard", F.xxhash64("turn", "shard"))
         row = F.col("row").withField(shard_col, F.col("shard")) if shard_col else F.col("row")
         return ordered.select(row.alias("row")).select("row.*")
 
@@ -150,23 +183,21 @@ def plan_mixture(
     spark = docs.sparkSession
     key = F.struct(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"))
     measured = F.greatest(word_count("text") if size is None else size.cast("long"), F.lit(0))
+    has_size = F.col("text").rlike(_WORD) if size is None else measured > 0
     sizes = checkpoint(docs.select(key.alias("key"), measured.alias("size")))
-    recipe = _recipe(sizes, weights, total_share, max_epochs)
-    sources = F.broadcast(spark.createDataFrame(recipe))
-    of_source = F.col("key.source").eqNullSafe(F.col("name"))
+    sources = _recipe(sizes, weights, total_share, max_epochs)
+    recipe = spark.createDataFrame(sources)
 
-    units = sizes.groupBy("key").agg(F.sum("size").alias("size")).join(sources, of_source)
-    epochs = F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("source_size")).cast("int") - 1)
-    stream = units.where("size > 0 AND target > 0").withColumn("epoch", F.explode(epochs))
-    stream = stream.withColumn("turn", F.xxhash64(F.lit(seed), "epoch", "key")).drop("name", "source_size")
-    placed = with_prefix_sums(stream, ["epoch", "turn", "key"], "size", within=["source_no"])
+    units = sizes.where("size > 0").groupBy("key").agg(F.sum("size").alias("size"))
+    placed = with_prefix_sums(_stream(units, recipe, seed), ["epoch", "turn", "key"], "size", within=["source_no"])
     taken = placed.where(F.col("offset") + F.col("size") / 2 <= F.col("target"))
 
-    targets = recipe["target"].to_numpy()
+    targets = sources["target"].to_numpy()
+    shards = max(math.ceil(targets.sum() / shard_size), 1)
     block_size = max(block_size, math.ceil(targets.sum() / _MAX_BLOCKS))
     quotas = np.ceil(targets / block_size).astype(np.int64).tolist()
     # The tree grows from one row, so the planner would take its blocks for a table small enough to broadcast.
-    blocks = deal_blocks(spark, quotas, max(math.ceil(targets.sum() / shard_size), 1), seed).hint("merge")
+    blocks = deal_blocks(spark, quotas, shards, seed).hint("merge")
     drawn = taken.withColumn("block", F.expr(f"offset div {block_size}")).join(blocks, ["source_no", "block"])
-    draws = drawn.select("key", "epoch", "shard", F.xxhash64("turn", "shard").alias("place"))
-    return Mixture(docs, key, sizes.join(sources, of_source), draws)
+    draws = drawn.select("key", "source_no", "epoch", "turn", "shard")
+    return Mixture(docs.where(has_size), key, sizes, recipe, draws, shards, seed)

@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from flowgravity.llm.mixing import capped_targets, deal_blocks, plan_mixture
 from flowgravity.llm.queries import source_mixture
+from flowgravity.runtime import checkpoint
 from tests.llm.corpus import prose, table
 from tests.support import frame, rows
 
@@ -81,6 +83,33 @@ def test_the_rows_follow_the_ledger_in_shuffled_fair_shards(spark, data):
         assert 0.3 < np.mean(np.diff([row.doc_id for row in own]) > 0) < 0.7
 
 
+def test_rows_reach_their_planned_shards_in_one_shuffle_or_without_a_broadcast(spark, data):
+    docs = checkpoint(table(spark, [*data, (0, None, data[0][2])], SCHEMA))
+    weights = {"web": 1, "Books": 9, "code": 1, None: 2}
+    mixture = plan_mixture(docs, weights, total_share=1.3, max_epochs=3, block_size=20, shard_size=400)
+    planned = {(draw.key.id, draw.epoch): draw.shard for draw in mixture.draws.collect()}
+    copies = Counter(key for key, _, _ in data)
+
+    once = mixture.rows("shard").select("doc_id", "shard", "text", F.spark_partition_id().alias("partition"))
+    assert once._jdf.queryExecution().executedPlan().toString().count(" Exchange ") == 1
+    mixed = once.collect()
+    expected = Counter((key, shard) for (key, _), shard in planned.items() for _ in range(copies[key]))
+    assert Counter(row[:2] for row in mixed) == expected
+    assert mixture.shards > 50 and all(row.partition == row.shard for row in mixed)
+    assert sum(row.repeats for row in mixture.ledger().collect()) == len(mixed)
+
+    shuffled = mixture.rows("shard", max_broadcast_rows=0).select("doc_id", "shard", "text")
+    assert "ShuffledHashJoin" in shuffled._jdf.queryExecution().executedPlan().toString()
+    assert shuffled.collect() == [row[:3] for row in mixed]
+
+
+def test_a_size_of_ones_own_decides_what_is_drawn(spark):
+    counted = [(1, 5, "web"), (2, 0, "web"), (3, None, "web"), (4, 7, "web")]
+    docs = table(spark, counted, "doc_id long, n_tokens int, source string")
+    mixture = plan_mixture(docs, {"web": 1}, total_share=2, size=F.col("n_tokens"))
+    assert rows(mixture.rows().select("doc_id")) == [(1,), (1,), (4,), (4,)]
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     mixture = plan_mixture(table(spark, [], SCHEMA), {"web": 1})
     assert rows(mixture.ledger()) == rows(mixture.rows()) == []
