@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -108,6 +108,36 @@ def likeness(one: Column, other: Column, at_least: float = 0.0) -> Column:
     return (pruned.when(similarity < at_least, 0.0) if at_least else pruned).otherwise(similarity)
 
 
+def _as_hex(fingerprint: str) -> Column:
+    return F.lower(F.array_join(F.transform(fingerprint, lambda signature: F.lpad(F.hex(signature), 16, "0")), ""))
+
+
+def compare_versions(
+    docs: DataFrame,
+    versions: Sequence[str],
+    signatures: SpotSignatures = SpotSignatures(),
+    *,
+    at_least: float = 0.0,
+    text_col: str = "text",
+) -> DataFrame:
+    """Fingerprint each row's text and the texts in its columns ``versions``, and say how alike each is to the first.
+
+    Adds ``fingerprint`` and ``n_signatures``, and for each version ``<name>_fingerprint`` and ``near_<name>``, its
+    ``likeness``. Fingerprints are written with 16 hexadecimal digits a signature, so equal sets give equal strings.
+
+    A null text counts as empty. Every row is kept, repeated or not, with its other columns; those that have one of
+    the added names are replaced. An empty table gives no rows. Nothing is shuffled.
+    """
+    prints = {"fingerprint": text_col} | {f"{name}_fingerprint": name for name in versions}
+    own = F.col("fingerprint")
+    return (
+        docs.withColumns({name: signatures.of(text) for name, text in prints.items()})
+        .withColumn("n_signatures", F.size(own))
+        .withColumns({f"near_{name}": likeness(own, F.col(f"{name}_fingerprint"), at_least) for name in versions})
+        .withColumns({name: _as_hex(name) for name in prints})
+    )
+
+
 def length_partition(length: Column, threshold: float) -> Column:
     """The part of the index for fingerprints of a length. Those that can match lie in the same or adjacent parts."""
     return F.floor(F.log(F.greatest(length, F.lit(1))) / math.log(2 / threshold)).cast("int")

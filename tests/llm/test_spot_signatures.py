@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from flowgravity.llm.spot_signatures import SpotSignatures, likeness, match_fingerprints
+from flowgravity.llm.spot_signatures import SpotSignatures, compare_versions, likeness, match_fingerprints
 from tests.llm.corpus import classes_by_all_pairs, edited, jaccard_at_least, prose, table
 from tests.support import rows
 
@@ -61,6 +61,19 @@ def test_likeness_ignores_a_frame_and_sees_the_end_of_a_long_text(spark):
     assert pruned == (*exact[:3], 0, 0)
 
 
+def test_versions_are_compared_row_by_row_and_each_text_is_fingerprinted_once(spark):
+    story = "the red fox is very quick"
+    pairs = [(1, story, story.upper()), (2, story, "the red fox"), (3, None, ""), (4, None, story), (4, None, story)]
+    docs = table(spark, [(*pair, "x") for pair in pairs], "doc_id long, text string, draft string, fingerprint string")
+    compared = compare_versions(docs, ["draft"])
+    assert compared.columns == [*docs.columns, "draft_fingerprint", "n_signatures", "near_draft"]
+    assert compared._jdf.queryExecution().optimizedPlan().toString().count("run(") == 2
+    figures = ("doc_id", "n_signatures", "length(fingerprint)", "fingerprint = draft_fingerprint", "near_draft")
+    expected = [(1, 2, 32, True, 1.0), (2, 2, 32, False, 0.5), (3, 0, 0, True, 1.0), *[(4, 0, 0, False, 0.0)] * 2]
+    assert rows(compared.selectExpr(*figures)) == expected
+    assert rows(compare_versions(docs.where("doc_id = 2"), ["draft"], at_least=0.8).select("near_draft")) == [(0.0,)]
+
+
 @pytest.mark.parametrize(("threshold", "block_seats"), [("0.8", 10), ("0.44", 512)])
 def test_matches_equal_those_of_all_pairs(spark, threshold, block_seats):
     rng = random.Random(9)
@@ -76,3 +89,4 @@ def test_matches_equal_those_of_all_pairs(spark, threshold, block_seats):
 
 def test_an_empty_table_has_no_fingerprints(spark):
     assert rows(table(spark, []).select(SpotSignatures().of("text"))) == []
+    assert rows(compare_versions(table(spark, [], "text string, draft string"), ["draft"])) == []
