@@ -7,13 +7,15 @@ Whatever those cover is removed, and the unique runs are kept.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from flowgravity.llm.batches import in_slices, valid_text
 from flowgravity.llm.html_blocks import main_blocks
@@ -26,6 +28,11 @@ SHARD_BYTES = 16 * 1024 * 1024
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]+)"
 _SHARDS_PER_TASK = 1_024
+_COUNTS = pa.schema(
+    {"host": pa.string()}
+    | dict.fromkeys(["shards", "host_pages", "run", "pages", "least_mark", "greatest_mark"], pa.int64())
+)
+_SIGHTINGS = pa.schema({"host": pa.string(), "shard": pa.int64(), "run": pa.int64(), "marks": pa.list_(pa.int64())})
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,12 +46,34 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rest = rest[len(pages) :]
 
 
+def _unmarked(shard: pa.Table) -> pa.Table:
+    """The pages of a shard that have a host and no marked article."""
+    return shard.filter(~shard["marked"].to_numpy() & shard["host"].is_valid().to_numpy())
+
+
+def _with_runs(
+    by_shard: GroupedData, runs: DataFrame, work: Callable[[pa.Table, np.ndarray], pa.Table], schema: pa.Schema
+) -> DataFrame:
+    """Apply ``work`` to the pages and the runs of each shard that has rows (host, shard, run)."""
+
+    def apply(shard: pa.Table, own: pa.Table) -> pa.Table:
+        return work(shard, own["run"].to_numpy()) if len(shard) and len(own) else schema.empty_table()
+
+    dealt = runs.select("host", "shard", "run").groupBy("host", "shard")
+    return by_shard.cogroup(dealt).applyInArrow(lambda shard, own: apply(shard, own), from_arrow_schema(schema))
+
+
 @dataclass(frozen=True)
 class Boilerplate:
     """When a run of ``run_length`` tokens is boilerplate.
 
-    It must be on ``least_pages`` pages and on ``least_share`` of its host's pages, and those must not all be copies
-    of one text. Articles quote each other, so inside a marked article the two ``article_`` bounds hold as well.
+    Outside marked articles it is enough that ``template_pages`` pages of its host have it there, however large the
+    host is. Those pages must differ in their own text, which is what they do not share with so many others and has
+    ``run_length`` words at least. So copies of a story, even with other dates or frames, do not make it a template.
+
+    A run is also boilerplate if it is on ``least_pages`` pages and on ``least_share`` of its host's pages, and those
+    are not all copies of one text. Articles quote each other, so inside a marked article only this rule applies, and
+    the two ``article_`` bounds hold as well.
     """
 
     run_length: int = 8
@@ -52,45 +81,84 @@ class Boilerplate:
     least_share: float = 0.5
     article_pages: int = 5
     article_share: float = 0.8
-
-    def count_runs(self, shard: pa.Table) -> pa.Table:
-        """The page counts of a shard's repeated runs.
-
-        A shard is a random part of its host, so it leaves out the runs below an eighth of the needed share: of a
-        hundred pages, boilerplate is on so few with a chance below 1e-20.
-        """
+    template_pages: int = 10
+
+    def _sightings(self, pages: pa.Table, stream: TokenStream, marks: np.ndarray, counted: np.ndarray) -> pa.Table:
+        found = stream.marks_by_run(marks, counted, self.template_pages)
+        about = {name: pa.repeat(pages[name][0], len(found["run"])) for name in ("host", "shard")}
+        return pa.table(about | found, _SIGHTINGS)
+
+    def _by_whole_text(self, shard: pa.Table) -> pa.Table:
+        """Every run outside a shard's marked articles, with marks of the texts that have it."""
+        if not len(pages := _unmarked(shard)):
+            return _SIGHTINGS.empty_table()
+        stream = TokenStream.of(pages["text"].to_pylist(), self.run_length)
+        return self._sightings(pages, stream, pages["mark"].to_numpy(), np.ones(len(pages), bool))
+
+    def _by_own_text(self, shard: pa.Table, repeated: np.ndarray) -> pa.Table:
+        """The ``repeated`` runs of a shard, with marks of what their pages say besides them."""
+        pages = _unmarked(shard)
+        texts = pages["text"].to_pylist()
+        stream = TokenStream.of(texts, self.run_length)
+        own = [unique_runs(text, hit, self.run_length) for text, hit in zip(texts, stream.covered_by(repeated))]
+        marks = np.frombuffer(b"".join(blake2b(text.encode(), digest_size=8).digest() for text in own), np.int64)
+        found = self._sightings(pages, stream, marks, np.array([len(text.split()) >= self.run_length for text in own]))
+        return found.filter(np.isin(found["run"].to_numpy(), repeated))
+
+    def _on_enough_pages(self, sightings: DataFrame) -> DataFrame:
+        """Rows (host, shard, run) of the sightings whose run has ``template_pages`` distinct marks in all shards."""
+        marks = sightings.select("host", "run", F.explode("marks")).toDF("host", "run", "mark")
+        enough = marks.distinct().groupBy("host", "run").count().where(F.col("count") >= self.template_pages)
+        return sightings.select("host", "shard", "run").join(enough, ["host", "run"], "left_semi")
+
+    def template_runs(self, by_shard: GroupedData) -> DataFrame:
+        """Rows (host, shard, run) for the runs of templates, in the shards that have them."""
+        seen = by_shard.applyInArrow(lambda shard: self._by_whole_text(shard), from_arrow_schema(_SIGHTINGS))
+        return self._on_enough_pages(_with_runs(by_shard, self._on_enough_pages(seen), self._by_own_text, _SIGHTINGS))
+
+    def _counts(self, shard: pa.Table, least: float) -> pa.Table:
         host, host_pages = shard["host"][0], shard["host_pages"][0].as_py()
-        needed = self.least_share * len(shard)
-        least = needed / 8 if host_pages else max(needed, self.least_pages)
         pages = shard if host.is_valid and len(shard) >= least else shard[:0]
         found = TokenStream.of(pages["text"].to_pylist(), self.run_length).repeats(least, pages["mark"].to_numpy())
         about = {"host": host, "shards": shard["shards"][0], "host_pages": pa.scalar(host_pages or len(shard))}
         return pa.table({name: pa.repeat(value, len(found["run"])) for name, value in about.items()} | found)
 
-    def by_host(self, counts: DataFrame) -> DataFrame:
-        """One row (host, shards, runs, article_runs) per host that has boilerplate.
+    def _count_common(self, shard: pa.Table) -> pa.Table:
+        needed = self.least_share * len(shard)
+        return self._counts(shard, needed / 2 if shard["host_pages"][0].is_valid else max(needed, self.least_pages))
 
-        Each run is on a fixed share of the pages, so a host has no more of them than a few pages have words.
+    def _count_given(self, shard: pa.Table, runs: np.ndarray) -> pa.Table:
+        counts = self._counts(shard, 1)
+        return counts.filter(np.isin(counts["run"].to_numpy(), runs))
+
+    def host_wide_runs(self, by_shard: GroupedData) -> DataFrame:
+        """Rows (host, shard, run, in_articles) for the runs on ``least_share`` of a host's pages, in all its shards.
+
+        Shards in which such a run is below half that share hold less than half of the pages that it needs. The counts
+        of the others thus name every candidate, and the candidates are then counted exactly in all shards.
         """
-        varied = (F.min("least_mark") != F.max("greatest_mark")).alias("varied")
-        totals = counts.groupBy("host", "shards", "host_pages", "run").agg(F.sum("pages").alias("pages"), varied)
+
+        def totals(counts: DataFrame) -> DataFrame:
+            varied = (F.min("least_mark") != F.max("greatest_mark")).alias("varied")
+            return counts.groupBy("host", "shards", "host_pages", "run").agg(F.sum("pages").alias("pages"), varied)
 
         def is_on(pages: int, share: float) -> Column:
             return (F.col("pages") >= pages) & (F.col("pages") >= share * F.col("host_pages"))
 
-        repeated = totals.where(F.col("varied") & is_on(self.least_pages, self.least_share))
-        in_articles = F.when(is_on(self.article_pages, self.article_share), F.col("run"))
-        return repeated.groupBy("host", "shards").agg(
-            F.collect_list("run").alias("runs"), F.collect_list(in_articles).alias("article_runs")
-        )
+        common = by_shard.applyInArrow(lambda shard: self._count_common(shard), from_arrow_schema(_COUNTS))
+        candidates = _to_every_shard(totals(common).where(is_on(1, self.least_share / 2)))
+        counted = totals(_with_runs(by_shard, candidates, self._count_given, _COUNTS))
+        repeated = counted.where(F.col("varied") & is_on(self.least_pages, self.least_share))
+        judged = repeated.withColumn("in_articles", is_on(self.article_pages, self.article_share))
+        return _to_every_shard(judged).select("host", "shard", "run", "in_articles")
 
-    def remove(self, shard: pa.Table, of_host: pa.Table) -> pa.Table:
-        """A shard's pages without their host's boilerplate. A marked article that would vanish stays whole."""
-        if not len(shard) or not len(of_host):
+    def remove(self, shard: pa.Table, found: pa.Table) -> pa.Table:
+        """A shard's pages without the runs ``found``. A marked article that would vanish stays whole."""
+        if not len(shard) or not len(found):
             return shard.select(["id", "url", "text"])
-        texts = shard["text"].to_pylist()
+        texts, runs = shard["text"].to_pylist(), found["run"].to_numpy()
         stream = TokenStream.of(texts, self.run_length)
-        plain, in_article = (stream.covered_by(np.array(of_host[name][0].values)) for name in ("runs", "article_runs"))
+        plain, in_article = stream.covered_by(runs), stream.covered_by(runs[found["in_articles"].to_numpy()])
         for at, is_marked in enumerate(shard["marked"].to_pylist()):
             rest = unique_runs(texts[at], (in_article if is_marked else plain)[at], self.run_length)
             texts[at] = texts[at] if is_marked and not rest else rest
@@ -98,7 +166,7 @@ class Boilerplate:
 
 
 def _to_every_shard(hosts: DataFrame) -> DataFrame:
-    """Repeat each host's row for its shards, in two steps so that no task serves all of a very large host."""
+    """Repeat a host's rows for its shards, in two steps so that no task serves all of a very large host."""
     last = F.col("shards") - 1
     spread = hosts.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_SHARDS_PER_TASK))))
     shards = F.sequence("first", F.least(F.col("first") + _SHARDS_PER_TASK - 1, last))
@@ -139,12 +207,9 @@ def extract_main_text(
 
     parsed = dealt.mapInArrow(_parse, f"{dealt.drop('html').schema.toDDL()}, text string, marked boolean")
     by_shard = parsed.withColumn("mark", F.xxhash64("text")).groupBy("host", "shard")
-    counts = by_shard.applyInArrow(
-        lambda shard: boilerplate.count_runs(shard),
-        "host string, shards long, host_pages long, run long, pages long, least_mark long, greatest_mark long",
-    )
-    found = _to_every_shard(boilerplate.by_host(counts)).groupBy("host", "shard")
+    templates = boilerplate.template_runs(by_shard).withColumn("in_articles", F.lit(False))
+    found = boilerplate.host_wide_runs(by_shard).unionByName(templates).groupBy("host", "shard")
     cleaned = by_shard.cogroup(found).applyInArrow(
-        lambda shard, of_host: boilerplate.remove(shard, of_host), parsed.select("id", "url", "text").schema
+        lambda shard, runs: boilerplate.remove(shard, runs), parsed.select("id", "url", "text").schema
     )
     return cleaned.toDF(id_col, url_col, "text")

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
-from flowgravity.llm.words import hash_windows, hash_words, runs
+from flowgravity.llm.words import hash_windows, hash_words, places_within, runs
 
 BLOCK_BREAK = "\n\n"
 # Every block begins and ends with two tokens for its edge, so a short block that repeats whole is a long run.
@@ -45,14 +46,17 @@ class TokenStream:
         tokens, bounds = hash_words([f"{_EDGE}{text.replace(BLOCK_BREAK, _EDGE)}{_EDGE}".encode() for text in texts])
         return cls(tokens, bounds, hash_windows(tokens, length), length)
 
-    def repeats(self, least_pages: float, marks: np.ndarray) -> dict[str, np.ndarray]:
-        """The runs on ``least_pages`` or more: their hash, their pages, and the least and greatest of their marks."""
-        page_of = np.repeat(np.arange(len(marks)), np.diff(self.bounds))
+    def _sorted_runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The position and page of every run, equal ones side by side, and which is the first of its kind."""
+        page_of = np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
         positions, ranks = suffix_array(self.tokens, self.length)
         inside = positions + self.length <= self.bounds[page_of[positions] + 1]
         positions, ranks = positions[inside], ranks[inside]
+        return positions, page_of[positions], np.diff(ranks, prepend=0) != 0
 
-        pages, new_run = page_of[positions], np.diff(ranks, prepend=0) != 0
+    def repeats(self, least_pages: float, marks: np.ndarray) -> dict[str, np.ndarray]:
+        """The runs on ``least_pages`` or more: their hash, their pages, and the least and greatest of their marks."""
+        positions, pages, new_run = self._sorted_runs()
         starts = np.flatnonzero(new_run)
         found = {
             "run": self.run_hashes[positions[starts]],
@@ -63,6 +67,18 @@ class TokenStream:
         frequent = np.flatnonzero(found["pages"] >= least_pages)
         return {name: values[frequent] for name, values in found.items()}
 
+    def marks_by_run(self, marks: np.ndarray, counted: np.ndarray, enough: int) -> dict[str, pa.Array]:
+        """The hash of every run, and the distinct marks of the ``counted`` pages that have it, up to ``enough``."""
+        positions, pages, new_run = self._sorted_runs()
+        run, mark = (np.cumsum(new_run) - 1)[counted[pages]], marks[pages][counted[pages]]
+        order = np.lexsort((mark, run))
+        run, mark = run[order], mark[order]
+        is_new = (np.diff(run, prepend=-1) != 0) | (np.diff(mark, prepend=0) != 0)
+        lengths = np.bincount(run[is_new], minlength=new_run.sum())
+        offsets = np.append(0, np.cumsum(np.minimum(lengths, enough)))
+        listed = pa.ListArray.from_arrays(offsets, mark[is_new][places_within(lengths) < enough])
+        return {"run": pa.array(self.run_hashes[positions[new_run]]), "marks": listed}
+
     def covered_by(self, run_hashes: np.ndarray) -> list[np.ndarray]:
         """For each page, which of its tokens lie in one of these runs."""
         starts = np.flatnonzero(np.isin(self.run_hashes, run_hashes))

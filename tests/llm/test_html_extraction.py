@@ -98,5 +98,29 @@ def test_what_a_host_repeats_goes_however_the_host_is_split(spark, shard_pages):
     assert rows(result) == [(key, url, text) for key, url, _, text in keyed]
 
 
+@pytest.mark.parametrize("shard_pages", [256, 16])
+def test_every_template_of_a_host_goes_while_copies_and_quotations_stay(spark, shard_pages):
+    # The site, its notices and its stories are made up for the test.
+    rng = random.Random(6)
+    *sections, rare, too_rare, quoted, reprinted, copied = (prose(rng, 20) for _ in range(8))
+    pages = []
+
+    def add(frame: str, *blocks: str, tag: str = "div") -> None:
+        pages.append((f"<div>{frame}</div><{tag}><p>{'</p><p>'.join(blocks)}</p></{tag}>", "\n\n".join(blocks)))
+
+    for frame in sections * 40 + [rare] * 10:
+        add(frame, prose(rng, 25))
+    for story in [prose(rng, 25) for _ in range(9)]:
+        for frame in sections:
+            add(frame, story, too_rare)
+    for at in range(15):
+        add(sections[at % 3], reprinted, f"Printed on day {at}")
+        add(sections[0], copied)
+        add("", prose(rng, 25), quoted, tag="article")
+    keyed = [(key, "http://sections.example.org/", *page) for key, page in enumerate(pages)]
+    result = extract_main_text(table(spark, [row[:3] for row in keyed], SCHEMA), shard_pages=shard_pages)
+    assert rows(result) == [(key, url, text) for key, url, _, text in keyed]
+
+
 def test_an_empty_table_has_no_pages(spark):
     assert rows(extract_main_text(table(spark, [], SCHEMA))) == []
