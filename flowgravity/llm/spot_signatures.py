@@ -2,6 +2,7 @@
 
 A signature is a common word, the anchor, with the next few content words. Running text is full of anchors while
 menus, tables and adverts have few, so the set of signatures describes the prose of a page and ignores its frame.
+Only where a long stretch has no anchor does every word start a signature, so that no large part of a text goes unseen.
 """
 
 from __future__ import annotations
@@ -53,12 +54,16 @@ def _words_of(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class SpotSignatures:
-    """How signatures are made: from each anchor, ``chain`` content words, taking every ``distance``-th."""
+    """How signatures are made: from each anchor, ``chain`` content words, taking every ``distance``-th.
+
+    In a stretch of ``long_stretch`` or more words without an anchor, longer than most sentences, every word is one.
+    """
 
     anchors: tuple[str, ...] = ANCHORS
     skipped: tuple[str, ...] = FUNCTION_WORDS
     chain: int = 2
     distance: int = 1
+    long_stretch: int = 24
 
     def of_batch(self, texts: pa.Array) -> pa.ListArray:
         """The signatures of each text of an Arrow array without nulls."""
@@ -74,10 +79,12 @@ class SpotSignatures:
             at = content[np.minimum(content_before[spots] + step * self.distance, len(content)) - 1]
             return at, at < bounds[owner[spots] + 1]
 
-        spots = np.flatnonzero(is_anchor)
-        spots = spots[link(spots, 1)[1]]
-        unanchored = np.bincount(owner[spots], minlength=len(texts)) == 0
-        spots = np.sort(np.append(spots, np.flatnonzero(unanchored[owner])))
+        is_spot = is_anchor.copy()
+        is_spot[is_anchor] = link(np.flatnonzero(is_anchor), 1)[1]
+        unanchored = np.bincount(owner[is_spot], minlength=len(texts)) == 0
+        stretch = np.cumsum(is_spot) + owner
+        is_long = np.bincount(stretch, ~is_spot) >= self.long_stretch
+        spots = np.flatnonzero(is_spot | is_long[stretch] | unanchored[owner])
         hashes = mix(words[spots])
         for step in range(1, self.chain + 1):
             at, inside = link(spots, step)
@@ -89,9 +96,9 @@ class SpotSignatures:
         """The fingerprint of a whole text: the hashes of its distinct signatures, ascending, as ``array<long>``.
 
         Words are runs of letters and digits in either case. A chain that the end of the text cuts short counts if
-        it has a word. In a text that has no such chain every word is an anchor, so that short texts and other
-        languages are still told apart. A null text or one without words has an empty fingerprint. Being a column,
-        this leaves rows and other columns alone.
+        it has a word. In a text or a long stretch that starts no such chain every word is an anchor, so that short
+        texts, lists and other languages are still told apart. A null text or one without words has an empty
+        fingerprint. Being a column, this leaves rows and other columns alone.
         """
         return map_texts(text, self.of_batch, "array<long>")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -23,8 +24,10 @@ def chains(text: str | None, rule: SpotSignatures = SpotSignatures()) -> set[tup
         content = [word for word in words[at + 1 :] if word not in rule.anchors + rule.skipped]
         return words[at], *content[rule.distance - 1 :: rule.distance][: rule.chain]
 
-    anchored = {chain(at) for at, word in enumerate(words) if word in rule.anchors}
-    return {one for one in anchored if len(one) > 1} or {chain(at) for at in range(len(words))}
+    spots = [at for at, word in enumerate(words) if word in rule.anchors and len(chain(at)) > 1]
+    stretches = [range(before + 1, after) for before, after in pairwise([-1, *spots, len(words)])]
+    unanchored = [at for stretch in stretches if len(stretch) >= rule.long_stretch or not spots for at in stretch]
+    return {chain(at) for at in spots + unanchored}
 
 
 def article(rng: random.Random, clauses: int) -> str:
@@ -35,14 +38,23 @@ def article(rng: random.Random, clauses: int) -> str:
     st.lists(st.lists(st.sampled_from("The the, is of cat Émile émile 42 — 東京".split())).map(" ".join), min_size=1),
     st.integers(1, 3),
     st.integers(1, 2),
+    st.sampled_from([1, 2, 3, 5, 24]),
 )
-def test_signatures_have_the_sizes_and_overlaps_of_the_true_chains(texts, chain, distance):
-    rule = SpotSignatures(chain=chain, distance=distance)
+def test_signatures_have_the_sizes_and_overlaps_of_the_true_chains(texts, chain, distance, long_stretch):
+    rule = SpotSignatures(chain=chain, distance=distance, long_stretch=long_stretch)
     hashed = [set(one) for one in rule.of_batch(pa.array(texts, pa.string())).to_pylist()]
     true = [chains(text, rule) for text in texts]
     assert [len(one & other) for one in hashed for other in hashed] == [len(a & b) for a in true for b in true]
 
 
+def test_one_anchored_line_does_not_hide_the_rest_of_a_text():
+    rng = random.Random(3)
+    line, first, second, third = "the red fox", *(prose(rng, 100, "bb") for _ in range(3))
+    texts = [f"{line} {first} {second}", f"{first} {second}", f"{line} {first} {third}", f"{line} {third}"]
+    whole, *others = map(set, SpotSignatures().of_batch(pa.array(texts)).to_pylist())
+    assert [len(whole & other) / len(whole | other) for other in others] == pytest.approx([1, 1 / 3, 0], abs=0.05)
+
+
 def test_likeness_ignores_a_frame_and_sees_the_end_of_a_long_text(spark):
     rng = random.Random(4)
     story, long = article(rng, 40), article(rng, 30_000)
