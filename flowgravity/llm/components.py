@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowgravity.llm.joins import look_up
 from flowgravity.runtime import checkpoint
 
-# A contracted graph of at most this many links, about 100 MB of arrays, is finished in a single task.
-LINKS_PER_TASK = 1_000_000
-
 
 def smallest_reachable(nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """For each node from 0 to ``nodes`` - 1, the smallest that the links between ``one`` and ``other`` reach."""
@@ -28,13 +22,6 @@ def smallest_reachable(nodes: int, one: np.ndarray, other: np.ndarray) -> np.nda
     return root
 
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = [np.stack([batch["one"], batch["other"]]) for batch in batches]
-    if parts:
-        ids, ends = np.unique(np.hstack(parts).ravel(), return_inverse=True)
-        yield pa.record_batch({"id": ids, "root": ids[smallest_reachable(len(ids), *ends.reshape(2, -1))]})
-
-
 def _contract(links: DataFrame, round_no: int) -> tuple[DataFrame, DataFrame]:
     """Name each node after the first among itself and its neighbours: (id, label), and the links between labels.
 
@@ -65,17 +52,17 @@ def _relabel(labels: DataFrame, roots: DataFrame) -> DataFrame:
     return look_up(labels, named, "label", "nodes").selectExpr("id", "smallest AS root")
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Rows (id, component_id) with the smallest id that each end of the ``links``, two columns of longs, reaches.
 
     Links with a null end, and links of a node to itself, are ignored. Each round merges neighbours by joins and
-    is stored, until what remains fits the bound of one task. The result does not depend on that bound.
+    is stored, until no link remains.
     """
     links, rounds = checkpoint(links.toDF("one", "other").where("one != other").distinct()), []
-    while links.count() > links_per_task:
+    while not links.isEmpty():
         labels, links = _contract(links, len(rounds))
         rounds.append(labels)
-    roots = links.coalesce(1).mapInArrow(_finish, "id long, root long")
+    roots = links.limit(0).toDF("id", "root")
     for labels in reversed(rounds):
         roots = _relabel(labels, roots)
     return roots.withColumnRenamed("root", "component_id")

@@ -65,12 +65,18 @@ def test_a_lookup_equals_a_plain_join_when_only_some_hot_keys_are_broadcast(spar
     assert rows(joins.look_up(facts, counts, "k", "uses", how)) == rows(facts.join(counts, "k", how))
 
 
-@pytest.mark.parametrize("links_per_task", [10_000, 70])
-def test_components_do_not_depend_on_how_much_one_task_may_finish(spark, links_per_task):
+def test_components_equal_those_of_a_plain_search(spark):
     rng = random.Random(1)
     chain, star = rng.sample(range(-50, 50), 100), [(2**62, leaf) for leaf in range(200, 300)]
     links = [*pairwise(chain), *star, *((rng.randrange(400, 480), rng.randrange(400, 480)) for _ in range(50))]
     known = {frozenset(link) for link in links if link[0] != link[1]}
     expected = classes_by_all_pairs({node: node for link in known for node in link}, lambda *ends: set(ends) in known)
     frame = table(spark, [*links, *star, (None, 1), (900, 900)], "a long, b long").select("a", "b")
-    assert rows(connected_components(frame, links_per_task)) == sorted((node, c) for node, (_, c) in expected.items())
+    assert rows(connected_components(frame)) == sorted((node, c) for node, (_, c) in expected.items())
+
+
+@pytest.mark.parametrize(("links", "expected"), [([], []), ([(3, 1), (1, 2)], [(1, 1), (2, 1), (3, 1)])])
+def test_even_a_small_graph_is_not_gathered_in_one_task(spark, links, expected):
+    components = connected_components(table(spark, links, "a long, b long").select("a", "b"))
+    assert "Coalesce 1" not in components._jdf.queryExecution().executedPlan().toString()
+    assert rows(components) == expected
