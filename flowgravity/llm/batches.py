@@ -39,6 +39,19 @@ def in_slices(texts: pa.Array) -> Iterator[pa.Array]:
         yield texts[start:stop]
 
 
+def in_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """A task's batches joined into blocks of about ``size`` bytes, for work that gains from many rows at once."""
+    held, held_bytes = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        held_bytes += batch.nbytes
+        if held_bytes >= size:
+            block, held, held_bytes = pa.concat_batches(held), [], 0
+            yield block
+    if held:
+        yield pa.concat_batches(held)
+
+
 def map_texts(text: Column | str, kernel: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """A column computed by ``kernel``, which gets slices of valid texts and gives one value for each text."""
 

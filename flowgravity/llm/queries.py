@@ -17,10 +17,13 @@ from flowgravity.llm.embedding_dedup import CollisionIndex, deduplicate_embeddin
 from flowgravity.llm.html_extraction import extract_main_text
 from flowgravity.llm.jaccard_join import jaccard_join
 from flowgravity.llm.language_id import identify_languages, train_language_model
+from flowgravity.llm.lm_scoring import TextScorer
 from flowgravity.llm.mixing import Mixture, plan_mixture
 from flowgravity.llm.secret_samples import labelled_samples
 from flowgravity.llm.secret_scan import PATTERNS, SecretScanner
 from flowgravity.llm.sharding import plan_shards
+from flowgravity.llm.source_divergence import TermCounts
+from flowgravity.llm.vector_codes import ProductQuantiser, with_group_errors
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 16
@@ -125,3 +128,30 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its words, its source's words and target, and the words that ``standard_mixture`` takes of it."""
     ledger = standard_mixture(read_table(spark, data_dir, "documents")).ledger()
     return ledger.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its tokens and its log-probability under a unigram and a neural model. A tenth is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    scorer, scores = TextScorer.train_and_score(docs, ~F.col("held_out"), keep=["doc_id", "held_out"])
+    train_tokens = F.lit(scorer.lexicon.n_tokens).cast("long").alias("train_tokens")
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source, its divergence from each other source (``pair``) and its typical words (``term``)."""
+    counts = TermCounts.of(read_table(spark, data_dir, "documents"), least_documents=3)
+    pairs, terms = counts.source_divergences(), counts.distinctive_terms(200)
+    both = pairs.withColumn("part", F.lit("pair")).union(terms.withColumn("part", F.lit("term")))
+    return both.select("lang", "source", "part", "item", "value", "rank")
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per usable embedding, its code of four bytes, its error and that of its label, and a digest of the codebooks."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    quantiser = ProductQuantiser.train(vectors, parts=4, entries=256, rounds=4, scale=1_024)
+    digest = hashlib.sha256(",".join(map(str, quantiser.codebooks.ravel().tolist())).encode()).hexdigest()
+    return with_group_errors(quantiser.encode(vectors), "label", "label_error").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )

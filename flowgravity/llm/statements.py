@@ -1,7 +1,7 @@
-"""Plain SQL statements, in DuckDB's dialect, of what the two similarity queries return.
+"""Plain SQL statements, in DuckDB's dialect, of what some of the corpus queries return.
 
-They use no index and judge every pair that could link, which makes them an independent check on small tables with
-unique ids.
+They use no index, judge every pair that could link and fill every table in full, which makes them an independent check
+on small tables with unique ids.
 """
 
 # From items (id) and links (id, peer) in both directions: each item's number of links and the least id it reaches.
@@ -57,3 +57,60 @@ links AS MATERIALIZED (
 ),{_CLASSES}
 SELECT id AS doc_id, size AS n_shingles, component_id, n_links FROM items JOIN classes USING (id)
 """
+
+_FOLDED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+# All columns of the scoring query but the neural model's score, given a table folds (doc_id, held_out), since DuckDB
+# has no CRC-32. A space stands for the end of a text.
+UNIGRAM_SCORES = rf"""
+WITH tokens AS MATERIALIZED (
+    SELECT doc_id, held_out, unnest(list_append(regexp_extract_all({_FOLDED}, '[^\x20\x09-\x0D]+'), ' ')) AS token
+    FROM documents JOIN folds USING (doc_id)
+),
+counts AS MATERIALIZED (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
+totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+    sum(log10((coalesce(c, 0) + 0.1::DOUBLE) / (n + 0.1::DOUBLE * (v + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals
+GROUP BY ALL
+"""
+
+SOURCE_DIVERGENCES = rf"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        regexp_extract_all({_FOLDED}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+),
+tokens AS MATERIALIZED (SELECT doc, lang, source, unnest(terms) AS term FROM docs),
+kept AS (SELECT lang, term, count(*) AS total FROM tokens GROUP BY ALL HAVING count(DISTINCT doc) >= 3),
+sources AS MATERIALIZED (SELECT DISTINCT lang, source FROM docs),
+counted AS (SELECT lang, source, term, count(*) AS n FROM tokens GROUP BY ALL),
+dense AS (
+    SELECT lang, source, term, coalesce(n, 0)::HUGEINT AS n, total::HUGEINT AS total
+    FROM sources JOIN kept USING (lang) LEFT JOIN counted USING (lang, source, term)
+),
+shares AS MATERIALIZED (
+    SELECT lang, source, term, n, 1 + 1000000000 * (n + 1) // sum(n + 1) OVER own AS p,
+        1 + 1000000000 * (total + 1) // sum(total + 1) OVER own AS q
+    FROM dense
+    WINDOW own AS (PARTITION BY lang, source)
+),
+summed AS (
+    SELECT a.lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b ON a.lang = b.lang AND a.term = b.term
+    GROUP BY ALL
+),
+pairs AS (
+    SELECT lang, a.source, b.source AS item FROM sources a JOIN sources b USING (lang) WHERE a.source != b.source
+),
+priced AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM pairs LEFT JOIN summed USING (lang, source, item)
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INTEGER AS rank
+FROM priced
+QUALIFY part = 'pair' OR rank <= 200
+"""

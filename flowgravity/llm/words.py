@@ -34,6 +34,11 @@ def places_within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
+def folded(texts: pa.Array) -> list[bytes]:
+    """The texts with a space for all ASCII white space, and a to z for A to Z."""
+    return [text.translate(_ASCII_FOLDED) for text in texts.cast(pa.large_binary()).to_pylist()]
+
+
 def hash_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every space-separated word of every text, in order, and the bounds of the texts among them.
 
@@ -55,6 +60,14 @@ def hash_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))
 
 
+def word_endings(texts: Sequence[bytes]) -> np.ndarray:
+    """A hash of the last three bytes of every word of ``hash_words``, or of all the bytes of a shorter one."""
+    joined = b" ".join([b"  ", *texts, b""])
+    starts, ends = runs(np.frombuffer(joined, np.uint8) != ord(" "))
+    last_four = np.ndarray(len(joined) - 3, "<u4", joined, strides=1)[ends - 4].astype(np.uint64)
+    return mix(last_four >> (32 - 8 * np.minimum(ends - starts, 3)).view(np.uint64))
+
+
 def hash_windows(words: np.ndarray, width: int) -> np.ndarray:
     """A signed 64-bit hash of the ``width`` words from each position at which that many are left."""
     count = max(len(words) - width + 1, 0)
@@ -77,7 +90,7 @@ def shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
     Words are separated by ASCII white space, and A to Z count as a to z. A text with fewer words has its whole
     sequence as its one shingle, and a text without words has none.
     """
-    words, bounds = hash_words([text.translate(_ASCII_FOLDED) for text in texts.cast(pa.large_binary()).to_pylist()])
+    words, bounds = hash_words(folded(texts))
     windows = hash_windows(words, width)
 
     def shingles(start: int, stop: int) -> np.ndarray:
