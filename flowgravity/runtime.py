@@ -7,8 +7,10 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import reduce
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -18,6 +20,10 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_PUSHED_VALUES = 10_000
 
+# The folder that ``checkpoint`` made for each frame, and the frames of the innermost ``scratch_scope``.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCOPE: ContextVar[list[DataFrame] | None] = ContextVar("scratch_scope", default=None)
+
 
 def hadoop_path(spark: SparkSession, location: str):
     """The Hadoop file system that holds ``location``, and the location as one of its paths."""
@@ -25,6 +31,16 @@ def hadoop_path(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def read_file(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file, read on the driver."""
+    file_system, path = hadoop_path(spark, location)
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def new_shared_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
@@ -41,14 +57,47 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and read it back, so that it survives lost executors.
 
     Unlike an RDD checkpoint, Parquet is compressed, lets later steps prune columns, and tells the planner
-    its true size. The folder is made here and goes when the application ends.
+    its true size. The folder is made here and goes when the application ends, or the ``scratch_scope`` around it.
     """
     spark = df.sparkSession
     folder = new_shared_folder(spark, "scratch")
     df.write.parquet(folder)
     file_system, path = hadoop_path(spark, folder)
     file_system.deleteOnExit(path)
-    return spark.read.schema(df.schema).parquet(folder)
+    stored = spark.read.schema(df.schema).parquet(folder)
+    _FOLDERS[stored] = folder
+    if (scope := _SCOPE.get()) is not None:
+        scope.append(stored)
+    return stored
+
+
+def checkpoint_bytes(df: DataFrame) -> int | None:
+    """The size of the files of a frame that ``checkpoint`` returned; None for any other frame."""
+    if df not in _FOLDERS:
+        return None
+    file_system, path = hadoop_path(df.sparkSession, _FOLDERS[df])
+    return file_system.getContentSummary(path).getLength()
+
+
+def release(df: DataFrame) -> None:
+    """Remove the folder of a frame that ``checkpoint`` returned and nothing reads any more. Others are left alone."""
+    if folder := _FOLDERS.pop(df, None):
+        file_system, path = hadoop_path(df.sparkSession, folder)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[list[DataFrame]]:
+    """Release the checkpoints that are made inside the block when it ends, unless they are taken off its list."""
+    made: list[DataFrame] = []
+    token = _SCOPE.set(made)
+    try:
+        yield made
+    finally:
+        _SCOPE.reset(token)
+        for stored in made:
+            release(stored)
 
 
 @contextmanager
@@ -100,5 +149,5 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     if len(actions) < 2:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowgravity.runtime import hadoop_path
+from flowgravity.runtime import hadoop_path, read_file
 
 REPLACE, APPEND, UPSERT, COMPACT = "replace", "append", "upsert", "compact"
 # Readers merge the writes since the last full version. A new full one is written once they are this many,
@@ -127,14 +127,6 @@ class Table:
         file_system, path = hadoop_path(self.spark, location)
         return file_system.exists(path)
 
-    def _load(self, location: str) -> bytes:
-        file_system, path = hadoop_path(self.spark, location)
-        stream = file_system.open(path)
-        try:
-            return bytes(stream.readAllBytes())
-        finally:
-            stream.close()
-
     def _save(self, location: str, text: str) -> None:
         file_system, path = hadoop_path(self.spark, location)
         stream = file_system.create(path)
@@ -142,7 +134,7 @@ class Table:
         stream.close()
 
     def _layout(self, number: int) -> dict:
-        return json.loads(self._load(f"{self._folder(number)}/{_LAYOUT_FILE}"))
+        return json.loads(read_file(self.spark, f"{self._folder(number)}/{_LAYOUT_FILE}"))
 
     def _listed(self) -> list[int]:
         file_system, pattern = hadoop_path(self.spark, f"{self.path}/version={'[0-9]' * 9}")
@@ -151,7 +143,7 @@ class Table:
     def _last_started(self) -> int:
         hint = f"{self.path}/{_HINT_FILE}"
         try:
-            number = int(self._load(hint)) if self._is_there(hint) else max(self._listed(), default=0)
+            number = int(read_file(self.spark, hint)) if self._is_there(hint) else max(self._listed(), default=0)
         except (ValueError, Py4JJavaError):
             # The writer is replacing the hint just now, or was stopped while it did.
             number = max(self._listed(), default=0)
