@@ -1,13 +1,21 @@
-"""The blocks of text in a page, without what its own markup declares to be no part of the article."""
+"""The visible blocks of text in a page, each with what its markup suggests about it.
+
+Markup discards nothing that a reader would see. It puts each block into a zone, which sets how often the block's text
+must repeat to be boilerplate, and what becomes of it if it does not.
+"""
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
-from itertools import accumulate
+from bisect import bisect_right
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
+# Around the article; in it under a name that may mean furniture; in it; and in it under the mark of an article.
+FRAME, DOUBTED, PLAIN, ARTICLE = range(4)
+
 # Elements of HTML by what they mean here.
 _RAW_TEXT = "script style title textarea noscript iframe noembed noframes".split()
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -15,15 +23,26 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big br button cite code data del dfn em font i img input ins kbd label mark nobr q s samp "
     "select small span strike strong sub sup svg time tt u var wbr".split()
 )
-_FURNITURE = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
+_NOT_TEXT = frozenset("audio button canvas object select svg template video".split())
+_FURNITURE = frozenset("aside dialog footer menu nav".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
-# Words in a class, id or role that name page furniture, and those that name the article.
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe widget".split()
+
+# Words in a class, id or role: those that name page furniture, those that may also name a topic, those that only
+# tell a part or a place, and those that name the article.
+_FURNITURE_WORDS = frozenset(
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent contentinfo cookie "
+    "cookies disqus footer masthead nav navbar newsletter pagination popup promo replies sidebar sponsored subscribe "
+    "widget".split()
 )
-_ARTICLE_NAMES = frozenset(("article", "articlebody"))
+_AMBIGUOUS_WORDS = frozenset(
+    "advertising complementary menu modal navigation notice related share sharing social sponsor".split()
+)
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box buttons container icons inner item left links list main page posts primary "
+    "right section site slot stories top wrap wrapper".split()
+)
+_ARTICLE_WORDS = frozenset(("article", "articlebody"))
 
 _RAW = "|".join(_RAW_TEXT)
 _TOKEN = re.compile(
@@ -35,58 +54,87 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-# A name such as "has-sidebar" says what an element holds, not what it is.
-_DESCRIPTION = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
+# Names such as "has-sidebar" and "category-social" say what an element holds, not what it is.
+_DESCRIPTION = re.compile(r"(?<![a-z])(?:has|no|with|without|category|tag|topic)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Eight digits are already beyond Unicode, and Python refuses to read thousands.
+_NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
+# How clearly an element is declared to be furniture.
+_NOT, _PERHAPS, _LIKELY, _BY_NAME, _BY_TAG = range(5)
+_UNMARKED, _IN_MAIN, _IN_ARTICLE = range(3)
+# In characters, the least text that can be a story without a title or a mark.
+_LEAST_STORY = 150
+
+
+class Block(NamedTuple):
+    """``distance`` counts the elements around the title that do not hold the block, on pages that mark no article."""
+
+    text: str
+    zone: int
+    distance: int
+
+
+@dataclass
+class _Region:
+    """The page, or an element that may be furniture, with its prose: that outside deeper regions, and all of it."""
 
-_PLAIN, _MAIN, _ARTICLE = range(3)
-# Forms and names such as "sidebar-left" may also wrap a whole page, so a marked article inside them is only doubted.
-_CLEAR, _DOUBTED, _NAMED, _EXCLUDED = range(4)
+    parent: _Region | None
+    suspicion: int
+    own: int = 0
+    held: int = 0
+    titled: bool = False
+    marked: bool = False
+    holds_story_sign: bool = False
+    zone: int = PLAIN
 
 
 class _Element(NamedTuple):
     tag: str
     rank: int
-    standing: int
+    region: _Region
+    unseen: bool
+    muted: bool
     in_link: bool
     first_block: int
 
 
-class _Block(NamedTuple):
+class _Found(NamedTuple):
     text: str
     rank: int
-    standing: int
+    region: _Region
     is_title: bool
     is_link: bool
 
 
-def _opened(parent: _Element, tag: str, attributes: str, first_block: int) -> _Element:
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)} if attributes else {}
-    names, hidden = frozenset(), False
-    if values and tag not in ("html", "body"):
-        labels = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        names = frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIPTION.sub("", labels))))
-        hidden = "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
-    rank = _ARTICLE if tag == "article" or names & _ARTICLE_NAMES else _MAIN if "main" in (tag, *names) else _PLAIN
-    site_header = "header" in (tag, *names) and max(rank, parent.rank) == _PLAIN
+def _suspicion(name: str, may_be_topic: bool) -> int:
+    words = set(map(str.lower, _NAME_WORD.findall(name))) - _LAYOUT_WORDS
+    if not (telling := words & _FURNITURE_WORDS | words & _AMBIGUOUS_WORDS):
+        return _NOT
+    return _BY_NAME if telling == words else _PERHAPS if may_be_topic or telling <= _AMBIGUOUS_WORDS else _LIKELY
 
-    standing = parent.standing
-    if hidden or tag in _FURNITURE:
-        standing = _EXCLUDED
-    elif tag == "form" or site_header or names & _FURNITURE_NAMES:
-        standing = max(standing, _NAMED)
-    if standing == _NAMED and tag in ("article", "main"):
-        standing = _DOUBTED
-    return _Element(tag, max(rank, parent.rank), standing, parent.in_link or tag == "a", first_block)
+
+def _described(tag: str, attributes: str) -> tuple[set[str], int, bool]:
+    """The words of an element's names, how clearly those name furniture, and whether the element is hidden."""
+    if not attributes or tag in ("html", "body"):
+        return set(), _NOT, False
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    hidden = "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
+    # An id is often made from the words of a heading.
+    kinds = ("class", "role", "itemprop") if tag in _HEADINGS else ("class", "role", "itemprop", "id")
+    names = [(name, kind) for kind in kinds if kind in values for name in _DESCRIPTION.sub("", values[kind]).split()]
+    words = {word.lower() for name, _ in names for word in _NAME_WORD.findall(name)}
+    return words, max((_suspicion(name, kind == "id") for name, kind in names), default=_NOT), hidden
 
 
 class _Page:
-    """Reads tags as tolerantly as a browser does, into blocks and the range of blocks in each element."""
+    """Reads tags as tolerantly as a browser does, into blocks, regions, and the range of blocks in each element."""
 
     def __init__(self, markup: str):
-        self.blocks: list[_Block] = []
+        self.blocks: list[_Found] = []
         self.ranges: list[range] = []
-        self._open, self._open_tags = [_Element("", _PLAIN, _CLEAR, False, 0)], {}
+        self.regions = [_Region(None, _NOT)]
+        self._open, self._open_tags = [_Element("", _UNMARKED, self.regions[0], False, False, False, 0)], {}
         self._pieces, self._linked, self._holder = [], 0, self._open[0]
         after_break = False
         for text, _, closing, tag, attributes in map(re.Match.groups, _TOKEN.finditer(markup)):
@@ -95,7 +143,7 @@ class _Page:
                 after_break = after_break and text.isspace()
             elif tag:
                 tag = tag.lower()
-                if tag not in _INLINE and self._open[-1].standing < _NAMED or tag == "br" and after_break:
+                if tag not in _INLINE and not self._open[-1].unseen or tag == "br" and after_break:
                     self._end_block()
                 if after_break := tag == "br":
                     self._add(" ")
@@ -107,15 +155,19 @@ class _Page:
         self.ranges += [range(element.first_block, len(self.blocks)) for element in self._open]
 
     def _add(self, text: str) -> None:
-        if (element := self._open[-1]).standing < _NAMED:
+        element = self._open[-1]
+        if not (element.unseen or element.muted):
             self._holder = element
-            self._pieces.append(html.unescape(text))
+            self._pieces.append(html.unescape(_NUMERIC_REFERENCE.sub(r"&#\1", text) if "&#" in text else text))
             self._linked += len(text.strip()) * element.in_link
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             is_title, is_link = bool(self._open_tags.get("h1")), 2 * self._linked > len(text)
-            self.blocks.append(_Block(text, self._holder.rank, self._holder.standing, is_title, is_link))
+            region = self._holder.region
+            self.blocks.append(_Found(text, self._holder.rank, region, is_title, is_link))
+            region.own += 0 if is_link else len(text)
+            region.titled |= is_title
         self._pieces, self._linked = [], 0
 
     def _enter(self, tag: str, attributes: str) -> None:
@@ -124,9 +176,29 @@ class _Page:
         elif tag not in _INLINE and not self._open_tags.get("svg") and not self._open_tags.get("select"):
             self._close("p")
         if not (tag == "svg" and attributes.endswith("/")):
-            self._open.append(_opened(self._open[-1], tag, attributes, len(self.blocks)))
+            self._open.append(self._element(self._open[-1], tag, attributes))
             self._open_tags[tag] = self._open_tags.get(tag, 0) + 1
 
+    def _element(self, parent: _Element, tag: str, attributes: str) -> _Element:
+        words, suspicion, hidden = _described(tag, attributes)
+        words.add(tag)
+        rank = max(parent.rank, _IN_ARTICLE if words & _ARTICLE_WORDS else _IN_MAIN if "main" in words else _UNMARKED)
+        if tag in _FURNITURE:
+            suspicion = _BY_TAG
+        elif tag == "form" or "header" in words and rank == _UNMARKED:
+            suspicion = _BY_NAME
+        elif suspicion and (self._open_tags.get("pre") or self._open_tags.get("code")):
+            suspicion = _NOT
+
+        region, is_inline = parent.region, tag in _INLINE
+        if suspicion and not is_inline:
+            self.regions.append(region := _Region(region, suspicion))
+        region.marked |= tag in ("article", "main")
+        # A small control inside a sentence is left out, but not the blocks that follow if it is never closed.
+        muted = is_inline and (parent.muted or suspicion == _BY_NAME)
+        unseen = parent.unseen or hidden or tag in _NOT_TEXT
+        return _Element(tag, rank, region, unseen, muted, parent.in_link or tag == "a", len(self.blocks))
+
     def _close(self, tag: str) -> None:
         depth = self._open_tags.get(tag, 0)
         while depth and self._open_tags[tag] == depth:
@@ -136,31 +208,77 @@ class _Page:
                 self.ranges.append(range(element.first_block, len(self.blocks)))
 
 
-def _length(blocks: Iterator[_Block] | list[_Block]) -> int:
+def _wraps_story(region: _Region, accepted: _Region) -> bool:
+    """Whether a region holds the story whatever its name, judged against the text that is accepted so far."""
+    if region.holds_story_sign:
+        return region.held > accepted.own and not (accepted.titled and accepted.marked)
+    doubt_allowed = _LIKELY if accepted.titled or accepted.marked else _BY_NAME
+    return region.suspicion <= doubt_allowed and region.held > max(4 * accepted.own, _LEAST_STORY)
+
+
+def _settle(regions: list[_Region]) -> None:
+    """Give each region its zone, from the outside in."""
+    page, *inner = regions
+    for region in reversed(inner):
+        region.held += region.own
+        region.holds_story_sign |= region.titled or region.marked
+        region.parent.held += region.held
+        region.parent.holds_story_sign |= region.holds_story_sign
+    for region in inner:
+        if region.parent.zone == PLAIN and _wraps_story(region, page):
+            page.own += region.own
+            page.titled |= region.titled
+            page.marked |= region.marked
+        else:
+            region.zone = min(region.parent.zone, DOUBTED if region.suspicion == _PERHAPS else FRAME)
+
+
+def _prose(blocks: Iterable[_Found]) -> int:
     return sum(len(block.text) for block in blocks if not block.is_link)
 
 
-def _around_title(page: _Page) -> list[_Block]:
-    """The prose in the smallest element that holds the last title and two thirds of all prose; else all prose."""
-    is_prose = [block.standing == _CLEAR and not block.is_link for block in page.blocks]
-    before = list(accumulate((len(block.text) * prose for block, prose in zip(page.blocks, is_prose)), initial=0))
-    title = max((at for at, block in enumerate(page.blocks) if block.is_title and is_prose[at]), default=-1)
-    holders = (at for at in page.ranges if title in at and 3 * (before[at.stop] - before[at.start]) >= 2 * before[-1])
-    return [page.blocks[at] for at in min(holders, key=len, default=range(len(is_prose))) if is_prose[at]]
+def _unmarked(page: _Page) -> list[Block]:
+    zones = [FRAME if block.is_link else block.region.zone for block in page.blocks]
+    title = max((at for at, block in enumerate(page.blocks) if block.is_title and zones[at] == PLAIN), default=-1)
+    around = [held for held in page.ranges if title in held]
+    starts, stops = sorted(held.start for held in around), sorted(held.stop for held in around)
+    return [
+        Block(block.text, zone, len(around) - bisect_right(starts, at) + bisect_right(stops, at))
+        for at, (block, zone) in enumerate(zip(page.blocks, zones))
+    ]
 
 
-def main_blocks(markup: str) -> tuple[list[str], bool]:
-    """The blocks that may belong to the article, in page order, and whether markup marks them as the article.
+def visible_blocks(markup: str) -> list[Block]:
+    """All blocks of a page in order, without scripts, styles, controls and hidden elements.
 
-    Scripts, forms, hidden elements, and elements whose tag or name says menu, header, footer, sidebar, notice,
-    advert or comments are dropped. If an ``article``, or else a ``main``, has the title or a fair part of the text,
-    nothing outside it is taken. Otherwise lists of links are dropped too.
+    Forms, and elements whose tag or name says menu, header, footer, sidebar, notice, advert or comments, are the
+    ``FRAME``, unless they wrap the story. A name that may just as well be a topic only makes its text ``DOUBTED``. If
+    an ``article``, or else a ``main``, has the title or a fair part of the text, all outside it is frame. Otherwise
+    lists of links are.
     """
     page = _Page(markup)
-    prose = _length(block for block in page.blocks if block.standing == _CLEAR)
-    for standing, least_share in ((_CLEAR, 0.25), (_DOUBTED, 1.0)):
-        for rank in (_ARTICLE, _MAIN):
-            marked = [block for block in page.blocks if block.standing == standing and block.rank >= rank]
-            if _length(marked) > least_share * prose or len(marked) > 1 and any(block.is_title for block in marked):
-                return [block.text for block in marked], rank == _ARTICLE
-    return [block.text for block in _around_title(page)], False
+    _settle(page.regions)
+    inside = [block for block in page.blocks if block.region.zone != FRAME]
+    for rank, sure in ((_IN_ARTICLE, ARTICLE), (_IN_MAIN, PLAIN)):
+        marked = [block for block in inside if block.rank >= rank]
+        if 4 * _prose(marked) > _prose(inside) or len(marked) > 1 and any(block.is_title for block in marked):
+            break
+    else:
+        return _unmarked(page)
+
+    def zone(block: _Found) -> int:
+        if block.rank < rank or block.is_link and block.region.zone == DOUBTED:
+            return FRAME
+        return sure if block.region.zone == PLAIN else block.region.zone
+
+    return [Block(block.text, zone(block), 0) for block in page.blocks]
+
+
+def main_blocks(blocks: Sequence[Block]) -> list[str]:
+    """The texts outside the frame that lie in the smallest element around the title with two thirds of them."""
+    prose = [block for block in blocks if block.text and block.zone != FRAME]
+    missing, reach = 2 * sum(len(block.text) for block in prose) / 3, 0
+    for block in sorted(prose, key=lambda block: block.distance):
+        if missing > 0:
+            missing, reach = missing - len(block.text), block.distance
+    return [block.text for block in prose if block.distance <= reach]

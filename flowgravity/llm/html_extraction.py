@@ -1,79 +1,98 @@
 """The main text of web pages, without the boilerplate that a host repeats.
 
-Markup first rules out what it declares to be furniture, which includes adverts that never repeat. The remaining
-token streams of a host are concatenated, and a suffix array finds the long runs that occur on many distinct pages.
-Whatever those cover is removed, and the unique runs are kept.
+All visible tokens of a host's pages are concatenated, and a suffix array finds the long runs that occur on several
+distinct pages. Whatever those cover is removed. Markup then decides about the unique runs, such as an advert that never
+repeats.
+
+A host is dealt into shards, each with its own suffix array, and a run's pages are added up over all shards in two
+exchanges. The first sends about a byte per run, and tells each shard which of its runs may be frequent. Only for those
+does the second send full hashes, and marks that tell the pages apart. Both are addressed to stripes of a host's runs,
+so no task gets more than a few shards' worth.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import marshal
+import zlib
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from hashlib import blake2b
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from flowgravity.llm.batches import in_slices, valid_text
-from flowgravity.llm.html_blocks import main_blocks
-from flowgravity.llm.repeated_runs import BLOCK_BREAK, TokenStream, unique_runs
+from flowgravity.llm.html_blocks import FRAME, Block, main_blocks, visible_blocks
+from flowgravity.llm.repeated_runs import ZONE_MASK, TokenStream
+from flowgravity.llm.words import places_within
 from flowgravity.runtime import broadcast_if_small, checkpoint
 
-# A host is dealt at random into shards of at most about this many pages and bytes of markup, a suffix array each.
-SHARD_PAGES = 256
-SHARD_BYTES = 16 * 1024 * 1024
+BLOCK_BREAK = "\n\n"
+# A host is dealt at random into shards of at most about this many pages and bytes of markup.
+SHARD_PAGES = 4_096
+SHARD_BYTES = 4 * 1024 * 1024
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]+)"
-_SHARDS_PER_TASK = 1_024
-_COUNTS = pa.schema(
-    {"host": pa.string()}
-    | dict.fromkeys(["shards", "host_pages", "run", "pages", "least_mark", "greatest_mark"], pa.int64())
+_SHARDS_PER_STRIPE = 4
+# The first exchange knows a run by these bits of its hash, which leaves a dozen free counters for each in use.
+_COUNTER_MASK = (1 << 27) - 1
+_MESSAGE = pa.schema(
+    {"host": pa.string()} | dict.fromkeys(("shard", "stripe", "host_pages"), pa.int64()) | {"content": pa.binary()}
 )
-_SIGHTINGS = pa.schema({"host": pa.string(), "shard": pa.int64(), "run": pa.int64(), "marks": pa.list_(pa.int64())})
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rest = batch.drop_columns("html")
-        for pages in in_slices(batch["html"]):
-            parsed = [main_blocks(markup) for markup in pages.to_pylist()]
-            texts = pa.array([BLOCK_BREAK.join(blocks) for blocks, _ in parsed], pa.string())
-            marked = pa.array([is_marked for _, is_marked in parsed], pa.bool_())
-            yield rest[: len(pages)].append_column("text", texts).append_column("marked", marked)
-            rest = rest[len(pages) :]
+def _packed(*arrays: np.ndarray) -> bytes:
+    """Arrays of integers, compressed with their first bytes together, then their second, and so on."""
+    planes = [array.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes() for array in arrays]
+    packer = zlib.compressobj(strategy=zlib.Z_RLE)
+    return packer.compress(marshal.dumps(planes)) + packer.flush()
 
 
-def _unmarked(shard: pa.Table) -> pa.Table:
-    """The pages of a shard that have a host and no marked article."""
-    return shard.filter(~shard["marked"].to_numpy() & shard["host"].is_valid().to_numpy())
+def _unpacked(content: pa.Scalar) -> list[np.ndarray]:
+    planes = marshal.loads(zlib.decompress(content.as_py()))
+    return [np.frombuffer(array, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel() for array in planes]
 
 
-def _with_runs(
-    by_shard: GroupedData, runs: DataFrame, work: Callable[[pa.Table, np.ndarray], pa.Table], schema: pa.Schema
-) -> DataFrame:
-    """Apply ``work`` to the pages and the runs of each shard that has rows (host, shard, run)."""
+def _message(like: pa.Table, at: int, **fields: object) -> dict:
+    """A message about the same host and shard as a row."""
+    return {name: like[name][at].as_py() for name in ("host", "shard", "host_pages")} | fields
+
+
+def _stripes_of(shard: pa.Table, runs: np.ndarray) -> np.ndarray:
+    return (runs >> 32) % -(-shard["shards"][0].as_py() // _SHARDS_PER_STRIPE)
+
+
+def _to_stripes(shard: pa.Table, runs: np.ndarray, content: Callable[[np.ndarray], bytes]) -> Iterator[dict]:
+    """A message to each stripe that has some of the ``runs``, with the ``content`` for their positions."""
+    stripes, host_pages = _stripes_of(shard, runs), shard["host_pages"][0].as_py() or len(shard)
+    order = np.argsort(stripes << 32 | runs & _COUNTER_MASK)
+    for own in np.split(order, np.flatnonzero(np.diff(stripes[order])) + 1) if len(runs) else ():
+        yield _message(shard, 0, stripe=stripes[own[0]], host_pages=host_pages, content=content(own))
+
 
-    def apply(shard: pa.Table, own: pa.Table) -> pa.Table:
-        return work(shard, own["run"].to_numpy()) if len(shard) and len(own) else schema.empty_table()
+def _is_among(values: np.ndarray, wanted: list[np.ndarray]) -> np.ndarray:
+    return pd.Index(values).isin(np.concatenate(wanted))
 
-    dealt = runs.select("host", "shard", "run").groupBy("host", "shard")
-    return by_shard.cogroup(dealt).applyInArrow(lambda shard, own: apply(shard, own), from_arrow_schema(schema))
+
+def _words(texts: Iterable[str]) -> int:
+    return sum(text.count(" ") + 1 for text in texts if text)
 
 
 @dataclass(frozen=True)
 class Boilerplate:
-    """When a run of ``run_length`` tokens is boilerplate.
+    """On how many pages of its host a run of ``run_length`` tokens must be, in the same zone, to be boilerplate.
 
-    Outside marked articles it is enough that ``template_pages`` pages of its host have it there, however large the
-    host is. Those pages must differ in their own text, which is what they do not share with so many others and has
-    ``run_length`` words at least. So copies of a story, even with other dates or frames, do not make it a template.
+    In the frame of a page two suffice, and under a doubtful name ``least_pages``. Elsewhere it takes ``template_pages``
+    however large the host is, or ``least_pages`` that are ``least_share`` of a small host. Articles quote each other,
+    so inside a marked one it takes ``article_pages`` that are ``article_share`` of the host.
 
-    A run is also boilerplate if it is on ``least_pages`` pages and on ``least_share`` of its host's pages, and those
-    are not all copies of one text. Articles quote each other, so inside a marked article only this rule applies, and
-    the two ``article_`` bounds hold as well.
+    Copies of a story do not make it a template. Outside the frame, as many of a run's pages as it needs, up to
+    ``template_pages``, must each have a different text of their own that is half of their prose or more.
     """
 
     run_length: int = 8
@@ -83,94 +102,119 @@ class Boilerplate:
     article_share: float = 0.8
     template_pages: int = 10
 
-    def _sightings(self, pages: pa.Table, stream: TokenStream, marks: np.ndarray, counted: np.ndarray) -> pa.Table:
-        found = stream.marks_by_run(marks, counted, self.template_pages)
-        about = {name: pa.repeat(pages[name][0], len(found["run"])) for name in ("host", "shard")}
-        return pa.table(about | found, _SIGHTINGS)
-
-    def _by_whole_text(self, shard: pa.Table) -> pa.Table:
-        """Every run outside a shard's marked articles, with marks of the texts that have it."""
-        if not len(pages := _unmarked(shard)):
-            return _SIGHTINGS.empty_table()
-        stream = TokenStream.of(pages["text"].to_pylist(), self.run_length)
-        return self._sightings(pages, stream, pages["mark"].to_numpy(), np.ones(len(pages), bool))
-
-    def _by_own_text(self, shard: pa.Table, repeated: np.ndarray) -> pa.Table:
-        """The ``repeated`` runs of a shard, with marks of what their pages say besides them."""
-        pages = _unmarked(shard)
-        texts = pages["text"].to_pylist()
-        stream = TokenStream.of(texts, self.run_length)
-        own = [unique_runs(text, hit, self.run_length) for text, hit in zip(texts, stream.covered_by(repeated))]
-        marks = np.frombuffer(b"".join(blake2b(text.encode(), digest_size=8).digest() for text in own), np.int64)
-        found = self._sightings(pages, stream, marks, np.array([len(text.split()) >= self.run_length for text in own]))
-        return found.filter(np.isin(found["run"].to_numpy(), repeated))
-
-    def _on_enough_pages(self, sightings: DataFrame) -> DataFrame:
-        """Rows (host, shard, run) of the sightings whose run has ``template_pages`` distinct marks in all shards."""
-        marks = sightings.select("host", "run", F.explode("marks")).toDF("host", "run", "mark")
-        enough = marks.distinct().groupBy("host", "run").count().where(F.col("count") >= self.template_pages)
-        return sightings.select("host", "shard", "run").join(enough, ["host", "run"], "left_semi")
-
-    def template_runs(self, by_shard: GroupedData) -> DataFrame:
-        """Rows (host, shard, run) for the runs of templates, in the shards that have them."""
-        seen = by_shard.applyInArrow(lambda shard: self._by_whole_text(shard), from_arrow_schema(_SIGHTINGS))
-        return self._on_enough_pages(_with_runs(by_shard, self._on_enough_pages(seen), self._by_own_text, _SIGHTINGS))
-
-    def _counts(self, shard: pa.Table, least: float) -> pa.Table:
-        host, host_pages = shard["host"][0], shard["host_pages"][0].as_py()
-        pages = shard if host.is_valid and len(shard) >= least else shard[:0]
-        found = TokenStream.of(pages["text"].to_pylist(), self.run_length).repeats(least, pages["mark"].to_numpy())
-        about = {"host": host, "shards": shard["shards"][0], "host_pages": pa.scalar(host_pages or len(shard))}
-        return pa.table({name: pa.repeat(value, len(found["run"])) for name, value in about.items()} | found)
-
-    def _count_common(self, shard: pa.Table) -> pa.Table:
-        needed = self.least_share * len(shard)
-        return self._counts(shard, needed / 2 if shard["host_pages"][0].is_valid else max(needed, self.least_pages))
-
-    def _count_given(self, shard: pa.Table, runs: np.ndarray) -> pa.Table:
-        counts = self._counts(shard, 1)
-        return counts.filter(np.isin(counts["run"].to_numpy(), runs))
-
-    def host_wide_runs(self, by_shard: GroupedData) -> DataFrame:
-        """Rows (host, shard, run, in_articles) for the runs on ``least_share`` of a host's pages, in all its shards.
-
-        Shards in which such a run is below half that share hold less than half of the pages that it needs. The counts
-        of the others thus name every candidate, and the candidates are then counted exactly in all shards.
-        """
-
-        def totals(counts: DataFrame) -> DataFrame:
-            varied = (F.min("least_mark") != F.max("greatest_mark")).alias("varied")
-            return counts.groupBy("host", "shards", "host_pages", "run").agg(F.sum("pages").alias("pages"), varied)
-
-        def is_on(pages: int, share: float) -> Column:
-            return (F.col("pages") >= pages) & (F.col("pages") >= share * F.col("host_pages"))
-
-        common = by_shard.applyInArrow(lambda shard: self._count_common(shard), from_arrow_schema(_COUNTS))
-        candidates = _to_every_shard(totals(common).where(is_on(1, self.least_share / 2)))
-        counted = totals(_with_runs(by_shard, candidates, self._count_given, _COUNTS))
-        repeated = counted.where(F.col("varied") & is_on(self.least_pages, self.least_share))
-        judged = repeated.withColumn("in_articles", is_on(self.article_pages, self.article_share))
-        return _to_every_shard(judged).select("host", "shard", "run", "in_articles")
+    def pages_needed(self, host_pages: int) -> np.ndarray:
+        """The bound of each zone."""
+        plain = min(self.template_pages, max(self.least_pages, self.least_share * host_pages))
+        return np.array([2, self.least_pages, plain, max(self.article_pages, self.article_share * host_pages)])
+
+    def _stream(self, shard: pa.Table) -> TokenStream:
+        return TokenStream(_pages(shard), self.run_length)
+
+    def _tally(self, shard: pa.Table) -> Iterator[dict]:
+        """Every run of a shard, by its counter alone, with its number of pages."""
+        if shard["host"][0].is_valid and (len(shard) > 1 or shard["host_pages"][0].is_valid):
+            runs, pages, _ = self._stream(shard).sightings()
+            counters = runs & _COUNTER_MASK
+            yield from _to_stripes(shard, runs, lambda own: _packed(np.diff(counters[own], prepend=0), pages[own]))
+
+    def _suspects(self, tallies: pa.Table) -> Iterator[dict]:
+        """For each shard, those of its counters in a stripe that have enough pages."""
+        steps, pages = zip(*map(_unpacked, tallies["content"]))
+        counters = [np.cumsum(own) for own in steps]
+        numbers, distinct = pd.factorize(np.concatenate(counters))
+        needed = self.pages_needed(tallies["host_pages"][0].as_py())[distinct & ZONE_MASK]
+        frequent = (np.bincount(numbers, np.concatenate(pages)) >= needed)[numbers]
+        for at, own in enumerate(counters):
+            chosen, frequent = own[frequent[: len(own)]], frequent[len(own) :]
+            if len(chosen):
+                content = _packed(np.diff(chosen, prepend=0))
+                yield _message(tallies, at, stripe=tallies["stripe"][0].as_py(), content=content)
+
+    def _evidence(self, shard: pa.Table, suspects: pa.Table) -> Iterator[dict]:
+        """The suspected runs of a shard, each with its number of pages and the distinct marks of those pages."""
+        if not len(suspects):
+            return
+        stripes, stream = suspects["stripe"].to_numpy(), self._stream(shard)
+        counters = [stripe << 32 | np.cumsum(*_unpacked(steps)) for stripe, steps in zip(stripes, suspects["content"])]
+
+        def is_suspect(runs: np.ndarray) -> np.ndarray:
+            return _is_among(_stripes_of(shard, runs) << 32 | runs & _COUNTER_MASK, counters)
+
+        runs, counts, pages = stream.sightings()
+        chosen = is_suspect(runs)
+        runs, counts, pages = runs[chosen], counts[chosen], pages[np.repeat(chosen, counts)]
+        run = np.repeat(np.arange(len(runs)), counts)
+        mark = stream.own_marks(stream.covered(is_suspect(stream.runs)))[pages].astype(np.uint32)
+        pairs = np.unique((run << 32 | mark)[(mark != 0) & (runs[run] & ZONE_MASK != FRAME)])
+        bounds = np.searchsorted(pairs >> 32, np.arange(len(runs) + 1))
+        n_marks = np.minimum(np.diff(bounds), self.template_pages)
+
+        def content(own: np.ndarray) -> bytes:
+            marks = pairs[np.repeat(bounds[own], n_marks[own]) + places_within(n_marks[own])].astype(np.uint32)
+            # The runs of a long passage have the same few marks, so each is spelled out once.
+            return _packed(runs[own], counts[own], n_marks[own], *pd.factorize(marks))
+
+        yield from _to_stripes(shard, runs, content)
+
+    def _confirmed(self, evidence: pa.Table) -> Iterator[dict]:
+        """For each shard, those of its runs in a stripe that are boilerplate."""
+        runs, pages, n_marks, mark_numbers, marks = zip(*map(_unpacked, evidence["content"]))
+        numbers, distinct = pd.factorize(np.concatenate(runs))
+        spelled = np.concatenate(list(map(np.take, marks, mark_numbers)))
+        pairs = np.unique(np.repeat(numbers, np.concatenate(n_marks)) << 32 | spelled)
+        zones, different = distinct & ZONE_MASK, np.bincount(pairs >> 32, minlength=len(distinct))
+        needed = self.pages_needed(evidence["host_pages"][0].as_py())[zones]
+        is_varied = (zones == FRAME) | (different >= np.minimum(needed, self.template_pages))
+        confirmed = (is_varied & (np.bincount(numbers, np.concatenate(pages)) >= needed))[numbers]
+        for at, own in enumerate(runs):
+            chosen, confirmed = own[confirmed[: len(own)]], confirmed[len(own) :]
+            if len(chosen):
+                yield _message(evidence, at, content=_packed(chosen))
+
+    def find(self, by_shard: GroupedData) -> GroupedData:
+        """The boilerplate runs of each shard, as messages grouped by host and shard."""
+        schema = from_arrow_schema(_MESSAGE)
+
+        def sent(messages: Iterator[dict]) -> pa.Table:
+            return pa.Table.from_pylist(list(messages), _MESSAGE)
+
+        def answered(asked: DataFrame, answer: Callable[[pa.Table], Iterator[dict]]) -> GroupedData:
+            answers = asked.groupBy("host", "stripe").applyInArrow(lambda stripe: sent(answer(stripe)), schema)
+            return answers.groupBy("host", "shard")
+
+        suspects = answered(by_shard.applyInArrow(lambda shard: sent(self._tally(shard)), schema), self._suspects)
+        evidence = by_shard.cogroup(suspects).applyInArrow(lambda shard, own: sent(self._evidence(shard, own)), schema)
+        return answered(evidence, self._confirmed)
 
     def remove(self, shard: pa.Table, found: pa.Table) -> pa.Table:
-        """A shard's pages without the runs ``found``. A marked article that would vanish stays whole."""
-        if not len(shard) or not len(found):
-            return shard.select(["id", "url", "text"])
-        texts, runs = shard["text"].to_pylist(), found["run"].to_numpy()
-        stream = TokenStream.of(texts, self.run_length)
-        plain, in_article = stream.covered_by(runs), stream.covered_by(runs[found["in_articles"].to_numpy()])
-        for at, is_marked in enumerate(shard["marked"].to_pylist()):
-            rest = unique_runs(texts[at], (in_article if is_marked else plain)[at], self.run_length)
-            texts[at] = texts[at] if is_marked and not rest else rest
-        return shard.select(["id", "url"]).append_column("text", pa.array(texts, pa.string()))
-
-
-def _to_every_shard(hosts: DataFrame) -> DataFrame:
-    """Repeat a host's rows for its shards, in two steps so that no task serves all of a very large host."""
-    last = F.col("shards") - 1
-    spread = hosts.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_SHARDS_PER_TASK))))
-    shards = F.sequence("first", F.least(F.col("first") + _SHARDS_PER_TASK - 1, last))
-    return spread.repartition("host", "first").withColumn("shard", F.explode(shards))
+        """The main texts of a shard's pages, with the words that went as repeats and those that went by markup."""
+        pages = left = _pages(shard)
+        if len(found):
+            stream = TokenStream(pages, self.run_length)
+            runs = [_unpacked(content)[0] for content in found["content"]]
+            left = stream.without(stream.covered(_is_among(stream.runs, runs)))
+        texts = list(map(main_blocks, left))
+        visible, unique = (np.array([_words(block.text for block in page) for page in some]) for some in (pages, left))
+        removed = {"repeated_words": visible - unique, "framing_words": unique - list(map(_words, texts))}
+        return pa.table({"id": shard["id"], "url": shard["url"], "text": list(map(BLOCK_BREAK.join, texts))} | removed)
+
+
+def _pages(shard: pa.Table) -> list[list[Block]]:
+    return [list(map(Block._make, marshal.loads(zlib.decompress(page)))) for page in shard["blocks"].to_pylist()]
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each page's markup by its compressed blocks, and its ``lot`` by a shard. Equal rows take turns."""
+    seen, first_turn = Counter(), zlib.crc32(str(TaskContext.get().partitionId()).encode())
+    for batch in batches:
+        for markup in in_slices(batch["html"]):
+            rows, batch, shards = batch[: len(markup)], batch[len(markup) :], []
+            for lot, of_host in zip(rows["lot"].to_pylist(), rows["shards"].to_pylist()):
+                seen[lot] += 1
+                shards.append((lot + first_turn + seen[lot]) % of_host)
+            blocks = (marshal.dumps(list(map(tuple, visible_blocks(page)))) for page in markup.to_pylist())
+            dealt = rows.drop_columns(["html", "lot"]).append_column("shard", pa.array(shards, pa.int64()))
+            yield dealt.append_column("blocks", pa.array(map(zlib.compress, blocks), pa.binary()))
 
 
 def extract_main_text(
@@ -182,11 +226,12 @@ def extract_main_text(
     html_col: str = "html",
     shard_pages: int = SHARD_PAGES,
 ) -> DataFrame:
-    """One row (``id_col``, ``url_col``, text) per page, from its whole markup.
+    """One row (``id_col``, ``url_col``, text, repeated_words, framing_words) per page, from its whole markup.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by an
-    empty line. A large host is split, and the page counts of its shards are added up before anything is judged.
-    The markup is parsed once and never shuffled, unless more than a million hosts need splitting.
+    empty line. ``repeated_words`` counts the visible words that went because the host repeats them, and
+    ``framing_words`` the unique ones that went for their markup or their place. The markup is parsed once and never
+    shuffled, unless more than a million hosts need splitting; its text is shuffled once, compressed.
 
     Null or empty markup gives an empty text, and broken markup is read as far as it goes. A page whose URL is null or
     has no host is cleaned by its markup alone. Every row is returned, with a null or repeated id too. An empty table
@@ -203,13 +248,12 @@ def extract_main_text(
     sizes = rows.groupBy(F.col("host").alias("large")).agg(F.count("*").alias("host_pages"), shards.alias("shards"))
     large = broadcast_if_small(checkpoint(sizes.where("shards > 1")))
     sized = rows.join(large, F.col("host").eqNullSafe(F.col("large")), "left").drop("large").fillna({"shards": 1})
-    dealt = sized.withColumn("shard", F.pmod(F.xxhash64("id", "url", "html"), F.col("shards")))
-
-    parsed = dealt.mapInArrow(_parse, f"{dealt.drop('html').schema.toDDL()}, text string, marked boolean")
-    by_shard = parsed.withColumn("mark", F.xxhash64("text")).groupBy("host", "shard")
-    templates = boilerplate.template_runs(by_shard).withColumn("in_articles", F.lit(False))
-    found = boilerplate.host_wide_runs(by_shard).unionByName(templates).groupBy("host", "shard")
-    cleaned = by_shard.cogroup(found).applyInArrow(
-        lambda shard, runs: boilerplate.remove(shard, runs), parsed.select("id", "url", "text").schema
+    drawn = sized.withColumn("lot", F.xxhash64("id", "url", "html"))
+
+    parsed = drawn.mapInArrow(_parse, f"{sized.drop('html').schema.toDDL()}, shard long, blocks binary")
+    by_shard = parsed.groupBy("host", "shard")
+    cleaned = by_shard.cogroup(boilerplate.find(by_shard)).applyInArrow(
+        lambda shard, runs: boilerplate.remove(shard, runs),
+        f"{rows.select('id', 'url').schema.toDDL()}, text string, repeated_words long, framing_words long",
     )
-    return cleaned.toDF(id_col, url_col, "text")
+    return cleaned.toDF(id_col, url_col, *cleaned.columns[2:])

@@ -71,8 +71,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per page, its main text and that text's length in code points."""
-    return extract_main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+    """Per page, its main text, that text's length in code points, and the words removed as repeats and by markup."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "repeated_words", "framing_words")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,17 @@
-"""Runs of words that several pages share, found with a suffix array, and texts without them."""
+"""Runs of words that several pages share, found with a suffix array, and pages without them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 
-from flowgravity.llm.words import hash_windows, hash_words, places_within, runs
+from flowgravity.llm.html_blocks import ARTICLE, FRAME, Block
+from flowgravity.llm.words import hash_windows, hash_words, runs
+
+# A run is named by a hash whose lowest bits are its zone.
+ZONE_MASK = 3
 
-BLOCK_BREAK = "\n\n"
 # Every block begins and ends with two tokens for its edge, so a short block that repeats whole is a long run.
 _EDGE, _EDGE_TOKENS = " \n \n ", 2
 
@@ -20,87 +21,100 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
 
     Suffixes are compared on ``depth`` tokens. Those that agree so far share a rank and stay in order of position.
     """
-    keys, compared = tokens, 1
+    keys, compared, base = tokens, 1, len(tokens) + 1
     while True:
-        order = np.argsort(keys, kind="stable" if compared >= depth else None)
-        ranks = np.empty(len(keys), np.int64)
-        ranks[order] = np.cumsum(np.diff(keys[order], prepend=keys[order[:1]]) != 0) + 1
+        order = np.argsort(keys)
+        in_order = np.cumsum(np.diff(keys[order], prepend=keys[order[:1]]) != 0) + 1
         if compared >= depth:
-            return order, ranks[order]
+            return np.sort(in_order * base + order) - in_order * base, in_order
+        ranks = np.empty(len(keys), np.int64)
+        ranks[order] = in_order
         step = min(compared, depth - compared)
-        keys, compared = ranks * (len(ranks) + 1), compared + step
+        keys, compared = ranks * base, compared + step
         keys[:-step] += ranks[step:]
 
 
-@dataclass(frozen=True)
-class TokenStream:
-    """The tokens of many pages end to end, with the hash of the run of ``length`` tokens from each position."""
-
-    tokens: np.ndarray
-    bounds: np.ndarray
-    run_hashes: np.ndarray
-    length: int
-
-    @classmethod
-    def of(cls, texts: Sequence[str], length: int) -> TokenStream:
-        tokens, bounds = hash_words([f"{_EDGE}{text.replace(BLOCK_BREAK, _EDGE)}{_EDGE}".encode() for text in texts])
-        return cls(tokens, bounds, hash_windows(tokens, length), length)
-
-    def _sorted_runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The position and page of every run, equal ones side by side, and which is the first of its kind."""
-        page_of = np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
-        positions, ranks = suffix_array(self.tokens, self.length)
-        inside = positions + self.length <= self.bounds[page_of[positions] + 1]
-        positions, ranks = positions[inside], ranks[inside]
-        return positions, page_of[positions], np.diff(ranks, prepend=0) != 0
-
-    def repeats(self, least_pages: float, marks: np.ndarray) -> dict[str, np.ndarray]:
-        """The runs on ``least_pages`` or more: their hash, their pages, and the least and greatest of their marks."""
-        positions, pages, new_run = self._sorted_runs()
-        starts = np.flatnonzero(new_run)
-        found = {
-            "run": self.run_hashes[positions[starts]],
-            "pages": np.add.reduceat(new_run | (np.diff(pages, prepend=-1) != 0), starts, dtype=np.int64),
-            "least_mark": np.minimum.reduceat(marks[pages], starts),
-            "greatest_mark": np.maximum.reduceat(marks[pages], starts),
-        }
-        frequent = np.flatnonzero(found["pages"] >= least_pages)
-        return {name: values[frequent] for name, values in found.items()}
-
-    def marks_by_run(self, marks: np.ndarray, counted: np.ndarray, enough: int) -> dict[str, pa.Array]:
-        """The hash of every run, and the distinct marks of the ``counted`` pages that have it, up to ``enough``."""
-        positions, pages, new_run = self._sorted_runs()
-        run, mark = (np.cumsum(new_run) - 1)[counted[pages]], marks[pages][counted[pages]]
-        order = np.lexsort((mark, run))
-        run, mark = run[order], mark[order]
-        is_new = (np.diff(run, prepend=-1) != 0) | (np.diff(mark, prepend=0) != 0)
-        lengths = np.bincount(run[is_new], minlength=new_run.sum())
-        offsets = np.append(0, np.cumsum(np.minimum(lengths, enough)))
-        listed = pa.ListArray.from_arrays(offsets, mark[is_new][places_within(lengths) < enough])
-        return {"run": pa.array(self.run_hashes[positions[new_run]]), "marks": listed}
-
-    def covered_by(self, run_hashes: np.ndarray) -> list[np.ndarray]:
-        """For each page, which of its tokens lie in one of these runs."""
-        starts = np.flatnonzero(np.isin(self.run_hashes, run_hashes))
-        starts = starts[starts + self.length <= self.bounds[np.searchsorted(self.bounds, starts, side="right")]]
-        covered = np.zeros(len(self.tokens), bool)
-        for shift in range(self.length):
-            covered[starts + shift] = True
-        return np.split(covered, self.bounds[1:-1])
-
-
 def unique_runs(text: str, covered: np.ndarray, length: int) -> str:
-    """A page's text without its covered tokens.
+    """A block without its covered words.
 
     A block that is only grazed stays whole. One that is half covered, or has ``length`` covered words in a row,
     keeps just its stretches of that many free words: shorter ones are the names and dates that fill a template.
     """
-    kept, at = [], _EDGE_TOKENS
-    for block in text.split(BLOCK_BREAK):
-        words = block.split(" ")
-        hit, at = covered[at : at + len(words)], at + len(words) + _EDGE_TOKENS
-        starts, ends = runs(hit)
-        if 2 * hit.sum() >= len(words) or (ends - starts >= length).any():
-            block = " ".join(" ".join(words[start:end]) for start, end in zip(*runs(~hit)) if end - start >= length)
-        kept.append(block)
-    return BLOCK_BREAK.join(filter(None, kept))
+    if covered.all():
+        return ""
+    starts, ends = runs(covered)
+    if 2 * covered.sum() < len(covered) and (ends - starts < length).all():
+        return text
+    words = text.split(" ")
+    return " ".join(" ".join(words[start:end]) for start, end in zip(*runs(~covered)) if end - start >= length)
+
+
+class TokenStream:
+    """All visible tokens of many pages end to end, a passage for each page and zone.
+
+    A run is ``length`` tokens inside one passage. Equal words in different zones are different tokens, so the teasers
+    in other pages' sidebars do not count against the story that they come from.
+    """
+
+    def __init__(self, pages: Sequence[Sequence[Block]], length: int):
+        self.pages, self.length = pages, length
+        self._passages: dict[tuple[int, int], list[int]] = {}
+        for number, page in enumerate(pages):
+            for at, block in enumerate(page):
+                self._passages.setdefault((number, block.zone), []).append(at)
+        texts = (["", *(pages[page][at].text for at in held), ""] for (page, _), held in self._passages.items())
+        words, self._bounds = hash_words([_EDGE.join(blocks).encode() for blocks in texts])
+
+        sizes = np.diff(self._bounds)
+        self._page, self._zone = np.repeat(np.array(list(self._passages), np.int32).reshape(-1, 2).T, sizes, axis=1)
+        self._tokens = words + self._zone.astype(np.uint64)
+        self._fits = np.arange(len(words)) + length <= np.repeat(self._bounds[1:], sizes)
+        hashes = hash_windows(self._tokens, length)
+        self._names = hashes & ~ZONE_MASK | self._zone[: len(hashes)]
+        self.starts = np.flatnonzero(self._fits)
+        self.runs = self._names[self.starts]
+
+    def sightings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct runs, the number of pages that have each, and those pages, run after run."""
+        positions, ranks = suffix_array(self._tokens, self.length)
+        inside = self._fits[positions]
+        positions, new_run = positions[inside], np.diff(ranks[inside], prepend=0) != 0
+        pages = self._page[positions]
+        new_page = new_run | (np.diff(pages, prepend=-1) != 0)
+        counts = np.diff(np.flatnonzero(new_run[new_page]), append=new_page.sum())
+        return self._names[positions[new_run]], counts, pages[new_page]
+
+    def covered(self, chosen: np.ndarray) -> np.ndarray:
+        """Which tokens lie in one of the ``chosen`` among ``runs``."""
+        covered, starts = np.zeros(len(self._tokens), bool), self.starts[chosen]
+        for shift in range(self.length):
+            covered[starts + shift] = True
+        return covered
+
+    def own_marks(self, covered: np.ndarray) -> np.ndarray:
+        """Per page, a number that stands for its own prose, which is not covered; 0 if that is under half of its prose.
+
+        It comes from the least hash of the runs there, which near copies of a text mostly share.
+        """
+        prose, own = self._zone != FRAME, (self._zone != FRAME) & ~covered
+        starts = self.starts[own[self.starts] & own[self.starts + self.length - 1]]
+        least = np.full(len(self.pages), np.iinfo(np.int64).max)
+        np.minimum.at(least, self._page[starts], self._names[starts])
+        n_runs, n_own, n_prose = (np.bincount(self._page[at], minlength=len(least)) for at in (starts, own, prose))
+        return np.where((n_runs > 0) & (2 * n_own >= n_prose), least.astype(np.int32) | 1, 0)
+
+    def without(self, covered: np.ndarray) -> list[list[Block]]:
+        """The pages with only the ``unique_runs`` of their blocks. A marked article that would vanish stays whole."""
+        left = [list(page) for page in self.pages]
+        for ((page, zone), held), start, stop in zip(self._passages.items(), self._bounds, self._bounds[1:]):
+            if not covered[start:stop].any():
+                continue
+            rest = {}
+            for at in held:
+                text, start = left[page][at].text, start + _EDGE_TOKENS
+                hit = covered[start : start + text.count(" ") + 1]
+                rest[at], start = unique_runs(text, hit, self.length) if hit.any() else text, start + len(hit)
+            if zone != ARTICLE or any(rest.values()):
+                for at, text in rest.items():
+                    left[page][at] = Block(text, zone, left[page][at].distance)
+        return left

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import html
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from flowgravity.llm.html_blocks import main_blocks
-from flowgravity.llm.html_extraction import extract_main_text
-from flowgravity.llm.repeated_runs import TokenStream, suffix_array
-from tests.llm.corpus import prose, table
-from tests.support import rows
+from flowgravity.llm.html_blocks import FRAME, PLAIN, Block, main_blocks, visible_blocks
+from flowgravity.llm.html_extraction import Boilerplate, extract_main_text
+from flowgravity.llm.queries import page_texts
+from flowgravity.llm.repeated_runs import TokenStream, suffix_array, unique_runs
+from tests.llm.corpus import edited, prose, table
+from tests.support import rows, source_rows
 
 SCHEMA = "page_id long, url string, html string"
 NOTICE = "We keep small files on your machine so that this site can remember you."
@@ -37,21 +40,45 @@ MARKUP = {
         "the story itself",
     ],
     "<p>a <span class=share>x</span>b<svg><text>y</text></svg> c<button>z</button></p></div></div>d": ["a b c", "d"],
+    '<article><h1>T</h1><section id="related-work"><p>a</section><h2 id="social-security">b</h2>'
+    '<pre><span class="hljs-comment">c</span> <span class=comment>d</span></pre><p class="related-posts">x'
+    '<div class="related-reading"><a>y</a></div><p class=ad-leaderboard>z</article>': ["T", "a", "b", "c d"],
+    "<nav><a>Home</a><div><h1>Title</h1><p>a menu that is never closed": ["Title", "a menu that is never closed"],
+    f"<h1>T</h1><p>short<div id=comments><p>{PLEA * 9}</div><footer>{NOTICE * 9}</footer>": ["T", "short"],
+    f"<article></article><div class=ad>{PLEA * 9}</div>": [],
 }
+WRAPPERS = ['div class="post category-social"', 'div class="content-sidebar-wrap"', 'div id="social-history"', "form"]
 
 
-@pytest.mark.parametrize("markup", MARKUP)
+def by_markup(markup: str) -> list[str]:
+    return main_blocks(visible_blocks(markup))
+
+
+@pytest.mark.parametrize("markup", MARKUP, ids=range(len(MARKUP)))
 def test_markup_alone(markup):
-    assert main_blocks(markup)[0] == MARKUP[markup]
+    assert by_markup(markup) == MARKUP[markup]
+
+
+@pytest.mark.parametrize("wrapper", WRAPPERS)
+@pytest.mark.parametrize("title", ["", "Title"])
+def test_a_wrapper_of_the_story_stays_whatever_its_name(wrapper, title):
+    story = prose(random.Random(1), 60)
+    inner = f"<h1>{title}</h1><p>{story}</p><div class=sidebar>{PLEA}</div><div id=comments>{NOTICE * 9}</div>"
+    markup = f"<nav>Home</nav><{wrapper}>{inner}</{wrapper.split()[0]}><footer>{NOTICE}</footer>"
+    assert by_markup(markup) == [title, story][not title :]
+
+
+def test_numeric_references_of_any_length():
+    assert by_markup(f"a&#{'9' * 5_000};b&#{'0' * 5_000}65;&#x{'f' * 5_000};") == ["a\ufffdbA\ufffd"]
 
 
 @given(st.lists(st.sampled_from(["<", ">", "</", "p", "div ", "a='", '"', "<!--", "<h1>", "&#", "xD800;", "é", "\n"])))
 def test_any_soup_gives_tidy_blocks(parts):
-    assert all(block.encode() and block == " ".join(block.split()) for block in main_blocks("".join(parts))[0])
+    assert all(block.encode() and block == " ".join(block.split()) for block in by_markup("".join(parts)))
 
 
 def test_deep_and_broken_markup_takes_no_long_search():
-    assert main_blocks("<div>" * 50_000 + "deep" + "</span>" * 50_000 + "<a b='" * 50_000)[0] == ["deep"]
+    assert by_markup("<div>" * 50_000 + "deep" + "</span>" * 50_000 + "<a b='" * 50_000) == ["deep"]
 
 
 @given(st.lists(st.integers(0, 2)), st.integers(1, 9))
@@ -65,8 +92,8 @@ def test_suffixes_are_sorted_to_the_given_depth(tokens, depth):
 def test_a_run_counts_once_per_page_and_never_spans_two(pages):
     streams = [["|", "|", *page, "|", "|"] for page in pages]
     expected = Counter(run for page in streams for run in {tuple(page[at : at + 5]) for at in range(len(page) - 4)})
-    found = TokenStream.of([" ".join(page) for page in pages], 5).repeats(1, np.arange(len(pages)))
-    assert sorted(found["pages"]) == sorted(expected.values())
+    _, counts, _ = TokenStream([[Block(" ".join(page), PLAIN, 0)] for page in pages], 5).sightings()
+    assert sorted(counts) == sorted(expected.values())
 
 
 def site(rng: random.Random, host: str, pages: int, template: str) -> list[tuple[str, str, str]]:
@@ -95,7 +122,7 @@ def test_what_a_host_repeats_goes_however_the_host_is_split(spark, shard_pages):
     ]
     keyed = [(None, *pages[0]), (0, *pages[0]), *((key, *page) for key, page in enumerate(pages))]
     result = extract_main_text(table(spark, [row[:3] for row in keyed], SCHEMA), shard_pages=shard_pages)
-    assert rows(result) == [(key, url, text) for key, url, _, text in keyed]
+    assert rows(result.select("page_id", "url", "text")) == [(key, url, text) for key, url, _, text in keyed]
 
 
 @pytest.mark.parametrize("shard_pages", [256, 16])
@@ -119,7 +146,93 @@ def test_every_template_of_a_host_goes_while_copies_and_quotations_stay(spark, s
         add("", prose(rng, 25), quoted, tag="article")
     keyed = [(key, "http://sections.example.org/", *page) for key, page in enumerate(pages)]
     result = extract_main_text(table(spark, [row[:3] for row in keyed], SCHEMA), shard_pages=shard_pages)
-    assert rows(result) == [(key, url, text) for key, url, _, text in keyed]
+    assert rows(result.select("page_id", "url", "text")) == [(key, url, text) for key, url, _, text in keyed]
+
+
+def test_near_copies_of_a_story_keep_it(spark):
+    rng = random.Random(7)
+    story, pages = prose(rng, 200), []
+    for host, tag, tails in (
+        ("dated", "main", [f"Updated {day} May" for day in range(3)]),
+        ("continued", "article", [prose(rng, 10) for _ in range(5)]),
+        ("extended", "div", [prose(rng, 150) for _ in range(30)]),
+    ):
+        url = f"//{host}.example.org"
+        pages += [(url, f"<{tag}><p>{story}<p>{tail}</{tag}>", f"{story}\n\n{tail}") for tail in tails]
+    pages += [("//edited.example.org", f"<p>{text}", text) for text in (edited(rng, story, 6) for _ in range(30))]
+    keyed = [(key, url, markup) for key, (url, markup, _) in enumerate(pages)]
+    result = extract_main_text(table(spark, keyed, SCHEMA), shard_pages=8)
+    assert rows(result.select("page_id", "text")) == [(key, page[2]) for key, page in enumerate(pages)]
+
+
+def by_all_substrings(pages: list[list[Block]], rule: Boilerplate) -> list[tuple[str, int]]:
+    """The text and the repeated words of each page of one host, from a dictionary of every run of tokens."""
+    streams, holders = [defaultdict(lambda: [None, None]) for _ in pages], defaultdict(set)
+    for page, stream in zip(pages, streams):
+        for number, block in enumerate(page):
+            stream[block.zone] += [(number, at, word) for at, word in enumerate(block.text.split(" "))] + [None, None]
+
+    def runs_of(page: int) -> list[tuple[tuple, list[tuple]]]:
+        spans = [(zone, at) for zone, own in streams[page].items() for at in range(len(own) - rule.run_length + 1)]
+        places = [[(zone, at + step) for step in range(rule.run_length)] for zone, at in spans]
+        return [((own[0][0], *((streams[page][z][at] or "\n")[-1] for z, at in own)), own) for own in places]
+
+    def covered(page: int, runs: set) -> set:
+        return {place for run, places in runs_of(page) if run in runs for place in places}
+
+    for page in range(len(pages)):
+        for run, _ in runs_of(page):
+            holders[run].add(page)
+    needed, own_text = rule.pages_needed(len(pages)), {}
+    frequent = {run for run, on in holders.items() if len(on) >= needed[run[0]]}
+    for page, stream in enumerate(streams):
+        tokens = {(zone, at): token for zone in stream if zone != FRAME for at, token in enumerate(stream[zone])}
+        own = tokens.keys() - covered(page, frequent)
+        if 2 * len(own) >= len(tokens):
+            own_text[page] = frozenset(tokens[place][2] for place in own if tokens[place])
+
+    def is_varied(run: tuple) -> bool:
+        different = {own_text[page] for page in holders[run] & own_text.keys()}
+        return run[0] == FRAME or len(different) >= min(needed[run[0]], rule.template_pages)
+
+    results, boilerplate = [], set(filter(is_varied, frequent))
+    for page, blocks in enumerate(pages):
+        gone, left = {streams[page][zone][at] for zone, at in covered(page, boilerplate)}, []
+        for number, block in enumerate(blocks):
+            hit = np.array([(number, *word) in gone for word in enumerate(block.text.split(" "))])
+            left.append(block._replace(text=unique_runs(block.text, hit, rule.run_length)))
+        removed = sum(len(one.text.split()) - len(other.text.split()) for one, other in zip(blocks, left))
+        results.append(("\n\n".join(main_blocks(left)), removed))
+    return results
+
+
+@pytest.mark.parametrize("shard_pages", [256, 2])
+def test_random_hosts_equal_a_search_of_all_substrings(spark, shard_pages):
+    rng, given_rows, expected = random.Random(9), [], []
+    for host, size in enumerate([1, 2, 4, 6, 12, 25, 60]):
+        shared, made = [prose(rng, rng.randint(3, 14), "bb") for _ in range(max(size // 6, 2))], []
+        for _ in range(size):
+            menu, notice, box, quoted, plea = rng.choices(shared, k=5)
+            tag = "article" if host == 3 else rng.choice(["div", "div", "main", "article"])
+            story = f"<p>{prose(rng, rng.choice([9, 70, 90]))} {quoted}<p class=social-feed>{box}<p>{plea} {shared[0]}"
+            made.append(f"<nav>{menu}</nav><div>{notice}</div><{tag}>{story}</{tag}>")
+        given_rows += [(len(given_rows) + at, f"//{host}.example.org", markup) for at, markup in enumerate(made)]
+        expected += by_all_substrings(list(map(visible_blocks, made)), Boilerplate())
+    found = extract_main_text(table(spark, given_rows, SCHEMA), shard_pages=shard_pages)
+    assert rows(found.select("page_id", "text", "repeated_words")) == [(key, *row) for key, row in enumerate(expected)]
+
+
+def test_the_sample_keeps_its_articles_and_loses_furniture_to_repeats(spark, sample_dir):
+    def article(markup: str) -> str:
+        blocks = re.split("</?(?:h1|p)>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1])
+        texts = (html.unescape(re.sub("<.*?>", "", block.replace("<br>", " "))).split() for block in blocks)
+        return "\n\n".join(" ".join(words) for words in texts if words)
+
+    folder = sample_dir.replace("sf0.001", "sf0.1")
+    found = page_texts(spark, folder).collect()
+    expected = {page["page_id"]: article(page["html"]) for page in source_rows(folder, "pages")}
+    assert {row.page_id: row.text for row in found} == expected
+    assert sum(row.repeated_words for row in found) > sum(row.framing_words for row in found) > 0
 
 
 def test_an_empty_table_has_no_pages(spark):
