@@ -6,8 +6,8 @@ Messages are rows (conv_id, turn, role, text). Two kinds of text are structured:
   [...]}]}``. The arguments are an object, or a string that holds one; ``after`` lists the calls that a call needs.
 - A ``tool`` writes ``{"tool_call_id": ..., "content": ...}``.
 
-Calls and results are joined on their ids alone. The texts are shuffled once, to the part of the conversation that they
-belong to; only those of conversations with several parts are first sorted across tasks.
+Calls and results are joined on their ids alone. The texts are shuffled once, to their conversation; only those of a
+conversation that is too large for one row are first sorted across tasks.
 """
 
 from __future__ import annotations
@@ -17,99 +17,123 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowgravity.llm.call_order import in_dependency_order
+from flowgravity.llm.exact_json import restored, with_parsed
 from flowgravity.llm.joins import look_up
 from flowgravity.llm.json_schema import conforms, has_type
 from flowgravity.llm.prefix_sums import with_prefix_sums
 from flowgravity.runtime import broadcast_if_small, checkpoint, evaluated_once
 
 CALL_ROLE, RESULT_ROLE = "tool_call", "tool"
-# A conversation is cut into parts of this many messages, so that no row or group grows without bound.
-MAX_MESSAGES = 128
+ROLES = ("system", "developer", "user", "assistant", RESULT_ROLE)
+# A document is one row up to this size. A larger one comes in fragments, so that no row or group grows without bound.
+FRAGMENT_BYTES = 8 * 1024 * 1024
 
 _LAST_TURN = 2**63 - 1
+_MEMBERS = "map<string, variant>"
+# What a lenient parser can still find in a structured message that is not sound JSON.
+_SALVAGED = (
+    "content string, tool_call_id string, "
+    "tool_calls array<struct<id: string, name: string, arguments: string, after: array<string>>>"
+)
+_EVENT = dict.fromkeys(("role", "text", "id", "name", "arguments"), "string")
+_EVENT |= {"after": "array<string>", "content": "variant", "extra": _MEMBERS}
 
 
-def _read_call(call: Column, place: Column) -> Column:
-    after = F.coalesce(F.try_variant_get(call, "$.after", "array<string>"), F.array())
-    return F.struct(
-        place.alias("place"),
-        F.try_variant_get(call, "$.id", "string").alias("id"),
-        F.try_variant_get(call, "$.name", "string").alias("name"),
-        F.coalesce(F.try_variant_get(call, "$.arguments", "string"), F.lit("{}")).alias("arguments"),
-        F.array_distinct(F.filter(after, lambda needed: needed.isNotNull())).alias("after"),
-    )
-
-
-def in_dependency_order(calls: Column) -> Column:
-    """Sort one message's calls topologically, in rounds of all that wait for nothing. Cycles come last, as written."""
+def _event(**fields: Column) -> Column:
+    return F.struct(*(fields.get(name, F.lit(None).cast(kind)).alias(name) for name, kind in _EVENT.items()))
 
-    def advance(state: Column, _: Column) -> Column:
-        waiting = state["waiting"]
 
-        def blocked(call: Column) -> Column:
-            return F.coalesce(F.arrays_overlap(call["after"], waiting["id"]), F.lit(False))
+def _text_of(value: Column, member: str) -> Column:
+    return restored(F.try_variant_get(value, f"$.{member}", "string"), F.col("seal"))
 
-        done = F.concat(state["done"], F.filter(waiting, lambda call: ~blocked(call)))
-        return F.struct(done.alias("done"), F.filter(waiting, blocked).alias("waiting"))
 
-    start = F.struct(F.slice(calls, 1, 0).alias("done"), calls.alias("waiting"))
-    return F.aggregate(calls, start, advance, lambda state: F.concat(state["done"], state["waiting"]))
+def _others(value: Column, *known: str | Column) -> Column:
+    """The members of an object beside the known ones."""
+    return F.map_filter(F.try_variant_get(value, "$", _MEMBERS), lambda name, _: ~name.isin(*known))
 
 
-def _event(role: Column, content: Column | None = None, **call: Column) -> Column:
-    text, variant = F.lit(None).cast("string"), F.lit(None).cast("variant")
-    fields = {"role": role, "content": variant if content is None else content}
-    fields |= {"id": text, "name": text, "arguments": text, "after": F.array().cast("array<string>")} | call
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+def _read_call(call: Column) -> Column:
+    after = F.try_variant_get(call, "$.after", "array<string>")
+    return _event(
+        role=F.lit(CALL_ROLE),
+        id=_text_of(call, "id"),
+        name=_text_of(call, "name"),
+        arguments=F.coalesce(_text_of(call, "arguments"), F.lit("{}")),
+        after=F.array_distinct(F.array_compact(F.coalesce(after, F.array()))),
+        content=F.when(F.try_variant_get(call, "$", _MEMBERS).isNull(), call),
+        extra=_others(call, "id", "name", "arguments", F.when(after.isNull(), "id").otherwise("after")),
+    )
 
 
 def _argument_problem(tools: Mapping[str, Mapping]) -> Column:
-    problem = F.when(F.col("role").isNull() | F.col("arguments").isNull(), None)
-    problem = problem.when(F.col("parsed").isNull() | ~has_type(F.col("parsed"), "object"), "malformed_arguments")
+    problem = F.when(F.col("arguments").isNull(), None)
+    problem = problem.when(F.col("exact").isNull() | ~has_type(F.col("parsed"), "object"), "malformed_arguments")
     for name, schema in tools.items():
         problem = problem.when(F.col("name") == name, F.when(~conforms(F.col("parsed"), schema), "invalid_arguments"))
     return problem.otherwise("unknown_tool")
 
 
+def _bodies(messages: DataFrame) -> DataFrame:
+    """The messages with the variant ``body`` of the structured ones, and whether that had to be ``salvaged``."""
+    text = F.col("text")
+    rows = messages.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", "text")
+    structured = F.col("role").isin("assistant", RESULT_ROLE) & text.rlike(r"^\s*\{")
+    rows = evaluated_once(rows, "seal", F.when(structured, F.md5(text)))
+    rows = with_parsed(rows, "body", F.when(F.col("seal").isNotNull(), text), F.col("seal"))
+    rows = rows.withColumn("salvaged", F.col("seal").isNotNull() & F.col("body").isNull() & text.contains("tool_call"))
+    rescued = F.try_parse_json(F.to_json(F.from_json(text, _SALVAGED).withField("raw", text)))
+    return evaluated_once(rows, "body", F.when(F.col("salvaged"), rescued).otherwise(F.col("body")))
+
+
 def _events(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     """One row per text, call or result, with its JSON, its own problems, and ``at``: where it was written."""
-    role, text = F.col("role"), F.col("text")
-    rows = messages.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", "text")
-    structured = role.isin("assistant", RESULT_ROLE) & text.rlike(r"^\s*\{")
-    rows = evaluated_once(rows, "body", F.when(structured, F.try_parse_json(text)))
-    listed = F.try_variant_get("body", "$.tool_calls", "array<variant>")
-    rows = evaluated_once(rows, "calls", F.transform(listed, _read_call))
-
-    content = F.try_variant_get("body", "$.content", "variant")
-    answered = F.try_variant_get("body", "$.tool_call_id", "string")
-    remark = F.filter(F.array(_event(role, content)), lambda said: said["content"].cast("string") != "")
-    calls = F.transform(
-        in_dependency_order(F.col("calls")),
-        lambda call: _event(F.lit(CALL_ROLE), **{name: call[name] for name in ("id", "name", "arguments", "after")}),
-    )
+    role, text, body = F.col("role"), F.col("text"), F.col("body")
+    listed = F.try_variant_get(body, "$.tool_calls", "array<variant>")
+    rows = evaluated_once(_bodies(messages), "calls", F.transform(listed, _read_call))
+
+    content, answered = F.try_variant_get(body, "$.content", "variant"), _text_of(body, "tool_call_id")
+    remark = F.array(_event(role=role, content=content, extra=_others(body, "content", "tool_calls")))
+    remark = F.filter(remark, lambda said: (said["content"].cast("string") != "") | (F.size(said["extra"]) > 0))
+    result = _event(role=role, content=content, id=answered, extra=_others(body, "content", "tool_call_id"))
     parts = (
-        F.when((role == "assistant") & (F.size("calls") > 0), F.concat(remark, calls))
-        .when((role == RESULT_ROLE) & answered.isNotNull(), F.array(_event(role, content, id=answered)))
-        .otherwise(F.array(_event(role, F.coalesce(text, F.lit("")).cast("variant"))))
+        F.when((role == "assistant") & (F.size("calls") > 0), F.concat(remark, in_dependency_order(F.col("calls"))))
+        .when((role == RESULT_ROLE) & answered.isNotNull(), F.array(result))
+        .otherwise(F.array(_event(role=role, text=F.coalesce(text, F.lit("")))))
+    )
+    flaws = F.array(
+        F.when(role.isNull(), "missing_role").when(~role.isin(*ROLES), "unknown_role"),
+        F.when(F.col("turn").isNull(), "missing_turn"),
+        F.when(text.isNull() | ~text.rlike(r"\S"), "empty_message").when(F.col("salvaged"), "malformed_message"),
     )
     message = F.struct(F.coalesce("turn", F.lit(_LAST_TURN)).alias("turn"), role, F.xxhash64(text).alias("tie"))
-    steps = rows.select("conv_id", message.alias("message"), F.posexplode(parts).alias("step", "event"))
-    events = steps.select("conv_id", F.struct("message", "step").alias("at"), "event.*")
+    steps = rows.select("conv_id", "seal", flaws.alias("flaws"), message.alias("message"), parts.alias("parts"))
+    steps = steps.select("conv_id", "seal", "flaws", "message", F.posexplode("parts").alias("step", "event"))
+    events = steps.select("conv_id", "seal", "flaws", F.struct("message", "step").alias("at"), "event.*")
+    events = with_parsed(events, "exact", F.col("arguments"), F.col("seal"))
     events = evaluated_once(events, "parsed", F.try_parse_json("arguments"))
 
     # A variant writes its keys sorted and without spaces; the fields around it are listed in that order too.
-    arguments = F.coalesce("parsed", F.col("arguments").cast("variant")).alias("arguments")
-    is_call, is_result = F.col("arguments").isNotNull(), role.eqNullSafe(RESULT_ROLE)
-    problem = F.when(role.isNull(), "missing_role").otherwise(_argument_problem(tools))
-    no_id = F.when((is_call | is_result) & F.col("id").isNull(), "missing_id")
-    return events.select(
+    after, extra = (F.when(F.size(name) > 0, F.col(name)).alias(name) for name in ("after", "extra"))
+
+    def written(*first: Column | str) -> Column:
+        return F.to_json(F.struct(after, *first, extra, "id", "name", "role"), {"ignoreNullFields": "true"})
+
+    json = (
+        F.when(text.isNotNull(), written(text.alias("content")))
+        .when(F.col("exact").isNull(), written("arguments", "content"))
+        .otherwise(written(F.col("exact").alias("arguments"), "content"))
+    )
+    is_call = F.col("arguments").isNotNull()
+    no_id = F.when((is_call | role.eqNullSafe(RESULT_ROLE)) & F.col("id").isNull(), "missing_id")
+    return evaluated_once(events, "json", json).select(
         "conv_id",
         "at",
         "id",
-        "after",
+        F.coalesce("after", F.array()).alias("after"),
         is_call.alias("is_call"),
-        F.to_json(F.struct(arguments, "content", "id", "name", "role"), {"ignoreNullFields": "true"}).alias("json"),
-        F.array_compact(F.array(problem, no_id)).alias("problems"),
+        restored(F.col("json"), F.col("seal")).alias("json"),
+        F.array_compact(F.concat("flaws", F.array(_argument_problem(tools), no_id))).alias("problems"),
     )
 
 
@@ -142,6 +166,17 @@ def _links(events: DataFrame) -> DataFrame:
     return judged.select("key.conv_id", "at", follows.alias("follows"), problems.alias("problems"))
 
 
+def _shared_turns(events: DataFrame) -> DataFrame:
+    """Rows (conv_id, at, problems) for the turns with several messages. Results have their place from their calls."""
+    placed = events.where(f"at.message.turn != {_LAST_TURN} AND at.step = 0 AND (is_call OR id IS NULL)")
+    turns = placed.groupBy("conv_id", "at.message.turn").agg(F.min("at").alias("first"), F.max("at").alias("at"))
+    return turns.where("first != at").select("conv_id", "at", F.array(F.lit("repeated_turn")).alias("problems"))
+
+
+def _united(problems: Column) -> Column:
+    return F.sort_array(F.array_distinct(F.flatten(problems)))
+
+
 def _merged(notes: DataFrame, *keys: str) -> DataFrame:
     """One row per event, from its own rows and those of its links, with the ``order`` that it takes."""
     follows = F.min("follows")
@@ -149,66 +184,118 @@ def _merged(notes: DataFrame, *keys: str) -> DataFrame:
         follows.alias("follows"),
         F.max("is_call").alias("is_call"),
         F.max("json").alias("json"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems")))).alias("problems"),
+        _united(F.collect_set("problems")).alias("problems"),
         F.struct(F.coalesce(follows, "at").alias("at"), follows.isNotNull().alias("is_answer")).alias("order"),
     )
 
 
-def _in_parts(events: DataFrame, links: DataFrame, max_messages: int) -> DataFrame:
-    """The rows of both stored tables, each with the ``part`` of its conversation in which its event falls."""
-    chat = F.struct("conv_id").alias("chat")
-    long = broadcast_if_small(checkpoint(events.groupBy(chat).count().where(F.col("count") > max_messages)))
-    notes = look_up(events.unionByName(links, allowMissingColumns=True).select("*", chat), long, "chat", "count")
+def _note() -> Column:
+    return F.struct("at", "follows", "is_call", "json", "problems")
 
-    whole = notes.where("count IS NULL").withColumn("part", F.lit(0))
-    uncut = _merged(notes.where("count IS NOT NULL"), "conv_id").withColumn("one", F.lit(1))
-    ranked = with_prefix_sums(uncut, ["order"], "one", within=["conv_id"])
-    return whole.unionByName(ranked.withColumn("part", F.expr(f"rank div {max_messages}")), allowMissingColumns=True)
 
+def _fragment(number: Column, count: Column, first: Column, problems: Column) -> Column:
+    """A fragment's number, how many there are, its first position, and the problems of all if there are several."""
+    fields = {"number": number, "count": count, "first": first}
+    return F.struct(*(value.cast("long").alias(name) for name, value in fields.items()), problems.alias("problems"))
 
-def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping], max_messages: int = MAX_MESSAGES) -> DataFrame:
-    """One row (conv_id, part, position, is_call, json, problems) per text, call and result.
 
-    ``position`` counts from 0 through a conversation, and ``part`` goes up by one every ``max_messages`` of them.
+def _cut(notes: DataFrame, fragment_bytes: int) -> DataFrame:
+    """The events of large conversations with their ``fragment``. A call and its result are one piece."""
+    pieces = _merged(notes, "conv_id").groupBy(F.struct("conv_id").alias("chat"), F.col("order.at").alias("lead"))
+    pieces = pieces.agg(F.collect_list(_note()).alias("notes"), F.sum(F.octet_length("json")).alias("size"))
+    cut = with_prefix_sums(pieces, ["lead"], "size", ["chat"]).withColumn("cut", F.expr(f"offset div {fragment_bytes}"))
+
+    counts = cut.groupBy("chat", "cut").agg(
+        F.sum(F.size("notes")).alias("n"), _united(F.collect_set(F.flatten("notes.problems"))).alias("problems")
+    )
+    whole, so_far = Window.partitionBy("chat"), Window.partitionBy("chat").orderBy("cut")
+    fragment = _fragment(
+        F.row_number().over(so_far) - 1,
+        F.count("*").over(whole),
+        F.sum("n").over(so_far) - F.col("n"),
+        _united(F.collect_set("problems").over(whole)),
+    )
+    fragments = broadcast_if_small(checkpoint(counts.select("chat", "cut", fragment.alias("fragment"))))
+    return cut.join(fragments, ["chat", "cut"]).select("chat.conv_id", "fragment", F.explode("notes").alias("note"))
+
+
+def _gathered(notes: DataFrame, *keys: str) -> DataFrame:
+    """Gathering a set drops repeated rows before the shuffle, and all later steps reuse its partitioning."""
+    gathered = notes.groupBy(*keys).agg(F.collect_set("note").alias("notes"))
+    return _merged(gathered.select(*keys, F.inline("notes")), *keys)
+
+
+def _in_order(messages: DataFrame, tools: Mapping[str, Mapping], fragment_bytes: int) -> DataFrame:
+    """One row per event, with its ``fragment`` and its ``order``."""
+    if fragment_bytes < 1:
+        raise ValueError("a fragment holds at least one byte")
+    events = checkpoint(_events(messages, tools))
+    links = checkpoint(_links(events).unionByName(_shared_turns(events), allowMissingColumns=True))
+    chat = F.struct("conv_id").alias("chat")
+    notes = events.unionByName(links, allowMissingColumns=True).select("conv_id", chat, _note().alias("note"))
+    alone = _fragment(F.lit(0), F.lit(1), F.lit(0), F.lit(None).cast("array<string>")).alias("fragment")
+
+    sizes = events.groupBy(chat).agg(F.sum(F.octet_length("json")).alias("size"))
+    large = checkpoint(sizes.where(F.col("size") > fragment_bytes))
+    if large.isEmpty():
+        return _gathered(notes, "conv_id").select("*", alone)
+    large = broadcast_if_small(large)
+    cut = _cut(notes.join(large, "chat", "left_semi").select("conv_id", "note.*"), fragment_bytes)
+    whole = notes.join(large, "chat", "left_anti").select("conv_id", alone, "note")
+    return _gathered(whole.union(cut), "conv_id", "fragment")
+
+
+def link_tool_calls(
+    messages: DataFrame, tools: Mapping[str, Mapping], fragment_bytes: int = FRAGMENT_BYTES
+) -> DataFrame:
+    """One row (conv_id, position, is_call, json, problems) per text, call and result, counted from 0.
 
     Messages go by turn. The calls of a message are ordered so that each comes after those it needs, and a result
     directly follows its call, wherever it was logged. ``tools`` maps each tool's name to the JSON Schema of its
-    arguments. Nothing is dropped for being wrong; ``problems`` names what is: ``unknown_tool``,
-    ``malformed_arguments``, ``invalid_arguments``, ``unmet_dependency`` (unknown, later or circular),
-    ``missing_result``, ``orphan_result``, ``repeated_call_id``, ``repeated_result``, ``missing_id``, ``missing_role``.
+    arguments. Members that are not known are kept under ``extra``, and no number is rounded.
+
+    Nothing is dropped for being wrong; ``problems`` names what is: ``unknown_tool``, ``malformed_arguments``,
+    ``invalid_arguments``, ``unmet_dependency`` (unknown, later or circular), ``missing_result``, ``orphan_result``,
+    ``repeated_call_id``, ``repeated_result``, ``missing_id``, ``missing_role``, ``unknown_role``, ``missing_turn``,
+    ``repeated_turn``, ``empty_message``. A ``malformed_message`` is broken JSON or repeats a key. The calls or the
+    result that can still be read from it are linked, and its whole text is kept, as ``extra.raw`` or else as a plain
+    message.
 
     Repeated rows count once. A null text is empty, a null turn comes last, and a null ``conv_id`` is one
     conversation. Messages that share a turn go by role and then in a fixed order. Other columns are ignored.
     """
-    if max_messages < 1:
-        raise ValueError("a part holds at least one message")
-    events = checkpoint(_events(messages, tools))
-    notes = _in_parts(events.drop("id", "after"), checkpoint(_links(events)), max_messages)
-
-    # Gathering a set drops repeated rows before the shuffle, and all later steps reuse its partitioning.
-    note = F.struct("at", "follows", "is_call", "json", "problems")
-    gathered = notes.groupBy("conv_id", "part").agg(F.collect_set(note).alias("notes"))
-    linked = _merged(gathered.select("conv_id", "part", F.inline("notes")), "conv_id", "part")
-    in_part = F.row_number().over(Window.partitionBy("conv_id", "part").orderBy("order")) - 1
-    position = (F.col("part") * max_messages + in_part).alias("position")
-    return linked.select("conv_id", "part", position, "is_call", "json", "problems")
+    in_fragment = F.row_number().over(Window.partitionBy("conv_id", "fragment").orderBy("order")) - 1
+    position = (F.col("fragment.first") + in_fragment).alias("position")
+    return _in_order(messages, tools, fragment_bytes).select("conv_id", position, "is_call", "json", "problems")
 
 
 def format_conversations(
-    messages: DataFrame, tools: Mapping[str, Mapping], max_messages: int = MAX_MESSAGES
+    messages: DataFrame, tools: Mapping[str, Mapping], fragment_bytes: int = FRAGMENT_BYTES
 ) -> DataFrame:
-    """Rows (conv_id, part, n_messages, n_calls, problems, chat), where ``chat`` is ``{"messages":[...]}``.
+    """Every conversation whole as one document, ``{"messages":[...]}``, with the messages of ``link_tool_calls``.
 
-    The messages are those of ``link_tool_calls``. Keys are sorted and there is no white space, so equal content
-    gives equal text. A conversation is cut into parts of ``max_messages``, numbered from 0, so that no row grows
-    without bound. ``problems`` lists those of the part, with commas, and is empty if it is sound. An empty table
-    gives no rows.
+    Keys are sorted and there is no white space, so equal content gives equal text. The rows are (conv_id, fragment,
+    n_fragments, n_messages, n_calls, problems, chat), one for each conversation of up to ``fragment_bytes``. A larger
+    one has several, whose ``chat`` texts, joined in the order of ``fragment``, are its document, and whose counts add
+    up. No cut parts a call from its result. ``problems`` lists those of the whole conversation, with commas, and is
+    empty if it is sound. An empty table gives no rows.
     """
-    linked = link_tool_calls(messages, tools, max_messages)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
-    return linked.groupBy("conv_id", "part").agg(
+    number, count = F.col("fragment.number"), F.col("fragment.count")
+    fragments = _in_order(messages, tools, fragment_bytes).groupBy("conv_id", "fragment")
+    gathered = fragments.agg(
         F.count("*").alias("n_messages"),
         F.count_if("is_call").alias("n_calls"),
-        F.array_join(F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems")))), ",").alias("problems"),
-        F.concat(F.lit('{"messages":['), F.array_join(in_order, ","), F.lit("]}")).alias("chat"),
+        _united(F.collect_set("problems")).alias("problems"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("order", "json")))["json"], ",").alias("listed"),
+    )
+    opening = F.when(number == 0, '{"messages":[').otherwise(",")
+    closing = F.when(number == count - 1, "]}").otherwise("")
+    return gathered.select(
+        "conv_id",
+        number.alias("fragment"),
+        count.alias("n_fragments"),
+        "n_messages",
+        "n_calls",
+        F.array_join(F.coalesce("fragment.problems", "problems"), ",").alias("problems"),
+        F.concat(opening, "listed", closing).alias("chat"),
     )

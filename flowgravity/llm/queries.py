@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowgravity.llm.batches import map_texts, use_small_batches
+from flowgravity.llm.batches import map_texts, use_small_batches, valid_text
 from flowgravity.llm.bpe import BytePairCodec
+from flowgravity.llm.chat_formatting import format_conversations
 from flowgravity.llm.embedding_dedup import CollisionIndex, deduplicate_embeddings
 from flowgravity.llm.html_extraction import extract_main_text
 from flowgravity.llm.jaccard_join import jaccard_join
@@ -108,6 +109,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str, tools: Mapping | None = None) -> DataFrame:
+    """Every conversation whole as one canonical document, with its problems. Calls are checked against ``tools``."""
+    return format_conversations(read_table(spark, data_dir, "conversations"), tools or {})
+
+
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its number of tokens, a digest of their ids, and a digest of the bytes that they decode to."""
     codec = load_codec(spark, tokenizer_dir)

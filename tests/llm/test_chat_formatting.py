@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import json
 import random
+import time
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from flowgravity.llm.call_order import in_dependency_order
 from flowgravity.llm.chat_formatting import format_conversations, link_tool_calls
 from flowgravity.llm.json_schema import conforms
-from tests.llm.corpus import table
-from tests.support import rows
+from flowgravity.llm.queries import formatted_conversations
+from tests.llm.corpus import prose, table
+from tests.support import rows, source_rows
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 WEATHER = {
@@ -36,6 +40,10 @@ def result(call_id: str, content: object = "ok") -> tuple[str, str]:
     return "tool", json.dumps({"tool_call_id": call_id, "content": content})
 
 
+def canonical(messages: list[dict]) -> str:
+    return json.dumps({"messages": messages}, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+
+
 def conversations(spark, *chats: list[tuple]):
     turns = [(key, turn, *said) for key, chat in enumerate(chats) for turn, said in enumerate(chat)]
     return table(spark, turns, SCHEMA)
@@ -75,12 +83,11 @@ def test_a_conversation_is_written_canonically(spark):
         {"role": "assistant", "content": "Let me look."},
         {"role": "tool_call", "id": "a", "name": "weather", "arguments": {"city": "Zürich", "days": 2}},
         {"role": "tool", "id": "a", "content": {"wind": None, "rain": [0]}},
-        {"role": "tool_call", "id": "b", "name": "ping", "arguments": {}},
+        {"role": "tool_call", "id": "b", "name": "ping", "arguments": {}, "after": ["a"]},
         {"role": "tool", "id": "b", "content": "ok"},
         {"role": "assistant", "content": "{No."},
     ]
-    text = json.dumps({"messages": expected}, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
-    assert rows(format_conversations(conversations(spark, chat), TOOLS)) == [(0, 0, 7, 2, "", text)]
+    assert rows(format_conversations(conversations(spark, chat), TOOLS)) == [(0, 0, 1, 7, 2, "", canonical(expected))]
 
 
 def test_every_flaw_is_named_and_nothing_is_dropped(spark):
@@ -93,7 +100,9 @@ def test_every_flaw_is_named_and_nothing_is_dropped(spark):
         "repeated_call_id": [calls({"id": "a"}), result("a"), calls({"id": "a"})],
         "repeated_result": [calls({"id": "a"}), result("a"), result("a")],
         "missing_id": [calls({}), ("tool", "plain")],
-        "missing_role": [(None, None)],
+        "empty_message,missing_role": [(None, None)],
+        "unknown_role": [("narrator", "Once.")],
+        "malformed_message": [("assistant", '{"tool_calls": [{"id": "cut')],
         "unmet_dependency": [calls({"id": "a", "after": ["b", "c"]}), result("a"), calls({"id": "b"}), result("b")],
     }
     circle = [calls({"id": "a", "after": ["b"]}, {"id": "b", "after": ["a"]}), result("a"), result("b")]
@@ -114,31 +123,143 @@ def test_calls_come_after_the_results_that_they_need(spark):
     assert all(place["tool", other] < place["tool_call", key] for key in needs for other in needs[key])
 
 
-def test_long_conversations_are_cut_and_odd_rows_keep_a_place(spark):
+def test_unknown_members_and_long_numbers_are_kept_as_they_are(spark):
+    big = "1234567890" * 4 + "12"
+    arguments = f'{{"x":1e400,"n":{big},"s":"1e5 \\" 2e5"}}'
+    listed = f'{{"id":"a","name":"ping","type":"function","arguments":{arguments}}}'
+    listed += f',{{"id":"b","name":"ping","after":"a","arguments":{json.dumps(arguments)}}}'
+    chat = [("assistant", f'{{"tool_calls":[{listed}],"refusal":false}}'), result("b")]
+    chat.append(("tool", '{"tool_call_id":"a","output":-2.5E-999,"error":"late"}'))
+    written = f'"arguments":{{"n":{big},"s":"1e5 \\" 2e5","x":1e400}}'
+    assert rows(link_tool_calls(conversations(spark, chat), TOOLS).select("position", "json", "problems")) == [
+        (0, '{"extra":{"refusal":false},"role":"assistant"}', []),
+        (1, f'{{{written},"extra":{{"type":"function"}},"id":"a","name":"ping","role":"tool_call"}}', []),
+        (2, '{"extra":{"error":"late","output":-2.5E-999},"id":"a","role":"tool"}', []),
+        (3, f'{{{written},"extra":{{"after":"a"}},"id":"b","name":"ping","role":"tool_call"}}', []),
+        (4, '{"content":"ok","id":"b","role":"tool"}', []),
+    ]
+
+
+def test_a_repeated_key_or_trailing_text_is_flagged_kept_and_still_linked(spark):
+    asked = '{"tool_calls":[{"id":"a","name":"ping","arguments":{"k":1,"k":2}}]}'
+    answered = '{"tool_call_id":"a","content":"ok"} and more'
+    found = link_tool_calls(conversations(spark, [("tool", answered), ("assistant", asked)]), TOOLS).orderBy("position")
+    assert [(json.loads(row.json), row.problems) for row in found.collect()] == [
+        ({"role": "assistant", "extra": {"raw": asked}}, ["malformed_message"]),
+        (
+            {"role": "tool_call", "id": "a", "name": "ping", "arguments": '{"k":1,"k":2}'},
+            ["malformed_arguments", "malformed_message"],
+        ),
+        ({"role": "tool", "id": "a", "content": "ok", "extra": {"raw": answered}}, ["malformed_message"]),
+    ]
+
+
+def test_five_thousand_chained_calls_are_sorted_in_seconds(spark):
+    chain = [{"id": str(at), "after": [str(at - 1)] * (at > 0)} for at in range(5_000)]
+    listed = [{"id": "last", "after": [call["id"] for call in chain]}, *chain[::-1]]
+    message = table(spark, [(listed,)], "calls array<struct<id: string, after: array<string>>>")
+    started = time.monotonic()
+    assert message.select(in_dependency_order(F.col("calls"))["id"]).first()[0] == [*map(str, range(5_000)), "last"]
+    assert time.monotonic() - started < 30
+
+
+def in_plain_python(chat: list[tuple[str, str]]) -> tuple[str, str]:
+    """The problems and the document of a conversation whose calls all go to ``ping``."""
+    events, problems = [], set()
+    for role, text in chat:
+        if role == "tool":
+            answer = json.loads(text)
+            events.append({"role": role, "id": answer["tool_call_id"], "content": answer["content"]})
+        elif role == "user":
+            events.append({"role": role, "content": text})
+        else:
+            listed = json.loads(text)["tool_calls"]
+            ids = [call["id"] for call in listed]
+            needs = [{ids.index(name) for name in call["after"] if name in ids} for call in listed]
+            queue = [at for at, own in enumerate(needs) if not own]
+            for placed, _ in enumerate(queue, start=1):
+                queue += [at for at, own in enumerate(needs) if at not in queue and own <= set(queue[:placed])]
+            for at in dict.fromkeys([*queue, *range(len(listed))]):
+                members = {key: value for key, value in listed[at].items() if value}
+                events.append(members | {"role": "tool_call", "arguments": {}})
+
+    first, order = {}, {}
+    for at, event in enumerate(events):
+        first.setdefault((event["role"], event.get("id")), at)
+    for at, event in enumerate(events):
+        call, answer = (first.get((role, event.get("id"))) for role in ("tool_call", "tool"))
+        if any(first.get(("tool_call", name), at) >= at for name in event.get("after", ())):
+            problems.add("unmet_dependency")
+        if event["role"] == "tool_call":
+            problems.add("repeated_call_id" if call != at else "missing_result" if answer is None else "")
+        elif event["role"] == "tool":
+            problems.add("orphan_result" if call is None else "repeated_result" if answer != at else "")
+        order[at] = call + 0.5 if call is not None and answer == at else at
+    return ",".join(sorted(problems - {""})), canonical([events[at] for at in sorted(order, key=order.get)])
+
+
+def test_random_conversations_equal_a_plain_python_version_whole_and_in_fragments(spark):
+    rng = random.Random(6)
+
+    def message(names: str) -> tuple[str, str]:
+        ids = rng.choices(names, k=rng.randint(1, 4))
+        listed = [{"id": name, "after": rng.sample(names, rng.choice([0, 0, 1, 2]))} for name in ids]
+        return rng.choice([("user", prose(rng, 3, "cc")), calls(*listed), result(ids[0])])
+
+    chats = [[message("abcdefg"[: 2 + at % 6]) for _ in range(rng.randint(1, 8))] for at in range(150)]
+    messages, expected = conversations(spark, *chats), [(key, *in_plain_python(chat)) for key, chat in enumerate(chats)]
+    assert rows(format_conversations(messages, TOOLS).select("conv_id", "problems", "chat")) == expected
+
+    fragments = format_conversations(messages, TOOLS, fragment_bytes=150).orderBy("conv_id", "fragment").collect()
+    for key, problems, document in expected:
+        own = [row for row in fragments if row.conv_id == key]
+        assert "".join(row.chat for row in own) == document
+        assert [(row.fragment, row.n_fragments, row.problems) for row in own] == [
+            (at, len(own), problems) for at in range(len(own))
+        ]
+    assert max(row.n_fragments for row in fragments) > 5
+
+
+def test_a_thousand_messages_are_one_document_and_no_cut_parts_a_call_from_its_result(spark):
+    chat = [said for at in range(500) for said in (calls({"id": str(at), "after": []}), result(str(at), "x" * at))]
+    messages = conversations(spark, chat)
+    assert rows(format_conversations(messages, TOOLS)) == [(0, 0, 1, 1_000, 500, *in_plain_python(chat))]
+    fragments = format_conversations(messages, TOOLS, fragment_bytes=400).collect()
+    assert len(fragments) > 300 and all(row.n_messages == 2 * row.n_calls for row in fragments)
+
+
+def test_odd_rows_keep_a_place(spark):
     long = "word " * 300_000
     data = [(1, turn, "user", str(turn)) for turn in range(10)] * 2
     data += [(None, None, "user", long), (None, 5, "user", None), (None, 5, "system", "first")]
-    found = rows(format_conversations(table(spark, data, SCHEMA), {}, max_messages=4).select("conv_id", "part", "chat"))
-    assert [(key, part, [said["content"] for said in json.loads(chat)["messages"]]) for key, part, chat in found] == [
-        (None, 0, ["first", "", long]),
-        *[(1, 0, list("0123")), (1, 1, list("4567")), (1, 2, list("89"))],
+    found = rows(format_conversations(table(spark, data, SCHEMA), {}).select("conv_id", "problems", "chat"))
+    assert [(*row[:2], [said["content"] for said in json.loads(row[2])["messages"]]) for row in found] == [
+        (None, "empty_message,missing_turn,repeated_turn", ["first", "", long]),
+        (1, "", list("0123456789")),
     ]
     assert rows(format_conversations(table(spark, [], SCHEMA), TOOLS)) == []
 
 
+def test_every_conversation_of_the_sample_is_one_document(spark, sample_dir):
+    expected = defaultdict(list)
+    for said in sorted(source_rows(sample_dir, "conversations"), key=lambda said: said["turn"]):
+        expected[said["conv_id"]].append({"role": said["role"], "content": said["text"]})
+    found = formatted_conversations(spark, sample_dir).select("conv_id", "chat")
+    assert rows(found) == [(key, canonical(expected[key])) for key in sorted(expected)]
+
+
 def test_links_hold_across_the_cuts_of_a_conversation(spark):
     chat = [result("c"), calls({"id": "b", "after": ["a"]}, {"id": "a"}), ("user", "And?"), calls({"id": "c"})]
     chat += [result("b"), result("a"), result("a", "again"), result("lost")]
     messages = conversations(spark, chat, [("user", "Hello.")])
-    whole = link_tool_calls(messages, TOOLS)
-    cut = rows(link_tool_calls(messages.union(messages), TOOLS, max_messages=3))
-    assert [(key, *rest) for key, _, *rest in cut] == rows(whole.drop("part"))
-    assert [row[:3] for row in cut] == [*((0, at // 3, at) for at in range(9)), (1, 0, 0)]
+    cut = rows(link_tool_calls(messages.union(messages), TOOLS, fragment_bytes=100))
+    assert cut == rows(link_tool_calls(messages, TOOLS))
+    assert [row[:2] for row in cut] == [*((0, at) for at in range(9)), (1, 0)]
     with pytest.raises(ValueError):
-        link_tool_calls(messages, TOOLS, max_messages=0)
+        link_tool_calls(messages, TOOLS, fragment_bytes=0)
 
 
-def test_a_gathered_part_is_not_shuffled_again(spark, capsys):
+def test_a_gathered_conversation_is_not_shuffled_again(spark, capsys):
     format_conversations(conversations(spark, [calls({"id": "a"}), result("a")]), TOOLS).explain()
     after_routing = capsys.readouterr().out.partition("Union")[0]
     assert after_routing.count("Exchange") == 1
