@@ -30,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """
     use_small_batches(spark)
     model = train_language_model(docs)
-    if not model.languages:
+    if model.table.isEmpty():
         return docs
     judged = identify_languages(docs.select(F.struct("*").alias("doc")), model, text_col="doc.text")
     known = judged.where(F.col("language.score") >= MIN_LANGUAGE_SCORE)

@@ -52,6 +52,13 @@ def in_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
         yield pa.concat_batches(held)
 
 
+def by_value(rows: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """The rows of each value of a column without nulls."""
+    ordered = rows.sort_by(column)
+    for start, stop in pairwise([0, *pc.run_end_encode(ordered[column]).run_ends.to_pylist()]):
+        yield ordered[start:stop]
+
+
 def map_texts(text: Column | str, kernel: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """A column computed by ``kernel``, which gets slices of valid texts and gives one value for each text."""
 

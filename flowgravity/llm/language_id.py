@@ -3,49 +3,75 @@
 Each language is a distribution over hashed character n-grams, which gives every word a likelihood. A text is taken
 as words drawn from a mixture of languages: expectation-maximisation estimates the proportions, and a language
 joins the text's set only if it raises the likelihood by more than a penalty (Lui, Lau and Baldwin, 2014).
+
+The model is a table with a row per language. Texts meet its languages a block at a time, and the few that do best for a
+text stand again beside those of the next block. So neither the driver nor a task ever holds more than one block.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from flowgravity.llm.batches import in_slices, map_texts, valid_text
+from flowgravity.llm.batches import by_value, in_blocks, in_slices, valid_text
 from flowgravity.llm.words import distinct, places_within, runs
-from flowgravity.runtime import collect_bounded, evaluated_once
+from flowgravity.runtime import checkpoint, evaluated_once, release
 
 UNDETERMINED = "und"
-# The model is a table of FEATURES by languages, which these two bounds keep below 256 MB.
+# A block of the model is a table of FEATURES by this many languages, of 32 MB.
 FEATURES = 1 << 17
-MAX_LANGUAGES = 500
+BLOCK_LANGUAGES = 64
 
 _ORDERS = 4
 # Longer runs of letters, as in scripts without spaces, count as several words.
 _WORD_LETTERS = 16
 _WORDS_AT_ONCE = 8_192
+_TEXT_AT_ONCE = 16 * 1024 * 1024
+# A very long text meets fewer languages at once, to stay near this many likelihoods.
+_LIKELIHOODS_AT_ONCE, _LEAST_LANGUAGES_AT_ONCE = 4_000_000, 4
 # One word, which may be a name or a typing error, weighs at most this many nats against a language.
 _MAX_EVIDENCE = 10.0
 _TOLERANCE = 1e-3
 
-_RESULT = "struct<lang: string, score: double, mixture: map<string, double>>"
-_ARROW_RESULT = pa.struct({"lang": pa.string(), "score": pa.float64(), "mixture": pa.map_(pa.string(), pa.float64())})
+_RESULT = pa.struct({"lang": pa.string(), "score": pa.float64(), "mixture": pa.map_(pa.string(), pa.float64())})
+_CANDIDATES = pa.struct({"languages": pa.list_(pa.string()), "logs": pa.binary()})
+
+
+class Columns(NamedTuple):
+    """A matrix of logarithms with a column for each of the languages."""
+
+    languages: tuple[str, ...]
+    logs: np.ndarray
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log-probabilities of the n-gram features: a column per language, and a last, uniform one for unknown scripts."""
+    """Per language a stored row (lang, features, logs, unseen): the log-probabilities of its n-grams and of others."""
 
-    languages: tuple[str, ...]
-    log_probabilities: np.ndarray
+    table: DataFrame
+
+    def blocks(self, size: int = BLOCK_LANGUAGES) -> Iterator[tuple[Columns, bool]]:
+        """The log-probabilities of all features for ``size`` languages at a time, by name, and whether more follow."""
+        rest, more = self.table, True
+        while more:
+            names = [row.lang for row in rest.select("lang").orderBy("lang").take(size + 1)]
+            names, more = names[:size], len(names) > size
+            logs = np.empty((FEATURES, len(names)), np.float32)
+            for lang, features, seen, unseen in zip(*rest.where(F.col("lang").isin(names)).toArrow().columns):
+                column = logs[:, names.index(lang.as_py())]
+                column[:] = unseen.as_py()
+                column[features.values.to_numpy()] = seen.values.to_numpy()
+            yield Columns(tuple(names), logs), more
+            rest = self.table.where(F.col("lang") > names[-1]) if more else None
 
 
 def _letter(character: str) -> int:
@@ -71,57 +97,64 @@ def _features(symbols: np.ndarray, at: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = defaultdict(lambda: np.zeros(FEATURES, np.int64))
-    for batch in batches:
-        for lang in batch["lang"].unique():
-            for texts in in_slices(batch["text"].filter(pc.equal(batch["lang"], lang))):
+    for block in in_blocks(batches, _TEXT_AT_ONCE):
+        for docs in by_value(block, "lang"):
+            counts = np.zeros(FEATURES, np.int64)
+            for texts in in_slices(docs["text"]):
                 symbols, _ = _spell(texts.to_pylist())
                 for features in _features(symbols, np.flatnonzero(symbols)):
-                    counts[lang.as_py()] += np.bincount(features, minlength=FEATURES)
-    for lang, row in counts.items():
-        seen = np.flatnonzero(row)
-        yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "feature": seen, "count": row[seen]})
+                    counts += np.bincount(features, minlength=FEATURES)
+            seen = np.flatnonzero(counts).astype(np.int32)
+            lang = pa.repeat(docs["lang"][0], len(seen))
+            yield pa.record_batch({"lang": lang, "feature": seen, "count": counts[seen]})
 
 
 def train_language_model(labelled: DataFrame, *, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Count the n-grams of all texts by language, and smooth the counts in the manner of Witten and Bell.
 
     Rows with a null label, or without a letter, teach nothing; repeated rows count each time. With no other rows
-    the model knows no language. Each task sends its counts once, so the shuffle does not grow with the texts.
+    the model knows no language. There may be any number of languages: their counts are packed on the executors.
     """
     rows = labelled.where(F.col(lang_col).isNotNull())
     rows = rows.select(F.col(lang_col).cast("string").alias("lang"), valid_text(text_col).alias("text"))
-    collect_bounded(rows.select("lang").distinct(), MAX_LANGUAGES, "languages")
-    partial = rows.mapInArrow(_count_features, "lang string, feature long, count long")
-    counted = partial.groupBy("lang", "feature").agg(F.sum("count").alias("count")).toArrow()
-
-    languages = tuple(sorted(counted["lang"].unique().to_pylist()))
-    table = np.full((FEATURES, len(languages) + 1), -math.log(FEATURES), np.float32)
-    for column, lang in enumerate(languages):
-        seen = counted.filter(pc.equal(counted["lang"], lang))
-        counts = np.full(FEATURES, len(seen) / FEATURES)
-        counts[seen["feature"].to_numpy()] += seen["count"].to_numpy()
-        table[:, column] = np.log(counts / counts.sum())
-    return LanguageModel(languages, table)
-
-
-def _word_evidence(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
-    """Every word's log-likelihood by language, less its best one, and the bounds of the texts among the words."""
-    symbols, bounds = _spell(texts.to_pylist())
-    starts, ends = runs(symbols != 0)
-    pieces = -((starts - ends) // _WORD_LETTERS)
-    starts = np.repeat(starts, pieces) + _WORD_LETTERS * places_within(pieces)
-    lengths = np.minimum(np.repeat(ends, pieces) - starts, _WORD_LETTERS)
-
-    evidence = np.empty((len(starts), len(model.languages) + 1))
-    for first in range(0, len(starts), _WORDS_AT_ONCE):
-        part = slice(first, first + _WORDS_AT_ONCE)
-        letters = np.repeat(starts[part], lengths[part]) + places_within(lengths[part])
-        logs = sum(model.log_probabilities.take(features, axis=0) for features in _features(symbols, letters))
-        # The orders describe the same letters, so they are averaged and not added.
-        words = np.add.reduceat(logs, np.cumsum(lengths[part]) - lengths[part]) / _ORDERS
-        evidence[part] = np.maximum(words - words.max(axis=1, keepdims=True), -_MAX_EVIDENCE)
-    return evidence, np.searchsorted(starts, bounds)
+    partial = rows.mapInArrow(_count_features, "lang string, feature int, count long")
+    counted = partial.groupBy("lang", "feature").agg(F.sum("count").alias("count"))
+    packed = counted.groupBy("lang").agg(
+        F.collect_list(F.struct("feature", "count")).alias("seen"),
+        (F.count("*") / FEATURES).alias("prior"),
+        (F.sum("count") + F.count("*")).alias("total"),
+    )
+
+    def smoothed(count: Column) -> Column:
+        return F.log((count + F.col("prior")) / F.col("total")).cast("float")
+
+    logs, unseen = F.transform("seen.count", smoothed).alias("logs"), smoothed(F.lit(0)).alias("unseen")
+    return LanguageModel(checkpoint(packed.select("lang", F.col("seen.feature").alias("features"), logs, unseen)))
+
+
+class _Words:
+    """The words of some texts, and the ``bounds`` of the texts among them."""
+
+    def __init__(self, texts: pa.Array):
+        self._symbols, bounds = _spell(texts.to_pylist())
+        starts, ends = runs(self._symbols != 0)
+        pieces = -((starts - ends) // _WORD_LETTERS)
+        self._starts = np.repeat(starts, pieces) + _WORD_LETTERS * places_within(pieces)
+        self.lengths = np.minimum(np.repeat(ends, pieces) - self._starts, _WORD_LETTERS)
+        self.bounds = np.searchsorted(self._starts, bounds)
+
+    def log_likelihoods(self, table: np.ndarray) -> np.ndarray:
+        """Every word's log-likelihood in each column of a table of features, and last in a uniform one."""
+        logs = np.empty((len(self.lengths), table.shape[1] + 1), np.float32)
+        logs[:, -1] = -math.log(FEATURES) * self.lengths
+        for first in range(0, len(logs), _WORDS_AT_ONCE):
+            part = slice(first, first + _WORDS_AT_ONCE)
+            lengths = self.lengths[part]
+            letters = np.repeat(self._starts[part], lengths) + places_within(lengths)
+            of_letters = sum(table.take(features, axis=0) for features in _features(self._symbols, letters))
+            # The orders describe the same letters, so they are averaged and not added.
+            logs[part, :-1] = np.add.reduceat(of_letters, np.cumsum(lengths) - lengths) / _ORDERS
+        return logs
 
 
 def estimate_proportions(likelihoods: np.ndarray) -> tuple[np.ndarray, float]:
@@ -155,18 +188,63 @@ def select_languages(evidence: np.ndarray, penalty: float) -> np.ndarray:
     return proportions
 
 
-def _judge(evidence: np.ndarray, languages: tuple[str, ...], penalty: float) -> tuple[str, float, list]:
-    if not len(evidence) or not languages:
-        return UNDETERMINED, 0.0, []
+def _judge(words: Columns, penalty: float) -> tuple[tuple[str, float, list], Columns]:
+    """A text's result from its words' log-likelihoods, and the columns of its selected and its two likeliest languages.
+
+    The last column, which has no name, stands for unknown scripts.
+    """
+    languages, logs = words
+    if not len(logs) or not languages:
+        return (UNDETERMINED, 0.0, []), Columns((), logs[:, :0])
+    evidence = np.maximum(logs - logs.max(axis=1, keepdims=True), -_MAX_EVIDENCE, dtype=np.float64)
     shares, alone = select_languages(evidence, penalty), evidence.sum(axis=0)
     main = np.argmax(shares[:-1] if shares[:-1].any() else alone[:-1])
     rivals = np.exp(np.minimum(alone[shares == 0] - alone[main], 0)).sum()
     mixture = [(lang, share) for lang, share in zip(languages, shares.tolist()) if share]
-    return languages[main], min(shares[main] / (1 + rivals), 1.0), mixture
+    kept = sorted({*np.flatnonzero(shares[:-1]).tolist(), *np.argsort(-alone[:-1], kind="stable")[:2].tolist()})
+    result = languages[main], min(shares[main] / (1 + rivals), 1.0), mixture
+    return result, Columns(tuple(languages[at] for at in kept), logs[:, kept])
+
+
+def _contest(texts: pa.Array, earlier: list[dict | None], block: Columns, penalty: float) -> list[tuple]:
+    """``_judge`` each text on its ``earlier`` candidates and the languages of a block."""
+    words, judged = _Words(texts), []
+    for held, count in zip(earlier, np.diff(words.bounds)):
+        languages, logs = (tuple(held["languages"]), held["logs"]) if held else ((), b"")
+        judged.append((None, Columns(languages, np.frombuffer(logs, np.float32).reshape(count, len(languages)))))
+    step = max(_LIKELIHOODS_AT_ONCE // (len(words.lengths) + 1), _LEAST_LANGUAGES_AT_ONCE)
+    for first in range(0, max(len(block.languages), 1), step):
+        languages = block.languages[first : first + step]
+        logs = words.log_likelihoods(np.ascontiguousarray(block.logs[:, first : first + step]))
+        judged = [
+            _judge(Columns(held.languages + languages, np.hstack([held.logs, logs[start:stop]])), penalty)
+            for (_, held), (start, stop) in zip(judged, pairwise(words.bounds))
+        ]
+    return judged
+
+
+def _after_block(text: Column, earlier: Column, block: Columns, more: bool, penalty: float) -> Column:
+    """The candidates of each text if ``more`` blocks follow, and else its result."""
+
+    def run(texts: pa.Array, candidates: pa.Array) -> pa.Array:
+        found = []
+        for part in in_slices(texts):
+            judged = _contest(part, candidates[len(found) : len(found) + len(part)].to_pylist(), block, penalty)
+            found += [(kept.languages, kept.logs.tobytes()) if more else result for result, kept in judged]
+        return pa.array(found, returned)
+
+    returned = _CANDIDATES if more else _RESULT
+    return F.arrow_udf(run, from_arrow_type(returned))(valid_text(text), earlier)
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, *, penalty: float = 2.0, text_col: str = "text", output_col: str = "language"
+    docs: DataFrame,
+    model: LanguageModel,
+    *,
+    penalty: float = 2.0,
+    text_col: str = "text",
+    output_col: str = "language",
+    block_languages: int = BLOCK_LANGUAGES,
 ) -> DataFrame:
     """Add ``output_col``, a struct (lang, score, mixture) that depends on the whole text and on nothing else.
 
@@ -175,13 +253,16 @@ def identify_languages(
     of words to the log-likelihood. ``lang`` is the learned language with the largest share, the first by name on a
     tie. ``score``, from 0 to 1, is that share, lowered where a language left out would explain the text as well.
 
-    A null text, a text without a letter, and any text under a model without languages get ``und`` and 0. Every row
-    is kept, repeated or not, with its other columns; one that is already named ``output_col`` is replaced.
+    A null text, a text without a letter, and any text under a model without languages get ``und`` and 0. Every row is
+    kept, repeated or not, with its other columns; one that is already named ``output_col`` is replaced. A very long
+    text is read whole, in about 40 bytes of memory for each of its own, however many languages there are. With more
+    than ``block_languages`` of them, the rows are stored between blocks, two copies at a time.
     """
-
-    def identify(texts: pa.Array) -> pa.Array:
-        evidence, bounds = _word_evidence(texts, model)
-        results = [_judge(evidence[start:stop], model.languages, penalty) for start, stop in pairwise(bounds)]
-        return pa.array(results, _ARROW_RESULT)
-
-    return evaluated_once(docs, output_col, map_texts(text_col, identify, _RESULT))
+    rows = docs.select(F.struct("*").alias("row"), F.lit(None).cast(from_arrow_type(_CANDIDATES)).alias("found"))
+    for block, more in model.blocks(block_languages):
+        found = _after_block(F.col(f"row.{text_col}"), F.col("found"), block, more, penalty)
+        if more:
+            before, rows = rows, checkpoint(rows.withColumn("found", found))
+            release(before)
+    judged = evaluated_once(rows, "found", found)
+    return judged.select(F.col("row").withField(output_col, F.col("found")).alias("row")).select("row.*")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flowgravity.llm.language_id import estimate_proportions, identify_languages, train_language_model
+from flowgravity.llm.language_id import FEATURES, estimate_proportions, identify_languages, train_language_model
 from flowgravity.llm.queries import document_languages, read_table
 from tests.llm.corpus import SYLLABLES, prose, table
 
@@ -22,15 +25,15 @@ def model(spark):
     return train_language_model(table(spark, [*taught, (None, "dd"), ("123", "dd"), ("zzz", None)], LABELLED))
 
 
-def identified(spark, model, texts: list) -> list:
-    found = identify_languages(table(spark, list(enumerate(texts))), model)
+def identified(spark, model, texts: list, **options) -> list:
+    found = identify_languages(table(spark, list(enumerate(texts))), model, **options)
     return [row.language for row in found.orderBy("doc_id").collect()]
 
 
 def test_short_held_out_texts_are_identified(spark, model):
     rng, truth = random.Random(1), list(SYLLABLES) * 100
     found = identified(spark, model, [prose(rng, 4, lang).title() for lang in truth])
-    assert model.languages == tuple(SYLLABLES)
+    assert [block.languages for block, _ in model.blocks()] == [tuple(SYLLABLES)]
     assert np.mean([one.lang == lang for one, lang in zip(found, truth)]) >= 0.99
 
 
@@ -50,10 +53,55 @@ def test_the_estimate_maximises_the_likelihood():
     assert estimate_proportions(likelihoods)[1] == pytest.approx(best, abs=0.01)
 
 
+def by_all_subsets(taught: list[tuple[str, str]], text: str) -> dict[str, float]:
+    """The mixture with the best penalised likelihood, from unhashed n-grams and a grid over every set of languages."""
+
+    def grams(word: str) -> list[str]:
+        padded, reaches = f"  {word} ", ((0, 1), (1, 1), (1, 2), (2, 2))
+        return [padded[at - back : at + ahead] for at in range(2, len(word) + 2) for back, ahead in reaches]
+
+    def log_likelihood(word: str, counts: Counter) -> float:
+        total, prior = counts.total() + len(counts), len(counts) / FEATURES
+        return sum(math.log((counts[gram] + prior) / total) for gram in grams(word)) / 4
+
+    counted = {lang: Counter(gram for word in own.split() for gram in grams(word)) for own, lang in taught}
+    logs = np.array([[log_likelihood(word, counts) for counts in counted.values()] for word in text.split()])
+    likelihoods = np.exp(np.maximum(logs - logs.max(axis=1, keepdims=True), -10))
+    grid = np.array([(one, two, 100 - one - two) for one in range(101) for two in range(101 - one)]) / 100
+    fits = np.log(likelihoods @ grid.T).sum(axis=0) - 2 * math.log(len(logs) + 1) * np.count_nonzero(grid, axis=1)
+    return {lang: share for lang, share in zip(counted, grid[fits.argmax()]) if share}
+
+
+@pytest.mark.parametrize("block_languages", [64, 1])
+def test_mixtures_equal_those_of_a_search_over_all_sets_of_languages(spark, block_languages):
+    rng = random.Random(3)
+    taught = [(prose(rng, 300, lang), lang) for lang in SYLLABLES]
+    _, *lengths = product((0, 7, 30), repeat=3)
+    texts = [" ".join(prose(rng, n, lang) for n, lang in zip(words, SYLLABLES)) for words in lengths]
+    model = train_language_model(table(spark, taught, LABELLED))
+    nothing, *found = identified(spark, model, [None, *texts], block_languages=block_languages)
+    assert tuple(nothing) == ("und", 0, {})
+    assert [one.mixture for one in found] == [pytest.approx(by_all_subsets(taught, text), abs=0.015) for text in texts]
+
+
+def test_six_hundred_languages_and_a_long_text_that_mixes_the_first_and_the_last(spark):
+    rng = random.Random(4)
+    alphabets = {f"l{at:03d}": [chr(0x4E00 + 3 * at + step) for step in range(3)] for at in range(600)}
+
+    def written(lang: str, words: int) -> str:
+        return " ".join("".join(rng.choices(alphabets[lang], k=3)) for _ in range(words))
+
+    model = train_language_model(table(spark, [(written(lang, 30), lang) for lang in alphabets], LABELLED))
+    long = f"{written('l000', 30_000)} {written('l599', 50_000)}"
+    *short, mixed = identified(spark, model, [*(written(lang, 6) for lang in list(alphabets)[::13]), long])
+    assert [one.lang for one in short] == list(alphabets)[::13]
+    assert mixed.mixture == pytest.approx({"l000": 0.375, "l599": 0.625}, abs=0.01)
+
+
 def test_odd_texts(spark, model):
     *letterless, foreign, unbroken = identified(spark, model, [None, "", "12 + 3!", "это не наш язык", "kato" * 5_000])
     assert [tuple(one) for one in letterless] == [("und", 0, {})] * 3
-    assert foreign.lang in model.languages and foreign.score == 0
+    assert foreign.lang in SYLLABLES and foreign.score == 0
     assert unbroken.lang == "aa"
 
 
