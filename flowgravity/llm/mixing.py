@@ -1,41 +1,44 @@
 """Mixing sources to target weights, into shards that are each a fair sample of the mix.
 
-Every source is a stream of its documents in a fresh random order per epoch, as long as its target and cut into
-blocks of equal size. A tree splits these exact block quotas between halves of the shards, and halves of those, by
+Every source is a stream of its documents in a fresh random order per epoch, and its target is a whole number of equal
+blocks of that stream. A tree splits these exact block quotas between halves of the shards, and halves of those, by
 multivariate hypergeometric draws. That deals the blocks just as one shuffle of them all would, while each node
-needs nothing but its own counts. A shard then takes its disjoint ranges of blocks and shuffles them locally.
+needs nothing but its own counts. A shard then draws the documents of its disjoint blocks and shuffles them locally.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from flowgravity.llm.neighbours import with_copy_numbers
 from flowgravity.llm.prefix_sums import with_prefix_sums
-from flowgravity.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, checkpoint, collect_bounded
+from flowgravity.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, checkpoint
 
-Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
+# A node of the tree holds the quotas of at most this many sources. More of them are dealt by several trees.
+TREE_SOURCES = 16_384
+# A shard is a partition. Where they would be more than this many, they grow instead.
+MAX_SHARDS = 100_000
 
-# Sources are the parts of a recipe, each with a weight; a node of the tree holds two numbers for each.
-MAX_SOURCES = 1_000_000
 # NumPy draws hypergeometric numbers from fewer than a billion items, so blocks grow when they would be more.
 _MAX_BLOCKS = 500_000_000
 # One pass of tasks splits each node of the tree into at most this many.
 _FAN_OUT = 64
-# Every shard is a partition of its own, until they are so many that neighbours have to share one.
-_MAX_PARTITIONS = 100_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_NODE = "low long, high long, first array<long>, quota array<long>"
-_ARROW_NODE = pa.schema(
-    {"low": pa.int64(), "high": pa.int64(), "first": pa.list_(pa.int64()), "quota": pa.list_(pa.int64())}
+_NODE = pa.schema(
+    dict.fromkeys(("tree", "low", "high"), pa.int64())
+    | dict.fromkeys(("sources", "first", "quota"), pa.list_(pa.int64()))
 )
 
 
@@ -44,50 +47,71 @@ def word_count(text: Column | str) -> Column:
     return F.zeroifnull(F.regexp_count(text, F.lit(_WORD))).cast("long")
 
 
-def capped_targets(weights: np.ndarray, caps: np.ndarray, budget: float) -> np.ndarray:
-    """Share ``budget`` by weight; what exceeds a cap is shared among the others, until none is above its cap."""
-    targets = np.zeros(len(weights))
-    wanted = np.flatnonzero(weights > 0)
-    order = wanted[np.argsort(caps[wanted] / weights[wanted])]
-    # With the first k sources full, the others get this much per weight. The true level is the largest of these.
-    levels = (budget - np.cumsum(caps[order]) + caps[order]) / np.cumsum(weights[order][::-1])[::-1]
-    targets[order] = np.minimum(caps[order], levels.max(initial=0) * weights[order])
-    return targets
-
-
-def _split(low: int, high: int, first: np.ndarray, quota: np.ndarray, width: int, seed: int) -> Iterator[dict]:
-    """The descendants, at most ``width`` shards wide, of the node that deals ``quota`` blocks from ``first`` on."""
-    if high - low <= width:
-        yield {"low": low, "high": high, "first": first, "quota": quota}
-        return
-    middle = (low + high) // 2
-    share = int(quota.sum()) * (middle - low) // (high - low)
-    left = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(quota, share)
-    yield from _split(low, middle, first, left, width, seed)
-    yield from _split(middle, high, first + left, quota - left, width, seed)
+def with_capped_targets(sources: DataFrame, budget: float) -> DataFrame:
+    """Add ``target``: the ``budget`` shared by ``weight``, with what exceeds a ``cap`` shared among the others."""
+    weight, cap = F.col("weight"), F.col("cap")
+    level, settled = 0.0, None
+    while True:
+        is_full = cap <= level * weight
+        n_full, capped, free = sources.agg(
+            F.count_if(is_full), F.zeroifnull(F.sum(F.when(is_full, cap))), F.sum(F.when(~is_full, weight))
+        ).first()
+        if n_full == settled or not free:
+            return sources.withColumn("target", F.least(cap, level * weight))
+        level, settled = max(level, (budget - capped) / free), n_full
+
+
+class _Node(NamedTuple):
+    """The shards from ``low`` to ``high``, which get ``quota`` blocks, from ``first`` on, of each of the sources."""
+
+    tree: int
+    low: int
+    high: int
+    sources: np.ndarray
+    first: np.ndarray
+    quota: np.ndarray
+
+    def split(self, width: int, seed: int) -> Iterator[_Node]:
+        """The descendants that are at most ``width`` shards wide and have a block."""
+        tree, low, high, sources, first, quota = self
+        if high - low <= width:
+            yield self
+            return
+        rng, middle = np.random.default_rng([seed, tree, low, high]), (low + high) // 2
+        share = (int(quota.sum()) * (middle - low) + int(rng.integers(high - low))) // (high - low)
+        left = rng.multivariate_hypergeometric(quota, share)
+        for shards, starts, dealt in (((low, middle), first, left), ((middle, high), first + left, quota - left)):
+            if (some := dealt > 0).any():
+                yield from _Node(tree, *shards, sources[some], starts[some], dealt[some]).split(width, seed)
 
 
 def _split_nodes(batches: Iterator[pa.RecordBatch], width: int, seed: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for low, high, first, quota in zip(*batch.columns):
-            for node in _split(low.as_py(), high.as_py(), np.array(first.values), np.array(quota.values), width, seed):
-                yield pa.RecordBatch.from_pylist([node], _ARROW_NODE)
+        for tree, low, high, *lists in zip(*batch.columns):
+            parent = _Node(tree.as_py(), low.as_py(), high.as_py(), *(np.array(own.values) for own in lists))
+            yield pa.RecordBatch.from_pylist([node._asdict() for node in parent.split(width, seed)], _NODE)
 
 
-def deal_blocks(spark: SparkSession, quotas: Sequence[int], shards: int, seed: int) -> DataFrame:
-    """Rows (source_no, block, shard): each of a source's blocks exactly once, and shards at most one block apart."""
-    root = {"low": 0, "high": shards, "first": [0] * len(quotas), "quota": list(quotas)}
-    nodes, width = spark.createDataFrame(pa.Table.from_pylist([root], _ARROW_NODE)), shards
+def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
+    """Rows (source_no, block, shard) for ``quotas`` (source_no, quota): each of a source's blocks exactly once.
+
+    The shards are at most one block apart for every ``TREE_SOURCES`` sources.
+    """
+    by_tree = quotas.where("quota > 0").groupBy(F.expr(f"source_no div {TREE_SOURCES}").alias("tree"))
+    nodes = by_tree.agg(F.sort_array(F.collect_list(F.struct("source_no", "quota"))).alias("own")).selectExpr(
+        "tree", "0L AS low", f"{shards}L AS high", "own.source_no", "array_repeat(0L, size(own)) AS first", "own.quota"
+    )
+    width = shards
     while width > 1:
         width = math.ceil(width / _FAN_OUT)
-        nodes = nodes.mapInArrow(partial(_split_nodes, width=width, seed=seed), _NODE).repartition("low")
-    ranges = nodes.select(F.col("low").cast("int").alias("shard"), F.posexplode(F.arrays_zip("first", "quota")))
-    blocks = F.explode(F.sequence("col.first", F.col("col.first") + F.col("col.quota") - 1))
-    return ranges.where("col.quota > 0").select(F.col("pos").alias("source_no"), blocks.alias("block"), "shard")
+        split = partial(_split_nodes, width=width, seed=seed)
+        nodes = nodes.mapInArrow(split, from_arrow_schema(_NODE)).repartition("tree", "low")
+    ranges = nodes.toDF(*_NODE.names).selectExpr("int(low) AS shard", "inline(arrays_zip(sources, first, quota))")
+    return ranges.selectExpr("sources AS source_no", "explode(sequence(first, first + quota - 1)) AS block", "shard")
 
 
 def _with_recipe(rows: DataFrame, recipe: DataFrame) -> DataFrame:
-    return rows.join(F.broadcast(recipe), F.col("key.source").eqNullSafe(F.col("name"))).drop("name")
+    return rows.join(recipe, F.col("key.source").eqNullSafe(F.col("name"))).drop("name")
 
 
 def _stream(rows: DataFrame, recipe: DataFrame, seed: int) -> DataFrame:
@@ -97,12 +121,20 @@ def _stream(rows: DataFrame, recipe: DataFrame, seed: int) -> DataFrame:
     return repeated.withColumn("turn", F.xxhash64(F.lit(seed), "epoch", "key")).drop("source_size")
 
 
+def _position() -> Column:
+    """The place of a draw, from 0, after its shard is shuffled."""
+    shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("turn", "shard"), "key")
+    return (F.row_number().over(shuffled) - 1).cast("long").alias("position")
+
+
 @dataclass(frozen=True)
 class Mixture:
-    """A planned mix. ``draws`` has a row (key, source_no, epoch, turn, shard) for each time a document is taken."""
+    """A planned mix. ``draws`` has a row (key, source_no, epoch, turn, block, shard) for each time a document is taken.
+
+    ``recipe`` has (name, source_no, source_size, target, quota) for each source.
+    """
 
     docs: DataFrame
-    key: Column
     sizes: DataFrame
     recipe: DataFrame
     draws: DataFrame
@@ -110,17 +142,28 @@ class Mixture:
     seed: int
 
     def ledger(self) -> DataFrame:
-        """Per input row: id, source, size, source_size, target (its source's), repeats and taken (size by repeats)."""
-        drawn = self.draws.groupBy("key").count()
-        repeats = F.zeroifnull(F.when(F.col("size") > 0, F.col("count")))
-        counted = _with_recipe(self.sizes, self.recipe).join(drawn, "key", "left").withColumn("repeats", repeats)
-        taken = (F.col("size") * F.col("repeats")).alias("taken")
-        return counted.select("key.*", "size", "source_size", "target", "repeats", taken)
+        """Per input row: id, source, size, source_size, target (its source's), repeats and taken (size by repeats).
 
-    def rows(self, shard_col: str | None = None, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-        """The mix itself: each input row as often as it is drawn, shard after shard, and shuffled within each.
-
-        The rows keep all their columns. If ``shard_col`` is given, it is added, or replaced, with the shard's number.
+        ``places`` lists the (shard, position) of each of the row's draws, by epoch.
+        """
+        placed = self.draws.select("key", F.struct("epoch", "shard", _position()).alias("place"))
+        drawn = placed.groupBy("key").agg(F.sort_array(F.collect_list("place")).alias("places"))
+        places = F.transform(F.coalesce("places", F.array()), lambda place: place.dropFields("epoch"))
+        counted = _with_recipe(self.sizes, self.recipe).join(drawn, "key", "left").withColumn("places", places)
+        repeats = F.size("places").alias("repeats")
+        taken = (F.col("size") * repeats).alias("taken")
+        return counted.select("key.id", "key.source", "size", "source_size", "target", repeats, taken, "places")
+
+    def rows(
+        self,
+        shard_col: str | None = None,
+        position_col: str | None = None,
+        max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    ) -> DataFrame:
+        """The mix itself: each input row as often as it is drawn, a partition to a shard, in the order of the ledger.
+
+        The rows keep all their columns. ``shard_col`` and ``position_col``, if given, are added or replaced. Without
+        them, ``with_places`` still tells both from a stored copy.
 
         A shard holds one stretch of every source's stream, so a row finds its shard from the ends of the stretches.
         Up to ``max_broadcast_rows`` of those, a few per source and shard, are broadcast, and the texts are shuffled
@@ -128,42 +171,62 @@ class Mixture:
         """
         # Turns are even hashes, so each band of them meets a few stretches only, and no source is a hot key.
         band = F.shiftright("turn", 64 - max(self.shards.bit_length() - 2, 1)).alias("band")
-        at, on = F.struct("turn", "key.id").alias("at"), ["source_no", "epoch", "band"]
+        at, on = F.struct("turn", "key.id", "key.copy").alias("at"), ["source_no", "epoch", "band"]
         ends = self.draws.select("*", band, at).groupBy(*on, "shard")
         stretches = checkpoint(ends.agg(F.min("at").alias("first"), F.max("at").alias("last")))
         lookup = broadcast_if_small(stretches.hint("shuffle_hash"), max_broadcast_rows)
 
-        stream = _stream(self.docs.select(self.key.alias("key"), F.struct("*").alias("row")), self.recipe, self.seed)
+        stream = _stream(self.docs, self.recipe, self.seed)
         drawn = stream.select("*", band, at).join(lookup, on).where(F.col("at").between(F.col("first"), F.col("last")))
-        partitions = min(self.shards, _MAX_PARTITIONS)
-        partition = F.expr(f"int(shard * {partitions}L div {self.shards})")
-        dealt = drawn.select("shard", "turn", "row").repartitionById(partitions, partition)
-        ordered = dealt.sortWithinPartitions("shard", F.xxhash64("turn", "shard"))
-        row = F.col("row").withField(shard_col, F.col("shard")) if shard_col else F.col("row")
-        return ordered.select(row.alias("row")).select("row.*")
-
-
-def _recipe(sizes: DataFrame, weights: Weights, total_share: float, max_epochs: float) -> pa.Table:
-    """Per source, by code point with null last: its number, size and target."""
-    totals = collect_bounded(sizes.groupBy("key.source").agg(F.sum("size")), MAX_SOURCES, "sources")
-    totals.sort(key=lambda row: (row[0] is None, row[0]))
-    names, size = [name for name, _ in totals], np.array([total for _, total in totals], np.int64)
-    weight = np.array(weights(names) if callable(weights) else [weights.get(name, 0) for name in names], float)
-    if not np.all(np.isfinite(weight) & (weight >= 0)):
+        dealt = drawn.select("shard", "turn", "key", "row").repartitionById(self.shards, "shard")
+        ordered, row = dealt.select("*", _position()) if position_col else dealt, F.col("row")
+        for name, place in ((shard_col, "shard"), (position_col, "position")):
+            row = row.withField(name, F.col(place)) if name else row
+        in_order = ordered.sortWithinPartitions("shard", F.xxhash64("turn", "shard"), "key")
+        return in_order.select(row.alias("row")).select("row.*")
+
+
+def with_places(mixed: DataFrame) -> DataFrame:
+    """Add, or replace, ``shard`` and ``position`` in the rows of a mix, from where each row lies.
+
+    Spark writes a partition as one Parquet file that bears its number, so that holds for a stored mix too.
+    """
+    try:
+        file = mixed.metadataColumn("_metadata")
+        shard = F.zeroifnull(F.regexp_extract(file["file_name"], r"^part-(\d+)", 1).try_cast("int"))
+        return mixed.withColumns({"shard": shard, "position": file["row_index"]})
+    except AnalysisException:
+        # Not read from Parquet files. The low 33 bits of this id count the rows of a partition.
+        return mixed.withColumns({"shard": F.spark_partition_id(), "position": F.monotonically_increasing_id() % 2**33})
+
+
+def _recipe(sizes: DataFrame, weights: Mapping | Column, total_share: float, max_epochs: float) -> DataFrame:
+    """Per source: its name, its number by code point with null last, its size and its target."""
+    totals = sizes.groupBy(F.col("key.source").alias("name")).agg(F.sum("size").alias("source_size"))
+    ranked = with_prefix_sums(totals.withColumn("unnamed", F.isnull("name")), ["unnamed", "name"], "source_size")
+    numbered = ranked.select("name", F.col("rank").alias("source_no"), "source_size")
+    if isinstance(weights, Mapping):
+        listed = pa.table({"listed": pa.array([*weights], pa.string()), "weight": np.array([*weights.values()], float)})
+        numbered = numbered.join(sizes.sparkSession.createDataFrame(listed), F.expr("name <=> listed"), "left")
+        weights = F.col("weight")
+    bounds = {"weight": F.zeroifnull(weights.cast("double")), "cap": F.col("source_size") * float(max_epochs)}
+    sources = checkpoint(numbered.withColumns(bounds))
+    is_unusable = (F.col("weight") < 0) | (F.col("weight") >= math.inf)
+    size, unusable = sources.agg(F.sum("source_size"), F.count_if(is_unusable)).first()
+    if unusable:
         raise ValueError("weights must be finite and not negative")
-    target = capped_targets(weight, size * float(max_epochs), total_share * size.sum())
-    numbers = np.arange(len(names), dtype=np.int32)
-    return pa.table({"name": pa.array(names, pa.string()), "source_no": numbers, "source_size": size, "target": target})
+    return with_capped_targets(sources, total_share * (size or 0)).select("name", "source_no", "source_size", "target")
 
 
 def plan_mixture(
     docs: DataFrame,
-    weights: Weights,
+    weights: Mapping[str | None, float] | Column,
     *,
     total_share: float = 1.0,
     max_epochs: float = 2.0,
     block_size: int = 2_048,
     shard_size: int = 2_000_000,
+    least_shards: int = 16,
     seed: int = 0,
     size: Column | None = None,
     id_col: str = "doc_id",
@@ -171,33 +234,32 @@ def plan_mixture(
 ) -> Mixture:
     """Plan a mix of ``total_share`` times the corpus, in which no source is repeated more than ``max_epochs`` times.
 
-    ``weights`` maps sources to weights, 0 for those it lacks, or is a function from the sorted sources to theirs.
+    ``weights`` maps sources to weights, 0 for those it lacks. It may also be an expression of a source's ``name`` and
+    ``source_no``, its number from 0 in the order of the names. The sources stay in a table, however many they are.
     ``size`` measures a document, by default in words of ``text``; ``block_size`` and ``shard_size`` are in its unit.
-    Documents are taken whole, so a source misses its target by at most half its longest document, and none is taken
-    again before all of its source have been. The plan moves ids and sizes only, and depends on nothing but them
-    and the seed.
+    A document belongs whole to the block in which its middle lies. So a source misses its target by at most half its
+    longest document, and none is taken again before all of its source have been. The plan moves ids and sizes only.
 
-    Null is a source of its own. A document of no size, such as a null text, is never drawn. Rows that share an id
-    and a source, null or not, are drawn together. An empty table gives an empty mix.
+    Null is a source of its own. A document of no size, such as a null text, is never drawn. Rows that share an id, null
+    or not, are separate documents, even if they are equal. An empty table gives an empty mix.
     """
-    spark = docs.sparkSession
-    key = F.struct(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"))
-    measured = F.greatest(word_count("text") if size is None else size.cast("long"), F.lit(0))
-    has_size = F.col("text").rlike(_WORD) if size is None else measured > 0
-    sizes = checkpoint(docs.select(key.alias("key"), measured.alias("size")))
-    sources = _recipe(sizes, weights, total_share, max_epochs)
-    recipe = spark.createDataFrame(sources)
+    named = F.struct(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source")).alias("key")
+    measured = F.greatest(word_count("text") if size is None else size.cast("long"), F.lit(0)).alias("size")
+    has_size = (F.col("text").rlike(_WORD) if size is None else measured > 0).alias("has_size")
+    keyed = with_copy_numbers(docs.select(named, measured, has_size, F.struct("*").alias("row")), "key")
+    keyed = keyed.withColumn("key", F.col("key").withField("copy", F.col("copy")))
+    sizes = checkpoint(keyed.select("key", "size"))
 
-    units = sizes.where("size > 0").groupBy("key").agg(F.sum("size").alias("size"))
-    placed = with_prefix_sums(_stream(units, recipe, seed), ["epoch", "turn", "key"], "size", within=["source_no"])
-    taken = placed.where(F.col("offset") + F.col("size") / 2 <= F.col("target"))
+    sources = _recipe(sizes, weights, total_share, max_epochs)
+    total = sources.agg(F.zeroifnull(F.sum(F.ceil("target")))).first()[0]
+    shards = min(max(math.ceil(total / shard_size), least_shards), MAX_SHARDS)
+    quotas = sources.withColumn("quota", F.ceil(F.col("target") / max(block_size, total / _MAX_BLOCKS)))
+    recipe = broadcast_if_small(quotas)
 
-    targets = sources["target"].to_numpy()
-    shards = max(math.ceil(targets.sum() / shard_size), 1)
-    block_size = max(block_size, math.ceil(targets.sum() / _MAX_BLOCKS))
-    quotas = np.ceil(targets / block_size).astype(np.int64).tolist()
+    stream = _stream(sizes.where("size > 0"), recipe, seed)
+    placed = with_prefix_sums(stream, ["epoch", "turn", "key"], "size", within=["source_no"])
     # The tree grows from one row, so the planner would take its blocks for a table small enough to broadcast.
-    blocks = deal_blocks(spark, quotas, shards, seed).hint("merge")
-    drawn = taken.withColumn("block", F.expr(f"offset div {block_size}")).join(blocks, ["source_no", "block"])
-    draws = drawn.select("key", "source_no", "epoch", "turn", "shard")
-    return Mixture(docs.where(has_size), key, sizes, recipe, draws, shards, seed)
+    blocks = deal_blocks(quotas, shards, seed).hint("merge")
+    in_blocks = placed.withColumn("block", F.expr("floor((offset + size / 2) / target * quota)"))
+    draws = in_blocks.join(blocks, ["source_no", "block"]).select("key", "source_no", "epoch", "turn", "block", "shard")
+    return Mixture(keyed.where("has_size").select("key", "row"), sizes, recipe, draws, shards, seed)

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Sequence
-from itertools import cycle, islice
+from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +19,18 @@ from flowgravity.llm.jaccard_join import jaccard_join
 from flowgravity.llm.language_id import identify_languages, train_language_model
 from flowgravity.llm.lm_scoring import TextScorer
 from flowgravity.llm.mixing import Mixture, plan_mixture
+from flowgravity.llm.neighbours import with_next
 from flowgravity.llm.secret_samples import labelled_samples
 from flowgravity.llm.secret_scan import PATTERNS, SecretScanner
 from flowgravity.llm.sharding import plan_shards
 from flowgravity.llm.source_divergence import TermCounts
+from flowgravity.llm.spot_signatures import compare_versions, length_partition, match_fingerprints
 from flowgravity.llm.vector_codes import ProductQuantiser, with_group_errors
+from flowgravity.runtime import broadcast_if_small, checkpoint, scratch_scope
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 16
+MATCH_THRESHOLD = 0.8
 # The weights of the sources in the order of their names, repeated as often as needed.
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -46,11 +49,8 @@ def load_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> BytePai
 
 def standard_mixture(docs: DataFrame) -> Mixture:
     """One and a half times the corpus by ``SOURCE_WEIGHTS``, with no source seen more than twice."""
-
-    def weights(sources: Sequence[str | None]) -> list[int]:
-        return list(islice(cycle(SOURCE_WEIGHTS), len(sources)))
-
-    return plan_mixture(docs, weights, total_share=1.5, max_epochs=2)
+    weight = F.lit(list(SOURCE_WEIGHTS))[F.col("source_no") % len(SOURCE_WEIGHTS)]
+    return plan_mixture(docs, weight, total_share=1.5, max_epochs=2)
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +102,33 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its fingerprint, its class among all, and two likenesses by which to judge the match threshold.
+
+    ``near_next`` is the likeness to the next document, which is mostly unrelated. ``near_edited`` is that to a version
+    whose second half is the start of the next document, which should lie well between that and a match.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    with scratch_scope() as scratch:
+        classes = match_fingerprints(docs, threshold=MATCH_THRESHOLD).where("doc_id != component_id")
+        scratch.remove(matched := checkpoint(classes.select("doc_id", "component_id")))
+    paired = with_next(docs.select("doc_id", valid_text("text").alias("text")), "doc_id", "text")
+    n_chars = F.length("text")
+    half = F.shiftright(n_chars, 1)
+    edited = paired.withColumn("edited", F.concat(F.left("text", n_chars - half), F.left("next", half)))
+    return compare_versions(edited, ["edited", "next"]).join(broadcast_if_small(matched), "doc_id", "left").select(
+        "doc_id",
+        n_chars.cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        "near_edited",
+        "near_next",
+        length_partition(F.col("n_signatures"), MATCH_THRESHOLD).alias("length_partition"),
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its place in one of ``SHARDS`` shards of nearly equal bytes, with equal texts side by side."""
     plan = plan_shards(read_table(spark, data_dir, "documents"), SHARDS, copies_together=True)
@@ -133,9 +160,14 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its words, its source's words and target, and the words that ``standard_mixture`` takes of it."""
+    """Per document, its words, its source's words and target, and the words that ``standard_mixture`` takes of it.
+
+    The shard and position of its first and of its second draw follow, null where there is none.
+    """
     ledger = standard_mixture(read_table(spark, data_dir, "documents")).ledger()
-    return ledger.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
+    draws = enumerate(("", "second_"))
+    places = (F.get("places", at)[name].alias(which + name) for at, which in draws for name in ("shard", "position"))
+    return ledger.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", *places)
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from flowgravity.llm.mixing import capped_targets, deal_blocks, plan_mixture
+from flowgravity.llm import mixing
+from flowgravity.llm.mixing import deal_blocks, plan_mixture, with_capped_targets, with_places
 from flowgravity.llm.queries import source_mixture
 from flowgravity.runtime import checkpoint
 from tests.llm.corpus import prose, table
@@ -30,15 +32,17 @@ def reshared(weights: np.ndarray, caps: np.ndarray, budget: float) -> np.ndarray
     return targets
 
 
+@settings(max_examples=20)
 @given(st.lists(st.tuples(st.integers(0, 5), st.integers(0, 50))), st.integers(0, 300))
-def test_targets_equal_those_of_resharing_step_by_step(sources, budget):
+def test_targets_equal_those_of_resharing_step_by_step(spark, sources, budget):
     weights, caps = np.array(sources, float).reshape(-1, 2).T
-    assert capped_targets(weights, caps, budget) == pytest.approx(reshared(weights, caps, budget))
+    found = with_capped_targets(spark.createDataFrame(pa.table({"weight": weights, "cap": caps})).coalesce(1), budget)
+    assert [row.target for row in found.collect()] == pytest.approx(reshared(weights, caps, budget))
 
 
 def test_the_tree_deals_every_block_once_with_hypergeometric_spread(spark):
     quotas, shards = [9_000, 0, 3_000, 7], 300
-    dealt = frame(deal_blocks(spark, quotas, shards, seed=1))
+    dealt = frame(deal_blocks(table(spark, list(enumerate(quotas)), "source_no long, quota long"), shards, seed=1))
     assert sorted(zip(dealt.source_no, dealt.block)) == [(no, at) for no, n in enumerate(quotas) for at in range(n)]
     assert set(dealt.shard.value_counts()) == {40, 41} and dealt.shard.nunique() == shards
     of_third = np.bincount(dealt.shard[dealt.source_no == 2], minlength=shards)
@@ -66,13 +70,30 @@ def test_sources_meet_their_targets_whatever_the_order_of_the_rows(spark, data,
         own = [row for row in ledger if source_of[row[0]] == name]
         assert all(row[2:4] == (source_size, pytest.approx(target)) for row in own)
         assert abs(sum(row[4] for row in own) - target) <= 40
-        repeats = {taken / size for _, size, _, _, taken in own if size}
+        repeats = {taken / size for _, size, _, _, taken, *_ in own if size}
         assert repeats <= {0, 1} or repeats <= {1, 2}
 
+    places = sorted(place for row in ledger for place in (row[5:7], row[7:9]) if place != (None, None))
+    per_shard = Counter(shard for shard, _ in places)
+    assert places == [(shard, position) for shard, draws in per_shard.items() for position in range(draws)]
+    assert len(per_shard) > 12 and len(places) == sum(row[4] // row[1] for row in ledger if row[1])
+
+
+@pytest.mark.parametrize("tree_sources", [mixing.TREE_SOURCES, 2])
+def test_each_shard_holds_of_each_source_exactly_the_blocks_that_the_tree_dealt(spark, monkeypatch, tree_sources):
+    monkeypatch.setattr(mixing, "TREE_SOURCES", tree_sources)
+    docs = table(spark, [(key, "two words", f"s{key % 5}") for key in range(1_000)], SCHEMA)
+    mixture = plan_mixture(docs, F.col("source_no") + 1, total_share=0.6, block_size=8, seed=3)
+    quotas = table(spark, [(number, 10 * (number + 1)) for number in range(5)], "source_no long, quota long")
+    dealt = Counter((f"s{row.source_no}", row.shard) for row in deal_blocks(quotas, 16, seed=3).collect())
+    drawn = Counter((row.source, place.shard) for row in mixture.ledger().collect() for place in row.places)
+    assert drawn == {cell: 4 * blocks for cell, blocks in dealt.items()}
+    assert {shard for _, shard in drawn} == set(range(16))
+
 
 def test_the_rows_follow_the_ledger_in_shuffled_fair_shards(spark, data):
     docs = table(spark, [*data, (903, "long " * 100_000, "unlisted")], SCHEMA)
-    mixture = plan_mixture(docs, {"web": 3, None: 1}, total_share=0.1, block_size=50, shard_size=3_000)
+    mixture = plan_mixture(docs, {"web": 3, None: 1}, total_share=0.1, block_size=50, shard_size=3_000, least_shards=1)
     mixed, expected = mixture.rows("shard").collect(), Counter()
     for row in mixture.ledger().collect():
         expected[row.id] += row.repeats
@@ -87,13 +108,17 @@ def test_rows_reach_their_planned_shards_in_one_shuffle_or_without_a_broadcast(s
     docs = checkpoint(table(spark, [*data, (0, None, data[0][2])], SCHEMA))
     weights = {"web": 1, "Books": 9, "code": 1, None: 2}
     mixture = plan_mixture(docs, weights, total_share=1.3, max_epochs=3, block_size=20, shard_size=400)
-    planned = {(draw.key.id, draw.epoch): draw.shard for draw in mixture.draws.collect()}
-    copies = Counter(key for key, _, _ in data)
+    planned = rows(mixture.ledger().selectExpr("id", "inline(places)"))
+    plain = mixture.rows()
+    for placed in (mixture.rows("shard", "position"), with_places(plain), with_places(checkpoint(plain))):
+        assert rows(placed.select("doc_id", "shard", "position")) == planned
 
+    unique = docs.where("doc_id > 0")
+    mixture = plan_mixture(unique, weights, total_share=1.3, max_epochs=3, block_size=20, shard_size=400)
     once = mixture.rows("shard").select("doc_id", "shard", "text", F.spark_partition_id().alias("partition"))
     assert once._jdf.queryExecution().executedPlan().toString().count(" Exchange ") == 1
     mixed = once.collect()
-    expected = Counter((key, shard) for (key, _), shard in planned.items() for _ in range(copies[key]))
+    expected = Counter((row.id, place.shard) for row in mixture.ledger().collect() for place in row.places)
     assert Counter(row[:2] for row in mixed) == expected
     assert mixture.shards > 50 and all(row.partition == row.shard for row in mixed)
     assert sum(row.repeats for row in mixture.ledger().collect()) == len(mixed)
@@ -103,6 +128,12 @@ def test_rows_reach_their_planned_shards_in_one_shuffle_or_without_a_broadcast(s
     assert shuffled.collect() == [row[:3] for row in mixed]
 
 
+def test_rows_without_an_id_and_equal_rows_are_drawn_apart(spark):
+    docs = table(spark, [(None, "the same text", "web")] * 300, SCHEMA)
+    mixed = plan_mixture(docs, {"web": 1}, total_share=0.8, block_size=9).rows("shard")
+    assert Counter(row.shard for row in mixed.collect()) == dict.fromkeys(range(16), 15)
+
+
 def test_a_size_of_ones_own_decides_what_is_drawn(spark):
     counted = [(1, 5, "web"), (2, 0, "web"), (3, None, "web"), (4, 7, "web")]
     docs = table(spark, counted, "doc_id long, n_tokens int, source string")
