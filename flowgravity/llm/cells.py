@@ -120,8 +120,13 @@ def _search_until_connected(seats: DataFrame, search: Search, block_seats: int)
     return near.union(_search_all_blocks(rest.fillna({"settled": False}), search, block_seats))
 
 
+def stored_members(members: DataFrame) -> DataFrame:
+    """Store members with the ``load`` that each puts on a block. A search takes such members as they are."""
+    return checkpoint(members.withColumn("load", F.greatest(F.size("item") / NUMBERS_PER_SEAT, F.lit(1.0))))
+
+
 def _seats(members: DataFrame) -> DataFrame:
-    stored = checkpoint(members.withColumn("load", F.greatest(F.size("item") / NUMBERS_PER_SEAT, F.lit(1.0))))
+    stored = members if "load" in members.columns else stored_members(members)
     return stored.withColumn("cell", F.explode("cells"))
 
 

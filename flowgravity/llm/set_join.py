@@ -2,12 +2,15 @@
 
 If all sets are put in one common order, two sets that reach the threshold agree on some of their first elements.
 Only those *probes* are shuffled. Sets that share a probe are sent to one cell, named after the smallest id that has
-it, and an operator's own index searches the cell. Two things keep unrelated sets out of the cells:
+it, and an operator's own index searches the cell. Three things keep unrelated sets out of the cells:
 
 - The order puts rare elements first, by a table of counters of fixed size. Boilerplate is thus no probe, unless a
   set has little else.
 - Each set gives some spare probes, so that linked sets agree on several. Once the probes have been counted
   exactly, each set can do without as many of its most common ones, which are the chance meetings.
+- A large corpus fills the counters, and a shared passage may then pass for rare. The sets with a probe that turns out
+  to be common are therefore routed again, among themselves, by exact counts of all their elements. They keep a cell
+  of the first order only to meet a set without such a probe.
 """
 
 from __future__ import annotations
@@ -19,11 +22,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowgravity.llm.batches import in_slices, lengths_of, map_texts, to_lists, valid_text
-from flowgravity.llm.cells import BLOCK_SEATS, Search, links_in_cells, overlap_counts
+from flowgravity.llm.cells import BLOCK_SEATS, Search, links_in_cells, overlap_counts, stored_members
 from flowgravity.llm.copies import Copies, digest_of
 from flowgravity.llm.joins import look_up
 from flowgravity.runtime import broadcast_if_small, checkpoint
@@ -31,6 +34,9 @@ from flowgravity.runtime import broadcast_if_small, checkpoint
 # Turns texts into sets: ascending lists of distinct, evenly spread 64-bit hashes.
 SetsOf = Callable[[pa.Array], pa.ListArray]
 
+# A probe that more sets share than this is common.
+MAX_PROBE_USES = 32
+
 _COUNTERS = 1 << 20
 _COUNTER_STRIPES = 64
 # A set gives this many spare probes, and one more for every so many elements.
@@ -114,20 +120,42 @@ def _profile(sets_of: SetsOf, threshold: Threshold, ranks: np.ndarray) -> Column
     return map_texts("text", run, "struct<size: long, spare: long, probes: array<long>>")
 
 
-def _routes(profiles: DataFrame, copies: Copies, partitions: Column) -> DataFrame:
-    """Rows (id, copies, cells) for the originals that may have a partner."""
-    surplus = profiles.select("id", "digest").join(copies.originals, ["id", "digest"], "left_anti")
-    originals = profiles.join(broadcast_if_small(checkpoint(surplus)), ["id", "digest"], "left_anti")
-    postings = originals.withColumn("part", F.explode(partitions)).withColumn("probe", F.explode("probes"))
+def _needed_probes(profiles: DataFrame, partitions: Column) -> DataFrame:
+    """Rows (id, uses, cell) for the shared probes of sets (id, size, spare, probes), less the commonest spare ones.
+
+    ``crowded`` says whether any probe of the set is common.
+    """
+    postings = profiles.withColumn("part", F.explode(partitions)).withColumn("probe", F.explode("probes"))
     postings = postings.select(F.xxhash64("part", "probe").alias("probe"), "id", "part", "spare")
     counted = postings.groupBy("probe").agg(F.count("*").alias("uses"), F.min("id").alias("cell"))
     shared = look_up(postings, checkpoint(counted.where("uses > 1")), "probe", "uses", "inner")
 
-    commonest_first = F.sort_array(F.collect_set(F.struct("uses", "probe", "cell")), asc=False)["cell"]
-    ranked = shared.groupBy("id", "part", "spare").agg(commonest_first.alias("cells"))
-    needed = F.slice("cells", F.col("spare").cast("int") + 1, F.size("cells"))
-    cells = ranked.select("id", F.explode(needed).alias("cell")).groupBy("id").agg(F.collect_set("cell").alias("cells"))
-    return checkpoint(cells.join(copies.originals.select("id", "copies"), "id"))
+    commonest_first = F.sort_array(F.collect_set(F.struct("uses", "probe", "cell")), asc=False)
+    ranked = shared.groupBy("id", "part", "spare").agg(commonest_first.alias("probes"))
+    crowded = (F.col("probes")[0]["uses"] > MAX_PROBE_USES).alias("crowded")
+    return ranked.select("id", crowded, F.inline(F.slice("probes", F.col("spare").cast("int") + 1, F.size("probes"))))
+
+
+def _routes(profiles: DataFrame, copies: Copies, partitions: Column) -> DataFrame:
+    """Rows (id, copies, cells, crowded) for the originals that may have a partner."""
+    surplus = profiles.select("id", "digest").join(copies.originals, ["id", "digest"], "left_anti")
+    originals = profiles.join(broadcast_if_small(checkpoint(surplus)), ["id", "digest"], "left_anti")
+    cell = F.when(F.col("uses") <= MAX_PROBE_USES, F.col("cell"))
+    all_crowded = F.bool_and("crowded").over(Window.partitionBy(F.coalesce(cell, "id")))
+    seats = _needed_probes(originals, partitions).withColumn("cell", F.when(~all_crowded, cell))
+    routes = seats.groupBy("id").agg(F.collect_set("cell").alias("cells"), F.bool_or("crowded").alias("crowded"))
+    return checkpoint(routes.join(copies.originals.select("id", "copies"), "id"))
+
+
+def _rerouted(members: DataFrame, threshold: Threshold, partitions: Column) -> DataFrame:
+    """Add the cells of the crowded members. All their elements are probes, and all but one of an overlap are spare."""
+    crowded = members.where("crowded").selectExpr("id", "bigint(size(item)) AS size", "item AS probes")
+    if crowded.select("id").isEmpty():
+        return members
+    spare = F.expr(f"(size * {threshold.numerator} - 1) div {threshold.denominator}")
+    needed = _needed_probes(crowded.withColumn("spare", spare), partitions)
+    found = checkpoint(needed.groupBy("id").agg(F.collect_set("cell").alias("more")))
+    return members.join(found, "id", "left").withColumn("cells", F.array_union("cells", F.coalesce("more", F.array())))
 
 
 def link_similar_sets(
@@ -156,5 +184,6 @@ def link_similar_sets(
     routes = _routes(profiles, copies, partitions(F.col("size")))
     routed = texts.join(broadcast_if_small(routes.select("id")), "id", "left_semi")
     single = routed.groupBy("id").agg(F.min_by("text", digest_of("text")).alias("text")).join(routes, "id")
-    members = single.select("id", "copies", "cells", map_texts("text", sets_of, "array<long>").alias("item"))
+    sets = single.select("id", "copies", "cells", "crowded", map_texts("text", sets_of, "array<long>").alias("item"))
+    members = _rerouted(stored_members(sets), threshold, partitions(F.col("size")))
     return copies.classes(links_in_cells(members, search, every_link, block_seats))
