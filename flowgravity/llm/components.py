@@ -36,33 +36,31 @@ def _contract(links: DataFrame, round_no: int) -> tuple[DataFrame, DataFrame]:
 
     first = F.min(F.least(ranked("id"), ranked("peer")))["node"]
     labels = checkpoint(ends.groupBy("id").agg(first.alias("label"), F.count("*").alias("degree")))
-    half = look_up(links.withColumnRenamed("one", "id"), labels, "id", "degree")
-    both = look_up(checkpoint(half.selectExpr("other AS id", "label AS peer")), labels, "id", "degree")
-    rest = both.where("label != peer").selectExpr("least(label, peer) AS one", "greatest(label, peer) AS other")
-    return labels.drop("degree"), checkpoint(rest.distinct())
+    labelled = look_up(ends, labels, "id", "degree").groupBy(F.least("id", "peer"), F.greatest("id", "peer"))
+    both = labelled.agg(F.min("label").alias("one"), F.max("label").alias("other"))
+    return labels.drop("degree"), checkpoint(both.select("one", "other").where("one != other").distinct())
 
 
-def _relabel(labels: DataFrame, roots: DataFrame) -> DataFrame:
-    """Carry the roots of a contracted graph back to its nodes, and make each the smallest id of its component."""
-    merged = labels.groupBy("label").agg(F.count("*").alias("nodes"), F.min("id").alias("least"))
-    rooted = merged.join(roots.withColumnRenamed("id", "label"), "label", "left")
-    rooted = checkpoint(rooted.withColumn("root", F.coalesce("root", "label")))
-    smallest = checkpoint(rooted.groupBy("root").agg(F.count("*").alias("parts"), F.min("least").alias("smallest")))
-    named = checkpoint(look_up(rooted, smallest, "root", "parts").select("label", "nodes", "smallest"))
-    return look_up(labels, named, "label", "nodes").selectExpr("id", "smallest AS root")
+def _renamed(labels: DataFrame, names: DataFrame) -> DataFrame:
+    """Rows (id, label) with each label replaced by its ``name``, from rows (label, nodes, name)."""
+    return look_up(labels, checkpoint(names), "label", "nodes").selectExpr("id", "coalesce(name, label) AS label")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Rows (id, component_id) with the smallest id that each end of the ``links``, two columns of longs, reaches.
 
     Links with a null end, and links of a node to itself, are ignored. Each round merges neighbours by joins and
-    is stored, until no link remains.
+    is stored, until no link remains. The last labels are then carried back through the rounds.
     """
     links, rounds = checkpoint(links.toDF("one", "other").where("one != other").distinct()), []
     while not links.isEmpty():
         labels, links = _contract(links, len(rounds))
         rounds.append(labels)
-    roots = links.limit(0).toDF("id", "root")
-    for labels in reversed(rounds):
-        roots = _relabel(labels, roots)
-    return roots.withColumnRenamed("root", "component_id")
+    roots, nodes = rounds[-1] if rounds else links, F.count("*").alias("nodes")
+    for labels in reversed(rounds[:-1]):
+        roots = _renamed(labels, labels.groupBy("label").agg(nodes).join(roots.toDF("label", "name"), "label"))
+    if len(rounds) > 1:
+        # Only the first round names a class after its smallest id.
+        roots = checkpoint(roots)
+        roots = _renamed(roots, roots.groupBy("label").agg(nodes, F.min("id").alias("name")))
+    return roots.toDF("id", "component_id")

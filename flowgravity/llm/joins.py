@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowgravity.runtime import checkpoint_bytes
+
 # A key with more rows than this is served where its rows lie. At most MAX_HOT_KEYS are, the heaviest first.
 HOT_ROWS = 1_000
 MAX_HOT_KEYS = 100_000
+# A stored table whose files are no larger than this is broadcast whole.
+SMALL_BYTES = 2 * 1024 * 1024
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, uses: str, how: str = "left") -> DataFrame:
@@ -17,6 +21,8 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, uses: str, how: str = "
     of them can have more than ``HOT_ROWS`` rows or, if that is more, one in ``MAX_HOT_KEYS`` of all. Both sides are
     read twice and should be stored. ``how`` is ``left`` or ``inner``.
     """
+    if (size := checkpoint_bytes(table)) is not None and size <= SMALL_BYTES:
+        return rows.join(F.broadcast(table), key, how)
     hot = table.where(F.col(uses) > HOT_ROWS).orderBy(F.desc(uses), key).limit(MAX_HOT_KEYS)
     others = rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(table, key, how)
     return others.unionByName(rows.join(F.broadcast(hot), key))

@@ -16,6 +16,7 @@ from flowgravity.llm import joins
 from flowgravity.llm.batches import SLICE_BYTES, in_slices, map_texts
 from flowgravity.llm.cells import overlap_counts
 from flowgravity.llm.components import connected_components
+from flowgravity.llm.neighbours import with_next
 from flowgravity.llm.prefix_sums import with_prefix_sums
 from flowgravity.llm.words import shingle_sets
 from tests.llm.corpus import classes_by_all_pairs, shingles, table
@@ -65,7 +66,9 @@ def test_a_lookup_equals_a_plain_join_when_only_some_hot_keys_are_broadcast(spar
     assert rows(joins.look_up(facts, counts, "k", "uses", how)) == rows(facts.join(counts, "k", how))
 
 
-def test_components_equal_those_of_a_plain_search(spark):
+@pytest.mark.parametrize("small_bytes", [0, joins.SMALL_BYTES])
+def test_components_equal_those_of_a_plain_search(spark, monkeypatch, small_bytes):
+    monkeypatch.setattr(joins, "SMALL_BYTES", small_bytes)
     rng = random.Random(1)
     chain, star = rng.sample(range(-50, 50), 100), [(2**62, leaf) for leaf in range(200, 300)]
     links = [*pairwise(chain), *star, *((rng.randrange(400, 480), rng.randrange(400, 480)) for _ in range(50))]
@@ -80,3 +83,19 @@ def test_even_a_small_graph_is_not_gathered_in_one_task(spark, links, expected):
     components = connected_components(table(spark, links, "a long, b long").select("a", "b"))
     assert "Coalesce 1" not in components._jdf.queryExecution().executedPlan().toString()
     assert rows(components) == expected
+
+
+def test_every_row_gets_the_next_across_stretches_of_dense_and_of_scattered_ids(spark):
+    rng = random.Random(2)
+    ids = sorted([*range(-40, 200), -(2**63), 2**63 - 1, *(rng.randrange(2**40, 2**62) for _ in range(60))])
+    found = with_next(table(spark, [(key, str(key)) for key in ids]), "doc_id", "text", stretch_rows=16)
+    assert rows(found) == [(key, str(key), str(following)) for key, following in pairwise([*ids, ids[0]])]
+
+
+def test_null_and_repeated_ids_form_one_chain_whatever_the_order_of_the_rows(spark):
+    data = [(1, "first"), *((2, f"tie {at % 9}") for at in range(12)), (3, "third"), (None, "last"), (None, "last")]
+    one = rows(with_next(table(spark, data), "doc_id", "text", stretch_rows=4))
+    other = rows(with_next(table(spark, data[::-1]), "doc_id", "text"))
+    assert one == other and sorted(row[2] for row in one) == sorted(text for _, text in data)
+    assert one[:2] == [(None, "last", "first"), (None, "last", "last")] and one[-1] == (3, "third", "last")
+    assert one[2][2].startswith("tie") and [row[0] for row in one if row[2] == "third"] == [2]
