@@ -22,6 +22,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from flowgravity.llm.batches import map_texts, to_lists
+from flowgravity.runtime import read_file
 
 # The split rule of the common 50,000-token vocabularies: contractions, words, numbers, punctuation, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -128,9 +129,8 @@ class BytePairCodec:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> BytePairCodec:
-        """Read a file whose lines hold a token in base64 and its rank, from any store that Spark reaches."""
-        content = spark.read.format("binaryFile").load(path).select("content").first()[0]
-        lines = (line.rpartition(b" ") for line in bytes(content).splitlines() if line.strip())
+        """Read a file whose lines hold a token in base64 and its rank, from any store that the driver reaches."""
+        lines = (line.rpartition(b" ") for line in read_file(spark, path).splitlines() if line.strip())
         return cls(spark, {base64.b64decode(token): int(rank) for token, _, rank in lines}, pattern)
 
     @property
