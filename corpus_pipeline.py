@@ -13,6 +13,7 @@ from flowgravity.llm.batches import use_small_batches
 from flowgravity.llm.copies import digest_of
 from flowgravity.llm.jaccard_join import jaccard_join
 from flowgravity.llm.language_id import identify_languages, train_language_model
+from flowgravity.llm.mixing import with_places
 from flowgravity.llm.queries import load_codec, read_table, standard_mixture
 from flowgravity.llm.secret_samples import labelled_samples
 from flowgravity.llm.secret_scan import SecretScanner
@@ -26,7 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Keep the documents in a language that the labelled ones teach, and set ``lang`` to the language found.
 
     Null texts, texts without a letter and texts in unknown scripts go. A null ``lang`` is filled in. If no document
-    has a label there is nothing to judge by, and all stay as they are.
+    has a label there is nothing to judge by, and all stay as they are. A very long text is judged whole. Repeated rows
+    teach each time and share their fate, and of languages that tie the first by name is taken.
     """
     use_small_batches(spark)
     model = train_language_model(docs)
@@ -40,7 +42,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by 5-word shingles at a Jaccard similarity of 0.8.
 
-    Texts without words link with nothing and stay. Rows with a null id go, and of rows that share an id one stays.
+    Null texts and texts without words link with nothing and stay. A very long text is compared by all its shingles.
+    Rows with a null id go, and of rows that share an id one stays, always the same.
     """
     use_small_batches(spark)
     classes = jaccard_join(docs, width=5, threshold=0.8, count_links=False)
@@ -59,24 +62,35 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace every secret by a mask and bring ``n_chars`` up to date. All rows stay, and a null text stays null."""
+    """Replace every secret by a mask and bring ``n_chars`` up to date.
+
+    All rows stay, repeated or not. A null text stays null, an empty one empty, and a very long one is scanned to its
+    end.
+    """
     use_small_batches(spark)
     masked = docs.withColumn("text", SecretScanner.train(labelled_samples(docs)).redact("text"))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take each document none, one or two times, so that the sources meet their weights, in shuffled order.
+    """Take each document none, one or two times, so that the sources meet their weights, into shuffled shards.
 
-    Null is a source of its own, and texts without words are not taken.
+    Each shard is a partition, and so a file once it is stored. Null is a source of its own. Null texts and texts
+    without words are not taken, and a very long one is taken whole or not at all. Rows that share an id, repeated rows
+    too, are separate documents.
     """
     return standard_mixture(docs).rows()
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One row (doc_id, lang, source, token_ids, n_tokens) per row of the mix. A null text has no tokens."""
+    """One row (doc_id, lang, source, shard, position, token_ids, n_tokens) per row of the mix, repeated or not.
+
+    Sorted by shard and position, the rows are in the order of the mix. A null or empty text has no tokens, and a very
+    long one is encoded whole.
+    """
     use_small_batches(spark)
-    encoded = docs.select("doc_id", "lang", "source", load_codec(spark).encode("text").alias("token_ids"))
+    token_ids = load_codec(spark).encode("text").alias("token_ids")
+    encoded = with_places(docs).select("doc_id", "lang", "source", "shard", "position", token_ids)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
