@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import string
 
 import numpy as np
 import pytest
@@ -66,6 +67,52 @@ def test_spans_and_masks(spark, scanner):
         assert ([span[:3] for span in spans], masked) == list(cases.values())[at]
 
 
+def by_walking(text: str, scanner: SecretScanner) -> list[tuple[str, int, int]]:
+    """The findings from trying every position, one character at a time and without a regular expression."""
+
+    def past(at: int, allowed: str, most: int = 10**9) -> int:
+        return next((end for end in range(at, len(text)) if text[end] not in allowed or end - at == most), len(text))
+
+    def assign(at: int) -> tuple[int, bool] | None:
+        for name in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            sign = past(past(at + len(name), "\"'", 1), " ")
+            if text[at:].lower().startswith(name) and text[sign : sign + 1] in (":", "="):
+                value = past(past(sign + 1, " "), "\"'", 1)
+                if (end := past(value, f"{string.ascii_letters}{string.digits}+/_.=-")) > value:
+                    return end, end - value >= 6
+
+    def access(at: int) -> tuple[int, bool] | None:
+        if text.startswith("AKIA", at) and (end := past(at + 4, string.ascii_uppercase + string.digits)) > at + 4:
+            return end, end - at >= 20
+
+    def hexadecimal(at: int) -> tuple[int, bool] | None:
+        if (end := past(at, "0123456789abcdef")) > at:
+            return end, end - at >= 24
+
+    def key(at: int) -> tuple[int, bool] | None:
+        if (end := past(at, f"{string.ascii_letters}{string.digits}+/_-")) - at >= 16:
+            pairs = {(text[place], text[place + 1]) for place in range(at, end - 1)}
+            is_new = any(not any(start <= place < stop for _, start, stop in found) for place in range(at, end))
+            return past(end, "=", 2), is_new and sum(map(scanner.pair_ratios.get, pairs)) >= max(10, 0.35 * len(pairs))
+
+    found = []
+    for kind, attempt in {"assign": assign, "access": access, "hex": hexadecimal, "random": key}.items():
+        at = 0
+        while at < len(text):
+            end, counts = attempt(at) or (at + 1, False)
+            found += [(kind, at, end)] * counts
+            at = end
+    return sorted(found, key=lambda span: span[1])
+
+
+def test_random_texts_equal_a_walk_over_every_position(spark, scanner):
+    rng = random.Random(2)
+    pieces = ["Token", "api_key", "secret=", "passwd :", *" '\"=:é", "abc", ACCESS, ACCESS[:9], HEX, HEX[:12], RANDOM]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 9))) for _ in range(600)]
+    found = rows(table(spark, list(enumerate(texts))).select("doc_id", scanner.spans("text")))
+    assert [[span[:3] for span in spans] for _, spans in found] == [by_walking(text, scanner) for text in texts]
+
+
 def test_the_report_counts_and_digests_the_patterns(spark, tmp_path):
     docs = table(spark, [(1, None), (2, f"{RANDOM} passwd:{HEX} {ACCESS}")])
     docs.write.parquet(str(tmp_path / "documents.parquet"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from itertools import pairwise
@@ -12,9 +13,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from flowgravity.llm.queries import document_fingerprints
 from flowgravity.llm.spot_signatures import SpotSignatures, compare_versions, likeness, match_fingerprints
 from tests.llm.corpus import classes_by_all_pairs, edited, jaccard_at_least, prose, table
-from tests.support import rows
+from tests.support import rows, source_rows
 
 
 def chains(text: str | None, rule: SpotSignatures = SpotSignatures()) -> set[tuple[str, ...]]:
@@ -102,3 +104,36 @@ def test_matches_equal_those_of_all_pairs(spark, threshold, block_seats):
 def test_an_empty_table_has_no_fingerprints(spark):
     assert rows(table(spark, []).select(SpotSignatures().of("text"))) == []
     assert rows(compare_versions(table(spark, [], "text string, draft string"), ["draft"])) == []
+
+
+def assert_edited_and_compared(found: list, texts: list[str]) -> None:
+    def likeness(*fingerprints: str) -> float:
+        one, other = ({written[at : at + 16] for at in range(0, len(written), 16)} for written in fingerprints)
+        return len(one & other) / len(one | other) if one | other else 1.0
+
+    for row, next_row, text, following in zip(found, found[1:] + found[:1], texts, texts[1:] + texts[:1], strict=True):
+        edited = text[: len(text) - len(text) // 2] + following[: len(text) // 2]
+        assert (row.n_chars, row.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert row.near_edited == likeness(row.fingerprint, row.edited_fingerprint)
+        assert row.near_next == likeness(row.fingerprint, next_row.fingerprint)
+
+
+def test_each_document_is_edited_with_the_next(spark, sample_dir):
+    docs = sorted(source_rows(sample_dir, "documents"), key=lambda doc: doc["doc_id"])
+    found = sorted(document_fingerprints(spark, sample_dir).collect())
+    assert_edited_and_compared(found, [doc["text"] or "" for doc in docs])
+
+
+@pytest.mark.parametrize("docs", [[], [(5, "the 😀 only one")], [(-(2**62), "a b"), (0, None), (2**62 + 1, "c d e")]])
+def test_editing_very_few_documents(spark, tmp_path, docs):
+    spark.createDataFrame(docs, "doc_id long, text string").coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(document_fingerprints(spark, str(tmp_path)).collect())
+    assert_edited_and_compared(found, [text or "" for _, text in docs])
+
+
+def test_fingerprints_are_matched_among_all_documents(spark, tmp_path):
+    story, other = (" ".join(f"the {word}{at} {word}" for at in range(30)) for word in ("fox", "owl"))
+    docs = [(1, story), (2, other), (3, f"{story} the very end"), (4, None), (5, other.upper()), (6, "")]
+    spark.createDataFrame(docs, "doc_id long, text string").coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(document_fingerprints(spark, str(tmp_path)).collect())
+    assert [row.component_id for row in found] == [1, 2, 1, 4, 2, 6]
