@@ -1,9 +1,10 @@
-"""Jobs on what is traded: labels, and the ranking that chose the studied chapters."""
+"""Jobs on what is traded: labels, the ranking that chose the studied chapters, and who specialises in what."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowgravity.operators import specialisation
 from flowgravity.operators.commodities import code_labels, top_commodities, total_exports
 from flowgravity.plans.workspace import Stage, Workspace
 from flowgravity.sources.chunks import WORLD_FEED, flatten_payload, select_chunks
@@ -14,6 +15,12 @@ def _totals(chunks: DataFrame) -> DataFrame:
     return total_exports(flatten_payload(select_chunks(chunks, WORLD_FEED), ["rg_desc", "cmd_desc", "trade_value"]))
 
 
+def _advantage(chunks: DataFrame) -> DataFrame:
+    records = flatten_payload(select_chunks(chunks, WORLD_FEED), specialisation.RECORD_FIELDS)
+    return specialisation.revealed_advantage(records)
+
+
+SPECIALISATION = Stage("export_specialisation", _advantage, ["world_chunks"])
 LABELS = Stage("product_labels", code_labels, ["trade_records"])
 TOP_COMMODITIES = Stage("top_export_commodities", lambda chunks: top_commodities(_totals(chunks)), ["world_chunks"])
 
@@ -36,3 +43,18 @@ def export_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_export_commodities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty commodities with the largest world exports."""
     return Workspace(spark, data_dir).compute(TOP_COMMODITIES)
+
+
+def export_specialisation_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store each country's exports by commodity, with its comparative advantage, as ``export_specialisation``."""
+    return Workspace(spark, data_dir, out_dir).rebuild(SPECIALISATION)
+
+
+def economic_complexity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How complex countries and commodities are, judged by who specialises in exporting what."""
+    return specialisation.complexity_scores(Workspace(spark, data_dir, out_dir).load(SPECIALISATION))
+
+
+def export_opportunities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The twenty commodities that lie closest to each country's present export strengths."""
+    return specialisation.nearest_commodities(Workspace(spark, data_dir, out_dir).load(SPECIALISATION))
