@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowgravity.runtime import broadcast_if_small, checkpoint
+from flowgravity.runtime import scratch_scope
+from flowgravity.sources.changes import ResponseIndex
 from flowgravity.sources.responses import FAILED, decode_responses, distinct_responses
 from flowgravity.sources.schemas import CHUNK_RECORD_FIELDS
 from flowgravity.sources.tables import Table
@@ -39,21 +40,6 @@ def flatten_payload(chunks: DataFrame, fields: Sequence[str] = CHUNK_RECORD_FIEL
     return nested.select("chunk_id", (F.col("index") + 1).alias("record_no"), "geos", "request_code", "record.*")
 
 
-def unseen_responses(rows: DataFrame, delivered: DataFrame, stored: Table) -> DataFrame:
-    """Those ``rows``, made from the ``delivered`` responses, whose id a table does not hold yet.
-
-    Ids grow with time, so limiting the lookup to their range lets Parquet skip most of what is stored. Only ids
-    are shuffled to find the known ones.
-    """
-    if not stored.exists():
-        return rows
-    ids = checkpoint(delivered.select("response_id").distinct())
-    low, high = ids.agg(F.min("response_id"), F.max("response_id")).first()
-    nearby = stored.read().where(F.col("response_id").between(low, high))
-    known = checkpoint(ids.join(nearby, "response_id", "left_semi"))
-    return rows.join(broadcast_if_small(known), "response_id", "left_anti")
-
-
 def append_response_chunks(
     responses: DataFrame, path: str, delivery: str, requests_per_file: int = REQUESTS_PER_CHUNK
 ) -> Table:
@@ -64,8 +50,9 @@ def append_response_chunks(
     """
     table = Table(responses.sparkSession, path, partition_by=["shelf"], rows_per_file=requests_per_file)
     if not table.has(delivery):
-        fresh = unseen_responses(distinct_responses(responses), responses, table)
         failed = F.col("status") == FAILED
         shelved = {"shelf": F.when(failed, "retry").otherwise("chunks"), "body": F.when(failed, F.col("body"))}
-        table.append(decode_responses(fresh).withColumns(shelved), delivery)
+        with scratch_scope():
+            fresh = ResponseIndex(table).unseen(distinct_responses(responses), responses)
+            table.append(decode_responses(fresh).withColumns(shelved), delivery)
     return table

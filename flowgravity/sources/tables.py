@@ -3,7 +3,8 @@
 Spark's overwrite deletes first and writes afterwards. Here every write goes to a new numbered folder,
 ``version=000000003``, which counts only once Spark has put its ``_SUCCESS`` file there. No data is changed or
 deleted, so the table is always the last finished state. Each version notes which earlier ones are still part of
-the table, so opening it costs the same however long its past is. A table has one writer at a time.
+the table, or in a log just the one before it, so a write costs the same however long the past is. A table has one
+writer at a time.
 """
 
 from __future__ import annotations
@@ -61,15 +62,23 @@ class Table:
         self.spark, self.path, self.rows_per_file = spark, path.rstrip("/"), rows_per_file
         self.key, self.partition_by, self.cluster_by = list(key), list(partition_by), list(cluster_by)
 
-    def history(self) -> list[Version]:
-        """The writes that make up the table, oldest first: the last full one and those after it."""
-        return [Version(*version) for version in self._current().get("live", [])]
+    def history(self, after: int = 0) -> list[Version]:
+        """The writes that make up the table, oldest first, as far as their revision lies ``after`` a given one."""
+        layouts = [self._current()]
+        while layouts[-1].get("previous", 0) > after:
+            layouts.append(self._layout(layouts[-1]["previous"]))
+        live = (Version(*version) for layout in reversed(layouts) for version in layout.get("live", []))
+        return [version for version in live if version.revision > after]
+
+    def latest(self) -> Version:
+        """The last finished write."""
+        return Version(*self._current()["live"][-1])
 
     def exists(self) -> bool:
         return bool(self._current())
 
     def has(self, tag: str) -> bool:
-        """Whether the table was begun with this tag, or one of the writes in its ``history`` has it."""
+        """Whether the table was begun with this tag, or a write in its ``history`` has it; in a log, the last."""
         current = self._current()
         return bool(current) and tag in (current["origin"], *(Version(*version).tag for version in current["live"]))
 
@@ -170,8 +179,11 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
         number, before = self._last_started() + 1, {} if kind == REPLACE else self._current()
         revision = Version(*before["live"][-1]).revision if kind == COMPACT else number
-        live, sizes = (before["live"], self._sizes(before)) if before and kind != COMPACT else ([], [])
-        layout = {"live": [*live, (number, kind, tag, revision)], "sizes": sizes, "origin": before.get("origin", tag)}
+        layout = {"live": [(number, kind, tag, revision)], "sizes": [], "origin": before.get("origin", tag)}
+        if before and kind == APPEND and not self.cluster_by:
+            layout["previous"] = Version(*before["live"][-1]).number
+        elif before and kind != COMPACT:
+            layout |= {"live": before["live"] + layout["live"], "sizes": self._sizes(before)}
         # Files alone do not tell the types of partition columns, nor any column of an empty table.
         layout |= {"schema": rows.schema.jsonValue(), "key": self.key}
         self._save(f"{self._folder(number)}/{_LAYOUT_FILE}", json.dumps(layout))

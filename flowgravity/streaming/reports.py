@@ -10,7 +10,7 @@ from flowgravity.operators.reports import archive_reports, drop_incomplete, late
 from flowgravity.plans.workspace import Workspace
 from flowgravity.settings import FLOW_KEY, LOOKUP_ORDER, PAIR_KEY, REPORT_KEY
 from flowgravity.sources.tables import Table
-from flowgravity.streaming.sinks import CATCH_UP, Pace, follow, merge_into, written_by
+from flowgravity.streaming.sinks import CATCH_UP, Pace, follow, last_written, merge_into
 
 
 def stream_latest_reports(
@@ -42,7 +42,7 @@ def stream_mirror_flows(
     def apply(records: DataFrame, tag: str) -> None:
         filed = mirror.pair_filings(mirror.drop_world(studied_reports(records)))
         merge_into(filings, filed, mirror.merge_filings, tag)
-        touched = mirror.reconcile_mirror_flows(mirror.filed_values(written_by(filings, tag)))
+        touched = mirror.reconcile_mirror_flows(mirror.filed_values(last_written(filings)))
         flows.upsert(touched, tag, delete=F.col("value").isNull())
 
     return follow(work, "trade_records", apply, flows, pace)

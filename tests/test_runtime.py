@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -32,6 +34,18 @@ def test_a_checkpoint_is_read_from_files(spark):
     assert rows(saved) == [(0,), (1,), (2,)]
 
 
+def test_a_scope_releases_its_own_checkpoints_from_any_thread_and_no_others(spark):
+    def is_there(stored) -> bool:
+        return all(Path(urlparse(file).path).exists() for file in stored.inputFiles())
+
+    before = checkpoint(spark.range(1))
+    with runtime.scratch_scope() as scratch:
+        inside = concurrently(spark, *[lambda: checkpoint(before)] * 2)
+        scratch.remove(kept := checkpoint(before))
+    runtime.release(before.select("id"))
+    assert list(map(is_there, [before, *inside, kept])) == [True, False, False, True]
+
+
 def test_only_small_tables_are_marked_for_broadcast(spark):
     table = spark.range(3)
     assert broadcast_if_small(table, max_rows=2) is table
