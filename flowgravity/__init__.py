@@ -1,3 +1,3 @@
 """Bilateral trade analytics on Spark: reconciled flow panels, network importance and gravity models."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

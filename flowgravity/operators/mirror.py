@@ -7,9 +7,7 @@ and joining the table to its own mirror image.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowgravity.functions.geography import pair_key
@@ -20,30 +18,29 @@ from flowgravity.settings import FLOW_KEY, NETWORK_KEY, PAIR_KEY, WORLD
 _ENDS = ("low", "high")
 _OTHER_DIRECTION = len(DIRECTIONS) + 1
 # One small number says what a report is: its size gives the direction, and its sign the end that filed it.
-SLOTS = {
+_SLOTS = {
     sign * number: (end, direction)
     for end, sign in (("low", 1), ("high", -1))
     for number, direction in enumerate(DIRECTIONS, start=1)
 }
 
 
-def pair_filings(reports: DataFrame, apart_by: Sequence[str] = (), more: Sequence[Column] = ()) -> DataFrame:
+def pair_filings(reports: DataFrame) -> DataFrame:
     """Per pair, whether each end filed anything, and its winning report in each direction.
 
     Every column is a maximum, so the filings of separate batches can be joined by ``merge_filings``.
-    A country's reports on itself are filed under the low end. An audit can share the pass: ``apart_by`` adds
-    grouping columns, and ``more`` adds aggregates of ``slot`` and ``value``.
+    A country's reports on itself are filed under the low end.
     """
     cases = " ".join(f"WHEN '{direction}' THEN {number}" for number, direction in enumerate(DIRECTIONS, start=1))
     slot = F.expr(f"CASE direction {cases} ELSE {_OTHER_DIRECTION} END * if(geo_from <= geo_to, 1, -1)").alias("slot")
     winners = (
         winning_report(F.col("slot") == number).alias(f"{end}_{DIRECTIONS[direction]}")
-        for number, (end, direction) in SLOTS.items()
+        for number, (end, direction) in _SLOTS.items()
     )
     return (
-        reports.select(*NETWORK_KEY, *pair_key("geo_from", "geo_to"), *apart_by, slot, "fetched_at", "value")
-        .groupBy(*PAIR_KEY, *apart_by)
-        .agg((F.max("slot") > 0).alias("low_filed"), (F.min("slot") < 0).alias("high_filed"), *winners, *more)
+        reports.select(*NETWORK_KEY, *pair_key("geo_from", "geo_to"), slot, "fetched_at", "value")
+        .groupBy(*PAIR_KEY)
+        .agg((F.max("slot") > 0).alias("low_filed"), (F.min("slot") < 0).alias("high_filed"), *winners)
     )
 
 
@@ -52,14 +49,14 @@ def merge_filings(filings: DataFrame) -> DataFrame:
     return filings.groupBy(*PAIR_KEY).agg(*(F.max(c).alias(c) for c in filings.columns if c not in PAIR_KEY))
 
 
-def filed_values(filings: DataFrame, *carried: str) -> DataFrame:
+def filed_values(filings: DataFrame) -> DataFrame:
     """Paired reports: each end's value in each direction, 0 if absent and null if that end filed nothing."""
     values = (
         f"if({end}_filed, coalesce({end}_{column}.value, 0D), NULL) AS {end}_{column}"
         for end in _ENDS
         for column in DIRECTIONS.values()
     )
-    return filings.selectExpr(*PAIR_KEY, *values, *carried)
+    return filings.selectExpr(*PAIR_KEY, *values)
 
 
 def pair_reports(reports: DataFrame) -> DataFrame:

@@ -9,8 +9,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,7 +19,7 @@ from flowgravity.functions.geography import pair_key
 from flowgravity.operators.mirror import drop_world
 from flowgravity.operators.reshape import for_each, number_large_groups
 from flowgravity.runtime import MAX_BROADCAST_ROWS, checkpoint, having_key
-from flowgravity.settings import FLOW_KEY, NETWORK_KEY, WORLD, YEARS
+from flowgravity.settings import FLOW_KEY, LOOKUP_ORDER, NETWORK_KEY, WORLD, YEARS
 
 # Up to this many countries and products are fetched, which saves several jobs; more stay in tables.
 FETCHED_LABELS = 20_000
@@ -36,6 +34,12 @@ def non_zero_cells(flows: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     return drop_world(flows).where(F.col("year").isin(*years) & (F.col("value") != 0)).select(*FLOW_KEY, "value")
 
 
+def axis_labels(flows: DataFrame) -> DataFrame:
+    """Rows (axis, label) for every ``product`` and every country, or ``geo``, that occurs in some flows."""
+    named = flows.selectExpr("stack(3, 'product', product, 'geo', geo_from, 'geo', geo_to) AS (axis, label)").dropna()
+    return named.where((F.col("axis") == "product") | (F.col("label") != WORLD)).distinct()
+
+
 class Axes(NamedTuple):
     """``side`` countries as rows (geo, node), numbered from 0 in the order of their codes, and the products."""
 
@@ -45,16 +49,15 @@ class Axes(NamedTuple):
     n_products: int
 
     @classmethod
-    def of(cls, flows: DataFrame) -> Axes:
-        """The countries and products that occur in some flows, from one pass over them."""
-        spark, labels = flows.sparkSession, "stack(3, product, NULL, NULL, geo_from, NULL, geo_to) AS (product, geo)"
-        named = flows.selectExpr(labels).where(F.col("product").isNotNull() | (F.col("geo") != WORLD)).distinct()
-        if len(few := named.take(FETCHED_LABELS + 1)) <= FETCHED_LABELS:
-            products, geos = (pa.array([row[at] for row in few], pa.string()).drop_null().sort() for at in range(2))
+    def of(cls, labels: DataFrame) -> Axes:
+        """The axes that ``axis_labels`` lists, from one pass over those."""
+        spark, axes = labels.sparkSession, ("product", "geo")
+        if len(few := labels.take(FETCHED_LABELS + 1)) <= FETCHED_LABELS:
+            products, geos = (pa.array([r.label for r in few if r.axis == axis], pa.string()).sort() for axis in axes)
             countries = spark.createDataFrame(pa.table({"geo": geos, "node": pa.array(range(len(geos)), pa.int32())}))
             return cls(countries, len(geos), spark.createDataFrame(pa.table({"product": products})), len(products))
-        named = checkpoint(named)
-        products, geos = (named.select(label).dropna() for label in named.columns)
+        labels = checkpoint(labels)
+        products, geos = (labels.where(F.col("axis") == axis).select(F.col("label").alias(axis)) for axis in axes)
         placed = number_large_groups(geos, [], ["geo"], spark.sparkContext.defaultParallelism)
         countries = checkpoint(placed.selectExpr("geo", "int(place - 1) AS node"))
         return cls(countries, countries.count(), products, products.count())
@@ -80,24 +83,14 @@ class Panel:
 
         There is one row per flow. They are read more than once, so they should come from a stored table.
         """
-        countries, side, products, n_products = Axes.of(flows)
-        networks = for_each(products, "year", years, "int").select(*NETWORK_KEY)
-        return cls(non_zero_cells(flows, years), networks, countries, side, n_products * len(years), years)
+        return cls.on_axes(non_zero_cells(flows, years), axis_labels(flows), years)
 
     @classmethod
-    def from_cells(cls, cells: DataFrame, years: Sequence[int] = YEARS) -> Panel:
-        """The panel of a stored table that has every cell, as ``complete_panel`` gives it.
-
-        The cells of any one exporter hold all the axes, so filters that reach the scan find them.
-        """
-        cell = cells.select(*FLOW_KEY).first()
-
-        def sharing(*fixed: str) -> DataFrame:
-            return cells.where(reduce(and_, (F.col(name) == (cell[name] if cell else None) for name in fixed)))
-
+    def on_axes(cls, cells: DataFrame, labels: DataFrame, years: Sequence[int] = YEARS) -> Panel:
+        """The panel of some cells, with or without the zeros, and its ``axis_labels``. Only the labels are read now."""
+        countries, side, products, n_products = Axes.of(labels)
         flows = cells.where(F.col("value") != 0).select(*FLOW_KEY, "value")
-        networks = sharing("geo_from", "geo_to").select(*NETWORK_KEY)
-        countries, side, _, n_products = Axes.of(sharing("year", "geo_from"))
+        networks = for_each(products, "year", years, "int").select(*NETWORK_KEY)
         return cls(flows, networks, countries, side, n_products * len(years), years)
 
     def where(self, condition: Column) -> Panel:
@@ -106,7 +99,8 @@ class Panel:
 
     def only(self, networks: DataFrame) -> Panel:
         """The part of the panel for some of its networks, which a stored table lists once each."""
-        return replace(self, flows=having_key(self.flows, networks, NETWORK_KEY), networks=networks)
+        flows = having_key(self.flows, networks, NETWORK_KEY)
+        return replace(self, flows=flows, networks=networks, n_networks=networks.count())
 
     def nodes(self, name: str = "geo") -> DataFrame:
         """One row per year, product and country. The short list of networks is spread out before it grows."""
@@ -149,16 +143,17 @@ def _fill_gaps(known: DataFrame, panel: Panel, n_cells: int, in_order: bool = Fa
 
     A cell may come once per measure, with 0 in the others. Each known cell emits itself and the zeros up to the
     next. So only known cells are shuffled, and the output is sorted and partitioned by network. ``in_order`` also
-    keeps years together, for writing few files.
+    gives each partition a range of products, so that a lookup in the stored cells skips most files.
     """
     measures = [name for name in known.columns if name not in (*NETWORK_KEY, "cell")]
     starts = panel.networks.withColumn("known", F.lit(-1))
     marks = known.withColumnRenamed("cell", "known").unionByName(starts, allowMissingColumns=True)
-    marks = (marks.repartitionByRange if in_order else marks.repartition)(panel.partitions, *NETWORK_KEY)
+    network = LOOKUP_ORDER if in_order else NETWORK_KEY
+    marks = (marks.repartitionByRange if in_order else marks.repartition)(panel.partitions, *network)
     if len(measures) > 1:
         marks = marks.groupBy(*NETWORK_KEY, "known").agg(*(F.sum(name).alias(name) for name in measures))
 
-    following = F.lead("known", default=n_cells).over(Window.partitionBy(*NETWORK_KEY).orderBy("known"))
+    following = F.lead("known", default=n_cells).over(Window.partitionBy(*network).orderBy("known"))
     runs, first, last = marks.withColumn("last", following - 1), F.col("known"), F.col("last")
     if n_cells > _CELLS_PER_ARRAY:
         runs = runs.withColumn("first", F.explode(F.sequence(first, last, F.lit(_CELLS_PER_ARRAY))))

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowgravity.functions.numeric import small_median, sum_where
-from flowgravity.operators.mirror import SLOTS, drop_self_pairs, drop_world, filed_values, pair_filings
+from flowgravity.operators.mirror import drop_self_pairs, drop_world
 from flowgravity.operators.panel import Panel
-from flowgravity.operators.reports import DIRECTIONS, is_studied, winning_report
+from flowgravity.operators.reports import winning_report
 from flowgravity.settings import NETWORK_KEY, REPORT_KEY, WORLD
 
 NO_PARTNER, INCOMPLETE, CONFLICT = "no_partner", "incomplete", "conflict"
@@ -25,47 +25,12 @@ def quarantined(reports: DataFrame) -> DataFrame:
     return reports.withColumn("reason", drop_reason()).where(F.col("reason").isNotNull())
 
 
-def audited_pairs(reports: DataFrame) -> DataFrame:
-    """The paired reports of the studied products, marked ``is_pair``, and the ``issues`` of all typed reports.
-
-    One aggregation gives both. A pair counts the records and the extreme values in each of its slots, and a report
-    that has no slot there is grouped ``apart`` under its own key.
-    """
-    pairable, own_key, value = drop_reason().isNull() & is_studied(), F.struct(*REPORT_KEY), F.col("value")
-    # A report in an unknown direction has no slot, but still tells its pair that the reporter filed something.
-    groups = F.when(~pairable, F.array(own_key)).when(F.col("direction").isin(*DIRECTIONS), F.array(F.lit(None)))
-    routed = reports.withColumn("apart", F.explode(groups.otherwise(F.array(F.lit(None), own_key))))
-
-    def figures(values: Column) -> Column:
-        return F.struct(F.count(values).alias("n_rows"), F.min(values).alias("min"), F.max(values).alias("max"))
-
-    by_slot = F.array(*(figures(F.when(F.col("slot") == number, value)) for number in SLOTS))
-    filings = pair_filings(routed, ["apart"], [by_slot.alias("by_slot"), figures(value).alias("in_all")])
-
-    def slot_key(end: str, direction: str) -> Column:
-        reporter, partner = ("geo_low", "geo_high") if end == "low" else ("geo_high", "geo_low")
-        return F.expr(f"struct(year, product, '{direction}' AS direction, {reporter} AS geo_from, {partner} AS geo_to)")
-
-    def issue(key: Column, counted: Column) -> Column:
-        return F.struct(key.alias("key"), counted.alias("counted"))
-
-    def is_issue(found: Column) -> Column:
-        lacks_key = F.greatest(*(found["key"][column].isNull() for column in REPORT_KEY))
-        return lacks_key | (found["counted"]["min"] != found["counted"]["max"])
-
-    is_pair = F.col("apart").isNull()
-    in_slots = F.array(*(issue(slot_key(*slot), F.col("by_slot")[at]) for at, slot in enumerate(SLOTS.values())))
-    conflicted = F.col("by_slot.min") != F.col("by_slot.max")
-    alone = F.array(issue(F.col("apart"), F.col("in_all")))
-    issues = F.filter(F.when(~is_pair, alone).when(conflicted, in_slots), is_issue)
-    return filed_values(filings.withColumns({"is_pair": is_pair, "issues": issues}), "is_pair", "issues")
-
-
-def report_issues(audited: DataFrame) -> DataFrame:
-    """The keys that are dropped or have conflicting values, with the ``issue`` and their number of records."""
-    found = audited.select(F.inline("issues"))
-    keys = found.selectExpr("key.*", "counted.n_rows", "counted.min AS min_value", "counted.max AS max_value")
-    return keys.withColumn("issue", F.coalesce(drop_reason(), F.lit(CONFLICT)))
+def report_issues(reports: DataFrame) -> DataFrame:
+    """The keys of typed reports that are dropped or have conflicting values, with the ``issue`` and their records."""
+    extremes = F.min("value").alias("min_value"), F.max("value").alias("max_value")
+    keys = reports.groupBy(*REPORT_KEY).agg(F.count("*").alias("n_rows"), *extremes)
+    issue = F.coalesce(drop_reason(), F.when(F.col("min_value") != F.col("max_value"), CONFLICT))
+    return keys.withColumn("issue", issue).where(F.col("issue").isNotNull())
 
 
 def account_for_records(reports: DataFrame) -> DataFrame:

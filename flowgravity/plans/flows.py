@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowgravity.operators import mirror, panel, quality
+from flowgravity.operators import links, mirror, panel, quality
 from flowgravity.operators.panel import Panel
 from flowgravity.operators.reports import archive_reports, net_flows, studied_reports
 from flowgravity.plans.workspace import Stage, Workspace
@@ -15,38 +15,33 @@ from flowgravity.runtime import checkpoint, concurrently
 from flowgravity.settings import FLOW_KEY
 
 
-def _audited(records: DataFrame) -> DataFrame:
-    return quality.audited_pairs(archive_reports(records))
+def _labels(paired: DataFrame) -> DataFrame:
+    return panel.axis_labels(paired.selectExpr("product", "geo_low AS geo_from", "geo_high AS geo_to"))
 
 
-def _netted(audited: DataFrame) -> DataFrame:
-    return net_flows(mirror.unpair_reports(audited.where("is_pair")))
+def _panel_of(paired: DataFrame, labels: DataFrame) -> Panel:
+    return Panel.on_axes(panel.non_zero_cells(mirror.reconcile_mirror_flows(paired)), labels)
 
 
-def _panel_of(audited: DataFrame) -> Panel:
-    return Panel.from_flows(mirror.reconcile_mirror_flows(audited.where("is_pair")))
+def _all_cells(paired: DataFrame, labels: DataFrame) -> DataFrame:
+    return panel.complete_panel(_panel_of(paired, labels), in_order=True)
 
 
-def _all_cells(audited: DataFrame) -> DataFrame:
-    return panel.complete_panel(_panel_of(audited), in_order=True)
+def _all_balances(paired: DataFrame, labels: DataFrame) -> DataFrame:
+    return panel.bilateral_balance(_panel_of(paired, labels), in_order=True)
 
 
-def _all_balances(audited: DataFrame) -> DataFrame:
-    return panel.bilateral_balance(_panel_of(audited), in_order=True)
-
-
-PAIRED_REPORTS = Stage("paired_reports", _audited, ["trade_records"])
-REPORT_ISSUES = Stage("report_issues", quality.report_issues, [PAIRED_REPORTS])
-NET_REPORTS = Stage("net_reports", _netted, [PAIRED_REPORTS])
-FLOW_PANEL = Stage("flow_panel", _all_cells, [PAIRED_REPORTS], key=FLOW_KEY, partition_by=["year"])
-TRADE_BALANCES = Stage("trade_balances", _all_balances, [PAIRED_REPORTS], partition_by=["year"])
+PAIRED_REPORTS = Stage("paired_reports", lambda rows: mirror.pair_reports(studied_reports(rows)), ["trade_records"])
+REPORT_ISSUES = Stage("report_issues", lambda rows: quality.report_issues(archive_reports(rows)), ["trade_records"])
+NET_REPORTS = Stage("net_reports", lambda paired: net_flows(mirror.unpair_reports(paired)), [PAIRED_REPORTS])
+PANEL_AXES = Stage("panel_axes", _labels, [PAIRED_REPORTS])
+FLOW_PANEL = Stage("flow_panel", _all_cells, [PAIRED_REPORTS, PANEL_AXES])
+TRADE_BALANCES = Stage("trade_balances", _all_balances, [PAIRED_REPORTS, PANEL_AXES])
+TRACED_REEXPORTS = Stage("traced_reexports", links.trace_reexports, [PAIRED_REPORTS])
 
 
 def _paired(work: Workspace) -> DataFrame:
-    """The stored pairs, or else a plan for them that leaves out the audit."""
-    if work.is_current(PAIRED_REPORTS):
-        return work.table(PAIRED_REPORTS).read().where("is_pair")
-    return mirror.pair_reports(studied_reports(work.source("trade_records")))
+    return work.compute(PAIRED_REPORTS)
 
 
 def _reconciled(work: Workspace) -> DataFrame:
@@ -58,10 +53,15 @@ def current_flows(work: Workspace) -> DataFrame:
     return panel.non_zero_cells(work.load(FLOW_PANEL) if work.is_current(FLOW_PANEL) else _reconciled(work))
 
 
+def stored_panel(work: Workspace) -> Panel:
+    """The panel from its tables, which are built first unless they are current."""
+    return Panel.on_axes(work.load(FLOW_PANEL), work.table(PANEL_AXES).read())
+
+
 def current_panel(work: Workspace) -> Panel:
     """The stored panel, or else one from a single pass over the archive, whose zeros are never written."""
     if work.is_current(FLOW_PANEL):
-        return Panel.from_cells(work.load(FLOW_PANEL))
+        return stored_panel(work)
     return Panel.from_flows(checkpoint(_reconciled(work).select(*FLOW_KEY, "value")))
 
 
@@ -91,7 +91,8 @@ def mirror_flows_full(spark: SparkSession, data_dir: str, out_dir: str | None =
 def flow_panel_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the gap-free panel of reconciled flows as ``flow_panel``.
 
-    Beside it go ``net_reports`` and ``report_issues``, which counts dropped records and lists conflicts.
+    Beside it go ``panel_axes``, ``net_reports`` and ``report_issues``, which counts dropped records and lists
+    conflicts. That audit is a pass of its own, which no other job pays for.
     """
     work = Workspace(spark, data_dir, out_dir)
     work.ensure(FLOW_PANEL, NET_REPORTS, REPORT_ISSUES, force=True)
@@ -122,3 +123,13 @@ def reporting_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """The spells in which a country filed nothing on a product, where the panel's zeros only mean silence."""
     sides = checkpoint(mirror.directed_sides(_paired(Workspace(spark, data_dir, out_dir))))
     return quality.silent_spells(sides, Panel.from_flows(sides))
+
+
+def reexport_origin_tracing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Trace the re-exports that netting discards to their origins, and store the result as ``traced_reexports``."""
+    return Workspace(spark, data_dir, out_dir).rebuild(TRACED_REEXPORTS)
+
+
+def trade_link_survival(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How long new export relationships last, per product, without taking an exporter's silence for their end."""
+    return links.survival_curves(links.export_spells(_paired(Workspace(spark, data_dir, out_dir))))

@@ -19,11 +19,11 @@ from flowgravity.operators.networks import leave_one_out_eigenvalue
 from flowgravity.operators.panel import Panel
 from flowgravity.plans.commodities import LABELS
 from flowgravity.plans.covariates import AGREEMENT_FLAGS, CAPITAL_DISTANCES, GDP, SPREADS, inline_lookup, lookup
-from flowgravity.plans.flows import FLOW_PANEL, current_panel, product_panel
+from flowgravity.plans.flows import FLOW_PANEL, PANEL_AXES, current_panel, product_panel
 from flowgravity.plans.networks import IMPORTANCE
 from flowgravity.plans.workspace import Stage, Workspace
 from flowgravity.runtime import cached, checkpoint, concurrently
-from flowgravity.settings import AGREEMENTS, ALL_GOODS, NETWORK_KEY, YEARS
+from flowgravity.settings import AGREEMENTS, ALL_GOODS, LOOKUP_ORDER, NETWORK_KEY, YEARS
 
 HOLDOUT_YEARS = 3
 
@@ -36,12 +36,15 @@ _COVARIATES = {
 }
 
 
-def _from_tables(cells: DataFrame, importance: DataFrame, *covariates: DataFrame) -> DataFrame:
-    return gravity.gravity_panel(Panel.from_cells(cells), *map(as_lookup, covariates), importance)
+def _from_tables(cells: DataFrame, labels: DataFrame, importance: DataFrame, *covariates: DataFrame) -> DataFrame:
+    return gravity.gravity_panel(Panel.on_axes(cells, labels), *map(as_lookup, covariates), importance)
 
 
 GRAVITY_PANEL = Stage(
-    "gravity_panel", _from_tables, [FLOW_PANEL, IMPORTANCE, AGREEMENT_FLAGS, GDP, CAPITAL_DISTANCES, SPREADS]
+    "gravity_panel",
+    _from_tables,
+    [FLOW_PANEL, PANEL_AXES, IMPORTANCE, AGREEMENT_FLAGS, GDP, CAPITAL_DISTANCES, SPREADS],
+    cluster_by=LOOKUP_ORDER,
 )
 
 

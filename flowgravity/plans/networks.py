@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowgravity.operators import networks, scenarios
 from flowgravity.operators.panel import Panel
-from flowgravity.plans.flows import FLOW_PANEL, current_flows, current_panel
+from flowgravity.plans.flows import FLOW_PANEL, PANEL_AXES, current_flows, current_panel, stored_panel
 from flowgravity.plans.workspace import Stage, Workspace
-from flowgravity.settings import NETWORK_KEY
+from flowgravity.runtime import checkpoint
+from flowgravity.settings import LOOKUP_ORDER, SCORE_KEY
 
 
-def _scores(cells: DataFrame) -> DataFrame:
-    return networks.leave_one_out_eigenvalue(Panel.from_cells(cells))
+def _scores(cells: DataFrame, labels: DataFrame) -> DataFrame:
+    """Stored once before they are sorted, since the sampling of a sort would solve every network twice."""
+    return checkpoint(networks.leave_one_out_eigenvalue(Panel.on_axes(cells, labels)))
 
 
-IMPORTANCE = Stage("country_importance", _scores, [FLOW_PANEL], key=[*NETWORK_KEY, "geo_omit"])
+IMPORTANCE = Stage("country_importance", _scores, [FLOW_PANEL, PANEL_AXES], SCORE_KEY, cluster_by=LOOKUP_ORDER)
 
 
 def import_shares(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -65,8 +67,7 @@ def eigenvector_centrality(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def centrality_shift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """From the stored panel, how each country's centrality moves without each other one, ranked per product."""
-    panel = Panel.from_cells(Workspace(spark, data_dir, out_dir).load(FLOW_PANEL))
-    return networks.rank_centrality_shift(panel)
+    return networks.rank_centrality_shift(stored_panel(Workspace(spark, data_dir, out_dir)))
 
 
 def removal_spillovers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from flowgravity import __version__, settings
-from flowgravity.runtime import concurrently, new_shared_folder
+from flowgravity.runtime import concurrently, new_shared_folder, scratch_scope
 from flowgravity.sources.inputs import read_source, source_state
 from flowgravity.sources.tables import Table
 
@@ -24,7 +24,6 @@ class Stage:
     build: Callable[..., DataFrame]
     inputs: Sequence[Stage | str]
     key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
 
 
@@ -55,7 +54,7 @@ class Workspace:
         return read_source(self.spark, self.data_dir, name)
 
     def table(self, stage: Stage) -> Table:
-        return Table(self.spark, self.path(stage.name), stage.key, stage.partition_by, cluster_by=stage.cluster_by)
+        return Table(self.spark, self.path(stage.name), stage.key, cluster_by=stage.cluster_by)
 
     def tag(self, *inputs: Stage | str) -> str:
         """The tag for something made from these sources and stored stages as they are now."""
@@ -98,7 +97,7 @@ class Workspace:
 
     def _ensure(self, stage: Stage, force: bool) -> None:
         self.ensure(*(item for item in stage.inputs if isinstance(item, Stage)))
-        with self._lock(stage.name):
+        with self._lock(stage.name), scratch_scope():
             table, tag = self.table(stage), self.tag(*stage.inputs)
             if force or not table.has(tag):
                 frames = (self.source(i) if isinstance(i, str) else self.table(i).read() for i in stage.inputs)
@@ -108,7 +107,7 @@ class Workspace:
         if isinstance(item, str):
             scope = {name: value for name, value in vars(settings).items() if name.isupper()}
             return f"{source_state(self.spark, self.data_dir, item)} {__version__} {scope}"
-        return str(self.table(item).history()[-1])
+        return str(self.table(item).latest())
 
     def _lock(self, name: str) -> threading.Lock:
         return self._locks.setdefault(name, threading.Lock())

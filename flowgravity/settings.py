@@ -21,6 +21,7 @@ AGREEMENTS = ("gcc", "mercosur", "eu", "eurozone", "efta", "comesa", "afta", "na
 NETWORK_KEY = ["year", "product"]
 FLOW_KEY = ["year", "product", "geo_from", "geo_to"]
 PAIR_KEY = ["year", "product", "geo_low", "geo_high"]
+SCORE_KEY = ["year", "product", "geo_omit"]
 REPORT_KEY = ["year", "product", "direction", "geo_from", "geo_to"]
 REQUEST_KEY = ["area_id", "request_code", "request_years"]
 # New answers concern few products and years, so the tables that they are merged into are kept in this order.
