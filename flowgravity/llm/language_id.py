@@ -11,9 +11,10 @@ text stand again beside those of the next block. So neither the driver nor a tas
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -30,20 +31,20 @@ UNDETERMINED = "und"
 # A block of the model is a table of FEATURES by this many languages, of 32 MB.
 FEATURES = 1 << 17
 BLOCK_LANGUAGES = 64
+# A longer text is judged in sections of this many characters, which bounds its matrix of words by languages.
+SECTION_LENGTH = 1 << 17
 
 _ORDERS = 4
 # Longer runs of letters, as in scripts without spaces, count as several words.
 _WORD_LETTERS = 16
 _WORDS_AT_ONCE = 8_192
 _TEXT_AT_ONCE = 16 * 1024 * 1024
-# A very long text meets fewer languages at once, to stay near this many likelihoods.
-_LIKELIHOODS_AT_ONCE, _LEAST_LANGUAGES_AT_ONCE = 4_000_000, 4
 # One word, which may be a name or a typing error, weighs at most this many nats against a language.
 _MAX_EVIDENCE = 10.0
 _TOLERANCE = 1e-3
 
 _RESULT = pa.struct({"lang": pa.string(), "score": pa.float64(), "mixture": pa.map_(pa.string(), pa.float64())})
-_CANDIDATES = pa.struct({"languages": pa.list_(pa.string()), "logs": pa.binary()})
+_CANDIDATES = pa.list_(pa.struct({"languages": pa.list_(pa.string()), "logs": pa.binary()}))
 
 
 class Columns(NamedTuple):
@@ -53,6 +54,15 @@ class Columns(NamedTuple):
     logs: np.ndarray
 
 
+class _Verdict(NamedTuple):
+    """A section's result, and its words' log-likelihoods in its selected and its two likeliest languages."""
+
+    lang: str
+    score: float
+    mixture: dict[str, float]
+    candidates: Columns
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Per language a stored row (lang, features, logs, unseen): the log-probabilities of its n-grams and of others."""
@@ -132,29 +142,23 @@ def train_language_model(labelled: DataFrame, *, text_col: str = "text", lang_co
     return LanguageModel(checkpoint(packed.select("lang", F.col("seen.feature").alias("features"), logs, unseen)))
 
 
-class _Words:
-    """The words of some texts, and the ``bounds`` of the texts among them."""
-
-    def __init__(self, texts: pa.Array):
-        self._symbols, bounds = _spell(texts.to_pylist())
-        starts, ends = runs(self._symbols != 0)
-        pieces = -((starts - ends) // _WORD_LETTERS)
-        self._starts = np.repeat(starts, pieces) + _WORD_LETTERS * places_within(pieces)
-        self.lengths = np.minimum(np.repeat(ends, pieces) - self._starts, _WORD_LETTERS)
-        self.bounds = np.searchsorted(self._starts, bounds)
+def _word_logs(texts: list[str], table: np.ndarray) -> list[np.ndarray]:
+    """Per text, every word's log-likelihood in each column of a table of features, and last in a uniform one."""
+    symbols, bounds = _spell(texts)
+    starts, ends = runs(symbols != 0)
+    pieces = -((starts - ends) // _WORD_LETTERS)
+    starts = np.repeat(starts, pieces) + _WORD_LETTERS * places_within(pieces)
+    lengths = np.minimum(np.repeat(ends, pieces) - starts, _WORD_LETTERS)
 
-    def log_likelihoods(self, table: np.ndarray) -> np.ndarray:
-        """Every word's log-likelihood in each column of a table of features, and last in a uniform one."""
-        logs = np.empty((len(self.lengths), table.shape[1] + 1), np.float32)
-        logs[:, -1] = -math.log(FEATURES) * self.lengths
-        for first in range(0, len(logs), _WORDS_AT_ONCE):
-            part = slice(first, first + _WORDS_AT_ONCE)
-            lengths = self.lengths[part]
-            letters = np.repeat(self._starts[part], lengths) + places_within(lengths)
-            of_letters = sum(table.take(features, axis=0) for features in _features(self._symbols, letters))
-            # The orders describe the same letters, so they are averaged and not added.
-            logs[part, :-1] = np.add.reduceat(of_letters, np.cumsum(lengths) - lengths) / _ORDERS
-        return logs
+    logs = np.empty((len(starts), table.shape[1] + 1), np.float32)
+    logs[:, -1] = -math.log(FEATURES) * lengths
+    for first in range(0, len(starts), _WORDS_AT_ONCE):
+        part = slice(first, first + _WORDS_AT_ONCE)
+        letters = np.repeat(starts[part], lengths[part]) + places_within(lengths[part])
+        of_letters = sum(table.take(features, axis=0) for features in _features(symbols, letters))
+        # The orders describe the same letters, so they are averaged and not added.
+        logs[part, :-1] = np.add.reduceat(of_letters, np.cumsum(lengths[part]) - lengths[part]) / _ORDERS
+    return np.split(logs, np.searchsorted(starts, bounds[1:-1]))
 
 
 def estimate_proportions(likelihoods: np.ndarray) -> tuple[np.ndarray, float]:
@@ -188,52 +192,57 @@ def select_languages(evidence: np.ndarray, penalty: float) -> np.ndarray:
     return proportions
 
 
-def _judge(words: Columns, penalty: float) -> tuple[tuple[str, float, list], Columns]:
-    """A text's result from its words' log-likelihoods, and the columns of its selected and its two likeliest languages.
-
-    The last column, which has no name, stands for unknown scripts.
-    """
+def _judge(words: Columns, penalty: float) -> _Verdict:
+    """Judge a section by its words' log-likelihoods. The last column, which has no name, stands for unknown scripts."""
     languages, logs = words
     if not len(logs) or not languages:
-        return (UNDETERMINED, 0.0, []), Columns((), logs[:, :0])
+        return _Verdict(UNDETERMINED, 0.0, {}, Columns((), logs[:, :0]))
     evidence = np.maximum(logs - logs.max(axis=1, keepdims=True), -_MAX_EVIDENCE, dtype=np.float64)
     shares, alone = select_languages(evidence, penalty), evidence.sum(axis=0)
     main = np.argmax(shares[:-1] if shares[:-1].any() else alone[:-1])
     rivals = np.exp(np.minimum(alone[shares == 0] - alone[main], 0)).sum()
-    mixture = [(lang, share) for lang, share in zip(languages, shares.tolist()) if share]
+    mixture = {lang: share for lang, share in zip(languages, shares.tolist()) if share}
     kept = sorted({*np.flatnonzero(shares[:-1]).tolist(), *np.argsort(-alone[:-1], kind="stable")[:2].tolist()})
-    result = languages[main], min(shares[main] / (1 + rivals), 1.0), mixture
-    return result, Columns(tuple(languages[at] for at in kept), logs[:, kept])
-
-
-def _contest(texts: pa.Array, earlier: list[dict | None], block: Columns, penalty: float) -> list[tuple]:
-    """``_judge`` each text on its ``earlier`` candidates and the languages of a block."""
-    words, judged = _Words(texts), []
-    for held, count in zip(earlier, np.diff(words.bounds)):
-        languages, logs = (tuple(held["languages"]), held["logs"]) if held else ((), b"")
-        judged.append((None, Columns(languages, np.frombuffer(logs, np.float32).reshape(count, len(languages)))))
-    step = max(_LIKELIHOODS_AT_ONCE // (len(words.lengths) + 1), _LEAST_LANGUAGES_AT_ONCE)
-    for first in range(0, max(len(block.languages), 1), step):
-        languages = block.languages[first : first + step]
-        logs = words.log_likelihoods(np.ascontiguousarray(block.logs[:, first : first + step]))
-        judged = [
-            _judge(Columns(held.languages + languages, np.hstack([held.logs, logs[start:stop]])), penalty)
-            for (_, held), (start, stop) in zip(judged, pairwise(words.bounds))
-        ]
-    return judged
+    candidates = Columns(tuple(languages[at] for at in kept), logs[:, kept])
+    return _Verdict(languages[main], min(shares[main] / (1 + rivals), 1.0), mixture, candidates)
+
+
+def _contest(sections: list[str], earlier: Iterator[dict], block: Columns, penalty: float) -> Iterator[_Verdict]:
+    """``_judge`` each section on its ``earlier`` candidates, if there are any, and the languages of a block."""
+    for part in in_slices(pa.array(sections, pa.string())):
+        for logs in _word_logs(part.to_pylist(), block.logs):
+            held = next(earlier, {"languages": [], "logs": b""})
+            before = np.frombuffer(held["logs"], np.float32).reshape(len(logs), len(held["languages"]))
+            yield _judge(Columns((*held["languages"], *block.languages), np.hstack([before, logs])), penalty)
+
+
+def _candidates(sections: list[_Verdict]) -> list[tuple]:
+    return [(section.candidates.languages, section.candidates.logs.tobytes()) for section in sections]
+
+
+def _result(sections: list[_Verdict]) -> tuple[str, float, list]:
+    """A text's result: that of its sections, each weighted by its words."""
+    words, mixture, scores = [len(section.candidates.logs) for section in sections], Counter(), Counter()
+    for (main, score, shares, _), count in zip(sections, words):
+        for lang, share in shares.items():
+            mixture[lang] += share * count
+            scores[lang] += (score if lang == main else share) * count
+    lang, total = max(sorted(mixture), key=mixture.get, default=sections[words.index(max(words))].lang), sum(words) or 1
+    return lang, min(scores[lang] / total, 1.0), [(name, share / total) for name, share in sorted(mixture.items())]
 
 
 def _after_block(text: Column, earlier: Column, block: Columns, more: bool, penalty: float) -> Column:
-    """The candidates of each text if ``more`` blocks follow, and else its result."""
+    """The candidates of each text's sections if ``more`` blocks follow, and else its result."""
+    finish, returned = (_candidates, _CANDIDATES) if more else (_result, _RESULT)
 
     def run(texts: pa.Array, candidates: pa.Array) -> pa.Array:
-        found = []
-        for part in in_slices(texts):
-            judged = _contest(part, candidates[len(found) : len(found) + len(part)].to_pylist(), block, penalty)
-            found += [(kept.languages, kept.logs.tobytes()) if more else result for result, kept in judged]
-        return pa.array(found, returned)
+        cut = [
+            [whole[at : at + SECTION_LENGTH] for at in range(0, len(whole) or 1, SECTION_LENGTH)]
+            for whole in texts.to_pylist()
+        ]
+        verdicts = _contest(list(chain(*cut)), (held.as_py() for held in candidates.flatten()), block, penalty)
+        return pa.array([finish(list(islice(verdicts, len(sections)))) for sections in cut], returned)
 
-    returned = _CANDIDATES if more else _RESULT
     return F.arrow_udf(run, from_arrow_type(returned))(valid_text(text), earlier)
 
 
@@ -253,10 +262,10 @@ def identify_languages(
     of words to the log-likelihood. ``lang`` is the learned language with the largest share, the first by name on a
     tie. ``score``, from 0 to 1, is that share, lowered where a language left out would explain the text as well.
 
-    A null text, a text without a letter, and any text under a model without languages get ``und`` and 0. Every row is
-    kept, repeated or not, with its other columns; one that is already named ``output_col`` is replaced. A very long
-    text is read whole, in about 40 bytes of memory for each of its own, however many languages there are. With more
-    than ``block_languages`` of them, the rows are stored between blocks, two copies at a time.
+    A null text, a text without a letter, and any text under a model without languages get ``und`` and 0. A very long
+    text is judged section by section to its end, and gets their mean by words. Every row is kept, repeated or not, with
+    its other columns; one that is already named ``output_col`` is replaced. With more than ``block_languages``
+    languages the rows are stored between blocks, two copies at a time.
     """
     rows = docs.select(F.struct("*").alias("row"), F.lit(None).cast(from_arrow_type(_CANDIDATES)).alias("found"))
     for block, more in model.blocks(block_languages):
