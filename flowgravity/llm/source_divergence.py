@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from flowgravity.llm.batches import in_blocks, lengths_of, valid_text
+from flowgravity.llm.batches import by_value, in_blocks, lengths_of, valid_text
 from flowgravity.llm.sparse_merge import PARTS, Counts, divergences
 from flowgravity.runtime import broadcast_if_small, checkpoint
 
@@ -58,10 +58,7 @@ def _count_terms(docs: pa.RecordBatch) -> pa.RecordBatch:
 
 def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in in_blocks(batches, _TEXT_AT_ONCE):
-        by_language, start = block.sort_by("lang"), 0
-        for stop in pc.run_end_encode(by_language["lang"]).run_ends.to_pylist():
-            yield _count_terms(by_language[start:stop])
-            start = stop
+        yield from map(_count_terms, by_value(block, "lang"))
 
 
 def _price_pairs(tile: tuple[pa.Scalar, ...], low: pa.Table, high: pa.Table) -> pa.Table:
