@@ -54,7 +54,7 @@ class Columns(NamedTuple):
     logs: np.ndarray
 
 
-class _Verdict(NamedTuple):
+class _Section(NamedTuple):
     """A section's result, and its words' log-likelihoods in its selected and its two likeliest languages."""
 
     lang: str
@@ -192,11 +192,11 @@ def select_languages(evidence: np.ndarray, penalty: float) -> np.ndarray:
     return proportions
 
 
-def _judge(words: Columns, penalty: float) -> _Verdict:
+def _judge(words: Columns, penalty: float) -> _Section:
     """Judge a section by its words' log-likelihoods. The last column, which has no name, stands for unknown scripts."""
     languages, logs = words
     if not len(logs) or not languages:
-        return _Verdict(UNDETERMINED, 0.0, {}, Columns((), logs[:, :0]))
+        return _Section(UNDETERMINED, 0.0, {}, Columns((), logs[:, :0]))
     evidence = np.maximum(logs - logs.max(axis=1, keepdims=True), -_MAX_EVIDENCE, dtype=np.float64)
     shares, alone = select_languages(evidence, penalty), evidence.sum(axis=0)
     main = np.argmax(shares[:-1] if shares[:-1].any() else alone[:-1])
@@ -204,10 +204,10 @@ def _judge(words: Columns, penalty: float) -> _Verdict:
     mixture = {lang: share for lang, share in zip(languages, shares.tolist()) if share}
     kept = sorted({*np.flatnonzero(shares[:-1]).tolist(), *np.argsort(-alone[:-1], kind="stable")[:2].tolist()})
     candidates = Columns(tuple(languages[at] for at in kept), logs[:, kept])
-    return _Verdict(languages[main], min(shares[main] / (1 + rivals), 1.0), mixture, candidates)
+    return _Section(languages[main], min(shares[main] / (1 + rivals), 1.0), mixture, candidates)
 
 
-def _contest(sections: list[str], earlier: Iterator[dict], block: Columns, penalty: float) -> Iterator[_Verdict]:
+def _contest(sections: list[str], earlier: Iterator[dict], block: Columns, penalty: float) -> Iterator[_Section]:
     """``_judge`` each section on its ``earlier`` candidates, if there are any, and the languages of a block."""
     for part in in_slices(pa.array(sections, pa.string())):
         for logs in _word_logs(part.to_pylist(), block.logs):
@@ -216,11 +216,11 @@ def _contest(sections: list[str], earlier: Iterator[dict], block: Columns, penal
             yield _judge(Columns((*held["languages"], *block.languages), np.hstack([before, logs])), penalty)
 
 
-def _candidates(sections: list[_Verdict]) -> list[tuple]:
+def _candidates(sections: list[_Section]) -> list[tuple]:
     return [(section.candidates.languages, section.candidates.logs.tobytes()) for section in sections]
 
 
-def _result(sections: list[_Verdict]) -> tuple[str, float, list]:
+def _result(sections: list[_Section]) -> tuple[str, float, list]:
     """A text's result: that of its sections, each weighted by its words."""
     words, mixture, scores = [len(section.candidates.logs) for section in sections], Counter(), Counter()
     for (main, score, shares, _), count in zip(sections, words):
@@ -240,8 +240,8 @@ def _after_block(text: Column, earlier: Column, block: Columns, more: bool, pena
             [whole[at : at + SECTION_LENGTH] for at in range(0, len(whole) or 1, SECTION_LENGTH)]
             for whole in texts.to_pylist()
         ]
-        verdicts = _contest(list(chain(*cut)), (held.as_py() for held in candidates.flatten()), block, penalty)
-        return pa.array([finish(list(islice(verdicts, len(sections)))) for sections in cut], returned)
+        judged = _contest(list(chain(*cut)), (held.as_py() for held in candidates.flatten()), block, penalty)
+        return pa.array([finish(list(islice(judged, len(sections)))) for sections in cut], returned)
 
     return F.arrow_udf(run, from_arrow_type(returned))(valid_text(text), earlier)
 
