@@ -12,6 +12,8 @@ from functools import reduce
 from typing import Any
 from weakref import WeakKeyDictionary
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_PUSHED_VALUES = 10_000
 
+_FEW_BYTES, _FEW_FILES = 1024 * 1024, 16
 # The folder that ``checkpoint`` made for each frame, and the frames of the innermost ``scratch_scope``.
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _SCOPE: ContextVar[list[DataFrame] | None] = ContextVar("scratch_scope", default=None)
@@ -79,6 +82,16 @@ def checkpoint_bytes(df: DataFrame) -> int | None:
     return file_system.getContentSummary(path).getLength()
 
 
+def count_rows(df: DataFrame) -> int:
+    """The number of rows. That of a small checkpoint is read from the footers of its files, which takes no job."""
+    if (size := checkpoint_bytes(df)) is not None and size <= _FEW_BYTES:
+        file_system, pattern = hadoop_path(df.sparkSession, f"{_FOLDERS[df]}/*.parquet")
+        if 0 < len(files := file_system.globStatus(pattern)) <= _FEW_FILES:
+            contents = (read_file(df.sparkSession, file.getPath().toString()) for file in files)
+            return sum(pq.read_metadata(pa.BufferReader(content)).num_rows for content in contents)
+    return df.count()
+
+
 def release(df: DataFrame) -> None:
     """Remove the folder of a frame that ``checkpoint`` returned and nothing reads any more. Others are left alone."""
     if folder := _FOLDERS.pop(df, None):
@@ -111,7 +124,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Count a stored or cached table and mark it for broadcast if it is small; else it is shuffled."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if count_rows(df) <= max_rows else df
 
 
 def having_key(stored: DataFrame, keys: DataFrame, prune_by: Sequence[str] = ()) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
@@ -46,6 +47,13 @@ def test_a_scope_releases_its_own_checkpoints_from_any_thread_and_no_others(spar
     assert list(map(is_there, [before, *inside, kept])) == [True, False, False, True]
 
 
+@pytest.mark.parametrize(("n_rows", "files", "needs_a_job"), [(0, 1, False), (70, 3, False), (70, 20, True)])
+def test_a_small_checkpoint_is_counted_without_a_job(spark, n_rows, files, needs_a_job):
+    stored = checkpoint(spark.range(0, n_rows, 1, files))
+    with mock.patch.object(stored, "count", wraps=stored.count) as counted:
+        assert (runtime.count_rows(stored), counted.called) == (n_rows, needs_a_job)
+
+
 def test_only_small_tables_are_marked_for_broadcast(spark):
     table = spark.range(3)
     assert broadcast_if_small(table, max_rows=2) is table
