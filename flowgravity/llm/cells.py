@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flowgravity.llm.batches import unnest
 from flowgravity.llm.components import smallest_reachable
-from flowgravity.runtime import broadcast_if_small, checkpoint
+from flowgravity.runtime import broadcast_if_small, checkpoint, count_rows
 
 # Takes a task's items, the positions of the queries and of the searched items among them, and a matrix that marks
 # the pairs to consider. Returns the matrix of those that link.
@@ -104,14 +104,14 @@ def _search_until_connected(seats: DataFrame, search: Search, block_seats: int)
     """
     anchor = F.max(F.struct(F.size("cells"), "id"))["id"].alias("anchor")
     sizes = seats.groupBy("cell").agg(_blocks(F.col("load"), block_seats).alias("blocks"), anchor)
-    crowded = broadcast_if_small(checkpoint(sizes.where("blocks > 1")))
+    crowded = broadcast_if_small(stored := checkpoint(sizes.where("blocks > 1")))
 
     sized = seats.join(crowded, "cell", "left").fillna({"blocks": 1})
     own = F.array(F.pmod(F.xxhash64("id"), F.col("blocks")))
     blocks = F.when(F.col("id") == F.col("anchor"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own)
     alone = sized.withColumn("block", F.explode(blocks)).withColumns({"low": F.col("block"), "high": F.col("block")})
     near = checkpoint(_search_tiles(alone, search, F.array().cast("array<long>")))
-    if crowded.isEmpty():
+    if not count_rows(stored):
         return near
 
     anchored = near.join(crowded, "cell").where("id = anchor").select("cell", "low", "root")

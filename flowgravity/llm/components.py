@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowgravity.llm.joins import look_up
-from flowgravity.runtime import checkpoint
+from flowgravity.runtime import checkpoint, count_rows
 
 
 def smallest_reachable(nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -53,7 +53,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     is stored, until no link remains. The last labels are then carried back through the rounds.
     """
     links, rounds = checkpoint(links.toDF("one", "other").where("one != other").distinct()), []
-    while not links.isEmpty():
+    while count_rows(links):
         labels, links = _contract(links, len(rounds))
         rounds.append(labels)
     roots, nodes = rounds[-1] if rounds else links, F.count("*").alias("nodes")

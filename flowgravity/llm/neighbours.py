@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowgravity.llm.prefix_sums import with_prefix_sums
-from flowgravity.runtime import broadcast_if_small, checkpoint
+from flowgravity.runtime import broadcast_if_small, checkpoint, count_rows
 
 # Rows meet their neighbours in stretches of consecutive ids, of which none has more rows than this.
 STRETCH_ROWS = 2_048
@@ -21,7 +21,7 @@ def with_copy_numbers(rows: DataFrame, key: str) -> DataFrame:
     are.
     """
     shared = checkpoint(rows.groupBy(key).count().where("count > 1").select(key))
-    if shared.isEmpty():
+    if not count_rows(shared):
         return rows.withColumn("copy", F.lit(0).cast("long"))
     shared = broadcast_if_small(shared)
     apart = {"_content": F.xxhash64(F.to_json(F.struct("*"))), "_row": F.monotonically_increasing_id()}
@@ -32,18 +32,17 @@ def with_copy_numbers(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _stretches(numbered: DataFrame, stretch_rows: int) -> tuple[Column, DataFrame]:
-    """The stretch of a row, and rows (stretch, first, n) for those that occur. Each try narrows the crowded ones."""
+    """The stretch of a row, and a stored row with the ``first`` key of each. Each try narrows the crowded ones."""
     key, bits = F.col("key"), 63
-    span = (F.max(key["id"].cast("decimal(20, 0)")) - F.min(key["id"]) + 1).alias("span")
+    gap = (F.max(key["id"].cast("decimal(20, 0)")) - F.min(key["id"]) + 1).cast("double") / F.count("*")
+    figures = F.min(F.struct("key", "copy")).alias("first"), F.count("*").alias("n"), gap.alias("gap")
     while True:
         part = F.lit(0) if bits else F.expr(f"copy div {stretch_rows}")
         stretch = F.struct(key["missing"], F.shiftright(key["id"], bits).alias("high"), part.alias("part"))
-        grouped = numbered.groupBy(stretch.alias("stretch"))
-        found = grouped.agg(F.min(F.struct("key", "copy")).alias("first"), F.count("*").alias("n"), span)
-        (gap,) = found.where(F.col("n") > stretch_rows).agg(F.min(F.col("span").cast("double") / F.col("n"))).first()
-        if gap is None:
-            return stretch, found.drop("span")
-        bits = min(int(math.log2(max(gap * stretch_rows, 1))), bits - 1)
+        found = checkpoint(numbered.groupBy(stretch.alias("stretch")).agg(*figures))
+        if not (densest := found.where(F.col("n") > stretch_rows).orderBy("gap").first()):
+            return stretch, found
+        bits = min(int(math.log2(max(densest.gap * stretch_rows, 1))), bits - 1)
 
 
 def with_next(rows: DataFrame, id_col: str, value_col: str, stretch_rows: int = STRETCH_ROWS) -> DataFrame:
@@ -60,8 +59,8 @@ def with_next(rows: DataFrame, id_col: str, value_col: str, stretch_rows: int =
     key = F.struct(own.isNull().alias("missing"), F.zeroifnull(own).alias("id")).alias("key")
     numbered = with_copy_numbers(rows.select(key, F.col(value_col).alias("value")), "key")
     stretch, stretches = _stretches(numbered, stretch_rows)
-    ranked = checkpoint(with_prefix_sums(stretches, ["stretch"], "n"))
-    before = ranked.selectExpr(f"(rank + 1) % {max(ranked.count(), 1)} AS rank", "stretch AS host")
+    ranked = with_prefix_sums(stretches, ["stretch"], "n")
+    before = ranked.selectExpr(f"(rank + 1) % {max(count_rows(stretches), 1)} AS rank", "stretch AS host")
     lent = broadcast_if_small(checkpoint(ranked.join(before, "rank").select("first.*", "host")))
 
     seats = F.posexplode(F.array_compact(F.array(stretch, F.col("host")))).alias("guest", "seat")
