@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from flowgravity.llm.batches import in_blocks, in_slices, valid_text
 from flowgravity.llm.log_bilinear import END, LogBilinear
+from flowgravity.llm.neighbours import with_copy_numbers
 from flowgravity.llm.words import folded, hash_words, word_endings
 from flowgravity.runtime import checkpoint, concurrently
 
@@ -126,7 +127,8 @@ class Lexicon:
     def encode(self, texts: DataFrame) -> DataFrame:
         """Store rows (kept, learn, text) as their ``symbols``, with the sums that the common words give.
 
-        ``rare`` lists the other words, whose counts are still to be added, and ``key`` tells the rows apart.
+        ``rare`` lists the other words, whose counts are still to be added. ``key`` tells all rows apart, and
+        ``content`` those that differ.
         """
         words, symbols, shortlist, n_texts = self.words, self.symbols, self.shortlist, self.n_texts
         counts, log_masses = np.append(self.counts, 0), np.log10(self.masses)
@@ -159,7 +161,8 @@ class Lexicon:
         carried = ["kept", "learn"]
         added = "symbols binary, rare array<long>, n_known long, log_counts double, log_masses double"
         rows = texts.mapInArrow(run, f"{texts.select(*carried).schema.toDDL()}, {added}")
-        return checkpoint(rows.withColumn("key", F.monotonically_increasing_id()))
+        content = F.struct(F.xxhash64(F.to_json("kept"), "symbols").alias("hash"))
+        return checkpoint(rows.withColumns({"key": F.monotonically_increasing_id(), "content": content}))
 
 
 def _unpacked(symbols: pa.Array) -> np.ndarray:
@@ -200,10 +203,11 @@ def _train_round(network: LogBilinear, dealt: DataFrame, shards: int, settings:
 def _train(encoded: DataFrame, lexicon: Lexicon, settings: ScorerSettings) -> LogBilinear:
     unigram = lexicon.masses[np.argsort(lexicon.symbols)] / lexicon.masses.sum()
     network = LogBilinear.untrained(unigram, settings.context, settings.dimensions, settings.seed)
+    shards = max(math.ceil(lexicon.n_tokens / settings.rounds / settings.shard_tokens), settings.least_shards)
+    texts = with_copy_numbers(encoded.where("learn").select("content", "symbols"), "content")
+    lot = F.pmod(F.xxhash64(F.lit(settings.seed), "content", "copy"), settings.rounds * shards).alias("lot")
     for number in range(settings.rounds):
-        shards = max(math.ceil(lexicon.n_tokens / settings.rounds / settings.shard_tokens), settings.least_shards)
-        lot = F.pmod(F.xxhash64(F.lit(settings.seed), F.to_json("kept"), "symbols"), settings.rounds * shards)
-        drawn = encoded.where("learn").select(lot.alias("lot"), "symbols").where(f"lot div {shards} = {number}")
+        drawn = texts.select(lot, "symbols").where(f"lot div {shards} = {number}")
         network = _train_round(network, drawn.selectExpr(f"int(lot % {shards}) AS shard", "symbols"), shards, settings)
     return network
 

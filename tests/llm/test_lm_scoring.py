@@ -134,8 +134,8 @@ def test_a_text_has_the_product_of_the_probabilities_of_its_words(spark, texts,
     assert natural[2] == pytest.approx(jumbled[2]) and natural[1] > jumbled[1] + 1
 
 
-def test_the_model_does_not_depend_on_the_layout_or_on_the_depth_of_the_sum(spark, texts):
-    settings = replace(SMALL, rounds=1, least_shards=40)
+def test_a_model_from_many_shards_and_repeated_rows_does_not_depend_on_their_layout(spark, texts):
+    settings, texts = replace(SMALL, rounds=1, least_shards=40), texts + texts[:1] * 60
     one, other = (
         TextScorer.train_and_score(docs, F.lit(True), settings)[0].network.weights
         for docs in (table(spark, texts), table(spark, texts[::-1]).coalesce(1))
