@@ -91,6 +91,40 @@ def test_each_shard_holds_of_each_source_exactly_the_blocks_that_the_tree_dealt(
     assert {shard for _, shard in drawn} == set(range(16))
 
 
+def by_walking_the_streams(draws: list, sizes: list[int], targets: np.ndarray, block_size: int, shards: int) -> list:
+    """Rows (id, shard) from one recursive deal of the blocks and one walk along each source's possible ``draws``."""
+
+    def deal(low: int, high: int, quotas: np.ndarray) -> list[list[int]]:
+        if high - low == 1 or not quotas.any():
+            return [[low] * quota for quota in quotas]
+        rng, middle, left = np.random.default_rng([0, 0, low, high]), (low + high) // 2, np.zeros_like(quotas)
+        share = (quotas.sum() * (middle - low) + rng.integers(high - low)) // (high - low)
+        left[quotas > 0] = rng.multivariate_hypergeometric(quotas[quotas > 0], share)
+        return [one + other for one, other in zip(deal(low, middle, left), deal(middle, high, quotas - left))]
+
+    found = []
+    for source, shard_of in enumerate(deal(0, shards, np.ceil(targets / block_size).astype(int))):
+        done = 0
+        for *_, key in sorted(draw for draw in draws if draw[0] == source):
+            block = int((done + sizes[key] / 2) / targets[source] * len(shard_of))
+            found += [(key, shard) for shard in shard_of[block : block + 1]]
+            done += sizes[key]
+    return sorted(found)
+
+
+def test_the_draws_equal_those_of_a_walk_along_each_stream(spark):
+    sizes = random.Random(9).choices(range(1, 60), k=400)
+    sized = [(key, size, str(min(key % 9, 2))) for key, size in enumerate(sizes)]
+    docs = table(spark, sized, "doc_id long, n int, source string")
+    mixture = plan_mixture(docs, {"0": 5, "1": 1, "2": 4}, total_share=1.2, block_size=100, size=F.col("n"))
+    caps = 2.0 * np.bincount(np.minimum(np.arange(400) % 9, 2), sizes)
+    targets = reshared(np.array([5.0, 1, 4]), caps, 1.2 * sum(sizes))
+    epochs = docs.withColumn("epoch", F.explode(F.lit([0, 1])))
+    draws = rows(epochs.selectExpr("int(source)", "epoch", "xxhash64(0, epoch, doc_id, source, 0L)", "doc_id"))
+    found = mixture.ledger().selectExpr("id", "explode(places.shard)")
+    assert rows(found) == by_walking_the_streams(draws, sizes, targets, 100, 16)
+
+
 def test_the_rows_follow_the_ledger_in_shuffled_fair_shards(spark, data):
     docs = table(spark, [*data, (903, "long " * 100_000, "unlisted")], SCHEMA)
     mixture = plan_mixture(docs, {"web": 3, None: 1}, total_share=0.1, block_size=50, shard_size=3_000, least_shards=1)
