@@ -29,7 +29,7 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 
 # Words in a class, id or role: those that name page furniture, those that may also name a topic, those that only
-# tell a part or a place, and those that name the article.
+# tell a part or a place, those that name the article, and those that say that only its head is meant.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent contentinfo cookie "
     "cookies disqus footer masthead nav navbar newsletter pagination popup promo replies sidebar sponsored subscribe "
@@ -43,6 +43,7 @@ _LAYOUT_WORDS = frozenset(
     "right section site slot stories top wrap wrapper".split()
 )
 _ARTICLE_WORDS = frozenset(("article", "articlebody"))
+_HEAD_WORDS = frozenset("byline head header headline info meta summary teaser title".split())
 
 _RAW = "|".join(_RAW_TEXT)
 _TOKEN = re.compile(
@@ -181,11 +182,11 @@ class _Page:
 
     def _element(self, parent: _Element, tag: str, attributes: str) -> _Element:
         words, suspicion, hidden = _described(tag, attributes)
-        words.add(tag)
-        rank = max(parent.rank, _IN_ARTICLE if words & _ARTICLE_WORDS else _IN_MAIN if "main" in words else _UNMARKED)
+        marks = {tag} if words & _HEAD_WORDS else {tag, *words}
+        rank = max(parent.rank, _IN_ARTICLE if marks & _ARTICLE_WORDS else _IN_MAIN if "main" in marks else _UNMARKED)
         if tag in _FURNITURE:
             suspicion = _BY_TAG
-        elif tag == "form" or "header" in words and rank == _UNMARKED:
+        elif tag == "form" or "header" in (tag, *words) and rank == _UNMARKED and not words & _ARTICLE_WORDS:
             suspicion = _BY_NAME
         elif suspicion and (self._open_tags.get("pre") or self._open_tags.get("code")):
             suspicion = _NOT
@@ -210,8 +211,8 @@ class _Page:
 
 def _wraps_story(region: _Region, accepted: _Region) -> bool:
     """Whether a region holds the story whatever its name, judged against the text that is accepted so far."""
-    if region.holds_story_sign:
-        return region.held > accepted.own and not (accepted.titled and accepted.marked)
+    if region.holds_story_sign and region.held > accepted.own and not (accepted.titled and accepted.marked):
+        return True
     doubt_allowed = _LIKELY if accepted.titled or accepted.marked else _BY_NAME
     return region.suspicion <= doubt_allowed and region.held > max(4 * accepted.own, _LEAST_STORY)
 
