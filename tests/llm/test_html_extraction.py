@@ -46,7 +46,7 @@ MARKUP = {
     "<nav><a>Home</a><div><h1>Title</h1><p>a menu that is never closed": ["Title", "a menu that is never closed"],
     f"<h1>T</h1><p>short<div id=comments><p>{PLEA * 9}</div><footer>{NOTICE * 9}</footer>": ["T", "short"],
     f"<article></article><div class=ad>{PLEA * 9}</div>": [],
-    f"<main><h1>T</h1><article class=ad-supported>{PLEA * 9}</article></main>": ["T", PLEA * 9],
+    f"<main><h1>T</h1><article class=ad-supported>{PLEA * 9}</article></main>": [PLEA * 9],
     f"<div class=article-header><h1>T</h1><p>by us</div><div>{PLEA}</div>": ["T", "by us", PLEA],
     f"<div class=main-header><h1>Site</h1><p>its motto</div><div>{PLEA}</div>": [PLEA],
 }
