@@ -11,7 +11,7 @@ from flowgravity.llm.prefix_sums import with_prefix_sums
 from flowgravity.runtime import broadcast_if_small, checkpoint, count_rows
 
 # Rows meet their neighbours in stretches of consecutive ids, of which none has more rows than this.
-STRETCH_ROWS = 2_048
+STRETCH_ROWS = 256
 
 
 def with_copy_numbers(rows: DataFrame, key: str) -> DataFrame:
