@@ -34,18 +34,20 @@ class Assignment(NamedTuple):
 
 def build_tree(points: np.ndarray, leaf_points: int) -> tuple[np.ndarray, list[Level]]:
     """The order of the points and the levels of a balanced tree, in which node n has the children 2n and 2n + 1."""
-    order, levels = np.arange(len(points)), []
+    # NumPy reduces fastest along rows, so here a row is one component of all points.
+    order, placed, levels = np.arange(len(points)), np.ascontiguousarray(points.T), []
     while True:
-        nodes, placed = 1 << len(levels), points[order]
+        nodes = 1 << len(levels)
         starts = np.arange(nodes) * len(points) // nodes
         counts = np.diff(starts, append=len(points))
-        low, high, sums = (step.reduceat(placed, starts) for step in (np.minimum, np.maximum, np.add))
-        levels.append(Level(starts, counts, low, high, sums))
+        figures = (step.reduceat(placed, starts, axis=1).T.copy() for step in (np.minimum, np.maximum, np.add))
+        levels.append(level := Level(starts, counts, *figures))
         if counts.min() <= leaf_points:
             return order, levels
         node = np.repeat(np.arange(nodes), counts)
-        along_widest = placed[np.arange(len(points)), (high - low).argmax(axis=1)[node]]
-        order = order[np.lexsort((along_widest, node))]
+        along_widest = placed[(level.high - level.low).argmax(axis=1)[node], np.arange(len(points))]
+        moves = np.lexsort((along_widest, node))
+        order, placed = order[moves], placed.take(moves, axis=1)
 
 
 def squared_lengths(vectors: np.ndarray) -> np.ndarray:
@@ -58,7 +60,10 @@ def _children(split: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def assign(points: np.ndarray, entries: np.ndarray, leaf_points: int = LEAF_POINTS) -> Assignment:
-    """Give every point its nearest entry, the one with the lower index on a tie."""
+    """Give every point its nearest entry, the one with the lower index on a tie.
+
+    Distances are computed in the type of the two arrays, which must hold them. Sums have 64 bits at least.
+    """
     # A later copy of an entry can never win. The others are repeated up to a power of two, one to a leaf.
     firsts = sorted({tuple(entry): index for index, entry in reversed(list(enumerate(entries.tolist())))}.values())
     indexes = np.resize(firsts, 1 << (len(firsts) - 1).bit_length())
@@ -66,7 +71,8 @@ def assign(points: np.ndarray, entries: np.ndarray, leaf_points: int = LEAF_POIN
     indexes = indexes[entry_order]
     order, levels = build_tree(points, leaf_points)
 
-    codes, counts, sums = np.empty(len(points), np.int64), np.zeros(len(entries), np.int64), np.zeros_like(entries)
+    codes, counts = np.empty(len(points), np.int64), np.zeros(len(entries), np.int64)
+    sums = np.zeros(entries.shape, levels[0].sums.dtype)
     own, rival = np.zeros(1, np.int64), np.zeros(1, np.int64)
     for depth in range(max(len(levels), len(entry_levels))):
         if 0 < depth < len(entry_levels):
@@ -77,8 +83,9 @@ def assign(points: np.ndarray, entries: np.ndarray, leaf_points: int = LEAF_POIN
         by_node = np.argsort(own, kind="stable")
         own, rival = own[by_node], rival[by_node]
 
-        low, high, witness = level.low[own], level.high[own], entries[indexes[against.starts]][rival]
-        nearest = squared_lengths(np.maximum(np.maximum(against.low[rival] - high, low - against.high[rival]), 0))
+        low, high = level.low.take(own, axis=0), level.high.take(own, axis=0)
+        apart = np.maximum(against.low.take(rival, axis=0) - high, low - against.high.take(rival, axis=0))
+        nearest, witness = squared_lengths(apart.clip(min=0)), entries[indexes[against.starts]].take(rival, axis=0)
         farthest = squared_lengths(np.maximum(high - witness, witness - low))
         _, starts, widths = np.unique(own, return_index=True, return_counts=True)
         possible = nearest <= np.repeat(np.minimum.reduceat(farthest, starts), widths)
@@ -98,15 +105,15 @@ def assign(points: np.ndarray, entries: np.ndarray, leaf_points: int = LEAF_POIN
             return Assignment(codes, counts, sums, 0)
 
     nodes, starts = np.unique(own, return_index=True)
-    measured, distances = [], 0
+    measured, distances, lengths, doubled = [], 0, squared_lengths(entries), np.ascontiguousarray(2 * entries.T)
     for node, left in zip(nodes, np.split(indexes[rival], starts[1:])):
         members, candidates = order[level.starts[node] :][: level.counts[node]], np.sort(left)
         # A point's own squared length is the same for all its candidates.
-        gaps = squared_lengths(entries[candidates]) - 2 * points[members] @ entries[candidates].T
+        gaps = lengths[candidates] - np.einsum("ik,kj->ij", points[members], doubled.take(candidates, axis=1))
         codes[members] = candidates[gaps.argmin(axis=1)]
         measured.append(members)
         distances += gaps.size
     members = np.concatenate(measured)
     np.add.at(counts, codes[members], 1)
-    np.add.at(sums, codes[members], points[members])
+    np.add.at(sums, codes[members], points[members].astype(sums.dtype))
     return Assignment(codes, counts, sums, distances)

@@ -17,35 +17,43 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowgravity.llm.batches import in_blocks, lengths_of, unnest
+from flowgravity.llm.batches import in_blocks, lengths_of
 from flowgravity.llm.dual_tree import Assignment, assign, squared_lengths
 from flowgravity.llm.joins import look_up
-from flowgravity.llm.words import places_within
 from flowgravity.runtime import checkpoint
 
 _LONG = np.iinfo(np.int64)
-_BLOCK_BYTES = 8 * 1024 * 1024
+_NOT_FINITE = (math.nan, -math.inf, math.inf)
+_BLOCK_BYTES = 4 * 1024 * 1024
 _TOTALS = "part long, entry long, totals array<decimal(38, 0)>"
 
 
-def _on_grid(vectors: DataFrame, vector_col: str, scale: int) -> DataFrame:
-    """The usable rows, each as ``row``, a struct of its other columns, and its vector's integers as ``point``."""
-    vector = F.col(vector_col).cast("array<double>")
-    is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
+def _usable(vectors: DataFrame, vector_col: str) -> DataFrame:
+    """The rows whose components are all finite, each as ``row``, a struct of its other columns, and ``vector``."""
+    vector = F.col(vector_col)
+    # A search that meets a null gives null, so those rows fail the filter too.
+    has_nan, has_low, has_high = (F.array_contains(vector, F.lit(x).cast("float")) for x in _NOT_FINITE)
     others = F.struct(*(F.col(f"`{name}`") for name in vectors.drop(vector_col).columns))
-    point = F.transform(vector, lambda x: F.floor(x * scale))
-    return vectors.where(is_finite).select(others.alias("row"), point.alias("point"))
+    return vectors.where(~(has_nan | has_low | has_high)).select(others.alias("row"), vector.alias("vector"))
 
 
-def _padded(points: pa.ListArray, parts: int, width: int) -> np.ndarray:
-    """The points as an array of parts by rows by components, with zeros after the end of a short one."""
-    owners, values = unnest(points)
-    places = places_within(lengths_of(points))
-    if places.max(initial=0) >= parts * width:
+def _on_grid(vectors: pa.ListArray, scale: int, parts: int, width: int) -> np.ndarray:
+    """The vectors' integers as an array of parts by rows by components, with zeros after the end of a short one."""
+    lengths = lengths_of(vectors)
+    if lengths.max(initial=0) > parts * width:
         raise ValueError(f"the codebooks were trained for vectors of up to {parts * width} components")
-    matrix = np.zeros((len(points), parts * width), np.int64)
-    matrix[owners, places] = values
-    return matrix.reshape(len(points), parts, width).swapaxes(0, 1)
+    components = vectors.flatten().cast(pa.float64(), safe=False).to_numpy()
+    floors = np.floor(components.clip(_LONG.min, -_LONG.min) * scale).clip(min=_LONG.min)
+    fits = floors < -_LONG.min
+    matrix = np.zeros((len(vectors), parts * width), np.int64)
+    matrix[np.arange(parts * width) < lengths[:, None]] = np.where(fits, (floors * fits).astype(np.int64), _LONG.max)
+    return matrix.reshape(len(vectors), parts, width).swapaxes(0, 1)
+
+
+def _exact_type(components: int, *arrays: np.ndarray) -> type:
+    """The narrowest, and so fastest, integer type that holds any squared distance between vectors of these values."""
+    reach = max(max(-int(values.min()), int(values.max())) for values in arrays)
+    return next((kind for kind in (np.int32, np.int64) if components * (2 * reach) ** 2 <= np.iinfo(kind).max), object)
 
 
 @dataclass(frozen=True)
@@ -79,24 +87,22 @@ class ProductQuantiser:
         """
         if parts < 1 or not 1 <= entries <= 256:
             raise ValueError("a code has at least one part, and each is one byte, for 1 to 256 entries")
-        points = _on_grid(vectors.select(id_col, vector_col), vector_col, scale)
-        longest = points.agg(F.max(F.size("point"))).first()[0]
-        seeds = points.orderBy(F.col("row")[id_col].asc_nulls_last(), "point").limit(entries).select("point").collect()
-        listed = pa.array([seed.point for seed in seeds], pa.list_(pa.int64()))
-        quantiser = cls(_padded(listed, parts, math.ceil((longest or 1) / parts)), scale)
-        for _ in range(rounds if seeds else 0):
-            quantiser = quantiser._moved(points.select("point"))
+        usable = _usable(vectors.select(id_col, vector_col), vector_col)
+        longest = usable.agg(F.max(F.size("vector"))).first()[0]
+        firsts = usable.orderBy(F.col("row")[id_col].asc_nulls_last(), "vector").limit(entries)
+        seeds = firsts.select("vector").toArrow()["vector"].combine_chunks()
+        quantiser = cls(_on_grid(seeds, scale, parts, math.ceil((longest or 1) / parts)), scale)
+        for _ in range(rounds if len(seeds) else 0):
+            quantiser = quantiser._moved(usable.select("vector"))
         return quantiser
 
     def _assigned(self, block: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Assignment]]:
         """Per part of a block's vectors, the points and their assignment."""
         parts, _, width = self.codebooks.shape
-        # Beyond this a vector's squared distance may not fit 64 bits, and Python's integers take over.
-        safe = math.isqrt(_LONG.max // (parts * width)) // 2
-        for points, entries in zip(_padded(block["point"], parts, width), self.codebooks):
-            if not all(-safe <= values.min() and values.max() <= safe for values in (points, entries)):
-                points, entries = points.astype(object), entries.astype(object)
-            yield points, assign(points, entries)
+        for points, entries in zip(_on_grid(block["vector"], self.scale, parts, width), self.codebooks):
+            kind = _exact_type(parts * width, points, entries)
+            points = points.astype(kind)
+            yield points, assign(points, entries.astype(kind))
 
     def _totals(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per entry that a task's vectors use, their count followed by their sums."""
@@ -109,8 +115,8 @@ class ProductQuantiser:
         listed = pa.array(totals[part, entry].tolist(), pa.list_(pa.decimal128(38)))
         yield pa.record_batch({"part": part, "entry": entry, "totals": listed})
 
-    def _moved(self, points: DataFrame) -> ProductQuantiser:
-        cells = points.mapInArrow(self._totals, _TOTALS).select("part", "entry", F.posexplode("totals"))
+    def _moved(self, vectors: DataFrame) -> ProductQuantiser:
+        cells = vectors.mapInArrow(self._totals, _TOTALS).select("part", "entry", F.posexplode("totals"))
         parts, entries, width = self.codebooks.shape
         totals = np.zeros((parts, entries, 1 + width), object)
         for part, entry, position, total in cells.groupBy("part", "entry", "pos").sum("col").collect():
@@ -136,9 +142,9 @@ class ProductQuantiser:
         as in ``train``; all others stay, repeated or not, with their other columns. Columns that are already named
         ``code`` or ``error`` are replaced.
         """
-        points = _on_grid(vectors.drop("code", "error"), vector_col, self.scale)
-        schema = points.select("row").schema.add("code", "binary").add("error", "long")
-        return points.mapInArrow(self._coded, schema).select("row.*", "code", "error")
+        usable = _usable(vectors.drop("code", "error"), vector_col)
+        schema = usable.select("row").schema.add("code", "binary").add("error", "long")
+        return usable.mapInArrow(self._coded, schema).select("row.*", "code", "error")
 
     def decode(self, code: bytes) -> np.ndarray:
         """The vector that a code stands for."""

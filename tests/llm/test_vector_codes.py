@@ -41,9 +41,10 @@ def by_all_distances(vectors: list[list[float]], parts: int, entries: int, round
     return np.array(codebooks), [bytes(code) for code in zip(*codes)], errors.tolist()
 
 
-@given(GRID, GRID, st.integers(1, 5))
-def test_the_trees_find_the_nearest_entry_and_the_lowest_on_ties(points, entries, leaf_points):
-    found, nearest = assign(points, entries, leaf_points), distances(points, entries).argmin(axis=1)
+@given(GRID, GRID, st.integers(1, 5), st.sampled_from([np.int32, np.int64, object]))
+def test_the_trees_find_the_nearest_entry_and_the_lowest_on_ties(points, entries, leaf_points, kind):
+    found = assign(points.astype(kind), entries.astype(kind), leaf_points)
+    nearest = distances(points, entries).argmin(axis=1)
     assert found.codes.tolist() == nearest.tolist()
     assert found.counts.tolist() == np.bincount(nearest, minlength=len(entries)).tolist()
     assert found.sums.tolist() == [points[nearest == entry].sum(axis=0).tolist() for entry in range(len(entries))]
@@ -100,6 +101,29 @@ def test_distances_beyond_a_long_are_still_compared_exactly(spark):
     ]
 
 
+@pytest.mark.parametrize("reach", [16_383, 16_384, 2**30 - 1, 2**30])
+def test_opposite_corners_on_either_side_of_what_32_and_64_bits_hold(spark, reach):
+    vectors = (np.array([[1, 1], [1, 0], [-1, -1], [-1, 1], [1, -1]]) * reach / 1_024).tolist()
+    given_rows = table(spark, list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    quantiser = ProductQuantiser.train(given_rows, parts=1, entries=1, rounds=0)
+    _, codes, errors = by_all_distances(vectors, 1, 1, 0, object)
+    assert rows(quantiser.encode(given_rows).select("vec_id", "code", "error")) == [
+        (key, code, error if error < 2**63 else None) for key, (code, error) in enumerate(zip(codes, errors))
+    ]
+
+
+def test_sums_of_narrow_points_do_not_overflow():
+    points = np.tile(np.int32([[20_000], [-20_000]]), (150_000, 1))
+    for leaf_points in (64, len(points)):
+        assert assign(points, points[:2], leaf_points).sums.tolist() == [[3 * 10**9], [-3 * 10**9]]
+
+
+def test_components_round_down_and_stop_at_the_ends_of_a_long(spark):
+    given_rows = table(spark, [(0, [1e308, -1e308, 2.0**53, -1e-300, -0.0])], "vec_id long, embedding array<double>")
+    quantiser = ProductQuantiser.train(given_rows, parts=1, rounds=1)
+    assert quantiser.codebooks.ravel().tolist() == [2**63 - 1, -(2**63), 2**63 - 1, -1, 0]
+
+
 def test_an_empty_table_has_no_codes(spark, tmp_path):
     table(spark, [], SCHEMA).write.parquet(str(tmp_path / "embeddings.parquet"))
     assert rows(embedding_codes(spark, str(tmp_path))) == []
