@@ -18,6 +18,7 @@ from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,9 @@ SECTION_LENGTH = 1 << 17
 _ORDERS = 4
 # Longer runs of letters, as in scripts without spaces, count as several words.
 _WORD_LETTERS = 16
-_WORDS_AT_ONCE = 8_192
+# A word is hashed by a random factor for each of its places, and for the three letters around it.
+_BY_PLACE = np.random.default_rng(0).integers(2**64, size=_WORD_LETTERS + 3, dtype=np.uint64)
+_WORDS_AT_ONCE = 512
 _TEXT_AT_ONCE = 16 * 1024 * 1024
 # One word, which may be a name or a typing error, weighs at most this many nats against a language.
 _MAX_EVIDENCE = 10.0
@@ -55,11 +58,12 @@ class Columns(NamedTuple):
 
 
 class _Section(NamedTuple):
-    """A section's result, and its words' log-likelihoods in its selected and its two likeliest languages."""
+    """A section's result, and its distinct words' log-likelihoods in its selected and its two likeliest languages."""
 
     lang: str
     score: float
     mixture: dict[str, float]
+    n_words: int
     candidates: Columns
 
 
@@ -142,14 +146,20 @@ def train_language_model(labelled: DataFrame, *, text_col: str = "text", lang_co
     return LanguageModel(checkpoint(packed.select("lang", F.col("seen.feature").alias("features"), logs, unseen)))
 
 
-def _word_logs(texts: list[str], table: np.ndarray) -> list[np.ndarray]:
-    """Per text, every word's log-likelihood in each column of a table of features, and last in a uniform one."""
-    symbols, bounds = _spell(texts)
-    starts, ends = runs(symbols != 0)
-    pieces = -((starts - ends) // _WORD_LETTERS)
-    starts = np.repeat(starts, pieces) + _WORD_LETTERS * places_within(pieces)
-    lengths = np.minimum(np.repeat(ends, pieces) - starts, _WORD_LETTERS)
+def _number_words(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each word, which words with the same n-grams share, and for each number one word that has it."""
+    places, before = places_within(lengths), symbols[starts - 1]
+    letters = symbols[np.repeat(starts, lengths) + places] * _BY_PLACE[places]
+    # The n-grams of a piece of a long run reach into its neighbours.
+    around = _BY_PLACE[_WORD_LETTERS:] @ [symbols[starts - 2] * (before != 0), before, symbols[starts + lengths]]
+    numbers, hashes = pd.factorize(np.add.reduceat(letters, np.cumsum(lengths) - lengths) + around)
+    examples = np.empty(len(hashes), np.int64)
+    examples[numbers] = np.arange(len(numbers))
+    return numbers, examples
+
 
+def _log_likelihoods(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Each word's log-likelihood in every column of a table of features, and last in a uniform one."""
     logs = np.empty((len(starts), table.shape[1] + 1), np.float32)
     logs[:, -1] = -math.log(FEATURES) * lengths
     for first in range(0, len(starts), _WORDS_AT_ONCE):
@@ -158,33 +168,52 @@ def _word_logs(texts: list[str], table: np.ndarray) -> list[np.ndarray]:
         of_letters = sum(table.take(features, axis=0) for features in _features(symbols, letters))
         # The orders describe the same letters, so they are averaged and not added.
         logs[part, :-1] = np.add.reduceat(of_letters, np.cumsum(lengths[part]) - lengths[part]) / _ORDERS
-    return np.split(logs, np.searchsorted(starts, bounds[1:-1]))
+    return logs
+
+
+def counted_words(texts: list[str], table: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per text, the counts and the ``_log_likelihoods`` of its distinct words, in the order of their first use.
+
+    A word is looked up once for all the texts, so the work grows with the vocabulary and hardly with repeats.
+    """
+    symbols, bounds = _spell(texts)
+    starts, ends = runs(symbols != 0)
+    pieces = -((starts - ends) // _WORD_LETTERS)
+    starts = np.repeat(starts, pieces) + _WORD_LETTERS * places_within(pieces)
+    lengths = np.minimum(np.repeat(ends, pieces) - starts, _WORD_LETTERS)
+    numbers, examples = _number_words(symbols, starts, lengths)
+    logs = _log_likelihoods(symbols, starts[examples], lengths[examples], table)
+
+    owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, bounds)))
+    uses, pairs = pd.factorize(owners << 32 | numbers)
+    cuts, counts = np.searchsorted(pairs >> 32, np.arange(1, len(texts))), np.bincount(uses).astype(np.float64)
+    return zip(np.split(counts, cuts), np.split(logs.take(pairs.astype(np.int32), axis=0), cuts))
 
 
-def estimate_proportions(likelihoods: np.ndarray) -> tuple[np.ndarray, float]:
-    """The mixture weights that best explain a matrix of words by languages, and their log-likelihood."""
-    words, languages = likelihoods.shape
+def estimate_proportions(likelihoods: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
+    """The mixture weights that best explain a matrix of counted words by languages, and their log-likelihood."""
+    frequencies, languages = counts / counts.sum(), likelihoods.shape[1]
     shares, change = np.full(languages, 1 / languages), 1.0
     while change > _TOLERANCE:
-        updated = shares * ((1 / likelihoods.dot(shares)).dot(likelihoods) / words)
+        updated = shares * (frequencies / likelihoods.dot(shares)).dot(likelihoods)
         shares, change = updated, np.abs(updated - shares).max()
-    return shares, np.log(likelihoods.dot(shares)).sum()
+    return shares, counts.dot(np.log(likelihoods.dot(shares)))
 
 
-def select_languages(evidence: np.ndarray, penalty: float) -> np.ndarray:
+def select_languages(evidence: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
     """The proportions of a text's languages, with 0 for each one that does not earn its penalty.
 
     Languages are tried in the order of their weight in the mixture of all, whose likelihood no subset can exceed.
     """
     likelihoods = np.exp(evidence)
-    weights, ceiling = estimate_proportions(likelihoods)
+    weights, ceiling = estimate_proportions(likelihoods, counts)
     best, *others = np.argsort(-weights, kind="stable")
-    cost = penalty * math.log(len(evidence) + 1)
-    chosen, shares, fit = [best], 1.0, evidence[:, best].sum()
+    cost = penalty * math.log(counts.sum() + 1)
+    chosen, shares, fit = [best], 1.0, counts.dot(evidence[:, best])
     for candidate in others:
         if ceiling - fit <= cost:
             break
-        wider_shares, wider_fit = estimate_proportions(likelihoods[:, [*chosen, candidate]])
+        wider_shares, wider_fit = estimate_proportions(likelihoods[:, [*chosen, candidate]], counts)
         if wider_fit - fit > cost:
             chosen, shares, fit = [*chosen, candidate], wider_shares, wider_fit
     proportions = np.zeros(len(weights))
@@ -192,28 +221,28 @@ def select_languages(evidence: np.ndarray, penalty: float) -> np.ndarray:
     return proportions
 
 
-def _judge(words: Columns, penalty: float) -> _Section:
+def _judge(words: Columns, counts: np.ndarray, penalty: float) -> _Section:
     """Judge a section by its words' log-likelihoods. The last column, which has no name, stands for unknown scripts."""
     languages, logs = words
     if not len(logs) or not languages:
-        return _Section(UNDETERMINED, 0.0, {}, Columns((), logs[:, :0]))
+        return _Section(UNDETERMINED, 0.0, {}, 0, Columns((), logs[:, :0]))
     evidence = np.maximum(logs - logs.max(axis=1, keepdims=True), -_MAX_EVIDENCE, dtype=np.float64)
-    shares, alone = select_languages(evidence, penalty), evidence.sum(axis=0)
+    shares, alone = select_languages(evidence, counts, penalty), np.einsum("i,ij->j", counts, evidence)
     main = np.argmax(shares[:-1] if shares[:-1].any() else alone[:-1])
     rivals = np.exp(np.minimum(alone[shares == 0] - alone[main], 0)).sum()
     mixture = {lang: share for lang, share in zip(languages, shares.tolist()) if share}
     kept = sorted({*np.flatnonzero(shares[:-1]).tolist(), *np.argsort(-alone[:-1], kind="stable")[:2].tolist()})
     candidates = Columns(tuple(languages[at] for at in kept), logs[:, kept])
-    return _Section(languages[main], min(shares[main] / (1 + rivals), 1.0), mixture, candidates)
+    return _Section(languages[main], min(shares[main] / (1 + rivals), 1.0), mixture, int(counts.sum()), candidates)
 
 
 def _contest(sections: list[str], earlier: Iterator[dict], block: Columns, penalty: float) -> Iterator[_Section]:
     """``_judge`` each section on its ``earlier`` candidates, if there are any, and the languages of a block."""
     for part in in_slices(pa.array(sections, pa.string())):
-        for logs in _word_logs(part.to_pylist(), block.logs):
+        for counts, logs in counted_words(part.to_pylist(), block.logs):
             held = next(earlier, {"languages": [], "logs": b""})
             before = np.frombuffer(held["logs"], np.float32).reshape(len(logs), len(held["languages"]))
-            yield _judge(Columns((*held["languages"], *block.languages), np.hstack([before, logs])), penalty)
+            yield _judge(Columns((*held["languages"], *block.languages), np.hstack([before, logs])), counts, penalty)
 
 
 def _candidates(sections: list[_Section]) -> list[tuple]:
@@ -222,8 +251,8 @@ def _candidates(sections: list[_Section]) -> list[tuple]:
 
 def _result(sections: list[_Section]) -> tuple[str, float, list]:
     """A text's result: that of its sections, each weighted by its words."""
-    words, mixture, scores = [len(section.candidates.logs) for section in sections], Counter(), Counter()
-    for (main, score, shares, _), count in zip(sections, words):
+    words, mixture, scores = [section.n_words for section in sections], Counter(), Counter()
+    for main, score, shares, count, _ in sections:
         for lang, share in shares.items():
             mixture[lang] += share * count
             scores[lang] += (score if lang == main else share) * count

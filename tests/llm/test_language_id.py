@@ -9,9 +9,17 @@ from itertools import product
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from flowgravity.llm.language_id import FEATURES, estimate_proportions, identify_languages, train_language_model
+from flowgravity.llm.language_id import (
+    FEATURES,
+    counted_words,
+    estimate_proportions,
+    identify_languages,
+    train_language_model,
+)
 from flowgravity.llm.queries import document_languages, read_table
 from tests.llm.corpus import SYLLABLES, prose, table
 
@@ -47,10 +55,24 @@ def test_proportions_are_estimated_and_a_stray_word_adds_no_language(spark, mode
     assert (long.lang, long.score) == ("cc", pytest.approx(0.6, abs=0.01))
 
 
-def test_the_estimate_maximises_the_likelihood():
+@pytest.mark.parametrize("counts", [np.ones(200), np.tile([1.0, 2.0], 100)])
+def test_the_estimate_maximises_the_likelihood(counts):
     likelihoods = np.random.default_rng(0).uniform(0.01, 1, (200, 2)) ** 4
-    best = max(np.log(likelihoods @ (share, 1 - share)).sum() for share in np.linspace(0, 1, 1_001))
-    assert estimate_proportions(likelihoods)[1] == pytest.approx(best, abs=0.01)
+    best = max(counts @ np.log(likelihoods @ (share, 1 - share)) for share in np.linspace(0, 1, 1_001))
+    assert estimate_proportions(likelihoods, counts)[1] == pytest.approx(best, abs=0.01)
+
+
+@given(st.lists(st.lists(st.sampled_from(["a", "ab", "Ba", "é", "a" * 15, " ", "1"])).map("".join), min_size=1))
+def test_counting_equal_words_once_loses_no_word_and_mixes_no_texts(texts):
+    logs = np.random.default_rng(0).integers(-1_000, 0, (FEATURES, 2)).astype(np.float32)
+
+    def spelled_out(counts: np.ndarray, words: np.ndarray) -> Counter:
+        return Counter(map(tuple, np.repeat(words, counts.astype(int), axis=0).tolist()))
+
+    for text, (counts, words) in zip(texts, counted_words(texts, logs), strict=True):
+        apart = [spelled_out(*next(counted_words([word], logs))) for word in text.replace("1", " ").split()]
+        assert spelled_out(counts, words) == sum(apart, Counter())
+        assert words.tolist() == next(counted_words([text], logs))[1].tolist()
 
 
 def by_all_subsets(taught: list[tuple[str, str]], text: str) -> dict[str, float]:
@@ -84,7 +106,7 @@ def test_mixtures_equal_those_of_a_search_over_all_sets_of_languages(spark, bloc
     assert [one.mixture for one in found] == [pytest.approx(by_all_subsets(taught, text), abs=0.015) for text in texts]
 
 
-def test_six_hundred_languages_and_a_long_text_that_mixes_the_first_and_the_last(spark):
+def test_six_hundred_languages_and_a_text_of_ten_megabytes_that_mixes_the_first_and_the_last(spark):
     rng = random.Random(4)
     alphabets = {f"l{at:03d}": [chr(0x4E00 + 3 * at + step) for step in range(3)] for at in range(600)}
 
@@ -92,7 +114,7 @@ def test_six_hundred_languages_and_a_long_text_that_mixes_the_first_and_the_last
         return " ".join("".join(rng.choices(alphabets[lang], k=3)) for _ in range(words))
 
     model = train_language_model(table(spark, [(written(lang, 30), lang) for lang in alphabets], LABELLED))
-    long = f"{written('l000', 30_000)} {written('l599', 50_000)}"
+    long = f"{written('l000', 375_000)} {written('l599', 625_000)}"
     *short, mixed = identified(spark, model, [*(written(lang, 6) for lang in list(alphabets)[::13]), long])
     assert [one.lang for one in short] == list(alphabets)[::13]
     assert mixed.mixture == pytest.approx({"l000": 0.375, "l599": 0.625}, abs=0.01)
