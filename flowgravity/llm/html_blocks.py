@@ -13,8 +13,9 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-# Around the article; in it under a name that may mean furniture; in it; and in it under the mark of an article.
-FRAME, DOUBTED, PLAIN, ARTICLE = range(4)
+# Around the article; in it under a name that may mean furniture; in it; among the paragraphs that go on from its title;
+# and under the mark of an article.
+FRAME, DOUBTED, PLAIN, STORY, ARTICLE = range(5)
 
 # Elements of HTML by what they mean here.
 _RAW_TEXT = "script style title textarea noscript iframe noembed noframes".split()
@@ -91,6 +92,8 @@ class _Region:
 
 
 class _Element(NamedTuple):
+    """An open element. In a paragraph or heading, ``paragraph_of`` is its parent, unless that is the whole page."""
+
     tag: str
     rank: int
     region: _Region
@@ -98,6 +101,7 @@ class _Element(NamedTuple):
     muted: bool
     in_link: bool
     first_block: int
+    paragraph_of: _Element | None = None
 
 
 class _Found(NamedTuple):
@@ -106,6 +110,7 @@ class _Found(NamedTuple):
     region: _Region
     is_title: bool
     is_link: bool
+    paragraph_of: _Element | None
 
 
 def _suspicion(name: str, may_be_topic: bool) -> int:
@@ -166,7 +171,7 @@ class _Page:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             is_title, is_link = bool(self._open_tags.get("h1")), 2 * self._linked > len(text)
             region = self._holder.region
-            self.blocks.append(_Found(text, self._holder.rank, region, is_title, is_link))
+            self.blocks.append(_Found(text, self._holder.rank, region, is_title, is_link, self._holder.paragraph_of))
             region.own += 0 if is_link else len(text)
             region.titled |= is_title
         self._pieces, self._linked = [], 0
@@ -198,7 +203,9 @@ class _Page:
         # A small control inside a sentence is left out, but not the blocks that follow if it is never closed.
         muted = is_inline and (parent.muted or suspicion == _BY_NAME)
         unseen = parent.unseen or hidden or tag in _NOT_TEXT
-        return _Element(tag, rank, region, unseen, muted, parent.in_link or tag == "a", len(self.blocks))
+        is_paragraph = (tag == "p" or tag in _HEADINGS) and parent.tag not in ("", "html", "body")
+        paragraph_of = parent if is_paragraph else parent.paragraph_of if is_inline else None
+        return _Element(tag, rank, region, unseen, muted, parent.in_link or tag == "a", len(self.blocks), paragraph_of)
 
     def _close(self, tag: str) -> None:
         depth = self._open_tags.get(tag, 0)
@@ -238,14 +245,32 @@ def _prose(blocks: Iterable[_Found]) -> int:
     return sum(len(block.text) for block in blocks if not block.is_link)
 
 
+def _title(page: _Page, zones: list[int]) -> int:
+    """The position of the last main heading in the prose, or -1."""
+    return max((at for at, block in enumerate(page.blocks) if block.is_title and zones[at] == PLAIN), default=-1)
+
+
+def _with_story(page: _Page, zones: list[int]) -> list[int]:
+    """Make the title, the next paragraph and its siblings the ``STORY``, if their parent holds or follows the title.
+
+    No length of a text takes part, so all pages of one layout put the same block into the same zone.
+    """
+    title = _title(page, zones)
+    parents = [one.paragraph_of if at > title and zones[at] == PLAIN else None for at, one in enumerate(page.blocks)]
+    story = next(filter(None, parents), None)
+    if title < 0 or not story or story.first_block > title + 1:
+        return zones
+    return [STORY if at == title or parents[at] is story else zone for at, zone in enumerate(zones)]
+
+
 def _unmarked(page: _Page) -> list[Block]:
     zones = [FRAME if block.is_link else block.region.zone for block in page.blocks]
-    title = max((at for at, block in enumerate(page.blocks) if block.is_title and zones[at] == PLAIN), default=-1)
+    title = _title(page, zones)
     around = [held for held in page.ranges if title in held]
     starts, stops = sorted(held.start for held in around), sorted(held.stop for held in around)
     return [
         Block(block.text, zone, len(around) - bisect_right(starts, at) + bisect_right(stops, at))
-        for at, (block, zone) in enumerate(zip(page.blocks, zones))
+        for at, (block, zone) in enumerate(zip(page.blocks, _with_story(page, zones)))
     ]
 
 
@@ -255,7 +280,7 @@ def visible_blocks(markup: str) -> list[Block]:
     Forms, and elements whose tag or name says menu, header, footer, sidebar, notice, advert or comments, are the
     ``FRAME``, unless they wrap the story. A name that may just as well be a topic only makes its text ``DOUBTED``. If
     an ``article``, or else a ``main``, has the title or a fair part of the text, all outside it is frame. Otherwise
-    lists of links are.
+    lists of links are. Without a marked article, the paragraphs that go on from the title are the ``STORY``.
     """
     page = _Page(markup)
     _settle(page.regions)
@@ -272,7 +297,8 @@ def visible_blocks(markup: str) -> list[Block]:
             return FRAME
         return sure if block.region.zone == PLAIN else block.region.zone
 
-    return [Block(block.text, zone(block), 0) for block in page.blocks]
+    zones = _with_story(page, list(map(zone, page.blocks)))
+    return [Block(block.text, own, 0) for block, own in zip(page.blocks, zones)]
 
 
 def main_blocks(blocks: Sequence[Block]) -> list[str]:

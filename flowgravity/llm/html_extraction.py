@@ -40,7 +40,7 @@ SHARD_BYTES = 4 * 1024 * 1024
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]+)"
 _SHARDS_PER_STRIPE = 4
 # The first exchange knows a run by these bits of its hash, which leaves a dozen free counters for each in use.
-_COUNTER_MASK = (1 << 27) - 1
+_COUNTER_MASK = (1 << 28) - 1
 _MESSAGE = pa.schema(
     {"host": pa.string()} | dict.fromkeys(("shard", "stripe", "host_pages"), pa.int64()) | {"content": pa.binary()}
 )
@@ -89,7 +89,8 @@ class Boilerplate:
 
     In the frame of a page two suffice, and under a doubtful name ``least_pages``. Elsewhere it takes ``template_pages``
     however large the host is, or ``least_pages`` that are ``least_share`` of a small host. Articles quote each other,
-    so inside a marked one it takes ``article_pages`` that are ``article_share`` of the host.
+    so inside a marked one it takes ``article_pages`` that are ``article_share`` of the host, and among the paragraphs
+    that go on from the title of an unmarked one at least ``story_share`` of the host.
 
     Copies of a story do not make it a template. Outside the frame, as many of a run's pages as it needs, up to
     ``template_pages``, must each have a different text of their own that is half of their prose or more.
@@ -101,11 +102,13 @@ class Boilerplate:
     article_pages: int = 5
     article_share: float = 0.8
     template_pages: int = 10
+    story_share: float = 0.2
 
     def pages_needed(self, host_pages: int) -> np.ndarray:
         """The bound of each zone."""
         plain = min(self.template_pages, max(self.least_pages, self.least_share * host_pages))
-        return np.array([2, self.least_pages, plain, max(self.article_pages, self.article_share * host_pages)])
+        story = max(plain, self.story_share * host_pages)
+        return np.array([2, self.least_pages, plain, story, max(self.article_pages, self.article_share * host_pages)])
 
     def _stream(self, shard: pa.Table) -> TokenStream:
         return TokenStream(_pages(shard), self.run_length)

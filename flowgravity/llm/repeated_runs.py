@@ -10,7 +10,7 @@ from flowgravity.llm.html_blocks import ARTICLE, FRAME, Block
 from flowgravity.llm.words import hash_windows, hash_words, runs
 
 # A run is named by a hash whose lowest bits are its zone.
-ZONE_MASK = 3
+ZONE_MASK = 7
 
 # Every block begins and ends with two tokens for its edge, so a short block that repeats whole is a long run.
 _EDGE, _EDGE_TOKENS = " \n \n ", 2

@@ -11,10 +11,11 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from flowgravity.llm.html_blocks import FRAME, PLAIN, Block, main_blocks, visible_blocks
+from flowgravity.llm.html_blocks import FRAME, PLAIN, STORY, Block, main_blocks, visible_blocks
 from flowgravity.llm.html_extraction import Boilerplate, extract_main_text
-from flowgravity.llm.queries import page_texts
+from flowgravity.llm.queries import page_texts, read_table
 from flowgravity.llm.repeated_runs import TokenStream, suffix_array, unique_runs
 from tests.llm.corpus import edited, prose, table
 from tests.support import rows, source_rows
@@ -71,6 +72,21 @@ def test_a_wrapper_of_the_story_stays_whatever_its_name(wrapper, title):
     assert by_markup(markup) == [title, story][not title :]
 
 
+@pytest.mark.parametrize(
+    ("markup", "story"),
+    [
+        ("<div><p>x<h1>T</h1><p><b>a<br><p>b<div><p>x</div><p class=ad>x<p>c</div><div><p>x</div>", "Tabc"),
+        ("<main><h1>T</h1><div><p>a<h2>b</h2></div><p>x</main>", "Tab"),
+        ("<h1>T</h1><div>x</div><div><p>x</div>", ""),
+        ("<body><h1>T</h1><p>x<p>x</body>", ""),
+        ("<div><p>x<p>x</div>", ""),
+        ("<article><h1>T</h1><p>x</article>", ""),
+    ],
+)
+def test_the_story_is_the_paragraphs_that_go_on_from_the_title(markup, story):
+    assert "".join(block.text for block in visible_blocks(markup) if block.zone == STORY) == story
+
+
 def test_numeric_references_of_any_length():
     assert by_markup(f"a&#{'9' * 5_000};b&#{'0' * 5_000}65;&#x{'f' * 5_000};") == ["a\ufffdbA\ufffd"]
 
@@ -152,6 +168,20 @@ def test_every_template_of_a_host_goes_while_copies_and_quotations_stay(spark, s
     assert rows(result.select("page_id", "url", "text")) == [(key, url, text) for key, url, _, text in keyed]
 
 
+def test_unmarked_stories_keep_a_paragraph_that_a_few_share_and_lose_templates(spark):
+    # The site, its notices and its stories are made up for the test.
+    rng = random.Random(8)
+    *pleas, quoted, box = (prose(rng, 15) for _ in range(5))
+    pages = []
+    for key in range(180):
+        title, *blocks = [f"Story {key}", prose(rng, 40), *[quoted] * (key % 10 == 0), prose(rng, 40)]
+        inset = f"<div><p>{box}</div>" * (key % 10 == 1)
+        markup = f"<div><h1>{title}</h1><p>{'<p>'.join(blocks)}{inset}<p>{pleas[key % 3]}</div>"
+        pages.append((key, "//stories.example.org", markup, "\n\n".join([title, *blocks])))
+    result = extract_main_text(table(spark, [page[:3] for page in pages], SCHEMA), shard_pages=32)
+    assert rows(result.select("page_id", "text")) == [(key, text) for key, _, _, text in pages]
+
+
 def test_near_copies_of_a_story_keep_it(spark):
     rng = random.Random(7)
     story, pages = prose(rng, 200), []
@@ -212,13 +242,14 @@ def by_all_substrings(pages: list[list[Block]], rule: Boilerplate) -> list[tuple
 @pytest.mark.parametrize("shard_pages", [256, 2])
 def test_random_hosts_equal_a_search_of_all_substrings(spark, shard_pages):
     rng, given_rows, expected = random.Random(9), [], []
-    for host, size in enumerate([1, 2, 4, 6, 12, 25, 60]):
+    for host, size in enumerate([1, 2, 4, 6, 12, 25, 60, 70]):
         shared, made = [prose(rng, rng.randint(3, 14), "bb") for _ in range(max(size // 6, 2))], []
         for _ in range(size):
             menu, notice, box, quoted, plea = rng.choices(shared, k=5)
             tag = "article" if host == 3 else rng.choice(["div", "div", "main", "article"])
             story = f"<p>{prose(rng, rng.choice([9, 70, 90]))} {quoted}<p class=social-feed>{box}<p>{plea} {shared[0]}"
-            made.append(f"<nav>{menu}</nav><div>{notice}</div><{tag}>{story}</{tag}>")
+            title = "<h1>News</h1>" * (host == 7)
+            made.append(f"<nav>{menu}</nav><div>{notice}</div><{tag}>{title}{story}</{tag}>")
         given_rows += [(len(given_rows) + at, f"//{host}.example.org", markup) for at, markup in enumerate(made)]
         expected += by_all_substrings(list(map(visible_blocks, made)), Boilerplate())
     found = extract_main_text(table(spark, given_rows, SCHEMA), shard_pages=shard_pages)
@@ -237,6 +268,9 @@ def test_the_sample_keeps_its_articles_and_loses_furniture_to_repeats(spark, sam
     assert {row.page_id: row.text for row in found} == expected
     assert sum(row.repeated_words for row in found) > sum(row.framing_words for row in found) > 0
 
+    unmarked = read_table(spark, folder, "pages").withColumn("html", F.regexp_replace("html", "(</?)article", "$1div"))
+    assert {row.page_id: row.text for row in extract_main_text(unmarked).collect()} == expected
+
 
 def test_an_empty_table_has_no_pages(spark):
     assert rows(extract_main_text(table(spark, [], SCHEMA))) == []
