@@ -21,8 +21,8 @@ from pyspark.sql.types import StructType
 from flowgravity.runtime import hadoop_path, read_file
 
 REPLACE, APPEND, UPSERT, COMPACT = "replace", "append", "upsert", "compact"
-# Readers merge the writes since the last full version. A new full one is written once they are this many,
-# or as large as that version, so rewriting costs no more than a constant factor on what is written.
+# Readers merge the writes since the last full version. A new full one is written once they are as large as that
+# version, or this many. So a large table that gets only small writes is rewritten whole after every hundred.
 MAX_PENDING_WRITES = 100
 
 _DELETED = "is_deleted"
