@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 
 from flowgravity.llm.html_blocks import ARTICLE, FRAME, Block
 from flowgravity.llm.words import hash_windows, hash_words, runs
@@ -16,17 +17,30 @@ ZONE_MASK = 7
 _EDGE, _EDGE_TOKENS = " \n \n ", 2
 
 
+def _stable_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of non-negative keys by key and position, and the keys in that order.
+
+    Where a key and its position fit into one integer, sorting those is several times as fast as an indirect sort.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(keys, kind="stable")
+        return order, keys[order]
+    packed = np.sort(keys << bits | np.arange(len(keys)))
+    return packed & ((1 << bits) - 1), packed >> bits
+
+
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions in the order of their suffixes, and their ranks, by prefix doubling (Manber and Myers, 1993).
 
     Suffixes are compared on ``depth`` tokens. Those that agree so far share a rank and stay in order of position.
     """
-    keys, compared, base = tokens, 1, len(tokens) + 1
+    keys, compared, base = pd.factorize(tokens, sort=True)[0], 1, len(tokens) + 1
     while True:
-        order = np.argsort(keys)
-        in_order = np.cumsum(np.diff(keys[order], prepend=keys[order[:1]]) != 0) + 1
+        order, ascending = _stable_order(keys)
+        in_order = np.cumsum(np.diff(ascending, prepend=-1) != 0)
         if compared >= depth:
-            return np.sort(in_order * base + order) - in_order * base, in_order
+            return order, in_order
         ranks = np.empty(len(keys), np.int64)
         ranks[order] = in_order
         step = min(compared, depth - compared)

@@ -107,6 +107,12 @@ def test_suffixes_are_sorted_to_the_given_depth(tokens, depth):
     assert len(set(ranks)) == len({tuple(tokens[at : at + depth]) for at in order})
 
 
+def test_suffixes_of_a_stream_too_long_for_packed_keys():
+    tokens = np.random.default_rng(0).integers(1, 2**31, 2_200_000)
+    order, _ = suffix_array(tokens.astype(np.uint64), 2)
+    assert np.array_equal(order, np.argsort(tokens << 32 | np.append(tokens[1:], 0), kind="stable"))
+
+
 @given(st.lists(st.lists(st.sampled_from("ab"), max_size=12), max_size=5))
 def test_a_run_counts_once_per_page_and_never_spans_two(pages):
     streams = [["|", "|", *page, "|", "|"] for page in pages]
