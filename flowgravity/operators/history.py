@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowgravity.operators.ordering import aggregated_in_order, lookup_order, network_load
+from flowgravity.operators.reports import winning_report
 from flowgravity.operators.reshape import number_large_groups
-from flowgravity.runtime import broadcast_if_small, checkpoint, having_key
-from flowgravity.settings import NETWORK_KEY, REPORT_KEY
+from flowgravity.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, checkpoint, count_rows, having_key
+from flowgravity.settings import LOOKUP_ORDER, NETWORK_KEY, REPORT_KEY
 
 SIGHTING_KEY, VERSION_KEY = [*REPORT_KEY, "fetched_at"], [*REPORT_KEY, "version_no"]
 # A report that has been seen more often than this is not sorted in one task.
@@ -16,11 +18,21 @@ SIGHTINGS_PER_TASK = 1_000_000
 
 def sightings(reports: DataFrame) -> DataFrame:
     """One row per report and time at which it was fetched, with the largest value that it had then."""
-    return reports.groupBy(*SIGHTING_KEY).agg(F.max("value").alias("value"))
+    grouped = reports.groupBy(*lookup_order(SIGHTING_KEY)).agg(winning_report().alias("winner"))
+    return grouped.select(*SIGHTING_KEY, "winner.value")
+
+
+def ordered_sightings(reports: DataFrame) -> DataFrame:
+    """The ``sightings`` in ranges of the lookup order."""
+    return aggregated_in_order(reports, SIGHTING_KEY, sightings)
+
+
+def _in_order(versions: DataFrame) -> DataFrame:
+    return versions.orderBy(*lookup_order(VERSION_KEY))
 
 
 def _versions_by_window(seen: DataFrame) -> DataFrame:
-    in_time = Window.partitionBy(*REPORT_KEY).orderBy("fetched_at")
+    in_time = Window.partitionBy(*lookup_order(REPORT_KEY)).orderBy("fetched_at")
     whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placed = seen.withColumns({"place": F.row_number().over(in_time), "count": F.count("*").over(whole)})
     changes = placed.withColumn("before", F.lag("value").over(in_time)).where("NOT value <=> before")
@@ -39,30 +51,52 @@ def _versions_by_joins(seen: DataFrame) -> DataFrame:
     return numbered.join(later, VERSION_KEY, "left")
 
 
-def report_versions(seen: DataFrame, sightings_per_task: int = SIGHTINGS_PER_TASK) -> DataFrame:
-    """From stored ``sightings``, one row per longest run of equal values; the last has no ``valid_to``."""
+def report_versions(seen: DataFrame, sightings_per_task: int = SIGHTINGS_PER_TASK, repeats: bool = False) -> DataFrame:
+    """From stored ``sightings``, one row per longest run of equal values; the last has no ``valid_to``.
+
+    With ``repeats``, a sighting may come several times, and its largest value counts. The result is in lookup order.
+    """
 
     def finish(versions: DataFrame) -> DataFrame:
         period = "fetched_at AS valid_from", "next.fetched_at AS valid_to"
         n_sightings = "coalesce(next.place, count + 1) - place AS n_sightings"
         return versions.selectExpr(*REPORT_KEY, "int(version_no) AS version_no", "value", *period, n_sightings)
 
+    def once(rows: DataFrame) -> DataFrame:
+        return sightings(rows) if repeats else rows
+
+    tasks, largest = network_load(seen)
+    if largest <= sightings_per_task:
+        in_ranges = once(seen.repartitionByRange(tasks, *LOOKUP_ORDER))
+        return finish(_versions_by_window(in_ranges)).sortWithinPartitions(*lookup_order(REPORT_KEY))
+
+    seen = checkpoint(once(seen)) if repeats else seen
     hot = checkpoint(seen.groupBy(*REPORT_KEY).count().where(F.col("count") > sightings_per_task))
     if hot.isEmpty():
-        return finish(_versions_by_window(seen))
+        return _in_order(finish(_versions_by_window(seen)))
     hot = broadcast_if_small(hot)
     usual = finish(_versions_by_window(seen.join(hot, REPORT_KEY, "left_anti")))
-    return usual.union(finish(_versions_by_joins(seen.join(hot, REPORT_KEY))))
+    return _in_order(usual.union(finish(_versions_by_joins(seen.join(hot, REPORT_KEY)))))
 
 
 def sighting_updates(stored: DataFrame, reports: DataFrame) -> DataFrame:
-    """The rows to upsert into the stored sightings for new reports."""
-    incoming = checkpoint(sightings(reports))
-    return sightings(having_key(stored, incoming.select(*SIGHTING_KEY), NETWORK_KEY).unionByName(incoming))
+    """The rows to upsert into the stored sightings for new reports, in lookup order.
+
+    Only what was seen at the very same time can compete with a report, and answers are far fewer than their records.
+    """
+    times = checkpoint(reports.select(*NETWORK_KEY, "fetched_at").distinct())
+    if count_rows(times) > MAX_BROADCAST_ROWS:
+        instant = F.unix_micros("fetched_at")
+        times = times.where(instant <= F.lit(stored.agg(F.max(instant)).first()[0]))
+    rivals = checkpoint(having_key(stored, times, NETWORK_KEY))
+    return ordered_sightings(rivals.unionByName(reports.select(*rivals.columns)))
 
 
 def version_updates(stored: DataFrame, seen: DataFrame, news: DataFrame) -> DataFrame:
-    """All versions of the reports that have ``news``. A stored version that is no longer one has a null value."""
+    """All versions of the reports that have ``news``, in lookup order.
+
+    A stored version that is no longer one has a null value. ``seen`` may hold a sighting more than once.
+    """
     touched = checkpoint(news.select(*REPORT_KEY).distinct())
-    versions = report_versions(checkpoint(having_key(seen, touched, NETWORK_KEY)))
-    return versions.join(having_key(stored, touched, NETWORK_KEY).select(*VERSION_KEY), VERSION_KEY, "full")
+    versions = report_versions(checkpoint(having_key(seen, touched, NETWORK_KEY)), repeats=True)
+    return _in_order(versions.join(having_key(stored, touched, NETWORK_KEY).select(*VERSION_KEY), VERSION_KEY, "full"))

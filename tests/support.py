@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import redirect_stdout
 from pathlib import Path
 from unittest import mock
 
@@ -93,6 +96,13 @@ def rows(df: DataFrame) -> list[tuple]:
     return sorted(map(tuple, df.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_steps(df: DataFrame) -> list[str]:
+    """The names of the steps in a frame's physical plan."""
+    with redirect_stdout(io.StringIO()) as plan:
+        df.explain("formatted")
+    return re.findall(r"^\(\d+\) (\w+)", plan.getvalue(), re.MULTILINE)
+
+
 def measured(df: DataFrame, step: str, metric: str) -> int:
     """The total of a metric over the steps of one kind in the plan of a frame that has been collected."""
 
