@@ -5,13 +5,20 @@ from __future__ import annotations
 import pytest
 
 from flowgravity import runtime
-from flowgravity.operators import history, ordering
+from flowgravity.operators import history, ordering, revisions
 from flowgravity.plans import refresh
 from flowgravity.runtime import checkpoint
 from flowgravity.sources import changes, tables
 from flowgravity.sources.tables import Table
 from tests.small_world import json_body, record, response
-from tests.support import assert_same, by_sql, land, plan_steps, stopping_at, write_sources
+from tests.support import assert_same, by_sql, land, plan_steps, rows, stopping_at, write_sources
+
+
+def exports(spark, *reports: tuple[str, int, float]):
+    """Stored reports of one country's exports in one year and product, from (partner, second fetched, value)."""
+    given = spark.createDataFrame(list(reports), "geo_to string, second int, value double")
+    key = "2001 AS year", "'27' AS product", "'export' AS direction", "'A' AS geo_from", "geo_to"
+    return checkpoint(given.selectExpr(*key, "value", "timestamp_seconds(second) AS fetched_at"))
 
 
 def test_many_keys_are_not_broadcast_however_small_their_files(spark, monkeypatch):
@@ -47,3 +54,15 @@ def test_a_bulk_delivery_is_merged_into_the_history_in_one_write(spark, tmp_path
     seen = Table(spark, f"{out_dir}/report_sightings").unmerged()
     assert plan_steps(history.report_versions(seen, repeats=True)).count("Exchange") == 1
     assert_same(history.report_versions(seen, per_task, repeats=True), by_sql("report_history_build", data_dir))
+
+
+@pytest.mark.parametrize(("per_task", "shuffles"), [(1_000, 1), (2, 2)])
+def test_many_reports_are_merged_in_one_shuffle_unless_one_may_be_hot(spark, monkeypatch, per_task, shuffles):
+    for module in (runtime, revisions):
+        monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(ordering, "REPORTS_PER_TASK", per_task)
+    store = revisions.initial_store(exports(spark, ("B", 5, 1.0), ("B", 4, 9.0), ("C", 5, 2.0), ("D", 5, 3.0)))
+    incoming = exports(spark, ("B", 6, 4.0), ("B", 6, 4.0), ("B", 6, 3.0), ("C", 1, 7.0), ("E", 1, 8.0))
+    updates = revisions.report_updates(checkpoint(store), incoming)
+    assert rows(updates.select("geo_to", "value", "old_value")) == [("B", 4, 1), ("E", 8, None)]
+    assert plan_steps(store).count("Exchange") == plan_steps(updates).count("Exchange") == shuffles
