@@ -11,7 +11,7 @@ from flowgravity.runtime import checkpoint
 from flowgravity.sources import changes, tables
 from flowgravity.sources.tables import Table
 from tests.small_world import json_body, record, response
-from tests.support import assert_same, by_sql, land, plan_steps, rows, stopping_at, write_sources
+from tests.support import assert_same, by_sql, land, measured, plan_steps, rows, stopping_at, write_sources
 
 
 def exports(spark, *reports: tuple[str, int, float]):
@@ -66,3 +66,16 @@ def test_many_reports_are_merged_in_one_shuffle_unless_one_may_be_hot(spark, mon
     updates = revisions.report_updates(checkpoint(store), incoming)
     assert rows(updates.select("geo_to", "value", "old_value")) == [("B", 4, 1), ("E", 8, None)]
     assert plan_steps(store).count("Exchange") == plan_steps(updates).count("Exchange") == shuffles
+
+
+def test_many_revised_pairs_do_not_send_the_zeros_of_the_panel_through_a_shuffle(spark, monkeypatch):
+    for module in (runtime, revisions):
+        monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", 1)
+    key = "2001 AS year", "'27' AS product", "'A' AS geo_from", "string(id) AS geo_to"
+    figures = "if(id < 3, 5D, 0D) AS value", "if(id = 3, 2D, NULL) AS old_value"
+    cells = checkpoint(spark.range(1_000).selectExpr(*key, *figures))
+    revised = exports(spark, ("0", 2, 4.0), ("1", 2, 0.0), ("3", 2, 6.0), ("4", 2, 7.0))
+    store = exports(spark, ("0", 1, 5.0), ("1", 1, 5.0), ("2", 1, 5.0)).union(revised)
+    changed = revisions._flow_changes(cells, store, revised).select("geo_to", "old_value", "value")
+    assert rows(changed) == [("0", 5, 4), ("1", 5, 0), ("3", 2, 6), ("4", 0, 7)]
+    assert 0 < measured(changed, "Exchange", "shuffleRecordsWritten") < 50
