@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowgravity.functions.numeric import finite, sum_where
+from flowgravity.operators.newton import ROWS_PER_TASK
 from flowgravity.operators.panel import Panel, dominant_cells, every_cell
-from flowgravity.operators.ppml import fit_and_score, fit_ppml, score_ppml
+from flowgravity.operators.ppml import fit_and_score, fit_ppml, fit_with_slices, score_ppml
 from flowgravity.operators.reshape import for_each, nest_groups
 from flowgravity.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, checkpoint
-from flowgravity.settings import AGREEMENTS, FLOW_KEY, NETWORK_KEY, YEARS
+from flowgravity.settings import AGREEMENTS, FLOW_KEY, LOOKUP_ORDER, NETWORK_KEY, YEARS
 
 PANEL_FIGURES = ("value", *AGREEMENTS, "gdp_from", "gdp_to", "distance_km", "spread_from", "spread_to", "ei")
 
@@ -61,6 +62,13 @@ def _keyed_by_nodes(covariate: DataFrame, panel: Panel, **ends: str) -> DataFram
     return F.broadcast(by_nodes) if bound <= MAX_BROADCAST_ROWS else broadcast_if_small(checkpoint(by_nodes))
 
 
+def _are_broadcast(panel: Panel, *covariates: DataFrame | None) -> bool:
+    """Whether ``_keyed_by_nodes`` is sure to broadcast all the covariates that are given."""
+    if panel.side**2 * len(panel.years) <= MAX_BROADCAST_ROWS:
+        return True
+    return all(covariate is None or covariate.count() <= MAX_BROADCAST_ROWS for covariate in covariates)
+
+
 def _at_both_ends(rows: DataFrame, panel: Panel, covariate: DataFrame, figure: str) -> DataFrame:
     by_node = _keyed_by_nodes(covariate.select("year", "geo", figure), panel, node="geo")
     for end, suffix in (("origin", "from"), ("destination", "to")):
@@ -73,13 +81,13 @@ def _for_the_pair(rows: DataFrame, panel: Panel, covariate: DataFrame) -> DataFr
     return rows.join(by_nodes, [key for key in ("year", "origin", "destination") if key in by_nodes.columns], "left")
 
 
-def _with_exporter_importance(rows: DataFrame, panel: Panel, importance: DataFrame) -> DataFrame:
+def _with_scores(rows: DataFrame, panel: Panel, importance: DataFrame) -> DataFrame:
     """Scores are joined one network at a time, the way the rows are partitioned, so those stay where they are."""
     by_node = panel.numbered(importance.select(*NETWORK_KEY, "geo_omit", "ei"), node="geo_omit")
     aligned = F.when(F.col("nodes.node") == F.sequence(F.lit(0), F.lit(panel.side - 1)), F.col("nodes.ei"))
     scores = aligned.otherwise(F.raise_error("the importance scores are not for the panel's countries"))
     nested = nest_groups(by_node, NETWORK_KEY, "nodes").select(*NETWORK_KEY, scores.alias("scores"))
-    return rows.join(nested, NETWORK_KEY, "left").withColumn("ei", F.get("scores", "origin"))
+    return rows.join(nested, NETWORK_KEY, "left")
 
 
 def gravity_panel(
@@ -90,14 +98,23 @@ def gravity_panel(
     spreads: DataFrame | None = None,
     importance: DataFrame | None = None,
     directed: bool = False,
+    in_order: bool = False,
 ) -> DataFrame:
     """The larger direction of every pair, or both if ``directed``, with the covariates that are given.
 
     A missing figure is null and a missing agreement false. ``importance`` scores all the panel's countries.
+    ``in_order`` gives the rows in ranges of the lookup order.
     """
-    rows = every_cell(panel).where("origin != destination") if directed else dominant_cells(panel)
+    # Pairs that are generated in order stay so only while their covariates are broadcast.
+    stays_in_order = in_order and not directed and _are_broadcast(panel, agreements, gdp, distances, spreads)
+    if stays_in_order:
+        networks = panel.networks if importance is None else _with_scores(panel.networks, panel, importance)
+        rows = dominant_cells(replace(panel, networks=networks), in_order=True)
+    else:
+        rows = every_cell(panel).where("origin != destination") if directed else dominant_cells(panel)
+        rows = rows if importance is None else _with_scores(rows, panel, importance)
     if importance is not None:
-        rows = _with_exporter_importance(rows, panel, importance)
+        rows = rows.withColumn("ei", F.get("scores", "origin"))
     if agreements is not None:
         rows = _for_the_pair(rows, panel, agreements).fillna(False, list(AGREEMENTS))
     if gdp is not None:
@@ -106,7 +123,8 @@ def gravity_panel(
         rows = _for_the_pair(rows, panel, distances)
     if spreads is not None:
         rows = _at_both_ends(rows, panel, spreads, "spread")
-    return panel.coded(rows).select(*FLOW_KEY, *(column for column in PANEL_FIGURES if column in rows.columns))
+    rows = panel.coded(rows).select(*FLOW_KEY, *(column for column in PANEL_FIGURES if column in rows.columns))
+    return rows.orderBy(*LOOKUP_ORDER) if in_order and not stays_in_order else rows
 
 
 def model_frame(panel: DataFrame) -> DataFrame:
@@ -135,14 +153,19 @@ def _model_rows(frame: DataFrame, model: Specification) -> DataFrame:
 def fit_specifications(frame: DataFrame, models: Sequence[Specification], pairs: int | None = None) -> DataFrame:
     """The fit table of several specifications; those with the same grouping share one pass over the frame.
 
+    If all years of a product fit into a task, the yearly and the pooled ones share it too.
     ``pairs`` bounds the rows of one year and product, which are counted if it is not given. Pooled fits have
     a null ``year`` when they come together with yearly ones.
     """
     pairs, fits = _largest_network(frame) if pairs is None else pairs, []
-    for pooled in (False, True):
-        if chosen := [model for model in models if model.pooled == pooled]:
-            regressors = {model.name: model.regressors for model in chosen}
-            fits.append(fit_ppml(frame, chosen[0].by, regressors, chosen[0].group_bound(pairs)))
+    yearly, pooled = ({m.name: m.regressors for m in models if m.pooled == kind} for kind in (False, True))
+    largest = max(model.group_bound(pairs) for model in models)
+    if yearly and pooled and largest <= ROWS_PER_TASK:
+        return fit_with_slices(frame, ["product"], pooled, "year", yearly)
+    if yearly:
+        fits.append(fit_ppml(frame, NETWORK_KEY, yearly, pairs))
+    if pooled:
+        fits.append(fit_ppml(frame, ["product"], pooled, largest))
     return fits[0] if len(fits) == 1 else fits[0].unionByName(fits[1], allowMissingColumns=True)
 
 

@@ -143,23 +143,28 @@ def _fill_gaps(known: DataFrame, panel: Panel, n_cells: int, in_order: bool = Fa
 
     A cell may come once per measure, with 0 in the others. Each known cell emits itself and the zeros up to the
     next. So only known cells are shuffled, and the output is sorted and partitioned by network. ``in_order`` also
-    gives each partition a range of products, so that a lookup in the stored cells skips most files.
+    gives each partition a range of products, so that a lookup in the stored cells skips most files. Any further
+    columns of the panel's networks go to all their cells.
     """
     measures = [name for name in known.columns if name not in (*NETWORK_KEY, "cell")]
-    starts = panel.networks.withColumn("known", F.lit(-1))
+    starts, carried = panel.networks.withColumn("known", F.lit(-1)), panel.networks.drop(*NETWORK_KEY).columns
     marks = known.withColumnRenamed("cell", "known").unionByName(starts, allowMissingColumns=True)
     network = LOOKUP_ORDER if in_order else NETWORK_KEY
     marks = (marks.repartitionByRange if in_order else marks.repartition)(panel.partitions, *network)
     if len(measures) > 1:
-        marks = marks.groupBy(*NETWORK_KEY, "known").agg(*(F.sum(name).alias(name) for name in measures))
+        given = (F.first(name, ignorenulls=True).alias(name) for name in carried)
+        marks = marks.groupBy(*network, "known").agg(*(F.sum(name).alias(name) for name in measures), *given)
 
-    following = F.lead("known", default=n_cells).over(Window.partitionBy(*network).orderBy("known"))
-    runs, first, last = marks.withColumn("last", following - 1), F.col("known"), F.col("last")
+    by_cell = Window.partitionBy(*network).orderBy("known")
+    following = F.lead("known", default=n_cells).over(by_cell)
+    shared = {name: F.first(name).over(by_cell.rowsBetween(Window.unboundedPreceding, 0)) for name in carried}
+    runs, first, last = marks.withColumns({"last": following - 1, **shared}), F.col("known"), F.col("last")
     if n_cells > _CELLS_PER_ARRAY:
         runs = runs.withColumn("first", F.explode(F.sequence(first, last, F.lit(_CELLS_PER_ARRAY))))
         first, last = F.col("first"), F.least(F.col("first") + _CELLS_PER_ARRAY - 1, last)
     cells = runs.withColumn("cell", F.explode(F.sequence(first, last))).where("cell >= 0")
-    return cells.selectExpr(*NETWORK_KEY, "cell", *(f"if(cell = known, {name}, 0D) AS {name}" for name in measures))
+    filled = (f"if(cell = known, {name}, 0D) AS {name}" for name in measures)
+    return cells.selectExpr(*NETWORK_KEY, "cell", *filled, *carried)
 
 
 def _fill_square(pairs: DataFrame, panel: Panel, in_order: bool) -> DataFrame:
@@ -175,7 +180,7 @@ def every_cell(panel: Panel, in_order: bool = False) -> DataFrame:
     return _fill_square(panel.numbered(panel.flows), panel, in_order)
 
 
-def dominant_cells(panel: Panel) -> DataFrame:
+def dominant_cells(panel: Panel, in_order: bool = False) -> DataFrame:
     """By node numbers, the larger direction of every pair of different countries; on a tie, from the smaller.
 
     Only the triangle is generated: the pair of ``low`` and ``high`` is cell number high (high - 1) / 2 + low.
@@ -188,7 +193,7 @@ def dominant_cells(panel: Panel) -> DataFrame:
         "if(origin > destination, value, 0D) AS downward",
     )
     return (
-        _fill_gaps(known, panel, math.comb(panel.side, 2))
+        _fill_gaps(known, panel, math.comb(panel.side, 2), in_order)
         .withColumn("high", F.expr("floor((1 + sqrt(1 + 8 * cell)) / 2)"))
         .withColumn("low", F.expr("cell - high * (high - 1) div 2"))
         .selectExpr(
@@ -196,6 +201,7 @@ def dominant_cells(panel: Panel) -> DataFrame:
             "int(if(upward >= downward, low, high)) AS origin",
             "int(if(upward >= downward, high, low)) AS destination",
             "greatest(upward, downward) AS value",
+            *panel.networks.drop(*NETWORK_KEY).columns,
         )
     )
 

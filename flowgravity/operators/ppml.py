@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -45,6 +46,10 @@ def usable_rows(frame: DataFrame, regressors: Sequence[str]) -> DataFrame:
     return frame.where(_is_usable(frame, regressors))
 
 
+def _regressors_of(models: Models) -> list[str]:
+    return list(dict.fromkeys(name for regressors in models.values() for name in regressors))
+
+
 def fit_ppml(
     frame: DataFrame,
     by: Sequence[str],
@@ -57,9 +62,8 @@ def fit_ppml(
     Errors are quasi-Poisson. A term that depends on earlier ones has a null estimate, and a group that cannot
     be fitted says why in ``status`` without stopping the others. ``by`` must not be null.
     """
-    needed = list(dict.fromkeys(name for regressors in models.values() for name in regressors))
     return route_by_size(
-        frame.select(*by, "value", *needed),
+        frame.select(*by, "value", *_regressors_of(models)),
         by,
         lambda rows: _fit_in_tasks(rows, by, dict(models)),
         lambda rows: reduce(DataFrame.unionByName, (_fit_across_tasks(rows, by, *model) for model in models.items())),
@@ -68,6 +72,26 @@ def fit_ppml(
     )
 
 
+def fit_with_slices(
+    frame: DataFrame, by: Sequence[str], models: Models, slice_by: str, slice_models: Models
+) -> DataFrame:
+    """From one shuffle, what ``fit_ppml`` gives for ``models`` per group and for ``slice_models`` per slice of a group.
+
+    Every group must fit into a task. Its own fits have a null ``slice_by``, and rows with a null there enter no others.
+    """
+    rows = frame.select(slice_by, *by, "value", *_regressors_of({**models, **slice_models}))
+    schema = schema_with(rows, [slice_by, *by], _FIT_COLUMNS)
+    fit_whole, fit_slice = _fitter(dict(models), schema), _fitter(dict(slice_models), schema)
+
+    def fit_group(key: tuple, table: pa.Table) -> pa.Table:
+        fits, labels = [fit_whole((pa.scalar(None), *key), table)], table[slice_by]
+        for label in labels.unique().drop_null():
+            fits.append(fit_slice((label, *key), table.filter(pc.equal(labels, label))))
+        return pa.concat_tables(fits).combine_chunks()
+
+    return rows.groupBy(*by).applyInArrow(fit_group, schema)
+
+
 def score_ppml(frame: DataFrame, fits: DataFrame, key: Sequence[str], regressors: Sequence[str]) -> DataFrame:
     """The usable rows with their ``fitted_log`` and ``leverage``, in place of their regressors.
 
@@ -122,8 +146,7 @@ def _scorer(frame: DataFrame, regressors: Sequence[str]) -> tuple[StructType, Ca
     return schema, scored
 
 
-def _fit_in_tasks(rows: DataFrame, by: Sequence[str], models: Models) -> DataFrame:
-    schema = schema_with(rows, by, _FIT_COLUMNS)
+def _fitter(models: Models, schema: StructType) -> Callable[[tuple, pa.Table], pa.Table]:
     arrow_schema = to_arrow_schema(schema)
 
     def fit_group(key: tuple, table: pa.Table) -> pa.Table:
@@ -133,7 +156,12 @@ def _fit_in_tasks(rows: DataFrame, by: Sequence[str], models: Models) -> DataFra
             fits.append({"model": name, "terms": [INTERCEPT, *regressors], **poisson.fit(*used)})
         return batches.keyed_rows(key, fits, arrow_schema)
 
-    return rows.groupBy(*by).applyInArrow(fit_group, schema)
+    return fit_group
+
+
+def _fit_in_tasks(rows: DataFrame, by: Sequence[str], models: Models) -> DataFrame:
+    schema = schema_with(rows, by, _FIT_COLUMNS)
+    return rows.groupBy(*by).applyInArrow(_fitter(models, schema), schema)
 
 
 def _fit_across_tasks(rows: DataFrame, by: Sequence[str], name: str, regressors: Sequence[str]) -> DataFrame:

@@ -37,7 +37,7 @@ _COVARIATES = {
 
 
 def _from_tables(cells: DataFrame, labels: DataFrame, importance: DataFrame, *covariates: DataFrame) -> DataFrame:
-    return gravity.gravity_panel(Panel.on_axes(cells, labels), *map(as_lookup, covariates), importance)
+    return gravity.gravity_panel(Panel.on_axes(cells, labels), *map(as_lookup, covariates), importance, in_order=True)
 
 
 GRAVITY_PANEL = Stage(
@@ -45,6 +45,7 @@ GRAVITY_PANEL = Stage(
     _from_tables,
     [FLOW_PANEL, PANEL_AXES, IMPORTANCE, AGREEMENT_FLAGS, GDP, CAPITAL_DISTANCES, SPREADS],
     cluster_by=LOOKUP_ORDER,
+    presorted=True,
 )
 
 
