@@ -7,6 +7,8 @@ import pytest
 from flowgravity.operators import diagnostics, gravity
 from flowgravity.operators.gravity import Specification
 from flowgravity.operators.panel import Panel
+from flowgravity.plans.study_refresh import REFRESHED_GRAVITY_PANEL
+from flowgravity.plans.workspace import Workspace
 from flowgravity.runtime import checkpoint
 from tests.support import assert_same, frame, measured, plan_steps, rows
 
@@ -39,3 +41,24 @@ def test_yearly_and_pooled_models_share_one_shuffle(observations):
     yearly, pooled = (gravity.fit_specifications(observations, [model], pairs=20) for model in MODELS)
     assert plan_steps(together).count("Exchange") == 1
     assert_same(slopes(together), frame(slopes(yearly.unionByName(pooled, allowMissingColumns=True))))
+
+
+@pytest.mark.parametrize("rows_per_task", [1, 1_000])
+def test_a_refit_covers_the_listed_years_and_pools_over_all(spark, observations, monkeypatch, rows_per_task):
+    every = frame(slopes(gravity.fit_specifications(observations, MODELS, pairs=20)))
+    monkeypatch.setattr(gravity, "ROWS_PER_TASK", rows_per_task)
+    some = gravity.fit_specifications(observations, MODELS, 20, spark.sql("SELECT 2001 AS year, '1' AS product"))
+    assert_same(slopes(some), every.query("model == 'pooled' or (fit_period == '2001' and product == '1')"))
+
+
+def test_the_refreshed_gravity_panel_is_read_without_shuffling_its_pairs(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    work, overlay = Workspace(session, str(tmp_path), str(tmp_path)), REFRESHED_GRAVITY_PANEL
+    key = "int(2000 + id % 2) AS year", "'27' AS product", "'A' AS geo_from", "string(id) AS geo_to"
+    work.table(overlay.archive).replace(archived := session.range(1_000).selectExpr(*key, "1D AS value"))
+    work.table(overlay.changes).replace(overlay.changes.build(archived))
+    work.table(overlay.changes).upsert(overlay.extend(session.range(1, 1_000, 2).selectExpr(*key, "2D AS value")))
+    current = overlay.read(work).select("year", "value")
+    assert rows(current) == [(2000, 1)] * 500 + [(2001, 2)] * 500
+    assert measured(current, "Exchange", "shuffleRecordsWritten") < 500
