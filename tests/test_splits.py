@@ -36,7 +36,7 @@ def test_small_splits_leave_the_session_as_it_was(spark, archive, n_files, tmp_p
     assert not [view for view in spark.catalog.listTables("global_temp") if view.namespace]
 
 
-@pytest.mark.parametrize("name", ["report_quality_audit", "clean_reports", "net_reports"])
+@pytest.mark.parametrize("name", ["report_quality_audit", "clean_reports", "net_reports", "report_measures"])
 def test_reports_are_aggregated_from_small_splits(spark, archive, n_files, name):
     spark.sparkContext.setJobGroup(archive, "counted")
     try:
