@@ -6,7 +6,7 @@ import pytest
 
 from flowgravity import runtime
 from flowgravity.jobs import all_jobs
-from flowgravity.sources.inputs import read_source
+from flowgravity.sources.inputs import read_source, stream_source
 from flowgravity.sources.tables import Table
 from tests.small_world import record
 from tests.support import assert_same, by_sql, land
@@ -46,3 +46,13 @@ def test_reports_are_aggregated_from_small_splits(spark, archive, n_files, name)
     tracker = spark.sparkContext.statusTracker()
     stages = (stage for job in tracker.getJobIdsForGroup(archive) for stage in tracker.getJobInfo(job).stageIds)
     assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) == n_files
+
+
+def test_a_backlog_is_streamed_in_small_splits(spark, archive, n_files, tmp_path):
+    splits, stream = [], stream_source(spark, archive, "trade_records")
+    writer = stream.writeStream.foreachBatch(lambda batch, _: splits.append(batch.rdd.getNumPartitions()))
+    writer.option("checkpointLocation", str(tmp_path / "done")).trigger(availableNow=True).start().awaitTermination()
+    assert splits == [n_files]
+    for _ in range(2):
+        latest = all_jobs()["stream_latest_reports"](spark, archive, str(tmp_path / "out"))
+        assert_same(latest, by_sql("stream_latest_reports", archive))
