@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowgravity.operators import quality, reports
+from flowgravity.operators.ordering import aggregated_by_reporter
 from flowgravity.plans.workspace import Workspace
 from flowgravity.sources.inputs import read_source
 
@@ -15,7 +16,7 @@ def _complete_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """One value per year, product, direction, reporter and partner: the latest, and of those the largest."""
-    return reports.latest_reports(_complete_reports(spark, data_dir)).drop("fetched_at")
+    return aggregated_by_reporter(_complete_reports(spark, data_dir), reports.latest_reports).drop("fetched_at")
 
 
 def net_reports(spark: SparkSession, data_dir: str) -> DataFrame:

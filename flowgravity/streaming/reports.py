@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgravity.operators import mirror
+from flowgravity.operators.ordering import aggregated_by_reporter
 from flowgravity.operators.reports import archive_reports, drop_incomplete, latest_reports, studied_reports
 from flowgravity.plans.workspace import Workspace
 from flowgravity.settings import FLOW_KEY, LOOKUP_ORDER, PAIR_KEY, REPORT_KEY
@@ -21,7 +22,8 @@ def stream_latest_reports(
     latest = Table(spark, work.path("latest_reports"), REPORT_KEY, cluster_by=LOOKUP_ORDER)
 
     def apply(records: DataFrame, tag: str) -> None:
-        seen = latest_reports(drop_incomplete(archive_reports(records)), F.count("*").alias("n_seen"))
+        reports = drop_incomplete(archive_reports(records))
+        seen = aggregated_by_reporter(reports, lambda rows: latest_reports(rows, F.count("*").alias("n_seen")))
         merge_into(latest, seen, lambda rows: latest_reports(rows, F.sum("n_seen").alias("n_seen")), tag)
 
     return follow(work, "trade_records", apply, latest, pace)
