@@ -22,7 +22,7 @@ def clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def net_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reporter's trade with each partner in the studied products, gross and net of goods passing through."""
     studied = reports.studied_reports(read_source(spark, data_dir, "trade_records"))
-    return reports.net_flows(reports.pivot_directions(studied))
+    return reports.net_flows(aggregated_by_reporter(studied, reports.pivot_directions))
 
 
 def report_measures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
